@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.analysis import counts, peers, spending, suggestions
-from perpupil.plans.payroll import PayrollPlan
+from perpupil.payroll.cleaning import merge_lines
 from perpupil.plans.students import StudentPlan
-from perpupil.scratch import new_folder
+from perpupil.scratch import materialize, new_folder
 from perpupil.sources.inputs import Inputs
 
 _NEEDS = ["low_income", "special_ed", "ell_status"]
@@ -67,7 +67,8 @@ def subcode_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pay type suggested from its wording for every untyped pay line, and for those of the latest year."""
     inputs = Inputs(spark, data_dir)
-    return suggestions.suggest_pay_types(PayrollPlan(inputs).lines, inputs["account_chart"])
+    lines = materialize(merge_lines(inputs["payroll"]), "lines")
+    return suggestions.suggest_pay_types(lines, inputs["account_chart"])
 
 
 def _spending(spark: SparkSession, data_dir: str, *class_columns: str) -> DataFrame:

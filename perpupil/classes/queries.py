@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.classes import entities, labels, reports
 from perpupil.classes.teacher_pay import PAY_SHARES
-from perpupil.classes.weights import SEAT_IDS, STUDENT_YEAR, WEIGHTS
+from perpupil.classes.weights import SEAT_IDS, STUDENT_YEAR, WEIGHTS, weigh_seats
 from perpupil.payroll.matching import TEACHER_YEAR
 from perpupil.payroll.pay import PAY_COLUMNS
 from perpupil.plans import tables
@@ -39,7 +39,7 @@ def classes_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every school-age seat's weight as a share of its class and of its student's year."""
-    return _plan(spark, data_dir).weighted.select(*SEAT_IDS, "teacher_id", *WEIGHTS)
+    return weigh_seats(_plan(spark, data_dir).seats).select(*SEAT_IDS, "teacher_id", *WEIGHTS)
 
 
 def class_entity_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,30 +52,29 @@ class Cascade:
     def by_program(self) -> DataFrame:
         """After program ranges, career courses and the district's own chart."""
         ranges = [
-            (f"{program_number()} BETWEEN {first} AND {last}", subcode)
-            for subcode, (first, last) in codes.PROGRAM_RANGES.items()
+            (f"program_no BETWEEN {first} AND {last}", subcode) for subcode, (first, last) in codes.PROGRAM_RANGES.items()
         ]
         before, since = (
-            recode("left(u_program, 2)", fields)
+            recode("career_field", fields)
             for fields in (codes.CAREER_PROGRAMS, codes.CAREER_PROGRAMS | codes.RENUMBERED_CAREER_PROGRAMS)
         )
         career = f"IF(fiscal_year >= {codes.CAREER_RENUMBERING_YEAR}, {since}, {before})"
-        rows = _reassign(self.defaults, ranges)
-        rows = derive(rows, subcode=f"coalesce(IF(NOT contains(subcode, 'C'), {career}, NULL), subcode)")
+        misfiled = f"{one_of('career_field', codes.CAREER_PROGRAMS)} AND NOT contains(subcode, 'C')"
+        rows = _reassign(derive(self.defaults, program_no=program_number(), career_field="left(u_program, 2)"), ranges)
         rows = derive(
-            lookup(rows, self._own_programs(), ["district_id", "u_program"]),
-            subcode="coalesce(own_subcode, subcode)",
+            rows.join(self._own_programs(), ["district_id", "u_program"], "left"),
+            subcode=f"coalesce(own_subcode, IF({misfiled}, {career}, subcode))",
             p_desc="IF(own_program, own_desc, p_desc)",
         )
-        return self._corrections.apply("default_category", _settle(rows, "own_subcode", "own_desc", "own_program"))
+        rows = _settle(rows, "program_no", "career_field", "own_subcode", "own_desc", "own_program")
+        return self._corrections.apply("default_category", rows)
 
     @cached_property
     def by_role_and_place(self) -> DataFrame:
         """After the payee's role, the kind of site, and the functions and funds with a single purpose."""
-        rows = self.by_program
+        rows = self.by_program.join(sites(self._crosswalk, "u_location"), ["district_id", "u_location"], "left")
         rows = mark(rows, self._expenses.where(one_of("u_object", codes.EXECUTIVE_OBJECTS)), POST, "executive")
         rows = mark(rows, self._expenses.where(one_of("u_object", codes.PRINCIPAL_OBJECTS)), ASSIGNMENT, "principal")
-        rows = lookup(rows, sites(self._crosswalk, "u_location"), ["district_id", "u_location"])
 
         special_ed, not_capital = one_of("subcode", codes.SPECIAL_ED_CATEGORIES), f"NOT {_is(codes.MINOR_CAPITAL)}"
         depot, transport = "contains(site_name, 'Transportation')", starts_with("u_function", 27)

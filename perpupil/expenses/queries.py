@@ -13,6 +13,7 @@ from perpupil.plans import tables
 from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import ExpensePlan
 from perpupil.plans.jobs import expense_export_outputs, expense_job
+from perpupil.scratch import materialize
 from perpupil.sources.delimited import in_field_order
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results, Table
@@ -35,7 +36,7 @@ def expense_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compensation_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with its pay postings replaced by payroll, counting once the refunds that stand in both."""
-    expenses = _detailed_plan(spark, data_dir).expenses
+    expenses = _plan(spark, data_dir).merged
     return expenses.select(*EXPENSE_IDS, *ACCOUNT_CODES, "name", "description", "total", "incourse")
 
 
@@ -92,9 +93,10 @@ def transport_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix with a column per category; return it as one row per location and year, in arrays."""
     plan = _plan(spark, data_dir)
-    wide = {Table("spending_matrix_wide"): matrix.matrix_columns(plan.matrix)}
+    spending = materialize(plan.matrix, "matrix")
+    wide = {Table("spending_matrix_wide"): matrix.matrix_columns(spending)}
     Results.temporary(spark).publish(wide, plan.inputs.district_ids)
-    return matrix.matrix_by_location(plan.matrix)
+    return matrix.matrix_by_location(spending)
 
 
 def capital_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +111,14 @@ def subcode_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_locations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense locations that first appear in a district's latest year."""
-    return reports.new_locations(_detailed_plan(spark, data_dir).expenses)
+    return reports.new_locations(_plan(spark, data_dir).merged)
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations of expenses or classes that the location crosswalk does not describe."""
     plan = _plan(spark, data_dir)
     crosswalk = plan.inputs["location_crosswalk"]
-    return stack(reports.unmapped_locations(plan.expenses, crosswalk), unmapped_schools(plan.classes.seats, crosswalk))
+    return stack(reports.unmapped_locations(plan.merged, crosswalk), unmapped_schools(plan.classes.seats, crosswalk))
 
 
 def district_chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from perpupil.functions.accounts import ACCOUNT_CODES, IS_PURCHASE
 from perpupil.operators.groups import lookup, stack
-from perpupil.scratch import materialize
 
 EXPENSE_IDS = ["ledger_id", "line_id", "district_id", "fiscal_year"]
 TRANSACTION = ["district_id", "fiscal_year", *ACCOUNT_CODES, "name", "description", "total"]
@@ -18,17 +15,22 @@ OWN_LABELS = ["org2", "program2", "function2", "cat2"]
 DETAILS = ["description", *OWN_LABELS]
 
 
-def swap_compensation(ledger: DataFrame, payroll: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
     """The ledger's purchases and all of payroll, which is more detailed than the ledger's pay postings.
 
     Refunds to staff pass through payroll and are posted as purchases too. Rows that are equal on both
-    sides become one, with both a ``ledger_id`` and a ``line_id``. Only payroll's few purchases can
-    pair, so the ledger is left-joined to those; unlike a full join, that can broadcast or split hot keys.
-    ``details`` names the descriptive columns to keep.
+    sides become one, with both a ``ledger_id`` and a ``line_id``. Only postings on the few objects
+    under which a district refunds can pair, so the bulk of both tables is never shuffled. The rest
+    is joined from each side in turn, because a full join could not split a hot key.
     """
-    unwanted = [column for column in DETAILS if column not in details]
-    lines = payroll.select("line_id", *TRANSACTION, "incourse")
     purchases = ledger.where(IS_PURCHASE).select("ledger_id", *TRANSACTION, *OWN_LABELS)
-    postings = materialize(lookup(purchases, lines.where(IS_PURCHASE), TRANSACTION).drop(*unwanted), "postings")
-    paired = postings.where("line_id IS NOT NULL").select("line_id").distinct()
-    return stack(postings, materialize(lines.drop(*unwanted).join(paired, "line_id", "left_anti"), "pay"))
+    lines = payroll.select("line_id", *TRANSACTION, "incourse")
+    refunds = lines.where(IS_PURCHASE)
+    refund_objects = refunds.select("district_id", "u_object").distinct()
+    candidates = lookup(purchases, refund_objects, refund_objects.columns, "left_semi")
+    return stack(
+        lookup(purchases, refund_objects, refund_objects.columns, "left_anti"),
+        lookup(candidates, refunds, TRANSACTION),
+        lookup(refunds, candidates.select(*TRANSACTION).distinct(), TRANSACTION, "left_anti"),
+        lines.where(f"{IS_PURCHASE} IS NOT TRUE"),
+    )

@@ -39,8 +39,8 @@ def starts_with(code: str, *prefixes: int | str) -> str:
 
 
 def is_account_number(account: str) -> str:
-    """Whether text has the pieces fund-location-[year-]program-function-object."""
-    return f"length({account}) - length(replace({account}, '-', '')) IN (4, 5)"
+    """Whether text has five or six pieces: fund-location-[year-]program-function-object."""
+    return f"(substring_index({account}, '-', 4) != {account} AND substring_index({account}, '-', 6) = {account})"
 
 
 def account_codes(account: str = "account_no") -> dict[str, str]:
@@ -50,7 +50,8 @@ def account_codes(account: str = "account_no") -> dict[str, str]:
     """
 
     def piece(position: int) -> str:
-        return f"IF({is_account_number(account)}, split_part({account}, '-', {position}), NULL)"
+        up_to_piece = f"substring_index({account}, '-', {position})"
+        return f"IF({is_account_number(account)}, substring_index({up_to_piece}, '-', {-1 if position > 0 else 1}), NULL)"
 
     return {
         "u_fund": code_number(piece(1)),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from perpupil.operators.groups import derive
+from perpupil.operators.groups import derive, spread_out
 
 # Two texts agree after dropping the character at _left_at and _right_at (0: none). These are the
 # ways in which that means one edit at most. Of a doubled letter only the first counts as dropped,
@@ -40,7 +40,7 @@ def join_within_one_edit(
 
 def _deletions(rows: DataFrame, text: str, side: str) -> DataFrame:
     at = f"_{side}_at"
-    return rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS {at}").selectExpr(
+    return spread_out(rows).selectExpr("*", f"explode(sequence(0, length({text}))) AS {at}").selectExpr(
         "*",
         f"substr({text}, {at}, 1) AS _{side}_char",
         f"substr({text}, 1, {at} - 1) || substr({text}, {at} + 1) AS _rest",

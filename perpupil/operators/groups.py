@@ -68,6 +68,14 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly to all shuffle partitions before they fan out.
+
+    Adaptive execution sizes tasks by what they read, so it would pack such rows into too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def small_table(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch configuration rows that shape a job, refusing more than ``limit`` of them."""
     fetched = rows.limit(limit + 1).collect()

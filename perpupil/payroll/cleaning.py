@@ -10,24 +10,36 @@ from perpupil.operators.groups import aggregate, derive, lookup, modes
 
 EMPLOYEE = ["district_id", "employee_id"]
 EMPLOYEE_YEAR = ["district_id", "fiscal_year", "employee_id"]
+CLEAN_COLUMNS = ["line_id", *EMPLOYEE_YEAR, "licence_id", "name", "account_no", "description", *ACCOUNT_CODES, "amount"]
 
 
 def clean_payroll(payroll: DataFrame) -> DataFrame:
-    """Merge pay lines to account level, split the account number and give each employee one name.
+    """The merged pay lines, each with its employee's one name."""
+    return lookup(merge_lines(payroll), employee_names(payroll), EMPLOYEE).select(*CLEAN_COLUMNS)
+
+
+def merge_lines(payroll: DataFrame) -> DataFrame:
+    """Merge pay lines to account level and split the account number into its codes.
 
-    Payroll systems spell one person in several ways, so the most frequent spelling stands for all.
     A merged row keeps its lowest ``line_id``. No money is added or lost.
     """
-    names = modes(derive(payroll, name="upper(name)"), EMPLOYEE, "line_id", name="name")
     merged = aggregate(
         payroll,
         [*EMPLOYEE_YEAR, "licence_id", "account_no", "description"],
         line_id="min(line_id)",
         amount=money_sum("amount"),
     )
-    return derive(lookup(merged, names, EMPLOYEE), **account_codes()).selectExpr(
-        "line_id", *EMPLOYEE_YEAR, "licence_id", "name", "account_no", "description", *ACCOUNT_CODES, "amount"
-    )
+    return derive(merged, **account_codes())
+
+
+def employee_names(payroll: DataFrame) -> DataFrame:
+    """One upper-case ``name`` per employee. Payroll systems spell a person in several ways; the commonest counts."""
+    return modes(derive(payroll, name="upper(name)"), EMPLOYEE, "line_id", name="name")
+
+
+def staff_list(payroll: DataFrame) -> DataFrame:
+    """Who was paid in which year: one row per employee-year and ``licence_id`` on its lines, with the ``name``."""
+    return lookup(payroll.select(*EMPLOYEE_YEAR, "licence_id").distinct(), employee_names(payroll), EMPLOYEE)
 
 
 def payroll_years(lines: DataFrame) -> DataFrame:

@@ -13,21 +13,21 @@ from perpupil.scratch import materialize
 PAIR = [*TEACHER, "employee_id"]
 
 
-def id_crosswalk(links: DataFrame, lines: DataFrame, roster: DataFrame, licences: DataFrame) -> DataFrame:
+def id_crosswalk(links: DataFrame, staff: DataFrame, roster: DataFrame, licences: DataFrame) -> DataFrame:
     """Every licence id and employee number that were ever linked, with the name on each side."""
     licensed = name_variants(roster.select(*TEACHER).distinct(), licences).where("variant = 1")
     licence_names = licensed.selectExpr(*TEACHER, "name_text AS licence_name").distinct()
-    payroll_names = lines.selectExpr(*EMPLOYEE, "name AS payroll_name").distinct()
+    payroll_names = staff.selectExpr(*EMPLOYEE, "name AS payroll_name").distinct()
     pairs = links.select(*PAIR).distinct()
     named = pairs.join(licence_names, TEACHER, "left").join(payroll_names, EMPLOYEE, "left")
     return named.select(*PAIR, "licence_name", "payroll_name")
 
 
-def unmatched_teachers(roster: DataFrame, links: DataFrame, lines: DataFrame) -> DataFrame:
+def unmatched_teachers(roster: DataFrame, links: DataFrame, staff: DataFrame) -> DataFrame:
     """Rostered teachers not found in the years that payroll covers. ``is_new`` marks first-time cases."""
     linked = links.withColumnRenamed("fiscal_year", "school_year")
-    missing = without_known_teachers(roster, lines).join(linked, TEACHER_YEAR, "left_anti")
-    covered = lookup(missing, payroll_years(lines), ["district_id"]).where("school_year BETWEEN first_year AND last_year")
+    missing = without_known_teachers(roster, staff).join(linked, TEACHER_YEAR, "left_anti")
+    covered = lookup(missing, payroll_years(staff), ["district_id"]).where("school_year BETWEEN first_year AND last_year")
     only_once = f"count(*) OVER (PARTITION BY {', '.join(TEACHER)}) = 1"
     return covered.selectExpr(*TEACHER_YEAR, f"{only_once} AND school_year = last_year AS is_new")
 
@@ -44,12 +44,12 @@ def duplicate_matches(matches: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(matches: DataFrame, lines: DataFrame) -> DataFrame:
+def identity_groups(matches: DataFrame, staff: DataFrame) -> DataFrame:
     """Group the ties of name matches and given ids that hang together, under the group's lowest teacher id.
 
     Only teachers who share an employee enter the iterative search; in real data these are few.
     """
-    given = lines.where("licence_id IS NOT NULL").withColumnRenamed("licence_id", "teacher_id")
+    given = staff.where("licence_id IS NOT NULL").withColumnRenamed("licence_id", "teacher_id")
     ties = materialize(stack(matches.select(*PAIR), given.select(*PAIR)).distinct(), "ties")
     sharing = attach(ties, EMPLOYEE, other="min(teacher_id)").withColumnRenamed("teacher_id", "node")
     lowest = lowest_connected(sharing, ["district_id"]).withColumnRenamed("node", "teacher_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.functions.accounts import account_codes, is_account_number
-from perpupil.functions.text import literal
 from perpupil.operators.groups import aggregate, derive, small_table, stack
 from perpupil.sources.delimited import csv_reader
 from perpupil.sources.inputs import MAX_DISTRICTS, InputError
@@ -27,22 +26,27 @@ WITHOUT_LICENCES = {name: kind for name, kind in WITH_LICENCES.items() if name !
 PAYROLL = Table("payroll", by_district=True)
 ACCOUNT_PROBLEMS = Table("payroll_account_problems")
 
+_FILE = "_metadata.file_path AS file"
+_SUBFOLDER = "substring_index(substring_index(file, '/', -2), '/', 1)"
+_DISTRICT_CODE = f"substring_index({_SUBFOLDER}, '=', -1)"
+
 
 def take_in(folder: str, districts: DataFrame, results: Results) -> None:
-    """Store the deliveries under ``folder/district_code=<code>/`` and report lines with unusable accounts.
+    """Store the deliveries in ``folder``, and report their lines with unusable accounts.
 
-    Districts that delivered replace their earlier payroll. Every line is kept, with a ``problem`` or not.
-    Fields may hold line breaks, so a file is read by one task; large districts should deliver several.
+    Each district has a subfolder named ``<code>`` or ``district_code=<code>``, and replaces its earlier
+    payroll by delivering. Every line is kept, with a ``problem`` or not. Fields may hold line breaks,
+    so a file is read by one task; large districts should deliver several.
     """
     spark = results.spark
     deliveries = _deliveries(spark, folder).join(districts, "district_code", "left")
-    delivered = small_table(deliveries.select("district_code", "district_id", "licensed"), MAX_DISTRICTS, "deliveries")
-    if unknown := sorted(str(row.district_code) for row in delivered if row.district_id is None):
+    delivered = small_table(deliveries, MAX_DISTRICTS, "deliveries")
+    if unknown := sorted(row.district_code for row in delivered if row.district_id is None):
         raise InputError(f"Payroll was delivered under unknown district codes: {', '.join(unknown)}")
 
     lines = stack(
-        _read(spark, folder, WITH_LICENCES, [row.district_code for row in delivered if row.licensed]),
-        _read(spark, folder, WITHOUT_LICENCES, [row.district_code for row in delivered if not row.licensed]),
+        _read(spark, WITH_LICENCES, [f"{folder}/{row.subfolder}" for row in delivered if row.licensed]),
+        _read(spark, WITHOUT_LICENCES, [f"{folder}/{row.subfolder}" for row in delivered if not row.licensed]),
     )
     identified = lines.join(districts.select("district_code", "district_id"), "district_code", "left")
     typed = flag_account_problems(identified.select("line_id", "district_id", *list(WITH_LICENCES)[1:]))
@@ -67,17 +71,15 @@ def flag_account_problems(payroll: DataFrame) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivering district, and whether its first header has the licence column."""
-    lines = spark.read.schema("value STRING, district_code STRING").text(folder)
-    headers = lines.selectExpr(
-        "district_code",
-        f"contains(value, {literal('licence_id')}) AS licensed",
-        r"""IF(value RLIKE r'^\W*line_id"?,', monotonically_increasing_id(), NULL) AS position""",
-    )
-    return aggregate(headers, ["district_code"], licensed="min_by(licensed, position)")
-
-
-def _read(spark: SparkSession, folder: str, layout: dict[str, str], codes: list[str]) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**layout, "district_code": "STRING"}.items())
-    lines = csv_reader(spark, schema).option("nullValue", "").load(folder)
-    return lines.where(lines.district_code.isin(codes))
+    """Each delivering district, and whether its files' headers have the licence column."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr(_FILE, "value", "monotonically_increasing_id() AS position")
+    files = aggregate(numbered, ["file"], licensed="min_by(contains(value, 'licence_id'), position)")
+    placed = derive(files, subfolder=_SUBFOLDER, district_code=_DISTRICT_CODE)
+    return aggregate(placed, ["subfolder", "district_code"], licensed="bool_or(licensed)")
+
+
+def _read(spark: SparkSession, layout: dict[str, str], folders: list[str]) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in layout.items())
+    lines = csv_reader(spark, schema).option("nullValue", "").load(folders).selectExpr("*", _FILE)
+    return derive(lines, district_code=_DISTRICT_CODE)

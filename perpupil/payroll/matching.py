@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.operators.fuzzy import join_within_one_edit
-from perpupil.operators.groups import aggregate, attach, derive, lookup
+from perpupil.operators.groups import aggregate, derive, lookup, stack
 from perpupil.payroll.cleaning import EMPLOYEE_YEAR
 
 TEACHER = ["district_id", "teacher_id"]
@@ -59,38 +59,50 @@ def name_variants(teachers: DataFrame, licences: DataFrame) -> DataFrame:
     return derive(spelled.where("name_text IS NOT NULL"), variant="variant + 1")
 
 
-def name_hits(roster: DataFrame, licences: DataFrame, lines: DataFrame) -> DataFrame:
+def name_hits(roster: DataFrame, licences: DataFrame, staff: DataFrame) -> DataFrame:
     """The payroll names that each rostered teacher goes by in a year, with their ``match_pass``.
 
     The passes try the layouts in order, first exactly and then allowing one edit. Each licensed name
-    keeps what its earliest successful pass found. All passes and years are one join: two spellings
-    are compared once, however many years they share.
+    keeps what its earliest successful pass found. All exact passes and years are one join, and all
+    inexact ones another, for the names left over. Two spellings are compared once, however many years
+    they share.
     """
     teachers = aggregate(roster, TEACHER, taught="collect_set(school_year)")
-    named = lines.where("name IS NOT NULL").withColumnRenamed("name", "payroll_name")
+    named = staff.where("name IS NOT NULL").withColumnRenamed("name", "payroll_name")
     names = aggregate(named, ["district_id", "payroll_name"], paid="collect_set(fiscal_year)")
-    near = join_within_one_edit(name_variants(teachers, licences), names, ["district_id"], "name_text", "payroll_name")
-    hits = near.selectExpr(
+
+    spellings = name_variants(teachers, licences).selectExpr(
+        *TEACHER, "record", "variant", "name_text AS payroll_name", "taught"
+    )
+    exact = lookup(spellings, names, ["district_id", "payroll_name"])
+    found_in = f"flatten(collect_list(paid) OVER (PARTITION BY {', '.join(TEACHER)}, record))"
+    left_over = exact.selectExpr(
+        *TEACHER, "record", "variant", "payroll_name AS name_text", f"array_except(taught, {found_in}) AS taught"
+    )
+    near = join_within_one_edit(left_over.where("size(taught) > 0"), names, ["district_id"], "name_text", "payroll_name")
+
+    hits = stack(derive(exact, edits="0"), near).selectExpr(
         *TEACHER,
         "record",
         "payroll_name",
         f"variant + {len(NAME_LAYOUTS)} * edits AS match_pass",
         "explode(array_intersect(taught, paid)) AS school_year",
-    ).repartition(*TEACHER_YEAR)
-    earliest = derive(hits, earliest=f"min(match_pass) OVER (PARTITION BY {', '.join(TEACHER_YEAR)}, record)")
-    kept = earliest.where("match_pass = earliest")
+    )
+    first_pass = f"min(match_pass) OVER (PARTITION BY {', '.join(TEACHER_YEAR)}, record)"
+    kept = derive(hits.repartition(*TEACHER_YEAR), first_pass=first_pass).where("match_pass = first_pass")
     return aggregate(kept, [*TEACHER_YEAR, "payroll_name"], match_pass="min(match_pass)")
 
 
-def name_matches(hits: DataFrame, lines: DataFrame) -> DataFrame:
+def name_matches(hits: DataFrame, staff: DataFrame) -> DataFrame:
     """Widen name hits to every employee who bears the name that year."""
-    bearers = lines.selectExpr("district_id", "fiscal_year AS school_year", "name AS payroll_name", "employee_id")
-    return bearers.distinct().join(hits, NAME_YEAR).select(*TEACHER_YEAR, "employee_id", "match_pass", "payroll_name")
+    bearers = staff.selectExpr("district_id", "fiscal_year AS school_year", "name AS payroll_name", "employee_id")
+    matched = lookup(bearers.distinct(), hits, NAME_YEAR, "inner")
+    return matched.select(*TEACHER_YEAR, "employee_id", "match_pass", "payroll_name")
 
 
-def without_known_teachers(teachers: DataFrame, lines: DataFrame) -> DataFrame:
+def without_known_teachers(teachers: DataFrame, staff: DataFrame) -> DataFrame:
     """Leave out teachers whose licence id the district's payroll carries somewhere, in any year."""
-    known = lines.where("licence_id IS NOT NULL").selectExpr("district_id", "licence_id AS teacher_id")
+    known = staff.where("licence_id IS NOT NULL").selectExpr("district_id", "licence_id AS teacher_id")
     return teachers.join(known.distinct(), TEACHER, "left_anti")
 
 
@@ -99,16 +111,15 @@ def best_hit_per_name(hits: DataFrame) -> DataFrame:
     return aggregate(hits, NAME_YEAR, best="min(struct(match_pass, teacher_id))").select(*NAME_YEAR, "best.*")
 
 
-def propose_teachers(lines: DataFrame, hits: DataFrame) -> DataFrame:
+def propose_teachers(staff: DataFrame, hits: DataFrame) -> DataFrame:
     """Every employee-year with the teachers it may be, or with a null ``teacher_id``.
 
     Names decide only for employees who have a line without a licence id that year, and then they
     override the ids on the employee's other lines. Otherwise the given ids stand.
     """
-    staff = lines.select(*EMPLOYEE_YEAR, "name", "licence_id").distinct()
-    staff = attach(staff, EMPLOYEE_YEAR, unidentified="bool_or(licence_id IS NULL)")
-    staff = derive(staff, school_year="fiscal_year", payroll_name="IF(unidentified, name, NULL)")
-    return lookup(staff, hits, NAME_YEAR).selectExpr(
+    unidentified = staff.where("licence_id IS NULL").selectExpr(*EMPLOYEE_YEAR, "name AS payroll_name")
+    sought = derive(lookup(staff, unidentified, EMPLOYEE_YEAR), school_year="fiscal_year")
+    return lookup(sought, hits, NAME_YEAR).selectExpr(
         *EMPLOYEE_YEAR,
         "name",
         "coalesce(teacher_id, licence_id) AS teacher_id",
@@ -122,9 +133,15 @@ def distinct_links(proposals: DataFrame) -> DataFrame:
     return aggregate(linked, [*EMPLOYEE_YEAR, "teacher_id"], match_pass="min(match_pass)")
 
 
-def assign_teachers(lines: DataFrame, proposals: DataFrame, roster: DataFrame) -> DataFrame:
-    """Give each pay line at most one rostered ``teacher_id``, so duplicate matches never multiply money."""
-    taught = roster.withColumnRenamed("school_year", "fiscal_year")
-    rostered = proposals.join(taught, ["district_id", "fiscal_year", "teacher_id"], "left_semi")
-    chosen = aggregate(rostered, EMPLOYEE_YEAR, teacher_id="min(struct(match_pass, teacher_id)).teacher_id")
-    return lookup(lines, chosen, EMPLOYEE_YEAR)
+def identify_employees(lines: DataFrame, proposals: DataFrame, roster: DataFrame) -> DataFrame:
+    """Give each pay line its employee's ``name`` and best rostered ``teacher_id``, if any.
+
+    Choosing one teacher keeps duplicate matches from multiplying money.
+    """
+    taught = roster.selectExpr("district_id", "school_year AS fiscal_year", "teacher_id", "true AS rostered")
+    employees = aggregate(
+        proposals.join(taught, ["district_id", "fiscal_year", "teacher_id"], "left"),
+        [*EMPLOYEE_YEAR, "name"],
+        teacher_id="min(IF(rostered, struct(match_pass, teacher_id), NULL)).teacher_id",
+    )
+    return lookup(lines, employees, EMPLOYEE_YEAR)

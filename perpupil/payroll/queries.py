@@ -109,7 +109,7 @@ def instructional_pay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def teacher_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers and employee numbers tied by any chain of matches, grouped so that each tangle is looked at once."""
     plan = _plan(spark, data_dir)
-    return identities.identity_groups(plan.matches, plan.lines).select(*identities.PAIR, "group_id", "teachers", "employees")
+    return identities.identity_groups(plan.matches, plan.staff).select(*identities.PAIR, "group_id", "teachers", "employees")
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:

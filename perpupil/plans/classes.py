@@ -28,10 +28,9 @@ class ClassPlan(Plan):
         """The corrected class rows of school-age students."""
         return self.corrections.apply("class", weights.school_age(self.inputs["class_file"]))
 
-    @step
-    def weighted(self) -> DataFrame:
-        """The seats with their weights."""
-        return weights.weigh_seats(self.seats)
+    def with_weights(self, seats: DataFrame) -> DataFrame:
+        """Add their weights to all seats."""
+        return weights.weigh_seats(seats)
 
     @step
     def teacher_pay(self) -> DataFrame:
@@ -43,6 +42,11 @@ class ClassPlan(Plan):
         """The payroll as the expense stage gets it."""
         return teacher_pay.settle_payroll(self.payroll.flagged, self.seats, self.inputs["teacher_exclusions"])
 
+    @step
+    def stored_payroll(self) -> DataFrame:
+        """The final payroll as a stored table."""
+        return materialize(self.final_payroll, "payroll")
+
     def with_teacher_pay(self, weighted: DataFrame) -> DataFrame:
         """Share teacher pay among all weighted seats, given as a stored table."""
         loads = materialize(teacher_pay.with_teaching_loads(self.teacher_pay, weighted), "loads")
@@ -51,7 +55,9 @@ class ClassPlan(Plan):
     @step
     def paid_seats(self) -> DataFrame:
         """The seats' ids, weights and teacher pay, without most columns of the class file."""
-        narrow = self.weighted.select(*weights.SEAT_IDS, "teacher_id", *CLASS_FLAGS, *weights.WEIGHTS, *_DASHBOARD_FACTS)
+        narrow = self.with_weights(self.seats).select(
+            *weights.SEAT_IDS, "teacher_id", *CLASS_FLAGS, *weights.WEIGHTS, *_DASHBOARD_FACTS
+        )
         weighted, _ = concurrently(self.spark, lambda: materialize(narrow, "weights"), lambda: self.teacher_pay)
         return self.with_teacher_pay(weighted)
 

@@ -36,12 +36,17 @@ class ExpensePlan(Plan):
         self.detailed = detailed
 
     @step
-    def expenses(self) -> DataFrame:
+    def merged(self) -> DataFrame:
         """The ledger's purchases and all of payroll, with corrected accounts."""
-        details = [column for column in swap.DETAILS if self.detailed or column in self.corrections.tested_columns()]
-        merged = swap.swap_compensation(self.inputs["ledger"], self.classes.final_payroll, details)
+        merged = swap.swap_compensation(self.inputs["ledger"], self.classes.stored_payroll)
         return self.corrections.apply("expense_account", merged)
 
+    @step
+    def expenses(self) -> DataFrame:
+        """The same as a stored table, without texts that nothing will look at."""
+        unused = [] if self.detailed else set(swap.DETAILS) - self.corrections.tested_columns()
+        return materialize(self.merged.drop(*unused), "expenses")
+
     @step
     def cascade(self) -> Cascade:
         """The expenses at every point of the category rules."""
@@ -65,15 +70,15 @@ class ExpensePlan(Plan):
     @step
     def depreciation(self) -> DataFrame:
         """The yearly cost of capital, by location."""
-        return depreciation.depreciate(self._spent, self.inputs["district_filings"], self.inputs["districts"])
+        spent = materialize(self._spent, "matrix")
+        return depreciation.depreciate(spent, self.inputs["district_filings"], self.inputs["districts"])
 
     @step
     def matrix(self) -> DataFrame:
         """The money to share among students."""
         if not self.options.depreciate:
             return self._spent
-        with_depreciation = stack(self._spent, self.depreciation)
-        return materialize(aggregate(with_depreciation, matrix.MATRIX_KEY, total=money_sum("total")), "matrix")
+        return aggregate(stack(self._spent, self.depreciation), matrix.MATRIX_KEY, total=money_sum("total"))
 
     @step
     def transactions(self) -> DataFrame:
@@ -96,4 +101,4 @@ class ExpensePlan(Plan):
 
     @step
     def _spent(self) -> DataFrame:
-        return materialize(matrix.spending_matrix(self.totals, self.adjustments, self.inputs["district_filings"]), "matrix")
+        return matrix.spending_matrix(self.totals, self.adjustments, self.inputs["district_filings"])

@@ -112,43 +112,49 @@ def student_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) -
 
 @dataclass(frozen=True)
 class Job:
-    """A job, and one of its reports whose presence shows that the job was finished for a district."""
+    """A job, a report that only it publishes, and the tables of earlier jobs that it reads."""
 
     run: Callable[[Inputs, Results, Options], None]
     proof: Table
+    reads: tuple[Table, ...] = ()
+
+    def due(self, results: Results, district_ids: Sequence[int]) -> tuple[int, ...]:
+        """The districts for which the job has not finished since the tables that it reads were last written."""
+        finished, *sources = (results.current_runs(table) for table in (self.proof, *self.reads))
+        return tuple(
+            district
+            for district in district_ids
+            if district not in finished or any(source.get(district, "") > finished[district] for source in sources)
+        )
 
 
 JOBS = {
     "payroll": Job(payroll_job, tables.PAYROLL_CHECKS),
-    "classes": Job(class_job, tables.TEACHER_PAY_CHECKS),
-    "expenses": Job(expense_job, tables.UNCATEGORISED_SPENDING),
-    "students": Job(student_job, tables.GRAND_TOTAL_CHECKS),
+    "classes": Job(class_job, tables.TEACHER_PAY_CHECKS, (tables.FLAGGED_PAYROLL, tables.TEACHER_PAY_PROFILE)),
+    "expenses": Job(expense_job, tables.UNCATEGORISED_SPENDING, (tables.FINAL_PAYROLL,)),
+    "students": Job(student_job, tables.GRAND_TOTAL_CHECKS, (tables.CLASS_ROWS, tables.SPENDING_MATRIX)),
 }
 
 
 def run_jobs(
     inputs: Inputs, results: Results, options: Options = DEFAULTS, jobs: Sequence[str] = tuple(JOBS), redo: bool = False
 ) -> dict[str, tuple[int, ...]]:
-    """Run the named jobs in order, and return the districts for which each had to be run.
+    """Run the named jobs in order, each for the districts in which it is due, and return those districts.
 
-    A job is skipped for the districts in which it finished after all the jobs before it. So a stopped
-    run resumes where it was, and redoing one job makes the later ones due again. ``redo`` runs the
-    named jobs regardless, as is needed when inputs or options have changed.
+    So a stopped run resumes where it was, and redoing one job makes the later ones due again. ``redo``
+    runs the named jobs regardless, as is needed when input tables or options have changed.
     """
     if unknown := set(jobs) - JOBS.keys():
         raise ValueError(f"Unknown jobs: {', '.join(sorted(unknown))}")
     inputs.validate()
-    done: dict[str, tuple[int, ...]] = {}
-    upstream = dict.fromkeys(inputs.district_ids, "")
+    done = {}
     for name, job in JOBS.items():
-        finished = results.current_runs(job.proof)
-        due = tuple(district for district, run in upstream.items() if redo or finished.get(district, "") <= run)
-        if name in jobs and due:
+        if name not in jobs:
+            continue
+        if due := inputs.district_ids if redo else job.due(results, inputs.district_ids):
             log.info("Running the %s job for %d districts", name, len(due))
             job.run(inputs.for_district_ids(due), results, options)
             done[name] = due
-            finished = results.current_runs(job.proof)
-        upstream = {district: max(run, finished.get(district, "")) for district, run in upstream.items()}
     return done
 
 

@@ -15,12 +15,15 @@ class PayrollPlan(Plan):
     """From delivered payroll to ``flagged`` pay lines and the teachers' pay ``profile``."""
 
     @step
-    def lines(self) -> DataFrame:
-        """The cleaned pay lines."""
+    def delivered(self) -> DataFrame:
+        """The pay lines as delivered, without their licence ids if these are not to be used."""
         payroll = self.inputs["payroll"]
-        if not self.options.use_licence_ids:
-            payroll = derive(payroll, licence_id="CAST(NULL AS BIGINT)")
-        return materialize(cleaning.clean_payroll(payroll), "lines")
+        return payroll if self.options.use_licence_ids else derive(payroll, licence_id="CAST(NULL AS BIGINT)")
+
+    @step
+    def staff(self) -> DataFrame:
+        """The employee-years among which teachers are looked for."""
+        return materialize(cleaning.staff_list(self.delivered), "staff")
 
     @step
     def roster(self) -> DataFrame:
@@ -30,13 +33,13 @@ class PayrollPlan(Plan):
     @step
     def hits(self) -> DataFrame:
         """The payroll names that the teachers go by."""
-        roster, lines = concurrently(self.spark, lambda: self.roster, lambda: self.lines)
-        return materialize(matching.name_hits(roster, self.inputs["licences"], lines), "hits")
+        roster, staff = concurrently(self.spark, lambda: self.roster, lambda: self.staff)
+        return materialize(matching.name_hits(roster, self.inputs["licences"], staff), "hits")
 
     @step
     def matches(self) -> DataFrame:
         """All matches of teachers and employees by name, before licence ids and corrections have a say."""
-        return matching.name_matches(self.hits, self.lines)
+        return matching.name_matches(self.hits, self.staff)
 
     @step
     def links(self) -> DataFrame:
@@ -47,7 +50,7 @@ class PayrollPlan(Plan):
     def flagged(self) -> DataFrame:
         """The pay lines with their teacher, pay type and ``incourse`` flag."""
         proposals = self._proposals(matching.best_hit_per_name(self._open_hits))
-        lines = matching.assign_teachers(self.lines, proposals, self.roster)
+        lines = matching.identify_employees(cleaning.merge_lines(self.delivered), proposals, self.roster)
         lines = self.corrections.apply("pay_type", pay.type_teacher_lines(lines, self.inputs["account_chart"]))
         lines = pay.reclassify_benefits(lines) if self.options.reclassify_benefits else pay.flag_instructional(lines)
         return materialize(self.corrections.apply("payroll_account", lines).select(*pay.FLAGGED_COLUMNS), "flagged")
@@ -61,17 +64,17 @@ class PayrollPlan(Plan):
     @step
     def crosswalk(self) -> DataFrame:
         """Licence ids against employee numbers."""
-        return identities.id_crosswalk(self.links, self.lines, self.roster, self.inputs["licences"])
+        return identities.id_crosswalk(self.links, self.staff, self.roster, self.inputs["licences"])
 
     @step
     def unmatched(self) -> DataFrame:
         """The teachers who were not found."""
         links = self.links
-        return identities.unmatched_teachers(self.roster, links, self.lines)
+        return identities.unmatched_teachers(self.roster, links, self.staff)
 
     @step
     def _open_hits(self) -> DataFrame:
-        return matching.without_known_teachers(self.hits, self.lines)
+        return matching.without_known_teachers(self.hits, self.staff)
 
     def _proposals(self, hits: DataFrame) -> DataFrame:
-        return self.corrections.apply("match", matching.propose_teachers(self.lines, hits))
+        return self.corrections.apply("match", matching.propose_teachers(self.staff, hits))

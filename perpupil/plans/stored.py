@@ -33,19 +33,23 @@ class Stored:
         return self._read(tables.TEACHER_PAY_PROFILE)
 
     @step
-    def final_payroll(self) -> DataFrame:
+    def stored_payroll(self) -> DataFrame:
         """The class job's pay lines."""
         return self._read(tables.FINAL_PAYROLL)
 
     @step
-    def seats(self) -> DataFrame:
+    def class_rows(self) -> DataFrame:
         """The class job's rows."""
         return self._read(tables.CLASS_ROWS)
 
     @step
-    def weighted(self) -> DataFrame:
+    def seats(self) -> DataFrame:
         """The class job's rows as category rules see them: with their flags from before exclusions."""
-        return derive(self.seats, **{flag: f"delivered_{flag}" for flag in CLASS_FLAGS})
+        return derive(self.class_rows, **{flag: f"delivered_{flag}" for flag in CLASS_FLAGS})
+
+    def with_weights(self, seats: DataFrame) -> DataFrame:
+        """Stored class rows have their weights already."""
+        return seats
 
     def with_teacher_pay(self, weighted: DataFrame) -> DataFrame:
         """Stored class rows have their teacher pay already."""

@@ -45,13 +45,14 @@ class StudentPlan(Plan):
     @step
     def rulebook(self) -> RuleBook:
         """The categories' rules."""
-        return RuleBook(self.inputs["spending_categories"], {*self.inputs["class_file"].columns, *services.SERVICE_COLUMNS})
+        return RuleBook(self.inputs["spending_categories"], dict(self.inputs["class_file"].dtypes))
 
     @step
     def seats(self) -> DataFrame:
         """The weighted seats with the rules that each meets."""
-        served = services.with_services(self.classes.weighted, self.inputs["student_services"], self.inputs["course_grades"])
-        ruled = self.rulebook.with_rules(served)
+        weighted = self.classes.with_weights(self.rulebook.with_class_rules(self.classes.seats))
+        served = services.with_services(weighted, self.inputs["student_services"], self.inputs["course_grades"])
+        ruled = self.rulebook.with_service_rules(served)
         kept = {*SEAT_IDS, *RULE_COLUMNS, "teacher_id", *CLASS_FLAGS, "wgt", "wgt_std_c", "a_wgtc", *self.carry}
         return materialize(ruled.select(*(column for column in ruled.columns if column in kept)), "seats")
 
@@ -131,8 +132,13 @@ class StudentPlan(Plan):
         spending = materialize(self.spending.select(*SEAT_IDS, *RULE_COLUMNS, *amounts), "spending")
         return allocation.with_group_totals(spending)
 
+    def _class_rows(self, fields: Sequence[str]) -> DataFrame:
+        """The standard export needs only class file columns; another field list may name what the class stage adds."""
+        standard = {*_EXPORT_FIELDS, *self.rulebook.subcodes}
+        return self.classes.seats if standard.issuperset(fields) else self.classes.class_rows
+
     def _published_facts(self, fields: Sequence[str]) -> DataFrame:
-        worded = derive(assessments.label_results(self.classes.seats), **DEMOGRAPHIC_LABELS)
-        wanted = {*fields, *assessments.RESULT_COLUMNS} - set(SEAT_IDS)
+        worded = derive(assessments.label_results(self._class_rows(fields)), **DEMOGRAPHIC_LABELS)
+        wanted = {*fields, *assessments.RESULT_COLUMNS} - {*SEAT_IDS, *RULE_COLUMNS}
         facts = worded.select("row_id", *STUDENT_YEAR, *(column for column in worded.columns if column in wanted))
         return materialize(assessments.spread_results(facts).drop(*STUDENT_YEAR), "facts")

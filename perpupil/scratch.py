@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +21,18 @@ _roots_lock = threading.Lock()
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a new scratch table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the new table is removed after the block, as streams that never end need."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, folder)
+    finally:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -40,6 +50,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _make_root(spark: SparkSession) -> str:
     """Create this application's own scratch folder; it alone is removed when the application ends."""
     root = f"{_shared_folder(spark).rstrip('/')}/perpupil-{uuid.uuid4().hex}"

@@ -9,14 +9,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Hot keys are handled by adaptive skew joins, so these must hold wherever the library runs.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs rely on in any session.
+JOB_SETTINGS = {
+    # Hot keys are split by adaptive skew joins, even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods above this size, which makes long rule lists over ten times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The rows compress to a few bytes but take much work, so even a megabyte of them is worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 SESSION_SETTINGS = {
+    # One run generates several hundred classes, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,9 +34,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("perpupil").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Turn on the skew settings, except those that the session's owner has set themselves."""
-    for key, value in SKEW_SETTINGS.items():
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply the jobs' settings, except those that the session's owner has set themselves."""
+    for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -85,9 +85,11 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
     arranged.select("district", "line").write.partitionBy("district").text(folder)
 
 
-def export_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
-    """A reader of export files. Nothing in them is escaped, so their text must be free of '|' and line breaks."""
-    return spark.read.format("csv").schema(schema).options(sep="|", header=True, quote="", recursiveFileLookup=True)
+def read_export(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """Read export files back. Nothing in them is escaped, so their text must be free of '|' and line breaks."""
+    by_position = ", ".join(f"_{index} {field.dataType.simpleString()}" for index, field in enumerate(schema))
+    reader = spark.read.schema(by_position).options(sep="|", header=True, quote="", recursiveFileLookup=True)
+    return reader.csv(folder).toDF(*schema.names)
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

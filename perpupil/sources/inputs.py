@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from perpupil.operators.groups import small_table
 from perpupil.scratch import exists
-from perpupil.session import concurrently, enable_skew_handling
+from perpupil.session import apply_job_settings, concurrently
 from perpupil.sources import schemas
 
 MAX_DISTRICTS = 100_000
@@ -34,7 +34,7 @@ class Inputs:
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        enable_skew_handling(self.spark)
+        apply_job_settings(self.spark)
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._read(table)

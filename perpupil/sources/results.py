@@ -13,7 +13,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Literal
 
@@ -25,10 +25,13 @@ from perpupil.functions.text import one_of
 from perpupil.operators.groups import small_table, stack
 from perpupil.scratch import exists, new_folder
 from perpupil.session import concurrently
-from perpupil.sources.delimited import Export, csv_reader, csv_writer, export_reader, in_field_order, write_export
+from perpupil.sources.delimited import Export, csv_reader, csv_writer, in_field_order, read_export, write_export
 
 MAX_RUNS = 100_000
-_LOG_SCHEMA = "run STRING, district_ids ARRAY<BIGINT>, schemas MAP<STRING, STRING>"
+_LOG_SCHEMA = """
+    run STRING, district_ids ARRAY<BIGINT>,
+    tables ARRAY<STRUCT<name: STRING, format: STRING, by_district: BOOLEAN, schema: STRING>>
+"""
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class Results:
         entry = {
             "run": run,
             "district_ids": sorted(district_ids),
-            "schemas": {table.name: schema.json() for table, schema in zip(outputs, schemas)},
+            "tables": [{**asdict(table), "schema": schema.json()} for table, schema in zip(outputs, schemas)],
         }
         self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(entry))).write.text(f"{self._log_folder}/{run}")
 
@@ -76,7 +79,7 @@ class Results:
 
         Fails if one of the districts in ``covering`` was never run, which would look like having no rows.
         """
-        runs = self._runs(table)
+        runs = self._runs(table.name)
         if not runs:
             raise FileNotFoundError(f"No finished run has written {table.name} in {self.folder}.")
         if never_run := set(covering) - _last_runs(runs).keys():
@@ -93,9 +96,14 @@ class Results:
                 parts.append(rows.where(one_of(district, current[entry.run])) if partly_replaced else rows)
         return stack(*parts)
 
+    def table(self, name: str) -> Table:
+        """The stored table of that name."""
+        runs = self._runs(name)
+        return Table(name, runs[-1].format, runs[-1].by_district) if runs else Table(name)
+
     def current_runs(self, table: Table) -> dict[int, str]:
         """For each district, the run whose folder holds its rows. Later runs have greater names."""
-        return _last_runs(self._runs(table))
+        return _last_runs(self._runs(table.name))
 
     def next_run_no(self) -> int:
         """The number that the next run gets, counting finished runs from 1."""
@@ -108,11 +116,11 @@ class Results:
     def _log(self) -> DataFrame:
         return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True).json(self._log_folder)
 
-    def _runs(self, table: Table) -> list[Row]:
+    def _runs(self, name: str) -> list[Row]:
         if not exists(self.spark, self._log_folder):
             return []
-        entries = self._log().select("run", "district_ids", F.col("schemas")[table.name].alias("schema"))
-        return sorted(small_table(entries.where("schema IS NOT NULL"), MAX_RUNS, f"runs of {table.name}"))
+        entries = self._log().selectExpr("run", "district_ids", "inline(tables)").where(F.col("name") == name)
+        return sorted(small_table(entries, MAX_RUNS, f"runs of {name}"))
 
     def _write(self, table: Table, content: Content | Callable[[], Content], run: str) -> StructType:
         content = content() if callable(content) else content
@@ -130,7 +138,7 @@ class Results:
         schema = StructType.fromJson(json.loads(entry.schema))
         folder = f"{self.folder}/{table.name}/{entry.run}"
         if table.format == "export":
-            return export_reader(self.spark, schema).load(folder)
+            return read_export(self.spark, schema, folder)
         reader = csv_reader(self.spark, schema) if table.format == "csv" else self.spark.read.schema(schema)
         return reader.format(table.format).load(folder).to(schema.toNullable())
 

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from perpupil.operators.groups import lookup, small_table, stack
+from perpupil.scratch import briefly_materialized
 from perpupil.sources import schemas
-from perpupil.sources.inputs import MAX_DISTRICTS, Inputs
+from perpupil.sources.inputs import MAX_DISTRICTS, InputError, Inputs
 from perpupil.sources.results import Results, Table
 
 
 def read_uploads(inputs: Inputs, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in its folder, with its declared schema."""
+    if not inputs.has(table):
+        raise InputError(f"table {table} is missing")
     reader = inputs.spark.readStream.schema(schemas.TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -47,18 +50,14 @@ def keep_current(
 
 def upsert(changed: DataFrame, results: Results, table: Table, key: Sequence[str]) -> None:
     """Replace or add rows by key. Only their districts are rewritten, and doing it twice changes nothing."""
-    changed.persist()
-    try:
-        district_ids = districts_of(changed)
+    with briefly_materialized(changed, "changes") as rows:
+        district_ids = districts_of(rows)
         stored = results.current_runs(table)
-        rows = changed
         if stored.keys() & district_ids:
             earlier = results.read(table)
-            rows = stack(lookup(earlier.where(earlier.district_id.isin(district_ids)), changed, key, "left_anti"), changed)
+            rows = stack(lookup(earlier.where(earlier.district_id.isin(district_ids)), rows, key, "left_anti"), rows)
         if district_ids or not stored:
             results.publish({table: rows}, district_ids)
-    finally:
-        changed.unpersist()
 
 
 def districts_of(rows: DataFrame) -> list[int]:

@@ -40,7 +40,7 @@ def rule_weights(seats: DataFrame, rulebook: RuleBook, keys: Sequence[str] = SCH
 
     Every seat is also counted under a null rule, so that groups that meet no rule are present too.
     """
-    claims = seats.selectExpr("*", "explode(array_append(rules, CAST(NULL AS INT))) AS rule")
+    claims = seats.selectExpr("*", f"explode({rulebook.rules_met()} || array(NULL)) AS rule")
     return aggregate(claims, [*keys, "rule"], weighted_rows="count(*)", weight_total=f"sum({rulebook.weight('rule')})")
 
 
@@ -90,11 +90,7 @@ def price_lists(rates: DataFrame, rulebook: RuleBook, /, **measures: str) -> Dat
 
 def allocate(seats: DataFrame, prices: DataFrame, rulebook: RuleBook) -> DataFrame:
     """Add to each seat its amount in every measure of the price lists."""
-    amounts = {
-        name: f"coalesce(aggregate(rules, 0D, (amount, rule) -> amount + {name}[rule] * {rulebook.weight('rule')}), 0D)"
-        for name in prices.columns
-        if name not in SCHOOL_YEAR
-    }
+    amounts = {name: rulebook.cost(name) for name in prices.columns if name not in SCHOOL_YEAR}
     return derive(seats.join(prices, SCHOOL_YEAR, "left"), **amounts)
 
 
@@ -127,15 +123,7 @@ def category_prices(rates: DataFrame, rulebook: RuleBook) -> DataFrame:
 
 def with_category_amounts(seats: DataFrame, prices: DataFrame, rulebook: RuleBook, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of each seat, and its amount in every category in a column named by the subcode."""
-
-    def amount(position: int, rule: int | None) -> str:
-        if rule is None:
-            return "0D"
-        price = f"prices[{position}]"
-        # Adding 0 turns the -0.0 of a weightless seat in a negative pool into 0.0.
-        return f"IF({price} != 0 AND array_contains(rules, {rule}), {price} * {rulebook.weight(rule)} + 0D, 0D)"
-
-    amounts = (amount(position, rulebook.rule_numbers.get(code)) for position, code in enumerate(rulebook.subcodes))
+    amounts = (rulebook.category_cost(code, f"prices[{position}]") for position, code in enumerate(rulebook.subcodes))
     return seats.join(prices, SCHOOL_YEAR, "left").selectExpr(*keep, *amounts).toDF(*keep, *rulebook.subcodes)
 
 

@@ -1,84 +1,137 @@
 """The rules that say which seats share a category's money, and with what weight.
 
 Rules are data, kept in ``spending_categories``. Many categories have the same rule, and a seat meets
-only about a tenth of all rules. So instead of one weight column per category, each seat carries the
-short list of the distinct ``rules`` that it meets.
+only about a tenth of all rules. So instead of one weight column per category, each seat carries short
+lists of the distinct rules that it meets, one list for each kind of weight.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from perpupil.expenses.matrix import MAX_CATEGORIES
 from perpupil.functions.text import literal, literals, one_of, text_array
 from perpupil.operators.groups import derive, small_table
+from perpupil.students.services import SERVICE_COLUMNS
 
 # What a qualifying seat weighs, by the category's weight_by.
 WEIGHTS = {"wgt": "graded_wgt", "meal_count": "meal_count", "one": "1D"}
-RULE_COLUMNS = ["rules", "graded_wgt", "meal_count"]
+RULE_COLUMNS = [*(f"rules_by_{weight_by}" for weight_by in WEIGHTS), "graded_wgt", "meal_count"]
 
 _COMPARISONS = {"gt": ">", "ge": ">=", "lt": "<"}
+_PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,17}")
+_NO_RULES = "CAST(array() AS ARRAY<INT>)"
+
+
+class Rule(NamedTuple):
+    """Who qualifies, as a SQL condition; what they weigh; and whether the condition tests a service."""
+
+    weight_by: str
+    condition: str
+    on_services: bool
 
 
 class RuleBook:
     """The distinct rules of a category table, numbered from 0, as SQL expressions over seats."""
 
-    def __init__(self, categories: DataFrame, fields: Collection[str]) -> None:
-        """``fields`` are the columns that rules may test; a test of anything else fails."""
+    def __init__(self, categories: DataFrame, class_columns: Mapping[str, str]) -> None:
+        """Rules may test the services and ``class_columns``, given with their types; any other test fails."""
+        fields = {**class_columns, **SERVICE_COLUMNS}
         listed = small_table(categories.select("subcode", "weight_by", "weight_rule"), MAX_CATEGORIES, "categories")
-        usable = {
-            row.subcode: (WEIGHTS[row.weight_by], _condition(row.weight_rule, fields))
-            for row in listed
-            if row.weight_rule and row.weight_by in WEIGHTS
-        }
+        usable = {row.subcode: _rule(row, fields) for row in listed if row.weight_rule and row.weight_by in WEIGHTS}
         self._rules = sorted(set(usable.values()))
         self.subcodes = sorted(row.subcode for row in listed)
         self.ruled_subcodes = sorted(row.subcode for row in listed if row.weight_rule)
-        self.rule_numbers = {subcode: self._rules.index(rule) for subcode, rule in usable.items()}
+        self._numbers = {subcode: self._rules.index(rule) for subcode, rule in usable.items()}
 
     def __len__(self) -> int:
         return len(self._rules)
 
-    def with_rules(self, seats: DataFrame) -> DataFrame:
-        """Add ``rules``: the numbers of the rules that a seat meets and has a weight for."""
-        met = (
-            f"IF({weight} IS NOT NULL AND ({condition}), {number}, -1)"
-            for number, (weight, condition) in enumerate(self._rules)
-        )
-        graded = derive(seats, graded_wgt="IF(grade_level IS NULL, NULL, wgt)")
-        return derive(graded, rules=f"filter(array({', '.join(['-1', *met])}), rule -> rule >= 0)")
+    def with_class_rules(self, seats: DataFrame) -> DataFrame:
+        """Start the lists ``rules_by_<weight>`` with the rules that the class file alone decides.
+
+        That is nearly all of them, so the many columns they test need not be carried through any join.
+        """
+        return derive(seats, **{f"rules_by_{by}": self._met(by, on_services=False) for by in WEIGHTS})
+
+    def with_service_rules(self, seats: DataFrame) -> DataFrame:
+        """Finish the lists, once the seats have weights and services. A seat without a weight meets none of its rules."""
+        finished = {
+            f"rules_by_{by}": f"IF({weight} IS NULL, {_NO_RULES}, rules_by_{by} || {self._met(by, on_services=True)})"
+            for by, weight in WEIGHTS.items()
+        }
+        return derive(derive(seats, graded_wgt="IF(grade_level IS NULL, NULL, wgt)"), **finished)
 
-    def weight(self, rule: str | int) -> str:
+    def rules_met(self) -> str:
+        """The numbers of all rules that a seat meets."""
+        return " || ".join(f"rules_by_{by}" for by in WEIGHTS)
+
+    def weight(self, rule: str) -> str:
         """A seat's weight under the rule with this number. Rules that weigh alike have adjacent numbers."""
-        last_numbers = {weight: number for number, (weight, _) in enumerate(self._rules)}
-        cases = " ".join(f"WHEN {rule} <= {number} THEN {weight}" for weight, number in last_numbers.items())
+        last_numbers = {weight_by: number for number, (weight_by, *_) in enumerate(self._rules)}
+        cases = " ".join(f"WHEN {rule} <= {number} THEN {WEIGHTS[by]}" for by, number in last_numbers.items())
         return f"CASE {cases} END" if cases else "0D"
 
+    def cost(self, prices: str) -> str:
+        """A seat's weights times an array of prices, one for each rule."""
+        return " + ".join(
+            f"coalesce({weight} * aggregate(rules_by_{by}, 0D, (total, rule) -> total + {prices}[rule]), 0D)"
+            for by, weight in WEIGHTS.items()
+        )
+
+    def category_cost(self, subcode: str, price: str) -> str:
+        """A seat's weight in one category times its price; 0 if the seat does not qualify."""
+        if subcode not in self._numbers:
+            return "0D"
+        number = self._numbers[subcode]
+        by = self._rules[number].weight_by
+        # Adding 0 turns the -0.0 of a weightless seat in a negative pool into 0.0.
+        return f"IF({price} != 0 AND array_contains(rules_by_{by}, {number}), {price} * {WEIGHTS[by]} + 0D, 0D)"
+
     def rule_of(self, subcode: str) -> str:
         """The number of a category's rule; null if no seat can qualify for it."""
-        numbers = f"CAST(array({literals(self.rule_numbers.values())}) AS ARRAY<INT>)"
-        return f"map_from_arrays({text_array(self.rule_numbers)}, {numbers})[{subcode}]"
+        numbers = f"CAST(array({literals(self._numbers.values())}) AS ARRAY<INT>)"
+        return f"map_from_arrays({text_array(self._numbers)}, {numbers})[{subcode}]"
 
+    def _met(self, weight_by: str, on_services: bool) -> str:
+        slots = [
+            f"IF({rule.condition}, {number}, -1)"
+            for number, rule in enumerate(self._rules)
+            if (rule.weight_by, rule.on_services) == (weight_by, on_services)
+        ]
+        return f"array_remove(array({', '.join(slots)}), -1)" if slots else _NO_RULES
 
-def _condition(tests: Iterable[Row | None], fields: Collection[str]) -> str:
+
+def _rule(category: Row, fields: Mapping[str, str]) -> Rule:
     """A rule holds if all tests of one of its alternatives do."""
+    tests = [test for test in category.weight_rule if test is not None]
     alternatives = defaultdict(list)
-    for test in filter(None, tests):
-        alternatives[test.alt].append(_test(test.field, test.op, test.args or []) if test.field in fields else "false")
-    return " OR ".join(sorted(" AND ".join(sorted(parts)) for parts in alternatives.values())) or "false"
+    for test in tests:
+        alternatives[test.alt].append(_test(test, fields[test.field]) if test.field in fields else "false")
+    condition = " OR ".join(sorted(" AND ".join(sorted(parts)) for parts in alternatives.values())) or "false"
+    return Rule(category.weight_by, condition, any(test.field in SERVICE_COLUMNS for test in tests))
 
 
-def _test(field: str, op: str | None, args: list[str | None]) -> str:
-    text = f"CAST({field} AS STRING)"
-    if op == "filled":
+def _test(test: Row, field_type: str) -> str:
+    field, args = test.field, test.args or []
+    if test.op == "filled":
         return f"{field} IS NOT NULL"
-    if op == "in" and args:
-        return one_of(text, args)
-    if op == "contains" and args:
-        return "(" + " OR ".join(f"contains({text}, {literal(part)})" for part in args) + ")"
-    if op in _COMPARISONS and args:
-        return f"try_cast({field} AS DOUBLE) {_COMPARISONS[op]} try_cast({literal(args[0])} AS DOUBLE)"
+    if test.op == "in" and args:
+        return _equals_as_text(field, field_type, args)
+    if test.op == "contains" and args:
+        return "(" + " OR ".join(f"contains(CAST({field} AS STRING), {literal(part)})" for part in args) + ")"
+    if test.op in _COMPARISONS and args:
+        return f"try_cast({field} AS DOUBLE) {_COMPARISONS[test.op]} try_cast({literal(args[0])} AS DOUBLE)"
     return "false"
+
+
+def _equals_as_text(field: str, field_type: str, texts: Iterable[str | None]) -> str:
+    """Integers are compared as numbers where that means the same, which spares formatting them on every row."""
+    if field_type in ("int", "bigint") and all(_PLAIN_INTEGER.fullmatch(text or "") for text in texts):
+        return one_of(field, map(int, texts))
+    return one_of(f"CAST({field} AS STRING)", texts)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from perpupil.classes.weights import SCHOOL_YEAR
 from perpupil.operators.groups import aggregate, derive, lookup
 
-SERVICE_COLUMNS = ["bus_eligible", "meal_count", "gpa_points"]
+SERVICE_COLUMNS = {"bus_eligible": "int", "meal_count": "double", "gpa_points": "double"}
 CORE_CODE_LENGTH = 11
 
 _ENROLMENT = [*SCHOOL_YEAR, "student_id"]
