@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.classes import entities, labels, reports
 from perpupil.classes.teacher_pay import PAY_SHARES
-from perpupil.classes.weights import SEAT_IDS, STUDENT_YEAR, WEIGHTS, weigh_seats
+from perpupil.classes.weights import CLASS_FLAGS, SEAT_IDS, STUDENT_YEAR, WEIGHTS, weigh_seats
 from perpupil.payroll.matching import TEACHER_YEAR
 from perpupil.payroll.pay import PAY_COLUMNS
-from perpupil.plans import tables
+from perpupil.plans import jobs, tables
 from perpupil.plans.classes import ClassPlan
-from perpupil.plans.jobs import class_job
 from perpupil.plans.payroll import PayrollPlan
-from perpupil.plans.stored import CLASS_FLAGS
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results, Table
 
@@ -24,7 +22,7 @@ def class_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     payroll = PayrollPlan(inputs)
     handover = {tables.FLAGGED_PAYROLL: payroll.flagged, tables.TEACHER_PAY_PROFILE: lambda: payroll.profile}
     results.publish(handover, inputs.district_ids)
-    class_job(inputs, results)
+    jobs.CLASSES.run(inputs, results)
     return results.read(tables.CLASS_ROWS).select(
         *SEAT_IDS, "teacher_id", "teacher_name", *CLASS_FLAGS, "wgt", "wgt_std_c", *PAY_SHARES
     )

@@ -42,26 +42,34 @@ def with_teaching_loads(teacher_pay: DataFrame, seats: DataFrame) -> DataFrame:
 def share_teacher_pay(seats: DataFrame, teaching_loads: DataFrame) -> DataFrame:
     """Give each weighted seat its teacher's facts and its shares of the teacher's pay.
 
-    The classes of excluded teachers stop drawing pay, and classes without a paid and named teacher
-    are hidden from dashboards. A share is null where nothing can be shared.
+    The classes of excluded teachers stop drawing pay. A share is null where nothing can be shared.
     """
     taught = derive(seats.join(teaching_loads, TEACHER_YEAR, "left"), inex_class="IF(excluded, 0, inex_class)")
     shares = {
         share: f"IF(inex_class = 1, double({pay}) * try_divide({weight}, total_{weight}), NULL)"
         for share, (pay, weight) in PAY_SHARES.items()
     }
+    return derive(taught, **shares).drop("excluded", *(f"total_{weight}" for _, weight in PAY_SHARES.values()))
+
+
+def hide_unpaid_classes(paid_seats: DataFrame) -> DataFrame:
+    """Keep classes without a paid and named teacher off the dashboards, where they would seem to cost nothing."""
     visible = "inex_class != 0 AND total_instcomp != 0 AND teacher_name != ''"
-    shared = derive(taught, **shares, inex_viz_class=f"IF({visible}, inex_viz_class, 0)")
-    return shared.drop("excluded", *(f"total_{weight}" for _, weight in PAY_SHARES.values()))
+    return derive(paid_seats, inex_viz_class=f"IF({visible}, inex_viz_class, 0)")
+
+
+def teachers_with_classes(seats: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The teacher-years that are not excluded and have a seat that draws their pay."""
+    return _against_list(teacher_roster(seats), exclusions, "left_anti")
 
 
-def settle_payroll(flagged: DataFrame, seats: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The payroll for the expense stage, in which pay stays instructional only if some seat draws it.
+def settle_payroll(flagged: DataFrame, teaching: DataFrame) -> DataFrame:
+    """The payroll for the expense stage, in which only the pay of ``teaching`` teacher-years stays instructional.
 
     All other pay is then categorised like any expense, so none is lost between the stages.
     """
-    teaching = _against_list(teacher_roster(seats), exclusions, "left_anti")
-    marked = mark(flagged, teaching.withColumnRenamed("school_year", "fiscal_year"), PAID_TEACHER_YEAR, "teaching")
+    listed = teaching.selectExpr("district_id", "school_year AS fiscal_year", "teacher_id", "true AS teaching")
+    marked = flagged.join(listed, PAID_TEACHER_YEAR, "left")
     return marked.selectExpr(
         "line_id",
         *EMPLOYEE_YEAR,

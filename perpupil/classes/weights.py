@@ -13,6 +13,9 @@ STUDENT_YEAR = ["district_id", "school_year", "student_id"]
 SEAT_IDS = ["row_id", *SCHOOL_YEAR, "student_id", "class_id"]
 WEIGHTS = ["nstud_class", "no_stus", "wgt_wd", "wgt_std_c", "wgt", "wgt_attend"]
 
+# Whether a class draws teacher pay, and whether dashboards show it.
+CLASS_FLAGS = ["inex_class", "inex_viz_class"]
+
 PRESCHOOL = -1
 
 
@@ -45,4 +48,5 @@ def weigh_seats(seats: DataFrame) -> DataFrame:
         wgt_std_c=ratio_or_zero("wgt_wd", "no_stus"),
         wgt=f"coalesce(try_divide({load}, year_load) * enrolled, 0D)",
     )
-    return derive(weighted, wgt_attend=ratio_or_zero("wgt * attendance", "total_membership")).drop("year_load", "enrolled")
+    weighted = derive(weighted, wgt_attend=ratio_or_zero("wgt * attendance", "total_membership"))
+    return weighted.drop("year_load", "enrolled")

@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from perpupil.analysis import queries as analysis_queries
 from perpupil.analysis.corrections import correction_impact
 from perpupil.classes import queries as class_queries
+from perpupil.errors import InputError
 from perpupil.expenses import queries as expense_queries
 from perpupil.payroll import intake as payroll_intake
 from perpupil.payroll import queries as payroll_queries
 from perpupil.payroll.reconciliation import rebuild_shared_check
 from perpupil.plans.base import Options
-from perpupil.plans.jobs import JOBS, matrix_job, run_jobs
+from perpupil.plans.jobs import EXPENSES, JOBS, redo_matrix, run_jobs
+from perpupil.plans.summaries import open_findings, run_summary
 from perpupil.session import build_session
 from perpupil.sources.delimited import read_field_list
-from perpupil.sources.inputs import InputError, Inputs
+from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
 from perpupil.streaming import intake, repeats, totals
 from perpupil.streaming.plumbing import await_all, read_uploads
 from perpupil.students import queries as student_queries
 
+# Every public function of a stage's ``queries`` module can be asked for by name.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
     for module in (payroll_queries, class_queries, expense_queries, student_queries, analysis_queries)
@@ -36,65 +39,103 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 SHOWN_ROWS = 50
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the payroll, class, expense and student jobs, skipping what is already finished."""
-    inputs, results = _inputs(spark, args), Results(spark, args.output)
+def run(args: argparse.Namespace) -> None:
+    """Run the payroll, class, expense and student jobs, skipping what is up to date."""
+    inputs, results = _inputs(args).for_districts(args.district), _results(args)
     if args.stored_payroll:
         inputs = inputs.with_tables(payroll=results.read(payroll_intake.PAYROLL))
     options = Options(
         use_licence_ids=not args.ignore_licence_ids,
         reclassify_benefits=args.reclassify_benefits,
         depreciate=args.depreciate,
-        expense_fields=args.expense_fields and read_field_list(spark, args.expense_fields),
-        class_fields=args.class_fields and read_field_list(spark, args.class_fields),
+        expense_fields=args.expense_fields and read_field_list(inputs.spark, args.expense_fields),
+        class_fields=args.class_fields and read_field_list(inputs.spark, args.class_fields),
     )
     done = run_jobs(inputs, results, options, args.job or tuple(JOBS), args.redo)
-    print("\n".join(f"{job}: done for {len(districts)} districts" for job, districts in done.items()) or "Nothing was due.")
+    for job, districts in done.items():
+        print(f"{job}: done for {len(districts)} districts")
+    if not done:
+        print("Nothing was due.")
 
 
-def matrix(spark: SparkSession, args: argparse.Namespace) -> None:
+def matrix(args: argparse.Namespace) -> None:
     """Redo only the spending matrix, after a late ledger upload."""
-    results = Results(spark, args.output)
-    matrix_job(_inputs(spark, args), results, results.next_run_no(), Options(depreciate=args.depreciate))
+    inputs, results = _inputs(args).for_districts(args.district), _results(args)
+    inputs.validate(EXPENSES.all_input_tables)
+    redo_matrix(inputs, results, results.next_run_no(), Options(depreciate=args.depreciate))
 
 
-def load_payroll(spark: SparkSession, args: argparse.Namespace) -> None:
+def load_payroll(args: argparse.Namespace) -> None:
     """Load the districts' payroll CSV files into the output folder."""
-    payroll_intake.take_in(args.deliveries, Inputs(spark, args.input)["districts"], Results(spark, args.output))
+    payroll_intake.take_in(args.deliveries, _inputs(args)["districts"], _results(args))
 
 
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def watch(args: argparse.Namespace) -> None:
     """Follow ledger and payroll uploads, keeping the intake tables and running totals current."""
-    inputs, results = Inputs(spark, args.input), Results(spark, args.output)
-    ledger, payroll, chart = read_uploads(inputs, "ledger"), read_uploads(inputs, "payroll"), inputs["account_chart"]
+    inputs, results = _inputs(args), _results(args)
+    ledger, payroll = (read_uploads(inputs, table, args.files_per_batch) for table in ("ledger", "payroll"))
     await_all(
         *intake.start_intake(ledger, results, args.every),
-        totals.start_spending_totals(ledger, chart, results, args.every),
+        totals.start_spending_totals(ledger, inputs["account_chart"], results, args.every),
         totals.start_reconciliation(payroll, ledger, results, args.every),
-        totals.start_code_register(ledger, chart, results, args.every),
+        totals.start_code_register(ledger, inputs["account_chart"], results, args.every),
         repeats.start_repeat_watch(ledger, results, args.every),
     )
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compute one result or report straight from the input tables."""
-    _deliver(QUERIES[args.name](spark, args.input), args)
+def check(args: argparse.Namespace) -> None:
+    """Count each district's failed checks and listed faults; exit with status 1 if there are any."""
+    findings = open_findings(_results(args))
+    if findings.isEmpty():
+        print("All checks passed.")
+        return
+    _deliver(findings.orderBy("district_id", "report"), args)
+    raise SystemExit(1)
 
 
-def corrections(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show how the districts' own corrections move money between categories."""
-    _deliver(correction_impact(_inputs(spark, args)).where("moved != 0"), args)
+def summary(args: argparse.Namespace) -> None:
+    """Show per district and year the money that went in, and what the students got."""
+    _deliver(run_summary(_results(args)).orderBy("district_id", "school_year"), args)
 
 
-def show(spark: SparkSession, args: argparse.Namespace) -> None:
+def show(args: argparse.Namespace) -> None:
     """Show, or copy out, the current rows of a stored table."""
-    results = Results(spark, args.output)
+    results = _results(args)
     _deliver(results.read(results.table(args.table)), args)
 
 
-def rebuild_check(spark: SparkSession, args: argparse.Namespace) -> None:
+def folders(args: argparse.Namespace) -> None:
+    """Print the folder that holds each district's current files of a stored table, for other programs to read."""
+    results = _results(args)
+    for district_id, folder in sorted(results.current_folders(results.table(args.table)).items()):
+        print(district_id, folder, sep="\t")
+
+
+def superseded(args: argparse.Namespace) -> None:
+    """Print the folders that later runs have replaced, and that can be archived or removed."""
+    for folder in _results(args).superseded_folders():
+        print(folder)
+
+
+def rebuild_check(args: argparse.Namespace) -> None:
     """Put the shared payroll check together again from the districts' copies."""
-    rebuild_shared_check(Results(spark, args.output))
+    rebuild_shared_check(_results(args))
+
+
+def corrections(args: argparse.Namespace) -> None:
+    """Show how the districts' own corrections move money between categories."""
+    _deliver(correction_impact(_inputs(args).for_districts(args.district)).where("moved != 0"), args)
+
+
+def query(args: argparse.Namespace) -> None:
+    """Compute one result or report straight from the input tables."""
+    _deliver(QUERIES[args.name](build_session(), args.input), args)
+
+
+def list_queries(_: argparse.Namespace) -> None:
+    """List the results and reports that the query command can compute."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -104,13 +145,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("perpupil").setLevel(logging.INFO)
     try:
-        args.command(build_session(), args)
+        args.command(args)
     except (InputError, FileNotFoundError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    return Inputs(spark, args.input).for_districts(args.district)
+def _inputs(args: argparse.Namespace) -> Inputs:
+    return Inputs(build_session(), args.input)
+
+
+def _results(args: argparse.Namespace) -> Results:
+    return Results(build_session(), args.output)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -123,12 +168,12 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 _ARGUMENTS = {
     "input": {"help": "folder of the input tables"},
     "output": {"help": "folder of the results"},
-    "deliveries": {"help": "folder with the CSV files, under district_code=<code>/"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "deliveries": {"help": "folder with a subfolder of CSV files for each district code"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "a name that list-queries prints"},
     "table": {"help": "name of a table in the output folder"},
     "--district": {"action": "append", "metavar": "CODE", "help": "only this district; may be repeated"},
     "--job": {"action": "append", "choices": JOBS, "help": "only this job; may be repeated"},
-    "--redo": {"action": "store_true", "help": "also run what is finished, because inputs or options changed"},
+    "--redo": {"action": "store_true", "help": "also run what is up to date"},
     "--stored-payroll": {"action": "store_true", "help": "take payroll from what load-payroll stored"},
     "--ignore-licence-ids": {"action": "store_true", "help": "find all teachers by name"},
     "--reclassify-benefits": {"action": "store_true", "help": "benefits follow pay that is wholly non-instructional"},
@@ -136,19 +181,26 @@ _ARGUMENTS = {
     "--expense-fields": {"metavar": "CSV", "help": "field list of the expense export"},
     "--class-fields": {"metavar": "CSV", "help": "field list of the class export"},
     "--every": {"metavar": "INTERVAL", "help": "keep looking at this interval, such as '10 minutes'"},
+    "--files-per-batch": {"type": int, "metavar": "N", "help": "work through a backlog this many files at a time"},
     "--to": {"metavar": "FOLDER", "help": "write all rows as Parquet to this new folder instead of showing the first"},
 }
 
+_JOB_OPTIONS = ["--ignore-licence-ids", "--reclassify-benefits", "--depreciate", "--expense-fields", "--class-fields"]
+
 _COMMANDS = {
-    run: "input output --district --job --redo --stored-payroll --ignore-licence-ids --reclassify-benefits "
-    "--depreciate --expense-fields --class-fields",
-    matrix: "input output --district --depreciate",
-    load_payroll: "deliveries input output",
-    watch: "input output --every",
-    query: "name input --to",
-    corrections: "input --district --to",
-    show: "table output --to",
-    rebuild_check: "output",
+    run: ["input", "output", "--district", "--job", "--redo", "--stored-payroll", *_JOB_OPTIONS],
+    matrix: ["input", "output", "--district", "--depreciate"],
+    load_payroll: ["deliveries", "input", "output"],
+    watch: ["input", "output", "--every", "--files-per-batch"],
+    check: ["output", "--to"],
+    summary: ["output", "--to"],
+    show: ["table", "output", "--to"],
+    folders: ["table", "output"],
+    superseded: ["output"],
+    rebuild_check: ["output"],
+    corrections: ["input", "--district", "--to"],
+    query: ["name", "input", "--to"],
+    list_queries: [],
 }
 
 
@@ -159,6 +211,6 @@ def _parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for argument in arguments.split():
+        for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -1,20 +1,27 @@
-"""The ordered rules that move an expense from its default category to the most specific one.
+"""The order in which the category rules are applied, and the lookups that they need.
 
-Each rule sees the category that the rules before it left. A test on a null value fails.
+Expenses pass through in one sweep. The mapping sheets are small, and the rules about a person's
+whole pay read one table of roles, so the expenses are shuffled once at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from enum import IntEnum, auto
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from perpupil.expenses import codebook as codes
+from perpupil.expenses import rules
 from perpupil.expenses.defaults import with_default_subcode, with_program_meaning
-from perpupil.functions.accounts import IS_COMPENSATION, IS_PURCHASE, program_number, starts_with
-from perpupil.functions.text import literal, one_of, recode, text_array
-from perpupil.operators.groups import aggregate, derive, lookup, mark
+from perpupil.expenses.rules import reassign
+from perpupil.functions.accounts import program_number
+from perpupil.functions.text import one_of, text_array
+from perpupil.operators.groups import aggregate, derive, lookup, stack
+from perpupil.operators.long_expressions import split_generated_code, stop_filter_pushdown
+from perpupil.scratch import materialize
 from perpupil.sources.corrections import Corrections
 from perpupil.sources.mappings import district_programs, sites
 
@@ -23,173 +30,140 @@ from perpupil.sources.mappings import district_programs, sites
 POST = ["district_id", "name", "fiscal_year", "u_location"]
 ASSIGNMENT = [*POST, "u_program", "u_function"]
 
-Rule = tuple[str, str | None]
+_PROGRAM = ["district_id", "u_program"]
+_KIND_OF_WORK = "struct(u_program, u_function)"
 
 
-class Cascade:
-    """The expenses after each group of rules; ``final`` is the end result.
+class Step(IntEnum):
+    """The steps of the cascade, in order."""
 
-    Rules about whole groups of rows join a table of the affected groups instead of using a window,
-    since the rows without a payee form one very large group. Those tables are built from
-    ``expenses`` again, so it should be a stored table.
-    """
+    DEFAULTS = auto()
+    PROGRAM = auto()
+    ROLE_AND_PLACE = auto()
+    GENERAL_SALARIES = auto()
+    GENERAL_PURCHASES = auto()
+    ADMINISTRATION = auto()
+    OVERRIDES = auto()
 
-    def __init__(
-        self, expenses: DataFrame, chart: DataFrame, crosswalk: DataFrame, corrections: Corrections | None = None
-    ) -> None:
-        self._expenses = expenses
-        self._chart = chart
-        self._crosswalk = crosswalk
-        self._corrections = corrections or Corrections()
 
-    @cached_property
-    def defaults(self) -> DataFrame:
-        """The chart's category, also kept as ``default_subcode`` for audits."""
-        rows = with_default_subcode(self._expenses, self._chart)
-        return derive(rows, default_subcode="subcode", default_p_desc="p_desc")
+@dataclass(eq=False)
+class Cascade:
+    """Categorises the expenses that are made up of these ``purchases`` and this ``payroll``.
 
-    @cached_property
-    def by_program(self) -> DataFrame:
-        """After program ranges, career courses and the district's own chart."""
-        ranges = [
-            (f"program_no BETWEEN {first} AND {last}", subcode) for subcode, (first, last) in codes.PROGRAM_RANGES.items()
-        ]
-        before, since = (
-            recode("career_field", fields)
-            for fields in (codes.CAREER_PROGRAMS, codes.CAREER_PROGRAMS | codes.RENUMBERED_CAREER_PROGRAMS)
-        )
-        career = f"IF(fiscal_year >= {codes.CAREER_RENUMBERING_YEAR}, {since}, {before})"
-        misfiled = f"{one_of('career_field', codes.CAREER_PROGRAMS)} AND NOT contains(subcode, 'C')"
-        rows = _reassign(derive(self.defaults, program_no=program_number(), career_field="left(u_program, 2)"), ranges)
+    Two things depend on all rows of a district: which of its own programs count, and what role each
+    person on its payroll has. They are worked out when first needed, and stored.
+    """
+
+    purchases: DataFrame
+    payroll: DataFrame
+    chart: DataFrame
+    crosswalk: DataFrame
+    corrections: Corrections = field(default_factory=Corrections)
+
+    def categorise(self, expenses: DataFrame, through: Step = Step.OVERRIDES) -> DataFrame:
+        """Add the ``subcode`` that each expense has after a step, and the descriptions of its account and site."""
+        steps = {
+            Step.DEFAULTS: self._defaults,
+            Step.PROGRAM: self._by_program,
+            Step.ROLE_AND_PLACE: self._by_role_and_place,
+            Step.GENERAL_SALARIES: self._general_salaries,
+            Step.GENERAL_PURCHASES: self._general_purchases,
+            Step.ADMINISTRATION: self._administration,
+            Step.OVERRIDES: self._overrides,
+        }
+        for step, apply in steps.items():
+            if step <= through:
+                expenses = apply(expenses)
+        return stop_filter_pushdown(expenses, "subcode")
+
+    def _defaults(self, rows: DataFrame) -> DataFrame:
+        """The chart's category and program description, also kept as they are for audits."""
+        return derive(with_default_subcode(rows, self.chart), default_subcode="subcode", default_p_desc="p_desc")
+
+    def _by_program(self, rows: DataFrame) -> DataFrame:
+        """Program ranges, career courses and the district's own chart."""
+        rows = reassign(derive(rows, program_no=program_number()), rules.BY_PROGRAM_RANGE, rules.BY_CAREER_PROGRAM)
         rows = derive(
-            rows.join(self._own_programs(), ["district_id", "u_program"], "left"),
-            subcode=f"coalesce(own_subcode, IF({misfiled}, {career}, subcode))",
+            rows.join(self._own_programs, _PROGRAM, "left"),
+            subcode="coalesce(own_subcode, subcode)",
             p_desc="IF(own_program, own_desc, p_desc)",
         )
-        rows = _settle(rows, "program_no", "career_field", "own_subcode", "own_desc", "own_program")
-        return self._corrections.apply("default_category", rows)
+        rows = rows.drop("program_no", "own_subcode", "own_desc", "own_program")
+        return self.corrections.apply("default_category", rows)
 
-    @cached_property
-    def by_role_and_place(self) -> DataFrame:
-        """After the payee's role, the kind of site, and the functions and funds with a single purpose."""
-        rows = self.by_program.join(sites(self._crosswalk, "u_location"), ["district_id", "u_location"], "left")
-        rows = mark(rows, self._expenses.where(one_of("u_object", codes.EXECUTIVE_OBJECTS)), POST, "executive")
-        rows = mark(rows, self._expenses.where(one_of("u_object", codes.PRINCIPAL_OBJECTS)), ASSIGNMENT, "principal")
-
-        special_ed, not_capital = one_of("subcode", codes.SPECIAL_ED_CATEGORIES), f"NOT {_is(codes.MINOR_CAPITAL)}"
-        depot, transport = "contains(site_name, 'Transportation')", starts_with("u_function", 27)
-        by_role = [
-            ("principal", codes.SCHOOL_OFFICE),
-            ("executive", codes.EXECUTIVES),
-            (_is(codes.EXECUTIVES), codes.ADMIN_PAY),
-        ]
-        by_site = [
-            (f"{depot} AND {special_ed}", codes.SPECIAL_ED_TRANSPORT),
-            (f"{depot} AND {not_capital}", codes.TRANSPORT),
-            (f"contains(site_name, 'Special Ed') AND NOT {starts_with('subcode', 'U')}", codes.SPECIAL_ED),
-            (f"contains(site_name, 'Maintenance') AND {not_capital}", codes.UPKEEP),
-            ("contains(site_level, 'Preschool')", codes.OUTSIDE_SCHOOL_AGE),
-        ]
-        by_function = [
-            (f"{transport} AND {special_ed}", codes.SPECIAL_ED_TRANSPORT),
-            (f"{transport} AND left(subcode, 1) NOT IN ('T', 'U')", codes.TRANSPORT),
-            (f"{starts_with('u_function', 31)} AND NOT {_is(codes.OTHER_FOOD)}", codes.MEALS),
-        ]
-        by_fund = [(f"u_fund = {codes.ACTIVITIES_FUND} AND NOT {starts_with('subcode', 'E')}", codes.ACTIVITIES)]
-        rows = _reassign(rows, by_role, by_site, by_function, by_fund)
-        return self._corrections.apply("local_category", _settle(rows, "executive", "principal"))
+    def _by_role_and_place(self, rows: DataFrame) -> DataFrame:
+        """All pay of executives and principals, then the place. Notes the ``staff_subcode`` of everyone else."""
+        rows = lookup(split_generated_code(rows, "u_fund"), self._roles, POST)
+        rows = derive(
+            derive(rows, work=f"assignments[{_KIND_OF_WORK}]"),
+            principal="work.principal",
+            staff_subcode="IF(executive OR work.principal, NULL, work.staff_subcode)",
+        )
+        return self._by_place(reassign(rows, rules.BY_ROLE).drop("assignments", "work", "executive", "principal"))
 
-    @cached_property
-    def general_salaries(self) -> DataFrame:
-        """After general instruction has been sorted by function, and its salaries by the kind of staff.
+    def _by_place(self, rows: DataFrame) -> DataFrame:
+        """The kind of site, and the functions and funds that have a single purpose."""
+        rows = rows.join(sites(self.crosswalk, "u_location"), ["district_id", "u_location"], "left")
+        rows = reassign(rows, rules.BY_SITE, rules.BY_SERVICE_FUNCTION, rules.BY_FUND)
+        return self.corrections.apply("local_category", rows)
 
-        A salary takes everything else on the same assignment with it, whatever its category.
-        """
-        general = _is(codes.GENERAL_INSTRUCTION)
-        rows = _reassign(self.by_role_and_place, _by_function(general, codes.GENERAL_FUNCTIONS))
+    def _general_salaries(self, rows: DataFrame) -> DataFrame:
+        """General instruction by function. A staff salary takes everything else on its assignment with it."""
+        rows = reassign(rows, rules.GENERAL_BY_FUNCTION)
+        return derive(rows, subcode="coalesce(staff_subcode, subcode)").drop("staff_subcode")
 
-        staff_kinds = list(codes.SALARY_OBJECTS.values())
-        kind = " ".join(f"WHEN {one_of('u_object', objects)} THEN {rank}" for rank, objects in enumerate(staff_kinds))
-        salaries = rows.where(one_of("u_object", [code for objects in staff_kinds for code in objects])).where(general)
-        staff = aggregate(salaries, ASSIGNMENT, staff=f"{text_array(codes.SALARY_OBJECTS)}[min(CASE {kind} END)]")
-        return _settle(derive(lookup(rows, staff, ASSIGNMENT), subcode="coalesce(staff, subcode)"), "staff")
+    def _general_purchases(self, rows: DataFrame) -> DataFrame:
+        """General instruction by what was bought, and supplies out of the grade bands' budgets."""
+        return reassign(split_generated_code(rows, "u_object"), rules.GENERAL_BY_OBJECT)
 
-    @cached_property
-    def general_purchases(self) -> DataFrame:
-        """After general purchases have been sorted by object, and supplies taken out of grade-band budgets."""
-        general, supplies = _is(codes.GENERAL_INSTRUCTION), one_of("u_object", codes.SUPPLY_OBJECTS)
-        by_object = [
-            *((f"{general} AND {one_of('u_object', objects)}", to) for to, objects in codes.PURCHASE_OBJECTS.items()),
-            (f"{general} AND {starts_with('u_object', 4)}", codes.UPKEEP),
-            *((f"{_is(budget)} AND {supplies}", to) for budget, to in codes.GRADE_BAND_SUPPLIES.items()),
-        ]
-        return _settle(_reassign(self.general_salaries, by_object))
+    def _administration(self, rows: DataFrame) -> DataFrame:
+        """Support and administration, checked against their object and function."""
+        return reassign(rows, rules.SUPPORT_AND_ADMIN_BY_KIND, rules.ADMIN_BY_FUNCTION)
 
-    @cached_property
-    def administration(self) -> DataFrame:
-        """After support and administration have been checked against their function and object."""
-        teaching = f"{_is(codes.STUDENT_SUPPORT)} AND {starts_with('u_function', 1, 22)}"
-        by_kind = [
-            (teaching, codes.GENERAL_INSTRUCTION),
-            (f"{_is(codes.ADMIN_PAY)} AND {IS_PURCHASE}", codes.ADMIN_PURCHASES),
-            (f"{_is(codes.ADMIN_PURCHASES)} AND {IS_COMPENSATION}", codes.ADMIN_PAY),
-        ]
-        by_function = _by_function(_is(codes.ADMIN_PAY, codes.ADMIN_PURCHASES), codes.ADMIN_FUNCTIONS)
-        return _settle(_reassign(self.general_purchases, by_kind, by_function))
+    def _overrides(self, rows: DataFrame) -> DataFrame:
+        """The rules that have the last word."""
+        rows = reassign(rows, rules.UPKEEP_BY_SITE, rules.DEBT_AND_CAPITAL, rules.OUTSIDE_SCHOOL_AGE)
+        return self.corrections.apply("final_category", rows)
 
     @cached_property
-    def final(self) -> DataFrame:
-        """After the rules that override all others. ``rule_subcode`` is the category before teacher pay is set apart.
-
-        Upkeep at an unknown site loses its category, since it cannot be told whose upkeep it is.
-        """
-        head_office = "site_level = 'District' AND contains(site_name, 'District')"
-        upkeep = [
-            (f"{_is(codes.UPKEEP)} AND {head_office}", codes.DISTRICT_UPKEEP),
-            (f"{_is(codes.UPKEEP)} AND site_row_no IS NULL", None),
-        ]
-        debt_and_capital = [
-            (f"u_object = {codes.INTEREST_OBJECT}", codes.DEBT_INTEREST),
-            ("u_object BETWEEN 700 AND 799 OR u_function BETWEEN 4000 AND 4999", codes.MINOR_CAPITAL),
-        ]
-        community = f"{one_of('u_fund', codes.OUTSIDE_SCHOOL_AGE_FUNDS)} OR {starts_with('u_function', 33)}"
-        outside = [(f"{community} OR {_is(*codes.PRESCHOOL_CATEGORIES)}", codes.OUTSIDE_SCHOOL_AGE)]
-        rows = _settle(_reassign(self.administration, upkeep, debt_and_capital, outside), "site_row_no")
-        return derive(
-            self._corrections.apply("final_category", rows),
-            rule_subcode="subcode",
-            subcode=f"IF(incourse = 1, '{codes.TEACHER_PAY}', subcode)",
-        )
-
     def _own_programs(self) -> DataFrame:
         """A district's own programs, except those to which the state chart gives a category in a year of use."""
-        used = self._expenses.select("district_id", "u_program", "fiscal_year").distinct()
-        standard = with_program_meaning(used, self._chart).where("p_subcode IS NOT NULL")
-        own = district_programs(self._chart).join(standard, ["district_id", "u_program"], "left_anti")
-        return derive(own, own_program="true")
-
-
-def _is(*subcodes: str) -> str:
-    return one_of("subcode", subcodes)
-
+        used = stack(*(rows.select(*_PROGRAM, "fiscal_year").distinct() for rows in (self.purchases, self.payroll)))
+        standard = with_program_meaning(used, self.chart).where("p_subcode IS NOT NULL")
+        own = district_programs(self.chart).join(standard, _PROGRAM, "left_anti")
+        return materialize(derive(own, own_program="true"), "own-programs")
 
-def _by_function(condition: str, functions: Mapping[str, Sequence[int]]) -> list[Rule]:
-    return [(f"{condition} AND {starts_with('u_function', *prefixes)}", to) for to, prefixes in functions.items()]
-
-
-def _reassign(rows: DataFrame, *steps: Sequence[Rule]) -> DataFrame:
-    """Apply steps in order. Within a step, the first rule whose condition holds sets the category."""
-    for rules in steps:
-        cases = " ".join(f"WHEN {condition} THEN {literal(subcode)}" for condition, subcode in rules)
-        rows = derive(rows, subcode=f"CASE {cases} ELSE subcode END")
-    return rows
+    @cached_property
+    def _roles(self) -> DataFrame:
+        """The posts whose salary objects reveal a role: is the holder an ``executive``, and what ``assignments``?
 
+        Each assignment says whether it is a ``principal``'s, and which ``staff_subcode`` follows from a salary
+        that would otherwise stay general instruction. The rows without a payee form very large posts, so this
+        is aggregated and joined back rather than found by a window; a post has few kinds of work.
+        """
+        staff_objects = list(codes.SALARY_OBJECTS.values())
+        telling = chain(codes.EXECUTIVE_OBJECTS, codes.PRINCIPAL_OBJECTS, *staff_objects)
+        salaries = self._defaults(self.payroll.where(one_of("u_object", telling)))
+        salaries = reassign(self._by_place(self._by_program(salaries)), rules.GENERAL_BY_FUNCTION)
+
+        ranks = " ".join(f"WHEN {one_of('u_object', kind)} THEN {rank}" for rank, kind in enumerate(staff_objects))
+        first_kind = f"min(IF(subcode = '{codes.GENERAL_INSTRUCTION}', CASE {ranks} END, NULL))"
+        assignments = aggregate(
+            salaries,
+            ASSIGNMENT,
+            executive=f"bool_or({one_of('u_object', codes.EXECUTIVE_OBJECTS)})",
+            principal=f"bool_or({one_of('u_object', codes.PRINCIPAL_OBJECTS)})",
+            staff_subcode=f"{text_array(codes.SALARY_OBJECTS)}[{first_kind}]",
+        )
+        posts = aggregate(
+            assignments.where("executive OR principal OR staff_subcode IS NOT NULL"),
+            POST,
+            executive="bool_or(executive)",
+            assignments=f"map_from_entries(collect_list(struct({_KIND_OF_WORK}, struct(principal, staff_subcode))))",
+        )
+        return materialize(posts, "roles")
 
-def _settle(rows: DataFrame, *helpers: str) -> DataFrame:
-    """Drop helper columns, and pass ``subcode`` through a generator that yields it once.
 
-    A later filter on the category stops there. Pushed further down it would have every rule
-    substituted into the next, and grow exponentially with their number.
-    """
-    settled = rows.selectExpr("*", "explode(array(subcode)) AS settled")
-    return settled.drop("subcode", *helpers).withColumnRenamed("settled", "subcode")
+def set_teacher_pay_apart(categorised: DataFrame) -> DataFrame:
+    """Give instructional pay its own category, keeping the one that the rules gave it as ``rule_subcode``."""
+    return reassign(derive(categorised, rule_subcode="subcode"), rules.TEACHER_PAY)

@@ -47,6 +47,14 @@ PRINCIPAL_OBJECTS = [121, 122]
 SUPPLY_OBJECTS = [600, 610, 640, 641, 642, 644, 650, 670, 734, 736]
 INTEREST_OBJECT = 830
 
+# The same for the first digits of objects and functions.
+PROPERTY_SERVICES_OBJECT = 4
+TEACHING_FUNCTIONS = [1, 22]
+STUDENT_SUPPORT_FUNCTION = 21
+TRANSPORT_FUNCTION = 27
+FOOD_FUNCTION = 31
+COMMUNITY_FUNCTION = 33
+
 # Program numbers that the state leaves for districts to fill, as (first, last).
 PROGRAM_RANGES = {GENERAL_INSTRUCTION: (2200, 3599), ACTIVITIES: (3600, 3699)}
 
@@ -59,7 +67,7 @@ RENUMBERED_CAREER_PROGRAMS = {"62": "C12", "64": "C15", "66": "C16"}
 
 # Categories by the first digits of the function: for administration, and for general instruction.
 ADMIN_FUNCTIONS = {SCHOOL_OFFICE: [24], UPKEEP: [26], MINOR_CAPITAL: [4]}
-GENERAL_FUNCTIONS = {ADMIN_PAY: [23, 25], STUDENT_SUPPORT: [21], **ADMIN_FUNCTIONS}
+GENERAL_FUNCTIONS = {ADMIN_PAY: [23, 25], STUDENT_SUPPORT: [STUDENT_SUPPORT_FUNCTION], **ADMIN_FUNCTIONS}
 
 # Categories by the object of a salary booked as general instruction.
 SALARY_OBJECTS = {

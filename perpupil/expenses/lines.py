@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.expenses import codebook as codes
+from perpupil.expenses.swap import OWN_LABELS, TRANSACTION
 from perpupil.functions.accounts import ACCOUNT_CODES
 from perpupil.functions.text import one_of
 from perpupil.operators.fill import fill_gaps, id_block
@@ -17,6 +18,11 @@ DESCRIPTIONS = {"u_fund": "fund_desc", "u_program": "p_desc", "u_function": "f_d
 _ORDER = "struct(ledger_id IS NULL, ledger_id, line_id IS NULL, line_id)"
 _BLOCK = f"struct(ledger_id IS NULL, coalesce(ledger_id, line_id) IS NULL, {id_block('coalesce(ledger_id, line_id)')})"
 
+# What is kept of a categorised expense, and so what the export's field list can choose from.
+LINE_COLUMNS = [
+    "ledger_id", "line_id", *TRANSACTION, *OWN_LABELS, *DESCRIPTIONS.values(), "site_name", "site_level",
+    "incourse", "default_aspect", "default_subcode", "rule_subcode", "subcode",
+]
 EXPORT_FIELDS = [
     "lea_id", "lea_code", "lea_name", "ledger_id", "line_id", "fiscal_year", "total", "description", *ACCOUNT_CODES,
     "subcode", "expense_category", "pc", "pc_name", "flag_alloc_ex",

@@ -1,7 +1,7 @@
 """From categorised expenses and audited filings to the spending matrix.
 
-All of this works on ``category_totals``, which has a few rows per location and category however
-many transactions there are.
+What takes categorised expenses here gives the same result on their ``category_totals``, which have a
+few rows per location and category however many transactions there are.
 """
 
 from __future__ import annotations
@@ -26,53 +26,59 @@ MAX_CATEGORIES = 5_000
 
 
 def category_totals(categorised: DataFrame) -> DataFrame:
-    """Sum expenses by location and category, keeping those of the debt fund apart."""
-    marked = derive(categorised, debt_fund=f"u_fund <=> {codes.DEBT_FUND}")
-    return aggregate(marked, [*MATRIX_KEY, "debt_fund"], total=money_sum("total"))
+    """Sum expenses by location, category and fund: all that the matrix needs to know of them."""
+    return aggregate(categorised, [*MATRIX_KEY, "u_fund"], total=money_sum("total"))
 
 
-def impute_funds(totals: DataFrame, filings: DataFrame, districts: DataFrame) -> DataFrame:
-    """Adjustment rows, at the head office, for minor funds that the ledger largely misses.
+def missing_funds(filings: DataFrame, districts: DataFrame) -> DataFrame:
+    """The ``audited`` amounts of the minor funds that the ledger largely misses, placed at the head office.
 
-    Debt service has no single category. Where a filing itemises it, each item becomes a row with what
-    the ledger's debt fund does not yet hold in that category.
+    Debt service has no single category. Where a filing has it ``itemised``, each item is a row.
     """
     checks = filings.selectExpr(*DISTRICT_YEAR, "debt", "inline(fund_checks)")
     missed = checks.where(f"abs(percent_diff) > {IMPUTATION_THRESHOLD} AND {one_of('fund_name', codes.MINOR_FUNDS)}")
     items = missed.selectExpr(
         "*", f"posexplode_outer(IF(fund_name = '{codes.DEBT_FUND_NAME}', debt, NULL)) AS (item_no, item)"
     )
-    items = derive(items, subcode=f"IF(item_no IS NULL, {recode('fund_name', codes.MINOR_FUNDS)}, item.subcode)")
-    booked = aggregate(totals.where("debt_fund"), [*DISTRICT_YEAR, "subcode"], booked=money_sum("total"))
-    placed = lookup(items, booked, [*DISTRICT_YEAR, "subcode"]).join(head_offices(districts), "district_id", "left")
-    shortfall = "IF(item_no IS NULL, coalesce(difference, 0), coalesce(item.total, 0) - coalesce(booked, 0))"
+    placed = derive(items, itemised="item_no IS NOT NULL").join(head_offices(districts), "district_id", "left")
     return placed.selectExpr(
         *DISTRICT_YEAR,
         "u_fund",
-        "IF(item_no IS NULL, fund_name, 'Debt Service Fund') AS fund_desc",
+        "IF(itemised, 'Debt Service Fund', fund_name) AS fund_desc",
         "u_location",
-        "subcode",
-        f"{as_money(shortfall)} AS total",
+        f"IF(itemised, item.subcode, {recode('fund_name', codes.MINOR_FUNDS)}) AS subcode",
+        "itemised",
+        "coalesce(IF(itemised, item.total, difference), 0) AS audited",
     )
 
 
-def split_transport(totals: DataFrame, filings: DataFrame) -> DataFrame:
+def impute_funds(missing: DataFrame, categorised: DataFrame) -> DataFrame:
+    """Adjustment rows for missing funds. Of a debt item, only what the ledger's debt fund lacks is added."""
+    category = [*DISTRICT_YEAR, "subcode"]
+    booked = aggregate(categorised.where(f"u_fund = {codes.DEBT_FUND}"), category, booked=money_sum("total"))
+    shortfall = as_money("audited - IF(itemised, coalesce(booked, 0), 0)")
+    return derive(lookup(missing, booked, category), total=shortfall).drop("itemised", "audited", "booked")
+
+
+def split_transport(categorised: DataFrame, filings: DataFrame) -> DataFrame:
     """Divide each location's general transport spending by the district's filed shares, if it has any."""
-    transport = aggregate(totals.where(f"subcode = '{codes.TRANSPORT}'"), LOCATION_YEAR, total=money_sum("total"))
+    transport = aggregate(categorised.where(f"subcode = '{codes.TRANSPORT}'"), LOCATION_YEAR, total=money_sum("total"))
     shares = [purpose.lower() for purpose in codes.TRANSPORT_PURPOSES]
     filed = transport.join(filings.select(*DISTRICT_YEAR, *shares), DISTRICT_YEAR, "left")
     filed = derive(filed, t01=f"IF(coalesce({', '.join(shares)}) IS NULL, 1.0000, t01)")
     parts = filed.unpivot([*LOCATION_YEAR, "total"], shares, "purpose", "share").where("share IS NOT NULL")
-    return parts.selectExpr(*LOCATION_YEAR, "upper(purpose) AS subcode", f"{as_money('bround(total * share, 2)')} AS total")
+    part = as_money("bround(total * share, 2)")
+    return parts.selectExpr(*LOCATION_YEAR, "upper(purpose) AS subcode", f"{part} AS total")
 
 
-def spending_matrix(totals: DataFrame, adjustments: DataFrame, filings: DataFrame) -> DataFrame:
+def spending_matrix(categorised: DataFrame, adjustments: DataFrame, filings: DataFrame) -> DataFrame:
     """The money to share among students, by location and category.
 
     Teacher pay is left out, as it reaches students through their classes. What has no category
     counts as miscellaneous.
     """
-    parts = stack(totals.where(f"NOT subcode <=> '{codes.TRANSPORT}'"), split_transport(totals, filings), adjustments)
+    other_spending = categorised.where(f"subcode IS DISTINCT FROM '{codes.TRANSPORT}'")
+    parts = stack(other_spending, split_transport(categorised, filings), adjustments)
     parts = derive(parts, subcode=f"coalesce(subcode, '{codes.MISCELLANEOUS}')")
     return aggregate(parts.where(f"subcode != '{codes.TEACHER_PAY}'"), MATRIX_KEY, total=money_sum("total"))
 

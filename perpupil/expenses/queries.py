@@ -6,119 +6,124 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.classes.reports import unmapped_schools
 from perpupil.expenses import lines, matrix, reports
+from perpupil.expenses.cascade import Step
 from perpupil.expenses.swap import EXPENSE_IDS
 from perpupil.functions.accounts import ACCOUNT_CODES
 from perpupil.operators.groups import stack
-from perpupil.plans import tables
+from perpupil.plans import jobs, tables
 from perpupil.plans.classes import ClassPlan
-from perpupil.plans.expenses import ExpensePlan
-from perpupil.plans.jobs import expense_export_outputs, expense_job
+from perpupil.plans.expenses import CategoryPlan, ExpensePlan
 from perpupil.scratch import materialize
-from perpupil.sources.delimited import in_field_order
 from perpupil.sources.inputs import Inputs
-from perpupil.sources.results import Results, Table
+from perpupil.sources.results import Results
+
+_DESCRIPTIONS = list(lines.DESCRIPTIONS.values())
 
 
 def expense_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the final payroll, run the expense job on it and return the spending matrix from its CSV files."""
     inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
     results.publish({tables.FINAL_PAYROLL: ClassPlan(inputs).final_payroll}, inputs.district_ids)
-    expense_job(inputs, results)
+    jobs.EXPENSES.run(inputs, results)
     return results.read(tables.SPENDING_MATRIX)
 
 
 def expense_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statewide database's expense files and their reports; return the rows that went into them."""
-    plan = _detailed_plan(spark, data_dir)
-    Results.temporary(spark).publish(expense_export_outputs(plan), plan.inputs.district_ids)
-    return in_field_order(plan.export.rows, plan.export.fields)
+    plan = ExpensePlan(Inputs(spark, data_dir), detailed=True)
+    Results.temporary(spark).publish(jobs.expense_export_outputs(plan), plan.inputs.district_ids)
+    return plan.export.rows.select(*plan.export.fields)
 
 
 def compensation_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with its pay postings replaced by payroll, counting once the refunds that stand in both."""
-    expenses = _plan(spark, data_dir).merged
+    expenses = ExpensePlan(Inputs(spark, data_dir)).expenses
     return expenses.select(*EXPENSE_IDS, *ACCOUNT_CODES, "name", "description", "total", "incourse")
 
 
 def default_subcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expense with its account descriptions and the category that the state's chart gives it."""
-    described = _plan(spark, data_dir).cascade.defaults
-    return described.select(*EXPENSE_IDS, "total", *lines.DESCRIPTIONS.values(), "subcode", "default_aspect")
+    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.DEFAULTS)
+    return expenses.select(*EXPENSE_IDS, "total", *_DESCRIPTIONS, "subcode", "default_aspect")
 
 
 def subcodes_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories after the rules on program ranges, career courses and the district's own chart."""
-    return _plan(spark, data_dir).cascade.by_program.select(*EXPENSE_IDS, "u_program", "total", "p_desc", "subcode")
+    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.PROGRAM)
+    return expenses.select(*EXPENSE_IDS, "u_program", "total", "p_desc", "subcode")
 
 
 def subcodes_by_role_and_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories after the rules on executives, principals, sites, transport, food and the activities fund."""
-    return _plan(spark, data_dir).cascade.by_role_and_place.select(*EXPENSE_IDS, "u_location", "total", "subcode")
+    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.ROLE_AND_PLACE)
+    return expenses.select(*EXPENSE_IDS, "u_location", "total", "subcode")
 
 
 def subcodes_general_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories after general instruction has been sorted by function and by the kind of staff paid."""
-    sorted_out = _plan(spark, data_dir).cascade.general_salaries
-    return sorted_out.select(*EXPENSE_IDS, "u_function", "u_object", "total", "subcode")
+    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_SALARIES)
+    return expenses.select(*EXPENSE_IDS, "u_function", "u_object", "total", "subcode")
 
 
 def subcodes_general_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories after general purchases have been sorted by object and supplies set apart."""
-    return _plan(spark, data_dir).cascade.general_purchases.select(*EXPENSE_IDS, "u_object", "total", "subcode")
+    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_PURCHASES)
+    return expenses.select(*EXPENSE_IDS, "u_object", "total", "subcode")
 
 
 def subcodes_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expense's category after all rules, before and after teacher pay is set apart."""
-    categorised = _plan(spark, data_dir).categorised
+    categorised = ExpensePlan(Inputs(spark, data_dir)).categorised
     return categorised.select(*EXPENSE_IDS, "u_fund", "u_location", "total", "rule_subcode", "subcode")
 
 
 def fund_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjustment rows from audited statements, for minor funds and debt service that the ledger largely misses."""
-    return _plan(spark, data_dir).adjustments
+    return ExpensePlan(Inputs(spark, data_dir)).adjustments
 
 
 def expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categorised expenses and fund adjustments, with missing account descriptions filled in."""
-    described = _detailed_plan(spark, data_dir).described
-    return described.select(*EXPENSE_IDS, *ACCOUNT_CODES, "description", "total", "subcode", *lines.DESCRIPTIONS.values())
+    described = ExpensePlan(Inputs(spark, data_dir), detailed=True).described
+    return described.select(*EXPENSE_IDS, *ACCOUNT_CODES, "description", "total", "subcode", *_DESCRIPTIONS)
 
 
 def transport_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """General transport spending divided over five purposes by the district's filed shares."""
-    plan = _plan(spark, data_dir)
-    return matrix.split_transport(plan.totals, plan.inputs["district_filings"])
+    inputs = Inputs(spark, data_dir)
+    return matrix.split_transport(ExpensePlan(inputs).categorised, inputs["district_filings"])
 
 
 def spending_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matrix with a column per category; return it as one row per location and year, in arrays."""
-    plan = _plan(spark, data_dir)
-    spending = materialize(plan.matrix, "matrix")
-    wide = {Table("spending_matrix_wide"): matrix.matrix_columns(spending)}
-    Results.temporary(spark).publish(wide, plan.inputs.district_ids)
+    inputs = Inputs(spark, data_dir)
+    spending = materialize(ExpensePlan(inputs).matrix, "matrix")
+    Results.temporary(spark).publish({tables.WIDE_MATRIX: matrix.matrix_columns(spending)}, inputs.district_ids)
     return matrix.matrix_by_location(spending)
 
 
 def capital_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly depreciation by location: the audited amount, placed where the capital was spent."""
-    return _plan(spark, data_dir).depreciation
+    return ExpensePlan(Inputs(spark, data_dir)).depreciation
 
 
 def subcode_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money the rules moved from each default category to each final one."""
-    return reports.subcode_transitions(_plan(spark, data_dir).categorised)
+    return reports.subcode_transitions(ExpensePlan(Inputs(spark, data_dir)).categorised)
 
 
 def new_locations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense locations that first appear in a district's latest year."""
-    return reports.new_locations(_plan(spark, data_dir).merged)
+    return reports.new_locations(CategoryPlan(Inputs(spark, data_dir)).expenses)
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations of expenses or classes that the location crosswalk does not describe."""
-    plan = _plan(spark, data_dir)
-    crosswalk = plan.inputs["location_crosswalk"]
-    return stack(reports.unmapped_locations(plan.merged, crosswalk), unmapped_schools(plan.classes.seats, crosswalk))
+    inputs = Inputs(spark, data_dir)
+    return stack(
+        reports.unmapped_locations(CategoryPlan(inputs).expenses, inputs["location_crosswalk"]),
+        unmapped_schools(ClassPlan(inputs).seats, inputs["location_crosswalk"]),
+    )
 
 
 def district_chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,33 +134,32 @@ def district_chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the career-course and charter programs by category, to be checked by hand."""
-    return reports.program_reviews(_plan(spark, data_dir).categorised)
+    return reports.program_reviews(CategoryPlan(Inputs(spark, data_dir)).after(Step.OVERRIDES))
 
 
 def district_upkeep_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upkeep at district-level sites, before the rules decide whether it belongs to district operations."""
-    return reports.district_upkeep(_plan(spark, data_dir).cascade.administration)
+    return reports.district_upkeep(CategoryPlan(Inputs(spark, data_dir)).after(Step.ADMINISTRATION))
+
+
+def overhead_function_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support and administration booked under a teaching or student function, which may be miscategorised."""
+    return reports.overhead_in_classrooms(CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_PURCHASES))
 
 
 def new_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs, objects and functions used only in a district's latest year, with the category they got."""
-    return reports.new_codes(_detailed_plan(spark, data_dir).cascade.final)
+    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.OVERRIDES)
+    return reports.new_codes(expenses.withColumnRenamed("subcode", "rule_subcode"))
 
 
 def duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account codes that carry more than one description within a district."""
-    plan = _detailed_plan(spark, data_dir)
-    return reports.duplicate_descriptions(plan.transactions, plan.inputs["account_chart"])
+    plan = CategoryPlan(Inputs(spark, data_dir))
+    described = lines.append_adjustments(plan.after(Step.PROGRAM), plan.missing_funds)
+    return reports.duplicate_descriptions(described, plan.inputs["account_chart"])
 
 
 def uncategorised_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spending that no rule put in a category, by wording and account."""
-    return reports.uncategorised(_detailed_plan(spark, data_dir).transactions)
-
-
-def _plan(spark: SparkSession, data_dir: str) -> ExpensePlan:
-    return ExpensePlan(Inputs(spark, data_dir))
-
-
-def _detailed_plan(spark: SparkSession, data_dir: str) -> ExpensePlan:
-    return ExpensePlan(Inputs(spark, data_dir), detailed=True)
+    return reports.uncategorised(ExpensePlan(Inputs(spark, data_dir)).uncategorised)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from perpupil.expenses import codebook as codes
 from perpupil.expenses.lines import DESCRIPTIONS
 from perpupil.expenses.swap import EXPENSE_IDS
-from perpupil.functions.accounts import program_number
+from perpupil.functions.accounts import program_number, starts_with
 from perpupil.functions.money import NO_MONEY, money_sum
 from perpupil.functions.text import one_of
 from perpupil.operators.groups import aggregate, derive, stack
@@ -38,7 +38,10 @@ def new_locations(expenses: DataFrame) -> DataFrame:
 
 
 def new_codes(categorised: DataFrame) -> DataFrame:
-    """Programs, objects and functions used only in the latest year and in one way, ranked by their money."""
+    """Programs, objects and functions used only in the latest year and in one way, ranked by their money.
+
+    Nobody has looked at their ``rule_subcode`` yet: their category before teacher pay is set apart.
+    """
     segments = ", ".join(
         f"'{segment}', CAST(u_{segment} AS STRING), {DESCRIPTIONS[f'u_{segment}']}, {own_label}"
         for segment, own_label in OWN_SEGMENT_LABELS.items()
@@ -91,7 +94,7 @@ def chart_conflicts(ledger: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def program_reviews(categorised: DataFrame) -> DataFrame:
-    """Career programs as the chart sees them, and charter programs as the rules left them."""
+    """Career programs as the chart sees them, and charter programs as the rules left them, teacher pay included."""
     first, last = CAREER_PROGRAM_RANGE
     marked = derive(
         categorised,
@@ -102,7 +105,7 @@ def program_reviews(categorised: DataFrame) -> DataFrame:
         marked.where("career OR charter"),
         review="IF(career, 'career', 'charter')",
         p_desc="IF(career, default_p_desc, p_desc)",
-        subcode="IF(career, default_subcode, rule_subcode)",
+        subcode="IF(career, default_subcode, subcode)",
     )
     return aggregate(listed, ["district_id", "review", "u_program", "p_desc", "subcode"], total=money_sum("total"))
 
@@ -114,6 +117,22 @@ def district_upkeep(expenses: DataFrame) -> DataFrame:
     return aggregate(offices, ["district_id", "u_location", "school"], total=money_sum("total"))
 
 
+def overhead_in_classrooms(expenses: DataFrame) -> DataFrame:
+    """Spending categorised as support or administration although its function says that it serves students directly.
+
+    The rules go on to move such support to instruction, but leave administration for a person to judge.
+    """
+    teaching = starts_with("u_function", *codes.TEACHING_FUNCTIONS)
+    serving = starts_with("u_function", *codes.TEACHING_FUNCTIONS, codes.STUDENT_SUPPORT_FUNCTION)
+    administration = one_of("subcode", [codes.ADMIN_PAY, codes.ADMIN_PURCHASES])
+    return aggregate(
+        expenses.where(f"(subcode = '{codes.STUDENT_SUPPORT}' AND {teaching}) OR ({administration} AND {serving})"),
+        ["district_id", "subcode", "u_program", "u_function", "f_desc"],
+        expense_rows="count(*)",
+        total=money_sum("total"),
+    )
+
+
 def duplicate_descriptions(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Codes described in several ways within a district, except programs whose meaning is known to have changed.
 
@@ -122,7 +141,8 @@ def duplicate_descriptions(lines: DataFrame, chart: DataFrame) -> DataFrame:
     segments = ", ".join(
         f"'{code.removeprefix('u_').title()}', CAST({code} AS STRING), {text}" for code, text in DESCRIPTIONS.items()
     )
-    described = lines.selectExpr("district_id", f"stack({len(DESCRIPTIONS)}, {segments}) AS (segment, code, description)")
+    per_segment = f"stack({len(DESCRIPTIONS)}, {segments}) AS (segment, code, description)"
+    described = lines.selectExpr("district_id", per_segment)
     wordings = described.where("description IS NOT NULL").distinct()
     counted = derive(wordings, wordings="count(*) OVER (PARTITION BY district_id, segment, code)")
     updated = program_entries(chart, "program_update").selectExpr("'Program' AS segment", "u_program AS code")

@@ -12,7 +12,11 @@ TRANSACTION = ["district_id", "fiscal_year", *ACCOUNT_CODES, "name", "descriptio
 
 # The district's own labels for a posting's location, program, function and object.
 OWN_LABELS = ["org2", "program2", "function2", "cat2"]
-DETAILS = ["description", *OWN_LABELS]
+
+
+def ledger_purchases(ledger: DataFrame) -> DataFrame:
+    """The postings that are known not to be pay or benefits."""
+    return ledger.where(IS_PURCHASE).select("ledger_id", *TRANSACTION, *OWN_LABELS)
 
 
 def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
@@ -23,13 +27,14 @@ def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
     under which a district refunds can pair, so the bulk of both tables is never shuffled. The rest
     is joined from each side in turn, because a full join could not split a hot key.
     """
-    purchases = ledger.where(IS_PURCHASE).select("ledger_id", *TRANSACTION, *OWN_LABELS)
+    purchases = ledger_purchases(ledger)
     lines = payroll.select("line_id", *TRANSACTION, "incourse")
     refunds = lines.where(IS_PURCHASE)
-    refund_objects = refunds.select("district_id", "u_object").distinct()
-    candidates = lookup(purchases, refund_objects, refund_objects.columns, "left_semi")
+    district_object = ["district_id", "u_object"]
+    refund_objects = refunds.select(*district_object).distinct()
+    candidates = lookup(purchases, refund_objects, district_object, "left_semi")
     return stack(
-        lookup(purchases, refund_objects, refund_objects.columns, "left_anti"),
+        lookup(purchases, refund_objects, district_object, "left_anti"),
         lookup(candidates, refunds, TRANSACTION),
         lookup(refunds, candidates.select(*TRANSACTION).distinct(), TRANSACTION, "left_anti"),
         lines.where(f"{IS_PURCHASE} IS NOT TRUE"),

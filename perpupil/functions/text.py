@@ -28,8 +28,9 @@ def text_array(values: Iterable[str]) -> str:
 
 
 def one_of(value: str, options: Iterable[str | int]) -> str:
-    """Whether ``value`` equals one of the options."""
-    return f"{value} IN ({literals(options)})"
+    """Whether ``value`` equals one of the options, of which there may be none."""
+    listed = literals(options)
+    return f"{value} IN ({listed})" if listed else "false"
 
 
 def recode(value: str, labels: Mapping[str | int | None, str]) -> str:

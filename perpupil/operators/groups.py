@@ -73,7 +73,12 @@ def spread_out(rows: DataFrame) -> DataFrame:
 
     Adaptive execution sizes tasks by what they read, so it would pack such rows into too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_table(rows: DataFrame, limit: int, what: str) -> list[Row]:

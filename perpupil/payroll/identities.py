@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from perpupil.operators.graph import greedy_pairs, lowest_connected
 from perpupil.operators.groups import aggregate, attach, derive, lookup, mark, stack
 from perpupil.payroll.cleaning import EMPLOYEE, payroll_years
-from perpupil.payroll.matching import TEACHER, TEACHER_YEAR, name_variants, without_known_teachers
+from perpupil.payroll.matching import TEACHER, TEACHER_YEAR, known_teachers, name_variants
 from perpupil.scratch import materialize
 
 PAIR = [*TEACHER, "employee_id"]
@@ -23,11 +23,13 @@ def id_crosswalk(links: DataFrame, staff: DataFrame, roster: DataFrame, licences
     return named.select(*PAIR, "licence_name", "payroll_name")
 
 
-def unmatched_teachers(roster: DataFrame, links: DataFrame, staff: DataFrame) -> DataFrame:
+def unmatched_teachers(links: DataFrame, roster: DataFrame, staff: DataFrame) -> DataFrame:
     """Rostered teachers not found in the years that payroll covers. ``is_new`` marks first-time cases."""
     linked = links.withColumnRenamed("fiscal_year", "school_year")
-    missing = without_known_teachers(roster, staff).join(linked, TEACHER_YEAR, "left_anti")
-    covered = lookup(missing, payroll_years(staff), ["district_id"]).where("school_year BETWEEN first_year AND last_year")
+    sought = roster.join(known_teachers(staff), TEACHER, "left_anti")
+    missing = sought.join(linked.select(*TEACHER_YEAR).distinct(), TEACHER_YEAR, "left_anti")
+    dated = lookup(missing, payroll_years(staff), ["district_id"])
+    covered = dated.where("school_year BETWEEN first_year AND last_year")
     only_once = f"count(*) OVER (PARTITION BY {', '.join(TEACHER)}) = 1"
     return covered.selectExpr(*TEACHER_YEAR, f"{only_once} AND school_year = last_year AS is_new")
 

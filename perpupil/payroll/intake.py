@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perpupil.errors import InputError
 from perpupil.functions.accounts import account_codes, is_account_number
+from perpupil.functions.text import one_of
 from perpupil.operators.groups import aggregate, derive, small_table, stack
 from perpupil.sources.delimited import csv_reader
-from perpupil.sources.inputs import MAX_DISTRICTS, InputError
+from perpupil.sources.inputs import MAX_DISTRICTS
 from perpupil.sources.results import Results, Table
 
 # The columns of a delivered file, in order. Districts that do not record licences omit that column.
@@ -53,8 +55,7 @@ def take_in(folder: str, districts: DataFrame, results: Results) -> None:
 
     district_ids = [row.district_id for row in delivered]
     results.publish({PAYROLL: typed}, district_ids)
-    stored = results.read(PAYROLL)
-    problems = stored.where(stored.district_id.isin(district_ids) & stored.problem.isNotNull())
+    problems = results.read(PAYROLL).where(one_of("district_id", district_ids)).where("problem IS NOT NULL")
     results.publish({ACCOUNT_PROBLEMS: problems}, district_ids)
 
 

@@ -68,7 +68,7 @@ def name_hits(roster: DataFrame, licences: DataFrame, staff: DataFrame) -> DataF
     they share.
     """
     teachers = aggregate(roster, TEACHER, taught="collect_set(school_year)")
-    named = staff.where("name IS NOT NULL").withColumnRenamed("name", "payroll_name")
+    named = staff.where("district_id IS NOT NULL AND name IS NOT NULL").withColumnRenamed("name", "payroll_name")
     names = aggregate(named, ["district_id", "payroll_name"], paid="collect_set(fiscal_year)")
 
     spellings = name_variants(teachers, licences).selectExpr(
@@ -100,10 +100,9 @@ def name_matches(hits: DataFrame, staff: DataFrame) -> DataFrame:
     return matched.select(*TEACHER_YEAR, "employee_id", "match_pass", "payroll_name")
 
 
-def without_known_teachers(teachers: DataFrame, staff: DataFrame) -> DataFrame:
-    """Leave out teachers whose licence id the district's payroll carries somewhere, in any year."""
-    known = staff.where("licence_id IS NOT NULL").selectExpr("district_id", "licence_id AS teacher_id")
-    return teachers.join(known.distinct(), TEACHER, "left_anti")
+def known_teachers(staff: DataFrame) -> DataFrame:
+    """The teachers whose licence id the district's payroll carries in any year; their names are not relied on."""
+    return staff.where("licence_id IS NOT NULL").selectExpr("district_id", "licence_id AS teacher_id").distinct()
 
 
 def best_hit_per_name(hits: DataFrame) -> DataFrame:

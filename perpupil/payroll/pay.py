@@ -54,16 +54,14 @@ def reclassify_benefits(lines: DataFrame) -> DataFrame:
     return flag_instructional(derive(shared, pay_type="IF(pay_type = 'B' AND salary_share = 0, 'NB', pay_type)"))
 
 
-def pay_profile(roster: DataFrame, flagged: DataFrame, licences: DataFrame) -> DataFrame:
+def pay_profile(flagged: DataFrame, roster: DataFrame, licences: DataFrame) -> DataFrame:
     """One row per rostered teacher and year with pay by type, name and licence facts.
 
     Pay is null for a teacher who was not found in payroll. The split by type is also null while one
     of the teacher's lines lacks a type, since it would understate something.
     """
-    by_type = {
-        column: f"IF(bool_or(pay_type IS NULL), NULL, {money_total('amount', f'pay_type = {pay_type!r}')})"
-        for column, pay_type in PAY_TYPES.items()
-    }
+    sums = {column: money_total("amount", f"pay_type = '{pay_type}'") for column, pay_type in PAY_TYPES.items()}
+    by_type = {column: f"IF(bool_or(pay_type IS NULL), NULL, {total})" for column, total in sums.items()}
     pay = aggregate(
         flagged.where("teacher_id IS NOT NULL").withColumnRenamed("fiscal_year", "school_year"),
         TEACHER_YEAR,

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.payroll import cleaning, identities, matching, pay, reconciliation, reports
-from perpupil.plans import tables
+from perpupil.plans import jobs, tables
 from perpupil.plans.base import Options
-from perpupil.plans.jobs import payroll_job
 from perpupil.plans.payroll import PayrollPlan
 from perpupil.scratch import materialize
 from perpupil.sources.inputs import Inputs
@@ -109,7 +108,8 @@ def instructional_pay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def teacher_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers and employee numbers tied by any chain of matches, grouped so that each tangle is looked at once."""
     plan = _plan(spark, data_dir)
-    return identities.identity_groups(plan.matches, plan.staff).select(*identities.PAIR, "group_id", "teachers", "employees")
+    groups = identities.identity_groups(plan.matches, plan.staff)
+    return groups.select(*identities.PAIR, "group_id", "teachers", "employees")
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +123,5 @@ def _plan(spark: SparkSession, data_dir: str) -> PayrollPlan:
 
 def _run_job(inputs: Inputs, options: Options) -> DataFrame:
     results = Results.temporary(inputs.spark)
-    payroll_job(inputs, results, options)
+    jobs.PAYROLL.run(inputs, results, options)
     return results.read(tables.FLAGGED_PAYROLL)

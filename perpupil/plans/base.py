@@ -6,8 +6,10 @@ import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
+
+from pyspark.sql import DataFrame
 
-from perpupil.sources.corrections import Corrections
 from perpupil.sources.inputs import Inputs
 
 
@@ -33,10 +35,10 @@ class Options:
 DEFAULTS = Options()
 
 
-class step(cached_property):
-    """A result of a plan. It is built once, even if reports that run side by side ask for it together."""
+class built_once(cached_property):
+    """A cached property that is built only once even if reports that run side by side ask for it together."""
 
-    def __get__(self, plan, owner=None):
+    def __get__(self, plan: Any, owner: type | None = None) -> Any:
         if plan is None:
             return self
         with plan.__dict__.setdefault(f"_{self.attrname}_lock", threading.Lock()):
@@ -51,7 +53,6 @@ class Plan:
         self.inputs = inputs
         self.options = options
 
-    @step
-    def corrections(self) -> Corrections:
-        """The selected districts' own corrections."""
-        return Corrections.of(self.inputs)
+    def correct(self, point: str, rows: DataFrame) -> DataFrame:
+        """Apply the districts' own corrections for a point in the jobs."""
+        return self.inputs.corrections.apply(point, rows)

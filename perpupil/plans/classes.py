@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from perpupil.classes import labels, reports, teacher_pay, weights
+from perpupil.classes.weights import CLASS_FLAGS
 from perpupil.operators.groups import derive
-from perpupil.plans.base import DEFAULTS, Options, Plan, step
+from perpupil.payroll.matching import TEACHER_YEAR
+from perpupil.payroll.pay import LICENCE_FACTS, PAY_COLUMNS
+from perpupil.plans.base import DEFAULTS, Options, Plan, built_once
 from perpupil.plans.payroll import PayrollPlan
-from perpupil.plans.stored import CLASS_FLAGS, Stored
+from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
 from perpupil.sources.inputs import Inputs
@@ -19,68 +24,70 @@ _DASHBOARD_FACTS = ["school_course_title", "low_income", "special_ed", "ell_stat
 class ClassPlan(Plan):
     """From the class file and the payroll stage to seats with teacher pay, and the ``final_payroll``."""
 
-    def __init__(self, inputs: Inputs, options: Options = DEFAULTS, payroll: PayrollPlan | Stored | None = None) -> None:
+    def __init__(
+        self, inputs: Inputs, options: Options = DEFAULTS, payroll: PayrollPlan | Stored | None = None
+    ) -> None:
         super().__init__(inputs, options)
         self.payroll = payroll or PayrollPlan(inputs, options)
 
-    @step
+    @built_once
     def seats(self) -> DataFrame:
         """The corrected class rows of school-age students."""
-        return self.corrections.apply("class", weights.school_age(self.inputs["class_file"]))
+        return self.correct("class", weights.school_age(self.inputs["class_file"]))
 
     def with_weights(self, seats: DataFrame) -> DataFrame:
         """Add their weights to all seats."""
         return weights.weigh_seats(seats)
 
-    @step
+    @built_once
     def teacher_pay(self) -> DataFrame:
         """The teachers' pay profile after exclusions."""
         return teacher_pay.exclude_teachers(self.payroll.profile, self.inputs["teacher_exclusions"])
 
-    @step
+    @built_once
     def final_payroll(self) -> DataFrame:
         """The payroll as the expense stage gets it."""
-        return teacher_pay.settle_payroll(self.payroll.flagged, self.seats, self.inputs["teacher_exclusions"])
-
-    @step
-    def stored_payroll(self) -> DataFrame:
-        """The final payroll as a stored table."""
-        return materialize(self.final_payroll, "payroll")
+        teachers = teacher_pay.teachers_with_classes(self.seats, self.inputs["teacher_exclusions"])
+        flagged, teaching = concurrently(
+            self.spark, lambda: self.payroll.flagged, lambda: materialize(teachers, "teaching")
+        )
+        return teacher_pay.settle_payroll(flagged, teaching)
 
-    def with_teacher_pay(self, weighted: DataFrame) -> DataFrame:
-        """Share teacher pay among all weighted seats, given as a stored table."""
-        loads = materialize(teacher_pay.with_teaching_loads(self.teacher_pay, weighted), "loads")
+    def with_teacher_pay(self, weighted: DataFrame, teacher_facts: Sequence[str] = ()) -> DataFrame:
+        """Share teacher pay among all weighted seats, given as a stored table, and add facts from the profile."""
+        teachers = self.teacher_pay.select(*TEACHER_YEAR, "excluded", *PAY_COLUMNS, *teacher_facts)
+        loads = materialize(teacher_pay.with_teaching_loads(teachers, weighted), "loads")
         return teacher_pay.share_teacher_pay(weighted, loads)
 
-    @step
+    @built_once
     def paid_seats(self) -> DataFrame:
         """The seats' ids, weights and teacher pay, without most columns of the class file."""
         narrow = self.with_weights(self.seats).select(
             *weights.SEAT_IDS, "teacher_id", *CLASS_FLAGS, *weights.WEIGHTS, *_DASHBOARD_FACTS
         )
         weighted, _ = concurrently(self.spark, lambda: materialize(narrow, "weights"), lambda: self.teacher_pay)
-        return self.with_teacher_pay(weighted)
+        return teacher_pay.hide_unpaid_classes(self.with_teacher_pay(weighted, ["teacher_name", *LICENCE_FACTS]))
 
-    @step
+    @built_once
     def class_rows(self) -> DataFrame:
         """The full class rows with all that this stage adds, and their flags as delivered.
 
-        The additions are worked out on narrow rows, so the wide ones go through a single join.
+        The additions are worked out on narrow rows, so the wide ones are shuffled only once for them.
         """
-        paid, placed = self.paid_seats, labels.with_home_school(self.seats, self.inputs["location_crosswalk"])
-        added = paid.drop(*(column for column in self.seats.columns if column not in ("row_id", *CLASS_FLAGS)))
+        unchanged = set(self.seats.columns) - {"row_id", *CLASS_FLAGS}
+        paid = self.paid_seats.drop(*unchanged)
+        placed = labels.with_home_school(self.seats, self.inputs["location_crosswalk"])
+        homes = placed.select("row_id", *labels.HOME_SCHOOL_COLUMNS)
         delivered = derive(self.seats, **{f"delivered_{flag}": flag for flag in CLASS_FLAGS}).drop(*CLASS_FLAGS)
-        return delivered.join(added, "row_id", "left").join(
-            placed.select("row_id", *labels.HOME_SCHOOL_COLUMNS), "row_id", "left"
-        )
+        return delivered.join(paid, "row_id", "left").join(homes, "row_id", "left")
 
-    @step
+    @built_once
     def dashboard(self) -> DataFrame:
         """The extract for the class dashboard."""
         return labels.dashboard_extract(self.paid_seats, self.seats)
 
-    @step
+    @built_once
     def conservation(self) -> DataFrame:
         """The check of shared teacher pay against instructional payroll."""
-        paid = self.paid_seats
-        return reports.pay_conservation(self.final_payroll, paid)
+        payroll, seats = concurrently(self.spark, lambda: self.final_payroll, lambda: self.paid_seats)
+        return reports.pay_conservation(payroll, seats)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.expenses import depreciation, lines, matrix, swap
-from perpupil.expenses.cascade import Cascade
+from perpupil.expenses.cascade import Cascade, Step, set_teacher_pay_apart
 from perpupil.functions.money import money_sum
-from perpupil.operators.groups import aggregate, stack
-from perpupil.plans.base import DEFAULTS, Options, Plan, step
+from perpupil.operators.groups import aggregate, derive, stack
+from perpupil.plans.base import DEFAULTS, Options, Plan, built_once
 from perpupil.plans.classes import ClassPlan
+from perpupil.plans.payroll import PayrollPlan
 from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
 from perpupil.sources.delimited import Export
@@ -17,11 +18,48 @@ from perpupil.sources.inputs import Inputs
 from perpupil.sources.mappings import with_district_names
 
 
-class ExpensePlan(Plan):
+class CategoryPlan(Plan):
+    """From the ledger and payroll to the categories that the rules give each expense.
+
+    No rule asks who is a teacher, so this plan neither reads the class file nor matches names.
+    """
+
+    @built_once
+    def ledger(self) -> DataFrame:
+        """The ledger with corrected accounts."""
+        return self.correct("ledger_account", self.inputs["ledger"])
+
+    @built_once
+    def payroll(self) -> DataFrame:
+        """The cleaned pay lines, of which it is not known whether they are instructional."""
+        cleaned = PayrollPlan(self.inputs, self.options).cleaned
+        return derive(cleaned, total="amount", incourse="CAST(NULL AS INT)")
+
+    @built_once
+    def expenses(self) -> DataFrame:
+        """The ledger's purchases and all of payroll."""
+        return swap.swap_compensation(self.ledger, self.payroll)
+
+    def after(self, step: Step) -> DataFrame:
+        """The expenses with their category after a step of the cascade."""
+        return self._cascade.categorise(self.expenses, through=step)
+
+    @built_once
+    def missing_funds(self) -> DataFrame:
+        """What audited statements show of funds that the ledger largely misses."""
+        return matrix.missing_funds(self.inputs["district_filings"], self.inputs["districts"])
+
+    @built_once
+    def _cascade(self) -> Cascade:
+        chart, crosswalk = self.inputs["account_chart"], self.inputs["location_crosswalk"]
+        return Cascade(swap.ledger_purchases(self.ledger), self.payroll, chart, crosswalk, self.inputs.corrections)
+
+
+class ExpensePlan(CategoryPlan):
     """From the ledger and the final payroll to categorised transactions and the spending ``matrix``.
 
-    A ``detailed`` plan keeps the transactions' texts and stores the categorised transactions, for
-    exports and reports that list them. Otherwise they stream straight into their totals.
+    A ``detailed`` plan stores the categorised expenses, for exports and reports that read them several
+    times. Otherwise they stream straight into their totals.
     """
 
     def __init__(
@@ -35,70 +73,64 @@ class ExpensePlan(Plan):
         self.classes = classes or ClassPlan(inputs, options)
         self.detailed = detailed
 
-    @step
-    def merged(self) -> DataFrame:
-        """The ledger's purchases and all of payroll, with corrected accounts."""
-        merged = swap.swap_compensation(self.inputs["ledger"], self.classes.stored_payroll)
-        return self.corrections.apply("expense_account", merged)
-
-    @step
-    def expenses(self) -> DataFrame:
-        """The same as a stored table, without texts that nothing will look at."""
-        unused = [] if self.detailed else set(swap.DETAILS) - self.corrections.tested_columns()
-        return materialize(self.merged.drop(*unused), "expenses")
+    @built_once
+    def payroll(self) -> DataFrame:
+        """The pay lines with their final ``incourse`` flag."""
+        return self.classes.final_payroll
 
-    @step
-    def cascade(self) -> Cascade:
-        """The expenses at every point of the category rules."""
-        return Cascade(self.expenses, self.inputs["account_chart"], self.inputs["location_crosswalk"], self.corrections)
-
-    @step
+    @built_once
     def categorised(self) -> DataFrame:
         """The expenses with their final category."""
-        return materialize(self.cascade.final, "categorised") if self.detailed else self.cascade.final
-
-    @step
-    def totals(self) -> DataFrame:
-        """The expenses summed by location and category."""
-        return materialize(matrix.category_totals(self.categorised), "totals")
+        rows = set_teacher_pay_apart(self.after(Step.OVERRIDES))
+        return materialize(rows.select(*lines.LINE_COLUMNS), "categorised") if self.detailed else rows
 
-    @step
-    def adjustments(self) -> DataFrame:
-        """What audited statements show of funds that the ledger misses."""
-        return matrix.impute_funds(self.totals, self.inputs["district_filings"], self.inputs["districts"])
-
-    @step
+    @built_once
     def depreciation(self) -> DataFrame:
         """The yearly cost of capital, by location."""
         spent = materialize(self._spent, "matrix")
         return depreciation.depreciate(spent, self.inputs["district_filings"], self.inputs["districts"])
 
-    @step
+    @built_once
     def matrix(self) -> DataFrame:
         """The money to share among students."""
         if not self.options.depreciate:
             return self._spent
         return aggregate(stack(self._spent, self.depreciation), matrix.MATRIX_KEY, total=money_sum("total"))
 
-    @step
+    @built_once
+    def adjustments(self) -> DataFrame:
+        """The rows that make up for the missing funds."""
+        return matrix.impute_funds(self.missing_funds, self.categorised)
+
+    @built_once
     def transactions(self) -> DataFrame:
         """The categorised expenses and the adjustments."""
         return lines.append_adjustments(self.categorised, materialize(self.adjustments, "adjustments"))
 
-    @step
+    @built_once
+    def uncategorised(self) -> DataFrame:
+        """The transactions without a category. Their adjustments depend on no other expenses."""
+        expenses = materialize(self.categorised.where("subcode IS NULL").select(*lines.LINE_COLUMNS), "uncategorised")
+        adjustments = matrix.impute_funds(self.missing_funds.where("subcode IS NULL"), expenses)
+        return lines.append_adjustments(expenses, adjustments)
+
+    @built_once
     def described(self) -> DataFrame:
         """The transactions with the gaps in their account descriptions filled."""
         return lines.fill_descriptions(self.transactions)
 
-    @step
+    @built_once
     def export(self) -> Export:
         """The transactions as the statewide database gets them. Descriptions are filled only if it lists one."""
         fields = self.options.expense_fields or lines.EXPORT_FIELDS
         rows = self.described if set(fields) & set(lines.DESCRIPTIONS.values()) else self.transactions
-        labelled = self.corrections.apply("category_label", lines.label_lines(rows, self.inputs["spending_categories"]))
+        labelled = self.correct("category_label", lines.label_lines(rows, self.inputs["spending_categories"]))
         districts = self.inputs["districts"]
-        return Export(with_district_names(labelled, districts), fields, with_district_names(self.transactions, districts))
+        census = with_district_names(self.transactions, districts)
+        return Export(with_district_names(labelled, districts), fields, census)
 
-    @step
+    @built_once
     def _spent(self) -> DataFrame:
-        return matrix.spending_matrix(self.totals, self.adjustments, self.inputs["district_filings"])
+        totals = materialize(matrix.category_totals(self.categorised), "totals")
+        adjustments = matrix.impute_funds(self.missing_funds, totals)
+        return matrix.spending_matrix(totals, adjustments, self.inputs["district_filings"])

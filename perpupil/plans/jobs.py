@@ -6,16 +6,15 @@ same output folder, and publishes its tables, reports and checks together.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from perpupil.classes import reports as class_reports
+from perpupil.errors import InputError
 from perpupil.expenses import reports as expense_reports
-from perpupil.functions.money import NO_MONEY, money_sum
-from perpupil.operators.groups import aggregate, derive
+from perpupil.operators.groups import derive
 from perpupil.payroll import identities
 from perpupil.payroll import reports as payroll_reports
 from perpupil.payroll.reconciliation import update_shared_check
@@ -26,6 +25,7 @@ from perpupil.plans.expenses import ExpensePlan
 from perpupil.plans.payroll import PayrollPlan
 from perpupil.plans.stored import Stored
 from perpupil.plans.students import StudentPlan
+from perpupil.scratch import scratch_scope
 from perpupil.session import concurrently
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Outputs, Results, Table
@@ -34,26 +34,75 @@ from perpupil.students import checks
 log = logging.getLogger(__name__)
 
 
-def payroll_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
+@dataclass(frozen=True)
+class Job:
+    """A stage as a restartable unit of work.
+
+    Attributes:
+        name: what it is called on the command line and in the run log.
+        outputs: gives the tables that it publishes.
+        input_tables: the input tables that it reads, besides the master list and the corrections.
+        earlier_tables: the tables of earlier jobs that it reads.
+        option_names: the options that change its result.
+    """
+
+    name: str
+    outputs: Callable[[Inputs, Results, Options], Outputs]
+    input_tables: Sequence[str]
+    earlier_tables: Sequence[Table] = ()
+    option_names: Sequence[str] = ()
+
+    @property
+    def all_input_tables(self) -> set[str]:
+        """Every input table that the job reads."""
+        return {*self.input_tables, "districts", "district_corrections"}
+
+    def run(self, inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
+        """Publish the job's tables for the selected districts, and only then record it as finished."""
+        basis = self._basis(inputs, options)
+        with scratch_scope(inputs.spark):
+            results.publish(self.outputs(inputs, results, options), inputs.district_ids)
+        results.mark_finished(self.name, inputs.district_ids, basis)
+
+    def due(self, inputs: Inputs, results: Results, options: Options = DEFAULTS) -> tuple[int, ...]:
+        """The districts for which the job never finished, or finished on other inputs, options or earlier tables."""
+        basis, finished = self._basis(inputs, options), results.finished_runs(self.name)
+        sources = [results.current_runs(table) for table in self.earlier_tables]
+
+        def is_current(district: int) -> bool:
+            last = finished.get(district)
+            if last is None or last.finished[self.name] != basis:
+                return False
+            return all(district in source and source[district].name < last.name for source in sources)
+
+        return tuple(district for district in inputs.district_ids if not is_current(district))
+
+    def _basis(self, inputs: Inputs, options: Options) -> str:
+        chosen = {name: getattr(options, name) for name in self.option_names}
+        return json.dumps({"inputs": inputs.fingerprint(self.all_input_tables), **chosen})
+
+
+def payroll_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
     """Clean payroll, find its teachers and flag instructional pay; bring the shared ledger check up to date."""
     plan = PayrollPlan(inputs, options)
-    concurrently(inputs.spark, lambda: plan.flagged, lambda: update_shared_check(inputs, results, results.next_run_no()))
-    outputs = {
-        tables.FLAGGED_PAYROLL: plan.flagged,
+    flagged, _ = concurrently(
+        inputs.spark, lambda: plan.flagged, lambda: update_shared_check(inputs, results, results.next_run_no())
+    )
+    return {
+        tables.FLAGGED_PAYROLL: flagged,
         tables.TEACHER_PAY_PROFILE: lambda: plan.profile,
         tables.TEACHER_ID_CROSSWALK: lambda: plan.crosswalk,
         tables.UNMATCHED_TEACHERS: lambda: plan.unmatched,
         tables.DUPLICATE_MATCHES: lambda: identities.duplicate_matches(plan.matches),
         tables.PAY_OUTLIERS: lambda: payroll_reports.pay_outliers(plan.profile),
-        tables.PAYROLL_CHECKS: lambda: payroll_reports.integrity_checks(inputs["payroll"], plan.flagged, plan.profile),
+        tables.PAYROLL_CHECKS: lambda: payroll_reports.integrity_checks(inputs["payroll"], flagged, plan.profile),
     }
-    results.publish(outputs, inputs.district_ids)
 
 
-def class_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
+def class_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
     """Weight the seats, apply teacher exclusions and share teacher pay among the seats."""
     plan = ClassPlan(inputs, options, Stored(inputs, results))
-    outputs = {
+    return {
         tables.CLASS_ROWS: lambda: plan.class_rows,
         tables.TEACHER_PAY: lambda: plan.teacher_pay,
         tables.FINAL_PAYROLL: lambda: plan.final_payroll,
@@ -61,23 +110,21 @@ def class_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) ->
         tables.UNMAPPED_SCHOOLS: lambda: class_reports.unmapped_schools(plan.seats, inputs["location_crosswalk"]),
         tables.TEACHER_PAY_CHECKS: lambda: plan.conservation,
     }
-    results.publish(outputs, inputs.district_ids)
 
 
-def expense_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
-    """Categorise every transaction, and write the spending matrix and the database's expense files."""
+def expense_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
+    """Categorise every transaction, for the spending matrix and the database's expense files."""
     plan = ExpensePlan(inputs, options, Stored(inputs, results), detailed=True)
     chart, crosswalk = inputs["account_chart"], inputs["location_crosswalk"]
-    outputs = {
+    return {
         tables.SPENDING_MATRIX: lambda: plan.matrix,
         tables.NEW_CODES: lambda: expense_reports.new_codes(plan.categorised),
-        tables.NEW_LOCATIONS: lambda: expense_reports.new_locations(plan.expenses),
-        tables.UNMAPPED_LOCATIONS: lambda: expense_reports.unmapped_locations(plan.expenses, crosswalk),
+        tables.NEW_LOCATIONS: lambda: expense_reports.new_locations(plan.categorised),
+        tables.UNMAPPED_LOCATIONS: lambda: expense_reports.unmapped_locations(plan.categorised, crosswalk),
         tables.UNCATEGORISED_SPENDING: lambda: expense_reports.uncategorised(plan.transactions),
         tables.DUPLICATE_DESCRIPTIONS: lambda: expense_reports.duplicate_descriptions(plan.transactions, chart),
         **expense_export_outputs(plan),
     }
-    results.publish(outputs, inputs.district_ids)
 
 
 def expense_export_outputs(plan: ExpensePlan) -> Outputs:
@@ -90,16 +137,10 @@ def expense_export_outputs(plan: ExpensePlan) -> Outputs:
     }
 
 
-def matrix_job(inputs: Inputs, results: Results, run_no: int, options: Options = DEFAULTS) -> None:
-    """Redo just the spending matrix, as after a late ledger upload, marking its new rows with ``run_no``."""
-    matrix = ExpensePlan(inputs, options, Stored(inputs, results)).matrix
-    results.publish({tables.SPENDING_MATRIX: derive(matrix, run_no=str(run_no))}, inputs.district_ids)
-
-
-def student_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
-    """Share the spending matrix among the seats, check where it went, and write the database's class files."""
+def student_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
+    """Share the spending matrix among the seats, check where it went, and make the database's class files."""
     plan = StudentPlan(inputs, options, Stored(inputs, results))
-    outputs = {
+    return {
         tables.STUDENT_SPENDING: lambda: plan.student_spending,
         tables.CLASS_EXPORT: lambda: plan.export,
         tables.RULE_COVERAGE: lambda: checks.rule_coverage(plan.matrix, plan.weights, plan.rulebook),
@@ -107,33 +148,35 @@ def student_job(inputs: Inputs, results: Results, options: Options = DEFAULTS) -
         tables.UNALLOCATED_MONEY: lambda: checks.unallocated_money(plan.pools, plan.weights, plan.rulebook),
         tables.GRAND_TOTAL_CHECKS: lambda: plan.grand_totals,
     }
-    results.publish(outputs, inputs.district_ids)
-
 
-@dataclass(frozen=True)
-class Job:
-    """A job, a report that only it publishes, and the tables of earlier jobs that it reads."""
 
-    run: Callable[[Inputs, Results, Options], None]
-    proof: Table
-    reads: tuple[Table, ...] = ()
-
-    def due(self, results: Results, district_ids: Sequence[int]) -> tuple[int, ...]:
-        """The districts for which the job has not finished since the tables that it reads were last written."""
-        finished, *sources = (results.current_runs(table) for table in (self.proof, *self.reads))
-        return tuple(
-            district
-            for district in district_ids
-            if district not in finished or any(source.get(district, "") > finished[district] for source in sources)
-        )
-
-
-JOBS = {
-    "payroll": Job(payroll_job, tables.PAYROLL_CHECKS),
-    "classes": Job(class_job, tables.TEACHER_PAY_CHECKS, (tables.FLAGGED_PAYROLL, tables.TEACHER_PAY_PROFILE)),
-    "expenses": Job(expense_job, tables.UNCATEGORISED_SPENDING, (tables.FINAL_PAYROLL,)),
-    "students": Job(student_job, tables.GRAND_TOTAL_CHECKS, (tables.CLASS_ROWS, tables.SPENDING_MATRIX)),
-}
+PAYROLL = Job(
+    "payroll",
+    payroll_outputs,
+    input_tables=["class_file", "payroll", "ledger", "licences", "account_chart"],
+    option_names=["use_licence_ids", "reclassify_benefits"],
+)
+CLASSES = Job(
+    "classes",
+    class_outputs,
+    input_tables=["class_file", "teacher_exclusions", "location_crosswalk"],
+    earlier_tables=[tables.FLAGGED_PAYROLL, tables.TEACHER_PAY_PROFILE],
+)
+EXPENSES = Job(
+    "expenses",
+    expense_outputs,
+    input_tables=["ledger", "location_crosswalk", "account_chart", "spending_categories", "district_filings"],
+    earlier_tables=[tables.FINAL_PAYROLL],
+    option_names=["depreciate", "expense_fields"],
+)
+STUDENTS = Job(
+    "students",
+    student_outputs,
+    input_tables=["student_services", "course_grades", "spending_categories"],
+    earlier_tables=[tables.CLASS_ROWS, tables.SPENDING_MATRIX],
+    option_names=["class_fields"],
+)
+JOBS = {job.name: job for job in (PAYROLL, CLASSES, EXPENSES, STUDENTS)}
 
 
 def run_jobs(
@@ -142,48 +185,26 @@ def run_jobs(
     """Run the named jobs in order, each for the districts in which it is due, and return those districts.
 
     So a stopped run resumes where it was, and redoing one job makes the later ones due again. ``redo``
-    runs the named jobs regardless, as is needed when input tables or options have changed.
+    runs the named jobs regardless, as is needed when the rules in this library have changed.
     """
     if unknown := set(jobs) - JOBS.keys():
-        raise ValueError(f"Unknown jobs: {', '.join(sorted(unknown))}")
-    inputs.validate()
+        raise InputError(f"Unknown jobs: {', '.join(sorted(unknown))}")
+    chosen = [job for job in JOBS.values() if job.name in jobs]
+    inputs.validate({table for job in chosen for table in job.all_input_tables})
     done = {}
-    for name, job in JOBS.items():
-        if name not in jobs:
-            continue
-        if due := inputs.district_ids if redo else job.due(results, inputs.district_ids):
-            log.info("Running the %s job for %d districts", name, len(due))
-            job.run(inputs.for_district_ids(due), results, options)
-            done[name] = due
+    for job in chosen:
+        districts = inputs.district_ids if redo else job.due(inputs, results, options)
+        if districts:
+            log.info("Running the %s job for %d districts", job.name, len(districts))
+            job.run(inputs.for_district_ids(districts), results, options)
+            done[job.name] = districts
+        else:
+            log.info("The %s job is up to date", job.name)
     return done
 
 
-def run_summary(results: Results) -> DataFrame:
-    """Per district and year with seats: the money that went into the stored jobs, and what the seats got."""
-    year = ["district_id", "school_year"]
-    spending, payroll, matrix = concurrently(
-        results.spark,
-        lambda: results.read(tables.STUDENT_SPENDING),
-        lambda: results.read(tables.FLAGGED_PAYROLL).withColumnRenamed("fiscal_year", "school_year"),
-        lambda: results.read(tables.SPENDING_MATRIX).withColumnRenamed("fiscal_year", "school_year"),
-    )
-    received = aggregate(
-        spending,
-        year,
-        class_rows="count(*)",
-        students="count(DISTINCT student_id)",
-        teacher_pay="coalesce(sum(teacher_pay), 0D)",
-        total_expense="sum(total_expense_c)",
-        total_with_capital="sum(all_cd)",
-    )
-    paid, booked = aggregate(payroll, year, paid=money_sum("amount")), aggregate(matrix, year, booked=money_sum("total"))
-    return received.join(paid, year, "left").join(booked, year, "left").selectExpr(
-        *year,
-        "class_rows",
-        "students",
-        f"coalesce(paid, {NO_MONEY}) AS payroll_total",
-        f"coalesce(booked, {NO_MONEY}) AS matrix_total",
-        "teacher_pay",
-        "total_expense",
-        "total_with_capital",
-    )
+def redo_matrix(inputs: Inputs, results: Results, run_no: int, options: Options = DEFAULTS) -> None:
+    """Redo just the spending matrix, as after a late ledger upload, marking its new rows with ``run_no``."""
+    with scratch_scope(inputs.spark):
+        matrix = ExpensePlan(inputs, options, Stored(inputs, results)).matrix
+        results.publish({tables.SPENDING_MATRIX: derive(matrix, run_no=str(run_no))}, inputs.district_ids)

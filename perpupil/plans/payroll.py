@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from perpupil.operators.groups import derive
+from perpupil.operators.groups import derive, mark
 from perpupil.payroll import cleaning, identities, matching, pay
-from perpupil.plans.base import Plan, step
+from perpupil.plans.base import Plan, built_once
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
 
@@ -14,67 +14,68 @@ from perpupil.session import concurrently
 class PayrollPlan(Plan):
     """From delivered payroll to ``flagged`` pay lines and the teachers' pay ``profile``."""
 
-    @step
+    @built_once
     def delivered(self) -> DataFrame:
         """The pay lines as delivered, without their licence ids if these are not to be used."""
         payroll = self.inputs["payroll"]
         return payroll if self.options.use_licence_ids else derive(payroll, licence_id="CAST(NULL AS BIGINT)")
 
-    @step
+    @built_once
+    def cleaned(self) -> DataFrame:
+        """The merged pay lines with corrected accounts, for work that needs no teachers."""
+        return materialize(self.correct("payroll_account", cleaning.clean_payroll(self.delivered)), "cleaned")
+
+    @built_once
     def staff(self) -> DataFrame:
         """The employee-years among which teachers are looked for."""
         return materialize(cleaning.staff_list(self.delivered), "staff")
 
-    @step
+    @built_once
     def roster(self) -> DataFrame:
         """The teacher-years to be found."""
         return materialize(matching.teacher_roster(self.inputs["class_file"]), "roster")
 
-    @step
+    @built_once
     def hits(self) -> DataFrame:
-        """The payroll names that the teachers go by."""
+        """The payroll names that the teachers go by, and whether payroll has the teacher's licence id anyway."""
         roster, staff = concurrently(self.spark, lambda: self.roster, lambda: self.staff)
-        return materialize(matching.name_hits(roster, self.inputs["licences"], staff), "hits")
+        hits = matching.name_hits(roster, self.inputs["licences"], staff)
+        return materialize(mark(hits, matching.known_teachers(staff), matching.TEACHER, "known"), "hits")
 
-    @step
+    @built_once
     def matches(self) -> DataFrame:
         """All matches of teachers and employees by name, before licence ids and corrections have a say."""
         return matching.name_matches(self.hits, self.staff)
 
-    @step
+    @built_once
     def links(self) -> DataFrame:
         """Every teacher that an employee may be, by name or by licence id."""
-        return matching.distinct_links(self._proposals(self._open_hits))
+        return matching.distinct_links(self._proposals(self.hits.where("NOT known")))
 
-    @step
+    @built_once
     def flagged(self) -> DataFrame:
         """The pay lines with their teacher, pay type and ``incourse`` flag."""
-        proposals = self._proposals(matching.best_hit_per_name(self._open_hits))
+        proposals = self._proposals(matching.best_hit_per_name(self.hits.where("NOT known")))
         lines = matching.identify_employees(cleaning.merge_lines(self.delivered), proposals, self.roster)
-        lines = self.corrections.apply("pay_type", pay.type_teacher_lines(lines, self.inputs["account_chart"]))
+        lines = self.correct("payroll_account", lines)
+        lines = self.correct("pay_type", pay.type_teacher_lines(lines, self.inputs["account_chart"]))
         lines = pay.reclassify_benefits(lines) if self.options.reclassify_benefits else pay.flag_instructional(lines)
-        return materialize(self.corrections.apply("payroll_account", lines).select(*pay.FLAGGED_COLUMNS), "flagged")
+        return materialize(lines.select(*pay.FLAGGED_COLUMNS), "flagged")
 
-    @step
+    @built_once
     def profile(self) -> DataFrame:
         """Each rostered teacher's yearly pay and licence facts."""
-        flagged = self.flagged
-        return pay.pay_profile(self.roster, flagged, self.inputs["licences"])
+        return pay.pay_profile(self.flagged, self.roster, self.inputs["licences"])
 
-    @step
+    @built_once
     def crosswalk(self) -> DataFrame:
         """Licence ids against employee numbers."""
         return identities.id_crosswalk(self.links, self.staff, self.roster, self.inputs["licences"])
 
-    @step
+    @built_once
     def unmatched(self) -> DataFrame:
         """The teachers who were not found."""
-        links = self.links
-        return identities.unmatched_teachers(self.roster, links, self.staff)
-
-    @step
-    def _open_hits(self) -> DataFrame:
-        return matching.without_known_teachers(self.hits, self.staff)
+        return identities.unmatched_teachers(self.links, self.roster, self.staff)
 
     def _proposals(self, hits: DataFrame) -> DataFrame:
-        return self.corrections.apply("match", matching.propose_teachers(self.staff, hits))
+        return self.correct("match", matching.propose_teachers(self.staff, hits))

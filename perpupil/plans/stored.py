@@ -6,14 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from perpupil.classes.weights import CLASS_FLAGS
 from perpupil.operators.groups import derive
 from perpupil.plans import tables
-from perpupil.plans.base import step
+from perpupil.plans.base import built_once
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results, Table
 
-CLASS_FLAGS = ["inex_class", "inex_viz_class"]
-
 
 @dataclass(eq=False)
 class Stored:
@@ -22,27 +21,27 @@ class Stored:
     inputs: Inputs
     results: Results
 
-    @step
+    @built_once
     def flagged(self) -> DataFrame:
         """The payroll job's pay lines."""
         return self._read(tables.FLAGGED_PAYROLL)
 
-    @step
+    @built_once
     def profile(self) -> DataFrame:
         """The payroll job's pay per teacher."""
         return self._read(tables.TEACHER_PAY_PROFILE)
 
-    @step
-    def stored_payroll(self) -> DataFrame:
+    @built_once
+    def final_payroll(self) -> DataFrame:
         """The class job's pay lines."""
         return self._read(tables.FINAL_PAYROLL)
 
-    @step
+    @built_once
     def class_rows(self) -> DataFrame:
         """The class job's rows."""
         return self._read(tables.CLASS_ROWS)
 
-    @step
+    @built_once
     def seats(self) -> DataFrame:
         """The class job's rows as category rules see them: with their flags from before exclusions."""
         return derive(self.class_rows, **{flag: f"delivered_{flag}" for flag in CLASS_FLAGS})
@@ -55,7 +54,7 @@ class Stored:
         """Stored class rows have their teacher pay already."""
         return weighted
 
-    @step
+    @built_once
     def matrix(self) -> DataFrame:
         """The expense job's spending matrix."""
         return self._read(tables.SPENDING_MATRIX)

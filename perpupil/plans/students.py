@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from perpupil.classes.weights import SCHOOL_YEAR, SEAT_IDS, STUDENT_YEAR
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS
 from perpupil.operators.groups import derive, lookup
-from perpupil.plans.base import DEFAULTS, Options, Plan, step
+from perpupil.plans.base import DEFAULTS, Options, Plan, built_once
 from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import ExpensePlan
-from perpupil.plans.stored import CLASS_FLAGS, Stored
+from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
 from perpupil.sources.delimited import Export
@@ -42,44 +42,44 @@ class StudentPlan(Plan):
         self.expenses = stored or ExpensePlan(inputs, options, self.classes)
         self.carry = carry
 
-    @step
+    @built_once
     def rulebook(self) -> RuleBook:
         """The categories' rules."""
-        return RuleBook(self.inputs["spending_categories"], dict(self.inputs["class_file"].dtypes))
+        return RuleBook(self.inputs["spending_categories"])
 
-    @step
+    @built_once
     def seats(self) -> DataFrame:
         """The weighted seats with the rules that each meets."""
         weighted = self.classes.with_weights(self.rulebook.with_class_rules(self.classes.seats))
         served = services.with_services(weighted, self.inputs["student_services"], self.inputs["course_grades"])
         ruled = self.rulebook.with_service_rules(served)
-        kept = {*SEAT_IDS, *RULE_COLUMNS, "teacher_id", *CLASS_FLAGS, "wgt", "wgt_std_c", "a_wgtc", *self.carry}
+        kept = {*SEAT_IDS, *RULE_COLUMNS, "teacher_id", "inex_class", "wgt", "wgt_std_c", "a_wgtc", *self.carry}
         return materialize(ruled.select(*(column for column in ruled.columns if column in kept)), "seats")
 
-    @step
+    @built_once
     def weights(self) -> DataFrame:
         """The weight that each school has under each rule."""
         return materialize(allocation.rule_weights(self.seats, self.rulebook), "weights")
 
-    @step
+    @built_once
     def student_weights(self) -> DataFrame:
         """The weight that each student has at each school under each rule."""
         return allocation.rule_weights(self.seats, self.rulebook, [*SCHOOL_YEAR, "student_id"])
 
-    @step
+    @built_once
     def matrix(self) -> DataFrame:
         """The corrected spending matrix. Asking for it also gets the weights ready."""
         matrix, _ = concurrently(self.spark, lambda: self.expenses.matrix, lambda: self.weights)
-        return self.corrections.apply("pool", matrix)
+        return self.correct("pool", matrix)
 
-    @step
+    @built_once
     def pools(self) -> DataFrame:
         """The school and district pools, with their category's place in the reports."""
         pools = allocation.money_pools(self.matrix, self.weights, self.rulebook)
         reporting = self.inputs["spending_categories"].select("subcode", "tc_name", "course_subject")
-        return self.corrections.apply("reporting_category", lookup(pools, reporting, ["subcode"]))
+        return materialize(self.correct("reporting_category", lookup(pools, reporting, ["subcode"])), "pools")
 
-    @step
+    @built_once
     def rates(self) -> DataFrame:
         """What each pool pays per unit of weight at each school."""
         return allocation.school_rates(self.pools, self.weights)
@@ -89,7 +89,7 @@ class StudentPlan(Plan):
         prices = allocation.price_lists(self.rates, self.rulebook, **measures)
         return allocation.allocate(self.seats, prices, self.rulebook)
 
-    @step
+    @built_once
     def spending(self) -> DataFrame:
         """The seats with their teacher pay and their spending totals."""
         prices, seats = concurrently(
@@ -99,18 +99,17 @@ class StudentPlan(Plan):
         )
         return allocation.seat_spending(allocation.allocate(seats, prices, self.rulebook))
 
-    @step
+    @built_once
     def student_spending(self) -> DataFrame:
         """The seats' spending, beside the totals of their student-year and class."""
         return self._totalled.select(*SEAT_IDS, *allocation.SPENDING_COLUMNS)
 
-    @step
+    @built_once
     def grand_totals(self) -> DataFrame:
         """The check of the matrix against what the seats received."""
-        spending = self.spending
-        return checks.grand_totals(self.matrix, spending, self.weights)
+        return checks.grand_totals(self.spending, self.matrix, self.weights)
 
-    @step
+    @built_once
     def export(self) -> Export:
         """The seats as the statewide database gets them. Its field list may name any column of the class rows."""
         fields = self.options.class_fields or [*_EXPORT_FIELDS, *self.rulebook.subcodes]
@@ -126,10 +125,9 @@ class StudentPlan(Plan):
         wide = allocation.with_category_amounts(rows, prices, self.rulebook, keep)
         return Export(wide, fields, with_district_names(self.seats, districts))
 
-    @step
+    @built_once
     def _totalled(self) -> DataFrame:
-        amounts = ["teacher_pay", "course_subject_expense", "total_expense_c", "all_cd"]
-        spending = materialize(self.spending.select(*SEAT_IDS, *RULE_COLUMNS, *amounts), "spending")
+        spending = materialize(self.spending.select(*SEAT_IDS, *RULE_COLUMNS, *allocation.SEAT_AMOUNTS), "spending")
         return allocation.with_group_totals(spending)
 
     def _class_rows(self, fields: Sequence[str]) -> DataFrame:

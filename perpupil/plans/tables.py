@@ -37,3 +37,18 @@ RULE_COVERAGE = Table("rule_coverage")
 EXPLAINER_GAPS = Table("explainer_gaps")
 UNALLOCATED_MONEY = Table("unallocated_money")
 GRAND_TOTAL_CHECKS = Table("grand_total_checks")
+
+# Written on request
+WIDE_MATRIX = Table("spending_matrix_wide")
+
+# Before results are made public, every row of a check should have passed, and every fault list be empty.
+CHECKS = [PAYROLL_CHECKS, TEACHER_PAY_CHECKS, GRAND_TOTAL_CHECKS]
+FAULT_LISTS = [
+    UNMAPPED_SCHOOLS,
+    UNMAPPED_LOCATIONS,
+    DUPLICATE_DESCRIPTIONS,
+    INCOMPLETE_EXPENSES,
+    UNEXPLAINED_SUBCODES,
+    EXPLAINER_GAPS,
+    UNALLOCATED_MONEY,
+]

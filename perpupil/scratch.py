@@ -12,68 +12,60 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-_roots: dict[str, str] = {}
-_roots_lock = threading.Lock()
+from perpupil import files
+
+_application_folders: dict[str, str] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a new scratch table."""
-    return _store(rows, new_folder(rows.sparkSession, label))
-
-
-@contextmanager
-def briefly_materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the new table is removed after the block, as streams that never end need."""
     folder = new_folder(rows.sparkSession, label)
-    try:
-        yield _store(rows, folder)
-    finally:
-        file_system, location = _locate(rows.sparkSession, folder)
-        file_system.delete(location, True)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage that lasts as long as the Spark application."""
-    application = spark.conf.get("spark.app.id")
-    with _roots_lock:
-        if application not in _roots:
-            _roots[application] = _make_root(spark)
-    return f"{_roots[application]}/{label}-{uuid.uuid4().hex[:12]}"
-
+    """An unused path on shared storage. It lasts as long as the enclosing scope, or else the Spark application."""
+    parent = _scope_folder.get() or _application_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, on whichever file system the path names."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
 
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that jobs and streams do not pile them up."""
+    folder = new_folder(spark, "scope")
+    outer_scope = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer_scope)
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.delete(own_folder, True)
 
 
-def _make_root(spark: SparkSession) -> str:
-    """Create this application's own scratch folder; it alone is removed when the application ends."""
-    root = f"{_shared_folder(spark).rstrip('/')}/perpupil-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, root)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return root
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one; it alone is removed when the application ends."""
+    application = spark.conf.get("spark.app.id")
+    with _application_folders_lock:
+        if application not in _application_folders:
+            folder = f"{_shared_folder(spark).rstrip('/')}/perpupil-{uuid.uuid4().hex}"
+            file_system, own_folder = files.locate(spark, folder)
+            file_system.mkdirs(own_folder)
+            file_system.deleteOnExit(own_folder)
+            _application_folders[application] = folder
+        return _application_folders[application]
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return tempfile.gettempdir()
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the jobs rely on in any session.
+# Tuning that the jobs ask for in any session. No result depends on it.
 JOB_SETTINGS = {
     # Hot keys are split by adaptive skew joins, even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets methods above this size, which makes long rule lists over ten times slower.
+    # The JVM only interprets methods above this size, which makes long rule lists many times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The rows compress to a few bytes but take much work, so even a megabyte of them is worth sharing out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Tables have a folder per district, too few to be worth a Spark job just to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # The JVM's own upper case is as good for names, and spares each executor seconds of building tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 SESSION_SETTINGS = {
@@ -44,8 +49,9 @@ def apply_job_settings(spark: SparkSession) -> None:
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail overlaps with another's start.
 
-    Returns their results in order. All tasks have ended by the time a failure is raised.
+    The tasks stay in the caller's job group and scratch scope. Returns their results in order. All of
+    them have ended by the time a failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -10,32 +10,44 @@ highest ``row_no`` wins.
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from perpupil.errors import InputError
 from perpupil.functions.accounts import ACCOUNT_CODES
-from perpupil.functions.text import text_array
+from perpupil.functions.text import literal, text_array
 from perpupil.operators.groups import aggregate, derive, lookup, small_table
-from perpupil.sources.inputs import InputError, Inputs
 
-# The points in the order in which the jobs reach them, with the columns that may be set there.
+
+class Point(NamedTuple):
+    """The columns that corrections may set at a point, and the further ones that they may test."""
+
+    settable: set[str]
+    testable: set[str]
+
+
+_ACCOUNT = set(ACCOUNT_CODES)
+_WORDING = {"fiscal_year", "name", "description"}
+_CLASS_FACTS = {
+    "class_id", "teacher_id", "school_number", "inex_class", "inex_viz_class",
+    "t_scale", "clength_student", "clength_class", "start_student", "end_student",
+    "core_code", "school_course_title", "subject", "subject2", "institutional_setting",
+}
+
+# The points, in the order in which the jobs reach them.
 POINTS = {
-    "match": {"teacher_id"},
-    "pay_type": {"pay_type"},
-    "payroll_account": set(ACCOUNT_CODES),
-    "class": {
-        "class_id", "teacher_id", "school_number", "inex_class", "inex_viz_class",
-        "t_scale", "clength_student", "clength_class", "start_student", "end_student",
-        "core_code", "school_course_title", "subject", "subject2", "institutional_setting",
-    },
-    "expense_account": set(ACCOUNT_CODES),
-    "default_category": {"subcode"},
-    "local_category": {"subcode"},
-    "final_category": {"subcode"},
-    "category_label": {"expense_category", "pc", "pc_name", "flag_alloc_ex"},
-    "pool": {"u_location", "subcode"},
-    "reporting_category": {"tc_name", "course_subject"},
+    "match": Point({"teacher_id"}, {"fiscal_year", "employee_id", "name"}),
+    "payroll_account": Point(_ACCOUNT, _WORDING | {"employee_id"}),
+    "pay_type": Point({"pay_type"}, _ACCOUNT | _WORDING | {"employee_id", "teacher_id"}),
+    "class": Point(_CLASS_FACTS, {"row_id", "school_year", "student_id", "grade_level"}),
+    "ledger_account": Point(_ACCOUNT, _WORDING | {"ledger_id", "org2", "program2", "function2", "cat2"}),
+    "default_category": Point({"subcode"}, _ACCOUNT | _WORDING),
+    "local_category": Point({"subcode"}, _ACCOUNT | _WORDING),
+    "final_category": Point({"subcode"}, _ACCOUNT | _WORDING),
+    "category_label": Point({"expense_category", "pc", "pc_name", "flag_alloc_ex"}, {"fiscal_year", "subcode"}),
+    "pool": Point({"u_location", "subcode"}, {"fiscal_year"}),
+    "reporting_category": Point({"tc_name", "course_subject"}, {"school_year", "subcode"}),
 }
 
 MAX_SHAPES = 1_000
@@ -45,30 +57,20 @@ class Corrections:
     """Applies a corrections table. Without one, and at points that it does not use, rows pass untouched.
 
     The corrections stay in Spark: those that test the same columns become one equi-join, however
-    many there are. Only the distinct combinations of column names are fetched.
+    many there are. Only the distinct combinations of column names are fetched, and checked at once.
     """
 
     def __init__(self, table: DataFrame | None = None) -> None:
-        self._table = table
+        # Per point, the columns that are set by the corrections that test a combination of columns.
         self._shapes: dict[str, dict[tuple[str, ...], set[str]]] = {}
         if table is None:
             return
         self._table = derive(table, tested=f"coalesce(array_sort(map_keys(where_equal)), {text_array([])})")
         shapes = self._table.selectExpr("point", "tested", "explode(map_keys(set_values)) AS target").distinct()
         for point, tested, target in small_table(shapes, MAX_SHAPES, "kinds of corrections"):
-            if target not in POINTS.get(point, ()):
-                raise InputError(f"A correction cannot set {target!r} at the point {point!r}.")
+            _check(point, tested, target)
             self._shapes.setdefault(point, {}).setdefault(tuple(tested), set()).add(target)
 
-    @classmethod
-    def of(cls, inputs: Inputs) -> Corrections:
-        """The corrections delivered with these inputs, if any."""
-        return cls(inputs["district_corrections"] if inputs.has("district_corrections") else None)
-
-    def tested_columns(self) -> set[str]:
-        """All columns that some correction looks at; a job must not drop them early."""
-        return {column for shapes in self._shapes.values() for tested in shapes for column in tested}
-
     def apply(self, point: str, rows: DataFrame) -> DataFrame:
         """Correct ``rows``. None is added or lost, and the columns stay as they are."""
         if point not in self._shapes:
@@ -76,19 +78,17 @@ class Corrections:
         types = dict(rows.dtypes)
         proposals = defaultdict(list)
         for index, (tested, targets) in enumerate(self._shapes[point].items()):
-            if unknown := set(tested) - (types.keys() - {"district_id"}):
-                raise InputError(f"A correction cannot test {', '.join(sorted(unknown))} at the point {point!r}.")
             names = {target: f"_proposal_{index}_{target}" for target in targets}
-            rows = lookup(rows, self._proposals(point, tested, names, types), ["district_id", *tested])
+            rows = lookup(rows, self._proposed(point, tested, names, types), ["district_id", *tested])
             for target, name in names.items():
                 proposals[target].append(name)
         winners = {target: f"array_max(array({', '.join(names)}))" for target, names in proposals.items()}
         corrected = {target: f"IF({best} IS NULL, {target}, {best}.value)" for target, best in winners.items()}
         return derive(rows, **corrected).select(*types)
 
-    def _proposals(self, point: str, tested: tuple[str, ...], names: dict[str, str], types: dict[str, str]) -> DataFrame:
+    def _proposed(self, point: str, tested: tuple[str, ...], names: dict[str, str], types: dict[str, str]) -> DataFrame:
         """Per district and combination of tested values, the last value proposed for each column."""
-        listed = self._table.where((F.col("point") == point) & F.expr(f"tested = {text_array(tested)}"))
+        listed = self._table.where(f"point = {literal(point)} AND tested = {text_array(tested)}")
         keyed = derive(listed, **{column: f"CAST(where_equal['{column}'] AS {types[column]})" for column in tested})
         last_values = {
             name: f"max(struct(row_no, CAST(set_values['{target}'] AS {types[target]}) AS value)) "
@@ -96,3 +96,10 @@ class Corrections:
             for target, name in names.items()
         }
         return aggregate(keyed, ["district_id", *tested], **last_values)
+
+
+def _check(point: str, tested: list[str], target: str) -> None:
+    if point not in POINTS or target not in POINTS[point].settable:
+        raise InputError(f"A correction cannot set {target!r} at the point {point!r}.")
+    if unknown := set(tested) - POINTS[point].settable - POINTS[point].testable:
+        raise InputError(f"A correction cannot test {', '.join(sorted(unknown))} at the point {point!r}.")

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from perpupil.errors import InputError
 from perpupil.functions.text import literal
-from perpupil.operators.groups import aggregate, lookup, small_table, stack
+from perpupil.operators.groups import aggregate, lookup, shuffle_partitions, small_table, stack
+from perpupil.scratch import materialize
 
 ROWS_PER_EXPORT_FILE = 100_000
 MAX_FIELDS = 10_000
@@ -20,15 +22,28 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 @dataclass(frozen=True, eq=False)
 class Export:
-    """Rows for the statewide database, and the fields of them that go in the files.
+    """Rows for the statewide database. It cannot be made if a listed field is missing.
 
-    ``census`` is a cheap table with about as many rows per ``lea_code``, by which the files are sized.
+    Attributes:
+        rows: at least the listed fields, and ``lea_code``.
+        fields: the columns that go in the files, in order.
+        census: a cheap table with about as many rows per ``lea_code``, by which the files are sized.
     """
 
     rows: DataFrame
     fields: Sequence[str]
     census: DataFrame
 
+    def __post_init__(self) -> None:
+        available = set(self.rows.columns)
+        if missing := [name for name in self.fields if name not in available]:
+            raise InputError(f"The export lacks the fields: {', '.join(missing)}")
+
+    @property
+    def schema(self) -> StructType:
+        """The listed fields with their types."""
+        return StructType([self.rows.schema[name] for name in self.fields])
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header, in which spaces, quotes and line breaks survive."""
@@ -50,12 +65,13 @@ def read_field_list(spark: SparkSession, path: str) -> list[str]:
     return [row.field for row in small_table(listed, MAX_FIELDS, "export fields")]
 
 
-def in_field_order(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Exactly the listed columns, in that order. Fails if one is missing."""
-    position = {name: index for index, name in enumerate(rows.columns)}
-    if missing := [name for name in fields if name not in position]:
-        raise ValueError(f"The export lacks the fields: {', '.join(missing)}")
-    return _numbered(rows).selectExpr(*(f"_{position[name]}" for name in fields)).toDF(*fields)
+def numbered(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with their columns named by position, and the new name for each old one.
+
+    Export fields are named by data, so as they are they may be neither valid nor distinct in SQL.
+    """
+    names = [f"_{position}" for position in range(len(rows.columns))]
+    return rows.toDF(*names), dict(zip(rows.columns, names, strict=True))
 
 
 def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPORT_FILE) -> None:
@@ -65,20 +81,19 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
     text holds. Spark's CSV writer cannot be kept from quoting, so lines are written as plain text.
     A large district is spread over as many files as it needs, each starting with the header.
     """
-    rows, fields = export.rows, export.fields
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = ", ".join(f"coalesce(CAST(_{index} AS STRING), '')" for index in range(len(fields)))
-    lines = _numbered(in_field_order(rows, [*fields, "lea_code"])).selectExpr(
-        f"lower(_{len(fields)}) AS district", f"concat_ws('|', {cells}) AS line"
-    )
+    tasks = shuffle_partitions(export.rows)
     census = export.census.selectExpr("lower(lea_code) AS district")
-    sizes = aggregate(census, ["district"], files=f"least(ceil(count(*) / {rows_per_file}), {tasks})")
-    headers = sizes.selectExpr(
-        "district", f"{literal('|'.join(fields))} AS line", "explode(sequence(0, files - 1)) AS file", "0 AS place"
-    )
-    body = lookup(lines, sizes, ["district"]).selectExpr(
-        "district", "line", "pmod(xxhash64(line), files) AS file", "1 AS place"
-    )
+    files_needed = f"least(ceil(count(*) / {rows_per_file}), {tasks})"
+    sizes = materialize(aggregate(census, ["district"], files=files_needed), "export-sizes")
+    header = literal("|".join(export.fields))
+    headers = sizes.selectExpr("district", f"{header} AS line", "explode(sequence(0, files - 1)) AS file", "0 AS place")
+
+    rows, column = numbered(export.rows)
+    sized = lookup(rows.selectExpr("*", f"lower({column['lea_code']}) AS district"), sizes, ["district"])
+    cells = ", ".join(_cell(column[field.name], field) for field in export.schema)
+    lines = sized.selectExpr("district", "files", f"concat_ws('|', {cells}) AS line")
+    body = lines.selectExpr("district", "line", "pmod(xxhash64(line), files) AS file", "1 AS place")
+
     # A district's files go to consecutive tasks, so no task gets two of its headers.
     task = F.expr(f"CAST(pmod(hash(district) + file, {tasks}) AS INT)")
     arranged = stack(headers, body).repartitionById(tasks, task).sortWithinPartitions("district", "place")
@@ -87,11 +102,12 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
 
 def read_export(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
     """Read export files back. Nothing in them is escaped, so their text must be free of '|' and line breaks."""
-    by_position = ", ".join(f"_{index} {field.dataType.simpleString()}" for index, field in enumerate(schema))
+    by_position = StructType([StructField(f"_{position}", field.dataType) for position, field in enumerate(schema)])
     reader = spark.read.schema(by_position).options(sep="|", header=True, quote="", recursiveFileLookup=True)
     return reader.csv(folder).toDF(*schema.names)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Name columns by position: field names come from data, and may not be valid or distinct in SQL."""
-    return rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+def _cell(column: str, field: StructField) -> str:
+    """A value as text. Most amounts are zero, which needs no formatting and should not come out as -0.0."""
+    text = f"coalesce(CAST({column} AS STRING), '')"
+    return f"IF({column} = 0, '0.0', {text})" if isinstance(field.dataType, DoubleType) else text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
@@ -9,16 +10,18 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from perpupil import files
+from perpupil.errors import InputError
+from perpupil.functions.text import one_of
 from perpupil.operators.groups import small_table
-from perpupil.scratch import exists
 from perpupil.session import apply_job_settings, concurrently
 from perpupil.sources import schemas
+from perpupil.sources.corrections import Corrections
 
 MAX_DISTRICTS = 100_000
 
-
-class InputError(ValueError):
-    """The inputs, or the districts asked for, cannot be worked with."""
+# One task reads a mapping sheet of up to this size anyway. Telling Spark so spares the sheet's shuffles.
+SMALL_SHEET_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,6 +29,10 @@ class Inputs:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
     ``inputs["payroll"]`` reads a table with its declared schema, limited to the selected districts.
+
+    Attributes:
+        selected: the ids of the districts to work on; ``None`` for all in the master list.
+        supplied: tables given as DataFrames, which take the place of those in the folder.
     """
 
     spark: SparkSession
@@ -38,15 +45,15 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._read(table)
-        if table == "spending_categories":
+        if self.selected is None or table == "spending_categories":
             return rows
-        if table == "account_chart" and self.selected is not None:
-            return rows.where((rows.sheet != "district_program") | rows.district_id.isin(*self.selected))
+        if table == "account_chart":
+            return rows.where(f"sheet != 'district_program' OR {one_of('district_id', self.selected)}")
         return self.restrict(rows)
 
     def has(self, table: str) -> bool:
         """Whether the table was delivered."""
-        return table in self.supplied or exists(self.spark, self.path(table))
+        return table in self.supplied or files.exists(self.spark, self.path(table))
 
     def path(self, table: str) -> str:
         """Where the table lies."""
@@ -54,7 +61,7 @@ class Inputs:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the selected districts."""
-        return rows if self.selected is None else rows.where(rows.district_id.isin(*self.selected))
+        return rows if self.selected is None else rows.where(one_of("district_id", self.selected))
 
     def with_tables(self, **tables: DataFrame) -> Inputs:
         """The same inputs, with some tables taken from DataFrames instead of the folder."""
@@ -79,12 +86,27 @@ class Inputs:
         """The districts that a run on these inputs covers, whether or not they delivered anything."""
         return tuple(sorted(self._master_list.values())) if self.selected is None else self.selected
 
-    def validate(self) -> None:
+    @cached_property
+    def corrections(self) -> Corrections:
+        """The selected districts' own corrections, if any were delivered."""
+        return Corrections(self["district_corrections"] if self.has("district_corrections") else None)
+
+    def validate(self, tables: Iterable[str] = tuple(schemas.TABLES)) -> None:
         """Refuse missing tables and columns, which a declared schema would silently read as null."""
-        findings = concurrently(self.spark, *(partial(self._problem, table) for table in schemas.TABLES))
+        findings = concurrently(self.spark, *(partial(self._problem, table) for table in sorted(tables)))
         if problems := [finding for finding in findings if finding]:
             raise InputError("; ".join(problems))
 
+    def fingerprint(self, tables: Iterable[str]) -> str:
+        """A short text that changes when files of these tables are added, removed or replaced. No row is read."""
+        stamps = {table: self._stamp(table) for table in sorted(tables) if self.has(table)}
+        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
+
+    def _stamp(self, table: str) -> tuple:
+        if table in self.supplied:
+            return tuple(sorted(self.supplied[table].inputFiles()))
+        return files.stamp(self.spark, self.path(table))
+
     def _problem(self, table: str) -> str | None:
         if not self.has(table):
             return None if table in schemas.OPTIONAL_TABLES else f"table {table} is missing"
@@ -101,6 +123,16 @@ class Inputs:
     def _read(self, table: str) -> DataFrame:
         if table in self.supplied:
             return self.supplied[table]
-        absent = table in schemas.OPTIONAL_TABLES and not self.has(table)
-        reader = self.spark.read.schema(schemas.TABLES[table])
-        return reader.parquet().limit(0) if absent else reader.parquet(self.path(table))
+        if not self.has(table):
+            if table not in schemas.OPTIONAL_TABLES:
+                raise InputError(f"table {table} is missing")
+            return self.spark.createDataFrame([], schemas.TABLES[table]).limit(0)
+        rows = self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+        if table in schemas.MAPPING_SHEETS and files.size(self.spark, self.path(table)) <= SMALL_SHEET_BYTES:
+            return rows.coalesce(1)
+        return rows
+
+
+def districts_of(rows: DataFrame) -> list[int]:
+    """The ids of the districts that have rows."""
+    return [row.district_id for row in small_table(rows.select("district_id").distinct(), MAX_DISTRICTS, "districts")]

@@ -1,37 +1,33 @@
 """The output folder of the jobs, in which districts can be redone one at a time.
 
-A run writes each of its tables to a new folder, ``<table>/<run>/``, and then adds one line to the
+A run writes each of its tables to a new folder, ``<table>/<run>/``, and then adds one entry to the
 run log that names the tables and the districts it covered. Readers take each district from the last
 logged run that covered it. So a run's tables replace the earlier ones all together or not at all, a
 half-written run is never seen, and a district whose report has become empty loses its old rows.
-Nothing is overwritten or deleted.
+Overwriting partitions in place would give none of the three. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from perpupil import files
 from perpupil.functions.text import one_of
 from perpupil.operators.groups import small_table, stack
-from perpupil.scratch import exists, new_folder
+from perpupil.scratch import new_folder
 from perpupil.session import concurrently
-from perpupil.sources.delimited import Export, csv_reader, csv_writer, in_field_order, read_export, write_export
+from perpupil.sources.delimited import Export, csv_reader, csv_writer, read_export, write_export
 
 MAX_RUNS = 100_000
-_LOG_SCHEMA = """
-    run STRING, district_ids ARRAY<BIGINT>,
-    tables ARRAY<STRUCT<name: STRING, format: STRING, by_district: BOOLEAN, schema: STRING>>
-"""
 
 
 @dataclass(frozen=True)
@@ -43,6 +39,23 @@ class Table:
     by_district: bool = False
 
 
+@dataclass(frozen=True)
+class Run:
+    """An entry of the run log.
+
+    Attributes:
+        name: also the name of its folders. Later runs have greater names.
+        district_ids: the districts that it covered, with or without rows.
+        tables: the format, layout and schema of each table that it wrote.
+        finished: the job that is complete with this entry, and what that job's result depended on.
+    """
+
+    name: str
+    district_ids: list[int]
+    tables: dict[str, dict] = field(default_factory=dict)
+    finished: dict[str, str] = field(default_factory=dict)
+
+
 Content = DataFrame | Export
 Outputs = Mapping[Table, Content | Callable[[], Content]]
 
@@ -53,6 +66,9 @@ class Results:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._log_folder = f"{folder}/run_log"
+        self._known_runs: list[Run] = []
+        self._lock = threading.Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Results:
@@ -64,84 +80,117 @@ class Results:
 
         The tables are written side by side. One given as a function is also built side by side.
         """
-        run = f"{self.next_run_no():08d}-{uuid.uuid4().hex[:8]}"
-        writes = (partial(self._write, table, content, run) for table, content in outputs.items())
-        schemas = concurrently(self.spark, *writes)
-        entry = {
-            "run": run,
-            "district_ids": sorted(district_ids),
-            "tables": [{**asdict(table), "schema": schema.json()} for table, schema in zip(outputs, schemas)],
+        name = self._new_run_name()
+        writes = [partial(self._write, table, content, name) for table, content in outputs.items()]
+        layouts = {
+            table.name: {"format": table.format, "by_district": table.by_district, "schema": schema.jsonValue()}
+            for table, schema in zip(outputs, concurrently(self.spark, *writes), strict=True)
         }
-        self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(entry))).write.text(f"{self._log_folder}/{run}")
+        self._log(Run(name, sorted(district_ids), tables=layouts))
+
+    def mark_finished(self, job: str, district_ids: Iterable[int], basis: str) -> None:
+        """Record that a job has published all its tables for these districts, from inputs described by ``basis``."""
+        self._log(Run(self._new_run_name(), sorted(district_ids), finished={job: basis}))
 
     def read(self, table: Table, covering: Iterable[int] = ()) -> DataFrame:
         """The current rows of a table, read with the schema declared in the log.
 
         Fails if one of the districts in ``covering`` was never run, which would look like having no rows.
         """
-        runs = self._runs(table.name)
+        runs = self._runs_of(table.name)
         if not runs:
             raise FileNotFoundError(f"No finished run has written {table.name} in {self.folder}.")
-        if never_run := set(covering) - _last_runs(runs).keys():
-            raise FileNotFoundError(f"No finished run has written {table.name} for the districts {sorted(never_run)}.")
-        current = defaultdict(list)
-        for district_id, run in _last_runs(runs).items():
-            current[run].append(district_id)
+        current = _last_by_district(runs)
+        if never_run := sorted(set(covering) - current.keys()):
+            raise FileNotFoundError(f"No finished run has written {table.name} for the districts {never_run}.")
+        district = "lea_id" if table.format == "export" else "district_id"
         parts = []
-        for entry in runs:
-            if entry.run in current or entry is runs[-1]:
-                rows = self._scan(table, entry)
-                partly_replaced = len(current[entry.run]) < len(entry.district_ids)
-                district = "lea_id" if table.format == "export" else "district_id"
-                parts.append(rows.where(one_of(district, current[entry.run])) if partly_replaced else rows)
+        for run in _still_needed(runs):
+            kept = [district_id for district_id in run.district_ids if current[district_id] is run]
+            rows = self._scan(table, run)
+            parts.append(rows if kept == run.district_ids else rows.where(one_of(district, kept)))
         return stack(*parts)
 
     def table(self, name: str) -> Table:
         """The stored table of that name."""
-        runs = self._runs(name)
-        return Table(name, runs[-1].format, runs[-1].by_district) if runs else Table(name)
+        if not (runs := self._runs_of(name)):
+            raise FileNotFoundError(f"No finished run has written {name} in {self.folder}.")
+        layout = runs[-1].tables[name]
+        return Table(name, layout["format"], layout["by_district"])
 
-    def current_runs(self, table: Table) -> dict[int, str]:
-        """For each district, the run whose folder holds its rows. Later runs have greater names."""
-        return _last_runs(self._runs(table.name))
+    def current_runs(self, table: Table) -> dict[int, Run]:
+        """For each district, the run whose folder holds its rows of the table."""
+        return _last_by_district(self._runs_of(table.name))
 
-    def next_run_no(self) -> int:
-        """The number that the next run gets, counting finished runs from 1."""
-        return self._log().count() + 1 if exists(self.spark, self._log_folder) else 1
-
-    @property
-    def _log_folder(self) -> str:
-        return f"{self.folder}/run_log"
-
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True).json(self._log_folder)
-
-    def _runs(self, name: str) -> list[Row]:
-        if not exists(self.spark, self._log_folder):
-            return []
-        entries = self._log().selectExpr("run", "district_ids", "inline(tables)").where(F.col("name") == name)
-        return sorted(small_table(entries, MAX_RUNS, f"runs of {name}"))
+    def finished_runs(self, job: str) -> dict[int, Run]:
+        """For each district, the entry with which the job last finished."""
+        return _last_by_district(run for run in self._runs() if job in run.finished)
 
-    def _write(self, table: Table, content: Content | Callable[[], Content], run: str) -> StructType:
+    def next_run_no(self) -> int:
+        """The number that the next run gets, counting from 1."""
+        return len(self._runs()) + 1
+
+    def current_folders(self, table: Table) -> dict[int, str]:
+        """For each district, the folder in which another program finds its current rows of the table."""
+        return {district: self._folder(table.name, run.name) for district, run in self.current_runs(table).items()}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no reader needs any more. It is left to the operator to archive or remove them."""
+        superseded = []
+        for name in sorted({name for run in self._runs() for name in run.tables}):
+            runs = self._runs_of(name)
+            needed = {run.name for run in _still_needed(runs)}
+            superseded += [self._folder(name, run.name) for run in runs if run.name not in needed]
+        return superseded
+
+    def _folder(self, table_name: str, run_name: str) -> str:
+        return f"{self.folder}/{table_name}/{run_name}"
+
+    def _new_run_name(self) -> str:
+        return f"{self.next_run_no():08d}-{uuid.uuid4().hex[:8]}"
+
+    def _log(self, run: Run) -> None:
+        with self._lock:
+            files.write_text(self.spark, self._log_folder, f"{run.name}.json", json.dumps(asdict(run)))
+            self._known_runs.append(run)
+
+    def _runs(self) -> list[Run]:
+        """The log in order. Entries never change, so it is read again only when someone else has added one."""
+        with self._lock:
+            if files.count(self.spark, f"{self._log_folder}/*.json") != len(self._known_runs):
+                entries = small_table(self.spark.read.text(self._log_folder), MAX_RUNS, "logged runs")
+                self._known_runs = [Run(**json.loads(entry.value)) for entry in entries]
+            return sorted(self._known_runs, key=lambda run: run.name)
+
+    def _runs_of(self, table_name: str) -> list[Run]:
+        return [run for run in self._runs() if table_name in run.tables]
+
+    def _write(self, table: Table, content: Content | Callable[[], Content], run_name: str) -> StructType:
         content = content() if callable(content) else content
-        folder = f"{self.folder}/{table.name}/{run}"
+        folder = self._folder(table.name, run_name)
         if table.format == "export":
             write_export(content, folder)
-            return in_field_order(content.rows, content.fields).schema
-        # Rebalancing gathers small districts into few files and splits large ones over many tasks.
-        rows = content.hint("rebalance", "district_id") if table.by_district else content
-        writer = csv_writer(rows) if table.format == "csv" else rows.write.format("parquet")
-        writer.save(folder, partitionBy="district_id" if table.by_district else None)
+        else:
+            # Rebalancing gathers small districts into few files and splits large ones over many tasks.
+            rows = content.hint("rebalance", "district_id") if table.by_district else content
+            writer = csv_writer(rows) if table.format == "csv" else rows.write.format("parquet")
+            writer.save(folder, partitionBy="district_id" if table.by_district else None)
         return content.schema
 
-    def _scan(self, table: Table, entry: Row) -> DataFrame:
-        schema = StructType.fromJson(json.loads(entry.schema))
-        folder = f"{self.folder}/{table.name}/{entry.run}"
+    def _scan(self, table: Table, run: Run) -> DataFrame:
+        schema = StructType.fromJson(run.tables[table.name]["schema"])
+        folder = self._folder(table.name, run.name)
         if table.format == "export":
             return read_export(self.spark, schema, folder)
         reader = csv_reader(self.spark, schema) if table.format == "csv" else self.spark.read.schema(schema)
         return reader.format(table.format).load(folder).to(schema.toNullable())
 
 
-def _last_runs(runs: Iterable[Row]) -> dict[int, str]:
-    return {district_id: entry.run for entry in runs for district_id in entry.district_ids}
+def _last_by_district(runs: Iterable[Run]) -> dict[int, Run]:
+    return {district_id: run for run in runs for district_id in run.district_ids}
+
+
+def _still_needed(runs: list[Run]) -> list[Run]:
+    """Of one table's runs, those that hold some district's current rows, and the last, which gives the columns."""
+    current = {run.name for run in _last_by_district(runs).values()}
+    return [run for run in runs if run.name in current or run is runs[-1]]

@@ -97,3 +97,6 @@ TABLES = REQUIRED_TABLES | OPTIONAL_TABLES
 
 # Columns that a delivery may leave out; they read as null.
 OPTIONAL_COLUMNS = {"payroll": {"licence_id"}, "district_filings": {"debt"}}
+
+# The hand-kept sheets that are resolved to one entry per code before they are joined.
+MAPPING_SHEETS = {"account_chart", "location_crosswalk"}

@@ -8,10 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from perpupil.operators.groups import lookup, small_table, stack
-from perpupil.scratch import briefly_materialized
+from perpupil.errors import InputError
+from perpupil.functions.text import one_of
+from perpupil.operators.groups import lookup, stack
+from perpupil.scratch import materialize, scratch_scope
 from perpupil.sources import schemas
-from perpupil.sources.inputs import MAX_DISTRICTS, InputError, Inputs
+from perpupil.sources.inputs import Inputs, districts_of
 from perpupil.sources.results import Results, Table
 
 
@@ -50,21 +52,17 @@ def keep_current(
 
 def upsert(changed: DataFrame, results: Results, table: Table, key: Sequence[str]) -> None:
     """Replace or add rows by key. Only their districts are rewritten, and doing it twice changes nothing."""
-    with briefly_materialized(changed, "changes") as rows:
+    with scratch_scope(results.spark):
+        rows = materialize(changed, "changes")
         district_ids = districts_of(rows)
         stored = results.current_runs(table)
         if stored.keys() & district_ids:
-            earlier = results.read(table)
-            rows = stack(lookup(earlier.where(earlier.district_id.isin(district_ids)), rows, key, "left_anti"), rows)
+            earlier = results.read(table).where(one_of("district_id", district_ids))
+            rows = stack(lookup(earlier, rows, key, "left_anti"), rows)
         if district_ids or not stored:
             results.publish({table: rows}, district_ids)
 
 
-def districts_of(rows: DataFrame) -> list[int]:
-    """The ids of the districts that have rows."""
-    return [row.district_id for row in small_table(rows.select("district_id").distinct(), MAX_DISTRICTS, "districts")]
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the streams have ended. If one fails, stop the others before raising its error."""
     try:

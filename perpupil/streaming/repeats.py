@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from perpupil.expenses.swap import TRANSACTION
 from perpupil.operators.groups import aggregate, lookup, stack
+from perpupil.sources.inputs import districts_of
 from perpupil.sources.results import Results, Table
-from perpupil.streaming.plumbing import districts_of, start, upsert
+from perpupil.streaming.plumbing import start, upsert
 
 REPEATED_POSTINGS = Table("repeated_postings")
 SIGHTINGS = "posting_sightings"
@@ -52,7 +53,7 @@ def _repeats(sightings: DataFrame) -> DataFrame:
         original="min(struct(loaded_at, ledger_id, batch_id))",
         repeated="min(ledger_id) != max(ledger_id)",
     )
-    copies = lookup(sightings, postings.where("repeated"), ["fingerprint"], "inner").where("ledger_id != original.ledger_id")
-    return copies.selectExpr(
-        "ledger_id", "district_id", "total", "original.ledger_id AS original_id", "batch_id = original.batch_id AS same_batch"
-    ).distinct()
+    repeated = lookup(sightings, postings.where("repeated"), ["fingerprint"], "inner")
+    compared = derive(repeated, original_id="original.ledger_id", same_batch="batch_id = original.batch_id")
+    copies = compared.where("ledger_id != original_id")
+    return copies.select("ledger_id", "district_id", "total", "original_id", "same_batch").distinct()

@@ -8,7 +8,7 @@ multiplied by the number of categories.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,13 @@ from perpupil.classes.weights import CLASS, SCHOOL_YEAR, STUDENT_YEAR
 from perpupil.expenses import codebook as codes
 from perpupil.functions.money import money_sum, ratio_or_zero
 from perpupil.functions.text import literal, text_array
-from perpupil.operators.groups import aggregate, derive, lookup, mark
+from perpupil.operators.groups import aggregate, derive, lookup
 from perpupil.scratch import materialize
 from perpupil.students.rules import RuleBook
 
 DISTRICT_YEAR = ["district_id", "school_year"]
 POOL = [*SCHOOL_YEAR, "subcode"]
+SCHOOL_RULE = [*SCHOOL_YEAR, "rule"]
 
 # What each pool adds to the totals of a seat, per unit of weight.
 SPENDING_MEASURES = {
@@ -30,18 +31,16 @@ SPENDING_MEASURES = {
     "reported_expense": "IF(tc_name IS NOT NULL, rate, 0)",
     "net_capital": f"CASE subcode WHEN '{codes.CAPITAL_OUTLAY}' THEN rate WHEN '{codes.DEPRECIATION}' THEN -rate END",
 }
-SPENDING_COLUMNS = [
-    "teacher_pay", "course_subject_expense", "total_expense_c", "all_cd", "total_expense_s", "teacher_pay_c", "total_wgt",
-]
+SEAT_AMOUNTS = ["teacher_pay", "course_subject_expense", "total_expense_c", "all_cd"]
+SPENDING_COLUMNS = [*SEAT_AMOUNTS, "total_expense_s", "teacher_pay_c", "total_wgt"]
 
 
 def rule_weights(seats: DataFrame, rulebook: RuleBook, keys: Sequence[str] = SCHOOL_YEAR) -> DataFrame:
     """Per school, or finer ``keys``, and rule: the seats that meet it and their weight.
 
-    Every seat is also counted under a null rule, so that groups that meet no rule are present too.
+    Every seat is also counted under a null rule, so each group has exactly one row with that.
     """
-    claims = seats.selectExpr("*", f"explode({rulebook.rules_met()} || array(NULL)) AS rule")
-    return aggregate(claims, [*keys, "rule"], weighted_rows="count(*)", weight_total=f"sum({rulebook.weight('rule')})")
+    return aggregate(rulebook.claims(seats), [*keys, "rule"], weighted_rows="count(*)", weight_total="sum(weight)")
 
 
 def by_category(per_rule: DataFrame, categories: DataFrame, rulebook: RuleBook) -> DataFrame:
@@ -56,26 +55,24 @@ def money_pools(matrix: DataFrame, weights: DataFrame, rulebook: RuleBook) -> Da
     stays unallocated, and does not pass from a school to the district.
     """
     booked = matrix.withColumnsRenamed({"fiscal_year": "school_year", "u_location": "school_number"})
-    booked = derive(mark(booked, weights, SCHOOL_YEAR, "at_school"), school_number="IF(at_school, school_number, NULL)")
+    schools = weights.where("rule IS NULL").selectExpr(*SCHOOL_YEAR, "true AS at_school")
+    booked = derive(booked.join(schools, SCHOOL_YEAR, "left"), school_number="IF(at_school, school_number, NULL)")
     pools = derive(aggregate(booked, POOL, money=money_sum("total")), rule=rulebook.rule_of("subcode"))
-    claimed = weights.groupingSets([[*SCHOOL_YEAR, "rule"], [*DISTRICT_YEAR, "rule"]], *SCHOOL_YEAR, "rule").agg(
+    claimed = weights.groupingSets([SCHOOL_RULE, [*DISTRICT_YEAR, "rule"]], *SCHOOL_RULE).agg(
         F.expr("sum(weight_total) AS weight_total")
     )
     return derive(
-        lookup(pools, claimed, [*SCHOOL_YEAR, "rule"]),
+        lookup(pools, claimed, SCHOOL_RULE),
         scope="IF(school_number IS NULL, 'district', 'school')",
         rate=ratio_or_zero("double(money)", "weight_total"),
     )
 
 
-def school_rates(pools: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per school, the pools that pay out there: its own and those of its district."""
-    schools = weights.select(*SCHOOL_YEAR).distinct()
-    served = schools.selectExpr(
-        *DISTRICT_YEAR, "school_number AS school", "explode(array(school_number, NULL)) AS school_number"
-    )
-    paying = lookup(pools.where("rate != 0"), served, SCHOOL_YEAR, "inner")
-    return derive(paying, school_number="school").drop("school")
+def school_rates(pools: DataFrame, per_rule: DataFrame) -> DataFrame:
+    """Pair figures per school and rule with the pools that pay out under it: the school's own and the district's."""
+    scoped = per_rule.selectExpr("*", "explode(array(school_number, NULL)) AS pool_school")
+    paying = pools.where("rate != 0").withColumnRenamed("school_number", "pool_school").drop("money", "weight_total")
+    return lookup(scoped, paying, [*DISTRICT_YEAR, "pool_school", "rule"], "inner").drop("pool_school")
 
 
 def price_lists(rates: DataFrame, rulebook: RuleBook, /, **measures: str) -> DataFrame:
@@ -83,9 +80,7 @@ def price_lists(rates: DataFrame, rulebook: RuleBook, /, **measures: str) -> Dat
 
     A measure is an expression over the columns of ``rates``, such as ``IF(scope = 'school', rate, 0)``.
     """
-    per_rule = aggregate(rates, [*SCHOOL_YEAR, "rule"], **{name: f"sum({sql})" for name, sql in measures.items()})
-    lists = aggregate(per_rule, SCHOOL_YEAR, **{name: _dense("rule", name, len(rulebook)) for name in measures})
-    return materialize(lists, "prices")
+    return _price_arrays(rates, "rule", len(rulebook), measures)
 
 
 def allocate(seats: DataFrame, prices: DataFrame, rulebook: RuleBook) -> DataFrame:
@@ -116,9 +111,7 @@ def with_group_totals(spending: DataFrame) -> DataFrame:
 def category_prices(rates: DataFrame, rulebook: RuleBook) -> DataFrame:
     """One row per school, with the ``prices`` of a unit of weight in every category, in subcode order."""
     positioned = derive(rates, position=f"int(array_position({text_array(rulebook.subcodes)}, subcode)) - 1")
-    per_category = aggregate(positioned, [*SCHOOL_YEAR, "position"], rate="sum(rate)")
-    lists = aggregate(per_category, SCHOOL_YEAR, prices=_dense("position", "rate", len(rulebook.subcodes)))
-    return materialize(lists, "prices")
+    return _price_arrays(positioned, "position", len(rulebook.subcodes), {"prices": "rate"})
 
 
 def with_category_amounts(seats: DataFrame, prices: DataFrame, rulebook: RuleBook, keep: Sequence[str]) -> DataFrame:
@@ -127,26 +120,23 @@ def with_category_amounts(seats: DataFrame, prices: DataFrame, rulebook: RuleBoo
     return seats.join(prices, SCHOOL_YEAR, "left").selectExpr(*keep, *amounts).toDF(*keep, *rulebook.subcodes)
 
 
-def parent_categories(student_weights: DataFrame, rates: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each student's yearly ``amount`` in every reporting category of ``names``, 0 where they got nothing."""
-    columns = [f"parent_{index}" for index in range(len(names))]
-    prices = aggregate(
-        rates,
-        [*SCHOOL_YEAR, "rule"],
-        pools="count(*)",
-        **{column: f"sum(IF(tc_name = {literal(name)}, rate, 0))" for column, name in zip(columns, names)},
-    )
-    sums = ", ".join(f"coalesce(sum(weight_total * {column}), 0D)" for column in columns)
-    students = aggregate(
-        lookup(student_weights, prices, [*SCHOOL_YEAR, "rule"]),
-        STUDENT_YEAR,
-        amounts=f"CAST(array({sums}) AS ARRAY<DOUBLE>)",
-    )
+def parent_categories(seats: DataFrame, rates: DataFrame, rulebook: RuleBook, names: Sequence[str]) -> DataFrame:
+    """Each student's yearly ``amount`` in every reporting category of ``names``, 0 where they got nothing.
+
+    The categories are summed side by side, so one row per student is shuffled.
+    """
+    parents = {f"parent_{index}": f"sum(IF(tc_name = {literal(name)}, rate, 0))" for index, name in enumerate(names)}
+    prices = materialize(aggregate(rates, SCHOOL_RULE, pools="count(*)", **parents), "prices")
+    sums = ", ".join(f"coalesce(sum(weight * {parent}), 0D)" for parent in parents)
+    priced = rulebook.claims(seats).join(prices, SCHOOL_RULE, "left")
+    students = aggregate(priced, STUDENT_YEAR, amounts=f"CAST(array({sums}) AS ARRAY<DOUBLE>)")
     listed = students.selectExpr(*STUDENT_YEAR, "posexplode(amounts) AS (position, amount)")
     return listed.selectExpr(*STUDENT_YEAR, f"{text_array(names)}[position] AS tc_name", "amount")
 
 
-def _dense(index: str, value: str, size: int) -> str:
-    """Aggregate: an array with each row's value at the row's index, and 0 elsewhere."""
-    entries = f"map_from_entries(collect_list(struct({index}, {value})))"
-    return f"transform(array({entries}), known -> transform(array_repeat(0D, {size}), (zero, i) -> coalesce(known[i], zero)))[0]"
+def _price_arrays(rates: DataFrame, slot: str, slots: int, measures: Mapping[str, str]) -> DataFrame:
+    """One stored row per school with an array per measure, which holds its sum over the rates of each slot."""
+    per_slot = aggregate(rates, [*SCHOOL_YEAR, slot], **{name: f"sum({sql})" for name, sql in measures.items()})
+    maps = {name: f"map_from_entries(collect_list(struct({slot}, {name})))" for name in measures}
+    arrays = {name: f"transform(array_repeat(0D, {slots}), (zero, i) -> coalesce({name}[i], zero))" for name in maps}
+    return materialize(derive(aggregate(per_slot, SCHOOL_YEAR, **maps), **arrays), "prices")

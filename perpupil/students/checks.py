@@ -13,14 +13,14 @@ from perpupil.functions.text import one_of, text_array
 from perpupil.operators.groups import aggregate, derive, lookup, stack
 from perpupil.operators.statistics import exact_median
 from perpupil.scratch import materialize
-from perpupil.sources.delimited import in_field_order
+from perpupil.sources.delimited import numbered
+from perpupil.students.allocation import SCHOOL_RULE, school_rates
 from perpupil.students.rules import RuleBook
 
 # These transport purposes are split off from general transport, whose explanation covers them.
 NEED_NO_EXPLANATION = ["T08", "T09", "T10"]
 
 CATEGORY = ["district_id", "subcode"]
-SCHOOL_RULE = [*SCHOOL_YEAR, "rule"]
 
 
 def rule_coverage(matrix: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
@@ -59,7 +59,7 @@ def unallocated_money(pools: DataFrame, seats: DataFrame, rulebook: RuleBook) ->
     return listed.select("district_id", "school_year", "scope", "school_number", "subcode", "money", "gap")
 
 
-def grand_totals(matrix: DataFrame, spending: DataFrame, seats: DataFrame) -> DataFrame:
+def grand_totals(spending: DataFrame, matrix: DataFrame, seats: DataFrame) -> DataFrame:
     """Per district, the matrix against what the seats received besides teacher pay, with and without capital."""
     bases = {
         "without_capital": ("total_expense_c", [codes.CAPITAL_OUTLAY, codes.OUTSIDE_SCHOOL_AGE]),
@@ -93,7 +93,7 @@ def weight_spread(student_weights: DataFrame) -> DataFrame:
     enrolled = histogram.where("rule IS NULL").selectExpr(*SCHOOL_YEAR, "copies AS students")
     claims = histogram.where("rule IS NOT NULL")
     claimants = aggregate(claims, SCHOOL_RULE, claimants="sum(copies)").join(enrolled, SCHOOL_YEAR)
-    others = claimants.where("claimants < students").selectExpr(*SCHOOL_RULE, "0D AS value", "students - claimants AS copies")
+    others = claimants.selectExpr(*SCHOOL_RULE, "0D AS value", "students - claimants AS copies").where("copies > 0")
     everyone = stack(claims, others)
     extremes = aggregate(
         everyone,
@@ -106,13 +106,15 @@ def weight_spread(student_weights: DataFrame) -> DataFrame:
     return materialize(extremes.join(exact_median(everyone, SCHOOL_RULE), SCHOOL_RULE), "spread")
 
 
-def category_spread(spread: DataFrame, rates: DataFrame) -> DataFrame:
+def category_spread(spread: DataFrame, pools: DataFrame) -> DataFrame:
     """The largest, mean and median amount per student, for every category that pays out at a school.
 
     At one school a category pays every student the same rate, so these are the weights' figures, scaled.
     """
-    paying = aggregate(rates, [*SCHOOL_RULE, "subcode"], rate="sum(rate)")
-    return spread.where("lowest != 0 OR highest != 0").join(paying, SCHOOL_RULE).selectExpr(
+    figures = ["students", "lowest", "highest", "mean", "median"]
+    rates = school_rates(pools, spread.where("lowest != 0 OR highest != 0"))
+    # Adding 0 turns the -0.0 of weightless students in a negative pool into 0.0.
+    return aggregate(rates, [*SCHOOL_YEAR, "subcode", *figures], rate="sum(rate)").selectExpr(
         *SCHOOL_YEAR,
         "subcode",
         "students",
@@ -124,10 +126,14 @@ def category_spread(spread: DataFrame, rates: DataFrame) -> DataFrame:
 
 def control_totals(exported: DataFrame, subcodes: Sequence[str]) -> DataFrame:
     """Per exported district and category: the lines in the files and the sum of the category's column."""
-    columns = [f"category_{index}" for index in range(len(subcodes))]
-    amounts = in_field_order(exported, ["lea_code", *subcodes]).toDF("lea_code", *columns)
-    sums = f"CAST(array({', '.join(f'sum({column})' for column in columns)}) AS ARRAY<DOUBLE>)"
-    districts = aggregate(amounts, ["lea_code"], exported_rows="count(*)", sums=sums)
+    rows, column = numbered(exported)
+    sums = ", ".join(f"sum({column[subcode]})" for subcode in subcodes)
+    districts = aggregate(
+        rows.withColumnRenamed(column["lea_code"], "lea_code"),
+        ["lea_code"],
+        exported_rows="count(*)",
+        sums=f"CAST(array({sums}) AS ARRAY<DOUBLE>)",
+    )
     totals = districts.selectExpr("*", f"explode(map_from_arrays({text_array(subcodes)}, sums)) AS (subcode, amount)")
     return totals.select("lea_code", "subcode", "exported_rows", "amount")
 

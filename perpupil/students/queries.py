@@ -9,9 +9,9 @@ from perpupil.expenses import codebook as codes
 from perpupil.expenses.matrix import MAX_CATEGORIES
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS
 from perpupil.operators.groups import derive, small_table
-from perpupil.plans import tables
-from perpupil.plans.jobs import run_jobs, run_summary, student_job
+from perpupil.plans import jobs, tables
 from perpupil.plans.students import StudentPlan
+from perpupil.plans.summaries import run_summary
 from perpupil.session import concurrently
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
@@ -21,18 +21,21 @@ from perpupil.students import allocation, assessments, checks, services
 def statewide_spending_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four jobs in two sittings, the second resuming after the class job; summarise what they stored."""
     first_sitting = Results.temporary(spark)
-    run_jobs(Inputs(spark, data_dir), first_sitting, jobs=["payroll", "classes"])
+    jobs.run_jobs(Inputs(spark, data_dir), first_sitting, jobs=["payroll", "classes"])
     second_sitting = Results(spark, first_sitting.folder)
-    run_jobs(Inputs(spark, data_dir), second_sitting)
+    jobs.run_jobs(Inputs(spark, data_dir), second_sitting)
     return run_summary(second_sitting)
 
 
 def student_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the class rows and the matrix, run the student job on them and return the spending on every seat."""
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
-    handover = {tables.CLASS_ROWS: lambda: plan.classes.class_rows, tables.SPENDING_MATRIX: lambda: plan.expenses.matrix}
+    handover = {
+        tables.CLASS_ROWS: lambda: plan.classes.class_rows,
+        tables.SPENDING_MATRIX: lambda: plan.expenses.matrix,
+    }
     results.publish(handover, plan.inputs.district_ids)
-    student_job(plan.inputs, results)
+    jobs.STUDENTS.run(plan.inputs, results)
     return results.read(tables.STUDENT_SPENDING)
 
 
@@ -77,13 +80,14 @@ def student_parent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = plan.rates
     parents = plan.inputs["spending_categories"].select("tc_name").dropna().distinct()
     names = [row.tc_name for row in small_table(parents, MAX_CATEGORIES, "reporting categories")]
-    return allocation.parent_categories(plan.student_weights, rates, names)
+    return allocation.parent_categories(plan.seats, rates, plan.rulebook, names)
 
 
 def proficiency_and_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seat's worded test levels, the growth score of its subject, and its class means where they are sound."""
     labelled = assessments.label_results(_plan(spark, data_dir).classes.seats)
-    return labelled.select("row_id", *assessments.LEVEL_COLUMNS, *assessments.LABEL_COLUMNS, "sgp", *assessments.MEAN_COLUMNS)
+    levels = [*assessments.LEVEL_COLUMNS, *assessments.LABEL_COLUMNS]
+    return labelled.select("row_id", *levels, "sgp", *assessments.MEAN_COLUMNS)
 
 
 def spread_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +122,8 @@ def unallocated_money_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest, mean and median amount per student by school and category, to spot money piling on a few."""
     plan = _plan(spark, data_dir)
-    spread, rates = concurrently(spark, lambda: checks.weight_spread(plan.student_weights), lambda: plan.rates)
-    return checks.category_spread(spread, rates)
+    spread, pools = concurrently(spark, lambda: checks.weight_spread(plan.student_weights), lambda: plan.pools)
+    return checks.category_spread(spread, pools)
 
 
 def grand_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +137,5 @@ def _plan(spark: SparkSession, data_dir: str) -> StudentPlan:
 
 def _shares(scope: str, /, **subcodes: str | None) -> dict[str, str]:
     """Measures that each take one category, or with ``None`` all, from the pools of one scope."""
-    return {
-        name: f"IF(scope = '{scope}' AND {f'subcode = {subcode!r}' if subcode else 'true'}, rate, 0)"
-        for name, subcode in subcodes.items()
-    }
+    of_scope = f"IF(scope = '{scope}', rate, 0)"
+    return {name: f"IF(subcode = '{code}', {of_scope}, 0)" if code else of_scope for name, code in subcodes.items()}

@@ -13,10 +13,13 @@ from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from perpupil.expenses.matrix import MAX_CATEGORIES
 from perpupil.functions.text import literal, literals, one_of, text_array
 from perpupil.operators.groups import derive, small_table
+from perpupil.operators.long_expressions import split_generated_code
+from perpupil.sources import schemas
 from perpupil.students.services import SERVICE_COLUMNS
 
 # What a qualifying seat weighs, by the category's weight_by.
@@ -39,8 +42,9 @@ class Rule(NamedTuple):
 class RuleBook:
     """The distinct rules of a category table, numbered from 0, as SQL expressions over seats."""
 
-    def __init__(self, categories: DataFrame, class_columns: Mapping[str, str]) -> None:
-        """Rules may test the services and ``class_columns``, given with their types; any other test fails."""
+    def __init__(self, categories: DataFrame) -> None:
+        """Rules may test the columns of the class file and the services; any other test fails."""
+        class_columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schemas.CLASS_FILE)}
         fields = {**class_columns, **SERVICE_COLUMNS}
         listed = small_table(categories.select("subcode", "weight_by", "weight_rule"), MAX_CATEGORIES, "categories")
         usable = {row.subcode: _rule(row, fields) for row in listed if row.weight_rule and row.weight_by in WEIGHTS}
@@ -57,25 +61,25 @@ class RuleBook:
 
         That is nearly all of them, so the many columns they test need not be carried through any join.
         """
-        return derive(seats, **{f"rules_by_{by}": self._met(by, on_services=False) for by in WEIGHTS})
+        ruled = derive(seats, **{f"rules_by_{by}": self._met(by, on_services=False) for by in WEIGHTS})
+        return split_generated_code(ruled, "grade_level")
 
     def with_service_rules(self, seats: DataFrame) -> DataFrame:
-        """Finish the lists, once the seats have weights and services. A seat without a weight meets none of its rules."""
+        """Finish the lists, once the seats have weights and services. Without a weight, a list is empty."""
         finished = {
             f"rules_by_{by}": f"IF({weight} IS NULL, {_NO_RULES}, rules_by_{by} || {self._met(by, on_services=True)})"
             for by, weight in WEIGHTS.items()
         }
         return derive(derive(seats, graded_wgt="IF(grade_level IS NULL, NULL, wgt)"), **finished)
 
-    def rules_met(self) -> str:
-        """The numbers of all rules that a seat meets."""
-        return " || ".join(f"rules_by_{by}" for by in WEIGHTS)
-
-    def weight(self, rule: str) -> str:
-        """A seat's weight under the rule with this number. Rules that weigh alike have adjacent numbers."""
-        last_numbers = {weight_by: number for number, (weight_by, *_) in enumerate(self._rules)}
-        cases = " ".join(f"WHEN {rule} <= {number} THEN {WEIGHTS[by]}" for by, number in last_numbers.items())
-        return f"CASE {cases} END" if cases else "0D"
+    def claims(self, seats: DataFrame) -> DataFrame:
+        """One row per seat and ``rule`` that it meets, with its ``weight`` there, and one with a null rule."""
+        met = " || ".join(f"rules_by_{by}" for by in WEIGHTS)
+        # The rules are sorted, so those that weigh alike have adjacent numbers.
+        last_numbers = {rule.weight_by: number for number, rule in enumerate(self._rules)}
+        cases = " ".join(f"WHEN rule <= {number} THEN {WEIGHTS[by]}" for by, number in last_numbers.items())
+        listed = seats.selectExpr("*", f"explode({met} || array(NULL)) AS rule")
+        return derive(listed, weight=f"CASE {cases} END" if cases else "0D")
 
     def cost(self, prices: str) -> str:
         """A seat's weights times an array of prices, one for each rule."""
@@ -90,8 +94,7 @@ class RuleBook:
             return "0D"
         number = self._numbers[subcode]
         by = self._rules[number].weight_by
-        # Adding 0 turns the -0.0 of a weightless seat in a negative pool into 0.0.
-        return f"IF({price} != 0 AND array_contains(rules_by_{by}, {number}), {price} * {WEIGHTS[by]} + 0D, 0D)"
+        return f"IF({price} != 0 AND array_contains(rules_by_{by}, {number}), {price} * {WEIGHTS[by]}, 0D)"
 
     def rule_of(self, subcode: str) -> str:
         """The number of a category's rule; null if no seat can qualify for it."""

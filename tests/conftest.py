@@ -9,10 +9,18 @@ from perpupil.session import apply_job_settings, build_session
 from tests.rough_data import write_rough_copy
 from tests.support import data_dir
 
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "6g",
+    # The tests run many plans on few rows, for which the JVM's optimising compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session({"spark.master": "local[*]", "spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"})
+    session = build_session(LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from perpupil.analysis.corrections import correction_impact
+from perpupil.errors import InputError
 from perpupil.plans.expenses import ExpensePlan
 from perpupil.sources import schemas
 from perpupil.sources.corrections import POINTS, Corrections
-from perpupil.sources.inputs import InputError, Inputs
+from perpupil.sources.inputs import Inputs
 from tests import tiny_state
 from tests.support import frame, tuples, write_inputs
 
@@ -23,16 +24,16 @@ def _corrections(spark, *entries: tuple) -> Corrections:
 def test_the_last_fitting_correction_of_the_district_wins_column_by_column(spark):
     corrections = _corrections(
         spark,
-        (1, "expense_account", {"u_object": "610"}, {"u_location": "first", "u_object": "611"}),
-        (1, "expense_account", {"u_location": None}, {"u_location": "second"}),
-        (1, "expense_account", {"u_object": "611"}, {"u_location": "not chained"}),
-        (1, "expense_account", {"u_object": "700"}, {"u_location": "overruled"}),
-        (1, "expense_account", {"u_object": "0700"}, {"u_location": None}),
-        (3, "expense_account", None, {"u_location": "everywhere"}),
+        (1, "ledger_account", {"u_object": "610"}, {"u_location": "first", "u_object": "611"}),
+        (1, "ledger_account", {"u_location": None}, {"u_location": "second"}),
+        (1, "ledger_account", {"u_object": "611"}, {"u_location": "not chained"}),
+        (1, "ledger_account", {"u_object": "700"}, {"u_location": "overruled"}),
+        (1, "ledger_account", {"u_object": "0700"}, {"u_location": None}),
+        (3, "ledger_account", None, {"u_location": "everywhere"}),
         (2, "payroll_account", {}, {"u_location": "at another point"}),
     )
-    rows = frame(spark, ROWS, [(1, 1, 610, "a"), (2, 1, 610, None), (3, 1, 700, "c"), (4, 2, 610, "d"), (5, 3, None, "e")])
-    assert tuples(corrections.apply("expense_account", rows)) == [
+    rows = [(1, 1, 610, "a"), (2, 1, 610, None), (3, 1, 700, "c"), (4, 2, 610, "d"), (5, 3, None, "e")]
+    assert tuples(corrections.apply("ledger_account", frame(spark, ROWS, rows))) == [
         (1, 1, 611, "first"),
         (2, 1, 611, "second"),
         (3, 1, 700, None),
@@ -42,11 +43,12 @@ def test_the_last_fitting_correction_of_the_district_wins_column_by_column(spark
 
 
 @pytest.mark.parametrize(
-    ("point", "tested", "target"), [("nowhere", "n", "u_location"), ("pool", "n", "total"), ("pool", "colour", "u_location")]
+    ("point", "tested", "target"),
+    [("nowhere", "subcode", "u_location"), ("pool", "subcode", "total"), ("pool", "colour", "u_location")],
 )
 def test_a_correction_that_cannot_apply_is_refused(spark, point, tested, target):
     with pytest.raises(InputError, match="A correction cannot"):
-        _corrections(spark, (1, point, {tested: "1"}, {target: "1"})).apply("pool", frame(spark, ROWS, []))
+        _corrections(spark, (1, point, {tested: "1"}, {target: "1"}))
 
 
 def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_path):
@@ -62,7 +64,7 @@ def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_pa
         "pay_type": ({"u_object": "210"}, {"pay_type": "NB"}),
         "payroll_account": ({"description": "Coaching"}, {"u_program": "3600"}),
         "class": ({"class_id": "2"}, {"inex_class": "0"}),
-        "expense_account": ({"u_location": "5"}, {"u_location": "005", "u_function": "2600"}),
+        "ledger_account": ({"u_location": "5"}, {"u_location": "005", "u_function": "2600"}),
         "default_category": ({"subcode": None, "description": "Trip"}, {"subcode": "E17"}),
         "local_category": ({"u_program": "1200"}, {"subcode": "Z01"}),
         "final_category": ({"subcode": "M99"}, {"subcode": "L99"}),
@@ -74,7 +76,8 @@ def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_pa
     state["district_corrections"] = [(n, 1, point, *maps) for n, (point, maps) in enumerate(listed.items())]
     inputs = Inputs(spark, write_inputs(tmp_path, **state))
 
-    impact = tuples(correction_impact(inputs), "district_id", "subcode", "booked_before", "booked_after", "reported_after")
+    money = ["booked_before", "booked_after", "reported_after"]
+    impact = tuples(correction_impact(inputs), "district_id", "subcode", *money)
     assert impact == [
         (1, "D50", 5_000, 5_000, 0),
         (1, "E18", 0, 2_000, 0),

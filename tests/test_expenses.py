@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from perpupil.expenses.cascade import Cascade
+from perpupil.expenses.cascade import Cascade, set_teacher_pay_apart
 from perpupil.expenses.depreciation import depreciate
 from perpupil.expenses.matrix import split_transport
 from perpupil.expenses.swap import swap_compensation
+from perpupil.functions.accounts import IS_COMPENSATION, IS_PURCHASE
 from perpupil.operators.groups import derive
 from perpupil.sources import schemas
 from tests import tiny_state
@@ -59,6 +60,12 @@ CASES = {
     "principal's other work": (131, {"name": "HEAD", "u_program": "1200"}, "U01"),
     "cook's salary": (191, {"name": "COOK"}, "N01"),
     "cook's benefits": (210, {"name": "COOK"}, "N01"),
+    "cook's apron": (610, {"name": "COOK"}, "N01"),
+    "cook's work under another function": (210, {"name": "COOK", "u_function": 1100}, "F99"),
+    "executive who also cooks": (191, {"name": "CHIEF"}, "A99"),
+    "principal who also cooks": (191, {"name": "HEAD"}, "Q99"),
+    "nameless bus staff without a function": (172, {"name": None, "u_function": None}, "O99"),
+    "nameless caretaker, whose kind is listed first": (182, {"name": None, "u_function": None}, "O99"),
     "special education at the bus yard": (610, {"u_location": "020", "u_program": "1200"}, "T11"),
     "anything at a pre-school": (891, {"u_location": "030", "u_program": None}, "X99"),
     "upkeep at a school": (620, {}, "O99"),
@@ -75,7 +82,9 @@ def categorised(spark):
     postings = [posting(n, code, 1, **{"name": case, **facts}) for n, (case, (code, facts, _)) in enumerate(CASES.items())]
     expenses = derive(frame(spark, schemas.LEDGER, postings), incourse="IF(name = 'TEACHER', 1, NULL)")
     chart = frame(spark, schemas.ACCOUNT_CHART, [{"row_no": n, **entry} for n, entry in enumerate(CHART)])
-    return Cascade(expenses, chart, frame(spark, schemas.LOCATION_CROSSWALK, SITES)).final
+    sites = frame(spark, schemas.LOCATION_CROSSWALK, SITES)
+    cascade = Cascade(expenses.where(IS_PURCHASE), expenses.where(IS_COMPENSATION), chart, sites)
+    return set_teacher_pay_apart(cascade.categorise(expenses))
 
 
 def test_each_case_ends_in_its_category(categorised):
@@ -102,7 +111,8 @@ def test_transport_is_split_half_to_even_or_left_whole(spark):
         {"district_id": 1, "fiscal_year": 2019, "t08": Decimal("0.25"), "x99": Decimal("0.75")},
         {"district_id": 1, "fiscal_year": 2020},
     ]
-    parts = tuples(split_transport(totals, frame(spark, schemas.DISTRICT_FILINGS, filings)), "fiscal_year", "subcode", "total")
+    split = split_transport(totals, frame(spark, schemas.DISTRICT_FILINGS, filings))
+    parts = tuples(split, "fiscal_year", "subcode", "total")
     assert [(year, subcode, str(total)) for year, subcode, total in parts] == [
         (2019, "T08", "0.02"),
         (2019, "X99", "0.08"),
@@ -123,9 +133,10 @@ def test_depreciation_follows_capital_and_adds_up_to_the_audited_amount(spark):
         (2021, "100", "F99", 1),
     ]
     audited = {2016: Decimal(9), 2017: Decimal(7), 2018: Decimal(100)}
+    filings = [{"district_id": 1, "fiscal_year": year, "depreciation": amount} for year, amount in audited.items()]
     rows = depreciate(
         frame(spark, MATRIX, [(1, year, place, subcode, Decimal(total)) for year, place, subcode, total in spent]),
-        frame(spark, schemas.DISTRICT_FILINGS, [{"district_id": 1, "fiscal_year": y, "depreciation": audited[y]} for y in audited]),
+        frame(spark, schemas.DISTRICT_FILINGS, filings),
         frame(spark, schemas.DISTRICTS, tiny_state.tables()["districts"]),
         useful_life=2,
     )

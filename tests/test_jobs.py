@@ -10,6 +10,8 @@ import pytest
 from perpupil.cli import main
 from perpupil.payroll.reconciliation import SHARED_CHECK
 from perpupil.plans import jobs, tables
+from perpupil.plans.base import Options
+from perpupil.plans.summaries import run_summary
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
 from tests import tiny_state
@@ -58,7 +60,8 @@ def test_every_stage_keeps_its_checks_and_they_pass(finished):
 
 
 def test_exports_lie_under_lower_case_district_codes_with_the_same_header(finished):
-    files = {path.parent.name: path.read_text().splitlines() for path in Path(finished.folder).glob("class_export/*/*/*.txt")}
+    paths = Path(finished.folder).glob("class_export/*/*/*.txt")
+    files = {path.parent.name: path.read_text().splitlines() for path in paths}
     assert {name: len(lines) for name, lines in files.items()} == {"district=aaaa": 4, "district=bbbb": 2}
     header, line = files["district=bbbb"]
     assert header == files["district=aaaa"][0]
@@ -69,7 +72,20 @@ def test_a_finished_run_is_not_repeated(inputs, finished):
     assert jobs.run_jobs(inputs, finished) == {}
 
 
-def test_a_late_upload_redoes_one_district_and_makes_its_student_job_due(spark, copy, tmp_path, capsys):
+def test_a_changed_table_or_option_makes_the_jobs_due_that_depend_on_it(spark, inputs, finished, tmp_path):
+    moved = Inputs(spark, str(shutil.copytree(inputs.folder, tmp_path / "in")))
+
+    def due(**options) -> list[str]:
+        return [name for name, job in jobs.JOBS.items() if job.due(moved, finished, Options(**options))]
+
+    assert due() == []
+    assert due(depreciate=True) == ["expenses"]
+    later = write_inputs(tmp_path / "later", teacher_exclusions=[(71, 1, "ALL")])
+    shutil.copy(f"{later}/teacher_exclusions.parquet", moved.folder)
+    assert due() == ["classes"]
+
+
+def test_a_late_upload_redoes_one_district_and_makes_its_student_job_due(inputs, copy, tmp_path, capsys):
     state = tiny_state.tables()
     state["ledger"] += [tiny_state.posting(6, 610, 30, district_id=2), tiny_state.posting(7, 610, 1_000_000)]
     folder = write_inputs(tmp_path / "later", **state)
@@ -79,16 +95,18 @@ def test_a_late_upload_redoes_one_district_and_makes_its_student_job_due(spark,
     supplies = copy.read(tables.SPENDING_MATRIX).where("subcode = 'L99'")
     assert tuples(supplies, "district_id", "u_location", "total") == [(1, "100", 600), (2, "100", 100)]
 
-    main(["run", folder, copy.folder, "--class-fields", str(tmp_path / "fields.csv")])
+    assert [job.due(inputs, copy) for job in jobs.JOBS.values()] == [(), (), (), (2,)]
+    main(["run", folder, copy.folder, "--district=BBBB", "--job=students", f"--class-fields={tmp_path}/fields.csv"])
     assert capsys.readouterr().out == "students: done for 1 districts\n"
-    assert tuples(jobs.run_summary(copy), "district_id", "total_expense") == [(1, 83_500), (2, 100)]
-    (export,) = Path(copy.folder, "class_export", copy.current_runs(tables.CLASS_EXPORT)[2]).glob("*/*.txt")
+    assert tuples(run_summary(copy), "district_id", "total_expense") == [(1, 83_500), (2, 100)]
+    (export,) = Path(copy.current_folders(tables.CLASS_EXPORT)[2]).glob("*/*.txt")
     assert export.read_text() == "lea_code|school_number|home_school|wgt|L99\nBBBB|100|100|1.0|100.0\n"
 
 
-def test_depreciation_takes_the_place_of_capital_outlay(inputs, copy):
-    main(["run", inputs.folder, copy.folder, "--district=AAAA", "--job=expenses", "--job=students", "--redo", "--depreciate"])
-    summary = tuples(jobs.run_summary(copy), "district_id", "total_expense", "total_with_capital")
+def test_depreciation_takes_the_place_of_capital_outlay(inputs, copy, capsys):
+    main(["run", inputs.folder, copy.folder, "--district=AAAA", "--depreciate"])
+    assert capsys.readouterr().out == "expenses: done for 1 districts\nstudents: done for 1 districts\n"
+    summary = tuples(run_summary(copy), "district_id", "total_expense", "total_with_capital")
     assert summary == [(1, 83_500 + 400, 83_500 + 5_000), (2, 70, 70)]
 
 
@@ -102,6 +120,23 @@ def test_the_command_line_refuses_what_it_cannot_run(inputs, tmp_path, capsys, a
     assert message in capsys.readouterr().err
 
 
+def test_the_check_command_fails_while_faults_are_listed(spark, finished, tmp_path):
+    with pytest.raises(SystemExit, match="1"):
+        main(["check", finished.folder, "--to", str(tmp_path / "findings")])
+    assert tuples(spark.read.parquet(str(tmp_path / "findings")).where("district_id = 2"), "report", "findings") == [
+        ("explainer_gaps", 1),
+        ("unexplained_subcodes", 1),
+        ("unmapped_locations", 1),
+        ("unmapped_schools", 1),
+    ]
+
+
+def test_the_command_line_says_where_the_current_files_are(finished, capsys):
+    main(["folders", "expense_export", finished.folder])
+    folders = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert list(Path(folders["2"]).glob("district=bbbb/*.txt"))
+
+
 def test_the_command_line_shows_tables_and_computes_reports(spark, inputs, finished, tmp_path, capsys):
     main(["show", "teacher_id_crosswalk", finished.folder])
     assert "LNAE, ADA" in capsys.readouterr().out

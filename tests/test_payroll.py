@@ -6,11 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from perpupil.errors import InputError
 from perpupil.payroll import intake, reconciliation
 from perpupil.plans.base import Options
 from perpupil.plans.payroll import PayrollPlan
 from perpupil.sources import schemas
-from perpupil.sources.inputs import InputError, Inputs
+from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
 from tests import tiny_state
 from tests.support import frame, tuples, write_inputs

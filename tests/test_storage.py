@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
-from perpupil.scratch import materialize
+from perpupil.errors import InputError
+from perpupil.scratch import materialize, scratch_scope
+from perpupil.session import concurrently
 from perpupil.sources.delimited import Export, read_field_list, write_export
-from perpupil.sources.inputs import InputError, Inputs
+from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results, Table
 from tests.rough_data import TEXTS
 from tests.support import frame, tuples, write_inputs
@@ -50,6 +53,25 @@ def test_a_district_that_was_never_run_is_not_mistaken_for_an_empty_one(spark, r
         results.read(Table("notes"), covering=[1, 2])
 
 
+def test_runs_of_another_process_are_noticed(spark, results):
+    table, other = Table("notes"), Results(spark, results.folder)
+    results.publish({table: frame(spark, NOTES, [("ours", 1, 1), ("ours", 2, 2)])}, [1, 2])
+    other.publish({table: frame(spark, NOTES, [("theirs", 2, 3)])}, [2])
+    assert tuples(results.read(table)) == [("ours", 1, 1), ("theirs", 2, 3)]
+    assert results.next_run_no() == 3
+
+
+def test_a_folder_is_superseded_once_no_district_is_read_from_it(spark, results):
+    table, nothing = Table("notes"), frame(spark, NOTES, [])
+    results.publish({table: nothing}, [1, 2])
+    first = results.current_folders(table)[1]
+    results.publish({table: nothing}, [1])
+    assert results.superseded_folders() == []
+    results.publish({table: nothing}, [2])
+    assert results.superseded_folders() == [first]
+    assert Path(first).exists()
+
+
 def test_csv_keeps_every_value_as_it_was(spark, results):
     table = Table("notes", "csv", by_district=True)
     texts = [*TEXTS, None, "007", "#hash", "cr\rinside", "both\r\ninside", '"']
@@ -70,6 +92,13 @@ def test_export_files_are_unquoted_and_each_start_with_the_header(spark, tmp_pat
     assert sorted(line for lines in files for line in lines[1:]) == sorted(f"|{n}" for n in range(300))
 
 
+def test_export_writes_amounts_unrounded_and_zero_without_a_sign(spark, tmp_path):
+    rows = frame(spark, "lea_code STRING, a DOUBLE, b DOUBLE, c DOUBLE", [("AAAA", -0.0, None, 1 / 3)])
+    write_export(Export(rows, ["a", "b", "c"], census=rows), str(tmp_path / "export"))
+    (file,) = tmp_path.glob("export/*/*.txt")
+    assert file.read_text() == f"a|b|c\n0.0||{1 / 3}\n"
+
+
 def test_export_fails_on_a_missing_field(spark, tmp_path):
     (tmp_path / "fields.csv").write_text("type,field\nint,n\ntext,colour\n")
     fields = read_field_list(spark, str(tmp_path / "fields.csv"))
@@ -112,5 +141,16 @@ def test_validation_names_what_is_missing_and_allows_what_is_optional(spark, tmp
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:")) for file in files)
+    assert _folder_of(materialize(spark.range(3), "numbers")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    outside = _folder_of(materialize(spark.range(3), "outside"))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: _folder_of(materialize(spark.range(3), "inside")))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
+def _folder_of(rows: DataFrame) -> Path:
+    return Path(rows.inputFiles()[0].removeprefix("file:")).parent
