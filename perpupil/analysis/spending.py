@@ -36,11 +36,11 @@ def per_school(spending: DataFrame) -> DataFrame:
         teacher_pay="coalesce(sum(teacher_pay), 0D)",
     )
     district = "max(IF(school_number IS NULL, per_student, NULL)) OVER (PARTITION BY district_id, school_year)"
-    year_before = "PARTITION BY district_id, school_number ORDER BY school_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    school_history = "PARTITION BY district_id, school_number ORDER BY school_year"
     compared = derive(
         derive(totals, per_student="total_expense / students"),
         district_ratio=f"try_divide(per_student, {district})",
-        previous_per_student=f"max(per_student) OVER ({year_before})",
+        previous_per_student=f"max(per_student) OVER ({school_history} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)",
     )
     return compared.where("school_number IS NOT NULL")
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import CLASS, STUDENT_YEAR
-from perpupil.functions.demographics import DEMOGRAPHIC_LABELS, on_any_row
 from perpupil.functions.assessments import INSUFFICIENT, NO_SCORE, PROFICIENT, SUBJECT_TESTS, by_subject, valid_level
+from perpupil.functions.demographics import DEMOGRAPHIC_LABELS, on_any_row
 from perpupil.operators.groups import aggregate, derive, lookup, modes
 from perpupil.sources.mappings import sites
 
@@ -31,7 +31,10 @@ def with_home_school(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
         school="min_by(school, first_row)",
     )
     homes = aggregate(
-        schools, STUDENT_YEAR, home_school="min_by(school_number, standing)", home_school_name="min_by(school, standing)"
+        schools,
+        STUDENT_YEAR,
+        home_school="min_by(school_number, standing)",
+        home_school_name="min_by(school, standing)",
     )
     homes = _with_level(homes, crosswalk, "home_school", "home_school_type")
     return lookup(_with_level(seats, crosswalk, "school_number", "school_type"), homes, STUDENT_YEAR)
@@ -133,4 +136,4 @@ def _student_labels(seats: DataFrame) -> DataFrame:
 
 
 def _verdict(score: str, threshold: int, label: str) -> str:
-    return f"CASE WHEN {score} >= {threshold} THEN '{label}' WHEN {score} IS NULL THEN '{NO_SCORE}' ELSE 'Not {label}' END"
+    return f"IF({score} IS NULL, '{NO_SCORE}', IF({score} >= {threshold}, '{label}', 'Not {label}'))"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from perpupil.classes.weights import SCHOOL_YEAR
 from perpupil.functions.money import agrees, money_total
 from perpupil.operators.groups import aggregate, attach, derive
+from perpupil.scratch import materialize
 from perpupil.sources.mappings import sites
 
 OUTLIER_FENCE = 1.5
@@ -50,8 +51,11 @@ def size_outliers(seats: DataFrame) -> DataFrame:
     The quartiles are exact. They are taken from counts per class size, of which there are few.
     """
     year_class = ["district_id", "school_year", "class_id"]
-    members = aggregate(seats.where("inex_class = 1"), [*year_class, "student_id"], first="min(struct(row_id, subject))")
-    classes = aggregate(members, year_class, subject="min(first).subject", students="count(student_id)")
+    paid = seats.where("inex_class = 1")
+    sizes = aggregate(paid, year_class, students="count(DISTINCT student_id)")
+    sightings = aggregate(paid, [*year_class, "subject"], first_row="min(row_id)")
+    subjects = aggregate(sightings, year_class, subject="min_by(subject, first_row)")
+    classes = materialize(subjects.join(sizes, year_class), "class-sizes")
     ranged = attach(
         classes, ["district_id", "school_year", "subject"], quartiles="percentile(students, array(0.25, 0.75))"
     )

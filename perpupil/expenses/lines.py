@@ -8,15 +8,15 @@ from perpupil.expenses import codebook as codes
 from perpupil.expenses.swap import OWN_LABELS, TRANSACTION
 from perpupil.functions.accounts import ACCOUNT_CODES
 from perpupil.functions.text import one_of
-from perpupil.operators.fill import fill_gaps, id_block
-from perpupil.operators.groups import aggregate, derive, lookup, mark, stack
+from perpupil.operators.fill import fill_gaps
+from perpupil.operators.groups import aggregate, derive, lookup, stack
+from perpupil.scratch import materialize
 
 # The description that goes with each account code.
 DESCRIPTIONS = {"u_fund": "fund_desc", "u_program": "p_desc", "u_function": "f_desc", "u_object": "o_desc"}
 
 # Ledger postings come first, then lines found only in payroll, then adjustments.
 _ORDER = "struct(ledger_id IS NULL, ledger_id, line_id IS NULL, line_id)"
-_BLOCK = f"struct(ledger_id IS NULL, coalesce(ledger_id, line_id) IS NULL, {id_block('coalesce(ledger_id, line_id)')})"
 
 # What is kept of a categorised expense, and so what the export's field list can choose from.
 LINE_COLUMNS = [
@@ -44,15 +44,16 @@ def fill_descriptions(lines: DataFrame) -> DataFrame:
     """
     program = ["district_id", "u_program"]
     patchy = aggregate(lines, program, patchy="count(p_desc) BETWEEN 1 AND count(*) - 1").where("patchy")
-    marked = mark(lines, patchy, program, "patchy")
-    filled = stack(marked.where("NOT patchy"), fill_gaps(marked.where("patchy"), program, ["p_desc"], _ORDER, _BLOCK))
+    patchy = materialize(patchy, "patchy-programs")
+    with_gaps, without_gaps = (lookup(lines, patchy, program, how) for how in ("left_semi", "left_anti"))
+    filled = stack(without_gaps, fill_gaps(with_gaps, program, ["p_desc"], _ORDER))
     for code in ("u_fund", "u_function", "u_object"):
         text = DESCRIPTIONS[code]
         known = lines.where(f"{text} IS NOT NULL").select("district_id", code, "fiscal_year", text).distinct()
         first = aggregate(known, ["district_id", code], first_text=f"min(struct(fiscal_year, {text})).{text}")
         filled = derive(lookup(filled, first, ["district_id", code]), **{text: f"coalesce({text}, first_text)"})
         filled = filled.drop("first_text")
-    return filled.drop("patchy")
+    return filled
 
 
 def label_lines(lines: DataFrame, categories: DataFrame) -> DataFrame:

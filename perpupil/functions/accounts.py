@@ -51,7 +51,8 @@ def account_codes(account: str = "account_no") -> dict[str, str]:
 
     def piece(position: int) -> str:
         up_to_piece = f"substring_index({account}, '-', {position})"
-        return f"IF({is_account_number(account)}, substring_index({up_to_piece}, '-', {-1 if position > 0 else 1}), NULL)"
+        inner_end = -1 if position > 0 else 1
+        return f"IF({is_account_number(account)}, substring_index({up_to_piece}, '-', {inner_end}), NULL)"
 
     return {
         "u_fund": code_number(piece(1)),

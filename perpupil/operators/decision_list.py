@@ -39,8 +39,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def suggest(rows: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
-    """For rows identified by ``keys``, the ``suggested`` label and its ``confidence``; null and 0 from an empty model."""
+    """The ``suggested`` label and its ``confidence`` by the rows' ``keys``; null and 0 from an empty model."""
     evidence = lookup(rows.selectExpr(*keys, _EACH_CLUE), model, ["clue"])
-    return aggregate(
-        evidence, keys, suggested="max(struct(confidence, suggested)).suggested", confidence="coalesce(max(confidence), 0D)"
-    )
+    best = aggregate(evidence, keys, best="max(struct(confidence, suggested))")
+    return best.selectExpr(*keys, "best.suggested", "coalesce(best.confidence, 0D) AS confidence")

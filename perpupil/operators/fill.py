@@ -7,42 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from perpupil.operators.groups import aggregate, derive, lookup, stack
+from perpupil.scratch import materialize
 
-BLOCK_BITS = 16
+# The largest group that is given to one task.
+WINDOW_ROWS = 50_000
 
 
-def id_block(unique_id: str) -> str:
-    """A block number that rises with a unique id and is shared by at most 65,536 ids."""
-    return f"shiftright({unique_id}, {BLOCK_BITS})"
-
-
-def fill_gaps(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str, block: str) -> DataFrame:
+def fill_gaps(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
     """Replace each null by the nearest earlier value in its group, else by the nearest later one.
 
-    ``order`` is a non-null expression that sorts a group; ``block`` cuts that order into stretches
-    of bounded length. Each stretch is filled on its own, so no task sees a whole group. A stretch
-    learns about the rest of its group from one seed row that is put in front of it.
+    ``order`` is a non-null expression that sorts a group. A group of up to ``window_rows`` rows is one
+    window. Larger ones are cut into stretches by range partitioning, and each stretch is a window that
+    learns about the rest of its group from one seed row put in front of it.
     """
-    placed = derive(rows, _position=order, _block=block)
-    seeded = stack(placed, _seeds(placed, keys, columns))
-    stretch = f"PARTITION BY {', '.join(keys)}, _block ORDER BY _position NULLS FIRST"
-    filled = derive(seeded, **{column: _nearest(column, column, stretch, "CURRENT ROW") for column in columns})
-    return filled.where("_position IS NOT NULL").drop("_position", "_block")
-
-
-def _seeds(placed: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For groups with several stretches, the values with which each stretch starts."""
-    long_groups = aggregate(placed, keys, _long="min(_block) != max(_block)").where("_long")
+    placed = derive(rows, _position=order, _stretch="0")
+    large_groups = materialize(aggregate(rows, keys, _rows="count(*)").where(f"_rows > {window_rows}"), "large-groups")
+    if not large_groups.isEmpty():
+        ranges = lookup(placed, large_groups, keys, "left_semi").repartitionByRange(*keys, "_position")
+        # The ranges come from a sample, so they are stored to be the same for the seeds and the rows.
+        stretches = materialize(derive(ranges, _stretch="spark_partition_id()"), "stretches")
+        placed = stack(lookup(placed, large_groups, keys, "left_anti"), stretches, _seeds(stretches, keys, columns))
+    stretch = f"PARTITION BY {', '.join(keys)}, _stretch ORDER BY _position NULLS FIRST"
+    filled = derive(placed, **{column: _nearest(column, column, stretch, "CURRENT ROW") for column in columns})
+    return filled.where("_position IS NOT NULL").drop("_position", "_stretch")
+
+
+def _seeds(stretches: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The values with which each stretch starts, worked out from the first and last values of all stretches."""
     known = {column: f"IF({column} IS NULL, NULL, _position)" for column in columns}
     ends = aggregate(
-        lookup(placed, long_groups, keys, "left_semi"),
-        [*keys, "_block"],
+        stretches,
+        [*keys, "_stretch"],
         **{f"_first_{column}": f"min_by({column}, {known[column]})" for column in columns},
         **{f"_last_{column}": f"max_by({column}, {known[column]})" for column in columns},
     )
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY _block"
-    starts = [f"{_nearest(f'_last_{name}', f'_first_{name}', group, '1 PRECEDING')} AS {name}" for name in columns]
-    return ends.selectExpr(*keys, "_block", *starts)
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY _stretch"
+    starts = {column: _nearest(f"_last_{column}", f"_first_{column}", group, "1 PRECEDING") for column in columns}
+    return derive(ends, **starts).select(*keys, "_stretch", *columns)
 
 
 def _nearest(earlier: str, later: str, window: str, up_to: str) -> str:

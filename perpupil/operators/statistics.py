@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from perpupil.operators.groups import aggregate, derive, lookup
 
 BANDS_PER_DOUBLING = 64
+BELOW_ANY_EXPONENT = -1_100
 
 # Below this share of its own size, a variable's remaining variation is rounding noise.
 NOISE = 1e-10
@@ -21,8 +22,8 @@ def exact_median(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     band's values are sorted, so no task holds a whole group. ``histogram`` is read twice.
     """
     group = ", ".join(keys)
-    magnitude = f"floor((log2(abs(value)) + 1100) * {BANDS_PER_DOUBLING})"
-    banded = derive(histogram, _band=f"CASE WHEN value > 0 THEN {magnitude} WHEN value < 0 THEN -{magnitude} ELSE 0 END")
+    magnitude = f"floor((log2(abs(value)) - ({BELOW_ANY_EXPONENT})) * {BANDS_PER_DOUBLING})"
+    banded = derive(histogram, _band=f"IF(value = 0, 0, bigint(sign(value)) * {magnitude})")
     bands = derive(
         aggregate(banded, [*keys, "_band"], _in_band="sum(copies)"),
         _below=f"sum(_in_band) OVER (PARTITION BY {group} ORDER BY _band) - _in_band",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.operators.graph import greedy_pairs, lowest_connected
-from perpupil.operators.groups import aggregate, attach, derive, lookup, mark, stack
+from perpupil.operators.groups import aggregate, attach, lookup, mark, stack
 from perpupil.payroll.cleaning import EMPLOYEE, payroll_years
 from perpupil.payroll.matching import TEACHER, TEACHER_YEAR, known_teachers, name_variants
 from perpupil.scratch import materialize

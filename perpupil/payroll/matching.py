@@ -78,8 +78,8 @@ def name_hits(roster: DataFrame, licences: DataFrame, staff: DataFrame) -> DataF
     found_in = f"flatten(collect_list(paid) OVER (PARTITION BY {', '.join(TEACHER)}, record))"
     left_over = exact.selectExpr(
         *TEACHER, "record", "variant", "payroll_name AS name_text", f"array_except(taught, {found_in}) AS taught"
-    )
-    near = join_within_one_edit(left_over.where("size(taught) > 0"), names, ["district_id"], "name_text", "payroll_name")
+    ).where("size(taught) > 0")
+    near = join_within_one_edit(left_over, names, ["district_id"], "name_text", "payroll_name")
 
     hits = stack(derive(exact, edits="0"), near).selectExpr(
         *TEACHER,

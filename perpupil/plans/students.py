@@ -137,6 +137,6 @@ class StudentPlan(Plan):
 
     def _published_facts(self, fields: Sequence[str]) -> DataFrame:
         worded = derive(assessments.label_results(self._class_rows(fields)), **DEMOGRAPHIC_LABELS)
-        wanted = {*fields, *assessments.RESULT_COLUMNS} - {*SEAT_IDS, *RULE_COLUMNS}
-        facts = worded.select("row_id", *STUDENT_YEAR, *(column for column in worded.columns if column in wanted))
-        return materialize(assessments.spread_results(facts).drop(*STUDENT_YEAR), "facts")
+        wanted = set(fields) - {*SEAT_IDS, *RULE_COLUMNS, *assessments.RESULT_COLUMNS}
+        facts = assessments.spread_results(worded, keep=[column for column in worded.columns if column in wanted])
+        return materialize(facts.drop(*STUDENT_YEAR), "facts")

@@ -42,7 +42,8 @@ def read_postings(results: Results, table: str) -> DataFrame:
 def upload_summary(results: Results) -> DataFrame:
     """Per upload, the stored postings and their money, accepted and rejected."""
     postings = stack(
-        derive(read_postings(results, ACCEPTED), accepted="true"), derive(read_postings(results, REJECTED), accepted="false")
+        derive(read_postings(results, ACCEPTED), accepted="true"),
+        derive(read_postings(results, REJECTED), accepted="false"),
     )
     return aggregate(
         postings,

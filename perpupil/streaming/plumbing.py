@@ -46,7 +46,8 @@ def keep_current(
     There is no watermark, since an upload may be years late. The state is one row per key, and the
     keys are accounts rather than transactions.
     """
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: upsert(changed, results, table, key))
+    changes = totals.writeStream.outputMode("update")
+    writer = changes.foreachBatch(lambda changed, _: upsert(changed, results, table, key))
     return start(writer, results, table.name, every)
 
 

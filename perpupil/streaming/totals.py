@@ -50,7 +50,7 @@ def start_code_register(
 ) -> StreamingQuery:
     """Keep a register of when each district first used each account code, and whether the state lists it."""
     codes = ", ".join(f"'{segment}', CAST(u_{segment} AS STRING)" for segment in SEGMENTS)
-    uses = postings.selectExpr("district_id", "loaded_at", "ledger_id", f"stack({len(SEGMENTS)}, {codes}) AS (segment, code)")
+    uses = postings.selectExpr("*", f"stack({len(SEGMENTS)}, {codes}) AS (segment, code)")
     key = ["district_id", "segment", "code"]
     register = aggregate(
         uses.where("code IS NOT NULL"),
@@ -62,4 +62,5 @@ def start_code_register(
     listed = chart.selectExpr(
         "sheet AS segment", f"IF(sheet = 'program', {padded('code', PROGRAM_WIDTH)}, CAST(code AS STRING)) AS code"
     )
-    return keep_current(mark(register, listed, ["segment", "code"], "in_chart"), results, ACCOUNT_CODE_REGISTER, key, every)
+    checked = mark(register, listed, ["segment", "code"], "in_chart")
+    return keep_current(checked, results, ACCOUNT_CODE_REGISTER, key, every)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import STUDENT_YEAR
 from perpupil.functions.assessments import INSUFFICIENT, LEVELS, NO_SCORE, SUBJECT_TESTS, by_subject, whole_level
 from perpupil.functions.text import recode
-from perpupil.operators.fill import fill_gaps, id_block
+from perpupil.operators.fill import fill_gaps
 from perpupil.operators.groups import derive
 
 
@@ -35,6 +37,10 @@ def label_results(seats: DataFrame) -> DataFrame:
     return derive(seats, **levels, **labels, **means, sgp=by_subject(growth, otherwise=overall))
 
 
-def spread_results(labelled: DataFrame) -> DataFrame:
-    """Copy results, which are delivered on the rows of their subject only, to all of the student's rows that year."""
-    return fill_gaps(labelled, STUDENT_YEAR, RESULT_COLUMNS, "row_id", id_block("row_id"))
+def spread_results(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Copy results, which are delivered on the rows of their subject only, to all of the student's rows that year.
+
+    Returns the rows' ids, their results and the columns in ``keep``.
+    """
+    results = labelled.select("row_id", *STUDENT_YEAR, *RESULT_COLUMNS, *keep)
+    return fill_gaps(results, STUDENT_YEAR, RESULT_COLUMNS, order="row_id")

@@ -92,8 +92,7 @@ def proficiency_and_growth_labels(spark: SparkSession, data_dir: str) -> DataFra
 
 def spread_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seat with all of its student's test results of the year."""
-    spread = assessments.spread_results(assessments.label_results(_plan(spark, data_dir).classes.seats))
-    return spread.select("row_id", *STUDENT_YEAR, *assessments.RESULT_COLUMNS)
+    return assessments.spread_results(assessments.label_results(_plan(spark, data_dir).classes.seats))
 
 
 def demographic_recodes(spark: SparkSession, data_dir: str) -> DataFrame:

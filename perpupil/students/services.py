@@ -29,4 +29,5 @@ def with_services(seats: DataFrame, services: DataFrame, grades: DataFrame) -> D
     full_code = f"IF(length(core_code) = {CORE_CODE_LENGTH - 1}, '0' || core_code, core_code)"
     marks = derive(grades.where("ss_id IS NOT NULL"), core_code=full_code)
     means = aggregate(marks, _COURSE_TAKEN, gpa_points="avg(gpa_points)")
-    return derive(lookup(lookup(seats, served, _ENROLMENT), means, _COURSE_TAKEN), gpa_points="coalesce(gpa_points, gpa)")
+    marked = lookup(lookup(seats, served, _ENROLMENT), means, _COURSE_TAKEN)
+    return derive(marked, gpa_points="coalesce(gpa_points, gpa)")

@@ -72,8 +72,9 @@ def _test(field: str, op: str, *args: str | None, alt: int = 1) -> dict:
     return {"alt": alt, "field": field, "op": op, "args": list(args)}
 
 
+_SHOWN = _test("inex_viz_class", "in", "1", "01")
 ODD_CATEGORIES = [
-    {"subcode": "f99", "tc_name": "it's", "weight_by": "one", "weight_rule": [_test("inex_viz_class", "in", "1", "01")]},
+    {"subcode": "f99", "tc_name": "it's", "weight_by": "one", "weight_rule": [_SHOWN]},
     {"subcode": "a.b`c", "tc_name": "IT'S", "weight_by": "meal_count", "weight_rule": [_test("row_id", "filled")]},
 ]
 ODD_RULES = {

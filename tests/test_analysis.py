@@ -25,8 +25,9 @@ def larger() -> str:
 
 def test_people_counts_are_exact_while_few(spark, rough):
     exact = """
-        SELECT ['school', 'district', 'state', 'all_years'][1 + bit_count(grouping(school_year, district_id, school_number))]
-               AS scope, school_year, district_id, school_number,
+        SELECT ['school', 'district', 'state', 'all_years']
+                   [1 + bit_count(grouping(school_year, district_id, school_number))] AS scope,
+               school_year, district_id, school_number,
                count(*) AS seats, count(DISTINCT student_id) AS students, count(DISTINCT teacher_id) AS teachers
         FROM class_file GROUP BY ROLLUP (school_year, district_id, school_number)
     """
@@ -41,9 +42,8 @@ def test_large_people_counts_are_close_and_ignore_repeats(spark):
         "id % 99999 AS student_id",
         "CAST(NULL AS BIGINT) AS teacher_id",
     )
-    once, twice = (
-        tuples(counts.people_counts(rows), "scope", "students", "teachers") for rows in (seats, seats.union(seats).repartition(3))
-    )
+    doubled = seats.union(seats).repartition(3)
+    once, twice = (tuples(counts.people_counts(rows), "scope", "students", "teachers") for rows in (seats, doubled))
     assert once == twice
     for scope, students, teachers in once:
         assert (students, teachers) == (pytest.approx(75_000 if scope == "school" else 99_999, rel=0.03), 0)
@@ -112,9 +112,13 @@ def test_peer_groups_are_about_as_tight_as_the_best_of_many_k_means_runs(spark,
     schools = records(queries.school_peer_groups(spark, data_dir(size)))
     groups = np.array([school.pop("peer_group") for school in schools])
     shares = ", ".join(
-        f"count(DISTINCT student_id) FILTER ({test}) / count(DISTINCT student_id) AS {name}" for name, test in peers.SHARES.items()
+        f"count(DISTINCT student_id) FILTER ({test}) / count(DISTINCT student_id) AS {name}"
+        for name, test in peers.SHARES.items()
     )
-    exact = f"SELECT district_id, school_year, school_number, {shares} FROM class_file WHERE student_id IS NOT NULL GROUP BY ALL"
+    exact = f"""
+        SELECT district_id, school_year, school_number, {shares}
+        FROM class_file WHERE student_id IS NOT NULL GROUP BY ALL
+    """
     assert_same_rows(schools, run_sql(data_dir(size), exact))
 
     points = np.array([[school[share] for share in peers.SHARES] for school in schools])

@@ -44,7 +44,12 @@ def labels(spark) -> dict[int, dict]:
 
 
 def test_class_results_count_each_known_student_once(labels):
-    expected = {"subject_of_class": "Mathematics", "class_students": 11, "class_tested": 10, "class_proficient_share": 0.7}
+    expected = {
+        "subject_of_class": "Mathematics",
+        "class_students": 11,
+        "class_tested": 10,
+        "class_proficient_share": 0.7,
+    }
     assert len(labels) == 14
     assert expected.items() <= labels[22].items()
 

@@ -79,7 +79,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def categorised(spark):
-    postings = [posting(n, code, 1, **{"name": case, **facts}) for n, (case, (code, facts, _)) in enumerate(CASES.items())]
+    postings = [
+        posting(n, code, 1, **{"name": case, **facts}) for n, (case, (code, facts, _)) in enumerate(CASES.items())
+    ]
     expenses = derive(frame(spark, schemas.LEDGER, postings), incourse="IF(name = 'TEACHER', 1, NULL)")
     chart = frame(spark, schemas.ACCOUNT_CHART, [{"row_no": n, **entry} for n, entry in enumerate(CHART)])
     sites = frame(spark, schemas.LOCATION_CROSSWALK, SITES)
@@ -98,7 +100,8 @@ def test_filtering_on_the_final_category_keeps_the_plan_small(categorised, capsy
 
 
 def test_a_refund_in_both_sources_counts_once(spark):
-    ledger = frame(spark, schemas.LEDGER, [posting(1, 580, 5), posting(2, 580, 6), posting(3, 131, 7), posting(4, None, 8)])
+    postings = [posting(1, 580, 5), posting(2, 580, 6), posting(3, 131, 7), posting(4, None, 8)]
+    ledger = frame(spark, schemas.LEDGER, postings)
     lines = [posting(1, 580, 5), posting(2, 580, 9), posting(3, 131, 7), posting(4, None, 8)]
     payroll = derive(frame(spark, schemas.LEDGER, lines), line_id="ledger_id", incourse="0")
     merged = tuples(swap_compensation(ledger, payroll), "ledger_id", "line_id", "total")

@@ -21,7 +21,8 @@ def test_null_keys_form_a_group(spark):
     rows = frame(spark, "key STRING, n INT", [("a", 1), (None, 2), (None, 3), ("", 4)])
     assert tuples(attach(rows, ["key"], total="sum(n)"), "n", "total") == [(1, 1), (2, 5), (3, 5), (4, 4)]
     members = frame(spark, "key STRING", [(None,), (None,)])
-    assert tuples(mark(rows, members, ["key"], "listed"), "n", "listed") == [(1, False), (2, True), (3, True), (4, False)]
+    marked = mark(rows, members, ["key"], "listed")
+    assert tuples(marked, "n", "listed") == [(1, False), (2, True), (3, True), (4, False)]
     assert tuples(lookup(rows, members, ["key"], "left_anti"), "n") == [(1,), (4,)]
 
 
@@ -40,12 +41,13 @@ def test_small_table_refuses_a_large_one(spark):
         small_table(spark.range(4), 3, "things")
 
 
-@pytest.mark.parametrize("block_bits", [0, 3, 20])
-def test_fill_does_not_depend_on_the_block_size(spark, block_bits):
-    chance = random.Random(block_bits)
+@pytest.mark.parametrize("window_rows", [0, 3, 100, 1_000])
+def test_fill_does_not_depend_on_which_groups_are_cut(spark, configure, window_rows):
+    configure({"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = random.Random(window_rows)
     rows = [
-        (position, chance.choice([None, 1, 1, 1, 2, position]), *(position if chance.random() < 0.08 else None for _ in "ab"))
-        for position in range(-150, 150)
+        (at, chance.choice([None, 1, 1, 1, 2, at]), *(at if chance.random() < 0.08 else None for _ in "ab"))
+        for at in range(-150, 150)
     ]
 
     def nearest(row, column):
@@ -53,7 +55,7 @@ def test_fill_does_not_depend_on_the_block_size(spark, block_bits):
         return max((value for value in known if value <= row[0]), default=min(known, default=None))
 
     table = frame(spark, "position BIGINT, key INT, a INT, b INT", rows)
-    filled = fill_gaps(table, ["key"], ["a", "b"], "position", f"shiftright(position, {block_bits})")
+    filled = fill_gaps(table, ["key"], ["a", "b"], "position", window_rows)
     assert tuples(filled) == [(*row[:2], nearest(row, 2), nearest(row, 3)) for row in rows]
 
 
@@ -73,7 +75,8 @@ def test_fuzzy_join_finds_each_pair_within_one_edit_exactly_once(spark):
     right = frame(spark, "scope INT, other STRING", [(1, text) for text in [*texts, None]] + [(2, "aa")])
     expected = [(text, text, 0) for text in texts]
     expected += [(text, near, 1) for text in texts for near in _one_edit_away(text, alphabet) if len(near) < 6]
-    assert tuples(join_within_one_edit(left, right, ["scope"], "one", "other"), "one", "other", "edits") == sorted(expected)
+    pairs = join_within_one_edit(left, right, ["scope"], "one", "other")
+    assert tuples(pairs, "one", "other", "edits") == sorted(expected)
 
 
 def test_connected_groups_follow_long_chains_and_keep_scopes_apart(spark):
@@ -113,10 +116,11 @@ def test_greedy_pairs_equal_a_walk_in_order(spark, sweep_limit):
 def test_median_is_exact(spark):
     chance = random.Random(9)
     scales = [0.0, 1.0, -1.0, 1e-300, 1e300, 1.0000001, -2.5]
-    histograms = {
-        key: {chance.choice(scales) * chance.choice([1, 1, chance.random()]): chance.randint(1, 4) for _ in range(key + 1)}
-        for key in range(40)
-    }
+
+    def draw() -> float:
+        return chance.choice(scales) * chance.choice([1, 1, chance.random()])
+
+    histograms = {key: {draw(): chance.randint(1, 4) for _ in range(key + 1)} for key in range(40)}
     rows = [(key, value, copies) for key, counts in histograms.items() for value, copies in counts.items()]
     expected = [
         (key, statistics.median(value for value, copies in counts.items() for _ in range(copies)))

@@ -71,7 +71,8 @@ def test_a_teacher_without_a_licence_is_reported_as_unmatched(plan):
 
 
 def test_the_percentage_gap_is_rounded_half_to_even(spark):
-    payroll = [pay(n, "1", None, 131, amount, fiscal_year=n) for n, amount in enumerate([100_125, 100_135, 99_875, 5, 5])]
+    paid = [100_125, 100_135, 99_875, 5, 5]
+    payroll = [pay(n, "1", None, 131, amount, fiscal_year=n) for n, amount in enumerate(paid)]
     ledger = [posting(n, 131, total, fiscal_year=n) for n, total in enumerate([100_000, 100_000, 100_000, 0])]
     rows = reconciliation.reconcile(frame(spark, schemas.PAYROLL, payroll), frame(spark, schemas.LEDGER, ledger))
     gaps = [gap for _, gap in tuples(rows.where("source = 'payroll'"), "fiscal_year", "percent_diff")]

@@ -50,20 +50,21 @@ def test_group_totals_are_joined_back_in_balanced_tasks(rows):
     assert _largest_task_share(attach(rows, ["key"], total="sum(id)")) < 0.1
 
 
-def test_gaps_are_filled_in_balanced_tasks(rows):
+@pytest.mark.parametrize("order", ["id", "xxhash64(id)"])
+def test_gaps_are_filled_in_balanced_tasks_however_ids_are_spaced(rows, order):
     gappy = derive(rows, value="IF(id % 1000 = 0, id, NULL)")
-    assert _largest_task_share(fill_gaps(gappy, ["key"], ["value"], "id", "shiftright(id, 8)")) < 0.1
+    assert _largest_task_share(fill_gaps(gappy, ["key"], ["value"], order, window_rows=1_000)) < 0.1
 
 
 def test_seats_without_a_student_are_weighed_in_balanced_tasks(rows):
-    times = ["t_scale", "clength_student", "clength_class", "start_student", "end_student", "attendance", "total_membership"]
+    times = ["t_scale", "clength_student", "clength_class", "start_student", "end_student"]
     seats = derive(
         rows,
         district_id="1L",
         school_year="2020",
         student_id="key",
         class_id="coalesce(key % 500, -1)",
-        **dict.fromkeys(times, "double(id % 7)"),
+        **dict.fromkeys([*times, "attendance", "total_membership"], "double(id % 7)"),
     )
     assert _largest_task_share(weigh_seats(seats)) < 0.1
 
@@ -72,6 +73,6 @@ def test_namesakes_are_not_paired_with_each_other(spark):
     people = 2_000
     licences = frame(spark, schemas.LICENCES, [licence(person, "JO", "DOE") for person in range(people)])
     roster = licences.selectExpr("district_id", "school_year", "person_id AS teacher_id")
-    staff = licences.selectExpr("district_id", "school_year AS fiscal_year", "person_id AS employee_id", "'DOE, JOE' AS name")
+    staff = derive(licences, fiscal_year="school_year", employee_id="person_id", name="'DOE, JOE'")
     hits = name_hits(roster, licences, staff)
     assert (hits.count(), best_hit_per_name(hits).count()) == (people, 1)

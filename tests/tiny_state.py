@@ -13,10 +13,10 @@ from decimal import Decimal
 
 def seat(row_id: int, student: int | None, class_id: int, teacher: int | None, **facts) -> dict:
     """A class row for a whole year."""
-    whole_year = {"t_scale": 1.0, "clength_student": 1.0, "clength_class": 1.0, "start_student": 0.0, "end_student": 1.0}
+    times = {"t_scale": 1.0, "clength_student": 1.0, "clength_class": 1.0, "start_student": 0.0, "end_student": 1.0}
     place = {"district_id": 1, "school_year": 2020, "school_number": "100", "grade_level": 5}
     ids = {"row_id": row_id, "student_id": student, "class_id": class_id, "teacher_id": teacher}
-    return {**ids, **place, **whole_year, "inex_class": 1, "inex_viz_class": 1, **facts}
+    return {**ids, **place, **times, "inex_class": 1, "inex_viz_class": 1, **facts}
 
 
 def pay(line_id: int, employee: str, name: str | None, code: int, amount: int, **facts) -> dict:
@@ -29,7 +29,8 @@ def posting(ledger_id: int, code: int | None, total: int | str, **facts) -> dict
     """A ledger posting for general instruction at the school."""
     account = {"u_fund": 10, "u_location": "100", "u_program": "0100", "u_function": 1000, "u_object": code}
     upload = {"batch_id": 1, "loaded_at": datetime.datetime(2020, 7, 1, tzinfo=datetime.UTC)}
-    return {"ledger_id": ledger_id, "district_id": 1, "fiscal_year": 2020, "total": Decimal(total), **account, **upload, **facts}
+    booking = {"ledger_id": ledger_id, "district_id": 1, "fiscal_year": 2020, "total": Decimal(total)}
+    return {**booking, **account, **upload, **facts}
 
 
 def licence(person: int, first: str, last: str, **facts) -> dict:
@@ -67,7 +68,10 @@ def tables() -> dict[str, list]:
             posting(4, 840, 5_000, u_program="9000", u_location="005"),
             posting(5, 610, 70, district_id=2),
         ],
-        "location_crosswalk": [(1, 1, "100", "Alder Elementary", "Elementary"), (2, 1, "5", "District Office", "District")],
+        "location_crosswalk": [
+            (1, 1, "100", "Alder Elementary", "Elementary"),
+            (2, 1, "5", "District Office", "District"),
+        ],
         "account_chart": [
             {"row_no": 1, "sheet": "program", "code": 100, "subcode": "F99"},
             {"row_no": 2, "sheet": "program", "code": 1200, "subcode": "U01"},
