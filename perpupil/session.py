@@ -28,6 +28,7 @@ JOB_SETTINGS = {
 SESSION_SETTINGS = {
     # One run generates several hundred classes, and many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -31,7 +31,7 @@ def program_periods(chart: DataFrame) -> DataFrame:
     """
     entries = program_entries(chart, "program", "program_update").where("sheet = 'program' OR start_year IS NOT NULL")
     changes = aggregate(
-        derive(entries, valid_from="IF(sheet = 'program', NULL, start_year)").repartition("u_program"),
+        derive(entries, valid_from="IF(sheet = 'program', NULL, start_year)"),
         ["u_program", "valid_from"],
         entry="max(struct(sheet = 'program_update' AS updated, row_no, description, subcode))",
     )

@@ -12,6 +12,8 @@ from tests.support import data_dir
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "4",
+    # Any join that loses its condition fails the test.
+    "spark.sql.crossJoin.enabled": "false",
     "spark.driver.memory": "6g",
     # The tests run many plans on few rows, for which the JVM's optimising compiler costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
