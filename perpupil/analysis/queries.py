@@ -14,37 +14,59 @@ _NEEDS = ["low_income", "special_ed", "ell_status"]
 
 
 def school_spending_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending per student at every school and year, from raw payroll, ledger and class files."""
+    """Spending per student at every school and year, from raw payroll, ledger and class files.
+
+    ``district_ratio`` compares the school with its district, and ``previous_per_student`` with its own year
+    before.
+    """
     return spending.per_school(_spending(spark, data_dir))
 
 
 def student_group_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending on low-income, special-education, English-learner and homeless students against the others."""
+    """Spending on low-income, special-education, English-learner and homeless students against the others.
+
+    One row per district, year and group, and statewide rows with a null district.
+    """
     return spending.per_student_group(_spending(spark, data_dir, *_NEEDS, "homeless"))
 
 
 def spending_and_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test proficiency across the state by band of spending per student."""
+    """Test proficiency across the state by band of spending per student.
+
+    One row per year, test and ``band``; band n is spending from n to n + 1 times 2,500.
+    """
     return spending.against_proficiency(_spending(spark, data_dir, *spending.TEST_LEVELS.values()))
 
 
 def course_cost_per_seat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a seat in each course costs, in each district and in the state."""
+    """What a seat in each course costs, in each district and in the state.
+
+    The cost is teacher pay and the categories that are spent in class.
+    """
     return spending.per_course(_spending(spark, data_dir, "core_code"))
 
 
 def student_spending_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of yearly spending per student, by district and statewide."""
+    """The spread of yearly spending per student, by district and statewide.
+
+    The percentiles are estimates, whose rank is off by at most 0.05%. Statewide rows have a null district.
+    """
     return spending.percentiles(_spending(spark, data_dir))
 
 
 def growth_on_spending_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How test growth varies with spending per student each year, allowing for student needs."""
+    """How test growth varies with spending per student each year, allowing for student needs.
+
+    One least-squares fit per year. ``b_spending`` is the growth that goes with 1,000 more per student.
+    """
     return spending.growth_model(_spending(spark, data_dir, *_NEEDS, "sgp_mean"))
 
 
 def distinct_people_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct students and teachers per school, district and state."""
+    """Estimated distinct students and teachers per school, district and state.
+
+    People who move count once at each ``scope``, so the levels do not add up.
+    """
     return counts.people_counts(Inputs(spark, data_dir)["class_file"])
 
 
@@ -54,12 +76,18 @@ def frequent_payees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every school and year in one of six groups with similar students."""
+    """Every school and year in one of six groups with similar students.
+
+    Spending is fairer to compare within a ``peer_group`` than across the state. The numbers have no order.
+    """
     return peers.peer_groups(peers.school_profiles(Inputs(spark, data_dir)["class_file"]))
 
 
 def subcode_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category suggested from its wording for every uncategorised purchase, and for those of the latest year."""
+    """A category suggested from its wording for every uncategorised purchase, and for those of the latest year.
+
+    ``label`` is the chart's category, if any; on the latest year it shows how often ``suggested`` is right.
+    """
     inputs = Inputs(spark, data_dir)
     return suggestions.suggest_subcodes(inputs["ledger"], inputs["account_chart"], new_folder(spark, "subcode-model"))
 

@@ -69,7 +69,7 @@ def remerge(seats: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rebuild each row's facts from the tables split from ``seats``, once per combination of versions.
 
     ``copies`` says how often a row comes out. Where a key has one version the row already holds it,
-    so only disputed keys are joined; as long as these are few, the class rows are not shuffled.
+    so only the disputed keys are joined, which are usually few enough for Spark to broadcast.
     """
     merged = seats
     for name, entity in ENTITIES.items():

@@ -17,7 +17,11 @@ from perpupil.sources.results import Results, Table
 
 
 def class_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the payroll stage's two tables, run the class job on them and return its seats with teacher pay."""
+    """Store the payroll stage's two tables, run the class job on them and return its seats with teacher pay.
+
+    One row per school-age seat. ``a_wgtc`` is its share of the teacher's instructional compensation, made up of
+    pay (``w_wgtc``) and benefits (``b_wgtc``); ``a_wgta`` shares the same by the students' time.
+    """
     inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
     payroll = PayrollPlan(inputs)
     handover = {tables.FLAGGED_PAYROLL: payroll.flagged, tables.TEACHER_PAY_PROFILE: lambda: payroll.profile}
@@ -29,19 +33,30 @@ def class_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classes_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store, by district, and return the extract in which analysts look for faulty classes."""
+    """Store, by district, and return the extract in which analysts look for faulty classes.
+
+    One row per seat, with its class's commonest title and grade, so that a misfiled student or class stands
+    out.
+    """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     results.publish({tables.CLASS_DASHBOARD: plan.dashboard}, plan.inputs.district_ids)
     return results.read(tables.CLASS_DASHBOARD)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every school-age seat's weight as a share of its class and of its student's year."""
+    """Every school-age seat's weight as a share of its class and of its student's year.
+
+    All money is shared by these. See :func:`perpupil.classes.weights.weigh_seats` for each column.
+    """
     return weigh_seats(_plan(spark, data_dir).seats).select(*SEAT_IDS, "teacher_id", *WEIGHTS)
 
 
 def class_entity_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the class file's student, course and school tables, and count their keys with conflicting facts."""
+    """Store the class file's student, course and school tables, and count their keys with conflicting facts.
+
+    One row per district and entity. A conflicting key is, say, a student with two different test scores for one
+    year.
+    """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     stored = {name: Table(f"entity_{name}") for name in entities.ENTITIES}
     split = entities.split_entities(plan.seats)
@@ -50,25 +65,38 @@ def class_entity_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_entity_remerge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class rows rebuilt from the entity tables, showing how conflicting facts multiply them."""
+    """Class rows rebuilt from the entity tables, showing how conflicting facts multiply them.
+
+    A row comes out once for each combination of versions of its facts; ``copies`` says how often.
+    """
     seats = _plan(spark, data_dir).seats
     return entities.remerge(seats, entities.split_entities(seats))
 
 
 def student_home_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seat with its student's main school of the year, and the levels of both schools."""
+    """Every seat with its student's main school of the year, and the levels of both schools.
+
+    The main school is the one at which the student has most seats, so a mover can be reported in one place.
+    """
     plan = _plan(spark, data_dir)
     placed = labels.with_home_school(plan.seats, plan.inputs["location_crosswalk"])
     return placed.select("row_id", *STUDENT_YEAR, "school_number", *labels.HOME_SCHOOL_COLUMNS)
 
 
 def class_and_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seat with the labels of its class, its student and their test results that dashboards filter on."""
+    """Every seat with the labels of its class, its student and their test results that dashboards filter on.
+
+    A class gets its commonest subject, course and school, and its proficiency if enough of it were tested. A
+    student gets a grade band and verdicts on proficiency, growth and college entrance.
+    """
     return labels.dashboard_labels(_plan(spark, data_dir).seats)
 
 
 def teacher_pay_after_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teachers' yearly pay, with none counted as instructional for the years on the exclusion list."""
+    """Teachers' yearly pay, with none counted as instructional for the years on the exclusion list.
+
+    Excluded teachers stand in the class file without really teaching those classes, as a counsellor may.
+    """
     return _plan(spark, data_dir).teacher_pay.select(*TEACHER_YEAR, "excluded", "teacher_name", *PAY_COLUMNS)
 
 
@@ -78,12 +106,18 @@ def payroll_final_incourse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teacher_pay_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the teacher pay shared among seats equals the instructional payroll."""
+    """Whether the teacher pay shared among seats equals the instructional payroll.
+
+    One row per district and payroll year. A gap is the pay of teachers whose seats all weigh nothing.
+    """
     return _plan(spark, data_dir).conservation
 
 
 def duplicate_class_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seats that stand more than once in the class file."""
+    """Seats that stand more than once in the class file.
+
+    Every copy draws a share of money, so their students would seem to cost more than they do.
+    """
     return reports.duplicate_seats(Inputs(spark, data_dir)["class_file"])
 
 

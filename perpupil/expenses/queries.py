@@ -21,7 +21,11 @@ _DESCRIPTIONS = list(lines.DESCRIPTIONS.values())
 
 
 def expense_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the final payroll, run the expense job on it and return the spending matrix from its CSV files."""
+    """Store the final payroll, run the expense job on it and return the spending matrix from its CSV files.
+
+    One row per district, year, location and category. Teacher pay is not in it, as that reaches students
+    through their classes.
+    """
     inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
     results.publish({tables.FINAL_PAYROLL: ClassPlan(inputs).final_payroll}, inputs.district_ids)
     jobs.EXPENSES.run(inputs, results)
@@ -29,20 +33,30 @@ def expense_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expense_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the statewide database's expense files and their reports; return the rows that went into them."""
+    """Write the statewide database's expense files and their reports; return the rows that went into them.
+
+    One row per transaction, with its category's labels. ``flag_alloc_ex`` marks money kept out of student
+    totals.
+    """
     plan = ExpensePlan(Inputs(spark, data_dir), detailed=True)
     Results.temporary(spark).publish(jobs.expense_export_outputs(plan), plan.inputs.district_ids)
     return plan.export.rows.select(*plan.export.fields)
 
 
 def compensation_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger with its pay postings replaced by payroll, counting once the refunds that stand in both."""
+    """The ledger with its pay postings replaced by payroll, counting once the refunds that stand in both.
+
+    ``ledger_id`` and ``line_id`` say where a row came from; a refund found on both sides has both.
+    """
     expenses = ExpensePlan(Inputs(spark, data_dir)).expenses
     return expenses.select(*EXPENSE_IDS, *ACCOUNT_CODES, "name", "description", "total", "incourse")
 
 
 def default_subcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expense with its account descriptions and the category that the state's chart gives it."""
+    """Every expense with its account descriptions and the category that the state's chart gives it.
+
+    ``default_aspect`` says whether the category came from the program, the object or the function.
+    """
     expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.DEFAULTS)
     return expenses.select(*EXPENSE_IDS, "total", *_DESCRIPTIONS, "subcode", "default_aspect")
 
@@ -54,13 +68,20 @@ def subcodes_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subcodes_by_role_and_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories after the rules on executives, principals, sites, transport, food and the activities fund."""
+    """Categories after the rules on executives, principals, sites, transport, food and the activities fund.
+
+    An executive's or principal's salary takes the benefits that are booked apart from it along.
+    """
     expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.ROLE_AND_PLACE)
     return expenses.select(*EXPENSE_IDS, "u_location", "total", "subcode")
 
 
 def subcodes_general_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories after general instruction has been sorted by function and by the kind of staff paid."""
+    """Categories after general instruction has been sorted by function and by the kind of staff paid.
+
+    Districts book cooks, caretakers and counsellors as general instruction; their salary objects give them
+    away.
+    """
     expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_SALARIES)
     return expenses.select(*EXPENSE_IDS, "u_function", "u_object", "total", "subcode")
 
@@ -72,13 +93,21 @@ def subcodes_general_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subcodes_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expense's category after all rules, before and after teacher pay is set apart."""
+    """Every expense's category after all rules, before and after teacher pay is set apart.
+
+    ``rule_subcode`` is what the rules gave, and null if none applied. ``subcode`` is P99 instead on
+    instructional pay.
+    """
     categorised = ExpensePlan(Inputs(spark, data_dir)).categorised
     return categorised.select(*EXPENSE_IDS, "u_fund", "u_location", "total", "rule_subcode", "subcode")
 
 
 def fund_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjustment rows from audited statements, for minor funds and debt service that the ledger largely misses."""
+    """Adjustment rows from audited statements, for minor funds and debt service that the ledger largely misses.
+
+    Without them, a district that leaves school meals out of its ledger would seem cheaper than one that does
+    not.
+    """
     return ExpensePlan(Inputs(spark, data_dir)).adjustments
 
 
@@ -89,13 +118,19 @@ def expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transport_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """General transport spending divided over five purposes by the district's filed shares."""
+    """General transport spending divided over five purposes by the district's filed shares.
+
+    The purposes, such as daily routes and field trips, serve different students.
+    """
     inputs = Inputs(spark, data_dir)
     return matrix.split_transport(ExpensePlan(inputs).categorised, inputs["district_filings"])
 
 
 def spending_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the matrix with a column per category; return it as one row per location and year, in arrays."""
+    """Store the matrix with a column per category; return it as one row per location and year, in arrays.
+
+    ``subcodes`` lists all of the district's categories, and ``totals`` has the amount for each, or 0.
+    """
     inputs = Inputs(spark, data_dir)
     spending = materialize(ExpensePlan(inputs).matrix, "matrix")
     Results.temporary(spark).publish({tables.WIDE_MATRIX: matrix.matrix_columns(spending)}, inputs.district_ids)
@@ -103,12 +138,19 @@ def spending_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capital_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly depreciation by location: the audited amount, placed where the capital was spent."""
+    """Yearly depreciation by location: the audited amount, placed where the capital was spent.
+
+    It takes the place of capital outlay in student totals. Where no figure was audited, ``basis`` says that it
+    is a straight-line estimate from the ``capital_base``.
+    """
     return ExpensePlan(Inputs(spark, data_dir)).depreciation
 
 
 def subcode_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much money the rules moved from each default category to each final one."""
+    """How much money the rules moved from each default category to each final one.
+
+    One row per district, year and pair of categories, unchanged ones included, so the totals are complete.
+    """
     return reports.subcode_transitions(ExpensePlan(Inputs(spark, data_dir)).categorised)
 
 
@@ -118,7 +160,10 @@ def new_locations_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations of expenses or classes that the location crosswalk does not describe."""
+    """Locations of expenses or classes that the location crosswalk does not describe.
+
+    The rules about sites cannot apply there until the crosswalk is completed.
+    """
     inputs = Inputs(spark, data_dir)
     return stack(
         reports.unmapped_locations(CategoryPlan(inputs).expenses, inputs["location_crosswalk"]),
@@ -148,18 +193,27 @@ def overhead_function_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Programs, objects and functions used only in a district's latest year, with the category they got."""
+    """Programs, objects and functions used only in a district's latest year, with the category they got.
+
+    ``total_rank`` orders them by money within the district and ``segment``, for looking at the largest first.
+    """
     expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.OVERRIDES)
     return reports.new_codes(expenses.withColumnRenamed("subcode", "rule_subcode"))
 
 
 def duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account codes that carry more than one description within a district."""
+    """Account codes that carry more than one description within a district.
+
+    The published database expects one description per code.
+    """
     plan = CategoryPlan(Inputs(spark, data_dir))
     described = lines.append_adjustments(plan.after(Step.PROGRAM), plan.missing_funds)
     return reports.duplicate_descriptions(described, plan.inputs["account_chart"])
 
 
 def uncategorised_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spending that no rule put in a category, by wording and account."""
+    """The spending that no rule put in a category, by wording and account.
+
+    It would count as miscellaneous; large rows call for an entry in the chart or a correction.
+    """
     return reports.uncategorised(ExpensePlan(Inputs(spark, data_dir)).uncategorised)

@@ -69,16 +69,11 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to all shuffle partitions before they fan out.
+    """Deal rows evenly to all cores before each of them turns into many.
 
     Adaptive execution sizes tasks by what they read, so it would pack such rows into too few.
     """
-    return rows.repartition(shuffle_partitions(rows))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def small_table(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -14,73 +14,118 @@ from perpupil.sources.results import Results
 
 
 def payroll_job_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the payroll job, trusting the licence ids in payroll, and return the flagged pay lines it stored."""
+    """Run the payroll job, trusting the licence ids in payroll, and return the flagged pay lines it stored.
+
+    One row per merged pay line. A line has at most one ``teacher_id``, so duplicate matches never multiply
+    money. ``incourse`` is 1 on a teacher's instructional pay and benefits.
+    """
     return _run_job(Inputs(spark, data_dir), Options(use_licence_ids=True))
 
 
 def payroll_job_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the payroll job, finding all teachers by name, and return the flagged pay lines it stored."""
+    """Run the payroll job, finding all teachers by name, and return the flagged pay lines it stored.
+
+    For payroll whose licence ids are missing or cannot be trusted. Lines that differ only in them are merged.
+    """
     return _run_job(Inputs(spark, data_dir), Options(use_licence_ids=False))
 
 
 def payroll_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay lines merged to account level, with split account codes and one name per employee."""
+    """Pay lines merged to account level, with split account codes and one name per employee.
+
+    Districts deliver a line per pay day; everything later works on one per employee, year, account and
+    description. The codes are null where the account number has an unknown layout.
+    """
     return cleaning.clean_payroll(Inputs(spark, data_dir)["payroll"])
 
 
 def teacher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen ways in which payroll may spell each rostered teacher's licensed names."""
+    """The thirteen ways in which payroll may spell each rostered teacher's licensed names.
+
+    One row per teacher, year, licensed name and ``variant`` for which the name has all the parts.
+    """
     inputs = Inputs(spark, data_dir)
     variants = matching.name_variants(matching.teacher_roster(inputs["class_file"]), inputs["licences"])
     return variants.select(*matching.TEACHER_YEAR, *matching.NAME_PARTS, "variant", "name_text")
 
 
 def teacher_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employees whose name is a teacher's, exactly or within one typing error."""
+    """The employees whose name is a teacher's, exactly or within one typing error.
+
+    One row per teacher, year and employee. ``match_pass`` is the variant that matched, plus 13 if it was one
+    edit off, so lower is surer.
+    """
     return _plan(spark, data_dir).matches
 
 
 def employee_teacher_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teachers that each employee may be in a year, from name matches and given licence ids."""
+    """The teachers that each employee may be in a year, from name matches and given licence ids.
+
+    ``match_pass`` is 0 for an id that payroll carries. An employee may have no link or several.
+    """
     return _plan(spark, data_dir).links
 
 
 def teacher_pay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rostered teacher's yearly pay and benefits by type, beside their licence facts."""
+    """Each rostered teacher's yearly pay and benefits by type, beside their licence facts.
+
+    ``total_instcomp`` is what the class stage shares among the teacher's students. Pay is null for a teacher
+    who was not found in payroll.
+    """
     return _plan(spark, data_dir).profile
 
 
 def teacher_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store, by district, and return the crosswalk between licence ids and employee numbers."""
+    """Store, by district, and return the crosswalk between licence ids and employee numbers.
+
+    It lets other work connect a district's payroll to the state's records without matching names again.
+    """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     results.publish({tables.TEACHER_ID_CROSSWALK: plan.crosswalk}, plan.inputs.district_ids)
     return results.read(tables.TEACHER_ID_CROSSWALK)
 
 
 def noninstructional_benefits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teachers' pay lines, with benefits reclassified where none of the year's pay was for teaching."""
+    """Teachers' pay lines, with benefits reclassified where none of the year's pay was for teaching.
+
+    A teacher who only coached that year should not bring benefits into classes. ``salary_share`` is the
+    instructional part of their pay.
+    """
     lines = pay.reclassify_benefits(_plan(spark, data_dir).flagged.where("teacher_id IS NOT NULL"))
     return lines.select("line_id", *pay.PAID_TEACHER_YEAR, "amount", "salary_share", "pay_type", "incourse")
 
 
 def payroll_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's pay and benefits in payroll against those in its ledger."""
+    """Each district's pay and benefits in payroll against those in its ledger.
+
+    Payroll takes the place of the ledger's compensation, so a large gap changes a district's spending. Two rows
+    per district, year and ``kind``, one for each ``source``.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.reconcile(inputs["payroll"], inputs["ledger"])
 
 
 def duplicate_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name matches that tie a teacher to several employees, or an employee to several teachers."""
+    """Name matches that tie a teacher to several employees, or an employee to several teachers.
+
+    One row per pair over all years, for a person to decide on and enter as a correction.
+    """
     return identities.duplicate_matches(_plan(spark, data_dir).matches)
 
 
 def unmatched_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rostered teachers who were not found in payroll, and whose students would get no teacher pay."""
+    """Rostered teachers who were not found in payroll, and whose students would get no teacher pay.
+
+    ``is_new`` marks those missing only in the latest year, whom nobody has looked for yet.
+    """
     return _plan(spark, data_dir).unmatched
 
 
 def payroll_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the payroll stage kept all money, agrees with itself and typed every teacher line."""
+    """Whether the payroll stage kept all money, agrees with itself and typed every teacher line.
+
+    One row per district and year, with the totals compared and ``passed``.
+    """
     plan = _plan(spark, data_dir)
     return reports.integrity_checks(plan.inputs["payroll"], plan.flagged, plan.profile)
 
@@ -91,7 +136,10 @@ def teacher_pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_pay_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions, objects and functions of teacher pay that are new in a district's latest year."""
+    """Descriptions, objects and functions of teacher pay that are new in a district's latest year.
+
+    Their pay type has not been looked at yet. ``aspect`` says which of the three is new, or their combination.
+    """
     return reports.new_pay_codes(_plan(spark, data_dir).flagged)
 
 
@@ -106,14 +154,20 @@ def instructional_pay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teacher_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teachers and employee numbers tied by any chain of matches, grouped so that each tangle is looked at once."""
+    """Teachers and employee numbers tied by any chain of matches, grouped so that each tangle is looked at once.
+
+    One row per tie. ``group_id`` is the group's lowest teacher id.
+    """
     plan = _plan(spark, data_dir)
     groups = identities.identity_groups(plan.matches, plan.staff)
     return groups.select(*identities.PAIR, "group_id", "teachers", "employees")
 
 
 def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All name matches, marking those that remain when each teacher and employee may be used once a year."""
+    """All name matches, marking those that remain when each teacher and employee may be used once a year.
+
+    The surest matches are ``accepted`` first, and a rejected match stands in nobody's way.
+    """
     return identities.one_to_one(materialize(_plan(spark, data_dir).matches, "matches"))
 
 

@@ -185,7 +185,7 @@ def run_jobs(
     """Run the named jobs in order, each for the districts in which it is due, and return those districts.
 
     So a stopped run resumes where it was, and redoing one job makes the later ones due again. ``redo``
-    runs the named jobs regardless, as is needed when the rules in this library have changed.
+    runs the named jobs regardless, as is needed when hooks or the rules in this library have changed.
     """
     if unknown := set(jobs) - JOBS.keys():
         raise InputError(f"Unknown jobs: {', '.join(sorted(unknown))}")

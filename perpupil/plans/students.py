@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -86,7 +86,7 @@ class StudentPlan(Plan):
 
     def allocate(self, **measures: str) -> DataFrame:
         """The seats with their amounts in measures of one's own, each an expression over ``rates``."""
-        prices = allocation.price_lists(self.rates, self.rulebook, **measures)
+        prices = self._price_lists(measures)
         return allocation.allocate(self.seats, prices, self.rulebook)
 
     @built_once
@@ -94,7 +94,7 @@ class StudentPlan(Plan):
         """The seats with their teacher pay and their spending totals."""
         prices, seats = concurrently(
             self.spark,
-            lambda: allocation.price_lists(self.rates, self.rulebook, **allocation.SPENDING_MEASURES),
+            lambda: self._price_lists(allocation.SPENDING_MEASURES),
             lambda: self.classes.with_teacher_pay(self.seats),
         )
         return allocation.seat_spending(allocation.allocate(seats, prices, self.rulebook))
@@ -111,7 +111,10 @@ class StudentPlan(Plan):
 
     @built_once
     def export(self) -> Export:
-        """The seats as the statewide database gets them. Its field list may name any column of the class rows."""
+        """The seats as the statewide database gets them.
+
+        Its field list may also name any column of the class rows, and any reporting category.
+        """
         fields = self.options.class_fields or [*_EXPORT_FIELDS, *self.rulebook.subcodes]
         totalled, facts, prices = concurrently(
             self.spark,
@@ -122,8 +125,16 @@ class StudentPlan(Plan):
         districts = self.inputs["districts"]
         rows = with_district_names(totalled.join(facts, "row_id", "left"), districts)
         keep = [column for column in rows.columns if column in {*fields, "lea_code"}]
-        wide = allocation.with_category_amounts(rows, prices, self.rulebook, keep)
-        return Export(wide, fields, with_district_names(self.seats, districts))
+
+        reported = [name for name in self.rulebook.reporting_names if name in fields and name not in keep]
+        if measures := allocation.reporting_measures(reported):
+            rows = allocation.allocate(rows, self._price_lists(measures), self.rulebook)
+        wide = allocation.with_category_amounts(rows, prices, self.rulebook, [*keep, *measures])
+        named = wide.toDF(*keep, *reported, *self.rulebook.subcodes)
+        return Export(named, fields, census=with_district_names(self.seats, districts))
+
+    def _price_lists(self, measures: Mapping[str, str]) -> DataFrame:
+        return allocation.price_lists(self.rates, self.rulebook, **measures)
 
     @built_once
     def _totalled(self) -> DataFrame:

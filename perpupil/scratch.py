@@ -66,6 +66,6 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return tempfile.gettempdir()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from perpupil import files
+
 # Tuning that the jobs ask for in any session. No result depends on it.
 JOB_SETTINGS = {
     # Hot keys are split by adaptive skew joins, even where that costs another shuffle.
@@ -34,9 +36,19 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Rows in a shuffle take some thirty times the room that they take in Parquet.
+STORED_BYTES_PER_PARTITION = 8 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Where the session remembers what this library chose, and for which tables.
+_SIZED_TO = "spark.perpupil.shuffle.sizedTo"
+_SIZED_FOR = "spark.perpupil.shuffle.sizedFor"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Master and sizing are left to ``spark-submit``."""
+    """Start a session, or join the running one. Master and executors are left to ``spark-submit``."""
     return SparkSession.builder.appName("perpupil").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -47,6 +59,22 @@ def apply_job_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def size_shuffles(spark: SparkSession, tables: Sequence[str]) -> None:
+    """Fit the number of shuffle partitions to the largest of these stored tables, unless the owner has set it.
+
+    Spark's default of 200 is far too many for one district and far too few for a large state.
+    """
+    paths = ",".join(tables)
+    set_by_owner = spark.conf.get(_SHUFFLE_PARTITIONS, None) not in (None, spark.conf.get(_SIZED_TO, None))
+    if set_by_owner or spark.conf.get(_SIZED_FOR, None) == paths:
+        return
+    largest = max((files.size(spark, path) for path in tables if files.exists(spark, path)), default=0)
+    needed = min(largest // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    partitions = str(max(needed, spark.sparkContext.defaultParallelism))
+    for key, value in {_SHUFFLE_PARTITIONS: partitions, _SIZED_TO: partitions, _SIZED_FOR: paths}.items():
+        spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail overlaps with another's start.
 

@@ -5,11 +5,15 @@ Every district has oddities that no statewide rule should know about. A row of t
 values in ``where_equal``, put the values in ``set_values``. Values are written as text and may be
 null. All corrections of a point see the uncorrected row; where several set the same column, the
 highest ``row_no`` wins.
+
+A fix that needs more than equality, such as a pattern or a range, can be given as a hook: a function
+from DataFrame to DataFrame that is applied at a point after the table's corrections.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -52,6 +56,8 @@ POINTS = {
 
 MAX_SHAPES = 1_000
 
+Hook = Callable[[DataFrame], DataFrame]
+
 
 class Corrections:
     """Applies a corrections table. Without one, and at points that it does not use, rows pass untouched.
@@ -60,7 +66,10 @@ class Corrections:
     many there are. Only the distinct combinations of column names are fetched, and checked at once.
     """
 
-    def __init__(self, table: DataFrame | None = None) -> None:
+    def __init__(self, table: DataFrame | None = None, hooks: Mapping[str, Hook] | None = None) -> None:
+        self._hooks = hooks or {}
+        if unknown := self._hooks.keys() - POINTS.keys():
+            raise InputError(f"Unknown correction points: {', '.join(sorted(unknown))}")
         # Per point, the columns that are set by the corrections that test a combination of columns.
         self._shapes: dict[str, dict[tuple[str, ...], set[str]]] = {}
         if table is None:
@@ -72,9 +81,12 @@ class Corrections:
             self._shapes.setdefault(point, {}).setdefault(tuple(tested), set()).add(target)
 
     def apply(self, point: str, rows: DataFrame) -> DataFrame:
-        """Correct ``rows``. None is added or lost, and the columns stay as they are."""
-        if point not in self._shapes:
-            return rows
+        """Correct ``rows``. The table's corrections add and lose none, and leave the columns as they are."""
+        if point in self._shapes:
+            rows = self._apply_table(point, rows)
+        return self._hooks[point](rows) if point in self._hooks else rows
+
+    def _apply_table(self, point: str, rows: DataFrame) -> DataFrame:
         types = dict(rows.dtypes)
         proposals = defaultdict(list)
         for index, (tested, targets) in enumerate(self._shapes[point].items()):

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from perpupil.errors import InputError
 from perpupil.functions.text import literal
-from perpupil.operators.groups import aggregate, lookup, shuffle_partitions, small_table, stack
+from perpupil.operators.groups import aggregate, lookup, small_table, stack
 from perpupil.scratch import materialize
 
 ROWS_PER_EXPORT_FILE = 100_000
@@ -81,7 +81,7 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
     text holds. Spark's CSV writer cannot be kept from quoting, so lines are written as plain text.
     A large district is spread over as many files as it needs, each starting with the header.
     """
-    tasks = shuffle_partitions(export.rows)
+    tasks = int(export.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     census = export.census.selectExpr("lower(lea_code) AS district")
     files_needed = f"least(ceil(count(*) / {rows_per_file}), {tasks})"
     sizes = materialize(aggregate(census, ["district"], files=files_needed), "export-sizes")

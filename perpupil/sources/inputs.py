@@ -14,9 +14,10 @@ from perpupil import files
 from perpupil.errors import InputError
 from perpupil.functions.text import one_of
 from perpupil.operators.groups import small_table
-from perpupil.session import apply_job_settings, concurrently
+from perpupil.session import apply_job_settings, concurrently, size_shuffles
 from perpupil.sources import schemas
-from perpupil.sources.corrections import Corrections
+from perpupil.sources.corrections import Corrections, Hook
+from perpupil.sources.delimited import csv_reader
 
 MAX_DISTRICTS = 100_000
 
@@ -29,19 +30,23 @@ class Inputs:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
     ``inputs["payroll"]`` reads a table with its declared schema, limited to the selected districts.
+    A hand-kept table may instead be ``<table>.csv``, with a header and its columns in the declared order.
 
     Attributes:
         selected: the ids of the districts to work on; ``None`` for all in the master list.
         supplied: tables given as DataFrames, which take the place of those in the folder.
+        hooks: by correction point, a function for the fixes that the corrections table cannot express.
     """
 
     spark: SparkSession
     folder: str
     selected: tuple[int, ...] | None = None
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
+    hooks: Mapping[str, Hook] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         apply_job_settings(self.spark)
+        size_shuffles(self.spark, [self.path(table) for table in schemas.LARGEST_TABLES])
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._read(table)
@@ -57,7 +62,8 @@ class Inputs:
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
+        parquet, csv = f"{self.folder}/{table}.parquet", f"{self.folder}/{table}.csv"
+        return csv if table in schemas.HAND_KEPT_TABLES and not files.exists(self.spark, parquet) else parquet
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the selected districts."""
@@ -89,7 +95,7 @@ class Inputs:
     @cached_property
     def corrections(self) -> Corrections:
         """The selected districts' own corrections, if any were delivered."""
-        return Corrections(self["district_corrections"] if self.has("district_corrections") else None)
+        return Corrections(self["district_corrections"] if self.has("district_corrections") else None, self.hooks)
 
     def validate(self, tables: Iterable[str] = tuple(schemas.TABLES)) -> None:
         """Refuse missing tables and columns, which a declared schema would silently read as null."""
@@ -110,11 +116,16 @@ class Inputs:
     def _problem(self, table: str) -> str | None:
         if not self.has(table):
             return None if table in schemas.OPTIONAL_TABLES else f"table {table} is missing"
-        delivered = self.supplied[table] if table in self.supplied else self.spark.read.parquet(self.path(table))
-        present = {*delivered.columns, *schemas.OPTIONAL_COLUMNS.get(table, ())}
+        present = {*self._delivered_columns(table), *schemas.OPTIONAL_COLUMNS.get(table, ())}
         missing = [name for name in StructType.fromDDL(schemas.TABLES[table]).names if name not in present]
         return f"table {table} lacks {', '.join(missing)}" if missing else None
 
+    def _delivered_columns(self, table: str) -> list[str]:
+        if table in self.supplied:
+            return self.supplied[table].columns
+        path = self.path(table)
+        return self.spark.read.load(path, format=path.rpartition(".")[2], header=True).columns
+
     @cached_property
     def _master_list(self) -> dict[str, int]:
         listed = self._read("districts").select("district_code", "district_id")
@@ -123,14 +134,17 @@ class Inputs:
     def _read(self, table: str) -> DataFrame:
         if table in self.supplied:
             return self.supplied[table]
-        if not self.has(table):
+        path, schema = self.path(table), schemas.TABLES[table]
+        if not files.exists(self.spark, path):
             if table not in schemas.OPTIONAL_TABLES:
                 raise InputError(f"table {table} is missing")
-            return self.spark.createDataFrame([], schemas.TABLES[table]).limit(0)
-        rows = self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
-        if table in schemas.MAPPING_SHEETS and files.size(self.spark, self.path(table)) <= SMALL_SHEET_BYTES:
-            return rows.coalesce(1)
-        return rows
+            return self.spark.createDataFrame([], schema).limit(0)
+        if path.endswith(".csv"):
+            rows = csv_reader(self.spark, schema).load(path)
+        else:
+            rows = self.spark.read.schema(schema).parquet(path)
+        is_small_sheet = table in schemas.MAPPING_SHEETS and files.size(self.spark, path) <= SMALL_SHEET_BYTES
+        return rows.coalesce(1) if is_small_sheet else rows
 
 
 def districts_of(rows: DataFrame) -> list[int]:

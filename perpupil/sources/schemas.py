@@ -98,5 +98,10 @@ TABLES = REQUIRED_TABLES | OPTIONAL_TABLES
 # Columns that a delivery may leave out; they read as null.
 OPTIONAL_COLUMNS = {"payroll": {"licence_id"}, "district_filings": {"debt"}}
 
-# The hand-kept sheets that are resolved to one entry per code before they are joined.
+LARGEST_TABLES = ["class_file", "payroll", "ledger"]
+
+# Tables that people keep in spreadsheets, and may therefore deliver as CSV.
+HAND_KEPT_TABLES = {"districts", "teacher_exclusions", "account_chart", "location_crosswalk"}
+
+# Those of them that are resolved to one entry per code before they are joined.
 MAPPING_SHEETS = {"account_chart", "location_crosswalk"}

@@ -1,7 +1,8 @@
 """Catching postings that a district uploads twice, however far apart.
 
 That takes a memory of every posting, too much for a stream's state. So each posting leaves a short
-sighting in a table, and each batch is compared with the earlier sightings of its own districts.
+sighting in a table. A repeat has the district and fiscal year of its original, so each batch is
+compared only with the earlier sightings of its own districts and years.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from perpupil.expenses.swap import TRANSACTION
+from perpupil.functions.text import literal, one_of
 from perpupil.operators.groups import aggregate, derive, lookup, stack
 from perpupil.sources.inputs import districts_of
 from perpupil.sources.results import Results, Table
@@ -25,7 +27,7 @@ _FINGERPRINT = f"unhex(sha2(to_json(struct({', '.join(TRANSACTION)}, posting_dat
 def start_repeat_watch(postings: DataFrame, results: Results, every: str | None = None) -> StreamingQuery:
     """Keep a table of the postings that repeat an earlier one, each with the id of that original."""
     sightings = postings.selectExpr(
-        f"{_FINGERPRINT} AS fingerprint", "district_id", "ledger_id", "batch_id", "loaded_at", "total"
+        f"{_FINGERPRINT} AS fingerprint", "district_id", "fiscal_year", "ledger_id", "batch_id", "loaded_at", "total"
     )
     writer = sightings.writeStream.foreachBatch(lambda batch, number: absorb(batch, number, results))
     return start(writer, results, REPEATED_POSTINGS.name, every)
@@ -38,11 +40,15 @@ def absorb(sightings: DataFrame, number: int, results: Results) -> None:
     replayed after a failure is stored twice, which changes no result.
     """
     folder = f"{results.folder}/{SIGHTINGS}"
-    sightings.sortWithinPartitions("district_id").write.mode("append").parquet(f"{folder}/arrival={number}")
+    arranged = sightings.sortWithinPartitions("fiscal_year", "district_id")
+    arranged.write.parquet(f"{folder}/arrival={number}", mode="append", partitionBy="fiscal_year")
     seen = results.spark.read.schema(f"{sightings.schema.toDDL()}, arrival BIGINT").parquet(folder)
-    fresh = seen.where(seen.arrival == number)
-    earlier = seen.where((seen.arrival < number) & seen.district_id.isin(districts_of(fresh)))
-    touched = stack(fresh, lookup(earlier, fresh.select("fingerprint").distinct(), ["fingerprint"], "left_semi"))
+    touched = fresh = seen.where(f"arrival = {number}")
+    if number > 0:
+        first_year, last_year = fresh.selectExpr("min(fiscal_year)", "max(fiscal_year)").first()
+        years = f"fiscal_year BETWEEN {literal(first_year)} AND {literal(last_year)}"
+        earlier = seen.where(f"arrival < {number} AND {years}").where(one_of("district_id", districts_of(fresh)))
+        touched = stack(fresh, lookup(earlier, fresh.select("fingerprint").distinct(), ["fingerprint"], "left_semi"))
     upsert(_repeats(touched), results, REPEATED_POSTINGS, ["ledger_id"])
 
 

@@ -115,17 +115,26 @@ def category_prices(rates: DataFrame, rulebook: RuleBook) -> DataFrame:
 
 
 def with_category_amounts(seats: DataFrame, prices: DataFrame, rulebook: RuleBook, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of each seat, and its amount in every category in a column named by the subcode."""
-    amounts = (rulebook.category_cost(code, f"prices[{position}]") for position, code in enumerate(rulebook.subcodes))
-    return seats.join(prices, SCHOOL_YEAR, "left").selectExpr(*keep, *amounts).toDF(*keep, *rulebook.subcodes)
+    """The ``keep`` columns of each seat, followed by its amount in every category, in subcode order."""
+    amounts = [
+        rulebook.category_cost(subcode, f"prices[{position}]") + f" AS category_{position}"
+        for position, subcode in enumerate(rulebook.subcodes)
+    ]
+    return seats.join(prices, SCHOOL_YEAR, "left").selectExpr(*keep, *amounts)
 
 
-def parent_categories(seats: DataFrame, rates: DataFrame, rulebook: RuleBook, names: Sequence[str]) -> DataFrame:
-    """Each student's yearly ``amount`` in every reporting category of ``names``, 0 where they got nothing.
+def reporting_measures(names: Sequence[str]) -> dict[str, str]:
+    """A measure for each of these reporting categories, in order. Their own names need not be valid in SQL."""
+    return {f"reporting_{index}": f"IF(tc_name = {literal(name)}, rate, 0)" for index, name in enumerate(names)}
+
+
+def parent_categories(rates: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
+    """Each student's yearly ``amount`` in every reporting category, 0 where they got nothing.
 
     The categories are summed side by side, so one row per student is shuffled.
     """
-    parents = {f"parent_{index}": f"sum(IF(tc_name = {literal(name)}, rate, 0))" for index, name in enumerate(names)}
+    names = rulebook.reporting_names
+    parents = {parent: f"sum({measure})" for parent, measure in reporting_measures(names).items()}
     prices = materialize(aggregate(rates, SCHOOL_RULE, pools="count(*)", **parents), "prices")
     sums = ", ".join(f"coalesce(sum(weight * {parent}), 0D)" for parent in parents)
     priced = rulebook.claims(seats).join(prices, SCHOOL_RULE, "left")

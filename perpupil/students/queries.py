@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpupil.classes.weights import SCHOOL_YEAR, STUDENT_YEAR
 from perpupil.expenses import codebook as codes
-from perpupil.expenses.matrix import MAX_CATEGORIES
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS
-from perpupil.operators.groups import derive, small_table
+from perpupil.operators.groups import derive
 from perpupil.plans import jobs, tables
 from perpupil.plans.students import StudentPlan
 from perpupil.plans.summaries import run_summary
@@ -19,7 +18,10 @@ from perpupil.students import allocation, assessments, checks, services
 
 
 def statewide_spending_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four jobs in two sittings, the second resuming after the class job; summarise what they stored."""
+    """Run all four jobs in two sittings, the second resuming after the class job; summarise what they stored.
+
+    One row per district and year, with the money that went in and what the seats got.
+    """
     first_sitting = Results.temporary(spark)
     jobs.run_jobs(Inputs(spark, data_dir), first_sitting, jobs=["payroll", "classes"])
     second_sitting = Results(spark, first_sitting.folder)
@@ -28,7 +30,12 @@ def statewide_spending_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the class rows and the matrix, run the student job on them and return the spending on every seat."""
+    """Store the class rows and the matrix, run the student job on them and return the spending on every seat.
+
+    ``total_expense_c`` is the seat's teacher pay and reported categories, and ``all_cd`` the same with capital
+    outlay in place of depreciation. ``total_expense_s`` is the student's total for the year; ``teacher_pay_c``
+    and ``total_wgt`` are the class's.
+    """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     handover = {
         tables.CLASS_ROWS: lambda: plan.classes.class_rows,
@@ -40,14 +47,20 @@ def student_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the statewide database's class files; return control totals per category, read back from them."""
+    """Write the statewide database's class files; return control totals per category, read back from them.
+
+    The files have a line per seat and a column for every category, the same in all districts.
+    """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     results.publish({tables.CLASS_EXPORT: plan.export}, plan.inputs.district_ids)
     return checks.control_totals(results.read(tables.CLASS_EXPORT), plan.rulebook.subcodes)
 
 
 def student_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every class row with its student's bus eligibility, meal count and course mark."""
+    """Every class row with its student's bus eligibility, meal count and course mark.
+
+    Some categories' rules test these. Repeats in their files never multiply a class row.
+    """
     inputs = Inputs(spark, data_dir)
     served = services.with_services(inputs["class_file"], inputs["student_services"], inputs["course_grades"])
     return served.select("row_id", *STUDENT_YEAR, *services.SERVICE_COLUMNS)
@@ -61,13 +74,19 @@ def student_weight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_money_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seat's share of the money booked at its school: in all, in meals and in supplies."""
+    """Every seat's share of the money booked at its school: in all, in meals and in supplies.
+
+    Money for which the school has no qualifying seat stays unallocated; it does not pass to the district.
+    """
     shares = _shares("school", school_amount=None, school_meals=codes.MEALS, school_supplies=codes.SUPPLIES)
     return _plan(spark, data_dir).allocate(**shares).select("row_id", *SCHOOL_YEAR, "student_id", *shares)
 
 
 def district_money_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seat's share of the money booked outside schools: in all, in transport and in special education."""
+    """Every seat's share of the money booked outside schools: in all, in transport and in special education.
+
+    It is shared among the qualifying seats of the whole district.
+    """
     shares = _shares(
         "district", district_amount=None, district_transport=codes.TRANSPORT, district_special_ed=codes.SPECIAL_ED
     )
@@ -75,12 +94,13 @@ def district_money_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_parent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every student's yearly spending in the broad reporting categories in which districts can be compared."""
+    """Every student's yearly spending in the broad reporting categories in which districts can be compared.
+
+    One row per student, year and reporting category, with 0 where they got nothing. Teacher pay is not
+    included.
+    """
     plan = _plan(spark, data_dir)
-    rates = plan.rates
-    parents = plan.inputs["spending_categories"].select("tc_name").dropna().distinct()
-    names = [row.tc_name for row in small_table(parents, MAX_CATEGORIES, "reporting categories")]
-    return allocation.parent_categories(plan.seats, rates, plan.rulebook, names)
+    return allocation.parent_categories(plan.rates, plan.seats, plan.rulebook)
 
 
 def proficiency_and_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +111,11 @@ def proficiency_and_growth_labels(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def spread_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seat with all of its student's test results of the year."""
+    """Every seat with all of its student's test results of the year.
+
+    Results are delivered only on the rows of their subject; a dashboard filtered to another class would lose
+    them.
+    """
     return assessments.spread_results(assessments.label_results(_plan(spark, data_dir).classes.seats))
 
 
@@ -101,7 +125,10 @@ def demographic_recodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories that have money but no rule for sharing it, and rules without money."""
+    """Categories that have money but no rule for sharing it, and rules without money.
+
+    Money without a rule reaches no student. Only the years in which the district has seats count.
+    """
     plan = _plan(spark, data_dir)
     return checks.rule_coverage(plan.expenses.matrix, plan.classes.seats, plan.rulebook)
 
@@ -113,13 +140,19 @@ def explainer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unallocated_money_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """School and district money that reached no student."""
+    """School and district money that reached no student.
+
+    One row per pool that has a rule which no seat with any weight meets, such as bus money without riders.
+    """
     plan = _plan(spark, data_dir)
     return checks.unallocated_money(plan.pools, plan.weights, plan.rulebook)
 
 
 def category_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest, mean and median amount per student by school and category, to spot money piling on a few."""
+    """The largest, mean and median amount per student by school and category, to spot money piling on a few.
+
+    All of the school's students count, those without a share as 0. The median is exact.
+    """
     plan = _plan(spark, data_dir)
     spread, pools = concurrently(spark, lambda: checks.weight_spread(plan.student_weights), lambda: plan.pools)
     return checks.category_spread(spread, pools)

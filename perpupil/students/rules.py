@@ -40,16 +40,23 @@ class Rule(NamedTuple):
 
 
 class RuleBook:
-    """The distinct rules of a category table, numbered from 0, as SQL expressions over seats."""
+    """The distinct rules of a category table, numbered from 0, as SQL expressions over seats.
+
+    Attributes:
+        subcodes: all categories, in order.
+        ruled_subcodes: those that have a rule, whether or not any seat can meet it.
+        reporting_names: the broad reporting categories that they are rolled up to.
+    """
 
     def __init__(self, categories: DataFrame) -> None:
         """Rules may test the columns of the class file and the services; any other test fails."""
         class_columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schemas.CLASS_FILE)}
         fields = {**class_columns, **SERVICE_COLUMNS}
-        listed = small_table(categories.select("subcode", "weight_by", "weight_rule"), MAX_CATEGORIES, "categories")
+        listed = small_table(categories.drop("explainer"), MAX_CATEGORIES, "categories")
         usable = {row.subcode: _rule(row, fields) for row in listed if row.weight_rule and row.weight_by in WEIGHTS}
         self._rules = sorted(set(usable.values()))
         self.subcodes = sorted(row.subcode for row in listed)
+        self.reporting_names = sorted({row.tc_name for row in listed} - {None})
         self.ruled_subcodes = sorted(row.subcode for row in listed if row.weight_rule)
         self._numbers = {subcode: self._rules.index(rule) for subcode, rule in usable.items()}
 

@@ -6,6 +6,7 @@ import pytest
 
 from perpupil.analysis.corrections import correction_impact
 from perpupil.errors import InputError
+from perpupil.operators.groups import derive
 from perpupil.plans.expenses import ExpensePlan
 from perpupil.sources import schemas
 from perpupil.sources.corrections import POINTS, Corrections
@@ -51,6 +52,16 @@ def test_a_correction_that_cannot_apply_is_refused(spark, point, tested, target)
         _corrections(spark, (1, point, {tested: "1"}, {target: "1"}))
 
 
+def test_a_hook_is_applied_at_its_point_after_the_table(spark):
+    table = frame(spark, schemas.DISTRICT_CORRECTIONS, [(1, 1, "ledger_account", {}, {"u_location": "yard"})])
+    corrections = Corrections(table, {"ledger_account": lambda rows: derive(rows, u_location="upper(u_location)")})
+    rows = frame(spark, ROWS, [(1, 1, 610, "a")])
+    assert tuples(corrections.apply("ledger_account", rows), "u_location") == [("YARD",)]
+    assert corrections.apply("payroll_account", rows) is rows
+    with pytest.raises(InputError, match="nowhere"):
+        Corrections(hooks={"nowhere": lambda rows: rows})
+
+
 def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_path):
     state = tiny_state.tables()
     state["payroll"].append(tiny_state.pay(5, "03", "A. L.", 131, 4_000))

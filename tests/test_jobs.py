@@ -68,6 +68,14 @@ def test_exports_lie_under_lower_case_district_codes_with_the_same_header(finish
     assert header.endswith("|D50|F99|L99|U01|Y99") and line.endswith("|0.0|0.0|70.0|0.0|0.0")
 
 
+def test_a_district_that_delivered_nothing_finishes_with_empty_tables(spark, tmp_path, capsys):
+    folder = write_inputs(tmp_path / "in", districts=tiny_state.tables()["districts"])
+    main(["run", folder, str(tmp_path / "out"), "--district=BBBB"])
+    main(["check", str(tmp_path / "out")])
+    assert capsys.readouterr().out.endswith("students: done for 1 districts\nAll checks passed.\n")
+    assert tuples(run_summary(Results(spark, str(tmp_path / "out")))) == []
+
+
 def test_a_finished_run_is_not_repeated(inputs, finished):
     assert jobs.run_jobs(inputs, finished) == {}
 
@@ -89,7 +97,7 @@ def test_a_late_upload_redoes_one_district_and_makes_its_student_job_due(inputs,
     state = tiny_state.tables()
     state["ledger"] += [tiny_state.posting(6, 610, 30, district_id=2), tiny_state.posting(7, 610, 1_000_000)]
     folder = write_inputs(tmp_path / "later", **state)
-    (tmp_path / "fields.csv").write_text("field\nlea_code\nschool_number\nhome_school\nwgt\nL99\n")
+    (tmp_path / "fields.csv").write_text("field\nlea_code\nschool_number\nhome_school\nwgt\nL99\nSupplies\n")
 
     main(["matrix", folder, copy.folder, "--district", "BBBB"])
     supplies = copy.read(tables.SPENDING_MATRIX).where("subcode = 'L99'")
@@ -100,7 +108,7 @@ def test_a_late_upload_redoes_one_district_and_makes_its_student_job_due(inputs,
     assert capsys.readouterr().out == "students: done for 1 districts\n"
     assert tuples(run_summary(copy), "district_id", "total_expense") == [(1, 83_500), (2, 100)]
     (export,) = Path(copy.current_folders(tables.CLASS_EXPORT)[2]).glob("*/*.txt")
-    assert export.read_text() == "lea_code|school_number|home_school|wgt|L99\nBBBB|100|100|1.0|100.0\n"
+    assert export.read_text() == "lea_code|school_number|home_school|wgt|L99|Supplies\nBBBB|100|100|1.0|100.0|100.0\n"
 
 
 def test_depreciation_takes_the_place_of_capital_outlay(inputs, copy, capsys):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from perpupil import session
 from perpupil.errors import InputError
 from perpupil.scratch import materialize, scratch_scope
 from perpupil.session import concurrently
@@ -139,6 +140,26 @@ def test_validation_names_what_is_missing_and_allows_what_is_optional(spark, tmp
         Inputs(spark, str(tmp_path / "elsewhere")).validate()
 
 
+def test_a_hand_kept_table_may_be_csv_and_keeps_its_leading_zeros(spark, tmp_path):
+    sheet, inputs = tmp_path / "location_crosswalk.csv", Inputs(spark, str(tmp_path))
+    sheet.write_text('row_no,district_id,location_code,school,school_level\n1,2,007,"Oak, Upper",\n')
+    inputs.validate(["location_crosswalk"])
+    assert tuples(inputs["location_crosswalk"]) == [(1, 2, "007", "Oak, Upper", None)]
+    sheet.write_text("row_no,district_id,location_code,school\n")
+    with pytest.raises(InputError, match="lacks school_level"):
+        inputs.validate(["location_crosswalk"])
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_owner_has_sized_them(spark, tmp_path, monkeypatch):
+    setting, folder = "spark.sql.shuffle.partitions", write_inputs(tmp_path)
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 1)
+    sized, unsized = spark.newSession(), spark.newSession()
+    sized.conf.set(setting, 3)
+    unsized.conf.unset(setting)
+    partitions = [int(Inputs(each, folder).spark.conf.get(setting)) for each in (sized, unsized)]
+    assert partitions == [3, (tmp_path / "class_file.parquet").stat().st_size]
+
+
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert _folder_of(materialize(spark.range(3), "numbers")).is_relative_to(shared.removeprefix("file:"))
