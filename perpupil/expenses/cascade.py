@@ -60,6 +60,12 @@ class Cascade:
     crosswalk: DataFrame
     corrections: Corrections = field(default_factory=Corrections)
 
+    def prepare(self, through: Step = Step.OVERRIDES) -> list[DataFrame]:
+        """Work out now, rather than on first use, the stored tables that the steps up to this one look up."""
+        if through >= Step.ROLE_AND_PLACE:
+            return [self._own_programs, self._roles]
+        return [self._own_programs] if through >= Step.PROGRAM else []
+
     def categorise(self, expenses: DataFrame, through: Step = Step.OVERRIDES) -> DataFrame:
         """Add the ``subcode`` that each expense has after a step, and the descriptions of its account and site."""
         steps = {

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from perpupil.functions.accounts import ACCOUNT_CODES, IS_PURCHASE
 from perpupil.operators.groups import lookup, stack
+from perpupil.scratch import materialize
 
 EXPENSE_IDS = ["ledger_id", "line_id", "district_id", "fiscal_year"]
 TRANSACTION = ["district_id", "fiscal_year", *ACCOUNT_CODES, "name", "description", "total"]
@@ -32,7 +33,7 @@ def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
     refunds = lines.where(IS_PURCHASE)
     district_object = ["district_id", "u_object"]
     refund_objects = refunds.select(*district_object).distinct()
-    candidates = lookup(purchases, refund_objects, district_object, "left_semi")
+    candidates = materialize(lookup(purchases, refund_objects, district_object, "left_semi"), "possible-refunds")
     return stack(
         lookup(purchases, refund_objects, district_object, "left_anti"),
         lookup(candidates, refunds, TRANSACTION),

@@ -44,6 +44,11 @@ class ClassPlan(Plan):
         """The teachers' pay profile after exclusions."""
         return teacher_pay.exclude_teachers(self.payroll.profile, self.inputs["teacher_exclusions"])
 
+    @built_once
+    def pay_lines(self) -> DataFrame:
+        """The same lines as ``final_payroll``, ready sooner since they need not have their teachers and flags."""
+        return self.payroll.cleaned
+
     @built_once
     def final_payroll(self) -> DataFrame:
         """The payroll as the expense stage gets it."""

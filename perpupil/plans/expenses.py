@@ -13,6 +13,7 @@ from perpupil.plans.classes import ClassPlan
 from perpupil.plans.payroll import PayrollPlan
 from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
+from perpupil.session import concurrently
 from perpupil.sources.delimited import Export
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.mappings import with_district_names
@@ -29,11 +30,15 @@ class CategoryPlan(Plan):
         """The ledger with corrected accounts."""
         return self.correct("ledger_account", self.inputs["ledger"])
 
+    @built_once
+    def pay_lines(self) -> DataFrame:
+        """The cleaned pay lines, from which the rules learn people's roles."""
+        return PayrollPlan(self.inputs, self.options).cleaned
+
     @built_once
     def payroll(self) -> DataFrame:
-        """The cleaned pay lines, of which it is not known whether they are instructional."""
-        cleaned = PayrollPlan(self.inputs, self.options).cleaned
-        return derive(cleaned, total="amount", incourse="CAST(NULL AS INT)")
+        """The pay lines as expenses, of which it is not known whether they are instructional."""
+        return derive(self.pay_lines, total="amount", incourse="CAST(NULL AS INT)")
 
     @built_once
     def expenses(self) -> DataFrame:
@@ -41,8 +46,9 @@ class CategoryPlan(Plan):
         return swap.swap_compensation(self.ledger, self.payroll)
 
     def after(self, step: Step) -> DataFrame:
-        """The expenses with their category after a step of the cascade."""
-        return self._cascade.categorise(self.expenses, through=step)
+        """The expenses with their category after a step of the cascade, which gets ready while they do."""
+        expenses, _ = concurrently(self.spark, lambda: self.expenses, lambda: self._cascade.prepare(through=step))
+        return self._cascade.categorise(expenses, through=step)
 
     @built_once
     def missing_funds(self) -> DataFrame:
@@ -52,7 +58,7 @@ class CategoryPlan(Plan):
     @built_once
     def _cascade(self) -> Cascade:
         chart, crosswalk = self.inputs["account_chart"], self.inputs["location_crosswalk"]
-        return Cascade(swap.ledger_purchases(self.ledger), self.payroll, chart, crosswalk, self.inputs.corrections)
+        return Cascade(swap.ledger_purchases(self.ledger), self.pay_lines, chart, crosswalk, self.inputs.corrections)
 
 
 class ExpensePlan(CategoryPlan):
@@ -73,6 +79,11 @@ class ExpensePlan(CategoryPlan):
         self.classes = classes or ClassPlan(inputs, options)
         self.detailed = detailed
 
+    @built_once
+    def pay_lines(self) -> DataFrame:
+        """The class stage's pay lines, which are ready before their teachers have been found."""
+        return self.classes.pay_lines
+
     @built_once
     def payroll(self) -> DataFrame:
         """The pay lines with their final ``incourse`` flag."""

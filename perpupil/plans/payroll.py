@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from perpupil.operators.groups import derive, mark
+from perpupil.operators.groups import derive, lookup, mark
 from perpupil.payroll import cleaning, identities, matching, pay
 from perpupil.plans.base import Plan, built_once
 from perpupil.scratch import materialize
@@ -20,10 +20,16 @@ class PayrollPlan(Plan):
         payroll = self.inputs["payroll"]
         return payroll if self.options.use_licence_ids else derive(payroll, licence_id="CAST(NULL AS BIGINT)")
 
+    @built_once
+    def merged(self) -> DataFrame:
+        """The pay lines at account level, still without names."""
+        return materialize(cleaning.merge_lines(self.delivered).drop("account_no"), "merged")
+
     @built_once
     def cleaned(self) -> DataFrame:
-        """The merged pay lines with corrected accounts, for work that needs no teachers."""
-        return materialize(self.correct("payroll_account", cleaning.clean_payroll(self.delivered)), "cleaned")
+        """The merged pay lines with names and corrected accounts, for work that needs no teachers."""
+        merged, staff = concurrently(self.spark, lambda: self.merged, lambda: self.staff)
+        return self.correct("payroll_account", lookup(merged, staff, [*cleaning.EMPLOYEE_YEAR, "licence_id"]))
 
     @built_once
     def staff(self) -> DataFrame:
@@ -55,9 +61,9 @@ class PayrollPlan(Plan):
     @built_once
     def flagged(self) -> DataFrame:
         """The pay lines with their teacher, pay type and ``incourse`` flag."""
-        proposals = self._proposals(matching.best_hit_per_name(self.hits.where("NOT known")))
-        lines = matching.identify_employees(cleaning.merge_lines(self.delivered), proposals, self.roster)
-        lines = self.correct("payroll_account", lines)
+        hits, merged = concurrently(self.spark, lambda: self.hits, lambda: self.merged)
+        proposals = self._proposals(matching.best_hit_per_name(hits.where("NOT known")))
+        lines = self.correct("payroll_account", matching.identify_employees(merged, proposals, self.roster))
         lines = self.correct("pay_type", pay.type_teacher_lines(lines, self.inputs["account_chart"]))
         lines = pay.reclassify_benefits(lines) if self.options.reclassify_benefits else pay.flag_instructional(lines)
         return materialize(lines.select(*pay.FLAGGED_COLUMNS), "flagged")

@@ -26,6 +26,11 @@ class Stored:
         """The payroll job's pay lines."""
         return self._read(tables.FLAGGED_PAYROLL)
 
+    @property
+    def cleaned(self) -> DataFrame:
+        """Flagged pay lines are cleaned already."""
+        return self.flagged
+
     @built_once
     def profile(self) -> DataFrame:
         """The payroll job's pay per teacher."""
@@ -36,6 +41,11 @@ class Stored:
         """The class job's pay lines."""
         return self._read(tables.FINAL_PAYROLL)
 
+    @property
+    def pay_lines(self) -> DataFrame:
+        """Stored pay lines are ready as they are."""
+        return self.final_payroll
+
     @built_once
     def class_rows(self) -> DataFrame:
         """The class job's rows."""

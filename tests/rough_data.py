@@ -18,6 +18,7 @@ NEVER_NULL = {
 }
 NEVER_NULL_IN = {"class_file": "school_number", "teacher_exclusions": "teacher_id", "spending_categories": "subcode"}
 UNIQUE_IDS = {"class_file": "row_id", "payroll": "line_id", "ledger": "ledger_id"}
+ADDED_IDS = 10**15
 
 TEXTS = ["", " ", " padded ", 'a "quoted", piped | text', "two\nlines", "back\\slash", "it's ${user.name}", "Ünï 😀"]
 ODD_VALUES = {
@@ -105,9 +106,29 @@ def write_rough_copy(source: str, folder: Path, seed: int = 7) -> str:
         if category["subcode"] in ODD_RULES:
             category.update(weight_by="wgt", weight_rule=ODD_RULES[category["subcode"]])
     tables["spending_categories"] += ODD_CATEGORIES
+    tables["payroll"] += _second_employee_numbers(tables["payroll"])
+    tables["class_file"] += _choirs(tables["class_file"][0])
     return write_inputs(folder, **tables)
 
 
+def _second_employee_numbers(payroll: list[dict]) -> list[dict]:
+    """Some people once more under another number, so that their names match twice."""
+    return [
+        {**line, "line_id": ADDED_IDS + n, "employee_id": f"{line['employee_id']}-b"}
+        for n, line in enumerate(payroll[:20])
+    ]
+
+
+def _choirs(seat: dict) -> list[dict]:
+    """Classes of one subject, of which one is far too small and one far too large."""
+    choir = {**seat, "subject": "Choir", "inex_class": 1, "grade_level": 5}
+    return [
+        {**choir, "row_id": ADDED_IDS + 100 * n + singer, "class_id": ADDED_IDS + n, "student_id": ADDED_IDS + singer}
+        for n, size in enumerate([1, 5, 5, 6, 6, 6, 7, 15])
+        for singer in range(size)
+    ]
+
+
 def _damage(table: str, row: dict, chance: random.Random) -> None:
     for column in row:
         draw = chance.random()
