@@ -1 +1,5 @@
-"""Row-level building blocks. Each takes SQL expressions as text and returns one."""
+"""Row-level building blocks. Each takes SQL expressions as text and returns one.
+
+Text reaches the JVM in one call however long it is, while every operator on a ``Column`` takes many.
+With the hundreds of conditions in a stage, that is the difference of several seconds per plan.
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from perpupil.operators.groups import aggregate, derive, lookup
 
+# Values are banded by their logarithm, which the offset makes positive for even the smallest double.
 BANDS_PER_DOUBLING = 64
-BELOW_ANY_EXPONENT = -1_100
+EXPONENT_OFFSET = 1_100
 
 # Below this share of its own size, a variable's remaining variation is rounding noise.
 NOISE = 1e-10
@@ -22,7 +23,7 @@ def exact_median(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     band's values are sorted, so no task holds a whole group. ``histogram`` is read twice.
     """
     group = ", ".join(keys)
-    magnitude = f"floor((log2(abs(value)) - ({BELOW_ANY_EXPONENT})) * {BANDS_PER_DOUBLING})"
+    magnitude = f"floor((log2(abs(value)) + {EXPONENT_OFFSET}) * {BANDS_PER_DOUBLING})"
     banded = derive(histogram, _band=f"IF(value = 0, 0, bigint(sign(value)) * {magnitude})")
     bands = derive(
         aggregate(banded, [*keys, "_band"], _in_band="sum(copies)"),

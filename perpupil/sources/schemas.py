@@ -98,6 +98,7 @@ TABLES = REQUIRED_TABLES | OPTIONAL_TABLES
 # Columns that a delivery may leave out; they read as null.
 OPTIONAL_COLUMNS = {"payroll": {"licence_id"}, "district_filings": {"debt"}}
 
+# The tables by whose size the shuffles are sized.
 LARGEST_TABLES = ["class_file", "payroll", "ledger"]
 
 # Tables that people keep in spreadsheets, and may therefore deliver as CSV.
