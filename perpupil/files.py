@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,12 +40,27 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return content.getFileCount(), content.getLength(), file_system.getFileStatus(location).getModificationTime()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    write_bytes(spark, folder, name, text.encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file. It is written under a hidden name first, so it appears whole or not at all."""
-    file_system, draft = locate(spark, f"{folder}/_{name}.draft")
+    file_system, draft = locate(spark, f"{folder}/_{name}.{uuid.uuid4().hex[:12]}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     _, target = locate(spark, f"{folder}/{name}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,14 +25,24 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a new scratch table."""
-    folder = new_folder(rows.sparkSession, label)
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that it needed on the way."""
+    folder = new_folder(spark, label)
+    with scratch_scope(spark):
+        return _store(steps(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. It lasts as long as the enclosing scope, or else the Spark application."""
-    parent = _scope_folder.get() or _application_folder(spark)
+    parent = _scope_folder.get() or application_folder(spark)
     return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -49,7 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """This application's own folder inside the shared one; it alone is removed when the application ends."""
     application = spark.conf.get("spark.app.id")
     with _application_folders_lock:
