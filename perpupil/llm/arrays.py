@@ -18,6 +18,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. On hashes this is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
+
+
 def first_per_group(groups: np.ndarray, count: int, *order: np.ndarray) -> np.ndarray:
     """The indices of each group's first ``count`` rows when sorted by the ``order`` columns."""
     ranked = np.lexsort((*reversed(order), groups))
