@@ -6,7 +6,7 @@ Nothing else in the library depends on this subpackage.
 * ``line_dedup``, ``suffix_dedup`` and ``jaccard_join`` remove repeated lines, passages and documents;
 * ``secret_scan`` finds and masks credentials;
 * ``byte_bpe``, ``packing`` and ``sharding`` encode, pack and shuffle what is left;
-* ``hamming_search`` and ``kmeans_tree`` find the neighbours of embeddings.
+* ``hamming_search`` and ``vector_search`` find the neighbours of embeddings.
 
 Documents are DataFrames with ``doc_id`` and ``text``, embeddings have ``vec_id`` and ``embedding``.
 An operator that adds columns leaves all others alone, and replaces those that have the same names.

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from perpupil.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
 from perpupil.llm.columns import text_or_empty
 from perpupil.llm.corpus import open_table, tokenizer_file
+from perpupil.llm.hamming_search import nearest_codes, sign_codes
+from perpupil.llm.jaccard_join import near_duplicate_groups
+from perpupil.llm.language import document_evidence, identify_languages, page_evidence
+from perpupil.llm.line_dedup import drop_common_lines
 from perpupil.llm.packing import pack_pieces, stream_count
 from perpupil.llm.pieces import WordTokenizer, cut_into_pieces
 from perpupil.llm.secret_scan import BASE_RULES, find_secrets
 from perpupil.llm.sharding import assign_shards
+from perpupil.llm.suffix_dedup import remove_repeats
+from perpupil.llm.text_model import train_text_model
+from perpupil.llm.vector_search import build_index, nearest_vectors
+from perpupil.llm.vectors import usable_vectors
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
 SHARDS = 8
+QUERY_ROWS = "vec_id % 50 = 0"
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,6 +47,15 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has either a ``doc_id`` or a ``page_id``."""
+    docs, pages = (open_table(spark, sf_dir, name) for name in ("documents", "pages"))
+    evidence = document_evidence(docs, F.expr("struct(doc_id, CAST(NULL AS long) AS page_id)")).union(
+        page_evidence(pages, F.expr("struct(CAST(NULL AS long) AS doc_id, page_id)"))
+    )
+    return identify_languages(evidence, train_text_model(docs)).select("key.*", "*").drop("key")
+
+
 def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of byte-level tokens, and digests of the ids and of what they decode to."""
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
@@ -50,6 +68,17 @@ def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much of it repeats 100 bytes that stand earlier, and a digest of the rest."""
+    return remove_repeats(open_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "CAST(coalesce(octet_length(text), 0) AS long) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(removed_spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its size and checksum, and its shard and slot in a shuffle that evens out row counts."""
     content = text_or_empty().cast("binary")
@@ -72,3 +101,30 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per piece of a document: its place in the document and in a training sequence."""
     docs = open_table(spark, sf_dir, "documents")
     return pack_pieces(training_pieces(docs).drop("ids"), SEQUENCE_TOKENS, stream_count(docs))
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many lines it has and loses as too common, and a digest of the rest."""
+    return drop_common_lines(open_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2(text_or_empty(), 256).alias("kept_sha256"),
+    )
+
+
+def hamming_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, exactly the ten whose sign bits differ least from its own."""
+    codes = sign_codes(usable_vectors(open_table(spark, sf_dir, "embeddings")))
+    return nearest_codes(codes, codes.where(QUERY_ROWS), k=10)
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five of the largest cosine that a calibrated tree search finds."""
+    embeddings = open_table(spark, sf_dir, "embeddings")
+    return nearest_vectors(build_index(embeddings), embeddings.where(QUERY_ROWS), k=5)
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of shingles, and the smallest id among its near duplicates and theirs."""
+    return near_duplicate_groups(open_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
