@@ -67,12 +67,12 @@ def distinct_people_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     People who move count once at each ``scope``, so the levels do not add up.
     """
-    return counts.people_counts(Inputs(spark, data_dir)["class_file"])
+    return counts.people_counts(Inputs.open(spark, data_dir)["class_file"])
 
 
 def frequent_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payees of at least half a percent of a year's purchases statewide."""
-    return counts.frequent_payees(Inputs(spark, data_dir)["ledger"])
+    return counts.frequent_payees(Inputs.open(spark, data_dir)["ledger"])
 
 
 def school_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def school_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spending is fairer to compare within a ``peer_group`` than across the state. The numbers have no order.
     """
-    return peers.peer_groups(peers.school_profiles(Inputs(spark, data_dir)["class_file"]))
+    return peers.peer_groups(peers.school_profiles(Inputs.open(spark, data_dir)["class_file"]))
 
 
 def subcode_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +88,16 @@ def subcode_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``label`` is the chart's category, if any; on the latest year it shows how often ``suggested`` is right.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return suggestions.suggest_subcodes(inputs["ledger"], inputs["account_chart"], new_folder(spark, "subcode-model"))
 
 
 def pay_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pay type suggested from its wording for every untyped pay line, and for those of the latest year."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     lines = materialize(merge_lines(inputs["payroll"]), "lines")
     return suggestions.suggest_pay_types(lines, inputs["account_chart"])
 
 
 def _spending(spark: SparkSession, data_dir: str, *class_columns: str) -> DataFrame:
-    return StudentPlan(Inputs(spark, data_dir), carry=class_columns).spending
+    return StudentPlan(Inputs.open(spark, data_dir), carry=class_columns).spending

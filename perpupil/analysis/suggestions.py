@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from perpupil.expenses.defaults import with_default_subcode
+from perpupil.expenses.defaults import resolve_chart, with_default_subcode
 from perpupil.functions.accounts import IS_PURCHASE
 from perpupil.functions.text import literal
 from perpupil.operators import decision_list
@@ -20,7 +20,8 @@ from perpupil.payroll.pay import with_chart_pay_type
 def suggest_subcodes(ledger: DataFrame, chart: DataFrame, model_folder: str) -> DataFrame:
     """Learn purchases' default categories from their wording and payee; store the model and score with it."""
     purchases = ledger.where(IS_PURCHASE)
-    worded = derive(with_default_subcode(purchases, chart), label="subcode", wording=words("description"))
+    charted = with_default_subcode(purchases, resolve_chart(chart))
+    worded = derive(charted, label="subcode", wording=words("description"))
     examples = derive(worded, clues=f"array_append({phrases('wording')}, 'payee: ' || lower(coalesce(name, '')))")
     known, unseen = _split(examples, purchases)
     decision_list.train(known).write.parquet(model_folder)

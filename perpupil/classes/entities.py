@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from perpupil.operators.groups import aggregate, derive, stack
+from perpupil.operators.groups import aggregate, attach, derive, stack
+from perpupil.scratch import materialize
+from perpupil.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,9 @@ ENTITIES = {
     "title_i": Entity(("school_year", "school_number"), ("title_i", "title_i_program")),
 }
 
+# Neighbouring joins on the same key would share a shuffle, which could then not be split.
+_JOIN_ORDER = sorted(ENTITIES, key=lambda name: name == "disability")
+
 
 def split_entities(seats: DataFrame) -> dict[str, DataFrame]:
     """Each entity's distinct versions of its facts, from the rows in which its key is complete."""
@@ -69,16 +75,13 @@ def remerge(seats: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rebuild each row's facts from the tables split from ``seats``, once per combination of versions.
 
     ``copies`` says how often a row comes out. Where a key has one version the row already holds it,
-    so only the disputed keys are joined, which are usually few enough for Spark to broadcast.
+    so only the disputed keys are joined. They are stored first: Spark then knows whether they are few
+    enough to broadcast, and otherwise each join has shuffles of its own, in which a hot key is split.
     """
+    disputes = concurrently(seats.sparkSession, *(partial(_disputed, name, tables[name]) for name in _JOIN_ORDER))
     merged = seats
-    for name, entity in ENTITIES.items():
-        # A key with n versions yields at least n * n rows below, so this window is never the large part.
-        versions = f"count(*) OVER (PARTITION BY {', '.join(entity.full_key)})"
-        disputed = tables[name].selectExpr(
-            *entity.full_key, f"struct({', '.join(entity.facts)}) AS {name}_version", f"{versions} AS {name}_versions"
-        )
-        merged = merged.join(disputed.where(f"{name}_versions > 1"), entity.full_key, "left")
+    for name, disputed in zip(_JOIN_ORDER, disputes):
+        merged = merged.join(disputed, ENTITIES[name].full_key, "left")
     facts = {
         fact: f"IF({name}_version IS NULL, {fact}, {name}_version.{fact})"
         for name, entity in ENTITIES.items()
@@ -86,3 +89,11 @@ def remerge(seats: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     copies = " * ".join(f"coalesce({name}_versions, 1)" for name in ENTITIES)
     return derive(merged, **facts, copies=copies).select("row_id", *facts, "copies")
+
+
+def _disputed(name: str, table: DataFrame) -> DataFrame:
+    """Every version of the entity's keys that have several."""
+    key, facts = ENTITIES[name].full_key, ENTITIES[name].facts
+    versions = attach(table, key, versions="count(*)").where("versions > 1")
+    listed = versions.selectExpr(*key, f"struct({', '.join(facts)}) AS {name}_version", f"versions AS {name}_versions")
+    return materialize(listed, f"disputed-{name}")

@@ -12,6 +12,21 @@ from perpupil.sources.mappings import sites
 
 HOME_SCHOOL_COLUMNS = ["school_type", "home_school", "home_school_name", "home_school_type"]
 
+# The labels that are a class's commonest value of a column.
+CLASS_MODES = {
+    "subject_of_class": "subject",
+    "core_short_desc_of_class": "core_short_desc",
+    "school_number_of_class": "school_number",
+    "school_name_of_class": "school",
+}
+# Dashboards sum numbers but filter on text.
+AS_TEXT = {"school_year_string": "string(school_year)", "grade_level_string": "string(grade_level)"}
+LABEL_COLUMNS = [
+    *CLASS_MODES, "class_students", "class_tested", "class_proficient_share", "class_proficiency", "ap_result",
+    "grade_band", "schools_attended", "advanced_courses", "student_proficiency", "student_growth", "act_result",
+    *AS_TEXT,
+]
+
 # A class's test results are shown only from this many tested students on, to keep them anonymous.
 MIN_TESTED = 10
 # Growth percentiles in this range count as typical.
@@ -37,7 +52,12 @@ def with_home_school(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
         home_school_name="min_by(school, standing)",
     )
     homes = _with_level(homes, crosswalk, "home_school", "home_school_type")
-    return lookup(_with_level(seats, crosswalk, "school_number", "school_type"), homes, STUDENT_YEAR)
+    return lookup(with_school_type(seats, crosswalk), homes, STUDENT_YEAR)
+
+
+def with_school_type(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Add the level of the row's own school."""
+    return _with_level(seats, crosswalk, "school_number", "school_type")
 
 
 def _with_level(rows: DataFrame, crosswalk: DataFrame, school: str, level: str) -> DataFrame:
@@ -70,17 +90,9 @@ def dashboard_extract(paid_seats: DataFrame, seats: DataFrame) -> DataFrame:
 
 def dashboard_labels(seats: DataFrame) -> DataFrame:
     """One row per seat, labelled by its class, its student's year and the test results of both."""
-    typical = modes(
-        seats,
-        CLASS,
-        "row_id",
-        subject_of_class="subject",
-        course_of_class="core_short_desc",
-        school_of_class="school_number",
-    )
-    classes = typical.join(_class_results(seats), CLASS, "left")
+    classes = modes(seats, CLASS, "row_id", **CLASS_MODES).join(_class_results(seats), CLASS, "left")
     passed = _verdict("ap_test_score", AP_PASSING_SCORE, "Passed")
-    rows = seats.selectExpr("row_id", *STUDENT_YEAR, "class_id", f"{passed} AS ap_result")
+    rows = derive(seats, ap_result=passed, **AS_TEXT).select("row_id", *STUDENT_YEAR, "class_id", "ap_result", *AS_TEXT)
     return lookup(lookup(rows, classes, CLASS), _student_labels(seats), STUDENT_YEAR)
 
 

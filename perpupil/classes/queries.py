@@ -22,7 +22,7 @@ def class_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per school-age seat. ``a_wgtc`` is its share of the teacher's instructional compensation, made up of
     pay (``w_wgtc``) and benefits (``b_wgtc``); ``a_wgta`` shares the same by the students' time.
     """
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     payroll = PayrollPlan(inputs)
     handover = {tables.FLAGGED_PAYROLL: payroll.flagged, tables.TEACHER_PAY_PROFILE: lambda: payroll.profile}
     results.publish(handover, inputs.district_ids)
@@ -118,7 +118,7 @@ def duplicate_class_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every copy draws a share of money, so their students would seem to cost more than they do.
     """
-    return reports.duplicate_seats(Inputs(spark, data_dir)["class_file"])
+    return reports.duplicate_seats(Inputs.open(spark, data_dir)["class_file"])
 
 
 def class_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +126,13 @@ def class_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.size_outliers(_plan(spark, data_dir).seats)
 
 
+def incourse_exclusion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and year, whether flagged payroll and teacher pay still agree once exclusions apply to both.
+
+    ``excluded_total`` is the instructional pay that the exclusions took away.
+    """
+    return _plan(spark, data_dir).exclusion_check
+
+
 def _plan(spark: SparkSession, data_dir: str) -> ClassPlan:
-    return ClassPlan(Inputs(spark, data_dir))
+    return ClassPlan(Inputs.open(spark, data_dir))

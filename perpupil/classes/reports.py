@@ -5,14 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import SCHOOL_YEAR
-from perpupil.functions.money import agrees, money_total
-from perpupil.operators.groups import aggregate, attach, derive
+from perpupil.functions.money import NO_MONEY, agrees, money_total
+from perpupil.operators.groups import aggregate, attach, derive, mark
+from perpupil.payroll.pay import PAID_TEACHER_YEAR
 from perpupil.scratch import materialize
 from perpupil.sources.mappings import sites
 
 OUTLIER_FENCE = 1.5
 
 
+def pay_after_exclusions(flagged: DataFrame, teacher_pay: DataFrame) -> DataFrame:
+    """Per district and payroll year, whether flagged payroll and the pay profile agree once exclusions apply."""
+    profile = teacher_pay.withColumnRenamed("school_year", "fiscal_year")
+    lines = mark(flagged, profile.where("excluded"), PAID_TEACHER_YEAR, "excluded")
+    year = ["district_id", "fiscal_year"]
+    booked = aggregate(
+        lines,
+        year,
+        excluded_total=money_total("amount", "incourse = 1 AND excluded"),
+        incourse_total=money_total("amount", "incourse = 1 AND NOT excluded"),
+    )
+    compared = booked.join(aggregate(profile, year, profile_total=money_total("total_instcomp")), year, "left")
+    compared = derive(compared, profile_total=f"coalesce(profile_total, {NO_MONEY})")
+    return derive(compared, passed="incourse_total = profile_total")
+
+
 def pay_conservation(final_payroll: DataFrame, paid_seats: DataFrame) -> DataFrame:
     """Per district and payroll year, whether the pay on the seats adds up to the instructional payroll.
 

@@ -18,9 +18,11 @@ from perpupil.payroll import intake as payroll_intake
 from perpupil.payroll import queries as payroll_queries
 from perpupil.payroll.reconciliation import rebuild_shared_check
 from perpupil.plans.base import Options
-from perpupil.plans.jobs import EXPENSES, JOBS, redo_matrix, run_jobs
+from perpupil.plans.expenses import ExpensePlan
+from perpupil.plans.jobs import EXPENSES, JOBS, build_profiles, load_database, redo_matrix, run_jobs
 from perpupil.plans.summaries import open_findings, run_summary
 from perpupil.session import build_session
+from perpupil.sources.database import load_report
 from perpupil.sources.delimited import read_field_list
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
@@ -70,6 +72,26 @@ def load_payroll(args: argparse.Namespace) -> None:
     payroll_intake.take_in(args.deliveries, _inputs(args)["districts"], _results(args))
 
 
+def load_exports(args: argparse.Namespace) -> None:
+    """Load the current export files into the statewide tables, and show what was loaded and set aside."""
+    inputs = _inputs(args).for_districts(args.district)
+    database = Results(inputs.spark, args.database)
+    load_database(inputs, _results(args), database)
+    _deliver(load_report(database).orderBy("district_id", "table_name"), args)
+
+
+def profiles(args: argparse.Namespace) -> None:
+    """Store every student's yearly spending, needs and results, followed across districts."""
+    build_profiles(_results(args))
+
+
+def export_fields(args: argparse.Namespace) -> None:
+    """Show which columns of the expenses the export's field list takes, drops or asks for in vain."""
+    inputs = _inputs(args).for_districts(args.district)
+    options = Options(expense_fields=args.expense_fields and read_field_list(inputs.spark, args.expense_fields))
+    _deliver(ExpensePlan(inputs, options, detailed=True).export_coverage, args)
+
+
 def watch(args: argparse.Namespace) -> None:
     """Follow ledger and payroll uploads, keeping the intake tables and running totals current."""
     inputs, results = _inputs(args), _results(args)
@@ -151,7 +173,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
-    return Inputs(build_session(), args.input)
+    return Inputs.open(build_session(), args.input)
 
 
 def _results(args: argparse.Namespace) -> Results:
@@ -168,6 +190,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 _ARGUMENTS = {
     "input": {"help": "folder of the input tables"},
     "output": {"help": "folder of the results"},
+    "database": {"help": "folder of the statewide tables"},
     "deliveries": {"help": "folder with a subfolder of CSV files for each district code"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name that list-queries prints"},
     "table": {"help": "name of a table in the output folder"},
@@ -191,6 +214,9 @@ _COMMANDS = {
     run: ["input", "output", "--district", "--job", "--redo", "--stored-payroll", *_JOB_OPTIONS],
     matrix: ["input", "output", "--district", "--depreciate"],
     load_payroll: ["deliveries", "input", "output"],
+    load_exports: ["input", "output", "database", "--district", "--to"],
+    profiles: ["output"],
+    export_fields: ["input", "--district", "--expense-fields", "--to"],
     watch: ["input", "output", "--every", "--files-per-batch"],
     check: ["output", "--to"],
     summary: ["output", "--to"],

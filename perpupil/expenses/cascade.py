@@ -10,18 +10,21 @@ from dataclasses import dataclass, field
 from enum import IntEnum, auto
 from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from perpupil.expenses import codebook as codes
 from perpupil.expenses import rules
-from perpupil.expenses.defaults import with_default_subcode, with_program_meaning
+from perpupil.expenses.defaults import resolve_chart, with_default_subcode, with_program_meaning
 from perpupil.expenses.rules import reassign
+from perpupil.expenses.swap import pay_as_expenses
 from perpupil.functions.accounts import program_number
 from perpupil.functions.text import one_of, text_array
 from perpupil.operators.groups import aggregate, derive, lookup, stack
 from perpupil.operators.long_expressions import split_generated_code, stop_filter_pushdown
 from perpupil.scratch import materialize
+from perpupil.session import concurrently
 from perpupil.sources.corrections import Corrections
 from perpupil.sources.mappings import district_programs, sites
 
@@ -46,6 +49,21 @@ class Step(IntEnum):
     OVERRIDES = auto()
 
 
+class Sheets(NamedTuple):
+    """The hand-kept sheets, resolved to one valid entry per code."""
+
+    chart: DataFrame
+    sites: DataFrame
+    district_programs: DataFrame
+
+    @classmethod
+    def resolve(cls, chart: DataFrame, crosswalk: DataFrame) -> Sheets:
+        """Those that the cascade looks up more than once are stored."""
+        places = sites(crosswalk, "u_location")
+        stored = concurrently(chart.sparkSession, lambda: resolve_chart(chart), lambda: materialize(places, "sites"))
+        return cls(*stored, district_programs(chart))
+
+
 @dataclass(eq=False)
 class Cascade:
     """Categorises the expenses that are made up of these ``purchases`` and this ``payroll``.
@@ -56,8 +74,7 @@ class Cascade:
 
     purchases: DataFrame
     payroll: DataFrame
-    chart: DataFrame
-    crosswalk: DataFrame
+    sheets: Sheets
     corrections: Corrections = field(default_factory=Corrections)
 
     def prepare(self, through: Step = Step.OVERRIDES) -> list[DataFrame]:
@@ -84,7 +101,8 @@ class Cascade:
 
     def _defaults(self, rows: DataFrame) -> DataFrame:
         """The chart's category and program description, also kept as they are for audits."""
-        return derive(with_default_subcode(rows, self.chart), default_subcode="subcode", default_p_desc="p_desc")
+        rows = with_default_subcode(rows, self.sheets.chart)
+        return derive(rows, default_subcode="subcode", default_p_desc="p_desc")
 
     def _by_program(self, rows: DataFrame) -> DataFrame:
         """Program ranges, career courses and the district's own chart."""
@@ -109,7 +127,7 @@ class Cascade:
 
     def _by_place(self, rows: DataFrame) -> DataFrame:
         """The kind of site, and the functions and funds that have a single purpose."""
-        rows = rows.join(sites(self.crosswalk, "u_location"), ["district_id", "u_location"], "left")
+        rows = rows.join(self.sheets.sites, ["district_id", "u_location"], "left")
         rows = reassign(rows, rules.BY_SITE, rules.BY_SERVICE_FUNCTION, rules.BY_FUND)
         return self.corrections.apply("local_category", rows)
 
@@ -135,8 +153,8 @@ class Cascade:
     def _own_programs(self) -> DataFrame:
         """A district's own programs, except those to which the state chart gives a category in a year of use."""
         used = stack(*(rows.select(*_PROGRAM, "fiscal_year").distinct() for rows in (self.purchases, self.payroll)))
-        standard = with_program_meaning(used, self.chart).where("p_subcode IS NOT NULL")
-        own = district_programs(self.chart).join(standard, _PROGRAM, "left_anti")
+        standard = with_program_meaning(used, self.sheets.chart).where("p_subcode IS NOT NULL")
+        own = self.sheets.district_programs.join(standard, _PROGRAM, "left_anti")
         return materialize(derive(own, own_program="true"), "own-programs")
 
     @cached_property
@@ -149,7 +167,7 @@ class Cascade:
         """
         staff_objects = list(codes.SALARY_OBJECTS.values())
         telling = chain(codes.EXECUTIVE_OBJECTS, codes.PRINCIPAL_OBJECTS, *staff_objects)
-        salaries = self._defaults(self.payroll.where(one_of("u_object", telling)))
+        salaries = self._defaults(pay_as_expenses(self.payroll).where(one_of("u_object", telling)))
         salaries = reassign(self._by_place(self._by_program(salaries)), rules.GENERAL_BY_FUNCTION)
 
         ranks = " ".join(f"WHEN {one_of('u_object', kind)} THEN {rank}" for rank, kind in enumerate(staff_objects))

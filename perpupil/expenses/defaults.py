@@ -5,13 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perpupil.operators.groups import derive
-from perpupil.sources.mappings import chart_sheet, program_periods
+from perpupil.functions.text import one_of
+from perpupil.operators.groups import aggregate, derive, stack
+from perpupil.scratch import materialize
+from perpupil.sources.mappings import program_periods
+
+# The columns that a code gets from each sheet besides the programs, and the sheet's own names for them.
+_SHEETS = {
+    "fund": {"fund_desc": "description"},
+    "function": {"f_desc": "description", "f_subcode": "subcode"},
+    "object": {"o_desc": "description", "o_subcode": "subcode"},
+}
+
+
+def resolve_chart(chart: DataFrame) -> DataFrame:
+    """The valid entries of the state's sheets as one stored table, so that each use is a plain scan."""
+    entries = aggregate(
+        chart.where(one_of("sheet", _SHEETS)),
+        ["sheet", "code"],
+        description="max_by(description, row_no)",
+        subcode="max_by(subcode, row_no)",
+    )
+    return materialize(stack(entries, derive(program_periods(chart), sheet="'program'")), "chart")
 
 
-def with_program_meaning(expenses: DataFrame, chart: DataFrame) -> DataFrame:
+def with_program_meaning(expenses: DataFrame, resolved_chart: DataFrame) -> DataFrame:
     """Add ``p_desc`` and ``p_subcode`` as they were in the expense's fiscal year."""
-    periods = program_periods(chart).withColumnRenamed("u_program", "listed_program")
+    periods = resolved_chart.where("sheet = 'program'").selectExpr(
+        "u_program AS listed_program", "valid_from", "valid_until", "p_desc", "p_subcode"
+    )
     in_force = F.expr("""
         u_program = listed_program
         AND (valid_from IS NULL OR fiscal_year >= valid_from) AND (valid_until IS NULL OR fiscal_year < valid_until)
@@ -19,19 +41,17 @@ def with_program_meaning(expenses: DataFrame, chart: DataFrame) -> DataFrame:
     return expenses.join(periods, in_force, "left").drop("listed_program", "valid_from", "valid_until")
 
 
-def with_default_subcode(expenses: DataFrame, chart: DataFrame) -> DataFrame:
+def with_default_subcode(expenses: DataFrame, resolved_chart: DataFrame) -> DataFrame:
     """Describe the four account codes and take ``subcode`` from the most telling one that has one.
 
     The program says most about what money is for, then the object, then the function;
     ``default_aspect`` names the one used. ``expenses`` may be a stream.
     """
-    described = with_program_meaning(expenses, chart)
-    for sheet, columns in {
-        "fund": {"fund_desc": "description"},
-        "function": {"f_desc": "description", "f_subcode": "subcode"},
-        "object": {"o_desc": "description", "o_subcode": "subcode"},
-    }.items():
-        described = described.join(chart_sheet(chart, sheet, f"u_{sheet}", **columns), f"u_{sheet}", "left")
+    described = with_program_meaning(expenses, resolved_chart)
+    for sheet, columns in _SHEETS.items():
+        renamed = (f"{source} AS {name}" for name, source in {f"u_{sheet}": "code", **columns}.items())
+        entries = resolved_chart.where(f"sheet = '{sheet}'").selectExpr(*renamed)
+        described = described.join(entries, f"u_{sheet}", "left")
     return derive(
         described,
         subcode="coalesce(p_subcode, o_subcode, f_subcode)",

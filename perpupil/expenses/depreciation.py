@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from perpupil.expenses import codebook as codes
 from perpupil.expenses.matrix import DISTRICT_YEAR, LOCATION_YEAR
 from perpupil.functions.money import NO_MONEY, as_money, money_sum
-from perpupil.operators.groups import aggregate, derive
+from perpupil.operators.groups import aggregate, derive, stack
 from perpupil.sources.mappings import head_offices
 
 USEFUL_LIFE_YEARS = 20
@@ -21,7 +21,7 @@ USEFUL_LIFE_YEARS = 20
 def depreciate(
     matrix: DataFrame, filings: DataFrame, districts: DataFrame, useful_life: int = USEFUL_LIFE_YEARS
 ) -> DataFrame:
-    """Depreciation rows for every district and year in the matrix, in the matrix's own form.
+    """Depreciation rows for a district's years in the matrix and all audited years since the first, in its form.
 
     The year's amount is the audited depreciation; without one it is estimated on a straight line, as
     ``basis`` says. It is divided among locations by their ``capital_base``: the capital outlay and debt
@@ -36,8 +36,10 @@ def depreciate(
     )
     assets = aggregate(in_use, LOCATION_YEAR, capital_base=money_sum("total")).where("capital_base > 0")
     offices = head_offices(districts).withColumnRenamed("u_location", "head_office")
+    first_years = aggregate(matrix, ["district_id"], first_year="min(fiscal_year)")
+    audited = filings.join(first_years, "district_id").where("fiscal_year >= first_year AND depreciation IS NOT NULL")
     years = (
-        matrix.select(*DISTRICT_YEAR)
+        stack(matrix.select(*DISTRICT_YEAR), audited.select(*DISTRICT_YEAR))
         .distinct()
         .join(filings.select(*DISTRICT_YEAR, "depreciation"), DISTRICT_YEAR, "left")
         .join(offices, "district_id", "left")

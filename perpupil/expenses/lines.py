@@ -27,6 +27,8 @@ EXPORT_FIELDS = [
     "lea_id", "lea_code", "lea_name", "ledger_id", "line_id", "fiscal_year", "total", "description", *ACCOUNT_CODES,
     "subcode", "expense_category", "pc", "pc_name", "flag_alloc_ex",
 ]
+# The columns whose content would be lost to the database if its field list left them out.
+DELIVERED_COLUMNS = [*EXPORT_FIELDS, *DESCRIPTIONS.values(), "name", "incourse", *OWN_LABELS]
 
 
 def append_adjustments(categorised: DataFrame, adjustments: DataFrame) -> DataFrame:

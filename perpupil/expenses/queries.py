@@ -26,7 +26,7 @@ def expense_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per district, year, location and category. Teacher pay is not in it, as that reaches students
     through their classes.
     """
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     results.publish({tables.FINAL_PAYROLL: ClassPlan(inputs).final_payroll}, inputs.district_ids)
     jobs.EXPENSES.run(inputs, results)
     return results.read(tables.SPENDING_MATRIX)
@@ -38,7 +38,7 @@ def expense_export(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per transaction, with its category's labels. ``flag_alloc_ex`` marks money kept out of student
     totals.
     """
-    plan = ExpensePlan(Inputs(spark, data_dir), detailed=True)
+    plan = ExpensePlan(Inputs.open(spark, data_dir), detailed=True)
     Results.temporary(spark).publish(jobs.expense_export_outputs(plan), plan.inputs.district_ids)
     return plan.export.rows.select(*plan.export.fields)
 
@@ -48,7 +48,7 @@ def compensation_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``ledger_id`` and ``line_id`` say where a row came from; a refund found on both sides has both.
     """
-    expenses = ExpensePlan(Inputs(spark, data_dir)).expenses
+    expenses = ExpensePlan(Inputs.open(spark, data_dir)).expenses
     return expenses.select(*EXPENSE_IDS, *ACCOUNT_CODES, "name", "description", "total", "incourse")
 
 
@@ -57,13 +57,13 @@ def default_subcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``default_aspect`` says whether the category came from the program, the object or the function.
     """
-    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.DEFAULTS)
+    expenses = CategoryPlan(Inputs.open(spark, data_dir)).after(Step.DEFAULTS)
     return expenses.select(*EXPENSE_IDS, "total", *_DESCRIPTIONS, "subcode", "default_aspect")
 
 
 def subcodes_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories after the rules on program ranges, career courses and the district's own chart."""
-    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.PROGRAM)
+    expenses = CategoryPlan(Inputs.open(spark, data_dir)).after(Step.PROGRAM)
     return expenses.select(*EXPENSE_IDS, "u_program", "total", "p_desc", "subcode")
 
 
@@ -72,7 +72,7 @@ def subcodes_by_role_and_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An executive's or principal's salary takes the benefits that are booked apart from it along.
     """
-    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.ROLE_AND_PLACE)
+    expenses = CategoryPlan(Inputs.open(spark, data_dir)).after(Step.ROLE_AND_PLACE)
     return expenses.select(*EXPENSE_IDS, "u_location", "total", "subcode")
 
 
@@ -82,13 +82,13 @@ def subcodes_general_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     Districts book cooks, caretakers and counsellors as general instruction; their salary objects give them
     away.
     """
-    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_SALARIES)
+    expenses = CategoryPlan(Inputs.open(spark, data_dir)).after(Step.GENERAL_SALARIES)
     return expenses.select(*EXPENSE_IDS, "u_function", "u_object", "total", "subcode")
 
 
 def subcodes_general_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories after general purchases have been sorted by object and supplies set apart."""
-    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_PURCHASES)
+    expenses = CategoryPlan(Inputs.open(spark, data_dir)).after(Step.GENERAL_PURCHASES)
     return expenses.select(*EXPENSE_IDS, "u_object", "total", "subcode")
 
 
@@ -98,7 +98,7 @@ def subcodes_final(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rule_subcode`` is what the rules gave, and null if none applied. ``subcode`` is P99 instead on
     instructional pay.
     """
-    categorised = ExpensePlan(Inputs(spark, data_dir)).categorised
+    categorised = ExpensePlan(Inputs.open(spark, data_dir)).categorised
     return categorised.select(*EXPENSE_IDS, "u_fund", "u_location", "total", "rule_subcode", "subcode")
 
 
@@ -108,12 +108,12 @@ def fund_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     Without them, a district that leaves school meals out of its ledger would seem cheaper than one that does
     not.
     """
-    return ExpensePlan(Inputs(spark, data_dir)).adjustments
+    return ExpensePlan(Inputs.open(spark, data_dir)).adjustments
 
 
 def expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categorised expenses and fund adjustments, with missing account descriptions filled in."""
-    described = ExpensePlan(Inputs(spark, data_dir), detailed=True).described
+    described = ExpensePlan(Inputs.open(spark, data_dir), detailed=True).described
     return described.select(*EXPENSE_IDS, *ACCOUNT_CODES, "description", "total", "subcode", *_DESCRIPTIONS)
 
 
@@ -122,7 +122,7 @@ def transport_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The purposes, such as daily routes and field trips, serve different students.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return matrix.split_transport(ExpensePlan(inputs).categorised, inputs["district_filings"])
 
 
@@ -131,7 +131,7 @@ def spending_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``subcodes`` lists all of the district's categories, and ``totals`` has the amount for each, or 0.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     spending = materialize(ExpensePlan(inputs).matrix, "matrix")
     Results.temporary(spark).publish({tables.WIDE_MATRIX: matrix.matrix_columns(spending)}, inputs.district_ids)
     return matrix.matrix_by_location(spending)
@@ -143,7 +143,7 @@ def capital_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     It takes the place of capital outlay in student totals. Where no figure was audited, ``basis`` says that it
     is a straight-line estimate from the ``capital_base``.
     """
-    return ExpensePlan(Inputs(spark, data_dir)).depreciation
+    return ExpensePlan(Inputs.open(spark, data_dir)).depreciation
 
 
 def subcode_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +151,12 @@ def subcode_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per district, year and pair of categories, unchanged ones included, so the totals are complete.
     """
-    return reports.subcode_transitions(ExpensePlan(Inputs(spark, data_dir)).categorised)
+    return reports.subcode_transitions(ExpensePlan(Inputs.open(spark, data_dir)).categorised)
 
 
 def new_locations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense locations that first appear in a district's latest year."""
-    return reports.new_locations(CategoryPlan(Inputs(spark, data_dir)).expenses)
+    return reports.new_locations(CategoryPlan(Inputs.open(spark, data_dir)).expenses)
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rules about sites cannot apply there until the crosswalk is completed.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return stack(
         reports.unmapped_locations(CategoryPlan(inputs).expenses, inputs["location_crosswalk"]),
         unmapped_schools(ClassPlan(inputs).seats, inputs["location_crosswalk"]),
@@ -173,23 +173,23 @@ def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs that a district's own chart and the state's put in different categories, with the money at stake."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return reports.chart_conflicts(inputs["ledger"], inputs["account_chart"])
 
 
 def program_review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the career-course and charter programs by category, to be checked by hand."""
-    return reports.program_reviews(CategoryPlan(Inputs(spark, data_dir)).after(Step.OVERRIDES))
+    return reports.program_reviews(CategoryPlan(Inputs.open(spark, data_dir)).after(Step.OVERRIDES))
 
 
 def district_upkeep_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upkeep at district-level sites, before the rules decide whether it belongs to district operations."""
-    return reports.district_upkeep(CategoryPlan(Inputs(spark, data_dir)).after(Step.ADMINISTRATION))
+    return reports.district_upkeep(CategoryPlan(Inputs.open(spark, data_dir)).after(Step.ADMINISTRATION))
 
 
 def overhead_function_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support and administration booked under a teaching or student function, which may be miscategorised."""
-    return reports.overhead_in_classrooms(CategoryPlan(Inputs(spark, data_dir)).after(Step.GENERAL_PURCHASES))
+    return reports.overhead_in_classrooms(CategoryPlan(Inputs.open(spark, data_dir)).after(Step.GENERAL_PURCHASES))
 
 
 def new_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def new_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``total_rank`` orders them by money within the district and ``segment``, for looking at the largest first.
     """
-    expenses = CategoryPlan(Inputs(spark, data_dir)).after(Step.OVERRIDES)
+    expenses = CategoryPlan(Inputs.open(spark, data_dir)).after(Step.OVERRIDES)
     return reports.new_codes(expenses.withColumnRenamed("subcode", "rule_subcode"))
 
 
@@ -206,7 +206,7 @@ def duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The published database expects one description per code.
     """
-    plan = CategoryPlan(Inputs(spark, data_dir))
+    plan = CategoryPlan(Inputs.open(spark, data_dir))
     described = lines.append_adjustments(plan.after(Step.PROGRAM), plan.missing_funds)
     return reports.duplicate_descriptions(described, plan.inputs["account_chart"])
 
@@ -216,4 +216,13 @@ def uncategorised_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It would count as miscellaneous; large rows call for an entry in the chart or a correction.
     """
-    return reports.uncategorised(ExpensePlan(Inputs(spark, data_dir)).uncategorised)
+    return reports.uncategorised(ExpensePlan(Inputs.open(spark, data_dir)).uncategorised)
+
+
+def z_codes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district-specific Z categories that each district's expenses use, with their present label and money.
+
+    The same code means something else in every district, so each needs a label of its own before export.
+    """
+    inputs = Inputs.open(spark, data_dir)
+    return reports.own_categories(ExpensePlan(inputs, detailed=True).transactions, inputs["spending_categories"])

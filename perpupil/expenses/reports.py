@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from perpupil.expenses import codebook as codes
@@ -9,7 +11,7 @@ from perpupil.expenses.lines import DESCRIPTIONS
 from perpupil.expenses.swap import EXPENSE_IDS
 from perpupil.functions.accounts import program_number, starts_with
 from perpupil.functions.money import NO_MONEY, money_sum
-from perpupil.functions.text import one_of
+from perpupil.functions.text import literal, one_of
 from perpupil.operators.groups import aggregate, derive
 from perpupil.sources.mappings import chart_sheet, program_entries, sites
 
@@ -174,3 +176,26 @@ def unexplained_subcodes(labelled: DataFrame, categories: DataFrame) -> DataFram
         total=money_sum("total"),
     )
     return used.join(categories.where("explainer IS NOT NULL"), "subcode", "left_anti").select(*used.columns)
+
+
+def own_categories(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """The categories with a Z, other than miscellaneous, that each district uses. Each means what its district says."""
+    own = lines.where(f"contains(subcode, 'Z') AND subcode != '{codes.MISCELLANEOUS}'")
+    used = aggregate(own, ["district_id", "subcode"], expense_rows="count(*)", total=money_sum("total"))
+    labelled = used.join(categories, "subcode", "left")
+    return labelled.select("district_id", "subcode", "expense_category", "expense_rows", "total")
+
+
+def field_coverage(lines: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Per district and name among ``columns`` and ``fields``: is it exported, dropped or missing, and how filled?"""
+    names = list(dict.fromkeys([*columns, *fields]))
+    present = [name for name in names if name in lines.columns]
+    counts = aggregate(lines, ["district_id"], **{f"n_{name}": f"count_if(string({name}) != '')" for name in present})
+
+    def finding(name: str) -> str:
+        position = fields.index(name) + 1 if name in fields else None
+        status = "missing" if name not in present else "exported" if position else "dropped"
+        return f"{literal(name)}, '{status}', int({literal(position)}), {f'n_{name}' if name in present else '0L'}"
+
+    findings = f"stack({len(names)}, {', '.join(map(finding, names))})"
+    return counts.selectExpr("district_id", f"{findings} AS (field, status, field_position, filled_rows)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.functions.accounts import ACCOUNT_CODES, IS_PURCHASE
-from perpupil.operators.groups import lookup, stack
+from perpupil.operators.groups import derive, lookup, stack
 from perpupil.scratch import materialize
 
 EXPENSE_IDS = ["ledger_id", "line_id", "district_id", "fiscal_year"]
@@ -20,6 +20,13 @@ def ledger_purchases(ledger: DataFrame) -> DataFrame:
     return ledger.where(IS_PURCHASE).select("ledger_id", *TRANSACTION, *OWN_LABELS)
 
 
+def pay_as_expenses(payroll: DataFrame) -> DataFrame:
+    """Pay lines, flagged or not yet, with all the columns of an expense; those that they lack are null."""
+    lacking = {"ledger_id": "BIGINT", "line_id": "BIGINT", "incourse": "INT", **dict.fromkeys(OWN_LABELS, "STRING")}
+    nulls = {name: f"CAST(NULL AS {kind})" for name, kind in lacking.items() if name not in payroll.columns}
+    return derive(payroll.withColumnRenamed("amount", "total"), **nulls)
+
+
 def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
     """The ledger's purchases and all of payroll, which is more detailed than the ledger's pay postings.
 
@@ -32,7 +39,8 @@ def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
     lines = payroll.select("line_id", *TRANSACTION, "incourse")
     refunds = lines.where(IS_PURCHASE)
     district_object = ["district_id", "u_object"]
-    refund_objects = refunds.select(*district_object).distinct()
+    # Stored, so that Spark sees how few they are instead of estimating them from the size of payroll.
+    refund_objects = materialize(refunds.select(*district_object).distinct(), "refund-objects")
     candidates = materialize(lookup(purchases, refund_objects, district_object, "left_semi"), "possible-refunds")
     return stack(
         lookup(purchases, refund_objects, district_object, "left_anti"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,11 +36,45 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """Number of files, bytes and time of change: figures that move when a table is added to or replaced."""
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the few files that match a pattern."""
+    file_system, location = locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the files below a folder that Spark would read."""
+    return paths_of(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def paths_of(rows: DataFrame) -> list[str]:
+    """The paths of the files that a DataFrame reads, in order."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches this path alone. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def stamp(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes with the path, length or time of any file below these paths. No file is opened."""
+    patterns = [as_pattern(path) for path in paths]
+    listing = spark.read.load(patterns, format="binaryFile", recursiveFileLookup=True)
+    return str(listing.selectExpr("sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38)))").first()[0])
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, compressed or not, without reading the rest."""
     file_system, location = locate(spark, path)
-    content = file_system.getContentSummary(location)
-    return content.getFileCount(), content.getLength(), file_system.getFileStatus(location).getModificationTime()
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        content = stream if codec is None else codec.createInputStream(stream)
+        characters = getattr(spark._jvm, "java.io.InputStreamReader")(content, "UTF-8")
+        return getattr(spark._jvm, "java.io.BufferedReader")(characters).readLine() or ""
+    finally:
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

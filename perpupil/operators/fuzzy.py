@@ -1,4 +1,4 @@
-"""Joining texts that are at most one typing error apart, as an equi-join."""
+"""Joining texts that are a few typing errors apart, as equi-joins."""
 
 from __future__ import annotations
 
@@ -38,6 +38,32 @@ def join_within_one_edit(
     return derive(near, edits=f"IF({_EQUAL}, 0, 1)").drop("_rest", "_left_at", "_right_at", "_left_char", "_right_char")
 
 
+def join_within_edits(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, most: int
+) -> DataFrame:
+    """Pair distinct rows with equal ``keys`` whose texts are within a Levenshtein distance, adding it as ``edits``.
+
+    Of ``most`` + 1 segments of the left text, one must survive all edits, and it cannot have moved far.
+    So the right text offers only the few substrings that could be such a segment, for each length that the
+    left text could have (Li et al., "Pass-Join: A Partition-based Method for Similarity Joins", 2011).
+    """
+    start, end = (f"int(_length * {number} DIV {most + 1})" for number in ("_number", "(_number + 1)"))
+    numbers, surplus = f"explode(sequence(0, {most})) AS _number", f"(length({right_text}) - _length)"
+    segments = left.selectExpr("*", f"length({left_text}) AS _length", numbers)
+    segments = derive(segments, _segment=f"substr({left_text}, {start} + 1, {end} - {start})")
+    offers = (
+        spread_out(right)
+        .selectExpr("*", f"explode(sequence(length({right_text}) - {most}, length({right_text}) + {most})) AS _length")
+        .selectExpr("*", numbers)
+        .selectExpr("*", "explode(sequence(-_number, _number)) AS _shift")
+        .where(f"_length >= 0 AND abs({surplus} - _shift) <= {most} - _number AND {start} + _shift >= 0")
+    )
+    offers = derive(offers, _segment=f"substr({right_text}, {start} + _shift + 1, {end} - {start})").drop("_shift")
+    segment = ["_segment", "_length", "_number"]
+    pairs = segments.join(offers.hint("merge"), [*segment, *keys]).drop(*segment)
+    return derive(pairs, edits=f"levenshtein({left_text}, {right_text})").where(f"edits <= {most}").distinct()
+
+
 def _deletions(rows: DataFrame, text: str, side: str) -> DataFrame:
     at = f"_{side}_at"
     return spread_out(rows).selectExpr("*", f"explode(sequence(0, length({text}))) AS {at}").selectExpr(

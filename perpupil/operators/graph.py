@@ -1,6 +1,6 @@
 """Graph operators: connected groups and greedy one-to-one pairing.
 
-Both iterate, and write every iteration to shared storage, so their plans stay short and a lost
+The search for groups writes every iteration to shared storage, so its plans stay short and a lost
 executor costs one iteration at most.
 """
 
@@ -10,11 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from perpupil.operators.groups import aggregate, attach, lookup, stack
+from perpupil.operators.groups import aggregate, attach, derive, lookup
 from perpupil.scratch import materialize
 
-SWEEP_LIMIT = 500_000
-
 
 def lowest_connected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """For undirected edges (``node``, ``other``), give each node the ``lowest`` node it can reach.
@@ -54,57 +52,31 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return lower.selectExpr(*scope, "IF(other = low, node, other) AS node", "low AS other").distinct()
 
 
-def greedy_pairs(
-    candidates: DataFrame, scope: Sequence[str], left: str, right: str, rank: str, sweep_limit: int = SWEEP_LIMIT
-) -> DataFrame:
+def greedy_pairs(candidates: DataFrame, scope: Sequence[str], left: str, right: str, rank: str) -> DataFrame:
     """The pairs kept when going through distinct candidates in order and skipping those with a used end.
 
-    The order is ``rank``, ``left``, ``right``; all three are non-null. A candidate that comes first
-    at both its ends is certain to be kept, which settles all but long chains with aggregates and
-    joins. What is left of a scope is walked through in one task once it has at most ``sweep_limit``
-    rows. Larger scopes iterate, and their first ``sweep_limit`` rows are walked through each time,
-    so that even one endless chain makes steady progress.
+    The order is ``rank``, ``left``, ``right``; all three are non-null. A candidate can only be blocked from
+    within its connected group, so groups are walked through side by side. Spark sorts them, and the walk
+    streams: it remembers the kept pairs of one group, never its candidates.
     """
-    order = [rank, left, right]
-    undecided = candidates.select(*scope, *order)
-    certain = _first_at_both_ends(undecided, scope, order)
-    kept = []
-    while True:
-        kept.append(materialize(certain, "pairs"))
-        for end in (left, right):
-            undecided = lookup(undecided, kept[-1].select(*scope, end), [*scope, end], "left_anti")
-        undecided = materialize(undecided, "undecided")
-        if undecided.isEmpty():
-            break
-        sized = attach(undecided, scope, _crowded=f"count(*) > {sweep_limit}")
-        kept.append(_sweep(sized.where("NOT _crowded").drop("_crowded"), scope, order))
-        undecided = sized.where("_crowded").drop("_crowded")
-        if undecided.isEmpty():
-            break
-        front = _sweep(undecided.orderBy(*order, *scope).limit(sweep_limit), scope, order)
-        certain = stack(_first_at_both_ends(undecided, scope, order), front).distinct()
-    return stack(*kept)
-
-
-def _first_at_both_ends(candidates: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
-    first = f"min(struct({', '.join(order)}))"
-    by_left, by_right = (
-        aggregate(candidates, [*scope, end], _first=first).select(*scope, "_first.*") for end in order[1:]
-    )
-    return by_left.join(by_right, [*scope, *order], "left_semi")
-
-
-def _sweep(candidates: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
-    _, left, right = order
-
-    def keep_unused(table):
-        table = table.sort_by([(column, "ascending") for column in order])
-        used_left, used_right, kept = set(), set(), []
-        for index, (one, other) in enumerate(zip(table[left].to_pylist(), table[right].to_pylist())):
-            if one not in used_left and other not in used_right:
-                used_left.add(one)
-                used_right.add(other)
-                kept.append(index)
-        return table.take(kept)
-
-    return candidates.groupBy(*scope).applyInArrow(keep_unused, candidates.schema)
+    candidates = materialize(candidates.select(*scope, rank, left, right), "candidates")
+    rivals = attach(candidates, [*scope, right], _rival=f"min({left})")
+    groups = lowest_connected(rivals.selectExpr(*scope, f"{left} AS node", "_rival AS other"), scope)
+    grouped = lookup(candidates, groups.selectExpr(*scope, f"node AS {left}", "lowest AS _group"), [*scope, left])
+    grouped, group = derive(grouped, _group=f"coalesce(_group, {left})"), [*scope, "_group"]
+
+    def keep_unused(batches):
+        current, used_left, used_right = None, set(), set()
+        for batch in batches:
+            kept = []
+            for one, other, *own_group in zip(*(batch[name].to_pylist() for name in (left, right, *group))):
+                if own_group != current:
+                    current, used_left, used_right = own_group, set(), set()
+                kept.append(one not in used_left and other not in used_right)
+                if kept[-1]:
+                    used_left.add(one)
+                    used_right.add(other)
+            yield batch.filter(kept)
+
+    ordered = grouped.repartition(*group).sortWithinPartitions(*group, rank, left, right)
+    return ordered.mapInArrow(keep_unused, ordered.schema).drop("_group")

@@ -69,11 +69,11 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly to all cores before each of them turns into many.
+    """Deal rows evenly over all shuffle partitions before each of them turns into many.
 
     Adaptive execution sizes tasks by what they read, so it would pack such rows into too few.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def small_table(rows: DataFrame, limit: int, what: str) -> list[Row]:

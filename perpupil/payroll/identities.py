@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from perpupil.operators.fuzzy import join_within_edits
 from perpupil.operators.graph import greedy_pairs, lowest_connected
-from perpupil.operators.groups import aggregate, attach, lookup, mark, stack
-from perpupil.payroll.cleaning import EMPLOYEE, payroll_years
+from perpupil.operators.groups import aggregate, attach, derive, lookup, mark, stack
+from perpupil.payroll.cleaning import EMPLOYEE, EMPLOYEE_YEAR, payroll_years
 from perpupil.payroll.matching import TEACHER, TEACHER_YEAR, known_teachers, name_variants
 from perpupil.scratch import materialize
 
 PAIR = [*TEACHER, "employee_id"]
 
+# How far off a name may be to be worth a look, and how many names an analyst is shown.
+CANDIDATE_EDITS = 3
+CANDIDATES_PER_TEACHER = 3
+
 
 def id_crosswalk(links: DataFrame, staff: DataFrame, roster: DataFrame, licences: DataFrame) -> DataFrame:
     """Every licence id and employee number that were ever linked, with the name on each side."""
@@ -34,6 +39,27 @@ def unmatched_teachers(links: DataFrame, roster: DataFrame, staff: DataFrame) ->
     return covered.selectExpr(*TEACHER_YEAR, f"{only_once} AND school_year = last_year AS is_new")
 
 
+def match_candidates(unmatched: DataFrame, proposals: DataFrame, licences: DataFrame) -> DataFrame:
+    """For each unmatched teacher-year, the nearest few employees for whom no teacher is proposed.
+
+    ``distance`` is the fewest edits between the payroll name and any spelling of the teacher's, ignoring case
+    and outer spaces. Of namesakes only the first can be listed, so the others are left out before the join.
+    """
+    year = ["district_id", "school_year"]
+    employees = aggregate(proposals, [*EMPLOYEE_YEAR, "name"], links="count(teacher_id)")
+    free = employees.where("links = 0 AND name IS NOT NULL").withColumnRenamed("fiscal_year", "school_year")
+    free = _first(derive(free, text="upper(trim(name))"), [*year, "text"], "employee_id")
+    spellings = name_variants(unmatched, licences).selectExpr(*TEACHER_YEAR, "upper(trim(name_text)) AS spelling")
+    near = join_within_edits(spellings.distinct(), free, year, "spelling", "text", CANDIDATE_EDITS)
+    candidates = aggregate(near, [*TEACHER_YEAR, "employee_id", "name"], distance="min(edits)")
+    return _first(candidates, TEACHER_YEAR, "distance, employee_id").withColumnRenamed("name", "payroll_name")
+
+
+def _first(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    ranked = derive(rows, candidate_rank=f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})")
+    return ranked.where(f"candidate_rank <= {CANDIDATES_PER_TEACHER}")
+
+
 def duplicate_matches(matches: DataFrame) -> DataFrame:
     """Matched pairs whose teacher has several employees, or whose employee several teachers, over all years."""
     pairs = aggregate(

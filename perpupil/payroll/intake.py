@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perpupil import files
 from perpupil.errors import InputError
 from perpupil.functions.accounts import account_codes, is_account_number
 from perpupil.functions.text import one_of
-from perpupil.operators.groups import aggregate, derive, small_table, stack
+from perpupil.operators.groups import derive, small_table, stack
 from perpupil.sources.delimited import csv_reader
 from perpupil.sources.inputs import MAX_DISTRICTS
 from perpupil.sources.results import Results, Table
@@ -38,22 +39,21 @@ def take_in(folder: str, districts: DataFrame, results: Results) -> None:
 
     Each district has a subfolder named ``<code>`` or ``district_code=<code>``, and replaces its earlier
     payroll by delivering. Every line is kept, with a ``problem`` or not. Fields may hold line breaks,
-    so a file is read by one task; large districts should deliver several.
+    so a file is read by one task; large districts should deliver several. Each file's header tells its layout.
     """
     spark = results.spark
-    deliveries = _deliveries(spark, folder).join(districts, "district_code", "left")
-    delivered = small_table(deliveries, MAX_DISTRICTS, "deliveries")
-    if unknown := sorted(row.district_code for row in delivered if row.district_id is None):
+    paths = files.data_files(spark, folder)
+    codes = {path.split("/")[-2].rpartition("=")[2] for path in paths}
+    ids_by_code = dict(small_table(districts.select("district_code", "district_id"), MAX_DISTRICTS, "districts"))
+    if unknown := sorted(codes - ids_by_code.keys()):
         raise InputError(f"Payroll was delivered under unknown district codes: {', '.join(unknown)}")
 
-    lines = stack(
-        _read(spark, WITH_LICENCES, [f"{folder}/{row.subfolder}" for row in delivered if row.licensed]),
-        _read(spark, WITHOUT_LICENCES, [f"{folder}/{row.subfolder}" for row in delivered if not row.licensed]),
-    )
+    licensed = {path for path in paths if "licence_id" in files.first_line(spark, path)}
+    lines = stack(_read(spark, WITH_LICENCES, licensed), _read(spark, WITHOUT_LICENCES, set(paths) - licensed))
     identified = lines.join(districts.select("district_code", "district_id"), "district_code", "left")
     typed = flag_account_problems(identified.select("line_id", "district_id", *list(WITH_LICENCES)[1:]))
 
-    district_ids = [row.district_id for row in delivered]
+    district_ids = [ids_by_code[code] for code in codes]
     results.publish({PAYROLL: typed}, district_ids)
     problems = results.read(PAYROLL).where(one_of("district_id", district_ids)).where("problem IS NOT NULL")
     results.publish({ACCOUNT_PROBLEMS: problems}, district_ids)
@@ -71,16 +71,7 @@ def flag_account_problems(payroll: DataFrame) -> DataFrame:
     )
 
 
-def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivering district, and whether its files' headers have the licence column."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr(_FILE, "value", "monotonically_increasing_id() AS position")
-    files = aggregate(numbered, ["file"], licensed="min_by(contains(value, 'licence_id'), position)")
-    placed = derive(files, subfolder=_SUBFOLDER, district_code=_DISTRICT_CODE)
-    return aggregate(placed, ["subfolder", "district_code"], licensed="bool_or(licensed)")
-
-
-def _read(spark: SparkSession, layout: dict[str, str], folders: list[str]) -> DataFrame:
+def _read(spark: SparkSession, layout: dict[str, str], paths: set[str]) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in layout.items())
-    lines = csv_reader(spark, schema).option("nullValue", "").load(folders).selectExpr("*", _FILE)
-    return derive(lines, district_code=_DISTRICT_CODE)
+    lines = csv_reader(spark, schema).option("nullValue", "").load(sorted(map(files.as_pattern, paths)))
+    return derive(lines.selectExpr("*", _FILE), district_code=_DISTRICT_CODE)

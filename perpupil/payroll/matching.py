@@ -126,6 +126,13 @@ def propose_teachers(staff: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def teachers_found(staff: DataFrame, hits: DataFrame) -> DataFrame:
+    """The teachers and ``fiscal_year`` that names propose for anyone, without pairing them with every namesake."""
+    sought = staff.where("licence_id IS NULL").selectExpr("district_id", "fiscal_year AS school_year", "name")
+    found = lookup(hits, sought.withColumnRenamed("name", "payroll_name").distinct(), NAME_YEAR, "left_semi")
+    return found.selectExpr(*TEACHER, "school_year AS fiscal_year")
+
+
 def distinct_links(proposals: DataFrame) -> DataFrame:
     """One row per employee-year and teacher proposed for it."""
     linked = proposals.where("teacher_id IS NOT NULL")

@@ -19,7 +19,7 @@ def payroll_job_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per merged pay line. A line has at most one ``teacher_id``, so duplicate matches never multiply
     money. ``incourse`` is 1 on a teacher's instructional pay and benefits.
     """
-    return _run_job(Inputs(spark, data_dir), Options(use_licence_ids=True))
+    return _run_job(Inputs.open(spark, data_dir), Options(use_licence_ids=True))
 
 
 def payroll_job_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def payroll_job_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For payroll whose licence ids are missing or cannot be trusted. Lines that differ only in them are merged.
     """
-    return _run_job(Inputs(spark, data_dir), Options(use_licence_ids=False))
+    return _run_job(Inputs.open(spark, data_dir), Options(use_licence_ids=False))
 
 
 def payroll_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def payroll_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     Districts deliver a line per pay day; everything later works on one per employee, year, account and
     description. The codes are null where the account number has an unknown layout.
     """
-    return cleaning.clean_payroll(Inputs(spark, data_dir)["payroll"])
+    return cleaning.clean_payroll(Inputs.open(spark, data_dir)["payroll"])
 
 
 def teacher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def teacher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per teacher, year, licensed name and ``variant`` for which the name has all the parts.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     variants = matching.name_variants(matching.teacher_roster(inputs["class_file"]), inputs["licences"])
     return variants.select(*matching.TEACHER_YEAR, *matching.NAME_PARTS, "variant", "name_text")
 
@@ -101,7 +101,7 @@ def payroll_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     Payroll takes the place of the ledger's compensation, so a large gap changes a district's spending. Two rows
     per district, year and ``kind``, one for each ``source``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     return reconciliation.reconcile(inputs["payroll"], inputs["ledger"])
 
 
@@ -171,8 +171,16 @@ def one_to_one_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.one_to_one(materialize(_plan(spark, data_dir).matches, "matches"))
 
 
+def manual_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each teacher not found in payroll, the three unlinked employees whose names are nearest, to check by hand.
+
+    Names more than three edits away from every spelling of the teacher's are not listed.
+    """
+    return _plan(spark, data_dir).manual_candidates
+
+
 def _plan(spark: SparkSession, data_dir: str) -> PayrollPlan:
-    return PayrollPlan(Inputs(spark, data_dir))
+    return PayrollPlan(Inputs.open(spark, data_dir))
 
 
 def _run_job(inputs: Inputs, options: Options) -> DataFrame:

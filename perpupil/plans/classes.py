@@ -84,13 +84,21 @@ class ClassPlan(Plan):
         placed = labels.with_home_school(self.seats, self.inputs["location_crosswalk"])
         homes = placed.select("row_id", *labels.HOME_SCHOOL_COLUMNS)
         delivered = derive(self.seats, **{f"delivered_{flag}": flag for flag in CLASS_FLAGS}).drop(*CLASS_FLAGS)
-        return delivered.join(paid, "row_id", "left").join(homes, "row_id", "left")
+        for added in (paid, homes, labels.dashboard_labels(self.seats).select("row_id", *labels.LABEL_COLUMNS)):
+            # A row per seat is too much to broadcast, however well it compresses.
+            delivered = delivered.join(added.hint("merge"), "row_id", "left")
+        return delivered
 
     @built_once
     def dashboard(self) -> DataFrame:
         """The extract for the class dashboard."""
         return labels.dashboard_extract(self.paid_seats, self.seats)
 
+    @built_once
+    def exclusion_check(self) -> DataFrame:
+        """The check of instructional payroll against the pay profile, both after exclusions."""
+        return reports.pay_after_exclusions(self.payroll.flagged, self.teacher_pay)
+
     @built_once
     def conservation(self) -> DataFrame:
         """The check of shared teacher pay against instructional payroll."""

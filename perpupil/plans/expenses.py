@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from perpupil.expenses import depreciation, lines, matrix, swap
-from perpupil.expenses.cascade import Cascade, Step, set_teacher_pay_apart
+from perpupil.expenses import depreciation, lines, matrix, reports, swap
+from perpupil.expenses.cascade import Cascade, Sheets, Step, set_teacher_pay_apart
 from perpupil.functions.money import money_sum
 from perpupil.operators.groups import aggregate, derive, stack
 from perpupil.plans.base import DEFAULTS, Options, Plan, built_once
@@ -58,7 +60,8 @@ class CategoryPlan(Plan):
     @built_once
     def _cascade(self) -> Cascade:
         chart, crosswalk = self.inputs["account_chart"], self.inputs["location_crosswalk"]
-        return Cascade(swap.ledger_purchases(self.ledger), self.pay_lines, chart, crosswalk, self.inputs.corrections)
+        pay_lines, sheets = concurrently(self.spark, lambda: self.pay_lines, lambda: Sheets.resolve(chart, crosswalk))
+        return Cascade(swap.ledger_purchases(self.ledger), pay_lines, sheets, self.inputs.corrections)
 
 
 class ExpensePlan(CategoryPlan):
@@ -133,12 +136,22 @@ class ExpensePlan(CategoryPlan):
     @built_once
     def export(self) -> Export:
         """The transactions as the statewide database gets them. Descriptions are filled only if it lists one."""
-        fields = self.options.expense_fields or lines.EXPORT_FIELDS
+        fields = self._export_fields
         rows = self.described if set(fields) & set(lines.DESCRIPTIONS.values()) else self.transactions
+        return Export(self._labelled(rows), fields, with_district_names(self.transactions, self.inputs["districts"]))
+
+    @built_once
+    def export_coverage(self) -> DataFrame:
+        """What the export's field list takes of the transactions' columns, drops, and asks for in vain."""
+        return reports.field_coverage(self._labelled(self.described), lines.DELIVERED_COLUMNS, self._export_fields)
+
+    @built_once
+    def _export_fields(self) -> Sequence[str]:
+        return self.options.expense_fields or self.inputs.field_list("expense_fields") or lines.EXPORT_FIELDS
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         labelled = self.correct("category_label", lines.label_lines(rows, self.inputs["spending_categories"]))
-        districts = self.inputs["districts"]
-        census = with_district_names(self.transactions, districts)
-        return Export(with_district_names(labelled, districts), fields, census)
+        return with_district_names(labelled, self.inputs["districts"])
 
     @built_once
     def _spent(self) -> DataFrame:

@@ -10,12 +10,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from perpupil.classes import reports as class_reports
 from perpupil.errors import InputError
 from perpupil.expenses import reports as expense_reports
 from perpupil.operators.groups import derive
-from perpupil.payroll import identities
 from perpupil.payroll import reports as payroll_reports
 from perpupil.payroll.reconciliation import update_shared_check
 from perpupil.plans import tables
@@ -27,9 +27,12 @@ from perpupil.plans.stored import Stored
 from perpupil.plans.students import StudentPlan
 from perpupil.scratch import scratch_scope
 from perpupil.session import concurrently
+from perpupil.sources import schemas
+from perpupil.sources.database import load_export
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Outputs, Results, Table
 from perpupil.students import checks
+from perpupil.students.profiles import resource_profiles
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +58,7 @@ class Job:
     @property
     def all_input_tables(self) -> set[str]:
         """Every input table that the job reads."""
-        return {*self.input_tables, "districts", "district_corrections"}
+        return {*self.input_tables, "districts", *schemas.CORRECTION_TABLES}
 
     def run(self, inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
         """Publish the job's tables for the selected districts, and only then record it as finished."""
@@ -78,7 +81,7 @@ class Job:
         return tuple(district for district in inputs.district_ids if not is_current(district))
 
     def _basis(self, inputs: Inputs, options: Options) -> str:
-        chosen = {name: getattr(options, name) for name in self.option_names}
+        chosen = {name: getattr(options, name) or inputs.field_list(name) for name in self.option_names}
         return json.dumps({"inputs": inputs.fingerprint(self.all_input_tables), **chosen})
 
 
@@ -93,7 +96,7 @@ def payroll_outputs(inputs: Inputs, results: Results, options: Options) -> Outpu
         tables.TEACHER_PAY_PROFILE: lambda: plan.profile,
         tables.TEACHER_ID_CROSSWALK: lambda: plan.crosswalk,
         tables.UNMATCHED_TEACHERS: lambda: plan.unmatched,
-        tables.DUPLICATE_MATCHES: lambda: identities.duplicate_matches(plan.matches),
+        tables.DUPLICATE_MATCHES: lambda: plan.duplicates,
         tables.PAY_OUTLIERS: lambda: payroll_reports.pay_outliers(plan.profile),
         tables.PAYROLL_CHECKS: lambda: payroll_reports.integrity_checks(inputs["payroll"], flagged, plan.profile),
     }
@@ -108,6 +111,7 @@ def class_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs
         tables.FINAL_PAYROLL: lambda: plan.final_payroll,
         tables.CLASS_DASHBOARD: lambda: plan.dashboard,
         tables.UNMAPPED_SCHOOLS: lambda: class_reports.unmapped_schools(plan.seats, inputs["location_crosswalk"]),
+        tables.EXCLUSION_CHECKS: lambda: plan.exclusion_check,
         tables.TEACHER_PAY_CHECKS: lambda: plan.conservation,
     }
 
@@ -133,6 +137,7 @@ def expense_export_outputs(plan: ExpensePlan) -> Outputs:
     return {
         tables.EXPENSE_EXPORT: lambda: plan.export,
         tables.INCOMPLETE_EXPENSES: lambda: expense_reports.incomplete_lines(plan.export.rows),
+        tables.OWN_CATEGORIES: lambda: expense_reports.own_categories(plan.transactions, categories),
         tables.UNEXPLAINED_SUBCODES: lambda: expense_reports.unexplained_subcodes(plan.export.rows, categories),
     }
 
@@ -172,7 +177,7 @@ EXPENSES = Job(
 STUDENTS = Job(
     "students",
     student_outputs,
-    input_tables=["student_services", "course_grades", "spending_categories"],
+    input_tables=["student_services", "course_grades", "spending_categories", "district_categories"],
     earlier_tables=[tables.CLASS_ROWS, tables.SPENDING_MATRIX],
     option_names=["class_fields"],
 )
@@ -208,3 +213,16 @@ def redo_matrix(inputs: Inputs, results: Results, run_no: int, options: Options
     with scratch_scope(inputs.spark):
         matrix = ExpensePlan(inputs, options, Stored(inputs, results)).matrix
         results.publish({tables.SPENDING_MATRIX: derive(matrix, run_no=str(run_no))}, inputs.district_ids)
+
+
+def load_database(inputs: Inputs, results: Results, database: Results) -> None:
+    """Replace the selected districts' rows in both statewide tables by their current export files."""
+    districts = inputs["districts"]
+    loads = (partial(load_export, database, name, results, table, districts) for name, table in tables.EXPORTS.items())
+    concurrently(inputs.spark, *loads)
+
+
+def build_profiles(results: Results) -> None:
+    """Publish the students' profiles from all that the jobs have stored. Students move, so this is statewide."""
+    profiles = resource_profiles(results.read(tables.STUDENT_SPENDING), results.read(tables.CLASS_ROWS))
+    results.publish({tables.STUDENT_PROFILES: profiles}, results.current_runs(tables.STUDENT_SPENDING))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from perpupil.operators.groups import derive, lookup, mark
+from perpupil.classes.weights import school_age
+from perpupil.operators.groups import derive, lookup, mark, stack
 from perpupil.payroll import cleaning, identities, matching, pay
 from perpupil.plans.base import Plan, built_once
 from perpupil.scratch import materialize
@@ -38,8 +39,11 @@ class PayrollPlan(Plan):
 
     @built_once
     def roster(self) -> DataFrame:
-        """The teacher-years to be found."""
-        return materialize(matching.teacher_roster(self.inputs["class_file"]), "roster")
+        """The teacher-years to be found, including those that only a correction gives a class."""
+        rows = self.inputs["class_file"]
+        if "class" in self.inputs.corrections:
+            rows = stack(rows, self.correct("class", school_age(rows)))
+        return materialize(matching.teacher_roster(rows), "roster")
 
     @built_once
     def hits(self) -> DataFrame:
@@ -53,6 +57,12 @@ class PayrollPlan(Plan):
         """All matches of teachers and employees by name, before licence ids and corrections have a say."""
         return matching.name_matches(self.hits, self.staff)
 
+    @built_once
+    def duplicates(self) -> DataFrame:
+        """The ambiguous name matches that the corrections have not resolved."""
+        matches = self.correct("match", derive(self.matches, fiscal_year="school_year", name="payroll_name"))
+        return identities.duplicate_matches(matches.where("teacher_id IS NOT NULL"))
+
     @built_once
     def links(self) -> DataFrame:
         """Every teacher that an employee may be, by name or by licence id."""
@@ -81,7 +91,29 @@ class PayrollPlan(Plan):
     @built_once
     def unmatched(self) -> DataFrame:
         """The teachers who were not found."""
-        return identities.unmatched_teachers(self.links, self.roster, self.staff)
+        staff, corrected = self._corrected
+        found = matching.teachers_found(staff, self.hits.where("NOT known"))
+        return identities.unmatched_teachers(stack(found, *corrected), self.roster, self.staff)
+
+    @built_once
+    def manual_candidates(self) -> DataFrame:
+        """For each teacher who was not found, the unlinked employees whose names come closest."""
+        proposals = self._proposals(matching.best_hit_per_name(self.hits.where("NOT known")))
+        return identities.match_candidates(self.unmatched, proposals, self.inputs["licences"])
 
     def _proposals(self, hits: DataFrame) -> DataFrame:
-        return self.correct("match", matching.propose_teachers(self.staff, hits))
+        """The teachers that these hits propose; but all that any hit does for employees who may be corrected."""
+        staff, corrected = self._corrected
+        return stack(matching.propose_teachers(staff, hits), *corrected)
+
+    @built_once
+    def _corrected(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The staff whom no correction can touch, and the corrected proposals of the others, if there can be any.
+
+        Removing a wrong match must leave the right one, so only for these are all namesakes spelled out.
+        """
+        if "match" not in self.inputs.corrections:
+            return self.staff, []
+        touched = materialize(self.inputs.corrections.within_reach("match", self.staff), "corrected-staff")
+        proposals = self.correct("match", matching.propose_teachers(touched, self.hits.where("NOT known")))
+        return lookup(self.staff, touched, cleaning.EMPLOYEE_YEAR, "left_anti"), [materialize(proposals, "proposals")]

@@ -70,4 +70,4 @@ class Stored:
         return self._read(tables.SPENDING_MATRIX)
 
     def _read(self, table: Table) -> DataFrame:
-        return self.inputs.restrict(self.results.read(table, covering=self.inputs.district_ids))
+        return self.results.read(table, covering=self.inputs.district_ids)

@@ -6,9 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from perpupil.classes.labels import HOME_SCHOOL_COLUMNS, LABEL_COLUMNS
 from perpupil.classes.weights import SCHOOL_YEAR, SEAT_IDS, STUDENT_YEAR
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS
-from perpupil.operators.groups import derive, lookup
+from perpupil.operators.groups import derive
 from perpupil.plans.base import DEFAULTS, Options, Plan, built_once
 from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import ExpensePlan
@@ -18,8 +19,8 @@ from perpupil.session import concurrently
 from perpupil.sources.delimited import Export
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.mappings import with_district_names
-from perpupil.students import allocation, assessments, checks, services
-from perpupil.students.rules import RULE_COLUMNS, RuleBook
+from perpupil.students import allocation, assessments, checks, profiles, services
+from perpupil.students.rules import RULE_COLUMNS, RuleBook, valid_entries
 
 _EXPORT_FIELDS = [
     "lea_id", "lea_code", "lea_name", *SEAT_IDS, *allocation.SPENDING_COLUMNS,
@@ -32,20 +33,26 @@ class StudentPlan(Plan):
 
     The seats are cut down to a few columns early; ``carry`` names further class file columns to keep.
     The seats' side and the money's side do not depend on each other, and are built side by side.
+    ``detailed`` is passed on to the plan of the expenses.
     """
 
     def __init__(
-        self, inputs: Inputs, options: Options = DEFAULTS, stored: Stored | None = None, carry: Sequence[str] = ()
+        self,
+        inputs: Inputs,
+        options: Options = DEFAULTS,
+        stored: Stored | None = None,
+        carry: Sequence[str] = (),
+        detailed: bool = False,
     ) -> None:
         super().__init__(inputs, options)
         self.classes = stored or ClassPlan(inputs, options)
-        self.expenses = stored or ExpensePlan(inputs, options, self.classes)
+        self.expenses = stored or ExpensePlan(inputs, options, self.classes, detailed)
         self.carry = carry
 
     @built_once
     def rulebook(self) -> RuleBook:
-        """The categories' rules."""
-        return RuleBook(self.inputs["spending_categories"])
+        """The categories' rules, statewide and local."""
+        return RuleBook(self.inputs["spending_categories"], self._local_entries)
 
     @built_once
     def seats(self) -> DataFrame:
@@ -76,8 +83,8 @@ class StudentPlan(Plan):
     def pools(self) -> DataFrame:
         """The school and district pools, with their category's place in the reports."""
         pools = allocation.money_pools(self.matrix, self.weights, self.rulebook)
-        reporting = self.inputs["spending_categories"].select("subcode", "tc_name", "course_subject")
-        return materialize(self.correct("reporting_category", lookup(pools, reporting, ["subcode"])), "pools")
+        reported = allocation.with_reporting(pools, self.inputs["spending_categories"], self._local_entries)
+        return materialize(self.correct("reporting_category", reported), "pools")
 
     @built_once
     def rates(self) -> DataFrame:
@@ -92,17 +99,32 @@ class StudentPlan(Plan):
     @built_once
     def spending(self) -> DataFrame:
         """The seats with their teacher pay and their spending totals."""
+        return self._spending_with()
+
+    @built_once
+    def local_spending(self) -> DataFrame:
+        """The same with ``local_amount``, the seat's share of the categories that its district defines itself."""
+        return self._spending_with(local_amount="IF(local, rate, 0)")
+
+    def _spending_with(self, **measures: str) -> DataFrame:
         prices, seats = concurrently(
             self.spark,
-            lambda: self._price_lists(allocation.SPENDING_MEASURES),
+            lambda: self._price_lists({**allocation.SPENDING_MEASURES, **measures}),
             lambda: self.classes.with_teacher_pay(self.seats),
         )
         return allocation.seat_spending(allocation.allocate(seats, prices, self.rulebook))
 
     @built_once
     def student_spending(self) -> DataFrame:
-        """The seats' spending, beside the totals of their student-year and class."""
-        return self._totalled.select(*SEAT_IDS, *allocation.SPENDING_COLUMNS)
+        """The seats' spending, beside the totals and the labels of their student-year and class."""
+        class_labels = self.classes.class_rows.select("row_id", *HOME_SCHOOL_COLUMNS, *LABEL_COLUMNS).hint("merge")
+        labelled = self._totalled.join(class_labels, "row_id", "left")
+        return labelled.select(*SEAT_IDS, *allocation.SPENDING_COLUMNS, "all_nocd", *class_labels.columns[1:])
+
+    @built_once
+    def profiles(self) -> DataFrame:
+        """Each student's years across all selected districts."""
+        return profiles.resource_profiles(self.spending, self.classes.seats)
 
     @built_once
     def grand_totals(self) -> DataFrame:
@@ -115,7 +137,8 @@ class StudentPlan(Plan):
 
         Its field list may also name any column of the class rows, and any reporting category.
         """
-        fields = self.options.class_fields or [*_EXPORT_FIELDS, *self.rulebook.subcodes]
+        standard = [*_EXPORT_FIELDS, *self.rulebook.subcodes]
+        fields = self.options.class_fields or self.inputs.field_list("class_fields") or standard
         totalled, facts, prices = concurrently(
             self.spark,
             lambda: self._totalled,
@@ -123,7 +146,7 @@ class StudentPlan(Plan):
             lambda: allocation.category_prices(self.rates, self.rulebook),
         )
         districts = self.inputs["districts"]
-        rows = with_district_names(totalled.join(facts, "row_id", "left"), districts)
+        rows = with_district_names(totalled.join(facts.hint("merge"), "row_id", "left"), districts)
         keep = [column for column in rows.columns if column in {*fields, "lea_code"}]
 
         reported = [name for name in self.rulebook.reporting_names if name in fields and name not in keep]
@@ -139,7 +162,13 @@ class StudentPlan(Plan):
     @built_once
     def _totalled(self) -> DataFrame:
         spending = materialize(self.spending.select(*SEAT_IDS, *RULE_COLUMNS, *allocation.SEAT_AMOUNTS), "spending")
-        return allocation.with_group_totals(spending)
+        # The database knows the total without capital outlay under a second name.
+        return derive(allocation.with_group_totals(spending), all_nocd="total_expense_c")
+
+    @built_once
+    def _local_entries(self) -> DataFrame | None:
+        listed = self.inputs.optional("district_categories")
+        return None if listed is None else materialize(valid_entries(listed), "local-categories")
 
     def _class_rows(self, fields: Sequence[str]) -> DataFrame:
         """The standard export needs only class file columns; another field list may name what the class stage adds."""

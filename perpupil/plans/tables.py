@@ -17,6 +17,7 @@ TEACHER_PAY = Table("teacher_pay", by_district=True)
 FINAL_PAYROLL = Table("final_payroll", by_district=True)
 CLASS_DASHBOARD = Table("class_dashboard", by_district=True)
 UNMAPPED_SCHOOLS = Table("unmapped_schools")
+EXCLUSION_CHECKS = Table("exclusion_checks")
 TEACHER_PAY_CHECKS = Table("teacher_pay_checks")
 
 # Expense job
@@ -28,6 +29,7 @@ UNMAPPED_LOCATIONS = Table("unmapped_locations")
 UNCATEGORISED_SPENDING = Table("uncategorised_spending")
 DUPLICATE_DESCRIPTIONS = Table("duplicate_descriptions")
 INCOMPLETE_EXPENSES = Table("incomplete_expenses")
+OWN_CATEGORIES = Table("own_categories")
 UNEXPLAINED_SUBCODES = Table("unexplained_subcodes")
 
 # Student job
@@ -40,9 +42,13 @@ GRAND_TOTAL_CHECKS = Table("grand_total_checks")
 
 # Written on request
 WIDE_MATRIX = Table("spending_matrix_wide")
+STUDENT_PROFILES = Table("student_profiles")
+
+# The export from which each table of the statewide database is loaded.
+EXPORTS = {"expense": EXPENSE_EXPORT, "class": CLASS_EXPORT}
 
 # Before results are made public, every row of a check should have passed, and every fault list be empty.
-CHECKS = [PAYROLL_CHECKS, TEACHER_PAY_CHECKS, GRAND_TOTAL_CHECKS]
+CHECKS = [PAYROLL_CHECKS, EXCLUSION_CHECKS, TEACHER_PAY_CHECKS, GRAND_TOTAL_CHECKS]
 FAULT_LISTS = [
     UNMAPPED_SCHOOLS,
     UNMAPPED_LOCATIONS,

@@ -23,8 +23,6 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Tables have a folder per district, too few to be worth a Spark job just to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # The JVM's own upper case is as good for names, and spares each executor seconds of building tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 SESSION_SETTINGS = {

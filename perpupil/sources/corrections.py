@@ -6,8 +6,9 @@ values in ``where_equal``, put the values in ``set_values``. Values are written
 null. All corrections of a point see the uncorrected row; where several set the same column, the
 highest ``row_no`` wins.
 
-A fix that needs more than equality, such as a pattern or a range, can be given as a hook: a function
-from DataFrame to DataFrame that is applied at a point after the table's corrections.
+A fix by prefix, range or pattern goes in ``district_rules``, which are applied at the same points, before
+the corrections. Anything else can be given as a hook: a function from DataFrame to DataFrame that is
+applied at a point last.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame
 from perpupil.errors import InputError
 from perpupil.functions.accounts import ACCOUNT_CODES
 from perpupil.functions.text import literal, text_array
-from perpupil.operators.groups import aggregate, derive, lookup, small_table
+from perpupil.operators.groups import aggregate, derive, lookup, small_table, stack
+from perpupil.sources.district_rules import DistrictRules
 
 
 class Point(NamedTuple):
@@ -33,6 +35,7 @@ class Point(NamedTuple):
 
 _ACCOUNT = set(ACCOUNT_CODES)
 _WORDING = {"fiscal_year", "name", "description"}
+_POSTING = {"ledger_id", "org2", "program2", "function2", "cat2"}
 _CLASS_FACTS = {
     "class_id", "teacher_id", "school_number", "inex_class", "inex_viz_class",
     "t_scale", "clength_student", "clength_class", "start_student", "end_student",
@@ -45,10 +48,10 @@ POINTS = {
     "payroll_account": Point(_ACCOUNT, _WORDING | {"employee_id"}),
     "pay_type": Point({"pay_type"}, _ACCOUNT | _WORDING | {"employee_id", "teacher_id"}),
     "class": Point(_CLASS_FACTS, {"row_id", "school_year", "student_id", "grade_level"}),
-    "ledger_account": Point(_ACCOUNT, _WORDING | {"ledger_id", "org2", "program2", "function2", "cat2"}),
-    "default_category": Point({"subcode"}, _ACCOUNT | _WORDING),
-    "local_category": Point({"subcode"}, _ACCOUNT | _WORDING),
-    "final_category": Point({"subcode"}, _ACCOUNT | _WORDING),
+    "ledger_account": Point(_ACCOUNT, _WORDING | _POSTING),
+    "default_category": Point({"subcode"}, _ACCOUNT | _WORDING | _POSTING),
+    "local_category": Point({"subcode"}, _ACCOUNT | _WORDING | _POSTING),
+    "final_category": Point({"subcode"}, _ACCOUNT | _WORDING | _POSTING),
     "category_label": Point({"expense_category", "pc", "pc_name", "flag_alloc_ex"}, {"fiscal_year", "subcode"}),
     "pool": Point({"u_location", "subcode"}, {"fiscal_year"}),
     "reporting_category": Point({"tc_name", "course_subject"}, {"school_year", "subcode"}),
@@ -66,8 +69,12 @@ class Corrections:
     many there are. Only the distinct combinations of column names are fetched, and checked at once.
     """
 
-    def __init__(self, table: DataFrame | None = None, hooks: Mapping[str, Hook] | None = None) -> None:
-        self._hooks = hooks or {}
+    def __init__(
+        self, table: DataFrame | None = None, hooks: Mapping[str, Hook] | None = None, rules: DataFrame | None = None
+    ) -> None:
+        self._hooks, self._rules = hooks or {}, DistrictRules(rules)
+        for use in self._rules.uses():
+            _check(*use)
         if unknown := self._hooks.keys() - POINTS.keys():
             raise InputError(f"Unknown correction points: {', '.join(sorted(unknown))}")
         # Per point, the columns that are set by the corrections that test a combination of columns.
@@ -80,8 +87,24 @@ class Corrections:
             _check(point, tested, target)
             self._shapes.setdefault(point, {}).setdefault(tuple(tested), set()).add(target)
 
+    def __contains__(self, point: str) -> bool:
+        return point in self._rules or point in self._shapes or point in self._hooks
+
+    def within_reach(self, point: str, rows: DataFrame) -> DataFrame:
+        """Those rows that could be corrected at a point, whatever the columns that they do not have yet will hold."""
+        if point in self._rules or point in self._hooks:
+            return rows
+        types, reached = dict(rows.dtypes), []
+        for tested in self._shapes.get(point, ()):
+            known = [column for column in tested if column in types]
+            listed = self._keyed(point, tested, {column: types[column] for column in known})
+            reached.append(lookup(rows, listed.select("district_id", *known), ["district_id", *known], "left_semi"))
+        return stack(rows.limit(0), *reached).distinct()
+
     def apply(self, point: str, rows: DataFrame) -> DataFrame:
-        """Correct ``rows``. The table's corrections add and lose none, and leave the columns as they are."""
+        """Correct ``rows``. Rules and corrections add and lose none, and leave the columns as they are."""
+        if point in self._rules:
+            rows = self._rules.apply(point, rows)
         if point in self._shapes:
             rows = self._apply_table(point, rows)
         return self._hooks[point](rows) if point in self._hooks else rows
@@ -100,8 +123,7 @@ class Corrections:
 
     def _proposed(self, point: str, tested: tuple[str, ...], names: dict[str, str], types: dict[str, str]) -> DataFrame:
         """Per district and combination of tested values, the last value proposed for each column."""
-        listed = self._table.where(f"point = {literal(point)} AND tested = {text_array(tested)}")
-        keyed = derive(listed, **{column: f"CAST(where_equal['{column}'] AS {types[column]})" for column in tested})
+        keyed = self._keyed(point, tested, {column: types[column] for column in tested})
         last_values = {
             name: f"max(struct(row_no, CAST(set_values['{target}'] AS {types[target]}) AS value)) "
             f"FILTER (WHERE map_contains_key(set_values, '{target}'))"
@@ -109,6 +131,11 @@ class Corrections:
         }
         return aggregate(keyed, ["district_id", *tested], **last_values)
 
+    def _keyed(self, point: str, tested: tuple[str, ...], types: dict[str, str]) -> DataFrame:
+        """The corrections that test these columns, with the values of some of them as typed columns."""
+        listed = self._table.where(f"point = {literal(point)} AND tested = {text_array(tested)}")
+        return derive(listed, **{column: f"CAST(where_equal['{column}'] AS {kind})" for column, kind in types.items()})
+
 
 def _check(point: str, tested: list[str], target: str) -> None:
     if point not in POINTS or target not in POINTS[point].settable:

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from perpupil.errors import InputError
 from perpupil.functions.text import literal
-from perpupil.operators.groups import aggregate, lookup, small_table, stack
+from perpupil.operators.groups import aggregate, derive, lookup, small_table, stack
+from perpupil.operators.long_expressions import stop_filter_pushdown
 from perpupil.scratch import materialize
 
 ROWS_PER_EXPORT_FILE = 100_000
@@ -65,7 +66,7 @@ def read_field_list(spark: SparkSession, path: str) -> list[str]:
     return [row.field for row in small_table(listed, MAX_FIELDS, "export fields")]
 
 
-def numbered(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+def _numbered(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The rows with their columns named by position, and the new name for each old one.
 
     Export fields are named by data, so as they are they may be neither valid nor distinct in SQL.
@@ -88,7 +89,7 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
     header = literal("|".join(export.fields))
     headers = sizes.selectExpr("district", f"{header} AS line", "explode(sequence(0, files - 1)) AS file", "0 AS place")
 
-    rows, column = numbered(export.rows)
+    rows, column = _numbered(export.rows)
     sized = lookup(rows.selectExpr("*", f"lower({column['lea_code']}) AS district"), sizes, ["district"])
     cells = ", ".join(_cell(column[field.name], field) for field in export.schema)
     lines = sized.selectExpr("district", "files", f"concat_ws('|', {cells}) AS line")
@@ -100,11 +101,37 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
     arranged.select("district", "line").write.partitionBy("district").text(folder)
 
 
+def export_lines(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """Each ``line`` of the export files but the headers, its ``cells``, and the lower-case code of its ``district``."""
+    lines = spark.read.schema("value STRING, district STRING").text(folder).withColumnRenamed("value", "line")
+    return derive(lines.where(f"line != {literal('|'.join(schema.names))}"), cells=r"split(line, r'\|')")
+
+
+def parse_export(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Turn ``cells`` into the typed columns ``_0``, ``_1``..., and add the ``problem`` of a line that does not fit."""
+    cells = [f"nullif(get(cells, {position}), '')" for position in range(len(schema))]
+    typed = {f"_{at}": f"try_cast({cells[at]} AS {field.dataType.simpleString()})" for at, field in enumerate(schema)}
+    misfits = [
+        f"_{at} IS NULL AND {cells[at]} IS NOT NULL OR {_rounded(f'_{at}', cells[at], field)}"
+        for at, field in enumerate(schema)
+    ]
+    problem = f"""CASE
+        WHEN size(cells) != {len(schema)} THEN 'field_count'
+        WHEN array_contains(array({", ".join(misfits)}), true) THEN 'field_type'
+    END"""
+    return derive(derive(lines, **typed), problem=problem).drop("cells")
+
+
 def read_export(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
-    """Read export files back. Nothing in them is escaped, so their text must be free of '|' and line breaks."""
-    by_position = StructType([StructField(f"_{position}", field.dataType) for position, field in enumerate(schema)])
-    reader = spark.read.schema(by_position).options(sep="|", header=True, quote="", recursiveFileLookup=True)
-    return reader.csv(folder).toDF(*schema.names)
+    """Read export files back. Nothing in them is escaped, so a line that a '|' or line break has broken is an error."""
+    parsed = stop_filter_pushdown(parse_export(export_lines(spark, schema, folder), schema), "problem")
+    whole = parsed.where("IF(problem IS NULL, true, raise_error('Broken export line: ' || left(line, 200)) IS NULL)")
+    return whole.select(*(f"_{position}" for position in range(len(schema)))).toDF(*schema.names)
+
+
+def _rounded(value: str, cell: str, field: StructField) -> str:
+    """Whether a cast has dropped decimals."""
+    return f"{value} != try_cast({cell} AS DECIMAL(38, 18))" if isinstance(field.dataType, DecimalType) else "false"
 
 
 def _cell(column: str, field: StructField) -> str:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,12 +18,10 @@ from perpupil.operators.groups import small_table
 from perpupil.session import apply_job_settings, concurrently, size_shuffles
 from perpupil.sources import schemas
 from perpupil.sources.corrections import Corrections, Hook
-from perpupil.sources.delimited import csv_reader
+from perpupil.sources.delimited import csv_reader, read_field_list
 
 MAX_DISTRICTS = 100_000
-
-# One task reads a mapping sheet of up to this size anyway. Telling Spark so spares the sheet's shuffles.
-SMALL_SHEET_BYTES = 256 * 1024
+MAX_YEARS = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,13 +43,17 @@ class Inputs:
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
     hooks: Mapping[str, Hook] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        apply_job_settings(self.spark)
-        size_shuffles(self.spark, [self.path(table) for table in schemas.LARGEST_TABLES])
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Inputs:
+        """The inputs in a folder, with the session tuned for them. The constructor leaves the session alone."""
+        inputs = cls(spark, folder)
+        apply_job_settings(spark)
+        size_shuffles(spark, [inputs.path(table) for table in schemas.LARGEST_TABLES])
+        return inputs
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._read(table)
-        if self.selected is None or table == "spending_categories":
+        if self.selected is None or table in schemas.CATEGORY_TABLES:
             return rows
         if table == "account_chart":
             return rows.where(f"sheet != 'district_program' OR {one_of('district_id', self.selected)}")
@@ -95,7 +98,21 @@ class Inputs:
     @cached_property
     def corrections(self) -> Corrections:
         """The selected districts' own corrections, if any were delivered."""
-        return Corrections(self["district_corrections"] if self.has("district_corrections") else None, self.hooks)
+        return Corrections(self.optional("district_corrections"), self.hooks, self.optional("district_rules"))
+
+    def optional(self, table: str) -> DataFrame | None:
+        """A table, if it was delivered."""
+        return self[table] if self.has(table) else None
+
+    def uncorrected(self) -> Inputs:
+        """The same inputs without the districts' corrections, rules and hooks."""
+        emptied = {table: self[table].limit(0) for table in schemas.CORRECTION_TABLES}
+        return replace(self, hooks={}).with_tables(**emptied)
+
+    def field_list(self, name: str) -> list[str] | None:
+        """The fields that the database wants in an export, if the folder has them as ``<name>.csv``."""
+        path = f"{self.folder}/{name}.csv"
+        return read_field_list(self.spark, path) if files.exists(self.spark, path) else None
 
     def validate(self, tables: Iterable[str] = tuple(schemas.TABLES)) -> None:
         """Refuse missing tables and columns, which a declared schema would silently read as null."""
@@ -103,15 +120,16 @@ class Inputs:
         if problems := [finding for finding in findings if finding]:
             raise InputError("; ".join(problems))
 
-    def fingerprint(self, tables: Iterable[str]) -> str:
-        """A short text that changes when files of these tables are added, removed or replaced. No row is read."""
-        stamps = {table: self._stamp(table) for table in sorted(tables) if self.has(table)}
-        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
+    def fingerprint(self, tables: Collection[str]) -> str:
+        """A short text that changes when a file of these tables is added, removed or rewritten. No row is read.
 
-    def _stamp(self, table: str) -> tuple:
-        if table in self.supplied:
-            return tuple(sorted(self.supplied[table].inputFiles()))
-        return files.stamp(self.spark, self.path(table))
+        Nothing is known about a supplied table without files, so it counts as changed every time.
+        """
+        supplied = [files.paths_of(self.supplied[table]) for table in tables if table in self.supplied]
+        if not all(supplied):
+            return uuid.uuid4().hex
+        delivered = [self.path(table) for table in tables if table not in self.supplied and self.has(table)]
+        return files.stamp(self.spark, [*delivered, *chain.from_iterable(supplied)])
 
     def _problem(self, table: str) -> str | None:
         if not self.has(table):
@@ -140,13 +158,16 @@ class Inputs:
                 raise InputError(f"table {table} is missing")
             return self.spark.createDataFrame([], schema).limit(0)
         if path.endswith(".csv"):
-            rows = csv_reader(self.spark, schema).load(path)
-        else:
-            rows = self.spark.read.schema(schema).parquet(path)
-        is_small_sheet = table in schemas.MAPPING_SHEETS and files.size(self.spark, path) <= SMALL_SHEET_BYTES
-        return rows.coalesce(1) if is_small_sheet else rows
+            return csv_reader(self.spark, schema).load(path)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def districts_of(rows: DataFrame) -> list[int]:
     """The ids of the districts that have rows."""
     return [row.district_id for row in small_table(rows.select("district_id").distinct(), MAX_DISTRICTS, "districts")]
+
+
+def district_years_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The pairs of district id and fiscal year that have rows."""
+    pairs = rows.select("district_id", "fiscal_year").distinct()
+    return [tuple(pair) for pair in small_table(pairs, MAX_DISTRICTS * MAX_YEARS, "years of districts")]

@@ -9,25 +9,22 @@ Overwriting partitions in place would give none of the three. Nothing is overwri
 
 from __future__ import annotations
 
-import json
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from perpupil import files
-from perpupil.functions.text import one_of
-from perpupil.operators.groups import small_table, stack
+from perpupil.functions.text import literal, one_of
+from perpupil.operators.groups import stack
 from perpupil.scratch import new_folder
 from perpupil.session import concurrently
 from perpupil.sources.delimited import Export, csv_reader, csv_writer, read_export, write_export
-
-MAX_RUNS = 100_000
+from perpupil.sources.run_log import Part, Run, RunLog, last_by_part
 
 
 @dataclass(frozen=True)
@@ -39,23 +36,6 @@ class Table:
     by_district: bool = False
 
 
-@dataclass(frozen=True)
-class Run:
-    """An entry of the run log.
-
-    Attributes:
-        name: also the name of its folders. Later runs have greater names.
-        district_ids: the districts that it covered, with or without rows.
-        tables: the format, layout and schema of each table that it wrote.
-        finished: the job that is complete with this entry, and what that job's result depended on.
-    """
-
-    name: str
-    district_ids: list[int]
-    tables: dict[str, dict] = field(default_factory=dict)
-    finished: dict[str, str] = field(default_factory=dict)
-
-
 Content = DataFrame | Export
 Outputs = Mapping[Table, Content | Callable[[], Content]]
 
@@ -66,19 +46,18 @@ class Results:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._log_folder = f"{folder}/run_log"
-        self._known_runs: list[Run] = []
-        self._lock = threading.Lock()
+        self._log = RunLog(spark, f"{folder}/run_log")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Results:
         """An empty output folder on shared scratch storage."""
         return cls(spark, new_folder(spark, "results"))
 
-    def publish(self, outputs: Outputs, district_ids: Iterable[int]) -> None:
-        """Replace all rows of these districts in the given tables, leaving other districts alone.
+    def publish(self, outputs: Outputs, parts: Iterable[Part]) -> None:
+        """Replace all rows of these districts, or (district, fiscal year) pairs, leaving the others alone.
 
-        The tables are written side by side. One given as a function is also built side by side.
+        The tables are written side by side. One given as a function is also built side by side. A table
+        must always be published by the same kind of part.
         """
         name = self._new_run_name()
         writes = [partial(self._write, table, content, name) for table, content in outputs.items()]
@@ -86,30 +65,34 @@ class Results:
             table.name: {"format": table.format, "by_district": table.by_district, "schema": schema.jsonValue()}
             for table, schema in zip(outputs, concurrently(self.spark, *writes), strict=True)
         }
-        self._log(Run(name, sorted(district_ids), tables=layouts))
+        parts = list(parts)
+        yearly = any(isinstance(part, tuple) for part in parts)
+        district_ids, fiscal_years = map(list, zip(*parts)) if yearly else (sorted(parts), [])
+        self._log.add(Run(name, district_ids, tables=layouts, fiscal_years=fiscal_years))
 
     def mark_finished(self, job: str, district_ids: Iterable[int], basis: str) -> None:
         """Record that a job has published all its tables for these districts, from inputs described by ``basis``."""
-        self._log(Run(self._new_run_name(), sorted(district_ids), finished={job: basis}))
+        self._log.add(Run(self._new_run_name(), sorted(district_ids), finished={job: basis}))
 
-    def read(self, table: Table, covering: Iterable[int] = ()) -> DataFrame:
-        """The current rows of a table, read with the schema declared in the log.
+    def read(self, table: Table, covering: Collection[Part] | None = None) -> DataFrame:
+        """The current rows of a table, or only those of the parts in ``covering``, with the schema in the log.
 
-        Fails if one of the districts in ``covering`` was never run, which would look like having no rows.
+        Fails if one of those parts was never run, which would look like having no rows.
         """
         runs = self._runs_of(table.name)
         if not runs:
             raise FileNotFoundError(f"No finished run has written {table.name} in {self.folder}.")
-        current = _last_by_district(runs)
-        if never_run := sorted(set(covering) - current.keys()):
+        current = last_by_part(runs)
+        wanted = set(current if covering is None else covering)
+        if never_run := sorted(wanted - current.keys()):
             raise FileNotFoundError(f"No finished run has written {table.name} for the districts {never_run}.")
-        district = "lea_id" if table.format == "export" else "district_id"
-        parts = []
-        for run in _still_needed(runs):
-            kept = [district_id for district_id in run.district_ids if current[district_id] is run]
-            rows = self._scan(table, run)
-            parts.append(rows if kept == run.district_ids else rows.where(one_of(district, kept)))
-        return stack(*parts)
+        scans = []
+        for run in runs:
+            kept = [part for part in run.parts if current[part] is run and part in wanted]
+            if kept or run is runs[-1]:
+                rows = self._scan(table, run)
+                scans.append(rows if kept == run.parts else rows.where(_within(kept, table)))
+        return stack(*scans)
 
     def table(self, name: str) -> Table:
         """The stored table of that name."""
@@ -118,30 +101,41 @@ class Results:
         layout = runs[-1].tables[name]
         return Table(name, layout["format"], layout["by_district"])
 
-    def current_runs(self, table: Table) -> dict[int, Run]:
-        """For each district, the run whose folder holds its rows of the table."""
-        return _last_by_district(self._runs_of(table.name))
+    def current_runs(self, table: Table) -> dict[Part, Run]:
+        """For each district, or year of one, the run whose folder holds its rows of the table."""
+        return last_by_part(self._runs_of(table.name))
 
     def finished_runs(self, job: str) -> dict[int, Run]:
         """For each district, the entry with which the job last finished."""
-        return _last_by_district(run for run in self._runs() if job in run.finished)
+        return last_by_part(run for run in self._log.current() if job in run.finished)
 
     def next_run_no(self) -> int:
         """The number that the next run gets, counting from 1."""
-        return len(self._runs()) + 1
+        return max((run.number for run in self._log.current()), default=0) + 1
 
-    def current_folders(self, table: Table) -> dict[int, str]:
+    def current_folders(self, table: Table) -> dict[Part, str]:
         """For each district, the folder in which another program finds its current rows of the table."""
-        return {district: self._folder(table.name, run.name) for district, run in self.current_runs(table).items()}
+        return {part: self._folder(table.name, run.name) for part, run in self.current_runs(table).items()}
+
+    def latest_folder(self, table: Table) -> str:
+        """The folder into which the table was last published."""
+        return self._folder(table.name, self._runs_of(table.name)[-1].name)
+
+    def current_files(self, table: Table) -> Iterator[tuple[str, StructType, list[Part]]]:
+        """Each folder with current rows of the table, its schema, and the districts whose rows in it are current."""
+        runs = self._runs_of(table.name)
+        current = last_by_part(runs)
+        for run in runs:
+            if kept := [part for part in run.parts if current[part] is run]:
+                yield self._folder(table.name, run.name), StructType.fromJson(run.tables[table.name]["schema"]), kept
 
     def superseded_folders(self) -> list[str]:
         """The folders that no reader needs any more. It is left to the operator to archive or remove them."""
-        superseded = []
-        for name in sorted({name for run in self._runs() for name in run.tables}):
-            runs = self._runs_of(name)
-            needed = {run.name for run in _still_needed(runs)}
-            superseded += [self._folder(name, run.name) for run in runs if run.name not in needed]
-        return superseded
+        written = {(table, run.name) for run in self._log.history() for table in run.tables}
+        for table in {table for table, _ in written}:
+            runs = self._runs_of(table)
+            written -= {(table, run.name) for run in (runs[-1], *last_by_part(runs).values())}
+        return [self._folder(table, run) for table, run in sorted(written)]
 
     def _folder(self, table_name: str, run_name: str) -> str:
         return f"{self.folder}/{table_name}/{run_name}"
@@ -149,21 +143,8 @@ class Results:
     def _new_run_name(self) -> str:
         return f"{self.next_run_no():08d}-{uuid.uuid4().hex[:8]}"
 
-    def _log(self, run: Run) -> None:
-        with self._lock:
-            files.write_text(self.spark, self._log_folder, f"{run.name}.json", json.dumps(asdict(run)))
-            self._known_runs.append(run)
-
-    def _runs(self) -> list[Run]:
-        """The log in order. Entries never change, so it is read again only when someone else has added one."""
-        with self._lock:
-            if files.count(self.spark, f"{self._log_folder}/*.json") != len(self._known_runs):
-                entries = small_table(self.spark.read.text(self._log_folder), MAX_RUNS, "logged runs")
-                self._known_runs = [Run(**json.loads(entry.value)) for entry in entries]
-            return sorted(self._known_runs, key=lambda run: run.name)
-
     def _runs_of(self, table_name: str) -> list[Run]:
-        return [run for run in self._runs() if table_name in run.tables]
+        return [run for run in self._log.current() if table_name in run.tables]
 
     def _write(self, table: Table, content: Content | Callable[[], Content], run_name: str) -> StructType:
         content = content() if callable(content) else content
@@ -186,11 +167,13 @@ class Results:
         return reader.format(table.format).load(folder).to(schema.toNullable())
 
 
-def _last_by_district(runs: Iterable[Run]) -> dict[int, Run]:
-    return {district_id: run for run in runs for district_id in run.district_ids}
-
-
-def _still_needed(runs: list[Run]) -> list[Run]:
-    """Of one table's runs, those that hold some district's current rows, and the last, which gives the columns."""
-    current = {run.name for run in _last_by_district(runs).values()}
-    return [run for run in runs if run.name in current or run is runs[-1]]
+def _within(parts: list[Part], table: Table) -> str:
+    """Whether a row belongs to one of the parts."""
+    district = "lea_id" if table.format == "export" else "district_id"
+    by_year = defaultdict(list)
+    for part in parts:
+        if isinstance(part, tuple):
+            by_year[f"fiscal_year <=> {literal(part[1])}"].append(part[0])
+        else:
+            by_year["true"].append(part)
+    return " OR ".join(f"({year} AND {one_of(district, ids)})" for year, ids in by_year.items()) or "false"

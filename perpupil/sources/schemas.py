@@ -77,6 +77,16 @@ DISTRICT_CORRECTIONS = """
     row_no BIGINT, district_id BIGINT, point STRING, where_equal MAP<STRING, STRING>, set_values MAP<STRING, STRING>
 """
 
+DISTRICT_RULES = """
+    row_no BIGINT, district_id BIGINT, point STRING,
+    tests ARRAY<STRUCT<field: STRING, op: STRING, args: ARRAY<STRING>>>, set_values MAP<STRING, STRING>
+"""
+
+DISTRICT_CATEGORIES = """
+    row_no BIGINT, district_id BIGINT, subcode STRING, tc_name STRING, course_subject STRING, weight_by STRING,
+    weight_rule ARRAY<STRUCT<alt: INT, field: STRING, op: STRING, args: ARRAY<STRING>>>
+"""
+
 REQUIRED_TABLES = {
     "class_file": CLASS_FILE,
     "payroll": PAYROLL,
@@ -91,7 +101,8 @@ REQUIRED_TABLES = {
     "district_filings": DISTRICT_FILINGS,
 }
 
-OPTIONAL_TABLES = {"course_grades": COURSE_GRADES, "district_corrections": DISTRICT_CORRECTIONS}
+CORRECTION_TABLES = {"district_corrections": DISTRICT_CORRECTIONS, "district_rules": DISTRICT_RULES}
+OPTIONAL_TABLES = {"course_grades": COURSE_GRADES, "district_categories": DISTRICT_CATEGORIES, **CORRECTION_TABLES}
 
 TABLES = REQUIRED_TABLES | OPTIONAL_TABLES
 
@@ -104,5 +115,5 @@ LARGEST_TABLES = ["class_file", "payroll", "ledger"]
 # Tables that people keep in spreadsheets, and may therefore deliver as CSV.
 HAND_KEPT_TABLES = {"districts", "teacher_exclusions", "account_chart", "location_crosswalk"}
 
-# Those of them that are resolved to one entry per code before they are joined.
-MAPPING_SHEETS = {"account_chart", "location_crosswalk"}
+# Tables that are read whole even for some districts, so that all districts' exports have the same columns.
+CATEGORY_TABLES = {"spending_categories", "district_categories"}

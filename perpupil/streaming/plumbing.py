@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from perpupil.errors import InputError
-from perpupil.functions.text import one_of
 from perpupil.operators.groups import lookup, stack
 from perpupil.scratch import materialize, scratch_scope
 from perpupil.sources import schemas
-from perpupil.sources.inputs import Inputs, districts_of
+from perpupil.sources.inputs import Inputs, district_years_of, districts_of
 from perpupil.sources.results import Results, Table
 
 
@@ -52,16 +51,19 @@ def keep_current(
 
 
 def upsert(changed: DataFrame, results: Results, table: Table, key: Sequence[str]) -> None:
-    """Replace or add rows by key. Only their districts are rewritten, and doing it twice changes nothing."""
+    """Replace or add rows by key; doing it twice changes nothing.
+
+    Only the districts that the rows belong to are read and rewritten, and of a table with a ``fiscal_year``
+    only those years of them.
+    """
     with scratch_scope(results.spark):
         rows = materialize(changed, "changes")
-        district_ids = districts_of(rows)
+        parts = district_years_of(rows) if "fiscal_year" in rows.columns else districts_of(rows)
         stored = results.current_runs(table)
-        if stored.keys() & district_ids:
-            earlier = results.read(table).where(one_of("district_id", district_ids))
-            rows = stack(lookup(earlier, rows, key, "left_anti"), rows)
-        if district_ids or not stored:
-            results.publish({table: rows}, district_ids)
+        if touched := stored.keys() & parts:
+            rows = stack(lookup(results.read(table, covering=touched), rows, key, "left_anti"), rows)
+        if parts or not stored:
+            results.publish({table: rows}, parts)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -12,34 +12,34 @@ from perpupil.streaming.plumbing import await_all, read_uploads
 
 def stream_ledger_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the ledger uploads; return per upload what was accepted and what lacked a usable account."""
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     await_all(*intake.start_intake(read_uploads(inputs, "ledger"), results))
     return intake.upload_summary(results)
 
 
 def stream_spending_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of purchases by location and default category."""
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     await_all(totals.start_spending_totals(read_uploads(inputs, "ledger"), inputs["account_chart"], results))
     return results.read(totals.SPENDING_TOTALS)
 
 
 def stream_payroll_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running comparison of compensation in payroll and in the ledger."""
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     await_all(totals.start_reconciliation(read_uploads(inputs, "payroll"), read_uploads(inputs, "ledger"), results))
     return results.read(totals.COMPENSATION_TOTALS)
 
 
 def stream_new_account_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of when each district first used each account code."""
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     await_all(totals.start_code_register(read_uploads(inputs, "ledger"), inputs["account_chart"], results))
     return results.read(totals.ACCOUNT_CODE_REGISTER)
 
 
 def stream_repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that were uploaded more than once, each with its original."""
-    inputs, results = Inputs(spark, data_dir), Results.temporary(spark)
+    inputs, results = Inputs.open(spark, data_dir), Results.temporary(spark)
     await_all(repeats.start_repeat_watch(read_uploads(inputs, "ledger"), results))
-    return results.read(repeats.REPEATED_POSTINGS)
+    return results.read(repeats.REPEATED_POSTINGS).drop("fiscal_year")

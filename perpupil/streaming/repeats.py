@@ -7,13 +7,17 @@ compared only with the earlier sightings of its own districts and years.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from perpupil import files
 from perpupil.expenses.swap import TRANSACTION
-from perpupil.functions.text import literal, one_of
+from perpupil.functions.text import one_of
 from perpupil.operators.groups import aggregate, derive, lookup, stack
-from perpupil.sources.inputs import districts_of
+from perpupil.scratch import materialize, scratch_scope
+from perpupil.sources.inputs import district_years_of
 from perpupil.sources.results import Results, Table
 from perpupil.streaming.plumbing import start, upsert
 
@@ -22,6 +26,7 @@ SIGHTINGS = "posting_sightings"
 
 # JSON keeps nulls, empty texts and field boundaries apart, and 256 bits do not collide.
 _FINGERPRINT = f"unhex(sha2(to_json(struct({', '.join(TRANSACTION)}, posting_date)), 256))"
+_KEY = ["fingerprint"]
 
 
 def start_repeat_watch(postings: DataFrame, results: Results, every: str | None = None) -> StreamingQuery:
@@ -29,37 +34,41 @@ def start_repeat_watch(postings: DataFrame, results: Results, every: str | None
     sightings = postings.selectExpr(
         f"{_FINGERPRINT} AS fingerprint", "district_id", "fiscal_year", "ledger_id", "batch_id", "loaded_at", "total"
     )
-    writer = sightings.writeStream.foreachBatch(lambda batch, number: absorb(batch, number, results))
+    writer = sightings.writeStream.foreachBatch(lambda batch, _: absorb(batch, results))
     return start(writer, results, REPEATED_POSTINGS.name, every)
 
 
-def absorb(sightings: DataFrame, number: int, results: Results) -> None:
+def absorb(sightings: DataFrame, results: Results) -> None:
     """Store one batch's sightings and bring the repeats of all postings in it up to date.
 
     An upload that was made earlier but arrives later takes over as the original. A batch that is
     replayed after a failure is stored twice, which changes no result.
     """
-    folder = f"{results.folder}/{SIGHTINGS}"
-    arranged = sightings.sortWithinPartitions("fiscal_year", "district_id")
-    arranged.write.parquet(f"{folder}/arrival={number}", mode="append", partitionBy="fiscal_year")
-    seen = results.spark.read.schema(f"{sightings.schema.toDDL()}, arrival BIGINT").parquet(folder)
-    touched = fresh = seen.where(f"arrival = {number}")
-    if number > 0:
-        first_year, last_year = fresh.selectExpr("min(fiscal_year)", "max(fiscal_year)").first()
-        years = f"fiscal_year BETWEEN {literal(first_year)} AND {literal(last_year)}"
-        earlier = seen.where(f"arrival < {number} AND {years}").where(one_of("district_id", districts_of(fresh)))
-        touched = stack(fresh, lookup(earlier, fresh.select("fingerprint").distinct(), ["fingerprint"], "left_semi"))
-    upsert(_repeats(touched), results, REPEATED_POSTINGS, ["ledger_id"])
+    spark, folder = results.spark, f"{results.folder}/{SIGHTINGS}"
+    with scratch_scope(spark):
+        fresh = materialize(sightings.sortWithinPartitions("fiscal_year", "district_id"), "sightings")
+        districts_by_year = defaultdict(list)
+        for district_id, year in district_years_of(fresh):
+            districts_by_year[year].append(district_id)
+        reader = spark.read.schema(fresh.schema).option("basePath", folder)
+        earlier = [
+            reader.parquet(f"{folder}/fiscal_year={year}").where(one_of("district_id", district_ids))
+            for year, district_ids in districts_by_year.items()
+            if files.exists(spark, f"{folder}/fiscal_year={year}")
+        ]
+        seen_again = lookup(stack(fresh.limit(0), *earlier), fresh.select("fingerprint").distinct(), _KEY, "left_semi")
+        upsert(_repeats(stack(fresh, seen_again)), results, REPEATED_POSTINGS, ["ledger_id"])
+        fresh.write.parquet(folder, mode="append", partitionBy="fiscal_year")
 
 
 def _repeats(sightings: DataFrame) -> DataFrame:
     postings = aggregate(
         sightings,
-        ["fingerprint"],
+        _KEY,
         original="min(struct(loaded_at, ledger_id, batch_id))",
         repeated="min(ledger_id) != max(ledger_id)",
     )
-    repeated = lookup(sightings, postings.where("repeated"), ["fingerprint"], "inner")
+    repeated = lookup(sightings, postings.where("repeated"), _KEY, "inner")
     compared = derive(repeated, original_id="original.ledger_id", same_batch="batch_id = original.batch_id")
     copies = compared.where("ledger_id != original_id")
-    return copies.select("ledger_id", "district_id", "total", "original_id", "same_batch").distinct()
+    return copies.select("ledger_id", "district_id", "fiscal_year", "total", "original_id", "same_batch").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from perpupil.expenses.codebook import MISCELLANEOUS
-from perpupil.expenses.defaults import with_default_subcode
+from perpupil.expenses.defaults import resolve_chart, with_default_subcode
 from perpupil.expenses.matrix import MATRIX_KEY
 from perpupil.functions.accounts import IS_PURCHASE, PROGRAM_WIDTH, padded
 from perpupil.functions.money import money_sum
@@ -26,7 +26,7 @@ def start_spending_totals(
     postings: DataFrame, chart: DataFrame, results: Results, every: str | None = None
 ) -> StreamingQuery:
     """Keep purchases totalled by location and default category: an early view of the spending matrix."""
-    purchases = with_default_subcode(postings.where(IS_PURCHASE), chart)
+    purchases = with_default_subcode(postings.where(IS_PURCHASE), resolve_chart(chart))
     totals = aggregate(
         derive(purchases, subcode=f"coalesce(subcode, '{MISCELLANEOUS}')"),
         MATRIX_KEY,

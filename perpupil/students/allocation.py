@@ -43,9 +43,22 @@ def rule_weights(seats: DataFrame, rulebook: RuleBook, keys: Sequence[str] = SCH
     return aggregate(rulebook.claims(seats), [*keys, "rule"], weighted_rows="count(*)", weight_total="sum(weight)")
 
 
-def by_category(per_rule: DataFrame, categories: DataFrame, rulebook: RuleBook) -> DataFrame:
-    """Repeat figures per rule for every ``subcode`` that has the rule."""
-    return per_rule.join(categories.selectExpr("subcode", f"{rulebook.rule_of('subcode')} AS rule"), "rule")
+def by_category(per_rule: DataFrame, rulebook: RuleBook) -> DataFrame:
+    """Repeat figures per rule for every ``subcode`` that has the rule in their district."""
+    districts = per_rule.select("district_id").distinct()
+    categories = districts.selectExpr("*", f"explode({text_array(rulebook.subcodes)}) AS subcode")
+    return per_rule.join(derive(categories, rule=rulebook.rule_number()), ["district_id", "rule"])
+
+
+def with_reporting(pools: DataFrame, categories: DataFrame, local_entries: DataFrame | None) -> DataFrame:
+    """Add each category's ``tc_name`` and ``course_subject``, and whether they are ``local`` to the district."""
+    reporting = ["tc_name", "course_subject"]
+    pools = lookup(pools, categories.select("subcode", *reporting), ["subcode"])
+    if local_entries is None:
+        return derive(pools, local="false")
+    own = local_entries.selectExpr("district_id", "subcode", f"struct({', '.join(reporting)}) AS own")
+    replaced = {name: f"IF(own IS NULL, {name}, own.{name})" for name in reporting}
+    return derive(lookup(pools, own, ["district_id", "subcode"]), **replaced, local="own IS NOT NULL").drop("own")
 
 
 def money_pools(matrix: DataFrame, weights: DataFrame, rulebook: RuleBook) -> DataFrame:
@@ -57,7 +70,7 @@ def money_pools(matrix: DataFrame, weights: DataFrame, rulebook: RuleBook) -> Da
     booked = matrix.withColumnsRenamed({"fiscal_year": "school_year", "u_location": "school_number"})
     schools = weights.where("rule IS NULL").selectExpr(*SCHOOL_YEAR, "true AS at_school")
     booked = derive(booked.join(schools, SCHOOL_YEAR, "left"), school_number="IF(at_school, school_number, NULL)")
-    pools = derive(aggregate(booked, POOL, money=money_sum("total")), rule=rulebook.rule_of("subcode"))
+    pools = derive(aggregate(booked, POOL, money=money_sum("total")), rule=rulebook.rule_number())
     claimed = weights.groupingSets([SCHOOL_RULE, [*DISTRICT_YEAR, "rule"]], *SCHOOL_RULE).agg(
         F.expr("sum(weight_total) AS weight_total")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,7 @@ def _per_test(pattern: str) -> list[str]:
 LEVEL_COLUMNS = _per_test("{}prof")
 LABEL_COLUMNS = _per_test("{}prof_l")
 MEAN_COLUMNS = _per_test("mean_{}")
+SUFFICIENCY_FLAGS = _per_test("{}is_suff")
 SCORE_COLUMNS = [*_per_test("{}score"), *_per_test("{}sgp"), "sgp_mean"]
 RESULT_COLUMNS = [*LEVEL_COLUMNS, *LABEL_COLUMNS, *SCORE_COLUMNS, "sgp"]
 
@@ -44,3 +46,10 @@ def spread_results(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     results = labelled.select("row_id", *STUDENT_YEAR, *RESULT_COLUMNS, *keep)
     return fill_gaps(results, STUDENT_YEAR, RESULT_COLUMNS, order="row_id")
+
+
+def insufficient_levels(seats: DataFrame) -> DataFrame:
+    """The rows that have a proficiency level although its test's flag in ``SUFFICIENCY_FLAGS`` is 0."""
+    pairs = list(zip(SUFFICIENCY_FLAGS, LEVEL_COLUMNS))
+    doubtful = seats.where(" OR ".join(f"({flag} = 0 AND {level} IS NOT NULL)" for flag, level in pairs))
+    return doubtful.select("row_id", "district_id", "school_year", "school_type", *chain.from_iterable(pairs))

@@ -13,7 +13,6 @@ from perpupil.functions.text import one_of, text_array
 from perpupil.operators.groups import aggregate, derive, lookup, stack
 from perpupil.operators.statistics import exact_median
 from perpupil.scratch import materialize
-from perpupil.sources.delimited import numbered
 from perpupil.students.allocation import SCHOOL_RULE, school_rates
 from perpupil.students.rules import RuleBook
 
@@ -25,9 +24,9 @@ CATEGORY = ["district_id", "subcode"]
 
 def rule_coverage(matrix: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
     """Per district with seats: categories with money but no rule, and with a rule but no money."""
-    ruled = seats.select("district_id").distinct().selectExpr(
-        "district_id", f"explode({text_array(rulebook.ruled_subcodes)}) AS subcode", "true AS ruled"
-    )
+    districts = seats.select("district_id").distinct()
+    listed = districts.selectExpr("*", f"explode({text_array(rulebook.subcodes)}) AS subcode", "true AS ruled")
+    ruled = listed.where(rulebook.has_rule())
     compared = aggregate(
         stack(_in_years_taught(matrix, "fiscal_year", seats), ruled),
         CATEGORY,
@@ -53,7 +52,7 @@ def explainer_gaps(matrix: DataFrame, categories: DataFrame) -> DataFrame:
 
 def unallocated_money(pools: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
     """Pools that have a rule but reached no student, with the ``gap`` in whole currency units."""
-    ruled = pools.where(f"array_contains({text_array(rulebook.ruled_subcodes)}, subcode)")
+    ruled = pools.where(rulebook.has_rule())
     gaps = derive(ruled, gap="CAST(rint(double(money) - coalesce(rate * weight_total, 0D)) AS BIGINT)")
     listed = _in_years_taught(gaps.where("gap != 0"), "school_year", seats)
     return listed.select("district_id", "school_year", "scope", "school_number", "subcode", "money", "gap")
@@ -124,18 +123,22 @@ def category_spread(spread: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(exported: DataFrame, subcodes: Sequence[str]) -> DataFrame:
-    """Per exported district and category: the lines in the files and the sum of the category's column."""
-    rows, column = numbered(exported)
-    sums = ", ".join(f"sum({column[subcode]})" for subcode in subcodes)
-    districts = aggregate(
-        rows.withColumnRenamed(column["lea_code"], "lea_code"),
-        ["lea_code"],
-        exported_rows="count(*)",
-        sums=f"CAST(array({sums}) AS ARRAY<DOUBLE>)",
-    )
-    totals = districts.selectExpr("*", f"explode(map_from_arrays({text_array(subcodes)}, sums)) AS (subcode, amount)")
-    return totals.select("lea_code", "subcode", "exported_rows", "amount")
+def control_totals(lines: DataFrame, fields: Sequence[str], subcodes: Sequence[str], districts: DataFrame) -> DataFrame:
+    """Per exported district and category: the rows in its ``export_lines`` and the sum of the category's column.
+
+    Amounts follow all text, so counted from a line's end they keep their place whatever pipes and line
+    breaks the text holds. Under a field list with text after an amount, a broken line is an error.
+    """
+    from_end = {subcode: fields.index(subcode) - len(fields) for subcode in subcodes if subcode in fields}
+    if min(from_end.values(), default=0) == -len(from_end):
+        rows = lines.where(f"length(line) - length(replace(line, '|')) >= {min(len(from_end), len(fields) - 1)}")
+    else:
+        rows = lines.where(f"IF(size(cells) = {len(fields)}, true, raise_error('Broken export line.') IS NULL)")
+    sums = ", ".join(f"sum(double(element_at(cells, {place})))" for place in from_end.values())
+    totals = aggregate(rows, ["district"], exported_rows="count(*)", sums=f"CAST(array({sums}) AS ARRAY<DOUBLE>)")
+    named = totals.join(derive(districts, district="lower(district_code)", lea_code="district_code"), "district")
+    listed = named.selectExpr("*", f"explode(map_from_arrays({text_array(from_end)}, sums)) AS (subcode, amount)")
+    return listed.select("lea_code", "subcode", "exported_rows", "amount")
 
 
 def _in_years_taught(rows: DataFrame, year: str, seats: DataFrame) -> DataFrame:

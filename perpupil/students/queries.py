@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perpupil.classes.weights import SCHOOL_YEAR, STUDENT_YEAR
+from perpupil.classes import labels
+from perpupil.classes.weights import SCHOOL_YEAR, SEAT_IDS, STUDENT_YEAR
 from perpupil.expenses import codebook as codes
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS
-from perpupil.operators.groups import derive
+from perpupil.operators.groups import aggregate, derive, stack
 from perpupil.plans import jobs, tables
 from perpupil.plans.students import StudentPlan
 from perpupil.plans.summaries import run_summary
 from perpupil.session import concurrently
+from perpupil.sources.database import load_report
+from perpupil.sources.delimited import export_lines
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
 from perpupil.students import allocation, assessments, checks, services
@@ -23,9 +26,9 @@ def statewide_spending_run(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per district and year, with the money that went in and what the seats got.
     """
     first_sitting = Results.temporary(spark)
-    jobs.run_jobs(Inputs(spark, data_dir), first_sitting, jobs=["payroll", "classes"])
+    jobs.run_jobs(Inputs.open(spark, data_dir), first_sitting, jobs=["payroll", "classes"])
     second_sitting = Results(spark, first_sitting.folder)
-    jobs.run_jobs(Inputs(spark, data_dir), second_sitting)
+    jobs.run_jobs(Inputs.open(spark, data_dir), second_sitting)
     return run_summary(second_sitting)
 
 
@@ -36,14 +39,57 @@ def student_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     outlay in place of depreciation. ``total_expense_s`` is the student's total for the year; ``teacher_pay_c``
     and ``total_wgt`` are the class's.
     """
+    return _stored_spending(spark, data_dir).select(*SEAT_IDS, *allocation.SPENDING_COLUMNS)
+
+
+def labelled_class_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the class job puts on every seat, as the student job stores them beside its spending.
+
+    A label ending in ``_of_class`` is the commonest value among the class's rows. ``all_nocd`` is the seat's
+    total without capital outlay.
+    """
+    return _stored_spending(spark, data_dir).select(
+        "row_id",
+        *STUDENT_YEAR,
+        "class_id",
+        *labels.CLASS_MODES,
+        "home_school",
+        "home_school_name",
+        "home_school_type",
+        "all_nocd",
+        *labels.AS_TEXT,
+    )
+
+
+def student_resource_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one row per student and year, statewide: enrolment, needs, test results and spending.
+
+    ``cumulative_expense`` follows the student through earlier years, whatever the district.
+    """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
-    handover = {
-        tables.CLASS_ROWS: lambda: plan.classes.class_rows,
-        tables.SPENDING_MATRIX: lambda: plan.expenses.matrix,
-    }
-    results.publish(handover, plan.inputs.district_ids)
-    jobs.STUDENTS.run(plan.inputs, results)
-    return results.read(tables.STUDENT_SPENDING)
+    results.publish({tables.STUDENT_PROFILES: plan.profiles}, plan.inputs.district_ids)
+    return results.read(tables.STUDENT_PROFILES)
+
+
+def statewide_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both exports, load the statewide tables from their files, and account for every row.
+
+    One row per district and table: the rows handed to the files, the rows loaded with their total, and the
+    lines set aside because a pipe or line break in some text broke them.
+    """
+    inputs, results, database = Inputs.open(spark, data_dir), Results.temporary(spark), Results.temporary(spark)
+    students = StudentPlan(inputs, detailed=True)
+    plans = {"expense": students.expenses, "class": students}
+    exports = {tables.EXPORTS[name]: lambda plan=plan: plan.export for name, plan in plans.items()}
+    results.publish(exports, inputs.district_ids)
+    jobs.load_database(inputs, results, database)
+
+    handed = [
+        aggregate(plan.export.census, ["district_id", "lea_code"], table_name=f"'{name}'", exported_rows="count(*)")
+        for name, plan in plans.items()
+    ]
+    report = stack(*handed).join(load_report(database), ["district_id", "table_name"])
+    return report.select("lea_code", "table_name", "exported_rows", "loaded_rows", "rejected_lines", "loaded_total")
 
 
 def student_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +99,8 @@ def student_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     results.publish({tables.CLASS_EXPORT: plan.export}, plan.inputs.district_ids)
-    return checks.control_totals(results.read(tables.CLASS_EXPORT), plan.rulebook.subcodes)
+    lines = export_lines(spark, plan.export.schema, results.latest_folder(tables.CLASS_EXPORT))
+    return checks.control_totals(lines, plan.export.fields, plan.rulebook.subcodes, plan.inputs["districts"])
 
 
 def student_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +108,7 @@ def student_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Some categories' rules test these. Repeats in their files never multiply a class row.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.open(spark, data_dir)
     served = services.with_services(inputs["class_file"], inputs["student_services"], inputs["course_grades"])
     return served.select("row_id", *STUDENT_YEAR, *services.SERVICE_COLUMNS)
 
@@ -69,7 +116,7 @@ def student_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_weight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and category, how many seats share its money and what they weigh together."""
     plan = _plan(spark, data_dir)
-    weights = allocation.by_category(plan.weights, plan.inputs["spending_categories"], plan.rulebook)
+    weights = allocation.by_category(plan.weights, plan.rulebook)
     return weights.select(*SCHOOL_YEAR, "subcode", "weighted_rows", "weight_total")
 
 
@@ -164,7 +211,18 @@ def grand_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan(spark: SparkSession, data_dir: str) -> StudentPlan:
-    return StudentPlan(Inputs(spark, data_dir))
+    return StudentPlan(Inputs.open(spark, data_dir))
+
+
+def _stored_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan, results = _plan(spark, data_dir), Results.temporary(spark)
+    handover = {
+        tables.CLASS_ROWS: lambda: plan.classes.class_rows,
+        tables.SPENDING_MATRIX: lambda: plan.expenses.matrix,
+    }
+    results.publish(handover, plan.inputs.district_ids)
+    jobs.STUDENTS.run(plan.inputs, results)
+    return results.read(tables.STUDENT_SPENDING)
 
 
 def _shares(scope: str, /, **subcodes: str | None) -> dict[str, str]:

@@ -3,13 +3,15 @@
 Rules are data, kept in ``spending_categories``. Many categories have the same rule, and a seat meets
 only about a tenth of all rules. So instead of one weight column per category, each seat carries short
 lists of the distinct rules that it meets, one list for each kind of weight.
+
+An entry of the optional table ``district_categories`` replaces a category within one district, or adds one.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from perpupil.expenses.matrix import MAX_CATEGORIES
 from perpupil.functions.text import literal, literals, one_of, text_array
-from perpupil.operators.groups import derive, small_table
+from perpupil.operators.groups import aggregate, derive, small_table, stack
 from perpupil.operators.long_expressions import split_generated_code
 from perpupil.sources import schemas
 from perpupil.students.services import SERVICE_COLUMNS
@@ -39,26 +41,47 @@ class Rule(NamedTuple):
     on_services: bool
 
 
+class _Entry(NamedTuple):
+    """A category as some ``districts`` define it, or with ``None`` the state."""
+
+    subcode: str
+    districts: list[int] | None
+    ruled: bool
+    number: int | None
+
+
+def valid_entries(district_categories: DataFrame) -> DataFrame:
+    """One entry per district and subcode. As in all hand-kept sheets, the last row counts."""
+    meaning = {name: f"max_by({name}, row_no)" for name in ("tc_name", "course_subject", "weight_by", "weight_rule")}
+    key = ["district_id", "subcode"]
+    return aggregate(district_categories.dropna(subset=key), key, **meaning)
+
+
 class RuleBook:
     """The distinct rules of a category table, numbered from 0, as SQL expressions over seats.
 
     Attributes:
         subcodes: all categories, in order.
-        ruled_subcodes: those that have a rule, whether or not any seat can meet it.
         reporting_names: the broad reporting categories that they are rolled up to.
     """
 
-    def __init__(self, categories: DataFrame) -> None:
+    def __init__(self, categories: DataFrame, local_entries: DataFrame | None = None) -> None:
         """Rules may test the columns of the class file and the services; any other test fails."""
         class_columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schemas.CLASS_FILE)}
         fields = {**class_columns, **SERVICE_COLUMNS}
-        listed = small_table(categories.drop("explainer"), MAX_CATEGORIES, "categories")
-        usable = {row.subcode: _rule(row, fields) for row in listed if row.weight_rule and row.weight_by in WEIGHTS}
-        self._rules = sorted(set(usable.values()))
-        self.subcodes = sorted(row.subcode for row in listed)
+        meaning = ["subcode", "tc_name", "weight_by", "weight_rule"]
+        entries = categories.selectExpr(*meaning, "CAST(NULL AS ARRAY<BIGINT>) AS districts")
+        if local_entries is not None:
+            entries = stack(aggregate(local_entries, meaning, districts="collect_set(district_id)"), entries)
+        listed = small_table(entries, MAX_CATEGORIES, "categories")
+        rules = [_rule(row, fields) if row.weight_rule and row.weight_by in WEIGHTS else None for row in listed]
+        self._rules = sorted(set(rules) - {None})
+        self._entries = [
+            _Entry(row.subcode, row.districts, bool(row.weight_rule), rule and self._rules.index(rule))
+            for row, rule in zip(listed, rules)
+        ]
+        self.subcodes = sorted({row.subcode for row in listed})
         self.reporting_names = sorted({row.tc_name for row in listed} - {None})
-        self.ruled_subcodes = sorted(row.subcode for row in listed if row.weight_rule)
-        self._numbers = {subcode: self._rules.index(rule) for subcode, rule in usable.items()}
 
     def __len__(self) -> int:
         return len(self._rules)
@@ -97,16 +120,33 @@ class RuleBook:
 
     def category_cost(self, subcode: str, price: str) -> str:
         """A seat's weight in one category times its price; 0 if the seat does not qualify."""
-        if subcode not in self._numbers:
-            return "0D"
-        number = self._numbers[subcode]
-        by = self._rules[number].weight_by
-        return f"IF({price} != 0 AND array_contains(rules_by_{by}, {number}), {price} * {WEIGHTS[by]}, 0D)"
-
-    def rule_of(self, subcode: str) -> str:
-        """The number of a category's rule; null if no seat can qualify for it."""
-        numbers = f"CAST(array({literals(self._numbers.values())}) AS ARRAY<INT>)"
-        return f"map_from_arrays({text_array(self._numbers)}, {numbers})[{subcode}]"
+        cost = "0D"
+        for entry in sorted((e for e in self._entries if e.subcode == subcode), key=lambda e: e.districts is not None):
+            own = "0D"
+            if entry.number is not None:
+                by = self._rules[entry.number].weight_by
+                own = f"IF({price} != 0 AND array_contains(rules_by_{by}, {entry.number}), {price} * {WEIGHTS[by]}, 0D)"
+            cost = own if entry.districts is None else f"IF({one_of('district_id', entry.districts)}, {own}, {cost})"
+        return cost
+
+    def rule_number(self) -> str:
+        """The number of the rule for a row's ``subcode`` in its district; null if no seat can qualify for it."""
+        return self._by_entry(lambda entry: entry.number)
+
+    def has_rule(self) -> str:
+        """Whether a row's ``subcode`` has a rule in its district, even one that no seat can meet."""
+        return f"{self._by_entry(lambda entry: int(entry.ruled))} = 1"
+
+    def _by_entry(self, figure: Callable[[_Entry], int | None]) -> str:
+        state = {entry.subcode: figure(entry) for entry in self._entries if entry.districts is None}
+        figures = f"CAST(array({literals(state.values())}) AS ARRAY<INT>)"
+        statewide = f"map_from_arrays({text_array(state)}, {figures})[subcode]"
+        local = " ".join(
+            f"WHEN subcode = {literal(e.subcode)} AND {one_of('district_id', e.districts)} THEN {literal(figure(e))}"
+            for e in self._entries
+            if e.districts is not None
+        )
+        return f"CASE {local} ELSE {statewide} END" if local else statewide
 
     def _met(self, weight_by: str, on_services: bool) -> str:
         slots = [

@@ -91,7 +91,7 @@ def write_rough_copy(source: str, folder: Path, seed: int = 7) -> str:
     """Blank and garble cells at random and repeat rows, keeping only what every delivery is sure to keep."""
     chance = random.Random(seed)
     tables = {}
-    for name in sorted(schemas.TABLES.keys() - {"district_corrections"}):
+    for name in sorted({*schemas.REQUIRED_TABLES, "course_grades"}):
         rows = pq.read_table(f"{source}/{name}.parquet").to_pylist()
         if name == "licences":
             rows = list({(row["district_id"], row["person_id"], row["school_year"]): row for row in rows}.values())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,8 @@ from perpupil.sources import schemas
 
 def data_dir(name: str) -> str:
     """One of the sample folders below TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -53,6 +56,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows.select(*columns or "*"))), key=_order)
 
 
+def side_by_side(spark: SparkSession, folder: str, *queries: Callable) -> dict[str, DataFrame]:
+    """Run queries a few at a time, since one alone leaves most cores idle, and give their results by name."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = pool.map(lambda query: spark.createDataFrame(query(spark, folder).toArrow()), queries)
+        return {query.__name__: result for query, result in zip(queries, results)}
+
+
 def run_sql(folder: str, sql: str) -> list[dict]:
     """Run a DuckDB statement over the tables of an input folder."""
     with duckdb.connect() as connection:

@@ -7,7 +7,10 @@ import pytest
 from perpupil.analysis.corrections import correction_impact
 from perpupil.errors import InputError
 from perpupil.operators.groups import derive
+from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import ExpensePlan
+from perpupil.plans.payroll import PayrollPlan
+from perpupil.plans.students import StudentPlan
 from perpupil.sources import schemas
 from perpupil.sources.corrections import POINTS, Corrections
 from perpupil.sources.inputs import Inputs
@@ -105,3 +108,84 @@ def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_pa
     assert sum(row[2] for row in impact) == sum(row[3] for row in impact)
     exported = ExpensePlan(inputs, detailed=True).export.rows
     assert tuples(exported.where("subcode = 'Z01'"), "expense_category") == [("Sensory Room",)]
+
+
+def _rules(spark, *entries: tuple) -> Corrections:
+    rows = [
+        (row_no, district_id, "ledger_account", [dict(zip(("field", "op", "args"), test)) for test in tests], values)
+        for row_no, (district_id, tests, values) in enumerate(entries)
+    ]
+    return Corrections(rules=frame(spark, schemas.DISTRICT_RULES, rows))
+
+
+def test_only_the_first_fitting_rule_of_the_district_is_applied(spark):
+    rules = _rules(
+        spark,
+        (2, [("u_object", "filled", None)], {"u_location": "other district"}),
+        (1, [("u_object", "prefix", ["61", "7"]), ("u_location", "null", None)], {"u_location": "prefix"}),
+        (1, [("u_location", "between", ["5", "10"])], {"u_object": "0"}),
+        (1, [("u_location", "matches", [r"\d$|it's"])], {"u_location": None}),
+        (1, [("u_object", "in", ["610"])], {"u_location": "listed"}),
+    )
+    rows = [(1, 1, 610, None), (2, 1, 610, "010"), (3, 1, 610, "+7"), (4, 1, 610, "IT'S"), (5, 1, None, "x")]
+    rows.append((6, 2, 1, ""))
+    assert tuples(rules.apply("ledger_account", frame(spark, ROWS, rows)), "n", "u_object", "u_location") == [
+        (1, 610, "prefix"),
+        (2, 0, "010"),
+        (3, 610, None),
+        (4, 610, "listed"),
+        (5, None, "x"),
+        (6, 1, "other district"),
+    ]
+
+
+@pytest.mark.parametrize("test", [("colour", "in", ["1"]), ("u_object", "like", ["1"]), ("u_object", "between", ["1"])])
+def test_a_rule_that_cannot_apply_is_refused(spark, test):
+    with pytest.raises(InputError, match="cannot test"):
+        _rules(spark, (1, [test], {"u_location": "1"}))
+
+
+def test_removing_the_wrong_matches_of_namesakes_pays_both_teachers(spark, tmp_path):
+    state = tiny_state.tables()
+    state["class_file"] += [tiny_state.seat(teacher, 1, teacher, teacher) for teacher in (73, 74, 75)]
+    state["licences"] += [tiny_state.licence(teacher, "JO", "DOE") for teacher in (73, 74, 75)]
+    state["payroll"] += [tiny_state.pay(5, "a", "Doe, Jo", 131, 100), tiny_state.pay(6, "b", "Doe, Jo", 131, 200)]
+    wrong = [{"employee_id": "a", "teacher_id": "74"}, {"employee_id": "b", "teacher_id": "73"}, {"teacher_id": "75"}]
+    state["district_corrections"] = [(n, 1, "match", pair, {"teacher_id": None}) for n, pair in enumerate(wrong)]
+    plan = PayrollPlan(Inputs(spark, write_inputs(tmp_path, **state)))
+
+    paid = tuples(plan.flagged.where("line_id > 4"), "employee_id", "teacher_id", "incourse")
+    assert paid == [("a", 73, 1), ("b", 74, 1)]
+    assert tuples(plan.crosswalk, "employee_id", "teacher_id") == [("01", 71), ("02", 72), ("a", 73), ("b", 74)]
+    assert plan.duplicates.isEmpty()
+    assert tuples(plan.unmatched, "teacher_id") == [(75,)]
+
+
+def test_a_class_that_a_correction_gives_its_teacher_gets_their_pay(spark, tmp_path):
+    state = tiny_state.tables()
+    state["class_file"][2]["teacher_id"] = None
+    state["district_corrections"] = [(1, 1, "class", {"class_id": "2"}, {"teacher_id": "72"})]
+    seats = ClassPlan(Inputs(spark, write_inputs(tmp_path, **state))).paid_seats
+    assert tuples(seats.where("row_id = 3"), "teacher_id", "a_wgtc", "inex_viz_class") == [(72, 30_000, 1)]
+
+
+def test_hooks_see_all_columns_of_their_point_wherever_the_plans_call_them(spark, tmp_path):
+    called = set()
+
+    def hook(point: str):
+        def look(rows):
+            called.add(point)
+            assert POINTS[point].settable | POINTS[point].testable <= set(rows.columns)
+            return rows
+
+        return look
+
+    def by_size(rows):
+        return derive(rows, subcode="IF(total = 600 AND program2 IS NULL AND incourse IS NULL, 'U01', subcode)")
+
+    hooks = {point: hook(point) for point in POINTS}
+    hooks["default_category"] = lambda rows: by_size(hook("default_category")(rows))
+    plan = StudentPlan(Inputs(spark, write_inputs(tmp_path, **tiny_state.tables()), hooks=hooks), detailed=True)
+    assert tuples(plan.pools.where("subcode = 'U01'"), "scope", "money") == [("district", 900), ("school", 600)]
+    assert plan.expenses.export.rows.count() == 8
+    assert called == POINTS.keys()

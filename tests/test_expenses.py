@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from perpupil.expenses.cascade import Cascade, set_teacher_pay_apart
+from perpupil.expenses.cascade import Cascade, Sheets, set_teacher_pay_apart
 from perpupil.expenses.depreciation import depreciate
 from perpupil.expenses.matrix import split_transport
 from perpupil.expenses.swap import swap_compensation
@@ -85,7 +85,7 @@ def categorised(spark):
     expenses = derive(frame(spark, schemas.LEDGER, postings), incourse="IF(name = 'TEACHER', 1, NULL)")
     chart = frame(spark, schemas.ACCOUNT_CHART, [{"row_no": n, **entry} for n, entry in enumerate(CHART)])
     sites = frame(spark, schemas.LOCATION_CROSSWALK, SITES)
-    cascade = Cascade(expenses.where(IS_PURCHASE), expenses.where(IS_COMPENSATION), chart, sites)
+    cascade = Cascade(expenses.where(IS_PURCHASE), expenses.where(IS_COMPENSATION), Sheets.resolve(chart, sites))
     return set_teacher_pay_apart(cascade.categorise(expenses))
 
 

@@ -95,8 +95,8 @@ def test_connected_groups_follow_long_chains_and_keep_scopes_apart(spark):
     assert tuples(found) == sorted((*key, low) for key, low in lowest.items() if key[1] != low)
 
 
-@pytest.mark.parametrize("sweep_limit", [150, 10_000])
-def test_greedy_pairs_equal_a_walk_in_order(spark, sweep_limit):
+def test_greedy_pairs_equal_a_walk_in_order(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     chance = random.Random(5)
     ranks = {(1, step // 2, f"e{(step + 1) // 2:03d}"): 1 for step in range(400)}
     ranks |= {(2, one, other): 1 for one in range(9) for other in ["a", "B", "é", "😀", "Ａ"]}
@@ -109,7 +109,7 @@ def test_greedy_pairs_equal_a_walk_in_order(spark, sweep_limit):
             expected.append((scope, one, other))
 
     candidates = frame(spark, "scope INT, one INT, other STRING, rank INT", [(*pair, ranks[pair]) for pair in ranks])
-    kept = greedy_pairs(candidates, ["scope"], "one", "other", "rank", sweep_limit)
+    kept = greedy_pairs(candidates, ["scope"], "one", "other", "rank")
     assert tuples(kept, "scope", "one", "other") == sorted(expected)
 
 

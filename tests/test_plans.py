@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from perpupil.classes.weights import weigh_seats
 from perpupil.expenses.cascade import Step
 from perpupil.expenses.matrix import category_totals
+from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import CategoryPlan
 from perpupil.session import JOB_SETTINGS
-from perpupil.sources import inputs as input_tables
 from perpupil.sources.inputs import Inputs
-from perpupil.sources.mappings import program_periods
 from tests import tiny_state
-from tests.support import tuples, write_inputs
+from tests.support import data_dir, write_inputs
 
 
 @pytest.fixture
@@ -47,10 +46,14 @@ def test_expenses_are_categorised_without_the_class_file_in_methods_short_enough
     assert longest_method <= int(JOB_SETTINGS["spark.sql.codegen.hugeMethodLimit"])
 
 
-def test_only_a_small_mapping_sheet_is_resolved_in_one_task(spark, sample, explain, monkeypatch):
-    small = program_periods(Inputs(spark, sample)["account_chart"])
-    monkeypatch.setattr(input_tables, "SMALL_SHEET_BYTES", 0)
-    large = program_periods(Inputs(spark, sample)["account_chart"])
-    assert "Exchange" not in explain(small)
-    assert "Coalesce" not in explain(large)
-    assert tuples(small) == tuples(large)
+def test_the_ledger_is_not_shuffled_even_if_payroll_is_too_large_to_broadcast(spark, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    plan = explain(CategoryPlan(Inputs(spark, data_dir("sf0.01"))).expenses, "simple").splitlines()
+    (ledger_scan,) = [number for number, line in enumerate(plan) if "ledger.parquet" in line]
+    assert "Union" in plan[1]
+    assert not any("Exchange" in line for line in plan[:ledger_scan])
+
+
+def test_tables_with_a_row_per_seat_are_never_broadcast(spark, tmp_path, explain):
+    plan = explain(ClassPlan(Inputs(spark, write_inputs(tmp_path, **tiny_state.tables()))).class_rows, "simple")
+    assert set(re.findall(r"(\w+Join) \[row_id", plan)) == {"SortMergeJoin"}

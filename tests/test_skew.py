@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from perpupil.classes.entities import ENTITIES, remerge, split_entities
 from perpupil.classes.weights import weigh_seats
 from perpupil.operators.fill import fill_gaps
-from perpupil.operators.groups import aggregate, attach, derive
-from perpupil.payroll.matching import best_hit_per_name, name_hits
+from perpupil.operators.groups import aggregate, attach, derive, stack
+from perpupil.payroll.matching import best_hit_per_name, name_hits, teachers_found
 from perpupil.sources import schemas
 from tests.support import frame
 from tests.tiny_state import licence
@@ -69,6 +70,23 @@ def test_seats_without_a_student_are_weighed_in_balanced_tasks(rows):
     assert _largest_task_share(weigh_seats(seats)) < 0.1
 
 
+def test_rows_of_one_large_school_without_students_are_remerged_in_balanced_tasks(rows):
+    facts = {fact: "1" for entity in ENTITIES.values() for fact in entity.facts}
+    seats = derive(
+        rows,
+        row_id="id",
+        district_id="1L",
+        school_year="2020",
+        student_id="key",
+        school_number="coalesce(key % 500, -1)",
+        core_code="coalesce(key % 700, -1)",
+        **facts,
+    )
+    elsewhere = dict.fromkeys(["student_id", "school_number", "core_code"], "-2 - key")
+    disputed = derive(seats.where("key % 100 = 0"), **elsewhere, **dict.fromkeys(facts, "int(id % 2)"))
+    assert _largest_task_share(remerge(seats, split_entities(stack(seats, disputed)))) < 0.1
+
+
 def test_namesakes_are_not_paired_with_each_other(spark):
     people = 2_000
     licences = frame(spark, schemas.LICENCES, [licence(person, "JO", "DOE") for person in range(people)])
@@ -76,3 +94,4 @@ def test_namesakes_are_not_paired_with_each_other(spark):
     staff = derive(licences, fiscal_year="school_year", employee_id="person_id", name="'DOE, JOE'")
     hits = name_hits(roster, licences, staff)
     assert (hits.count(), best_hit_per_name(hits).count()) == (people, 1)
+    assert teachers_found(derive(staff, licence_id="bigint(NULL)"), hits).count() == people

@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from perpupil import session
+from perpupil import files, session
 from perpupil.errors import InputError
 from perpupil.scratch import materialize, scratch_scope
 from perpupil.session import concurrently
+from perpupil.sources import run_log, schemas
+from perpupil.sources.database import STATEWIDE_TABLES, load_files, load_report
 from perpupil.sources.delimited import Export, read_field_list, write_export
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results, Table
@@ -73,6 +77,89 @@ def test_a_folder_is_superseded_once_no_district_is_read_from_it(spark, results)
     assert Path(first).exists()
 
 
+def test_opening_a_long_log_reads_no_more_entries_than_opening_a_short_one(spark, results, monkeypatch):
+    monkeypatch.setattr(run_log, "ENTRIES_PER_PAGE", 4)
+    table, entries_read, read_text = Table("notes"), [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *arguments: entries_read.append(1) or read_text(*arguments))
+    results.publish({table: frame(spark, NOTES, [("replaced", 1, 1)])}, [1])
+    replaced = results.latest_folder(table)
+    results.publish({table: frame(spark, NOTES, [("old but current", 1, 1)])}, [1])
+
+    def cost_of_opening(runs: int) -> int:
+        while results.next_run_no() <= runs:
+            results.mark_finished("job", [1], "basis")
+        entries_read.clear()
+        reopened = Results(spark, results.folder)
+        assert tuples(reopened.read(table), "text") == [("old but current",)]
+        assert reopened.finished_runs("job")[1].number == runs
+        return len(entries_read)
+
+    assert cost_of_opening(10) == cost_of_opening(110)
+    assert Results(spark, results.folder).superseded_folders() == [replaced]
+
+
+def test_a_line_broken_by_a_pipe_is_not_read_back_shifted(spark, results):
+    table, columns = Table("export", "export"), "lea_id BIGINT, lea_code STRING, text STRING, amount DOUBLE"
+    rows = frame(spark, columns, [(1, "0001", '"quoted"', 1.5), (2, "BBBB", "a|2", 2.5)])
+    for district_id in (1, 2):
+        own = rows.where(f"lea_id = {district_id}")
+        results.publish({table: Export(own, rows.columns, census=own)}, [district_id])
+    assert tuples(results.read(table, covering=[1])) == [(1, "0001", '"quoted"', 1.5)]
+    with pytest.raises(SparkRuntimeException, match="Broken export line"):
+        results.read(table).select("amount").collect()
+
+
+def test_the_database_loads_whole_lines_and_sets_the_others_aside(spark, results, tmp_path):
+    fields = StructType.fromDDL("code STRING, n INT, total DECIMAL(18,2)")
+    districts = frame(spark, schemas.DISTRICTS, DISTRICTS)
+
+    def deliver(folder: str, code: str, text: str) -> str:
+        (tmp_path / folder / f"district={code}").mkdir(parents=True)
+        (tmp_path / folder / f"district={code}" / "lines.txt").write_bytes(text.encode())
+        return str(tmp_path / folder)
+
+    # The lines are made up, and most of them broken on purpose.
+    deliver("first", "aaaa", 'code|n|total\n007|1|2.50\r\n "x" ||\r007|1|2.50\n\na|b|1|2\nx|1.5|2\nx|1|2.505\n')
+    load_files(results, "expense", deliver("first", "bbbb", "code|n|total\nold|1|1\nbroken\n"), fields, districts)
+    again = deliver("second", "bbbb", "code|n|total\nnew|2|7\n")
+    for _ in range(2):
+        load_files(results, "expense", again, fields, districts.where("district_id = 2"))
+    with pytest.raises(InputError, match="differs from the field list"):
+        load_files(results, "expense", deliver("third", "aaaa", "n|code|total\n1|x|1\n"), fields, districts)
+
+    stored = STATEWIDE_TABLES["expense"]
+    loaded = tuples(results.read(stored.loaded))
+    assert loaded == [(' "x" ', None, None, 1), ("007", 1, 2.5, 1), ("007", 1, 2.5, 1), ("new", 2, 7, 2)]
+    assert tuples(results.read(stored.rejected), "problem", "line") == [
+        ("field_count", ""),
+        ("field_count", "a|b|1|2"),
+        ("field_type", "x|1.5|2"),
+        ("field_type", "x|1|2.505"),
+    ]
+    assert tuples(load_report(results, ["expense"])) == [(1, "expense", 3, 4, 5.0), (2, "expense", 1, 0, 7.0)]
+
+
+def test_the_fingerprint_follows_every_file_and_distrusts_tables_without_files(spark, tmp_path):
+    part, inputs = tmp_path / "ledger.parquet" / "year [2020]" / "part.parquet", Inputs(spark, str(tmp_path))
+    part.parent.mkdir(parents=True)
+    part.write_text("600")
+    before = inputs.fingerprint(["ledger"])
+    assert inputs.fingerprint(["ledger"]) == before
+    part.write_text("900")
+    assert inputs.fingerprint(["ledger"]) != before
+    in_memory = inputs.with_tables(ledger=spark.range(1))
+    assert in_memory.fingerprint(["ledger"]) != in_memory.fingerprint(["ledger"])
+
+
+def test_inputs_tune_the_session_only_when_asked_and_never_its_case_mapping(spark, tmp_path):
+    own = spark.newSession()
+    before = own.conf.getAll
+    Inputs(own, write_inputs(tmp_path)).for_district_ids([1])
+    assert own.conf.getAll == before
+    Inputs.open(own, str(tmp_path))
+    assert own.sql("SELECT upper('\u2c5f')").first()[0] == "\u2c2f"
+
+
 def test_csv_keeps_every_value_as_it_was(spark, results):
     table = Table("notes", "csv", by_district=True)
     texts = [*TEXTS, None, "007", "#hash", "cr\rinside", "both\r\ninside", '"']
@@ -156,7 +243,7 @@ def test_shuffles_are_sized_by_the_input_unless_the_owner_has_sized_them(spark,
     sized, unsized = spark.newSession(), spark.newSession()
     sized.conf.set(setting, 3)
     unsized.conf.unset(setting)
-    partitions = [int(Inputs(each, folder).spark.conf.get(setting)) for each in (sized, unsized)]
+    partitions = [int(Inputs.open(each, folder).spark.conf.get(setting)) for each in (sized, unsized)]
     assert partitions == [3, (tmp_path / "class_file.parquet").stat().st_size]
 
 

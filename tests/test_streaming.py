@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from perpupil.cli import main
-from perpupil.sources.results import Results
+from perpupil.sources.results import Results, Table
 from perpupil.sql_definitions import statement
 from perpupil.streaming import intake, queries, repeats, totals
-from tests.support import assert_same_rows, records, run_sql
+from perpupil.streaming.plumbing import upsert
+from tests.support import assert_same_rows, frame, records, run_sql, tuples
 
 STORED = {
     "stream_ledger_intake": intake.upload_summary,
     "stream_spending_totals": lambda results: results.read(totals.SPENDING_TOTALS),
     "stream_payroll_reconciliation": lambda results: results.read(totals.COMPENSATION_TOTALS),
     "stream_new_account_codes": lambda results: results.read(totals.ACCOUNT_CODE_REGISTER),
-    "stream_repeated_postings": lambda results: results.read(repeats.REPEATED_POSTINGS),
+    "stream_repeated_postings": lambda results: results.read(repeats.REPEATED_POSTINGS).drop("fiscal_year"),
 }
 
 
@@ -65,3 +68,30 @@ def test_a_resumed_stream_loses_and_repeats_nothing(name, watched, rough):
 @pytest.mark.parametrize("name", STORED)
 def test_a_stream_over_a_single_file(spark, name, sample):
     assert_same_rows(records(getattr(queries, name)(spark, sample)), run_sql(sample, statement(name)))
+
+
+def test_a_batch_rewrites_only_its_own_years_of_its_own_districts(spark, tmp_path):
+    results, table = Results(spark, str(tmp_path)), Table("totals")
+    columns = "district_id BIGINT, fiscal_year INT, account INT, total INT"
+    history = [(*key, 0) for key in product((1, 2), range(2000, 2020), range(5))]
+    upsert(frame(spark, columns, history), results, table, ["district_id", "fiscal_year", "account"])
+    for batch in range(1, 7):
+        changed = frame(spark, columns, [(1, 2018 + batch % 2, 0, batch)])
+        upsert(changed, results, table, ["district_id", "fiscal_year", "account"])
+        assert pq.read_table(results.latest_folder(table)).num_rows == 5
+    assert results.read(table).count() == len(history)
+    assert tuples(results.read(table).where("total > 0")) == [(1, 2018, 0, 6), (1, 2019, 0, 5)]
+
+
+def test_repeats_are_found_without_opening_the_sightings_of_other_years(spark, tmp_path):
+    def arrive(*sightings: tuple[int, int]) -> None:
+        columns = "fingerprint BINARY, district_id BIGINT, fiscal_year INT, ledger_id BIGINT, batch_id BIGINT"
+        rows = frame(spark, columns, [(str(year).encode(), 1, year, ledger_id, 1) for year, ledger_id in sightings])
+        repeats.absorb(rows.selectExpr("*", "timestamp(ledger_id) AS loaded_at", "1 AS total"), results)
+
+    results = Results(spark, str(tmp_path))
+    arrive((2018, 1), (2019, 2), (2020, 3))
+    # A file that cannot be read, so that touching this year would fail.
+    (tmp_path / repeats.SIGHTINGS / "fiscal_year=2019" / "unreadable.parquet").write_text("made up")
+    arrive((2018, 4), (2020, 5))
+    assert tuples(results.read(repeats.REPEATED_POSTINGS), "ledger_id", "original_id") == [(4, 1), (5, 3)]
