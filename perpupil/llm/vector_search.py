@@ -9,7 +9,7 @@ Within a leaf the search is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -39,7 +39,9 @@ class VectorIndex:
     rows: DataFrame
 
 
-def build_index(embeddings: DataFrame, sample_rows: int = 32_768, branching: int = 32, leaf_size: int = 32) -> VectorIndex:
+def build_index(
+    embeddings: DataFrame, sample_rows: int = 32_768, branching: int = 32, leaf_size: int = 32
+) -> VectorIndex:
     """Fit a tree to at most ``sample_rows`` of the ``usable_vectors``, picked by hash, and file all of them."""
     vectors = usable_vectors(embeddings)
     sample = _sample(vectors, sample_rows)
@@ -81,8 +83,8 @@ def nearest_vectors(
 
     def search_cell(stored: pa.Table, asking: pa.Table) -> pa.Table:
         leaves, counts = from_lists(asking["leaves"])
-        owners, stored_leaves = np.repeat(np.arange(len(asking)), counts), stored["leaf"].to_numpy()
-        meetings = ((owners[leaves == leaf], np.flatnonzero(stored_leaves == leaf)) for leaf in np.unique(stored_leaves))
+        owners, filed_in = np.repeat(np.arange(len(asking)), counts), stored["leaf"].to_numpy()
+        meetings = ((owners[leaves == leaf], np.flatnonzero(filed_in == leaf)) for leaf in np.unique(filed_in))
         return _best_hits(asking, stored, meetings, k)
 
     found = _ranked(meet_in_blocks(members, visitors, search_cell, _HITS, cell_rows), k)
@@ -120,7 +122,9 @@ def _calibrate(tree: KMeansTree, rows: DataFrame, sample: pa.Table, k: int, targ
     return visits, float(np.mean(turns < visits)) if len(turns) else 1.0
 
 
-def _route(queries: DataFrame, tree: KMeansTree, sizes: np.ndarray, cells: np.ndarray, visits: int, k: int) -> DataFrame:
+def _route(
+    queries: DataFrame, tree: KMeansTree, sizes: np.ndarray, cells: np.ndarray, visits: int, k: int
+) -> DataFrame:
     """A row per query and cell with the ``leaves`` to search. A query goes on until it has seen k other rows."""
     shared = queries.sparkSession.sparkContext.broadcast(tree)
 
@@ -143,7 +147,7 @@ def _route(queries: DataFrame, tree: KMeansTree, sizes: np.ndarray, cells: np.nd
     return queries.mapInArrow(route, f"vec_id long, embedding {element}, cell long, leaves array<int>")
 
 
-def _best_hits(asking: pa.Table, stored: pa.Table, meetings, k: int) -> pa.Table:
+def _best_hits(asking: pa.Table, stored: pa.Table, meetings: Iterable[tuple], k: int) -> pa.Table:
     """The k best of each query, among pairs of (rows of ``asking``, rows of ``stored``) that are to be compared.
 
     A matrix product draws up a shortlist. Its rounding depends on a row's place, so the shortlist is
@@ -166,8 +170,8 @@ def _best_hits(asking: pa.Table, stored: pa.Table, meetings, k: int) -> pa.Table
             hits.append((rows[best], columns[best], scores[best]))
     rows, columns, scores = map(np.concatenate, zip(*hits))
     best = first_per_group(rows, k, -scores, right_ids[columns])
-    found = stored.select(["vec_id", "leaf"]).take(columns[best])
-    return found.add_column(0, "query_id", pa.array(left_ids[rows[best]])).append_column("score", pa.array(scores[best]))
+    found = {name: stored[name].take(columns[best]) for name in ("vec_id", "leaf")}
+    return pa.table({"query_id": left_ids[rows[best]], **found, "score": scores[best]})
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:

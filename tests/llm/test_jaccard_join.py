@@ -50,7 +50,8 @@ def test_every_close_pair_meets_in_exactly_one_region(percent):
     draw = random.Random(percent)
     sets = {node: set(range(start := draw.randrange(600), start + draw.randint(18, 24))) for node in range(500)}
     sizes = np.array([len(own) for own in sets.values()])
-    region = Sets(np.arange(500), sizes, np.zeros(500, int), np.concatenate([list(own) for own in sets.values()]), sizes)
+    members = np.concatenate([list(own) for own in sets.values()])
+    region = Sets(np.arange(500), sizes, np.zeros(500, int), members, sizes)
     found = list(JaccardSpace(percent, spanning=False).join(region, 0))
     assert sorted(pair for later, earlier in found for pair in zip(earlier, later)) == all_links(sets, percent)
     assert percent == 50 or len(found) > 10

@@ -65,7 +65,8 @@ def test_hamming_neighbours_are_exact_among_copies_near_copies_and_strangers(spa
 
 
 def test_odd_codes_take_no_part_and_few_rows_are_all_returned(spark):
-    rows = [(1, b"\0"), (1, b"\0"), (1, b"\7"), (2, b"\xff"), (3, b"\xff"), (None, b"\0"), (4, None), (5, b""), (6, b"ab")]
+    rows = [(1, b"\0"), (1, b"\0"), (1, b"\7"), (2, b"\xff"), (3, b"\xff")]
+    rows += [(None, b"\0"), (4, None), (5, b""), (6, b"ab")]
     codes = frame(spark, CODES, rows).withColumns({"cell": F.lit("extra"), "distance": F.lit("extra")})
     expected = [(1, 1, 2, 8), (1, 2, 3, 8), (2, 1, 3, 0), (2, 2, 1, 8), (3, 1, 2, 0), (3, 2, 1, 8)]
     assert tuples(nearest_codes(codes, codes, k=5)) == expected

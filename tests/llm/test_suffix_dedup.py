@@ -69,7 +69,8 @@ def test_odd_rows_agree_with_remembering_every_string(spark):
     found = records(remove_repeats(documents(spark, texts.items())))
     assert_extras_untouched(found)
     assert results_of(found) == brute_force(texts, 100)
-    assert [results_of(found)[doc_id][0] for doc_id in (-5, 1, 2, 3, 9)] == [[], [(1, 101)], [(1, 100_000)], [(3, 103)], []]
+    spans = [results_of(found)[doc_id][0] for doc_id in (-5, 1, 2, 3, 9)]
+    assert spans == [[], [(1, 101)], [(1, 100_000)], [(3, 103)], []]
 
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
@@ -85,14 +86,15 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
 def test_buckets_over_capacity_are_split_without_loss(spark, length):
     draw, passage = random.Random(length), prose(0, length // 4)
     texts = {n: prose(n, length // 6) + passage + prose(-n - 500, length // 6) for n in range(1, 60)}
-    texts |= {n: "".join(draw.choices(["a" * 7, "b"], k=40)) for n in range(100, 120)} | {n: passage for n in range(200, 230)}
+    texts |= {n: "".join(draw.choices(["a" * 7, "b"], k=40)) for n in range(100, 120)}
+    texts |= dict.fromkeys(range(200, 230), passage)
     found = records(remove_repeats(documents(spark, texts.items()), length, bucket_bytes=24 * length))
     assert results_of(found) == brute_force(texts, length)
 
 
 def test_the_sample_agrees_with_remembering_every_string(spark, sample, sample_texts):
-    expected = [
-        (doc_id, (size := len(sample_texts[doc_id].encode())), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (spans, kept) in brute_force(sample_texts, 100).items()
-    ]
+    expected = []
+    for doc_id, (spans, kept) in brute_force(sample_texts, 100).items():
+        size = len(sample_texts[doc_id].encode())
+        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert tuples(queries.suffix_dedup(spark, sample)) == expected
