@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from perpupil.functions.accounts import ACCOUNT_CODES, IS_PURCHASE
@@ -27,23 +29,36 @@ def pay_as_expenses(payroll: DataFrame) -> DataFrame:
     return derive(payroll.withColumnRenamed("amount", "total"), **nulls)
 
 
-def swap_compensation(ledger: DataFrame, payroll: DataFrame) -> DataFrame:
+class Purchases(NamedTuple):
+    """The ledger's purchases, divided by whether payroll can hold them too."""
+
+    ledger_only: DataFrame
+    possible_refunds: DataFrame
+
+
+def divide_purchases(ledger: DataFrame, pay_lines: DataFrame) -> Purchases:
+    """Set apart the postings on the few objects under which a district's payroll refunds purchases.
+
+    Those objects are stored, so that Spark sees how few they are instead of guessing from the size of payroll.
+    """
+    purchases, district_object = ledger_purchases(ledger), ["district_id", "u_object"]
+    refund_objects = materialize(pay_lines.where(IS_PURCHASE).select(*district_object).distinct(), "refund-objects")
+    others, candidates = (lookup(purchases, refund_objects, district_object, how) for how in ("left_anti", "left_semi"))
+    return Purchases(others, materialize(candidates, "possible-refunds"))
+
+
+def swap_compensation(purchases: Purchases, payroll: DataFrame) -> DataFrame:
     """The ledger's purchases and all of payroll, which is more detailed than the ledger's pay postings.
 
     Refunds to staff pass through payroll and are posted as purchases too. Rows that are equal on both
-    sides become one, with both a ``ledger_id`` and a ``line_id``. Only postings on the few objects
-    under which a district refunds can pair, so the bulk of both tables is never shuffled. The rest
-    is joined from each side in turn, because a full join could not split a hot key.
+    sides become one, with both a ``ledger_id`` and a ``line_id``. Only the possible refunds can pair, so
+    the bulk of both tables is never shuffled. They are joined from each side in turn, because a full join
+    could not split a hot key.
     """
-    purchases = ledger_purchases(ledger)
-    lines = payroll.select("line_id", *TRANSACTION, "incourse")
+    lines, candidates = payroll.select("line_id", *TRANSACTION, "incourse"), purchases.possible_refunds
     refunds = lines.where(IS_PURCHASE)
-    district_object = ["district_id", "u_object"]
-    # Stored, so that Spark sees how few they are instead of estimating them from the size of payroll.
-    refund_objects = materialize(refunds.select(*district_object).distinct(), "refund-objects")
-    candidates = materialize(lookup(purchases, refund_objects, district_object, "left_semi"), "possible-refunds")
     return stack(
-        lookup(purchases, refund_objects, district_object, "left_anti"),
+        purchases.ledger_only,
         lookup(candidates, refunds, TRANSACTION),
         lookup(refunds, candidates.select(*TRANSACTION).distinct(), TRANSACTION, "left_anti"),
         lines.where(f"{IS_PURCHASE} IS NOT TRUE"),

@@ -44,8 +44,11 @@ class CategoryPlan(Plan):
 
     @built_once
     def expenses(self) -> DataFrame:
-        """The ledger's purchases and all of payroll."""
-        return swap.swap_compensation(self.ledger, self.payroll)
+        """The ledger's purchases and all of payroll. The first are divided while the second is being flagged."""
+        purchases, payroll = concurrently(
+            self.spark, lambda: swap.divide_purchases(self.ledger, self.pay_lines), lambda: self.payroll
+        )
+        return swap.swap_compensation(purchases, payroll)
 
     def after(self, step: Step) -> DataFrame:
         """The expenses with their category after a step of the cascade, which gets ready while they do."""

@@ -9,7 +9,7 @@ import pytest
 from perpupil.expenses.cascade import Cascade, Sheets, set_teacher_pay_apart
 from perpupil.expenses.depreciation import depreciate
 from perpupil.expenses.matrix import split_transport
-from perpupil.expenses.swap import swap_compensation
+from perpupil.expenses.swap import divide_purchases, swap_compensation
 from perpupil.functions.accounts import IS_COMPENSATION, IS_PURCHASE
 from perpupil.operators.groups import derive
 from perpupil.sources import schemas
@@ -104,7 +104,7 @@ def test_a_refund_in_both_sources_counts_once(spark):
     ledger = frame(spark, schemas.LEDGER, postings)
     lines = [posting(1, 580, 5), posting(2, 580, 9), posting(3, 131, 7), posting(4, None, 8)]
     payroll = derive(frame(spark, schemas.LEDGER, lines), line_id="ledger_id", incourse="0")
-    merged = tuples(swap_compensation(ledger, payroll), "ledger_id", "line_id", "total")
+    merged = tuples(swap_compensation(divide_purchases(ledger, payroll), payroll), "ledger_id", "line_id", "total")
     assert merged == [(1, 1, 5), (2, None, 6), (None, 2, 9), (None, 3, 7), (None, 4, 8)]
 
 
