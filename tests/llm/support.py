@@ -8,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from perpupil.sql_definitions import statement
+from tests.support import frame, run_sql
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = ("key", "_key", "__key", "cell", "node", "start", "id", "content", "block", "_candidate", "c0", "a.b")
@@ -39,3 +40,8 @@ def prose(seed: int, count: int) -> str:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def by_sql(folder: str, name: str) -> list[tuple]:
+    """The sorted rows of a query's plain-SQL definition."""
+    return sorted(tuple(row.values()) for row in run_sql(folder, statement(name)))

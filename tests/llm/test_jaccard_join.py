@@ -11,7 +11,7 @@ import pytest
 from perpupil.llm import queries
 from perpupil.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from perpupil.llm.voronoi import JaccardSpace, Sets
-from tests.llm.support import assert_extras_untouched, documents, prose, words
+from tests.llm.support import assert_extras_untouched, by_sql, documents, prose, words
 from tests.support import records, tuples
 
 
@@ -103,4 +103,4 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample_agrees_with_comparing_all_pairs(spark, sample, sample_texts):
-    assert tuples(queries.jaccard_join(spark, sample)) == brute_force(sample_texts)
+    assert tuples(queries.jaccard_join(spark, sample)) == brute_force(sample_texts) == by_sql(sample, "jaccard_join")

@@ -11,7 +11,7 @@ import pytest
 from perpupil.llm import queries
 from perpupil.llm.line_dedup import drop_common_lines, drop_common_lines_on_arrival
 from perpupil.llm.line_runs import LineRuns
-from tests.llm.support import assert_extras_untouched, documents, plan_of, prose
+from tests.llm.support import assert_extras_untouched, by_sql, documents, plan_of, prose
 from tests.support import records, tuples
 
 BANNER = "Read on for more made-up news, émile!!!!"
@@ -93,4 +93,4 @@ def test_the_sample_agrees_with_counting_by_hand(spark, sample, sample_texts):
     cleaned = brute_force(list(sample_texts.items()))
     expected = [(doc_id, *counts, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, *counts in cleaned]
     assert any(dropped for *_, dropped in cleaned)
-    assert tuples(queries.line_dedup(spark, sample)) == sorted(expected)
+    assert tuples(queries.line_dedup(spark, sample)) == sorted(expected) == by_sql(sample, "line_dedup")

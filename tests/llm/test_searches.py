@@ -13,6 +13,7 @@ from perpupil.llm import queries
 from perpupil.llm.hamming_search import nearest_codes, sign_codes
 from perpupil.llm.kmeans_tree import KMeansTree
 from perpupil.llm.vector_search import build_index, nearest_vectors
+from tests.llm.support import by_sql
 from tests.support import data_dir, frame, records, tuples
 
 CODES = "vec_id long, code binary"
@@ -81,7 +82,8 @@ def test_sign_bits_fill_whole_bytes(spark):
 def test_the_sample_s_sign_codes_have_their_exact_neighbours(spark, embeddings):
     codes = {vec_id: bytes(np.packbits(np.array(vector) > 0)) for vec_id, vector in embeddings.items()}
     asked = [vec_id for vec_id in codes if vec_id % 50 == 0]
-    assert tuples(queries.hamming_top_k(spark, data_dir("sf0.1"))) == nearest(codes, asked, 10, hamming)
+    found = tuples(queries.hamming_top_k(spark, data_dir("sf0.1")))
+    assert found == nearest(codes, asked, 10, hamming) == by_sql(data_dir("sf0.1"), "hamming_top_k")
 
 
 def test_best_bin_first_reaches_every_leaf_once():
