@@ -18,6 +18,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def has_words() -> Column:
+    """Whether a document's text holds anything but ASCII white space."""
+    return F.btrim(text_or_empty(), F.lit(ASCII_SPACE)) != ""
+
+
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated: the id and a hash of the text."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("version"))

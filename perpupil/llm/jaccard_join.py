@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perpupil.llm.blocks import meet_in_blocks
-from perpupil.llm.columns import ASCII_SPACE, fingerprint, join_facts, text_or_empty, unused_name
+from perpupil.llm.columns import fingerprint, has_words, join_facts, text_or_empty, unused_name
 from perpupil.llm.shingles import shared_shingles
 from perpupil.llm.voronoi import (
     MAX_LEVELS,
@@ -74,7 +74,7 @@ def drop_near_duplicates(
     copies = Window.partitionBy(key).orderBy(F.asc_nulls_last("doc_id"))
     return (
         join_facts(docs, _text_key(), later_texts, "left_anti")
-        .withColumn(key, F.when(_has_words(), _text_key()).otherwise(F.col("doc_id").cast("string").cast("binary")))
+        .withColumn(key, F.when(has_words(), _text_key()).otherwise(F.col("doc_id").cast("string").cast("binary")))
         .withColumn(place, F.row_number().over(copies))
         .where(F.col(place) == 1)
         .drop(key, place)
@@ -105,12 +105,8 @@ def _text_key() -> Column:
     return fingerprint(text_or_empty())
 
 
-def _has_words() -> Column:
-    return F.btrim(text_or_empty(), F.lit(ASCII_SPACE)) != ""
-
-
 def _distinct_texts(docs: DataFrame) -> DataFrame:
-    texts = aggregate(docs.where(_has_words()), ["text"], first_id="min(CAST(doc_id AS long))")
+    texts = aggregate(docs.where(has_words()), ["text"], first_id="min(CAST(doc_id AS long))")
     numbered = {"node": F.monotonically_increasing_id(), "key": _text_key(), "n_bytes": F.octet_length("text")}
     return materialize(texts.withColumns(numbered), "distinct-texts")
 
