@@ -91,9 +91,9 @@ def keep_languages(docs: DataFrame, model: TextModel, languages: Collection[str]
 
     ``source`` serves as the address. Documents without letters go; repeated rows share their fate.
     """
-    verdicts = identify_languages(document_evidence(docs, document_key()), model)
+    identified = identify_languages(document_evidence(docs, document_key()), model)
     wanted = F.col("accepted") & F.col("language").isin(*(model.languages if languages is None else languages))
-    rejected = materialize(verdicts.where(~wanted).select("key").distinct(), "rejected")
+    rejected = materialize(identified.where(~wanted).select("key").distinct(), "rejected")
     return join_facts(docs, document_key(), rejected, "left_anti")
 
 

@@ -17,7 +17,7 @@ from perpupil.llm.arrays import changes, combine_hashes, ranges, words_at_every_
 from perpupil.llm.suffix_sort import CoverSample
 
 RUNS = "doc_id long, version long, start long, anchor long, offset int, suffixes int, periodic boolean"
-VERDICTS = "doc_id long, version long, start long, suffixes long, content binary"
+FINDINGS = "doc_id long, version long, start long, suffixes long, content binary"
 
 _STRETCH = 2**16
 _BLOCK_BYTES = 2**18
@@ -67,7 +67,7 @@ def sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     with it, the other runs of buckets that were ``split``, for which another part may hold an earlier start.
     """
     for block in _whole_buckets(batches):
-        yield from _judge(block, length)
+        yield from _sort_block(block, length)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -83,7 +83,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _judge(block: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+def _sort_block(block: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     by_origin = [(name, "ascending") for name in ("doc_id", "version", "start")]
     (snippets,) = block.sort_by(by_origin).combine_chunks().to_batches()
     ids = snippets["doc_id"]
@@ -96,7 +96,7 @@ def _judge(block: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     encoded = snippets["content"].dictionary_encode()
     _, earliest = np.unique(encoded.indices.to_numpy(), return_index=True)
     copies = np.flatnonzero(origins > origins[earliest][encoded.indices.to_numpy()])
-    yield _verdicts(snippets, copies, 0, suffixes[copies])
+    yield _findings(snippets, copies, 0, suffixes[copies])
 
     rows, offsets = np.repeat(earliest, suffixes[earliest]), ranges(np.zeros_like(earliest), suffixes[earliest])
     sizes = suffixes[earliest] + length - 1
@@ -105,11 +105,11 @@ def _judge(block: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 
     runs = changes(rows, repeated)
     rows, offsets, counts, repeated = rows[runs], offsets[runs], np.diff(runs, append=len(rows)), repeated[runs]
-    yield _verdicts(snippets, rows[repeated], offsets[repeated], counts[repeated])
+    yield _findings(snippets, rows[repeated], offsets[repeated], counts[repeated])
     undecided = ~repeated & snippets["split"].to_numpy(False)[rows]
     rows, offsets, counts = rows[undecided], offsets[undecided], counts[undecided]
     cuts = zip(snippets["content"].take(rows).to_pylist(), offsets, offsets + counts + length - 1)
-    yield _verdicts(snippets, rows, offsets, counts, [content[start:end] for content, start, end in cuts])
+    yield _findings(snippets, rows, offsets, counts, [content[start:end] for content, start, end in cuts])
 
 
 def _starts_earlier(text: bytes, positions: np.ndarray, origins: np.ndarray, length: int) -> np.ndarray:
@@ -124,7 +124,7 @@ def _starts_earlier(text: bytes, positions: np.ndarray, origins: np.ndarray, len
     return repeated
 
 
-def _verdicts(snippets: pa.RecordBatch, rows: np.ndarray, offsets, counts: np.ndarray, content=None) -> pa.RecordBatch:
+def _findings(snippets: pa.RecordBatch, rows: np.ndarray, offsets, counts: np.ndarray, content=None) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": snippets["doc_id"].take(rows),

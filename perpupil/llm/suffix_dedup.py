@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpupil.llm.columns import bind, document_key, join_facts, text_or_empty
-from perpupil.llm.suffix_buckets import RUNS, VERDICTS, anchor_runs, sort_buckets
+from perpupil.llm.suffix_buckets import FINDINGS, RUNS, anchor_runs, sort_buckets
 from perpupil.operators.groups import aggregate, lookup, stack
 from perpupil.scratch import materialize, materialize_outcome
 
@@ -61,9 +61,9 @@ def _repeats(pieces: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
         shared = partial(_shared_runs, pieces.mapInArrow(cut, RUNS), length, bucket_bytes)
         snippets = _snippets(pieces, materialize_outcome(pieces.sparkSession, "shared-runs", shared), length)
         buckets = snippets.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-        verdicts = materialize(buckets.mapInArrow(partial(sort_buckets, length=length), VERDICTS), "verdicts")
-        found.append(verdicts.where("content IS NULL"))
-        pieces = verdicts.where("content IS NOT NULL").drop("suffixes")
+        findings = materialize(buckets.mapInArrow(partial(sort_buckets, length=length), FINDINGS), "findings")
+        found.append(findings.where("content IS NULL"))
+        pieces = findings.where("content IS NOT NULL").drop("suffixes")
         if pieces.isEmpty():
             return stack(*found)
 
