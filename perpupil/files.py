@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -58,10 +59,14 @@ def as_pattern(path: str) -> str:
 
 
 def stamp(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A text that changes with the path, length or time of any file below these paths. No file is opened."""
-    patterns = [as_pattern(path) for path in paths]
-    listing = spark.read.load(patterns, format="binaryFile", recursiveFileLookup=True)
-    return str(listing.selectExpr("sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38)))").first()[0])
+    """A text that changes with the name, length or time of any file below these paths. No file is opened.
+
+    Names count from the last part of each path, so moving the folder around them changes nothing.
+    """
+    listing = spark.read.load([as_pattern(path) for path in paths], format="binaryFile", recursiveFileLookup=True)
+    last_parts = "|".join(re.escape(path.rpartition("/")[2]) for path in paths)
+    name = F.regexp_replace("path", f"^.*/(?=({last_parts})(/|$))", "")
+    return str(listing.select(F.sum(F.xxhash64(name, "length", "modificationTime").cast("decimal(38)"))).first()[0])
 
 
 def first_line(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -140,11 +141,11 @@ def test_the_database_loads_whole_lines_and_sets_the_others_aside(spark, results
 
 
 def test_the_fingerprint_follows_every_file_and_distrusts_tables_without_files(spark, tmp_path):
-    part, inputs = tmp_path / "ledger.parquet" / "year [2020]" / "part.parquet", Inputs(spark, str(tmp_path))
+    part, inputs = tmp_path / "in/ledger.parquet/year [2020]/part.parquet", Inputs(spark, str(tmp_path / "in"))
     part.parent.mkdir(parents=True)
     part.write_text("600")
     before = inputs.fingerprint(["ledger"])
-    assert inputs.fingerprint(["ledger"]) == before
+    assert Inputs(spark, str(shutil.copytree(inputs.folder, tmp_path / "moved"))).fingerprint(["ledger"]) == before
     part.write_text("900")
     assert inputs.fingerprint(["ledger"]) != before
     in_memory = inputs.with_tables(ledger=spark.range(1))
