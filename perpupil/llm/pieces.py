@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
 _WORDS_PER_CALL = 256
+_BYTES_PER_ENTRY = 120
 
 
 class TextTokenizer:
@@ -30,9 +32,9 @@ class TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text."""
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
@@ -41,29 +43,36 @@ class WordTokenizer(TextTokenizer):
 
     def __init__(self, path: str, memory: int = 160 * 2**20):
         super().__init__(path)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._memory, self._used = memory, 0
-        whole, *words = super().encode([b" One two,\n\tthree ", b"One", b"two,", b"three"])
+        whole, *words = super().encode(pa.array([" One two,\n\tthree ", "One", "two,", "three"]))
         if whole != b"".join(words):
             raise ValueError("This tokenizer encodes white space; use TextTokenizer.")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Python sees each distinct word once; Arrow splits the texts and joins the ids."""
         if self._used > self._memory:
             self._known, self._used = {}, 0
-        words = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(words)).difference(self._known))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update((word, ids[start:end]) for word, start, end in zip(words, bounds, bounds[1:]))
-        self._used += len(ids) + sum(map(len, words)) + 120 * len(words)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.array(list(map(self._known.get, distinct)), dtype=object)
+        unknown = np.flatnonzero(np.equal(ids, None))
+        for some in np.split(unknown, range(_WORDS_PER_CALL, len(unknown), _WORDS_PER_CALL)):
+            ids[some] = np.array(self._learn(distinct[some].tolist()), dtype=object)
+        by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        line = " ".join(words)
+        encoding = self._tokenizer.encode(line, add_special_tokens=False)
+        word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        bounds = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize).tolist()
+        all_ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        ids = [all_ids[start:end] for start, end in pairwise(bounds)]
+        self._known.update(zip(words, ids))
+        self._used += len(all_ids) + len(line) + _BYTES_PER_ENTRY * len(words)
+        return ids
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: int) -> DataFrame:
@@ -79,7 +88,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, wind
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = []
-            for doc_id, body in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"].to_pylist())):
+            for doc_id, body in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"])):
                 ids = body + ending
                 total = len(ids) // width
                 for start in range(0, total, window):
@@ -87,5 +96,5 @@ def cut_into_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, wind
                     pieces.append((doc_id, start, len(piece) // width, total, piece))
             yield pa.record_batch([list(column) for column in zip(*pieces)], schema=_PIECES)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary")).toDF("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty())).toDF("doc_id", "text")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -7,7 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,7 +21,8 @@ from perpupil.llm.pieces import ID_TYPE, TextTokenizer, WordTokenizer, cut_into_
 from tests.llm.support import documents, prose
 from tests.support import records, tuples
 
-AWKWARD_TEXTS = ["", " \n", "It's 2024:\u00a0ΟΔΟΣ e\u0301 \u0301 J\u030c\x1cİ 日本🙂", "a<|endoftext|>b", "\u2003", "x" * 3000]
+AWKWARD_TEXTS = ["", " \n", "It's 2024:\u00a0ΟΔΟΣ e\u0301 \u0301 J\u030c\x1cİ 日本🙂"]
+AWKWARD_TEXTS += ["a<|endoftext|>b", "\u2003", "x" * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -60,17 +64,23 @@ def test_sizes_that_defeat_best_fit_are_packed_almost_without_waste():
         packer.place(10)
 
 
-def test_remembered_words_give_the_library_s_ids(ids_of):
-    tokenizer = WordTokenizer(tokenizer_file(queries.WORD_VOCABULARY), memory=2000)
-    for text in [*AWKWARD_TEXTS, prose(1, 700)] * 2:
-        assert np.frombuffer(tokenizer.encode([text.encode()])[0], ID_TYPE).tolist() == ids_of(text)[:-1]
+@pytest.fixture(scope="module")
+def forgetful_tokenizer() -> WordTokenizer:
+    return WordTokenizer(tokenizer_file(queries.WORD_VOCABULARY), memory=2000)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*AWKWARD_TEXTS, prose(1, 300)]) | st.text()).map("".join), min_size=1))
+def test_remembered_words_give_the_library_s_ids(forgetful_tokenizer, ids_of, texts):
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in forgetful_tokenizer.encode(pa.array(texts))]
+    assert found == [ids_of(text)[:-1] for text in texts]
 
 
 def test_a_tokenizer_that_encodes_space_is_not_used_word_by_word():
     path = tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(path)
-    (ids,) = TextTokenizer(path).encode([b"two  words"])
+    (ids,) = TextTokenizer(path).encode(pa.array(["two  words"]))
     assert np.frombuffer(ids, ID_TYPE).tolist() == Tokenizer.from_file(path).encode("two  words").ids
 
 
