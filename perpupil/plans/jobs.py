@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,6 +37,8 @@ from perpupil.students.profiles import resource_profiles
 
 log = logging.getLogger(__name__)
 
+JOB_TOOK = "The %s job took %.1f seconds"
+
 
 @dataclass(frozen=True)
 class Job:
@@ -201,7 +204,9 @@ def run_jobs(
         districts = inputs.district_ids if redo else job.due(inputs, results, options)
         if districts:
             log.info("Running the %s job for %d districts", job.name, len(districts))
+            started = time.perf_counter()
             job.run(inputs.for_district_ids(districts), results, options)
+            log.info(JOB_TOOK, job.name, time.perf_counter() - started)
             done[job.name] = districts
         else:
             log.info("The %s job is up to date", job.name)
