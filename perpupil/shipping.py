@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from perpupil import files
 from perpupil.scratch import application_folder
 
 _ARCHIVE = "perpupil-sources.zip"
+_shipping_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -20,12 +22,16 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
     """
     package = Path(__file__).parent
-    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
+    with _shipping_lock:
+        if package.is_dir() and not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            folder = application_folder(spark)
+            files.write_bytes(spark, folder, _ARCHIVE, _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = application_folder(spark)
-    files.write_bytes(spark, folder, _ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
+    return content.getvalue()
