@@ -6,8 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perpupil.session import size_shuffles
 from perpupil.shipping import ship_library
 
+LARGE_TABLES = ("documents", "pages", "embeddings")
+
 # Tuning for the corpus jobs. No result depends on it.
 CORPUS_SETTINGS = {
     # Texts vary in length by orders of magnitude, so Python workers get their batches by size.
@@ -28,9 +31,10 @@ def prepare(spark: SparkSession) -> None:
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Prepare the session and scan ``folder/name.parquet``."""
+    """Prepare the session, size its shuffles for the corpus unless its owner has, and scan ``folder/name.parquet``."""
     prepare(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    size_shuffles(spark, [f"{folder}/{table}.parquet" for table in LARGE_TABLES])
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -58,7 +58,9 @@ def test_every_close_pair_meets_in_exactly_one_region(percent):
 
 
 @pytest.mark.parametrize("capacity", [2**19, 20_000])
-def test_groups_are_exact_whether_regions_are_split_in_tasks_or_by_shuffles(spark, tangle, capacity):
+def test_groups_are_exact_whether_regions_are_split_in_tasks_or_by_shuffles(spark, tangle, capacity, monkeypatch):
+    monkeypatch.setattr("perpupil.llm.shingles.CHUNK_BYTES", capacity)
+    monkeypatch.setattr("perpupil.llm.shingles.TEXT_BYTES_PER_BUCKET", 2 * capacity)
     found = near_duplicate_groups(documents(spark, tangle.items()), capacity=capacity)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == brute_force(tangle)
 
