@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -39,15 +40,18 @@ class TextTokenizer:
 
 
 class WordTokenizer(TextTokenizer):
-    """A tokenizer that drops white space, so that a word's ids can be remembered, up to ``memory`` bytes."""
+    """A tokenizer that drops white space and case, and sets punctuation apart from letters.
 
-    def __init__(self, path: str, memory: int = 160 * 2**20):
+    A word then has the same ids wherever it stands, so they are remembered, up to ``memory`` bytes.
+    """
+
+    def __init__(self, path: str, memory: int = 128 * 2**20):
         super().__init__(path)
         self._known: dict[str, bytes] = {}
         self._memory, self._used = memory, 0
-        whole, *words = super().encode(pa.array([" One two,\n\tthree ", "One", "two,", "three"]))
-        if whole != b"".join(words):
-            raise ValueError("This tokenizer encodes white space; use TextTokenizer.")
+        probe = pa.array([" One TWO,\n\tunquestionably. It's 42 "])
+        if self.encode(probe) != super().encode(probe):
+            raise ValueError("This tokenizer encodes white space or case; use TextTokenizer.")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. Python sees each distinct word once; Arrow splits the texts and joins the ids."""
@@ -55,24 +59,43 @@ class WordTokenizer(TextTokenizer):
             self._known, self._used = {}, 0
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
+        by_text = pa.ListArray.from_arrays(split.offsets, self._ids_of(words.dictionary).take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Most words are ASCII letters and at most some punctuation. Their stems need the tokenizer's model alone."""
+        stems = pc.ascii_rtrim(words, ".,")
+        plain = pc.ascii_is_alpha(stems)
+        rests = pc.if_else(plain, pc.ascii_ltrim(words, string.ascii_letters), words)
+        stem_ids = self._remembered(pc.if_else(plain, pc.ascii_lower(stems), ""), self._encode_stems)
+        return pc.binary_join_element_wise(stem_ids, self._remembered(rests, self._encode_words), b"")
+
+    def _remembered(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         ids = np.array(list(map(self._known.get, distinct)), dtype=object)
         unknown = np.flatnonzero(np.equal(ids, None))
         for some in np.split(unknown, range(_WORDS_PER_CALL, len(unknown), _WORDS_PER_CALL)):
-            ids[some] = np.array(self._learn(distinct[some].tolist()), dtype=object)
-        by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(words.indices))
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        line = " ".join(words)
-        encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            new_words = distinct[some].tolist()
+            new_ids = encode(new_words)
+            ids[some] = np.array(new_ids, dtype=object)
+            self._known.update(zip(new_words, new_ids))
+            self._used += sum(map(len, new_words + new_ids)) + _BYTES_PER_ENTRY * len(some)
+        return pa.array(ids, pa.binary()).take(words.indices)
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        tokens = list(map(self._tokenizer.model.tokenize, stems))
+        return _cut([token.id for own in tokens for token in own], np.cumsum([0, *map(len, tokens)]))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         word_starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        bounds = (np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize).tolist()
-        all_ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        ids = [all_ids[start:end] for start, end in pairwise(bounds)]
-        self._known.update(zip(words, ids))
-        self._used += len(all_ids) + len(line) + _BYTES_PER_ENTRY * len(words)
-        return ids
+        return _cut(encoding.ids, np.searchsorted([start for start, _ in encoding.offsets], word_starts))
+
+
+def _cut(ids: list[int], bounds: np.ndarray) -> list[bytes]:
+    packed = np.array(ids, ID_TYPE).tobytes()
+    return [packed[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, window: int) -> DataFrame:
