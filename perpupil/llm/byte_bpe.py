@@ -24,17 +24,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perpupil.llm.arrays import from_lists, to_lists
 from perpupil.llm.columns import text_or_empty
-
-# The GPT-2 pattern that cuts a text into pieces. No token crosses from one piece into the next.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_split = regex.compile(SPLIT_PATTERN).findall
+from perpupil.llm.split_pattern import Splitter
 
 Tokens = tuple[int, ...]
 
@@ -69,6 +64,7 @@ class ByteBpe:
             raise ValueError("Ranks must run from 0 without gaps and include every single byte.")
         self._ranks, self._leaf_chars, self._leaf_bytes = ranks, leaf_chars, leaf_bytes
         self._spellings = np.array(sorted(ranks, key=ranks.get), dtype=object)
+        self._split = Splitter().split
         self._recent = _RecentPieces(self._encode_piece)
 
     @classmethod
@@ -80,7 +76,7 @@ class ByteBpe:
     def encode(self, text: str) -> Encoded:
         """Encode both halves of a text and join them."""
         if len(text) <= self._leaf_chars:
-            pieces = _split(text)
+            pieces = self._split(text)
             return Encoded(pieces, list(map(self._recent.__getitem__, pieces)))
         middle = len(text) // 2
         return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
@@ -91,7 +87,7 @@ class ByteBpe:
             return left if left.pieces else right
         reach = 4
         while True:
-            pieces = _split("".join(left.pieces[-2:] + right.pieces[:reach]))
+            pieces = self._split("".join(left.pieces[-2:] + right.pieces[:reach]))
             if reach >= len(right.pieces) or pieces[-2:] == right.pieces[reach - 2 : reach]:
                 break
             reach *= 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +15,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from perpupil.llm import queries
-from perpupil.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Encoded, decode_tokens, encode_texts
+from perpupil.llm.byte_bpe import ByteBpe, Encoded, decode_tokens, encode_texts
 from perpupil.llm.corpus import tokenizer_file
+from perpupil.llm.split_pattern import SPLIT_PATTERN
 from tests.llm.support import assert_extras_untouched, documents, plan_of, prose
 from tests.support import frame, records, tuples
 
@@ -66,6 +68,17 @@ def test_windows_grow_far_enough_under_ranks_in_any_order(seed):
         assert ids_of(tree.encode(text)) == library.encode_ordinary(text)
 
 
+def test_every_character_is_a_letter_a_number_or_neither_as_in_the_library():
+    # Any byte merges with a following "a", "1" or "!" of the same piece, so the ids show where pieces end.
+    single_bytes = [bytes([byte]) for byte in range(256)]
+    tokens = single_bytes + [byte + follower for byte in single_bytes for follower in (b"a", b"1", b"!")]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000), *range(0x34000, sys.maxunicode, 997)])
+    text = "".join(f"{character}a{character}1{character}!" for character in characters)
+    assert np.array_equal(ids_of(ByteBpe(ranks).encode(text)), library.encode_ordinary(text))
+
+
 def test_odd_and_very_long_rows_make_the_trip_there_and_back(spark, ranks, library):
     long_texts = [prose(1, 30_000), prose(2, 2_000).replace(" ", ""), "a" * 9_001, " " * 5_000 + "x", "日本語" * 900]
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice\0"), (3, "twice\0"), *enumerate(long_texts, 10)]
