@@ -18,7 +18,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
+from operator import add
 from pathlib import Path
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ from perpupil.llm.split_pattern import Splitter
 
 Tokens = tuple[int, ...]
 
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+
 
 class Encoded(NamedTuple):
     """A text as its pieces, and the tokens of each."""
@@ -60,7 +63,7 @@ class ByteBpe:
     """A vocabulary in which a token's id is its merge rank. The leaf sizes affect speed only."""
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = 1024, leaf_bytes: int = 32):
-        if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([b]) not in ranks for b in range(256)):
+        if sorted(ranks.values()) != list(range(len(ranks))) or any(byte not in ranks for byte in _SINGLE_BYTES):
             raise ValueError("Ranks must run from 0 without gaps and include every single byte.")
         self._ranks, self._leaf_chars, self._leaf_bytes = ranks, leaf_chars, leaf_bytes
         self._spellings = np.array(sorted(ranks, key=ranks.get), dtype=object)
@@ -118,7 +121,7 @@ class ByteBpe:
 
     def _encode_bytes(self, content: bytes) -> Tokens:
         if len(content) <= self._leaf_bytes:
-            return self._merge(content)
+            return self._merge_leaf(content)
         middle = len(content) // 2
         return self._join_tokens(self._encode_bytes(content[:middle]), self._encode_bytes(content[middle:]))
 
@@ -126,15 +129,30 @@ class ByteBpe:
         """Join two parts of one piece, doubling each side of the window until its outer token stays."""
         before = after = 1
         while True:
-            window = self._merge(b"".join(self._spellings[token] for token in left[-before:] + right[:after]))
+            window = self._merge_window(b"".join(self._spellings[token] for token in left[-before:] + right[:after]))
             left_stands = before >= len(left) or window[0] == left[-before]
             right_stands = after >= len(right) or window[-1] == right[after - 1]
             if left_stands and right_stands:
                 return left[:-before] + window + right[after:]
             before, after = before * (2 - left_stands), after * (2 - right_stands)
 
-    def _merge(self, content: bytes) -> Tokens:
+    def _merge_leaf(self, content: bytes) -> Tokens:
         """Plain BPE: merge the neighbours of the lowest rank, leftmost first, while any have a rank."""
+        rank_of, unranked = self._ranks.get, len(self._ranks)
+        parts = [_SINGLE_BYTES[byte] for byte in content]
+        pairs = [*map(rank_of, map(add, parts, parts[1:]), repeat(unranked)), unranked]
+        while (lowest := min(pairs)) < unranked:
+            at = pairs.index(lowest)
+            merged = parts[at] = parts[at] + parts.pop(at + 1)
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank_of(parts[at - 1] + merged, unranked)
+            if at + 1 < len(parts):
+                pairs[at] = rank_of(merged + parts[at + 1], unranked)
+        return tuple(map(rank_of, parts))
+
+    def _merge_window(self, content: bytes) -> Tokens:
+        """The same with a heap in place of the scan for the lowest rank, since a window can grow to any length."""
         rank_of, size = self._ranks.get, len(content)
         ends, previous = list(range(1, size + 2)), list(range(-1, size))
         pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(content[at : at + 2])) is not None]
