@@ -24,7 +24,7 @@ def school_age(class_file: DataFrame) -> DataFrame:
     return class_file.where(f"grade_level != {PRESCHOOL} OR grade_level IS NULL")
 
 
-def weigh_seats(seats: DataFrame) -> DataFrame:
+def weigh_seats(seats: DataFrame, student_facts: DataFrame | None = None) -> DataFrame:
     """Add the weights by which money is shared. A weight that cannot be worked out is 0.
 
     * ``wgt_wd``: the part of the class that the student sat through, scaled by its intensity;
@@ -33,6 +33,8 @@ def weigh_seats(seats: DataFrame) -> DataFrame:
     * ``wgt``: the seat's share of the student's year; these sum to the part of the year enrolled.
       One seat with unknown times leaves all of that student's shares unknown.
     * ``wgt_attend``: ``wgt`` reduced by the student's absences.
+
+    ``student_facts``, one row per student-year, reach the seats in the same join, which saves shuffling them again.
     """
     load = "t_scale * clength_student"
     seats = derive(seats, wgt_wd=ratio_or_zero(load, "clength_class"))
@@ -43,6 +45,8 @@ def weigh_seats(seats: DataFrame) -> DataFrame:
         year_load=f"IF(bool_and({load} + start_student + end_student IS NOT NULL), sum({load}), NULL)",
         enrolled="max(end_student) - min(start_student)",
     )
+    if student_facts is not None:
+        students = lookup(students, student_facts, STUDENT_YEAR)
     weighted = derive(
         lookup(lookup(seats, classes, CLASS), students, STUDENT_YEAR),
         wgt_std_c=ratio_or_zero("wgt_wd", "no_stus"),

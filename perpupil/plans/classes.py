@@ -35,9 +35,9 @@ class ClassPlan(Plan):
         """The corrected class rows of school-age students."""
         return self.correct("class", weights.school_age(self.inputs["class_file"]))
 
-    def with_weights(self, seats: DataFrame) -> DataFrame:
-        """Add their weights to all seats."""
-        return weights.weigh_seats(seats)
+    def with_weights(self, seats: DataFrame, student_facts: DataFrame | None = None) -> DataFrame:
+        """Add their weights to all seats, and any facts about their student-year."""
+        return weights.weigh_seats(seats, student_facts)
 
     @built_once
     def teacher_pay(self) -> DataFrame:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from perpupil.classes.weights import CLASS_FLAGS
-from perpupil.operators.groups import derive
+from perpupil.classes.weights import CLASS_FLAGS, STUDENT_YEAR
+from perpupil.operators.groups import derive, lookup
 from perpupil.plans import tables
 from perpupil.plans.base import built_once
 from perpupil.sources.inputs import Inputs
@@ -56,9 +56,9 @@ class Stored:
         """The class job's rows as category rules see them: with their flags from before exclusions."""
         return derive(self.class_rows, **{flag: f"delivered_{flag}" for flag in CLASS_FLAGS})
 
-    def with_weights(self, seats: DataFrame) -> DataFrame:
-        """Stored class rows have their weights already."""
-        return seats
+    def with_weights(self, seats: DataFrame, student_facts: DataFrame | None = None) -> DataFrame:
+        """Stored class rows have their weights already, and lack only the facts about their student-year."""
+        return seats if student_facts is None else lookup(seats, student_facts, STUDENT_YEAR)
 
     def with_teacher_pay(self, weighted: DataFrame) -> DataFrame:
         """Stored class rows have their teacher pay already."""

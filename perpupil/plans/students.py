@@ -57,8 +57,9 @@ class StudentPlan(Plan):
     @built_once
     def seats(self) -> DataFrame:
         """The weighted seats with the rules that each meets."""
-        weighted = self.classes.with_weights(self.rulebook.with_class_rules(self.classes.seats))
-        served = services.with_services(weighted, self.inputs["student_services"], self.inputs["course_grades"])
+        received = services.by_student_year(self.inputs["student_services"])
+        weighted = self.classes.with_weights(self.rulebook.with_class_rules(self.classes.seats), received)
+        served = services.with_marks(services.at_own_school(weighted), self.inputs["course_grades"])
         ruled = self.rulebook.with_service_rules(served)
         kept = {*SEAT_IDS, *RULE_COLUMNS, "teacher_id", "inex_class", "wgt", "wgt_std_c", "a_wgtc", *self.carry}
         return materialize(ruled.select(*(column for column in ruled.columns if column in kept)), "seats")

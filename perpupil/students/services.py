@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from perpupil.classes.weights import SCHOOL_YEAR
+from perpupil.classes.weights import SCHOOL_YEAR, STUDENT_YEAR
 from perpupil.operators.groups import aggregate, derive, lookup
 
 SERVICE_COLUMNS = {"bus_eligible": "int", "meal_count": "double", "gpa_points": "double"}
@@ -17,17 +17,35 @@ _COURSE_TAKEN = ["district_id", "school_year", "ss_id", "core_code", "teacher_id
 def with_services(seats: DataFrame, services: DataFrame, grades: DataFrame) -> DataFrame:
     """Add ``bus_eligible``, ``meal_count`` and ``gpa_points`` to class rows.
 
-    Both files are first reduced to one row per key, so their repeats never multiply seats. Course
-    codes that lost their leading zero get it back. Without marks, the overall ``gpa`` stands in.
+    Both files are first reduced to one row per key, so their repeats never multiply seats.
     """
+    return with_marks(at_own_school(lookup(seats, by_student_year(services), STUDENT_YEAR)), grades)
+
+
+def by_student_year(services: DataFrame) -> DataFrame:
+    """One row per student-year, whose ``services`` map each of the student's schools to their bus and meals."""
     served = aggregate(
         derive(services.dropna(subset=_ENROLMENT), school_number="CAST(school_number AS STRING)"),
         _ENROLMENT,
         bus_eligible="max(IF(service = 'bus', eligibility, NULL))",
         meal_count="max(IF(service = 'meals', meal_count, NULL))",
     )
+    by_school = "map_from_entries(collect_list(struct(school_number, struct(bus_eligible, meal_count))))"
+    return aggregate(served, STUDENT_YEAR, services=by_school)
+
+
+def at_own_school(seats: DataFrame) -> DataFrame:
+    """Replace the student-year's ``services`` by ``bus_eligible`` and ``meal_count`` at the seat's school."""
+    own = {name: f"services[school_number].{name}" for name in ("bus_eligible", "meal_count")}
+    return derive(seats, **own).drop("services")
+
+
+def with_marks(seats: DataFrame, grades: DataFrame) -> DataFrame:
+    """Add ``gpa_points``, the mean mark in the course or else the overall ``gpa``.
+
+    Course codes that lost their leading zero get it back.
+    """
     full_code = f"IF(length(core_code) = {CORE_CODE_LENGTH - 1}, '0' || core_code, core_code)"
     marks = derive(grades.where("ss_id IS NOT NULL"), core_code=full_code)
     means = aggregate(marks, _COURSE_TAKEN, gpa_points="avg(gpa_points)")
-    marked = lookup(lookup(seats, served, _ENROLMENT), means, _COURSE_TAKEN)
-    return derive(marked, gpa_points="coalesce(gpa_points, gpa)")
+    return derive(lookup(seats, means, _COURSE_TAKEN), gpa_points="coalesce(gpa_points, gpa)")

@@ -14,6 +14,7 @@ from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import CategoryPlan
 from perpupil.session import JOB_SETTINGS
 from perpupil.sources.inputs import Inputs
+from perpupil.students.services import by_student_year
 from tests import tiny_state
 from tests.support import data_dir, write_inputs
 
@@ -54,6 +55,14 @@ def test_the_ledger_is_not_shuffled_even_if_payroll_is_too_large_to_broadcast(sp
     assert not any("Exchange" in line for line in plan[:ledger_scan])
 
 
+def test_services_reach_the_seats_without_another_shuffle_of_them(spark, sample, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs = Inputs(spark, sample)
+    seats, services = inputs["class_file"], by_student_year(inputs["student_services"])
+    plans = (explain(weigh_seats(seats, facts)) for facts in (None, services))
+    assert [len(re.findall(r"\) Exchange\nInput .*\brow_id#", plan)) for plan in plans] == [2, 2]
+
+
 def test_tables_with_a_row_per_seat_are_never_broadcast(spark, tmp_path, explain):
     plan = explain(ClassPlan(Inputs(spark, write_inputs(tmp_path, **tiny_state.tables()))).class_rows, "simple")
     assert set(re.findall(r"(\w+Join) \[row_id", plan)) == {"SortMergeJoin"}
