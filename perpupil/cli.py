@@ -20,6 +20,7 @@ from perpupil.payroll.reconciliation import rebuild_shared_check
 from perpupil.plans.base import Options
 from perpupil.plans.expenses import ExpensePlan
 from perpupil.plans.jobs import EXPENSES, JOBS, build_profiles, load_database, redo_matrix, run_jobs
+from perpupil.plans.students import StudentPlan
 from perpupil.plans.summaries import open_findings, run_summary
 from perpupil.session import build_session
 from perpupil.sources.database import load_report
@@ -92,6 +93,13 @@ def export_fields(args: argparse.Namespace) -> None:
     _deliver(ExpensePlan(inputs, options, detailed=True).export_coverage, args)
 
 
+def class_export_fields(args: argparse.Namespace) -> None:
+    """Show which columns of the seats the class export's field list takes, drops or asks for in vain."""
+    inputs = _inputs(args).for_districts(args.district)
+    options = Options(class_fields=args.class_fields and read_field_list(inputs.spark, args.class_fields))
+    _deliver(StudentPlan(inputs, options).export_coverage, args)
+
+
 def watch(args: argparse.Namespace) -> None:
     """Follow ledger and payroll uploads, keeping the intake tables and running totals current."""
     inputs, results = _inputs(args), _results(args)
@@ -217,6 +225,7 @@ _COMMANDS = {
     load_exports: ["input", "output", "database", "--district", "--to"],
     profiles: ["output"],
     export_fields: ["input", "--district", "--expense-fields", "--to"],
+    class_export_fields: ["input", "--district", "--class-fields", "--to"],
     watch: ["input", "output", "--every", "--files-per-batch"],
     check: ["output", "--to"],
     summary: ["output", "--to"],

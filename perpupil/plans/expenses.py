@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from perpupil.expenses import depreciation, lines, matrix, reports, swap
+from perpupil.expenses import depreciation, lines, matrix, swap
 from perpupil.expenses.cascade import Cascade, Sheets, Step, set_teacher_pay_apart
 from perpupil.functions.money import money_sum
 from perpupil.operators.groups import aggregate, derive, stack
@@ -16,7 +16,7 @@ from perpupil.plans.payroll import PayrollPlan
 from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
-from perpupil.sources.delimited import Export
+from perpupil.sources.delimited import Export, field_coverage
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.mappings import with_district_names
 
@@ -146,7 +146,7 @@ class ExpensePlan(CategoryPlan):
     @built_once
     def export_coverage(self) -> DataFrame:
         """What the export's field list takes of the transactions' columns, drops, and asks for in vain."""
-        return reports.field_coverage(self._labelled(self.described), lines.DELIVERED_COLUMNS, self._export_fields)
+        return field_coverage(self._labelled(self.described), lines.DELIVERED_COLUMNS, self._export_fields)
 
     @built_once
     def _export_fields(self) -> Sequence[str]:

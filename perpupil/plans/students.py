@@ -16,7 +16,7 @@ from perpupil.plans.expenses import ExpensePlan
 from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
-from perpupil.sources.delimited import Export
+from perpupil.sources.delimited import Export, field_coverage
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.mappings import with_district_names
 from perpupil.students import allocation, assessments, checks, profiles, services
@@ -138,24 +138,36 @@ class StudentPlan(Plan):
 
         Its field list may also name any column of the class rows, and any reporting category.
         """
+        fields = self._export_fields
+        return Export(self._export_rows(fields), fields, with_district_names(self.seats, self.inputs["districts"]))
+
+    @built_once
+    def export_coverage(self) -> DataFrame:
+        """What the export's field list takes of the standard fields and the class file, drops, and asks for in vain."""
+        offered = [*_EXPORT_FIELDS, *self.rulebook.subcodes, *self.inputs["class_file"].columns]
+        return field_coverage(self._export_rows([*offered, *self._export_fields]), offered, self._export_fields)
+
+    @built_once
+    def _export_fields(self) -> Sequence[str]:
         standard = [*_EXPORT_FIELDS, *self.rulebook.subcodes]
-        fields = self.options.class_fields or self.inputs.field_list("class_fields") or standard
+        return self.options.class_fields or self.inputs.field_list("class_fields") or standard
+
+    def _export_rows(self, fields: Sequence[str]) -> DataFrame:
+        """The seats with ``lea_code``, every category, and those of the fields that exist."""
         totalled, facts, prices = concurrently(
             self.spark,
             lambda: self._totalled,
             lambda: self._published_facts(fields),
             lambda: allocation.category_prices(self.rates, self.rulebook),
         )
-        districts = self.inputs["districts"]
-        rows = with_district_names(totalled.join(facts.hint("merge"), "row_id", "left"), districts)
+        rows = with_district_names(totalled.join(facts.hint("merge"), "row_id", "left"), self.inputs["districts"])
         keep = [column for column in rows.columns if column in {*fields, "lea_code"}]
 
         reported = [name for name in self.rulebook.reporting_names if name in fields and name not in keep]
         if measures := allocation.reporting_measures(reported):
             rows = allocation.allocate(rows, self._price_lists(measures), self.rulebook)
         wide = allocation.with_category_amounts(rows, prices, self.rulebook, [*keep, *measures])
-        named = wide.toDF(*keep, *reported, *self.rulebook.subcodes)
-        return Export(named, fields, census=with_district_names(self.seats, districts))
+        return wide.toDF(*keep, *reported, *self.rulebook.subcodes)
 
     def _price_lists(self, measures: Mapping[str, str]) -> DataFrame:
         return allocation.price_lists(self.rates, self.rulebook, **measures)

@@ -46,6 +46,27 @@ class Export:
         return StructType([self.rows.schema[name] for name in self.fields])
 
 
+def field_coverage(rows: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Per district and name among ``columns`` and ``fields``: is it exported, dropped or missing, and how filled?"""
+    names, available = list(dict.fromkeys([*columns, *fields])), rows.columns
+    # Categories are columns too, and their names need not be valid in SQL.
+    plain = {name: f"column_{place}" for place, name in enumerate(available)}
+    filled = {name: f"filled_{plain[name]}" for name in names if name in plain}
+    counts = aggregate(
+        derive(rows.toDF(*map(plain.get, available)), district_id=plain["district_id"]),
+        ["district_id"],
+        **{count: f"count_if(string({plain[name]}) != '')" for name, count in filled.items()},
+    )
+
+    def finding(name: str) -> str:
+        position = fields.index(name) + 1 if name in fields else None
+        status = "missing" if name not in filled else "exported" if position else "dropped"
+        return f"{literal(name)}, '{status}', int({literal(position)}), {filled.get(name, '0L')}"
+
+    findings = f"stack({len(names)}, {', '.join(map(finding, names))})"
+    return counts.selectExpr("district_id", f"{findings} AS (field, status, field_position, filled_rows)")
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header, in which spaces, quotes and line breaks survive."""
     return rows.write.format("csv").options(**_CSV)
