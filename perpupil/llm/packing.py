@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructType
 
 from perpupil.llm.columns import unused_name
 from perpupil.llm.pieces import ID_TYPE
+from perpupil.session import MAX_SHUFFLE_PARTITIONS
 
 # Padding comes from the windows still open when a stream ends, so longer streams waste less.
 DOCUMENTS_PER_STREAM = 16_384
@@ -89,7 +90,9 @@ def pack_pieces(pieces: DataFrame, window: int, streams: int) -> DataFrame:
             placed = batch.drop_columns(stream).append_column("sequence_id", pa.array(sequences, pa.int64()))
             yield placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    dealt = pieces.withColumn(stream, F.pmod(turn, F.lit(streams))).repartition(stream)
+    # Hashing the streams would give some tasks several of them and others none.
+    dealt = pieces.withColumn(stream, F.pmod(turn, F.lit(streams)).cast("int"))
+    dealt = dealt.repartitionById(min(streams, MAX_SHUFFLE_PARTITIONS), stream)
     schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
     return dealt.sortWithinPartitions(stream, turn).mapInArrow(pack, schema)
 

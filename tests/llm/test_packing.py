@@ -109,6 +109,12 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, ids_of):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer, 2, 64), 64, streams=1).isEmpty()
 
 
+def test_every_stream_has_a_task_of_its_own(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "id % 60 + 1 AS length")
+    placed = pack_pieces(pieces, 64, streams=11).selectExpr("spark_partition_id() AS task", "sequence_id % 11 AS stream")
+    assert tuples(placed.distinct()) == [(stream, stream) for stream in range(11)]
+
+
 def test_the_sample_is_packed_with_little_padding(spark, sample, sample_texts, ids_of):
     pieces = records(queries.sequence_packing(spark, sample))
     filled = assert_gapless(pieces, 4096)
