@@ -111,7 +111,8 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, ids_of):
 
 def test_every_stream_has_a_task_of_its_own(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "id % 60 + 1 AS length")
-    placed = pack_pieces(pieces, 64, streams=11).selectExpr("spark_partition_id() AS task", "sequence_id % 11 AS stream")
+    packed = pack_pieces(pieces, 64, streams=11)
+    placed = packed.selectExpr("spark_partition_id() AS task", "sequence_id % 11 AS stream")
     assert tuples(placed.distinct()) == [(stream, stream) for stream in range(11)]
 
 
