@@ -4,8 +4,9 @@ Nothing else in the library depends on this subpackage.
 
 * ``language`` identifies languages from text, markup and address;
 * ``line_dedup``, ``suffix_dedup`` and ``jaccard_join`` remove repeated lines, passages and documents;
-* ``secret_scan`` finds and masks credentials;
-* ``byte_bpe``, ``packing`` and ``sharding`` encode, pack and shuffle what is left;
+* ``secret_scan`` finds and masks credentials, and ``spelling`` groups the variants of words;
+* ``fill_in_middle`` rearranges documents for infilling;
+* ``byte_bpe``, ``packing``, ``sharding`` and ``token_store`` encode, pack, shuffle and store what is left;
 * ``hamming_search`` and ``vector_search`` find the neighbours of embeddings.
 
 Documents are DataFrames with ``doc_id`` and ``text``, embeddings have ``vec_id`` and ``embedding``.

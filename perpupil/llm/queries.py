@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perpupil.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from perpupil.llm.byte_tokenizer import ByteLevelTokenizer
 from perpupil.llm.columns import text_or_empty
 from perpupil.llm.corpus import open_table, tokenizer_file
+from perpupil.llm.fill_in_middle import fill_in_middle, restore_texts
 from perpupil.llm.hamming_search import nearest_codes, sign_codes
 from perpupil.llm.jaccard_join import near_duplicate_groups
 from perpupil.llm.language import document_evidence, identify_languages, page_evidence
@@ -18,12 +20,16 @@ from perpupil.llm.secret_scan import BASE_RULES, find_secrets
 from perpupil.llm.sharding import assign_shards
 from perpupil.llm.suffix_dedup import remove_repeats
 from perpupil.llm.text_model import train_text_model
+from perpupil.llm.token_store import document_checksums, write_tokens
 from perpupil.llm.vector_search import build_index, nearest_vectors
 from perpupil.llm.vectors import usable_vectors
+from perpupil.scratch import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+STORE_VOCABULARY = "byte_bpe_50k.json"
+STORE_SEPARATOR = 0
 SEQUENCE_TOKENS = 4096
 SHARDS = 8
 QUERY_ROWS = "vec_id % 50 = 0"
@@ -128,3 +134,22 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of shingles, and the smallest id among its near duplicates and theirs."""
     return near_duplicate_groups(open_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def fill_in_middle_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: where it is cut between words, its form, and digests of the output and of the text restored."""
+    return restore_texts(fill_in_middle(open_table(spark, sf_dir, "documents"))).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents to a token store, and read back each one's place in it, length and checksum."""
+    docs, tokenizer = open_table(spark, sf_dir, "documents"), ByteLevelTokenizer(tokenizer_file(STORE_VOCABULARY))
+    return document_checksums(write_tokens(docs, tokenizer, STORE_SEPARATOR, new_folder(spark, "tokens")).read())
