@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from perpupil import files
 from perpupil.errors import InputError
 from perpupil.functions.accounts import account_codes, is_account_number
 from perpupil.functions.text import one_of
-from perpupil.operators.groups import derive, small_table, stack
-from perpupil.sources.delimited import csv_reader
+from perpupil.operators.groups import derive, small_table
+from perpupil.scratch import scratch_scope
 from perpupil.sources.inputs import MAX_DISTRICTS
 from perpupil.sources.results import Results, Table
+from perpupil.sources.split_csv import read_csv_in_splits
 
 # The columns of a delivered file, in order. Districts that do not record licences omit that column.
 WITH_LICENCES = {
@@ -29,7 +30,6 @@ WITHOUT_LICENCES = {name: kind for name, kind in WITH_LICENCES.items() if name !
 PAYROLL = Table("payroll", by_district=True)
 ACCOUNT_PROBLEMS = Table("payroll_account_problems")
 
-_FILE = "_metadata.file_path AS file"
 _SUBFOLDER = "substring_index(substring_index(file, '/', -2), '/', 1)"
 _DISTRICT_CODE = f"substring_index({_SUBFOLDER}, '=', -1)"
 
@@ -38,8 +38,8 @@ def take_in(folder: str, districts: DataFrame, results: Results) -> None:
     """Store the deliveries in ``folder``, and report their lines with unusable accounts.
 
     Each district has a subfolder named ``<code>`` or ``district_code=<code>``, and replaces its earlier
-    payroll by delivering. Every line is kept, with a ``problem`` or not. Fields may hold line breaks,
-    so a file is read by one task; large districts should deliver several. Each file's header tells its layout.
+    payroll by delivering. Every line is kept, with a ``problem`` or not. Each file's header tells its layout.
+    Fields may hold line breaks, and a large file is still read by many tasks.
     """
     spark = results.spark
     paths = files.data_files(spark, folder)
@@ -48,13 +48,13 @@ def take_in(folder: str, districts: DataFrame, results: Results) -> None:
     if unknown := sorted(codes - ids_by_code.keys()):
         raise InputError(f"Payroll was delivered under unknown district codes: {', '.join(unknown)}")
 
-    licensed = {path for path in paths if "licence_id" in files.first_line(spark, path)}
-    lines = stack(_read(spark, WITH_LICENCES, licensed), _read(spark, WITHOUT_LICENCES, set(paths) - licensed))
-    identified = lines.join(districts.select("district_code", "district_id"), "district_code", "left")
-    typed = flag_account_problems(identified.select("line_id", "district_id", *list(WITH_LICENCES)[1:]))
-
     district_ids = [ids_by_code[code] for code in codes]
-    results.publish({PAYROLL: typed}, district_ids)
+    with scratch_scope(spark):
+        lines = read_csv_in_splits(spark, paths, [WITH_LICENCES, WITHOUT_LICENCES])
+        lines = derive(lines, district_code=_DISTRICT_CODE)
+        identified = lines.join(districts.select("district_code", "district_id"), "district_code", "left")
+        typed = flag_account_problems(identified.select("line_id", "district_id", *list(WITH_LICENCES)[1:]))
+        results.publish({PAYROLL: typed}, district_ids)
     problems = results.read(PAYROLL).where(one_of("district_id", district_ids)).where("problem IS NOT NULL")
     results.publish({ACCOUNT_PROBLEMS: problems}, district_ids)
 
@@ -69,9 +69,3 @@ def flag_account_problems(payroll: DataFrame) -> DataFrame:
             WHEN {account_codes()["u_object"]} IS NULL THEN 'bad_object'
         END""",
     )
-
-
-def _read(spark: SparkSession, layout: dict[str, str], paths: set[str]) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in layout.items())
-    lines = csv_reader(spark, schema).option("nullValue", "").load(sorted(map(files.as_pattern, paths)))
-    return derive(lines.selectExpr("*", _FILE), district_code=_DISTRICT_CODE)

@@ -18,7 +18,7 @@ from perpupil.scratch import materialize
 ROWS_PER_EXPORT_FILE = 100_000
 MAX_FIELDS = 10_000
 
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +69,7 @@ def field_coverage(rows: DataFrame, columns: Sequence[str], fields: Sequence[str
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header, in which spaces, quotes and line breaks survive."""
-    return rows.write.format("csv").options(**_CSV)
+    return rows.write.format("csv").options(header=True, **CSV_DIALECT)
 
 
 def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
@@ -78,7 +78,7 @@ def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader
     An empty field is null, and a quoted empty field is the empty string.
     """
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
-    return spark.read.format("csv").schema(schema).options(**_CSV, **strict)
+    return spark.read.format("csv").schema(schema).options(header=True, **CSV_DIALECT, **strict)
 
 
 def read_field_list(spark: SparkSession, path: str) -> list[str]:
