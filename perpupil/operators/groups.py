@@ -7,18 +7,29 @@ aggregated, which starts on the map side, and joined back to the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+# More than the valid combinations of names that any table of rules or corrections can hold.
+_MOST_KINDS = 10_000
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the incoming columns."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def overwrite(rows: DataFrame, settings: str, columns: Iterable[str]) -> DataFrame:
+    """Give these columns the values, null included, that a row's map of texts ``settings`` has for them."""
+    types = dict(rows.dtypes)
+    values = {name: f"CAST({settings}['{name}'] AS {types[name]})" for name in columns}
+    given = {name: f"IF(map_contains_key({settings}, '{name}'), {value}, {name})" for name, value in values.items()}
+    return derive(rows, **given)
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per group, with measures given as SQL aggregates. Null is a key like any other."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
@@ -82,3 +93,11 @@ def small_table(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"Expected at most {limit} {what}.")
     return fetched
+
+
+def kinds_of(names: DataFrame) -> list[Row]:
+    """Fetch the distinct rows of column names and the like, all of which the caller then checks.
+
+    The valid ones are few however large the table is. So if the list is cut short, it holds one that is refused.
+    """
+    return names.distinct().take(_MOST_KINDS)

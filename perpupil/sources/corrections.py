@@ -14,7 +14,7 @@ applied at a point last.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,16 @@ _CLASS_FACTS = {
     "t_scale", "clength_student", "clength_class", "start_student", "end_student",
     "core_code", "school_course_title", "subject", "subject2", "institutional_setting",
 }
+# What is known of a seat once it is weighed and labelled.
+_SEAT_REVIEW = {
+    "row_id", "school_year", "student_id", "grade_level", "school", "core_short_desc",
+    "nstud_class", "no_stus", "wgt_wd", "wgt_std_c", "wgt", "wgt_attend",
+    "school_type", "home_school", "home_school_name", "home_school_type", "at_home_school",
+    "subject_of_class", "core_short_desc_of_class", "school_number_of_class", "school_name_of_class",
+    "class_students", "class_tested", "class_proficient_share", "class_proficiency", "class_sgp",
+    "grade_band", "schools_attended", "advanced_courses", "student_proficiency", "student_growth",
+    "act_result", "ap_result",
+}
 
 # The points, in the order in which the jobs reach them.
 POINTS = {
@@ -48,6 +58,7 @@ POINTS = {
     "payroll_account": Point(_ACCOUNT, _WORDING | {"employee_id"}),
     "pay_type": Point({"pay_type"}, _ACCOUNT | _WORDING | {"employee_id", "teacher_id"}),
     "class": Point(_CLASS_FACTS, {"row_id", "school_year", "student_id", "grade_level"}),
+    "class_review": Point({"inex_class", "inex_viz_class"}, _CLASS_FACTS | _SEAT_REVIEW),
     "ledger_account": Point(_ACCOUNT, _WORDING | _POSTING),
     "default_category": Point({"subcode"}, _ACCOUNT | _WORDING | _POSTING),
     "local_category": Point({"subcode"}, _ACCOUNT | _WORDING | _POSTING),
@@ -84,7 +95,7 @@ class Corrections:
         self._table = derive(table, tested=f"coalesce(array_sort(map_keys(where_equal)), {text_array([])})")
         shapes = self._table.selectExpr("point", "tested", "explode(map_keys(set_values)) AS target").distinct()
         for point, tested, target in small_table(shapes, MAX_SHAPES, "kinds of corrections"):
-            _check(point, tested, target)
+            _check(point, tested, [target])
             self._shapes.setdefault(point, {}).setdefault(tuple(tested), set()).add(target)
 
     def __contains__(self, point: str) -> bool:
@@ -101,10 +112,15 @@ class Corrections:
             reached.append(lookup(rows, listed.select("district_id", *known), ["district_id", *known], "left_semi"))
         return stack(rows.limit(0), *reached).distinct()
 
-    def apply(self, point: str, rows: DataFrame) -> DataFrame:
-        """Correct ``rows``. Rules and corrections add and lose none, and leave the columns as they are."""
+    def apply(self, point: str, rows: DataFrame, note: str | None = None) -> DataFrame:
+        """Correct ``rows``. Rules and corrections add and lose none, and leave the columns as they are.
+
+        A column named by ``note`` is added, with the ``row_no`` of the rule that was applied, if any.
+        """
         if point in self._rules:
-            rows = self._rules.apply(point, rows)
+            rows = self._rules.apply(point, rows, note)
+        elif note:
+            rows = derive(rows, **{note: "bigint(NULL)"})
         if point in self._shapes:
             rows = self._apply_table(point, rows)
         return self._hooks[point](rows) if point in self._hooks else rows
@@ -137,8 +153,10 @@ class Corrections:
         return derive(listed, **{column: f"CAST(where_equal['{column}'] AS {kind})" for column, kind in types.items()})
 
 
-def _check(point: str, tested: list[str], target: str) -> None:
-    if point not in POINTS or target not in POINTS[point].settable:
-        raise InputError(f"A correction cannot set {target!r} at the point {point!r}.")
-    if unknown := set(tested) - POINTS[point].settable - POINTS[point].testable:
-        raise InputError(f"A correction cannot test {', '.join(sorted(unknown))} at the point {point!r}.")
+def _check(point: str, tested: Iterable[str], targets: Iterable[str]) -> None:
+    if point not in POINTS:
+        raise InputError(f"A correction cannot be made at the point {point!r}.")
+    settable, testable = POINTS[point]
+    for verb, unknown in {"set": set(targets) - settable, "test": set(tested) - settable - testable}.items():
+        if unknown:
+            raise InputError(f"A correction cannot {verb} {', '.join(sorted(unknown))} at the point {point!r}.")

@@ -2,86 +2,69 @@
 
 A row of the optional table ``district_rules`` says: at this ``point``, in this district's rows that pass
 all ``tests``, put the ``set_values``. Of a point's rules, the first by ``row_no`` that fits a row is the
-only one applied to it. A test names a ``field``, an ``op`` and its ``args``, all as text:
+only one applied to it. :mod:`perpupil.operators.predicate_index` lists the kinds of test.
 
-* ``in``: the value, as written, is one of the args; ``prefix``: it starts with one of them;
-* ``matches``: it contains a match of one of these regular expressions;
-* ``between``: it is all digits, and as a number lies between the two args, inclusive;
-* ``null`` and ``filled``: it is missing, or not. Every other test fails on a missing value.
-
-People write these rules by hand, so they are few. They are fetched and become one expression.
+The rules stay rows and are joined, so there may be any number of them. Only the names of the columns that
+they test and set are fetched.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from perpupil.errors import InputError
-from perpupil.functions.accounts import program_number
-from perpupil.functions.text import literal, one_of
-from perpupil.operators.groups import aggregate, derive, small_table
-
-MAX_RULES = 10_000
-
-_TEXT_TESTS = {"in": "{} = {}", "prefix": "startswith({}, {})", "matches": "{} RLIKE {}"}
+from perpupil.functions.accounts import is_digits
+from perpupil.functions.text import one_of
+from perpupil.operators.groups import derive, kinds_of, overwrite, stack
+from perpupil.operators.predicate_index import COMPARISONS, PredicateIndex
 
-
-class _Rule(NamedTuple):
-    condition: str
-    tested: list[str]
-    values: dict[str, str | None]
+_WELL_FORMED = f"""test.field IS NOT NULL AND CASE
+    WHEN test.op IN ('null', 'filled') THEN true
+    WHEN test.op IN ('in', 'prefix', 'contains', 'matches') THEN size(test.args) > 0
+    WHEN test.op = 'between' THEN size(test.args) = 2 AND forall(test.args, arg -> {is_digits("arg", "{1,18}")})
+    WHEN {one_of("test.op", COMPARISONS)} THEN try_cast(get(test.args, 0) AS DOUBLE) IS NOT NULL
+END"""
 
 
 class DistrictRules:
-    """The rules of a table, by point. Districts that have the same rule in the same place share its test."""
+    """The rules of a table, by point."""
 
     def __init__(self, table: DataFrame | None = None) -> None:
-        self._rules: dict[str, list[_Rule]] = defaultdict(list)
+        self._table = table
+        self._tested: dict[str, set[str]] = defaultdict(set)
+        self._targets: dict[str, set[str]] = {}
         if table is None:
             return
-        placed = derive(
-            table,
-            place="row_number() OVER (PARTITION BY district_id, point ORDER BY row_no)",
-            settings="map_entries(set_values)",
+        tests = table.selectExpr("point", "explode(tests) AS test")
+        uses = stack(
+            tests.selectExpr("point", "test.field", f"IF({_WELL_FORMED}, NULL, to_json(array(test))) AS fault"),
+            table.selectExpr("point", "explode(map_keys(set_values)) AS target"),
         )
-        shared = aggregate(placed, ["point", "place", "tests", "settings"], districts="collect_set(district_id)")
-        for row in sorted(small_table(shared, MAX_RULES, "different district rules"), key=lambda row: row.place):
-            tests = row.tests or []
-            condition = " AND ".join([one_of("district_id", sorted(row.districts)), *map(_test, tests)])
-            self._rules[row.point].append(_Rule(condition, [test.field for test in tests], dict(row.settings or [])))
+        for point, field, fault, target in kinds_of(uses):
+            if fault:
+                raise InputError(f"A rule cannot test {fault}.")
+            if target is None:
+                self._tested[point].add(field)
+            else:
+                self._targets.setdefault(point, set()).add(target)
 
     def __contains__(self, point: str) -> bool:
-        return point in self._rules
-
-    def uses(self) -> Iterator[tuple[str, list[str], str]]:
-        """For every value that a rule sets: the point, the columns tested and the column set."""
-        for point, rules in self._rules.items():
-            yield from ((point, rule.tested, target) for rule in rules for target in rule.values)
-
-    def apply(self, point: str, rows: DataFrame) -> DataFrame:
-        """Give each row the values of the point's first rule that fits it."""
-        rules, types = self._rules[point], dict(rows.dtypes)
-
-        def outcome(target: str) -> str:
-            def value(rule: _Rule) -> str:
-                return f"CAST({literal(rule.values[target])} AS {types[target]})" if target in rule.values else target
-
-            return f"CASE {' '.join(f'WHEN {rule.condition} THEN {value(rule)}' for rule in rules)} ELSE {target} END"
-
-        return derive(rows, **{target: outcome(target) for rule in rules for target in rule.values})
-
-
-def _test(test: Row) -> str:
-    text, args = f"CAST({test.field} AS STRING)", test.args or []
-    if str(test.field).isidentifier():
-        if test.op in ("null", "filled"):
-            return f"{test.field} IS {'' if test.op == 'null' else 'NOT '}NULL"
-        if test.op in _TEXT_TESTS and args:
-            return "(" + " OR ".join(_TEXT_TESTS[test.op].format(text, literal(arg)) for arg in args) + ")"
-        if test.op == "between" and len(args) == 2 and all(str(arg).isdecimal() for arg in args):
-            return f"{program_number(text)} BETWEEN {int(args[0])} AND {int(args[1])}"
-    raise InputError(f"A rule cannot test {test.field!r} with {test.op!r} and {args}.")
+        return point in self._targets
+
+    def uses(self) -> Iterator[tuple[str, set[str], set[str]]]:
+        """Each point that has rules, with the columns that they test and those that they set."""
+        for point in {*self._tested, *self._targets}:
+            yield point, self._tested[point], self._targets.get(point, set())
+
+    def apply(self, point: str, rows: DataFrame, note: str | None = None) -> DataFrame:
+        """Give each row the values of the point's first rule that fits it, and that rule's number as ``note``."""
+        outcome = "struct(row_no, map_entries(set_values) AS settings) AS outcome"
+        clauses = self._table.where(self._table.point == point).selectExpr("district_id", "tests", outcome)
+        ruled = PredicateIndex(clauses, self._tested[point]).attach(
+            rows, _rule_no="min(outcome).row_no", _settings="map_from_entries(min(outcome).settings)"
+        )
+        noted = derive(ruled, **{note: "_rule_no"}) if note else ruled
+        return overwrite(noted, "_settings", sorted(self._targets[point])).drop("_rule_no", "_settings")
