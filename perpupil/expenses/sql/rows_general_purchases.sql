@@ -3,7 +3,11 @@ WITH marked AS (
     SELECT *, u_object IN (600, 610, 640, 641, 642, 644, 650, 670, 734, 736) AS supply FROM rows_general_salaries
 )
 SELECT * REPLACE (CASE
-    WHEN supply AND subcode IN ('F02', 'F03', 'F04', 'F05') THEN 'L0' || (subcode[3]::INT - 1)
+    -- The supplies category of each grade band's instruction budget.
+    WHEN supply AND subcode = 'F02' THEN 'L01'
+    WHEN supply AND subcode = 'F03' THEN 'L02'
+    WHEN supply AND subcode = 'F04' THEN 'L03'
+    WHEN supply AND subcode = 'F05' THEN 'L04'
     WHEN subcode IS DISTINCT FROM 'F99' THEN subcode
     WHEN u_object = 345 THEN 'A07'
     WHEN u_object IN (310, 343, 344, 349, 520, 521, 522, 530, 540, 550) THEN 'A09'
