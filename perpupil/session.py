@@ -21,6 +21,8 @@ JOB_SETTINGS = {
     # The rows compress to a few bytes but take much work, so even a megabyte of them is worth sharing out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Bucketed tables have one sorted file per bucket, so merge joins need not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Tables have a folder per district, too few to be worth a Spark job just to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }

@@ -1,10 +1,13 @@
-"""The output folder of the jobs, in which districts can be redone one at a time.
+"""The output folder of the jobs, in which districts, or single years of them, can be redone one at a time.
 
 A run writes each of its tables to a new folder, ``<table>/<run>/``, and then adds one entry to the
 run log that names the tables and the districts it covered. Readers take each district from the last
 logged run that covered it. So a run's tables replace the earlier ones all together or not at all, a
 half-written run is never seen, and a district whose report has become empty loses its old rows.
 Overwriting partitions in place would give none of the three. Nothing is overwritten or deleted.
+
+Many small runs would leave a reader as many folders to open. So once a table has more than a few, the
+current rows of the smallest are copied into one new run.
 """
 
 from __future__ import annotations
@@ -12,28 +15,48 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from perpupil.buckets import bucket_count, scan_buckets, write_buckets
 from perpupil.functions.text import literal, one_of
 from perpupil.operators.groups import stack
 from perpupil.scratch import new_folder
 from perpupil.session import concurrently
 from perpupil.sources.delimited import Export, csv_reader, csv_writer, read_export, write_export
-from perpupil.sources.run_log import Part, Run, RunLog, last_by_part
+from perpupil.sources.run_log import Part, Run, RunLog, district_of, last_by_part, parts_by_run, parts_to_compact
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder name and how its files are laid out."""
+    """A stored table: its folder name and how its files are laid out.
+
+    Attributes:
+        by_district: it has a folder per district.
+        by_year: it has a folder per year.
+        year: the column by which single years of a district are replaced.
+        bucketed_by: instead of folders, it is dealt and sorted by this column, for joins without a shuffle.
+    """
 
     name: str
     format: Literal["parquet", "csv", "export"] = "parquet"
     by_district: bool = False
+    by_year: bool = False
+    year: str = "fiscal_year"
+    bucketed_by: str | None = None
+
+    def within(self, parts: Iterable[Part]) -> str:
+        """Whether a row belongs to one of the parts."""
+        district = "lea_id" if self.format == "export" else "district_id"
+        years = defaultdict(list)
+        for part in parts:
+            year = f"{self.year} <=> {literal(part[1])}" if isinstance(part, tuple) else "true"
+            years[year].append(district_of(part))
+        return " OR ".join(f"({year} AND {one_of(district, sorted(ids))})" for year, ids in years.items()) or "false"
 
 
 Content = DataFrame | Export
@@ -54,52 +77,57 @@ class Results:
         return cls(spark, new_folder(spark, "results"))
 
     def publish(self, outputs: Outputs, parts: Iterable[Part]) -> None:
-        """Replace all rows of these districts, or (district, fiscal year) pairs, leaving the others alone.
+        """Replace all rows of these districts, or (district, year) pairs, leaving the others alone.
 
-        The tables are written side by side. One given as a function is also built side by side. A table
-        must always be published by the same kind of part.
+        The tables are written side by side. One given as a function is also built side by side. A table that
+        is never published for any part is replaced whole each time.
         """
-        name = self._new_run_name()
-        writes = [partial(self._write, table, content, name) for table, content in outputs.items()]
-        layouts = {
-            table.name: {"format": table.format, "by_district": table.by_district, "schema": schema.jsonValue()}
-            for table, schema in zip(outputs, concurrently(self.spark, *writes), strict=True)
-        }
-        parts = list(parts)
-        yearly = any(isinstance(part, tuple) for part in parts)
-        district_ids, fiscal_years = map(list, zip(*parts)) if yearly else (sorted(parts), [])
-        self._log.add(Run(name, district_ids, tables=layouts, fiscal_years=fiscal_years))
+        self._add_run(outputs, sorted(parts), origins=[])
+        for table in outputs:
+            self._compact(table)
 
     def mark_finished(self, job: str, district_ids: Iterable[int], basis: str) -> None:
-        """Record that a job has published all its tables for these districts, from inputs described by ``basis``."""
+        """Record that a job has published all its tables for these districts, under the options in ``basis``."""
         self._log.add(Run(self._new_run_name(), sorted(district_ids), finished={job: basis}))
 
+    def has(self, table: Table) -> bool:
+        """Whether any run has written the table."""
+        return table.name in self.table_names()
+
+    def table_names(self) -> set[str]:
+        """The tables that any run has written."""
+        return {name for run in self._log.current() for name in run.tables}
+
     def read(self, table: Table, covering: Collection[Part] | None = None) -> DataFrame:
         """The current rows of a table, or only those of the parts in ``covering``, with the schema in the log.
 
-        Fails if one of those parts was never run, which would look like having no rows.
+        Fails if one of those parts was never run, which would look like having no rows. A bucketed table is
+        read as such if one run holds all the rows.
         """
         runs = self._runs_of(table.name)
         if not runs:
             raise FileNotFoundError(f"No finished run has written {table.name} in {self.folder}.")
         current = last_by_part(runs)
-        wanted = set(current if covering is None else covering)
-        if never_run := sorted(wanted - current.keys()):
+        wanted = current if covering is None else covering
+        sources = {part: current.get(part) or current.get(district_of(part)) for part in wanted}
+        if never_run := sorted(part for part, run in sources.items() if run is None):
             raise FileNotFoundError(f"No finished run has written {table.name} for the districts {never_run}.")
-        scans = []
+        redone = {part: run for part, run in current.items() if isinstance(part, tuple) and part[0] in sources}
+        held, scans = parts_by_run(sources | redone), []
         for run in runs:
-            kept = [part for part in run.parts if current[part] is run and part in wanted]
-            if kept or run is runs[-1]:
-                rows = self._scan(table, run)
-                scans.append(rows if kept == run.parts else rows.where(_within(kept, table)))
+            if (kept := held.get(run.name, set())) or run is runs[-1]:
+                rows = self._scan(table, run, in_buckets=len(held) == 1 and bool(kept))
+                rows = rows if kept == set(run.parts) else rows.where(table.within(kept))
+                replaced = [part for part in redone if part[0] in kept]
+                scans.append(rows.where(f"NOT ({table.within(replaced)})") if replaced else rows)
         return stack(*scans)
 
     def table(self, name: str) -> Table:
         """The stored table of that name."""
         if not (runs := self._runs_of(name)):
             raise FileNotFoundError(f"No finished run has written {name} in {self.folder}.")
-        layout = runs[-1].tables[name]
-        return Table(name, layout["format"], layout["by_district"])
+        layout = {**runs[-1].tables[name], "name": name}
+        return Table(**{field.name: layout[field.name] for field in fields(Table) if field.name in layout})
 
     def current_runs(self, table: Table) -> dict[Part, Run]:
         """For each district, or year of one, the run whose folder holds its rows of the table."""
@@ -114,19 +142,19 @@ class Results:
         return max((run.number for run in self._log.current()), default=0) + 1
 
     def current_folders(self, table: Table) -> dict[Part, str]:
-        """For each district, the folder in which another program finds its current rows of the table."""
+        """For each district, and each year redone since, the folder in which another program finds its rows."""
         return {part: self._folder(table.name, run.name) for part, run in self.current_runs(table).items()}
 
     def latest_folder(self, table: Table) -> str:
-        """The folder into which the table was last published."""
+        """The folder into which the table was last written."""
         return self._folder(table.name, self._runs_of(table.name)[-1].name)
 
     def current_files(self, table: Table) -> Iterator[tuple[str, StructType, list[Part]]]:
         """Each folder with current rows of the table, its schema, and the districts whose rows in it are current."""
         runs = self._runs_of(table.name)
-        current = last_by_part(runs)
+        held = parts_by_run(last_by_part(runs))
         for run in runs:
-            if kept := [part for part in run.parts if current[part] is run]:
+            if kept := sorted(held.get(run.name, ())):
                 yield self._folder(table.name, run.name), StructType.fromJson(run.tables[table.name]["schema"]), kept
 
     def superseded_folders(self) -> list[str]:
@@ -146,34 +174,42 @@ class Results:
     def _runs_of(self, table_name: str) -> list[Run]:
         return [run for run in self._log.current() if table_name in run.tables]
 
-    def _write(self, table: Table, content: Content | Callable[[], Content], run_name: str) -> StructType:
+    def _add_run(self, outputs: Outputs, parts: list[Part], origins: list[str]) -> None:
+        name = self._new_run_name()
+        writes = [partial(self._write, table, content, name) for table, content in outputs.items()]
+        layouts = {layout["name"]: layout for layout in concurrently(self.spark, *writes)}
+        years = [part[1] for part in parts if isinstance(part, tuple)]
+        self._log.add(Run(name, list(map(district_of, parts)), tables=layouts, fiscal_years=years, origins=origins))
+
+    def _compact(self, table: Table) -> None:
+        """Export files are left as they are: other programs fetch them, and broken lines could not be copied."""
+        if table.format != "export" and (origins := parts_to_compact(self.current_runs(table))):
+            rows = self.read(table, covering=origins).hint("rebalance", "district_id")
+            self._add_run({table: rows}, list(origins), list(origins.values()))
+
+    def _write(self, table: Table, content: Content | Callable[[], Content], run_name: str) -> dict:
+        """Write a table's folder, and return what a reader must know of it."""
         content = content() if callable(content) else content
-        folder = self._folder(table.name, run_name)
+        folder, layout = self._folder(table.name, run_name), {**asdict(table), "schema": content.schema.jsonValue()}
         if table.format == "export":
             write_export(content, folder)
+        elif table.bucketed_by:
+            layout["buckets"] = bucket_count(self.spark)
+            write_buckets(content, table.bucketed_by, layout["buckets"], folder)
         else:
+            subfolders = ["district_id"] * table.by_district + [table.year] * table.by_year
             # Rebalancing gathers small districts into few files and splits large ones over many tasks.
-            rows = content.hint("rebalance", "district_id") if table.by_district else content
+            rows = content.hint("rebalance", "district_id") if subfolders else content
             writer = csv_writer(rows) if table.format == "csv" else rows.write.format("parquet")
-            writer.save(folder, partitionBy="district_id" if table.by_district else None)
-        return content.schema
+            writer.save(folder, partitionBy=subfolders or None)
+        return layout
 
-    def _scan(self, table: Table, run: Run) -> DataFrame:
-        schema = StructType.fromJson(run.tables[table.name]["schema"])
-        folder = self._folder(table.name, run.name)
+    def _scan(self, table: Table, run: Run, in_buckets: bool) -> DataFrame:
+        layout, folder = run.tables[table.name], self._folder(table.name, run.name)
+        schema = StructType.fromJson(layout["schema"])
         if table.format == "export":
             return read_export(self.spark, schema, folder)
+        if in_buckets and "buckets" in layout:
+            return scan_buckets(self.spark, schema, layout["bucketed_by"], layout["buckets"], folder)
         reader = csv_reader(self.spark, schema) if table.format == "csv" else self.spark.read.schema(schema)
         return reader.format(table.format).load(folder).to(schema.toNullable())
-
-
-def _within(parts: list[Part], table: Table) -> str:
-    """Whether a row belongs to one of the parts."""
-    district = "lea_id" if table.format == "export" else "district_id"
-    by_year = defaultdict(list)
-    for part in parts:
-        if isinstance(part, tuple):
-            by_year[f"fiscal_year <=> {literal(part[1])}"].append(part[0])
-        else:
-            by_year["true"].append(part)
-    return " OR ".join(f"({year} AND {one_of(district, ids)})" for year, ids in by_year.items()) or "false"

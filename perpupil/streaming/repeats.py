@@ -7,22 +7,17 @@ compared only with the earlier sightings of its own districts and years.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from perpupil import files
 from perpupil.expenses.swap import TRANSACTION
-from perpupil.functions.text import one_of
 from perpupil.operators.groups import aggregate, derive, lookup, stack
 from perpupil.scratch import materialize, scratch_scope
-from perpupil.sources.inputs import district_years_of
 from perpupil.sources.results import Results, Table
 from perpupil.streaming.plumbing import start, upsert
+from perpupil.streaming.sightings import Sightings
 
 REPEATED_POSTINGS = Table("repeated_postings")
-SIGHTINGS = "posting_sightings"
 
 # JSON keeps nulls, empty texts and field boundaries apart, and 256 bits do not collide.
 _FINGERPRINT = f"unhex(sha2(to_json(struct({', '.join(TRANSACTION)}, posting_date)), 256))"
@@ -41,24 +36,14 @@ def start_repeat_watch(postings: DataFrame, results: Results, every: str | None
 def absorb(sightings: DataFrame, results: Results) -> None:
     """Store one batch's sightings and bring the repeats of all postings in it up to date.
 
-    An upload that was made earlier but arrives later takes over as the original. A batch that is
-    replayed after a failure is stored twice, which changes no result.
+    An upload that was made earlier but arrives later takes over as the original. Replaying a batch
+    after a failure changes no result.
     """
-    spark, folder = results.spark, f"{results.folder}/{SIGHTINGS}"
-    with scratch_scope(spark):
-        fresh = materialize(sightings.sortWithinPartitions("fiscal_year", "district_id"), "sightings")
-        districts_by_year = defaultdict(list)
-        for district_id, year in district_years_of(fresh):
-            districts_by_year[year].append(district_id)
-        reader = spark.read.schema(fresh.schema).option("basePath", folder)
-        earlier = [
-            reader.parquet(f"{folder}/fiscal_year={year}").where(one_of("district_id", district_ids))
-            for year, district_ids in districts_by_year.items()
-            if files.exists(spark, f"{folder}/fiscal_year={year}")
-        ]
-        seen_again = lookup(stack(fresh.limit(0), *earlier), fresh.select("fingerprint").distinct(), _KEY, "left_semi")
-        upsert(_repeats(stack(fresh, seen_again)), results, REPEATED_POSTINGS, ["ledger_id"])
-        fresh.write.parquet(folder, mode="append", partitionBy="fiscal_year")
+    with scratch_scope(results.spark):
+        fresh = materialize(sightings, "sightings")
+        memory = Sightings(results, fresh)
+        upsert(_repeats(stack(fresh, memory.seen_before())), results, REPEATED_POSTINGS, ["ledger_id"])
+        memory.remember()
 
 
 def _repeats(sightings: DataFrame) -> DataFrame:

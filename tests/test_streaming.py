@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from perpupil.sources.results import Results, Table
 from perpupil.sql_definitions import statement
 from perpupil.streaming import intake, queries, repeats, totals
 from perpupil.streaming.plumbing import upsert
+from perpupil.streaming.sightings import SIGHTINGS
 from tests.support import assert_same_rows, frame, records, run_sql, tuples
 
 STORED = {
@@ -92,6 +94,6 @@ def test_repeats_are_found_without_opening_the_sightings_of_other_years(spark, t
     results = Results(spark, str(tmp_path))
     arrive((2018, 1), (2019, 2), (2020, 3))
     # A file that cannot be read, so that touching this year would fail.
-    (tmp_path / repeats.SIGHTINGS / "fiscal_year=2019" / "unreadable.parquet").write_text("made up")
+    Path(results.latest_folder(SIGHTINGS[0]), "fiscal_year=2019", "unreadable.parquet").write_text("made up")
     arrive((2018, 4), (2020, 5))
     assert tuples(results.read(repeats.REPEATED_POSTINGS), "ledger_id", "original_id") == [(4, 1), (5, 3)]
