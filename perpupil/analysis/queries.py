@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perpupil.analysis import counts, peers, spending, suggestions
+from perpupil.analysis import bridge, counts, peers, spending, suggestions, teaching
 from perpupil.payroll.cleaning import merge_lines
+from perpupil.plans.classes import ClassPlan
 from perpupil.plans.students import StudentPlan
 from perpupil.scratch import materialize, new_folder
 from perpupil.sources.inputs import Inputs
@@ -46,6 +47,31 @@ def course_cost_per_seat(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.per_course(_spending(spark, data_dir, "core_code"))
 
 
+def class_growth_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class's test growth in its own subject, beside what a seat in it costs.
+
+    A seat is scored by the commonest subject of its class, so a misfiled row counts with its classmates.
+    """
+    return teaching.growth_and_cost(StudentPlan(Inputs.open(spark, data_dir)).student_spending)
+
+
+def teacher_experience_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experience and pay of those who teach low-income students, and of those who teach the others.
+
+    One row per district, year and group, and statewide rows with a null district.
+    """
+    return teaching.experience_gap(ClassPlan(Inputs.open(spark, data_dir)).paid_seats)
+
+
+def ledger_to_student_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a district's students' totals differ from its ledger: what each stage brings in or leaves out.
+
+    ``student_total`` is the ledger with payroll, imputed funds and the change from splitting transport, less the
+    ledger's own pay postings, teacher pay without seats, and the four kinds of money that no student's total gets.
+    """
+    return bridge.ledger_to_students(StudentPlan(Inputs.open(spark, data_dir)))
+
+
 def student_spending_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of yearly spending per student, by district and statewide.
 

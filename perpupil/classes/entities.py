@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from perpupil.functions.assessments import SUBJECT_TESTS
 from perpupil.operators.groups import aggregate, attach, derive, stack
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
@@ -19,10 +20,11 @@ from perpupil.session import concurrently
 
 @dataclass(frozen=True)
 class Entity:
-    """Facts that should depend on a key alone, within a district."""
+    """Facts that should depend on a key alone, within a district, and ``further`` ones that it may correct."""
 
     key: tuple[str, ...]
     facts: tuple[str, ...]
+    further: tuple[str, ...] = ()
 
     @property
     def full_key(self) -> list[str]:
@@ -31,16 +33,32 @@ class Entity:
 
 
 _ENROLMENT = ("school_year", "school_number", "student_id")
+_CIRCUMSTANCES = (
+    "grade_level", "gpa", "gifted", "migrant", "mobile", "chronically_absent", "hs_completion_status",
+    "total_membership", "attendance", "membership_days", "yic_membership_days",
+)
+_FURTHER_NEEDS = ("disability_code_2", "disability_code_3", "environment_2")
+_COURSE_DETAILS = (
+    "school_course_title", "subject2", "ap", "ce", "ib", "dli",
+    "institutional_setting", "term_student", "period_student",
+)
+_PER_TEST = ("{}prof", "{}score", "{}sgp", "mean_{}", "lab_mean_{}")
+_TEST_RESULTS = (*(result.format(test) for test in SUBJECT_TESTS for result in _PER_TEST), "sgp_mean")
+
 ENTITIES = {
-    "enrolment": Entity(_ENROLMENT, ("special_ed", "ell_status", "low_income", "homeless")),
-    "disability": Entity(_ENROLMENT, ("disability_code_1", "environment_1")),
+    "enrolment": Entity(_ENROLMENT, ("special_ed", "ell_status", "low_income", "homeless"), _CIRCUMSTANCES),
+    "disability": Entity(_ENROLMENT, ("disability_code_1", "environment_1"), _FURTHER_NEEDS),
     "act": Entity(("school_year", "student_id"), ("act_composite",)),
     "ap": Entity((*_ENROLMENT, "core_code"), ("ap_test_score",)),
-    "student": Entity(("student_id",), ("ss_id",)),
-    "course": Entity(("core_code",), ("core_short_desc", "subject")),
+    "student": Entity(("student_id",), ("ss_id",), ("race_american_indian",)),
+    "course": Entity(("core_code",), ("core_short_desc", "subject"), _COURSE_DETAILS),
     "school": Entity(("school_number",), ("school",)),
     "title_i": Entity(("school_year", "school_number"), ("title_i", "title_i_program")),
 }
+ENTITY_FACTS = [fact for entity in ENTITIES.values() for fact in entity.facts]
+
+# Test results stand only on the rows of their course, so they have no table to mend, but can be corrected there.
+CORRECTABLE = ENTITIES | {"test": Entity(("school_year", "student_id", "core_code"), (), _TEST_RESULTS)}
 
 # Neighbouring joins on the same key would share a shuffle, which could then not be split.
 _JOIN_ORDER = sorted(ENTITIES, key=lambda name: name == "disability")

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import CLASS, STUDENT_YEAR
-from perpupil.functions.assessments import INSUFFICIENT, NO_SCORE, PROFICIENT, SUBJECT_TESTS, by_subject, valid_level
+from perpupil.functions.assessments import (
+    INSUFFICIENT,
+    NO_SCORE,
+    PROFICIENT,
+    SUBJECT_TESTS,
+    by_subject,
+    growth_score,
+    valid_level,
+)
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS, on_any_row
 from perpupil.operators.groups import aggregate, derive, lookup, modes
 from perpupil.sources.mappings import sites
@@ -24,7 +32,7 @@ AS_TEXT = {"school_year_string": "string(school_year)", "grade_level_string": "s
 LABEL_COLUMNS = [
     *CLASS_MODES, "class_students", "class_tested", "class_proficient_share", "class_proficiency", "ap_result",
     "grade_band", "schools_attended", "advanced_courses", "student_proficiency", "student_growth", "act_result",
-    *AS_TEXT,
+    "class_sgp", *AS_TEXT,
 ]
 
 # A class's test results are shown only from this many tested students on, to keep them anonymous.
@@ -38,21 +46,32 @@ AP_PASSING_SCORE = 3
 
 def with_home_school(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add the school at which the student has most seats that year, and the level of it and of the row's school."""
-    attended = aggregate(seats, [*STUDENT_YEAR, "school_number", "school"], seats="count(*)", first_row="min(row_id)")
+    homes = home_schools(schools_attended(seats), crosswalk).drop("seats")
+    return lookup(with_school_type(seats, crosswalk), homes, STUDENT_YEAR)
+
+
+def schools_attended(seats: DataFrame) -> DataFrame:
+    """Per student-year, school number and name: the number of ``seats`` and the ``first_row`` among them."""
+    return aggregate(seats, [*STUDENT_YEAR, "school_number", "school"], seats="count(*)", first_row="min(row_id)")
+
+
+def home_schools(attended: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per student-year: the home school with its name and level, and the student's ``seats`` at all schools."""
     schools = aggregate(
         attended,
         [*STUDENT_YEAR, "school_number"],
         standing="struct(-sum(seats), min(first_row))",
         school="min_by(school, first_row)",
+        seats="sum(seats)",
     )
     homes = aggregate(
         schools,
         STUDENT_YEAR,
         home_school="min_by(school_number, standing)",
         home_school_name="min_by(school, standing)",
+        seats="sum(seats)",
     )
-    homes = _with_level(homes, crosswalk, "home_school", "home_school_type")
-    return lookup(with_school_type(seats, crosswalk), homes, STUDENT_YEAR)
+    return _with_level(homes, crosswalk, "home_school", "home_school_type")
 
 
 def with_school_type(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -89,11 +108,25 @@ def dashboard_extract(paid_seats: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def dashboard_labels(seats: DataFrame) -> DataFrame:
-    """One row per seat, labelled by its class, its student's year and the test results of both."""
+    """One row per seat, labelled by its class, its student's year and the test results of both.
+
+    ``class_sgp`` is the seat's growth score in the subject of its class, whatever subject its own row names.
+    """
+    return _labelled(seats, seats, _student_labels(seats)).select("row_id", *STUDENT_YEAR, "class_id", *LABEL_COLUMNS)
+
+
+def seat_labels(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Each seat's id and district, with its schools and its labels. All that is about its student comes in one join."""
+    students = lookup(home_schools(schools_attended(seats), crosswalk), _student_labels(seats), STUDENT_YEAR)
+    labelled = _labelled(with_school_type(seats, crosswalk), seats, students)
+    return labelled.select("row_id", "district_id", *HOME_SCHOOL_COLUMNS, *LABEL_COLUMNS)
+
+
+def _labelled(rows: DataFrame, seats: DataFrame, students: DataFrame) -> DataFrame:
     classes = modes(seats, CLASS, "row_id", **CLASS_MODES).join(_class_results(seats), CLASS, "left")
+    classed = derive(lookup(rows, classes, CLASS), class_sgp=growth_score("subject_of_class"))
     passed = _verdict("ap_test_score", AP_PASSING_SCORE, "Passed")
-    rows = derive(seats, ap_result=passed, **AS_TEXT).select("row_id", *STUDENT_YEAR, "class_id", "ap_result", *AS_TEXT)
-    return lookup(lookup(rows, classes, CLASS), _student_labels(seats), STUDENT_YEAR)
+    return derive(lookup(classed, students, STUDENT_YEAR), ap_result=passed, **AS_TEXT)
 
 
 def _class_results(seats: DataFrame) -> DataFrame:

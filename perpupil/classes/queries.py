@@ -83,6 +83,15 @@ def student_home_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("row_id", *STUDENT_YEAR, "school_number", *labels.HOME_SCHOOL_COLUMNS)
 
 
+def unmapped_home_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students' home schools, and their classes' schools, to which the location crosswalk gives no level.
+
+    Each is listed under every name that it goes by, with its seats and students, so that it can be looked up.
+    """
+    plan = _plan(spark, data_dir)
+    return reports.unmapped_home_schools(plan.seats, plan.inputs["location_crosswalk"])
+
+
 def class_and_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seat with the labels of its class, its student and their test results that dashboards filter on.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from perpupil.classes.labels import home_schools, schools_attended, with_school_type
 from perpupil.classes.weights import SCHOOL_YEAR
 from perpupil.functions.money import NO_MONEY, agrees, money_total
-from perpupil.operators.groups import aggregate, attach, derive, mark
+from perpupil.operators.groups import aggregate, attach, derive, mark, stack
 from perpupil.payroll.pay import PAID_TEACHER_YEAR
 from perpupil.scratch import materialize
 from perpupil.sources.mappings import sites
@@ -62,6 +63,22 @@ def unmapped_schools(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return unknown.selectExpr("district_id", "'class' AS source", "location_code", "source_rows")
 
 
+def unmapped_home_schools(seats: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """By number and name, the schools without a level in the ``role`` of a student's 'home' or of their 'class'."""
+    attended = schools_attended(seats)
+    homes = home_schools(attended, crosswalk).where("home_school_type IS NULL")
+    visited = with_school_type(attended, crosswalk).where("school_type IS NULL")
+    return aggregate(
+        stack(
+            derive(homes, role="'home'", school_number="home_school", school_name="home_school_name"),
+            derive(visited, role="'class'", school_name="school"),
+        ),
+        ["district_id", "role", "school_number", "school_name"],
+        seats="sum(seats)",
+        students="count(DISTINCT student_id)",
+    )
+
+
 def size_outliers(seats: DataFrame) -> DataFrame:
     """Paid classes whose size lies outside the quartile fences of their district, year and subject.
 

@@ -19,7 +19,8 @@ from perpupil.payroll import queries as payroll_queries
 from perpupil.payroll.reconciliation import rebuild_shared_check
 from perpupil.plans.base import Options
 from perpupil.plans.expenses import ExpensePlan
-from perpupil.plans.jobs import EXPENSES, JOBS, build_profiles, load_database, redo_matrix, run_jobs
+from perpupil.plans.jobs import EXPENSES, JOBS, build_profiles, changed_deliveries, load_database, redo_matrix, run_jobs
+from perpupil.plans.restatement import restate_spending
 from perpupil.plans.students import StudentPlan
 from perpupil.plans.summaries import open_findings, run_summary
 from perpupil.session import build_session
@@ -50,6 +51,7 @@ def run(args: argparse.Namespace) -> None:
     options = Options(
         use_licence_ids=not args.ignore_licence_ids,
         reclassify_benefits=args.reclassify_benefits,
+        mend_entities=args.mend_entities,
         depreciate=args.depreciate,
         expense_fields=args.expense_fields and read_field_list(inputs.spark, args.expense_fields),
         class_fields=args.class_fields and read_field_list(inputs.spark, args.class_fields),
@@ -61,6 +63,19 @@ def run(args: argparse.Namespace) -> None:
         print("Nothing was due.")
 
 
+def changes(args: argparse.Namespace) -> None:
+    """Show which districts' deliveries differ in content from those that the jobs last read."""
+    changed = changed_deliveries(_inputs(args).for_districts(args.district), _results(args))
+    _deliver(changed.where("size(changed_tables) > 0").orderBy("district_id"), args)
+
+
+def restate(args: argparse.Namespace) -> None:
+    """Reprice the stored seats after late ledger uploads, and list what changed for which student."""
+    inputs, results = _inputs(args).for_districts(args.district), _results(args)
+    years = restate_spending(inputs, results, Options(depreciate=args.depreciate))
+    print(f"Restated {len(years)} years of {len({district_id for district_id, _ in years})} districts.")
+
+
 def matrix(args: argparse.Namespace) -> None:
     """Redo only the spending matrix, after a late ledger upload."""
     inputs, results = _inputs(args).for_districts(args.district), _results(args)
@@ -137,8 +152,9 @@ def show(args: argparse.Namespace) -> None:
 def folders(args: argparse.Namespace) -> None:
     """Print the folder that holds each district's current files of a stored table, for other programs to read."""
     results = _results(args)
-    for district_id, folder in sorted(results.current_folders(results.table(args.table)).items()):
-        print(district_id, folder, sep="\t")
+    current = results.current_folders(results.table(args.table))
+    for part in sorted(current, key=lambda part: part if isinstance(part, tuple) else (part,)):
+        print(part, current[part], sep="\t")
 
 
 def superseded(args: argparse.Namespace) -> None:
@@ -208,6 +224,7 @@ _ARGUMENTS = {
     "--stored-payroll": {"action": "store_true", "help": "take payroll from what load-payroll stored"},
     "--ignore-licence-ids": {"action": "store_true", "help": "find all teachers by name"},
     "--reclassify-benefits": {"action": "store_true", "help": "benefits follow pay that is wholly non-instructional"},
+    "--mend-entities": {"action": "store_true", "help": "give each student, course and school its commonest facts"},
     "--depreciate": {"action": "store_true", "help": "add yearly depreciation to the spending matrix"},
     "--expense-fields": {"metavar": "CSV", "help": "field list of the expense export"},
     "--class-fields": {"metavar": "CSV", "help": "field list of the class export"},
@@ -216,10 +233,15 @@ _ARGUMENTS = {
     "--to": {"metavar": "FOLDER", "help": "write all rows as Parquet to this new folder instead of showing the first"},
 }
 
-_JOB_OPTIONS = ["--ignore-licence-ids", "--reclassify-benefits", "--depreciate", "--expense-fields", "--class-fields"]
+_JOB_OPTIONS = [
+    "--ignore-licence-ids", "--reclassify-benefits", "--mend-entities", "--depreciate",
+    "--expense-fields", "--class-fields",
+]
 
 _COMMANDS = {
     run: ["input", "output", "--district", "--job", "--redo", "--stored-payroll", *_JOB_OPTIONS],
+    changes: ["input", "output", "--district", "--to"],
+    restate: ["input", "output", "--district", "--depreciate"],
     matrix: ["input", "output", "--district", "--depreciate"],
     load_payroll: ["deliveries", "input", "output"],
     load_exports: ["input", "output", "database", "--district", "--to"],

@@ -165,15 +165,16 @@ def incomplete_lines(lines: DataFrame) -> DataFrame:
     return incomplete.select(*EXPENSE_IDS, "u_location", "subcode", "total")
 
 
-def unexplained_subcodes(labelled: DataFrame, categories: DataFrame) -> DataFrame:
-    """Exported categories for which the public gets no explanation. Teacher pay needs none."""
+def unexplained_subcodes(labelled: DataFrame, categories: DataFrame, own_entries: DataFrame) -> DataFrame:
+    """Exported categories that neither the state nor their district explains to the public. Teacher pay needs none."""
     used = aggregate(
         labelled.where(f"subcode != '{codes.TEACHER_PAY}'"),
         ["district_id", "subcode", "expense_category"],
         expense_rows="count(*)",
         total=money_sum("total"),
     )
-    return used.join(categories.where("explainer IS NOT NULL"), "subcode", "left_anti").select(*used.columns)
+    unlisted = used.join(categories.where("explainer IS NOT NULL"), "subcode", "left_anti")
+    return unlisted.join(own_entries, ["district_id", "subcode"], "left_anti").select(*used.columns)
 
 
 def own_categories(lines: DataFrame, categories: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -44,13 +42,8 @@ def names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the files below a folder that Spark would read."""
-    return paths_of(spark.read.text(folder, recursiveFileLookup=True))
-
-
-def paths_of(rows: DataFrame) -> list[str]:
-    """The paths of the files that a DataFrame reads, in order."""
-    return sorted(map(unquote, rows.inputFiles()))
+    """The paths of the files below a folder that Spark would read, in order."""
+    return sorted(map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles()))
 
 
 def as_pattern(path: str) -> str:
@@ -58,15 +51,15 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def stamp(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A text that changes with the name, length or time of any file below these paths. No file is opened.
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parents."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
 
-    Names count from the last part of each path, so moving the folder around them changes nothing.
-    """
-    listing = spark.read.load([as_pattern(path) for path in paths], format="binaryFile", recursiveFileLookup=True)
-    last_parts = "|".join(re.escape(path.rpartition("/")[2]) for path in paths)
-    name = F.regexp_replace("path", f"^.*/(?=({last_parts})(/|$))", "")
-    return str(listing.select(F.sum(F.xxhash64(name, "length", "modificationTime").cast("decimal(38)"))).first()[0])
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """A row with its ``_metadata`` for each file at or below a path. No file is opened."""
+    return spark.read.load(as_pattern(path), format="binaryFile", recursiveFileLookup=True)
 
 
 def first_line(spark: SparkSession, path: str) -> str:

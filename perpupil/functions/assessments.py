@@ -25,7 +25,14 @@ def valid_level(level: str) -> str:
     return f"IF({whole_level(level)} BETWEEN {min(LEVELS)} AND {max(LEVELS)}, {whole_level(level)}, NULL)"
 
 
-def by_subject(results: Mapping[str, str], otherwise: str = "NULL") -> str:
-    """Of results given per test, the one that belongs to the row's subject."""
+def by_subject(results: Mapping[str, str], otherwise: str = "NULL", subject: str = "subject") -> str:
+    """Of results given per test, the one that belongs to the subject, by default the row's own."""
     cases = " ".join(f"WHEN '{SUBJECT_TESTS[test]}' THEN {result}" for test, result in results.items())
-    return f"CASE subject {cases} ELSE {otherwise} END"
+    return f"CASE {subject} {cases} ELSE {otherwise} END"
+
+
+def growth_score(subject: str = "subject") -> str:
+    """The growth in a subject's test. Other subjects get the mean growth, but only on rows without any test's."""
+    growth = {test: f"{test}sgp" for test in SUBJECT_TESTS}
+    overall = f"IF(coalesce({', '.join(growth.values())}) IS NULL, bround(sgp_mean, 2), NULL)"
+    return by_subject(growth, overall, subject)

@@ -20,6 +20,7 @@ class Options:
     Attributes:
         use_licence_ids: trust the licence ids in payroll; otherwise find all teachers by name.
         reclassify_benefits: count benefits as non-instructional where all of the teacher's pay was.
+        mend_entities: where the class rows of a student, course or school disagree, give all the commonest facts.
         depreciate: add yearly depreciation to the spending matrix.
         expense_fields: the fields of the expense export, in order, if not the standard ones.
         class_fields: the same for the class export.
@@ -27,6 +28,7 @@ class Options:
 
     use_licence_ids: bool = True
     reclassify_benefits: bool = False
+    mend_entities: bool = False
     depreciate: bool = False
     expense_fields: Sequence[str] | None = None
     class_fields: Sequence[str] | None = None

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from perpupil.classes import labels, reports, teacher_pay, weights
+from perpupil.buckets import materialize_buckets
+from perpupil.classes import labels, repair, reports, teacher_pay, weights
+from perpupil.classes.entities import ENTITIES
 from perpupil.classes.weights import CLASS_FLAGS
 from perpupil.operators.groups import derive
 from perpupil.payroll.matching import TEACHER_YEAR
@@ -30,10 +33,40 @@ class ClassPlan(Plan):
         super().__init__(inputs, options)
         self.payroll = payroll or PayrollPlan(inputs, options)
 
+    @built_once
+    def entities(self) -> dict[str, DataFrame]:
+        """The mended and corrected student, course and school tables, if the run mends them."""
+        delivered, corrections = weights.school_age(self.inputs["class_file"]), self._entity_corrections
+        names = ENTITIES if self.options.mend_entities else ()
+        return self._stored_each(names, lambda name: corrections.apply(name, repair.mend(delivered, name)))
+
+    @built_once
+    def unreviewed_seats(self) -> DataFrame:
+        """The class rows of school-age students, corrected first by entity and then row by row."""
+        return self.correct("class", self._repaired(weights.school_age(self.inputs["class_file"])))
+
     @built_once
     def seats(self) -> DataFrame:
-        """The corrected class rows of school-age students."""
-        return self.correct("class", weights.school_age(self.inputs["class_file"]))
+        """The same with the flags that the districts' review leaves them, and the ``review_rule`` that set these.
+
+        The review sees weights and labels, none of which depends on a flag, so they need not be made again.
+        """
+        seats, flags = self.unreviewed_seats, f"struct({', '.join(CLASS_FLAGS)})"
+        if "class_review" not in self.inputs.corrections:
+            return derive(seats, review_rule="bigint(NULL)")
+        labelled = weights.weigh_seats(seats).join(self.seat_labels.drop("district_id").hint("merge"), "row_id", "left")
+        shown = derive(labelled, at_home_school="school_number = home_school", flags_before=flags)
+        reviewed = self.inputs.corrections.apply("class_review", shown, note="review_rule")
+        verdicts = reviewed.where(f"review_rule IS NOT NULL OR NOT {flags} <=> flags_before")
+        verdicts = materialize(verdicts.selectExpr("row_id", "review_rule", f"{flags} AS flags"), "review")
+        kept = {flag: f"IF(flags IS NULL, {flag}, flags.{flag})" for flag in CLASS_FLAGS}
+        return materialize(derive(seats.join(verdicts, "row_id", "left"), **kept).drop("flags"), "reviewed")
+
+    @built_once
+    def seat_labels(self) -> DataFrame:
+        """Each seat's schools and labels, bucketed by ``row_id``."""
+        labelled = labels.seat_labels(self.unreviewed_seats, self.inputs["location_crosswalk"])
+        return materialize_buckets(labelled, "row_id", "labels")
 
     def with_weights(self, seats: DataFrame, student_facts: DataFrame | None = None) -> DataFrame:
         """Add their weights to all seats, and any facts about their student-year."""
@@ -80,13 +113,11 @@ class ClassPlan(Plan):
         The additions are worked out on narrow rows, so the wide ones are shuffled only once for them.
         """
         unchanged = set(self.seats.columns) - {"row_id", *CLASS_FLAGS}
-        paid = self.paid_seats.drop(*unchanged)
-        placed = labels.with_home_school(self.seats, self.inputs["location_crosswalk"])
-        homes = placed.select("row_id", *labels.HOME_SCHOOL_COLUMNS)
+        paid, labelled = concurrently(self.spark, lambda: self.paid_seats, lambda: self.seat_labels)
         delivered = derive(self.seats, **{f"delivered_{flag}": flag for flag in CLASS_FLAGS}).drop(*CLASS_FLAGS)
-        for added in (paid, homes, labels.dashboard_labels(self.seats).select("row_id", *labels.LABEL_COLUMNS)):
+        for added in (paid, labelled):
             # A row per seat is too much to broadcast, however well it compresses.
-            delivered = delivered.join(added.hint("merge"), "row_id", "left")
+            delivered = delivered.join(added.drop(*unchanged).hint("merge"), "row_id", "left")
         return delivered
 
     @built_once
@@ -104,3 +135,26 @@ class ClassPlan(Plan):
         """The check of shared teacher pay against instructional payroll."""
         payroll, seats = concurrently(self.spark, lambda: self.final_payroll, lambda: self.paid_seats)
         return reports.pay_conservation(payroll, seats)
+
+    @built_once
+    def _entity_corrections(self) -> repair.EntityCorrections:
+        return repair.EntityCorrections(self.inputs.optional("entity_corrections"))
+
+    def _repaired(self, seats: DataFrame) -> DataFrame:
+        """The seats rebuilt from the entity tables. Corrections reach them also where there is no such table."""
+        tables, corrections, types = self.entities, self._entity_corrections, dict(seats.dtypes)
+        facts = set().union(*corrections.facts.values(), *(ENTITIES[name].facts for name in tables))
+        if not facts:
+            return seats
+
+        def changes(name: str) -> DataFrame:
+            return repair.changed_keys(name, tables[name]) if name in tables else corrections.settings(name, types)
+
+        rebuilt = repair.write_back(seats, self._stored_each({*tables, *corrections.facts}, changes), facts)
+        return weights.school_age(materialize(rebuilt, "repaired"))
+
+    def _stored_each(self, names: Collection[str], build: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        def stored(name: str) -> tuple[str, DataFrame]:
+            return name, materialize(build(name), f"entity-{name}")
+
+        return dict(concurrently(self.spark, *(partial(stored, name) for name in sorted(names))))

@@ -101,6 +101,11 @@ class ExpensePlan(CategoryPlan):
         rows = set_teacher_pay_apart(self.after(Step.OVERRIDES))
         return materialize(rows.select(*lines.LINE_COLUMNS), "categorised") if self.detailed else rows
 
+    @built_once
+    def totals(self) -> DataFrame:
+        """The categorised expenses, summed by location, category and fund."""
+        return materialize(matrix.category_totals(self.categorised), "totals")
+
     @built_once
     def depreciation(self) -> DataFrame:
         """The yearly cost of capital, by location."""
@@ -158,6 +163,5 @@ class ExpensePlan(CategoryPlan):
 
     @built_once
     def _spent(self) -> DataFrame:
-        totals = materialize(matrix.category_totals(self.categorised), "totals")
-        adjustments = matrix.impute_funds(self.missing_funds, totals)
-        return matrix.spending_matrix(totals, adjustments, self.inputs["district_filings"])
+        adjustments = matrix.impute_funds(self.missing_funds, self.totals)
+        return matrix.spending_matrix(self.totals, adjustments, self.inputs["district_filings"])

@@ -1,7 +1,8 @@
 """The four jobs, and the statewide run that does them in order.
 
 A job works on the districts selected in its inputs. It reads what the earlier jobs published in the
-same output folder, and publishes its tables, reports and checks together.
+same output folder, and publishes its tables, reports and checks together, with a digest of
+each input table as it read it. By these it later finds the districts whose deliveries have changed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from functools import partial
 from perpupil.classes import reports as class_reports
 from perpupil.errors import InputError
 from perpupil.expenses import reports as expense_reports
-from perpupil.operators.groups import derive
+from perpupil.functions.text import one_of
+from perpupil.operators.groups import aggregate, derive, stack
 from perpupil.payroll import reports as payroll_reports
 from perpupil.payroll.reconciliation import update_shared_check
 from perpupil.plans import tables
@@ -26,19 +28,23 @@ from perpupil.plans.expenses import ExpensePlan
 from perpupil.plans.payroll import PayrollPlan
 from perpupil.plans.stored import Stored
 from perpupil.plans.students import StudentPlan
-from perpupil.scratch import scratch_scope
+from perpupil.scratch import materialize, scratch_scope
 from perpupil.session import concurrently
 from perpupil.sources import schemas
 from perpupil.sources.database import load_export
-from perpupil.sources.inputs import Inputs
+from perpupil.sources.delimited import export_lines
+from perpupil.sources.digests import content_digests, differences
+from perpupil.sources.inputs import Inputs, districts_of
 from perpupil.sources.results import Outputs, Results, Table
-from perpupil.students import checks
+from perpupil.students import checks, services
 from perpupil.students.profiles import resource_profiles
 
 log = logging.getLogger(__name__)
 
 JOB_TOOK = "The %s job took %.1f seconds"
 
+_EXPLAINED_CATEGORIES = ["spending_categories", "district_explainers"]
+
 
 @dataclass(frozen=True)
 class Job:
@@ -50,6 +56,7 @@ class Job:
         input_tables: the input tables that it reads, besides the master list and the corrections.
         earlier_tables: the tables of earlier jobs that it reads.
         option_names: the options that change its result.
+        shared_by_all: sums up what else a district's result takes from the deliveries of the others.
     """
 
     name: str
@@ -57,35 +64,68 @@ class Job:
     input_tables: Sequence[str]
     earlier_tables: Sequence[Table] = ()
     option_names: Sequence[str] = ()
+    shared_by_all: Callable[[Inputs], int | None] = lambda inputs: None
 
     @property
     def all_input_tables(self) -> set[str]:
         """Every input table that the job reads."""
         return {*self.input_tables, "districts", *schemas.CORRECTION_TABLES}
 
-    def run(self, inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
-        """Publish the job's tables for the selected districts, and only then record it as finished."""
+    @property
+    def inputs_read(self) -> Table:
+        """The digests of the input tables from which each district's current results were made."""
+        return Table(f"{self.name}_inputs")
+
+    def run(
+        self, inputs: Inputs, results: Results, options: Options = DEFAULTS, digests: DataFrame | None = None
+    ) -> None:
+        """Publish the job's tables for the selected districts, and only then record it as finished.
+
+        The digests are taken first, so a delivery that arrives during the run leaves the job due.
+        """
         basis = self._basis(inputs, options)
         with scratch_scope(inputs.spark):
-            results.publish(self.outputs(inputs, results, options), inputs.district_ids)
+            read = self._own_digests(inputs, results, digests)
+            results.publish({**self.outputs(inputs, results, options), self.inputs_read: read}, inputs.district_ids)
         results.mark_finished(self.name, inputs.district_ids, basis)
 
-    def due(self, inputs: Inputs, results: Results, options: Options = DEFAULTS) -> tuple[int, ...]:
+    def due(
+        self, inputs: Inputs, results: Results, options: Options = DEFAULTS, digests: DataFrame | None = None
+    ) -> tuple[int, ...]:
         """The districts for which the job never finished, or finished on other inputs, options or earlier tables."""
         basis, finished = self._basis(inputs, options), results.finished_runs(self.name)
-        sources = [results.current_runs(table) for table in self.earlier_tables]
-
-        def is_current(district: int) -> bool:
-            last = finished.get(district)
-            if last is None or last.finished[self.name] != basis:
-                return False
-            return all(district in source and source[district].name < last.name for source in sources)
-
-        return tuple(district for district in inputs.district_ids if not is_current(district))
+        outdated = self.outdated(inputs, results, digests, self.earlier_tables)
+        return tuple(d for d in inputs.district_ids if d in outdated or finished[d].finished[self.name] != basis)
+
+    def outdated(
+        self, inputs: Inputs, results: Results, digests: DataFrame | None, earlier_tables: Sequence[Table]
+    ) -> set[int]:
+        """The districts for which the job has not finished since their inputs or one of these tables changed."""
+        finished = results.finished_runs(self.name)
+        sources = [results.current_runs(table) for table in (self.inputs_read, *earlier_tables)]
+        current = {
+            district
+            for district in finished.keys() & inputs.district_ids
+            if all(district in runs and runs[district].versions[district] < finished[district].name for runs in sources)
+        }
+        if current:
+            current -= set(districts_of(self.changes(inputs, results, digests)))
+        return set(inputs.district_ids) - current
+
+    def changes(self, inputs: Inputs, results: Results, digests: DataFrame | None = None) -> DataFrame:
+        """The ``district_id`` and ``source`` table of the deliveries that are not those that the job last read."""
+        now = self._own_digests(inputs, results, digests)
+        known = results.current_runs(self.inputs_read).keys() & inputs.district_ids
+        return differences(results.read(self.inputs_read, covering=known) if known else now.limit(0), now)
+
+    def _own_digests(self, inputs: Inputs, results: Results, digests: DataFrame | None) -> DataFrame:
+        if digests is None:
+            return content_digests(inputs, results, self.all_input_tables)
+        return inputs.restrict(digests).where(one_of("source", self.all_input_tables))
 
     def _basis(self, inputs: Inputs, options: Options) -> str:
         chosen = {name: getattr(options, name) or inputs.field_list(name) for name in self.option_names}
-        return json.dumps({"inputs": inputs.fingerprint(self.all_input_tables), **chosen})
+        return json.dumps({**chosen, "shared": self.shared_by_all(inputs)})
 
 
 def payroll_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
@@ -107,13 +147,16 @@ def payroll_outputs(inputs: Inputs, results: Results, options: Options) -> Outpu
 
 def class_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
     """Weight the seats, apply teacher exclusions and share teacher pay among the seats."""
-    plan = ClassPlan(inputs, options, Stored(inputs, results))
+    plan, crosswalk = ClassPlan(inputs, options, Stored(inputs, results)), inputs["location_crosswalk"]
     return {
+        **{tables.ENTITY_TABLES[name]: rows for name, rows in plan.entities.items()},
         tables.CLASS_ROWS: lambda: plan.class_rows,
+        tables.SEAT_LABELS: lambda: plan.seat_labels,
         tables.TEACHER_PAY: lambda: plan.teacher_pay,
         tables.FINAL_PAYROLL: lambda: plan.final_payroll,
         tables.CLASS_DASHBOARD: lambda: plan.dashboard,
-        tables.UNMAPPED_SCHOOLS: lambda: class_reports.unmapped_schools(plan.seats, inputs["location_crosswalk"]),
+        tables.UNMAPPED_SCHOOLS: lambda: class_reports.unmapped_schools(plan.seats, crosswalk),
+        tables.UNMAPPED_HOME_SCHOOLS: lambda: class_reports.unmapped_home_schools(plan.seats, crosswalk),
         tables.EXCLUSION_CHECKS: lambda: plan.exclusion_check,
         tables.TEACHER_PAY_CHECKS: lambda: plan.conservation,
     }
@@ -136,28 +179,40 @@ def expense_outputs(inputs: Inputs, results: Results, options: Options) -> Outpu
 
 def expense_export_outputs(plan: ExpensePlan) -> Outputs:
     """The expense files, with the reports on what the database would not accept or could not explain."""
-    categories = plan.inputs["spending_categories"]
+    categories, own = plan.inputs["spending_categories"], plan.inputs["district_explainers"]
     return {
         tables.EXPENSE_EXPORT: lambda: plan.export,
         tables.INCOMPLETE_EXPENSES: lambda: expense_reports.incomplete_lines(plan.export.rows),
         tables.OWN_CATEGORIES: lambda: expense_reports.own_categories(plan.transactions, categories),
-        tables.UNEXPLAINED_SUBCODES: lambda: expense_reports.unexplained_subcodes(plan.export.rows, categories),
+        tables.UNEXPLAINED_SUBCODES: lambda: expense_reports.unexplained_subcodes(plan.export.rows, categories, own),
     }
 
 
 def student_outputs(inputs: Inputs, results: Results, options: Options) -> Outputs:
     """Share the spending matrix among the seats, check where it went, and make the database's class files."""
     plan = StudentPlan(inputs, options, Stored(inputs, results))
+    records = inputs["student_services"], inputs["course_grades"]
     return {
         tables.STUDENT_SPENDING: lambda: plan.student_spending,
+        tables.MONEY_POOLS: lambda: plan.pools,
+        tables.RULE_WEIGHTS: lambda: plan.weights,
         tables.CLASS_EXPORT: lambda: plan.export,
         tables.RULE_COVERAGE: lambda: checks.rule_coverage(plan.matrix, plan.weights, plan.rulebook),
-        tables.EXPLAINER_GAPS: lambda: checks.explainer_gaps(plan.matrix, inputs["spending_categories"]),
-        tables.UNALLOCATED_MONEY: lambda: checks.unallocated_money(plan.pools, plan.weights, plan.rulebook),
+        tables.RECORD_MATCHES: lambda: services.record_matches(plan.classes.seats, *records),
+        tables.EXPLAINERS: lambda: plan.explainers,
+        tables.EXPLAINER_GAPS: lambda: plan.explainer_gaps,
+        tables.UNALLOCATED_MONEY: lambda: checks.unallocated_money(plan.pools, plan.weights),
         tables.GRAND_TOTAL_CHECKS: lambda: plan.grand_totals,
     }
 
 
+def _local_subcodes(inputs: Inputs) -> int | None:
+    """A digest of the subcodes that any district defines, since each is a column in every district's export."""
+    if not inputs.has("district_categories"):
+        return None
+    return inputs["district_categories"].selectExpr("bit_xor(DISTINCT xxhash64(subcode))").first()[0]
+
+
 PAYROLL = Job(
     "payroll",
     payroll_outputs,
@@ -167,22 +222,26 @@ PAYROLL = Job(
 CLASSES = Job(
     "classes",
     class_outputs,
-    input_tables=["class_file", "teacher_exclusions", "location_crosswalk"],
+    input_tables=["class_file", "teacher_exclusions", "location_crosswalk", "entity_corrections"],
     earlier_tables=[tables.FLAGGED_PAYROLL, tables.TEACHER_PAY_PROFILE],
+    option_names=["mend_entities"],
 )
 EXPENSES = Job(
     "expenses",
     expense_outputs,
-    input_tables=["ledger", "location_crosswalk", "account_chart", "spending_categories", "district_filings"],
+    input_tables=["ledger", "location_crosswalk", "account_chart", "district_filings", *_EXPLAINED_CATEGORIES],
     earlier_tables=[tables.FINAL_PAYROLL],
     option_names=["depreciate", "expense_fields"],
 )
 STUDENTS = Job(
     "students",
     student_outputs,
-    input_tables=["student_services", "course_grades", "spending_categories", "district_categories"],
+    input_tables=[
+        "student_services", "course_grades", "district_categories", *_EXPLAINED_CATEGORIES, *schemas.CATEGORY_LISTS,
+    ],
     earlier_tables=[tables.CLASS_ROWS, tables.SPENDING_MATRIX],
     option_names=["class_fields"],
+    shared_by_all=_local_subcodes,
 )
 JOBS = {job.name: job for job in (PAYROLL, CLASSES, EXPENSES, STUDENTS)}
 
@@ -198,14 +257,43 @@ def run_jobs(
     if unknown := set(jobs) - JOBS.keys():
         raise InputError(f"Unknown jobs: {', '.join(sorted(unknown))}")
     chosen = [job for job in JOBS.values() if job.name in jobs]
-    inputs.validate({table for job in chosen for table in job.all_input_tables})
+    with scratch_scope(inputs.spark):
+        return _run_due(chosen, inputs, results, options, _checked_digests(chosen, inputs, results), redo)
+
+
+def changed_deliveries(inputs: Inputs, results: Results, digests: DataFrame | None = None) -> DataFrame:
+    """Every selected district with its ``changed_tables``: those whose content is not what some job last read."""
+    digests = _checked_digests(list(JOBS.values()), inputs, results) if digests is None else digests
+    changes = (job.changes(inputs, results, digests) for job in JOBS.values())
+    listed = stack(inputs["districts"].select("district_id"), *changes)
+    return aggregate(listed, ["district_id"], changed_tables="sort_array(collect_set(source))")
+
+
+def refresh(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> DataFrame:
+    """Run all that is due, and return for each district its ``changed_tables`` and whether it was ``rerun``."""
+    jobs = list(JOBS.values())
+    digests = _checked_digests(jobs, inputs, results)
+    changed = materialize(changed_deliveries(inputs, results, digests), "changed-deliveries")
+    done = _run_due(jobs, inputs, results, options, digests, redo=False)
+    return derive(changed, rerun=one_of("district_id", sorted(set().union(*done.values()))))
+
+
+def _checked_digests(jobs: Sequence[Job], inputs: Inputs, results: Results) -> DataFrame:
+    read = {table for job in jobs for table in job.all_input_tables}
+    inputs.validate(read)
+    return content_digests(inputs, results, read)
+
+
+def _run_due(
+    jobs: Sequence[Job], inputs: Inputs, results: Results, options: Options, digests: DataFrame, redo: bool
+) -> dict[str, tuple[int, ...]]:
     done = {}
-    for job in chosen:
-        districts = inputs.district_ids if redo else job.due(inputs, results, options)
+    for job in jobs:
+        districts = inputs.district_ids if redo else job.due(inputs, results, options, digests)
         if districts:
             log.info("Running the %s job for %d districts", job.name, len(districts))
             started = time.perf_counter()
-            job.run(inputs.for_district_ids(districts), results, options)
+            job.run(inputs.for_district_ids(districts), results, options, digests)
             log.info(JOB_TOOK, job.name, time.perf_counter() - started)
             done[job.name] = districts
         else:
@@ -220,6 +308,35 @@ def redo_matrix(inputs: Inputs, results: Results, run_no: int, options: Options
         results.publish({tables.SPENDING_MATRIX: derive(matrix, run_no=str(run_no))}, inputs.district_ids)
 
 
+def run_student_job_alone(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> None:
+    """Store what the student job and its restatements need of the earlier stages, without their reports, and run it."""
+    plan = StudentPlan(inputs, options)
+    handover = {
+        tables.CLASS_ROWS: lambda: plan.classes.class_rows,
+        tables.SEAT_LABELS: lambda: plan.classes.seat_labels,
+        tables.FINAL_PAYROLL: lambda: plan.classes.final_payroll,
+        tables.SPENDING_MATRIX: lambda: plan.expenses.matrix,
+    }
+    with scratch_scope(inputs.spark):
+        results.publish(handover, inputs.district_ids)
+    STUDENTS.run(inputs, results, options)
+
+
+def publish_explainers(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> DataFrame:
+    """Work out, publish and return just the districts' merged explainers, as for review before a whole run."""
+    results.publish({tables.EXPLAINERS: StudentPlan(inputs, options).explainers}, inputs.district_ids)
+    return results.read(tables.EXPLAINERS, covering=inputs.district_ids)
+
+
+def publish_padded_export(inputs: Inputs, results: Results, options: Options = DEFAULTS) -> DataFrame:
+    """Work out and publish just the class export, and report from its files which money columns are padding."""
+    plan = StudentPlan(inputs, options)
+    results.publish({tables.CLASS_EXPORT: plan.export}, inputs.district_ids)
+    lines = export_lines(inputs.spark, plan.export.schema, results.latest_folder(tables.CLASS_EXPORT))
+    in_use = checks.categories_in_use(plan.pools, plan.weights)
+    return checks.padding_report(lines, plan.export.fields, plan.money_columns, in_use, inputs["districts"])
+
+
 def load_database(inputs: Inputs, results: Results, database: Results) -> None:
     """Replace the selected districts' rows in both statewide tables by their current export files."""
     districts = inputs["districts"]
@@ -230,4 +347,4 @@ def load_database(inputs: Inputs, results: Results, database: Results) -> None:
 def build_profiles(results: Results) -> None:
     """Publish the students' profiles from all that the jobs have stored. Students move, so this is statewide."""
     profiles = resource_profiles(results.read(tables.STUDENT_SPENDING), results.read(tables.CLASS_ROWS))
-    results.publish({tables.STUDENT_PROFILES: profiles}, results.current_runs(tables.STUDENT_SPENDING))
+    results.publish({tables.STUDENT_PROFILES: profiles}, results.finished_runs(STUDENTS.name))

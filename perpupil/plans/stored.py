@@ -51,6 +51,11 @@ class Stored:
         """The class job's rows."""
         return self._read(tables.CLASS_ROWS)
 
+    @built_once
+    def seat_labels(self) -> DataFrame:
+        """The class job's labels, in the buckets in which it stored them."""
+        return self._read(tables.SEAT_LABELS)
+
     @built_once
     def seats(self) -> DataFrame:
         """The class job's rows as category rules see them: with their flags from before exclusions."""

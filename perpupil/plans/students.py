@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from perpupil.classes.labels import HOME_SCHOOL_COLUMNS, LABEL_COLUMNS
+from perpupil.buckets import materialize_buckets
 from perpupil.classes.weights import SCHOOL_YEAR, SEAT_IDS, STUDENT_YEAR
+from perpupil.expenses import explainers
 from perpupil.functions.demographics import DEMOGRAPHIC_LABELS
-from perpupil.operators.groups import derive
+from perpupil.functions.text import one_of
+from perpupil.operators.groups import derive, small_table
+from perpupil.operators.predicate_index import PROFILE
 from perpupil.plans.base import DEFAULTS, Options, Plan, built_once
 from perpupil.plans.classes import ClassPlan
 from perpupil.plans.expenses import ExpensePlan
 from perpupil.plans.stored import Stored
 from perpupil.scratch import materialize
 from perpupil.session import concurrently
-from perpupil.sources.delimited import Export, field_coverage
+from perpupil.sources.delimited import MAX_FIELDS, Export, field_coverage
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.mappings import with_district_names
 from perpupil.students import allocation, assessments, checks, profiles, services
-from perpupil.students.rules import RULE_COLUMNS, RuleBook, valid_entries
+from perpupil.students.claims import RULE_COLUMNS
+from perpupil.students.rules import RuleBook
 
 _EXPORT_FIELDS = [
     "lea_id", "lea_code", "lea_name", *SEAT_IDS, *allocation.SPENDING_COLUMNS,
@@ -52,7 +56,8 @@ class StudentPlan(Plan):
     @built_once
     def rulebook(self) -> RuleBook:
         """The categories' rules, statewide and local."""
-        return RuleBook(self.inputs["spending_categories"], self._local_entries)
+        local = self.inputs.optional("district_categories")
+        return RuleBook(self.inputs["spending_categories"], None if local is None else self.inputs.restrict(local))
 
     @built_once
     def seats(self) -> DataFrame:
@@ -60,19 +65,21 @@ class StudentPlan(Plan):
         received = services.by_student_year(self.inputs["student_services"])
         weighted = self.classes.with_weights(self.rulebook.with_class_rules(self.classes.seats), received)
         served = services.with_marks(services.at_own_school(weighted), self.inputs["course_grades"])
-        ruled = self.rulebook.with_service_rules(served)
+        ruled, local = self.rulebook.with_service_rules(served), self.rulebook.local
+        ruled = local.index.with_profile(ruled) if local else ruled
         kept = {*SEAT_IDS, *RULE_COLUMNS, "teacher_id", "inex_class", "wgt", "wgt_std_c", "a_wgtc", *self.carry}
-        return materialize(ruled.select(*(column for column in ruled.columns if column in kept)), "seats")
+        seats = materialize(ruled.select(*(name for name in ruled.columns if name in {*kept, PROFILE})), "seats")
+        return materialize(local.with_own_rules(seats), "seats") if local else seats
 
     @built_once
     def weights(self) -> DataFrame:
         """The weight that each school has under each rule."""
-        return materialize(allocation.rule_weights(self.seats, self.rulebook), "weights")
+        return materialize(allocation.rule_weights(self.seats), "weights")
 
     @built_once
     def student_weights(self) -> DataFrame:
         """The weight that each student has at each school under each rule."""
-        return allocation.rule_weights(self.seats, self.rulebook, [*SCHOOL_YEAR, "student_id"])
+        return allocation.rule_weights(self.seats, [*SCHOOL_YEAR, "student_id"])
 
     @built_once
     def matrix(self) -> DataFrame:
@@ -84,8 +91,7 @@ class StudentPlan(Plan):
     def pools(self) -> DataFrame:
         """The school and district pools, with their category's place in the reports."""
         pools = allocation.money_pools(self.matrix, self.weights, self.rulebook)
-        reported = allocation.with_reporting(pools, self.inputs["spending_categories"], self._local_entries)
-        return materialize(self.correct("reporting_category", reported), "pools")
+        return materialize(self.correct("reporting_category", pools), "pools")
 
     @built_once
     def rates(self) -> DataFrame:
@@ -94,8 +100,8 @@ class StudentPlan(Plan):
 
     def allocate(self, **measures: str) -> DataFrame:
         """The seats with their amounts in measures of one's own, each an expression over ``rates``."""
-        prices = self._price_lists(measures)
-        return allocation.allocate(self.seats, prices, self.rulebook)
+        prices = allocation.price_lists(self.rates, **measures)
+        return allocation.allocate(self.seats, prices)
 
     @built_once
     def spending(self) -> DataFrame:
@@ -110,17 +116,37 @@ class StudentPlan(Plan):
     def _spending_with(self, **measures: str) -> DataFrame:
         prices, seats = concurrently(
             self.spark,
-            lambda: self._price_lists({**allocation.SPENDING_MEASURES, **measures}),
+            lambda: allocation.price_lists(self.rates, **allocation.SPENDING_MEASURES, **measures),
             lambda: self.classes.with_teacher_pay(self.seats),
         )
-        return allocation.seat_spending(allocation.allocate(seats, prices, self.rulebook))
+        return allocation.seat_spending(allocation.allocate(seats, prices))
 
     @built_once
     def student_spending(self) -> DataFrame:
-        """The seats' spending, beside the totals and the labels of their student-year and class."""
-        class_labels = self.classes.class_rows.select("row_id", *HOME_SCHOOL_COLUMNS, *LABEL_COLUMNS).hint("merge")
-        labelled = self._totalled.join(class_labels, "row_id", "left")
-        return labelled.select(*SEAT_IDS, *allocation.SPENDING_COLUMNS, "all_nocd", *class_labels.columns[1:])
+        """The seats' spending, beside the totals and labels of their student-year and class, and the rules they meet.
+
+        Both sides are bucketed by ``row_id``, so neither is shuffled.
+        """
+        totalled, labels = concurrently(self.spark, lambda: self._totalled, lambda: self.classes.seat_labels)
+        labels = labels.drop("district_id")
+        labelled = totalled.join(labels.hint("merge"), "row_id", "left")
+        return labelled.select(*SEAT_IDS, *allocation.SPENDING_COLUMNS, "all_nocd", *labels.columns[1:], *RULE_COLUMNS)
+
+    @built_once
+    def parent_categories(self) -> DataFrame:
+        """Each student's yearly amount in every reporting category that the state or a district names."""
+        names = sorted({*self.rulebook.reporting_names, *self._names_in("district_categories", "tc_name")})
+        return allocation.parent_categories(self.rates, self.seats, names)
+
+    @built_once
+    def explainers(self) -> DataFrame:
+        """Each district's explanation of its categories: its own where it has one, else the state's."""
+        return explainers.merged_explainers(self.correct("pool", self.expenses.matrix), *self._explanations)
+
+    @built_once
+    def explainer_gaps(self) -> DataFrame:
+        """The money that these do not explain."""
+        return explainers.explainer_gaps(self.correct("pool", self.expenses.matrix), *self._explanations)
 
     @built_once
     def profiles(self) -> DataFrame:
@@ -141,55 +167,83 @@ class StudentPlan(Plan):
         fields = self._export_fields
         return Export(self._export_rows(fields), fields, with_district_names(self.seats, self.inputs["districts"]))
 
+    @built_once
+    def money_columns(self) -> dict[str, str]:
+        """The export's categories in order, each with the list that it is on: 'district', or else 'charter'.
+
+        Without a list of their own, districts have all the state's categories. Those that any district defines
+        are added. A category of charter schools alone is 0 on every line.
+        """
+        listed, fields = self.rulebook.subcodes, self._listed_fields
+        if self.inputs.has("district_category_list"):
+            listed = self._names_in("district_category_list", "subcode")
+        charter = dict.fromkeys(self._names_in("charter_category_list", "subcode", fields), "charter")
+        return dict(sorted((charter | dict.fromkeys([*listed, *self._local_columns], "district")).items()))
+
     @built_once
     def export_coverage(self) -> DataFrame:
         """What the export's field list takes of the standard fields and the class file, drops, and asks for in vain."""
-        offered = [*_EXPORT_FIELDS, *self.rulebook.subcodes, *self.inputs["class_file"].columns]
+        offered = [*_EXPORT_FIELDS, *self.money_columns, *self.inputs["class_file"].columns]
         return field_coverage(self._export_rows([*offered, *self._export_fields]), offered, self._export_fields)
 
+    @built_once
+    def _listed_fields(self) -> Sequence[str] | None:
+        return self.options.class_fields or self.inputs.field_list("class_fields")
+
     @built_once
     def _export_fields(self) -> Sequence[str]:
-        standard = [*_EXPORT_FIELDS, *self.rulebook.subcodes]
-        return self.options.class_fields or self.inputs.field_list("class_fields") or standard
+        return self._listed_fields or [*_EXPORT_FIELDS, *self.money_columns]
+
+    @built_once
+    def _local_columns(self) -> set[str]:
+        return self._names_in("district_categories", "subcode", self._listed_fields)
+
+    @property
+    def _explanations(self) -> tuple[DataFrame, DataFrame]:
+        return self.inputs["spending_categories"], self.inputs["district_explainers"]
+
+    def _names_in(self, table: str, column: str, among: Sequence[str] | None = None) -> set[str]:
+        """The distinct values of an optional table that are to name columns, of which there can be only so many."""
+        if not self.inputs.has(table):
+            return set()
+        names = self.inputs[table].where(one_of(column, among) if among else f"{column} IS NOT NULL").select(column)
+        return {name for (name,) in small_table(names.distinct(), MAX_FIELDS, f"columns named by {table}")}
 
     def _export_rows(self, fields: Sequence[str]) -> DataFrame:
         """The seats with ``lea_code``, every category, and those of the fields that exist."""
+        priced = [subcode for subcode, listed_in in self.money_columns.items() if listed_in == "district"]
         totalled, facts, prices = concurrently(
             self.spark,
             lambda: self._totalled,
             lambda: self._published_facts(fields),
-            lambda: allocation.category_prices(self.rates, self.rulebook),
+            lambda: allocation.category_prices(self.rates, priced),
         )
         rows = with_district_names(totalled.join(facts.hint("merge"), "row_id", "left"), self.inputs["districts"])
         keep = [column for column in rows.columns if column in {*fields, "lea_code"}]
 
-        reported = [name for name in self.rulebook.reporting_names if name in fields and name not in keep]
+        names = {*self.rulebook.reporting_names, *self._names_in("district_categories", "tc_name", fields)}
+        reported = sorted(names.intersection(fields).difference(keep))
         if measures := allocation.reporting_measures(reported):
-            rows = allocation.allocate(rows, self._price_lists(measures), self.rulebook)
-        wide = allocation.with_category_amounts(rows, prices, self.rulebook, [*keep, *measures])
-        return wide.toDF(*keep, *reported, *self.rulebook.subcodes)
-
-    def _price_lists(self, measures: Mapping[str, str]) -> DataFrame:
-        return allocation.price_lists(self.rates, self.rulebook, **measures)
+            rows = allocation.allocate(rows, allocation.price_lists(self.rates, **measures))
+        amounts = allocation.category_amounts(priced, self._local_columns, self.rulebook)
+        columns = [f"{amounts.get(subcode, '0D')} AS category_{at}" for at, subcode in enumerate(self.money_columns)]
+        wide = rows.join(prices, SCHOOL_YEAR, "left").selectExpr(*keep, *measures, *columns)
+        return wide.toDF(*keep, *reported, *self.money_columns)
 
     @built_once
     def _totalled(self) -> DataFrame:
         spending = materialize(self.spending.select(*SEAT_IDS, *RULE_COLUMNS, *allocation.SEAT_AMOUNTS), "spending")
         # The database knows the total without capital outlay under a second name.
-        return derive(allocation.with_group_totals(spending), all_nocd="total_expense_c")
-
-    @built_once
-    def _local_entries(self) -> DataFrame | None:
-        listed = self.inputs.optional("district_categories")
-        return None if listed is None else materialize(valid_entries(listed), "local-categories")
+        totalled = derive(allocation.with_group_totals(spending), all_nocd="total_expense_c")
+        return materialize_buckets(totalled, "row_id", "totalled")
 
     def _class_rows(self, fields: Sequence[str]) -> DataFrame:
         """The standard export needs only class file columns; another field list may name what the class stage adds."""
-        standard = {*_EXPORT_FIELDS, *self.rulebook.subcodes}
+        standard = {*_EXPORT_FIELDS, *self.money_columns}
         return self.classes.seats if standard.issuperset(fields) else self.classes.class_rows
 
     def _published_facts(self, fields: Sequence[str]) -> DataFrame:
         worded = derive(assessments.label_results(self._class_rows(fields)), **DEMOGRAPHIC_LABELS)
         wanted = set(fields) - {*SEAT_IDS, *RULE_COLUMNS, *assessments.RESULT_COLUMNS}
         facts = assessments.spread_results(worded, keep=[column for column in worded.columns if column in wanted])
-        return materialize(facts.drop(*STUDENT_YEAR), "facts")
+        return materialize_buckets(facts.drop(*STUDENT_YEAR), "row_id", "facts")

@@ -1,5 +1,6 @@
 """The tables that the jobs publish. Large ones lie in a folder per district; short reports do not."""
 
+from perpupil.classes.entities import ENTITIES
 from perpupil.sources.results import Table
 
 # Payroll job
@@ -13,10 +14,13 @@ PAYROLL_CHECKS = Table("payroll_checks")
 
 # Class job
 CLASS_ROWS = Table("class_rows", by_district=True)
+SEAT_LABELS = Table("seat_labels", bucketed_by="row_id")
+ENTITY_TABLES = {name: Table(f"mended_{name}") for name in ENTITIES}
 TEACHER_PAY = Table("teacher_pay", by_district=True)
 FINAL_PAYROLL = Table("final_payroll", by_district=True)
 CLASS_DASHBOARD = Table("class_dashboard", by_district=True)
 UNMAPPED_SCHOOLS = Table("unmapped_schools")
+UNMAPPED_HOME_SCHOOLS = Table("unmapped_home_schools")
 EXCLUSION_CHECKS = Table("exclusion_checks")
 TEACHER_PAY_CHECKS = Table("teacher_pay_checks")
 
@@ -33,13 +37,21 @@ OWN_CATEGORIES = Table("own_categories")
 UNEXPLAINED_SUBCODES = Table("unexplained_subcodes")
 
 # Student job
-STUDENT_SPENDING = Table("student_spending", by_district=True)
+STUDENT_SPENDING = Table("student_spending", by_district=True, year="school_year")
+MONEY_POOLS = Table("money_pools", year="school_year")
+RULE_WEIGHTS = Table("rule_weights")
 CLASS_EXPORT = Table("class_export", "export")
 RULE_COVERAGE = Table("rule_coverage")
+RECORD_MATCHES = Table("record_matches")
+EXPLAINERS = Table("explainers", "csv", by_district=True)
 EXPLAINER_GAPS = Table("explainer_gaps")
 UNALLOCATED_MONEY = Table("unallocated_money")
 GRAND_TOTAL_CHECKS = Table("grand_total_checks")
 
+# Restatement after late uploads
+CHANGED_POOLS = Table("changed_pools", year="school_year")
+RESTATEMENTS = Table("restatements", by_district=True, year="school_year")
+
 # Written on request
 WIDE_MATRIX = Table("spending_matrix_wide")
 STUDENT_PROFILES = Table("student_profiles")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,7 +27,8 @@ class Inputs:
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
     ``inputs["payroll"]`` reads a table with its declared schema, limited to the selected districts.
-    A hand-kept table may instead be ``<table>.csv``, with a header and its columns in the declared order.
+    A hand-kept table may instead be ``<table>.csv``, with a header and its columns in the declared order. As a
+    folder, it may have a subfolder ``district_id=<id>`` for each district, whose files then lack that column.
 
     Attributes:
         selected: the ids of the districts to work on; ``None`` for all in the master list.
@@ -106,7 +105,7 @@ class Inputs:
 
     def uncorrected(self) -> Inputs:
         """The same inputs without the districts' corrections, rules and hooks."""
-        emptied = {table: self[table].limit(0) for table in schemas.CORRECTION_TABLES}
+        emptied = {table: self[table].limit(0) for table in (*schemas.CORRECTION_TABLES, "entity_corrections")}
         return replace(self, hooks={}).with_tables(**emptied)
 
     def field_list(self, name: str) -> list[str] | None:
@@ -120,17 +119,6 @@ class Inputs:
         if problems := [finding for finding in findings if finding]:
             raise InputError("; ".join(problems))
 
-    def fingerprint(self, tables: Collection[str]) -> str:
-        """A short text that changes when a file of these tables is added, removed or rewritten. No row is read.
-
-        Nothing is known about a supplied table without files, so it counts as changed every time.
-        """
-        supplied = [files.paths_of(self.supplied[table]) for table in tables if table in self.supplied]
-        if not all(supplied):
-            return uuid.uuid4().hex
-        delivered = [self.path(table) for table in tables if table not in self.supplied and self.has(table)]
-        return files.stamp(self.spark, [*delivered, *chain.from_iterable(supplied)])
-
     def _problem(self, table: str) -> str | None:
         if not self.has(table):
             return None if table in schemas.OPTIONAL_TABLES else f"table {table} is missing"

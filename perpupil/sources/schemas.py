@@ -87,6 +87,14 @@ DISTRICT_CATEGORIES = """
     weight_rule ARRAY<STRUCT<alt: INT, field: STRING, op: STRING, args: ARRAY<STRING>>>
 """
 
+ENTITY_CORRECTIONS = """
+    row_no BIGINT, district_id BIGINT, entity STRING, key MAP<STRING, STRING>, set_values MAP<STRING, STRING>
+"""
+
+DISTRICT_EXPLAINERS = """
+    row_no BIGINT, district_id BIGINT, subcode STRING, expense_category STRING, allocated_to STRING, why STRING
+"""
+
 REQUIRED_TABLES = {
     "class_file": CLASS_FILE,
     "payroll": PAYROLL,
@@ -102,7 +110,16 @@ REQUIRED_TABLES = {
 }
 
 CORRECTION_TABLES = {"district_corrections": DISTRICT_CORRECTIONS, "district_rules": DISTRICT_RULES}
-OPTIONAL_TABLES = {"course_grades": COURSE_GRADES, "district_categories": DISTRICT_CATEGORIES, **CORRECTION_TABLES}
+# The categories that the statewide database has a column for: those of districts, and those of charter schools.
+CATEGORY_LISTS = {"district_category_list": "subcode STRING", "charter_category_list": "subcode STRING"}
+OPTIONAL_TABLES = {
+    "course_grades": COURSE_GRADES,
+    "district_categories": DISTRICT_CATEGORIES,
+    "district_explainers": DISTRICT_EXPLAINERS,
+    "entity_corrections": ENTITY_CORRECTIONS,
+    **CORRECTION_TABLES,
+    **CATEGORY_LISTS,
+}
 
 TABLES = REQUIRED_TABLES | OPTIONAL_TABLES
 
@@ -113,7 +130,9 @@ OPTIONAL_COLUMNS = {"payroll": {"licence_id"}, "district_filings": {"debt"}}
 LARGEST_TABLES = ["class_file", "payroll", "ledger"]
 
 # Tables that people keep in spreadsheets, and may therefore deliver as CSV.
-HAND_KEPT_TABLES = {"districts", "teacher_exclusions", "account_chart", "location_crosswalk"}
+HAND_KEPT_TABLES = {
+    "districts", "teacher_exclusions", "account_chart", "location_crosswalk", "district_explainers", *CATEGORY_LISTS,
+}
 
 # Tables that are read whole even for some districts, so that all districts' exports have the same columns.
-CATEGORY_TABLES = {"spending_categories", "district_categories"}
+CATEGORY_TABLES = {"spending_categories", "district_categories", *CATEGORY_LISTS}

@@ -8,7 +8,7 @@ multiplied by the number of categories.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from perpupil.functions.money import money_sum, ratio_or_zero
 from perpupil.functions.text import literal, text_array
 from perpupil.operators.groups import aggregate, derive, lookup
 from perpupil.scratch import materialize
+from perpupil.students.claims import claims, cost, cost_under
 from perpupil.students.rules import RuleBook
 
 DISTRICT_YEAR = ["district_id", "school_year"]
@@ -35,34 +36,22 @@ SEAT_AMOUNTS = ["teacher_pay", "course_subject_expense", "total_expense_c", "all
 SPENDING_COLUMNS = [*SEAT_AMOUNTS, "total_expense_s", "teacher_pay_c", "total_wgt"]
 
 
-def rule_weights(seats: DataFrame, rulebook: RuleBook, keys: Sequence[str] = SCHOOL_YEAR) -> DataFrame:
+def rule_weights(seats: DataFrame, keys: Sequence[str] = SCHOOL_YEAR) -> DataFrame:
     """Per school, or finer ``keys``, and rule: the seats that meet it and their weight.
 
     Every seat is also counted under a null rule, so each group has exactly one row with that.
     """
-    return aggregate(rulebook.claims(seats), [*keys, "rule"], weighted_rows="count(*)", weight_total="sum(weight)")
+    return aggregate(claims(seats), [*keys, "rule"], weighted_rows="count(*)", weight_total="sum(weight)")
 
 
 def by_category(per_rule: DataFrame, rulebook: RuleBook) -> DataFrame:
     """Repeat figures per rule for every ``subcode`` that has the rule in their district."""
-    districts = per_rule.select("district_id").distinct()
-    categories = districts.selectExpr("*", f"explode({text_array(rulebook.subcodes)}) AS subcode")
-    return per_rule.join(derive(categories, rule=rulebook.rule_number()), ["district_id", "rule"])
-
-
-def with_reporting(pools: DataFrame, categories: DataFrame, local_entries: DataFrame | None) -> DataFrame:
-    """Add each category's ``tc_name`` and ``course_subject``, and whether they are ``local`` to the district."""
-    reporting = ["tc_name", "course_subject"]
-    pools = lookup(pools, categories.select("subcode", *reporting), ["subcode"])
-    if local_entries is None:
-        return derive(pools, local="false")
-    own = local_entries.selectExpr("district_id", "subcode", f"struct({', '.join(reporting)}) AS own")
-    replaced = {name: f"IF(own IS NULL, {name}, own.{name})" for name in reporting}
-    return derive(lookup(pools, own, ["district_id", "subcode"]), **replaced, local="own IS NOT NULL").drop("own")
+    categories = rulebook.categories_in(per_rule).select("district_id", "subcode", "rule")
+    return per_rule.join(categories, ["district_id", "rule"])
 
 
 def money_pools(matrix: DataFrame, weights: DataFrame, rulebook: RuleBook) -> DataFrame:
-    """The pools with their ``scope``, ``money``, ``rule``, ``weight_total`` and ``rate``.
+    """The pools with their ``scope``, ``money``, ``weight_total`` and ``rate``, and their category described.
 
     A district pool has a null ``school_number``. A pool that no weight claims has rate 0: its money
     stays unallocated, and does not pass from a school to the district.
@@ -70,7 +59,7 @@ def money_pools(matrix: DataFrame, weights: DataFrame, rulebook: RuleBook) -> Da
     booked = matrix.withColumnsRenamed({"fiscal_year": "school_year", "u_location": "school_number"})
     schools = weights.where("rule IS NULL").selectExpr(*SCHOOL_YEAR, "true AS at_school")
     booked = derive(booked.join(schools, SCHOOL_YEAR, "left"), school_number="IF(at_school, school_number, NULL)")
-    pools = derive(aggregate(booked, POOL, money=money_sum("total")), rule=rulebook.rule_number())
+    pools = rulebook.describe(aggregate(booked, POOL, money=money_sum("total")))
     claimed = weights.groupingSets([SCHOOL_RULE, [*DISTRICT_YEAR, "rule"]], *SCHOOL_RULE).agg(
         F.expr("sum(weight_total) AS weight_total")
     )
@@ -88,17 +77,17 @@ def school_rates(pools: DataFrame, per_rule: DataFrame) -> DataFrame:
     return lookup(scoped, paying, [*DISTRICT_YEAR, "pool_school", "rule"], "inner").drop("pool_school")
 
 
-def price_lists(rates: DataFrame, rulebook: RuleBook, /, **measures: str) -> DataFrame:
+def price_lists(rates: DataFrame, /, **measures: str) -> DataFrame:
     """One row per school, with for each measure an array of what a unit of weight gets under each rule.
 
     A measure is an expression over the columns of ``rates``, such as ``IF(scope = 'school', rate, 0)``.
     """
-    return _price_arrays(rates, "rule", len(rulebook), measures)
+    return _price_arrays(rates, "rule", {name: f"sum({measure})" for name, measure in measures.items()})
 
 
-def allocate(seats: DataFrame, prices: DataFrame, rulebook: RuleBook) -> DataFrame:
+def allocate(seats: DataFrame, prices: DataFrame) -> DataFrame:
     """Add to each seat its amount in every measure of the price lists."""
-    amounts = {name: rulebook.cost(name) for name in prices.columns if name not in SCHOOL_YEAR}
+    amounts = {name: cost(name) for name in prices.columns if name not in SCHOOL_YEAR}
     return derive(seats.join(prices, SCHOOL_YEAR, "left"), **amounts)
 
 
@@ -121,19 +110,22 @@ def with_group_totals(spending: DataFrame) -> DataFrame:
     return lookup(lookup(spending, classes, CLASS), students, STUDENT_YEAR)
 
 
-def category_prices(rates: DataFrame, rulebook: RuleBook) -> DataFrame:
-    """One row per school, with the ``prices`` of a unit of weight in every category, in subcode order."""
-    positioned = derive(rates, position=f"int(array_position({text_array(rulebook.subcodes)}, subcode)) - 1")
-    return _price_arrays(positioned, "position", len(rulebook.subcodes), {"prices": "rate"})
+def category_prices(rates: DataFrame, subcodes: Sequence[str]) -> DataFrame:
+    """One row per school, with the ``prices`` of a unit of weight in these categories, and their ``rules`` there."""
+    positioned = derive(rates, position=f"int(array_position({text_array(subcodes)}, subcode)) - 1")
+    return _price_arrays(positioned.where("position >= 0"), "position", {"prices": "sum(rate)", "rules": "max(rule)"})
 
 
-def with_category_amounts(seats: DataFrame, prices: DataFrame, rulebook: RuleBook, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of each seat, followed by its amount in every category, in subcode order."""
-    amounts = [
-        rulebook.category_cost(subcode, f"prices[{position}]") + f" AS category_{position}"
-        for position, subcode in enumerate(rulebook.subcodes)
-    ]
-    return seats.join(prices, SCHOOL_YEAR, "left").selectExpr(*keep, *amounts)
+def category_amounts(subcodes: Sequence[str], local: Collection[str], rulebook: RuleBook) -> dict[str, str]:
+    """A seat's amount in each category, given ``category_prices``. The rule of a ``local`` one differs by district."""
+    return {
+        subcode: (
+            cost_under(f"get(rules, {position})", f"get(prices, {position})")
+            if subcode in local
+            else rulebook.category_cost(subcode, f"get(prices, {position})")
+        )
+        for position, subcode in enumerate(subcodes)
+    }
 
 
 def reporting_measures(names: Sequence[str]) -> dict[str, str]:
@@ -141,24 +133,24 @@ def reporting_measures(names: Sequence[str]) -> dict[str, str]:
     return {f"reporting_{index}": f"IF(tc_name = {literal(name)}, rate, 0)" for index, name in enumerate(names)}
 
 
-def parent_categories(rates: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
-    """Each student's yearly ``amount`` in every reporting category, 0 where they got nothing.
+def parent_categories(rates: DataFrame, seats: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each student's yearly ``amount`` in each of these reporting categories, 0 where they got nothing.
 
     The categories are summed side by side, so one row per student is shuffled.
     """
-    names = rulebook.reporting_names
     parents = {parent: f"sum({measure})" for parent, measure in reporting_measures(names).items()}
     prices = materialize(aggregate(rates, SCHOOL_RULE, pools="count(*)", **parents), "prices")
     sums = ", ".join(f"coalesce(sum(weight * {parent}), 0D)" for parent in parents)
-    priced = rulebook.claims(seats).join(prices, SCHOOL_RULE, "left")
+    priced = claims(seats).join(prices, SCHOOL_RULE, "left")
     students = aggregate(priced, STUDENT_YEAR, amounts=f"CAST(array({sums}) AS ARRAY<DOUBLE>)")
     listed = students.selectExpr(*STUDENT_YEAR, "posexplode(amounts) AS (position, amount)")
     return listed.selectExpr(*STUDENT_YEAR, f"{text_array(names)}[position] AS tc_name", "amount")
 
 
-def _price_arrays(rates: DataFrame, slot: str, slots: int, measures: Mapping[str, str]) -> DataFrame:
-    """One stored row per school with an array per measure, which holds its sum over the rates of each slot."""
-    per_slot = aggregate(rates, [*SCHOOL_YEAR, slot], **{name: f"sum({sql})" for name, sql in measures.items()})
-    maps = {name: f"map_from_entries(collect_list(struct({slot}, {name})))" for name in measures}
-    arrays = {name: f"transform(array_repeat(0D, {slots}), (zero, i) -> coalesce({name}[i], zero))" for name in maps}
-    return materialize(derive(aggregate(per_slot, SCHOOL_YEAR, **maps), **arrays), "prices")
+def _price_arrays(rates: DataFrame, slot: str, figures: Mapping[str, str]) -> DataFrame:
+    """One stored row per school with an array per figure, an aggregate over the rates of each slot up to its last."""
+    per_slot = aggregate(rates, [*SCHOOL_YEAR, slot], **figures)
+    maps = {name: f"map_from_entries(collect_list(struct({slot}, {name})))" for name in figures}
+    arrays = [f"transform(sequence(0, last_slot), i -> coalesce({name}[i], 0)) AS {name}" for name in maps]
+    schools = aggregate(per_slot, SCHOOL_YEAR, last_slot=f"max({slot})", **maps)
+    return materialize(schools.selectExpr(*SCHOOL_YEAR, *arrays), "prices")

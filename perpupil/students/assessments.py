@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import STUDENT_YEAR
-from perpupil.functions.assessments import INSUFFICIENT, LEVELS, NO_SCORE, SUBJECT_TESTS, by_subject, whole_level
+from perpupil.functions.assessments import INSUFFICIENT, LEVELS, NO_SCORE, SUBJECT_TESTS, growth_score, whole_level
 from perpupil.functions.text import recode
 from perpupil.operators.fill import fill_gaps
 from perpupil.operators.groups import derive
@@ -27,16 +27,11 @@ RESULT_COLUMNS = [*LEVEL_COLUMNS, *LABEL_COLUMNS, *SCORE_COLUMNS, "sgp"]
 
 
 def label_results(seats: DataFrame) -> DataFrame:
-    """Word the proficiency levels, pick the growth score ``sgp`` of the row's subject and hide thin class means.
-
-    A subject without a test of its own gets the mean growth, but only on rows without any test's growth.
-    """
+    """Word the proficiency levels, pick the growth score ``sgp`` of the row's subject and hide thin class means."""
     levels = {level: whole_level(level) for level in LEVEL_COLUMNS}
     labels = {f"{level}_l": recode(whole, {**LEVELS, None: NO_SCORE}) for level, whole in levels.items()}
     means = {mean: f"IF(lab_{mean} != '{INSUFFICIENT}', {mean}, NULL)" for mean in MEAN_COLUMNS}
-    growth = {test: f"{test}sgp" for test in SUBJECT_TESTS}
-    overall = f"IF(coalesce({', '.join(growth.values())}) IS NULL, bround(sgp_mean, 2), NULL)"
-    return derive(seats, **levels, **labels, **means, sgp=by_subject(growth, otherwise=overall))
+    return derive(seats, **levels, **labels, **means, sgp=growth_score())
 
 
 def spread_results(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import SCHOOL_YEAR
 from perpupil.expenses import codebook as codes
+from perpupil.expenses.explainers import CATEGORY
 from perpupil.functions.money import NO_MONEY, agrees, money_sum, money_total
 from perpupil.functions.text import one_of, text_array
-from perpupil.operators.groups import aggregate, derive, lookup, stack
+from perpupil.operators.groups import aggregate, derive, lookup, mark, stack
 from perpupil.operators.statistics import exact_median
 from perpupil.scratch import materialize
 from perpupil.students.allocation import SCHOOL_RULE, school_rates
 from perpupil.students.rules import RuleBook
 
-# These transport purposes are split off from general transport, whose explanation covers them.
-NEED_NO_EXPLANATION = ["T08", "T09", "T10"]
-
-CATEGORY = ["district_id", "subcode"]
-
 
 def rule_coverage(matrix: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
     """Per district with seats: categories with money but no rule, and with a rule but no money."""
-    districts = seats.select("district_id").distinct()
-    listed = districts.selectExpr("*", f"explode({text_array(rulebook.subcodes)}) AS subcode", "true AS ruled")
-    ruled = listed.where(rulebook.has_rule())
+    ruled = rulebook.categories_in(seats).where("ruled").select(*CATEGORY, "ruled")
     compared = aggregate(
         stack(_in_years_taught(matrix, "fiscal_year", seats), ruled),
         CATEGORY,
@@ -36,23 +30,9 @@ def rule_coverage(matrix: DataFrame, seats: DataFrame, rulebook: RuleBook) -> Da
     return compared.where("problem IS NOT NULL")
 
 
-def explainer_gaps(matrix: DataFrame, categories: DataFrame) -> DataFrame:
-    """Categories with money whose public explanation is missing or incomplete. Unallocated money needs no reason."""
-    spent = aggregate(matrix, CATEGORY, total=money_sum("total")).join(categories, "subcode", "left")
-    judged = derive(
-        spent,
-        problem=f"""CASE
-            WHEN explainer IS NULL THEN IF({one_of("subcode", NEED_NO_EXPLANATION)}, NULL, 'missing')
-            WHEN expense_category IS NULL OR explainer.allocated_to IS NULL THEN 'incomplete'
-            WHEN explainer.why IS NULL AND explainer.allocated_to NOT ILIKE '%not allocated%' THEN 'incomplete'
-        END""",
-    )
-    return judged.where("problem IS NOT NULL").select(*CATEGORY, "problem", "total")
-
-
-def unallocated_money(pools: DataFrame, seats: DataFrame, rulebook: RuleBook) -> DataFrame:
+def unallocated_money(pools: DataFrame, seats: DataFrame) -> DataFrame:
     """Pools that have a rule but reached no student, with the ``gap`` in whole currency units."""
-    ruled = pools.where(rulebook.has_rule())
+    ruled = pools.where("ruled")
     gaps = derive(ruled, gap="CAST(rint(double(money) - coalesce(rate * weight_total, 0D)) AS BIGINT)")
     listed = _in_years_taught(gaps.where("gap != 0"), "school_year", seats)
     return listed.select("district_id", "school_year", "scope", "school_number", "subcode", "money", "gap")
@@ -124,7 +104,40 @@ def category_spread(spread: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def control_totals(lines: DataFrame, fields: Sequence[str], subcodes: Sequence[str], districts: DataFrame) -> DataFrame:
-    """Per exported district and category: the rows in its ``export_lines`` and the sum of the category's column.
+    """Per exported district and category: the rows in its ``export_lines`` and the sum of the category's column."""
+    return _column_sums(lines, fields, subcodes, districts, "double({})")
+
+
+def padding_report(
+    lines: DataFrame, fields: Sequence[str], listed_in: Mapping[str, str], in_use: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """Per exported district and money column: its place and list, whether it is ``padded``, and its ``zero_rows``.
+
+    ``listed_in`` gives each column's list. A column is padded unless the districts' list has it and the category is
+    ``in_use`` in this district.
+    """
+    columns = [name for name in fields if name in listed_in]
+    zeros = _column_sums(lines, fields, columns, districts, "int({} = '0.0')")
+    owners = districts.selectExpr("district_code AS lea_code", "district_id")
+    place = f"int(array_position({text_array(columns)}, subcode))"
+    placed = derive(
+        mark(zeros.join(owners, "lea_code"), in_use, CATEGORY, "in_use"),
+        column_no=place,
+        listed_in=f"get({text_array(map(listed_in.get, columns))}, {place} - 1)",
+    )
+    padded = "listed_in != 'district' OR NOT in_use AS padded"
+    return placed.selectExpr("lea_code", "subcode", "column_no", "listed_in", padded, "bigint(amount) AS zero_rows")
+
+
+def categories_in_use(pools: DataFrame, seats: DataFrame) -> DataFrame:
+    """Per district, the categories that have both a rule and money in its years with seats."""
+    return _in_years_taught(pools.where("ruled"), "school_year", seats).select(*CATEGORY).distinct()
+
+
+def _column_sums(
+    lines: DataFrame, fields: Sequence[str], subcodes: Sequence[str], districts: DataFrame, figure: str
+) -> DataFrame:
+    """Per district and category: the ``exported_rows``, and as ``amount`` the sum of a figure made of each cell.
 
     Amounts follow all text, so counted from a line's end they keep their place whatever pipes and line
     breaks the text holds. Under a field list with text after an amount, a broken line is an error.
@@ -134,7 +147,7 @@ def control_totals(lines: DataFrame, fields: Sequence[str], subcodes: Sequence[s
         rows = lines.where(f"length(line) - length(replace(line, '|')) >= {min(len(from_end), len(fields) - 1)}")
     else:
         rows = lines.where(f"IF(size(cells) = {len(fields)}, true, raise_error('Broken export line.') IS NULL)")
-    sums = ", ".join(f"sum(double(element_at(cells, {place})))" for place in from_end.values())
+    sums = ", ".join(f"sum({figure.format(f'element_at(cells, {place})')})" for place in from_end.values())
     totals = aggregate(rows, ["district"], exported_rows="count(*)", sums=f"CAST(array({sums}) AS ARRAY<DOUBLE>)")
     named = totals.join(derive(districts, district="lower(district_code)", lea_code="district_code"), "district")
     listed = named.selectExpr("*", f"explode(map_from_arrays({text_array(from_end)}, sums)) AS (subcode, amount)")

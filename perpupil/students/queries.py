@@ -100,7 +100,7 @@ def student_export(spark: SparkSession, data_dir: str) -> DataFrame:
     plan, results = _plan(spark, data_dir), Results.temporary(spark)
     results.publish({tables.CLASS_EXPORT: plan.export}, plan.inputs.district_ids)
     lines = export_lines(spark, plan.export.schema, results.latest_folder(tables.CLASS_EXPORT))
-    return checks.control_totals(lines, plan.export.fields, plan.rulebook.subcodes, plan.inputs["districts"])
+    return checks.control_totals(lines, plan.export.fields, list(plan.money_columns), plan.inputs["districts"])
 
 
 def student_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,15 @@ def student_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.select("row_id", *STUDENT_YEAR, *services.SERVICE_COLUMNS)
 
 
+def student_record_match_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bus, meal and grade records that reach no seat, and the seats that they do reach, by district and year.
+
+    A file delivered with the wrong kind of student id matches next to nothing, and its money would reach nobody.
+    """
+    plan = _plan(spark, data_dir)
+    return services.record_matches(plan.classes.seats, plan.inputs["student_services"], plan.inputs["course_grades"])
+
+
 def student_weight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and category, how many seats share its money and what they weigh together."""
     plan = _plan(spark, data_dir)
@@ -146,8 +155,7 @@ def student_parent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per student, year and reporting category, with 0 where they got nothing. Teacher pay is not
     included.
     """
-    plan = _plan(spark, data_dir)
-    return allocation.parent_categories(plan.rates, plan.seats, plan.rulebook)
+    return _plan(spark, data_dir).parent_categories
 
 
 def proficiency_and_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +190,7 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explainer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories with money whose public explanation is missing or incomplete."""
-    plan = _plan(spark, data_dir)
-    return checks.explainer_gaps(plan.expenses.matrix, plan.inputs["spending_categories"])
+    return _plan(spark, data_dir).explainer_gaps
 
 
 def unallocated_money_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def unallocated_money_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pool that has a rule which no seat with any weight meets, such as bus money without riders.
     """
     plan = _plan(spark, data_dir)
-    return checks.unallocated_money(plan.pools, plan.weights, plan.rulebook)
+    return checks.unallocated_money(plan.pools, plan.weights)
 
 
 def category_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,13 +222,8 @@ def _plan(spark: SparkSession, data_dir: str) -> StudentPlan:
 
 
 def _stored_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan, results = _plan(spark, data_dir), Results.temporary(spark)
-    handover = {
-        tables.CLASS_ROWS: lambda: plan.classes.class_rows,
-        tables.SPENDING_MATRIX: lambda: plan.expenses.matrix,
-    }
-    results.publish(handover, plan.inputs.district_ids)
-    jobs.STUDENTS.run(plan.inputs, results)
+    results = Results.temporary(spark)
+    jobs.run_student_job_alone(Inputs.open(spark, data_dir), results)
     return results.read(tables.STUDENT_SPENDING)
 
 

@@ -1,34 +1,28 @@
 """The rules that say which seats share a category's money, and with what weight.
 
-Rules are data, kept in ``spending_categories``. Many categories have the same rule, and a seat meets
-only about a tenth of all rules. So instead of one weight column per category, each seat carries short
-lists of the distinct rules that it meets, one list for each kind of weight.
-
-An entry of the optional table ``district_categories`` replaces a category within one district, or adds one.
+Rules are data. The state's, in ``spending_categories``, are few and concern every seat, so they are fetched and
+become expressions. The districts' own stay in Spark; see :mod:`perpupil.students.local_rules`.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import StructType
 
 from perpupil.expenses.matrix import MAX_CATEGORIES
 from perpupil.functions.text import literal, literals, one_of, text_array
-from perpupil.operators.groups import aggregate, derive, small_table, stack
+from perpupil.operators.groups import derive, lookup, small_table, stack
 from perpupil.operators.long_expressions import split_generated_code
-from perpupil.sources import schemas
+from perpupil.operators.predicate_index import COMPARISONS
+from perpupil.students.claims import WEIGHTS, cost_under, testable_fields
+from perpupil.students.local_rules import LocalRules
 from perpupil.students.services import SERVICE_COLUMNS
 
-# What a qualifying seat weighs, by the category's weight_by.
-WEIGHTS = {"wgt": "graded_wgt", "meal_count": "meal_count", "one": "1D"}
-RULE_COLUMNS = [*(f"rules_by_{weight_by}" for weight_by in WEIGHTS), "graded_wgt", "meal_count"]
-
-_COMPARISONS = {"gt": ">", "ge": ">=", "lt": "<"}
+_CATEGORY = ["district_id", "subcode"]
 _PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,17}")
 _NO_RULES = "CAST(array() AS ARRAY<INT>)"
 
@@ -41,53 +35,31 @@ class Rule(NamedTuple):
     on_services: bool
 
 
-class _Entry(NamedTuple):
-    """A category as some ``districts`` define it, or with ``None`` the state."""
-
-    subcode: str
-    districts: list[int] | None
-    ruled: bool
-    number: int | None
-
-
-def valid_entries(district_categories: DataFrame) -> DataFrame:
-    """One entry per district and subcode. As in all hand-kept sheets, the last row counts."""
-    meaning = {name: f"max_by({name}, row_no)" for name in ("tc_name", "course_subject", "weight_by", "weight_rule")}
-    key = ["district_id", "subcode"]
-    return aggregate(district_categories.dropna(subset=key), key, **meaning)
-
-
 class RuleBook:
-    """The distinct rules of a category table, numbered from 0, as SQL expressions over seats.
+    """The state's distinct rules, numbered from 0, as SQL expressions over seats; and the districts' own.
 
     Attributes:
-        subcodes: all categories, in order.
+        subcodes: the state's categories, in order.
         reporting_names: the broad reporting categories that they are rolled up to.
+        local: the districts' own categories, if there is a table of them.
     """
 
-    def __init__(self, categories: DataFrame, local_entries: DataFrame | None = None) -> None:
+    def __init__(self, categories: DataFrame, district_categories: DataFrame | None = None) -> None:
         """Rules may test the columns of the class file and the services; any other test fails."""
-        class_columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schemas.CLASS_FILE)}
-        fields = {**class_columns, **SERVICE_COLUMNS}
-        meaning = ["subcode", "tc_name", "weight_by", "weight_rule"]
-        entries = categories.selectExpr(*meaning, "CAST(NULL AS ARRAY<BIGINT>) AS districts")
-        if local_entries is not None:
-            entries = stack(aggregate(local_entries, meaning, districts="collect_set(district_id)"), entries)
-        listed = small_table(entries, MAX_CATEGORIES, "categories")
-        rules = [_rule(row, fields) if row.weight_rule and row.weight_by in WEIGHTS else None for row in listed]
-        self._rules = sorted(set(rules) - {None})
-        self._entries = [
-            _Entry(row.subcode, row.districts, bool(row.weight_rule), rule and self._rules.index(rule))
-            for row, rule in zip(listed, rules)
-        ]
+        self._categories = categories
+        meanings = categories.select("subcode", "tc_name", "weight_by", "weight_rule")
+        listed = small_table(meanings, MAX_CATEGORIES, "statewide categories")
+        ruled = [row for row in listed if row.weight_rule]
+        rules = {row.subcode: _rule(row, testable_fields()) for row in ruled if row.weight_by in WEIGHTS}
+        self._rules = sorted(set(rules.values()))
+        self._numbers = {subcode: self._rules.index(rule) for subcode, rule in rules.items()}
+        self._ruled = [row.subcode for row in ruled]
         self.subcodes = sorted({row.subcode for row in listed})
         self.reporting_names = sorted({row.tc_name for row in listed} - {None})
-
-    def __len__(self) -> int:
-        return len(self._rules)
+        self.local = None if district_categories is None else LocalRules(district_categories, len(self._rules))
 
     def with_class_rules(self, seats: DataFrame) -> DataFrame:
-        """Start the lists ``rules_by_<weight>`` with the rules that the class file alone decides.
+        """Start the lists ``rules_by_<weight>`` with the state's rules that the class file alone decides.
 
         That is nearly all of them, so the many columns they test need not be carried through any join.
         """
@@ -95,58 +67,46 @@ class RuleBook:
         return split_generated_code(ruled, "grade_level")
 
     def with_service_rules(self, seats: DataFrame) -> DataFrame:
-        """Finish the lists, once the seats have weights and services. Without a weight, a list is empty."""
+        """Add the state's other rules, once the seats have weights and services. Without a weight, a list is empty."""
         finished = {
             f"rules_by_{by}": f"IF({weight} IS NULL, {_NO_RULES}, rules_by_{by} || {self._met(by, on_services=True)})"
             for by, weight in WEIGHTS.items()
         }
         return derive(derive(seats, graded_wgt="IF(grade_level IS NULL, NULL, wgt)"), **finished)
 
-    def claims(self, seats: DataFrame) -> DataFrame:
-        """One row per seat and ``rule`` that it meets, with its ``weight`` there, and one with a null rule."""
-        met = " || ".join(f"rules_by_{by}" for by in WEIGHTS)
-        # The rules are sorted, so those that weigh alike have adjacent numbers.
-        last_numbers = {rule.weight_by: number for number, rule in enumerate(self._rules)}
-        cases = " ".join(f"WHEN rule <= {number} THEN {WEIGHTS[by]}" for by, number in last_numbers.items())
-        listed = seats.selectExpr("*", f"explode({met} || array(NULL)) AS rule")
-        return derive(listed, weight=f"CASE {cases} END" if cases else "0D")
-
-    def cost(self, prices: str) -> str:
-        """A seat's weights times an array of prices, one for each rule."""
-        return " + ".join(
-            f"coalesce({weight} * aggregate(rules_by_{by}, 0D, (total, rule) -> total + {prices}[rule]), 0D)"
-            for by, weight in WEIGHTS.items()
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Add what a row's ``subcode`` means in its district.
+
+        That is its ``tc_name`` and ``course_subject``; whether it is ``ruled``, if only by a rule that no seat can
+        meet; the number of its ``rule``; and whether these are ``local`` to the district.
+        """
+        numbers = f"CAST(array({literals(self._numbers.values())}) AS ARRAY<INT>)"
+        described = derive(
+            lookup(rows, self._categories.select("subcode", "tc_name", "course_subject"), ["subcode"]),
+            ruled=f"{one_of('subcode', self._ruled)} AND subcode IS NOT NULL",
+            rule=f"map_from_arrays({text_array(self._numbers)}, {numbers})[subcode]",
+            local="false",
         )
+        if self.local is None:
+            return described
+        meaning = ["tc_name", "course_subject", "ruled", "rule"]
+        own = self.local.entries.selectExpr(*_CATEGORY, f"struct({', '.join(meaning)}) AS own")
+        replaced = {name: f"IF(own IS NULL, {name}, own.{name})" for name in meaning}
+        return derive(lookup(described, own, _CATEGORY), **replaced, local="own IS NOT NULL").drop("own")
+
+    def categories_in(self, rows: DataFrame) -> DataFrame:
+        """Every category, described, of every district that has rows."""
+        districts = rows.select("district_id").distinct()
+        listed = districts.selectExpr("*", f"explode({text_array(self.subcodes)}) AS subcode")
+        if self.local is not None:
+            own = self.local.entries.join(districts, "district_id", "left_semi")
+            listed = stack(listed, own.select(*_CATEGORY)).distinct()
+        return self.describe(listed)
 
     def category_cost(self, subcode: str, price: str) -> str:
-        """A seat's weight in one category times its price; 0 if the seat does not qualify."""
-        cost = "0D"
-        for entry in sorted((e for e in self._entries if e.subcode == subcode), key=lambda e: e.districts is not None):
-            own = "0D"
-            if entry.number is not None:
-                by = self._rules[entry.number].weight_by
-                own = f"IF({price} != 0 AND array_contains(rules_by_{by}, {entry.number}), {price} * {WEIGHTS[by]}, 0D)"
-            cost = own if entry.districts is None else f"IF({one_of('district_id', entry.districts)}, {own}, {cost})"
-        return cost
-
-    def rule_number(self) -> str:
-        """The number of the rule for a row's ``subcode`` in its district; null if no seat can qualify for it."""
-        return self._by_entry(lambda entry: entry.number)
-
-    def has_rule(self) -> str:
-        """Whether a row's ``subcode`` has a rule in its district, even one that no seat can meet."""
-        return f"{self._by_entry(lambda entry: int(entry.ruled))} = 1"
-
-    def _by_entry(self, figure: Callable[[_Entry], int | None]) -> str:
-        state = {entry.subcode: figure(entry) for entry in self._entries if entry.districts is None}
-        figures = f"CAST(array({literals(state.values())}) AS ARRAY<INT>)"
-        statewide = f"map_from_arrays({text_array(state)}, {figures})[subcode]"
-        local = " ".join(
-            f"WHEN subcode = {literal(e.subcode)} AND {one_of('district_id', e.districts)} THEN {literal(figure(e))}"
-            for e in self._entries
-            if e.districts is not None
-        )
-        return f"CASE {local} ELSE {statewide} END" if local else statewide
+        """A seat's weight in one of the state's categories times its price; 0 if the seat does not qualify."""
+        number = self._numbers.get(subcode)
+        return "0D" if number is None else cost_under(str(number), price, [self._rules[number].weight_by])
 
     def _met(self, weight_by: str, on_services: bool) -> str:
         slots = [
@@ -175,8 +135,8 @@ def _test(test: Row, field_type: str) -> str:
         return _equals_as_text(field, field_type, args)
     if test.op == "contains" and args:
         return "(" + " OR ".join(f"contains(CAST({field} AS STRING), {literal(part)})" for part in args) + ")"
-    if test.op in _COMPARISONS and args:
-        return f"try_cast({field} AS DOUBLE) {_COMPARISONS[test.op]} try_cast({literal(args[0])} AS DOUBLE)"
+    if test.op in COMPARISONS and args:
+        return f"try_cast({field} AS DOUBLE) {COMPARISONS[test.op]} try_cast({literal(args[0])} AS DOUBLE)"
     return "false"
 
 

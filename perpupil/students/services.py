@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from perpupil.classes.weights import SCHOOL_YEAR, STUDENT_YEAR
-from perpupil.operators.groups import aggregate, derive, lookup
+from perpupil.operators.groups import aggregate, derive, lookup, stack
 
 SERVICE_COLUMNS = {"bus_eligible": "int", "meal_count": "double", "gpa_points": "double"}
 CORE_CODE_LENGTH = 11
@@ -25,7 +25,7 @@ def with_services(seats: DataFrame, services: DataFrame, grades: DataFrame) -> D
 def by_student_year(services: DataFrame) -> DataFrame:
     """One row per student-year, whose ``services`` map each of the student's schools to their bus and meals."""
     served = aggregate(
-        derive(services.dropna(subset=_ENROLMENT), school_number="CAST(school_number AS STRING)"),
+        _as_on_class_rows(services.dropna(subset=_ENROLMENT)),
         _ENROLMENT,
         bus_eligible="max(IF(service = 'bus', eligibility, NULL))",
         meal_count="max(IF(service = 'meals', meal_count, NULL))",
@@ -45,7 +45,41 @@ def with_marks(seats: DataFrame, grades: DataFrame) -> DataFrame:
 
     Course codes that lost their leading zero get it back.
     """
-    full_code = f"IF(length(core_code) = {CORE_CODE_LENGTH - 1}, '0' || core_code, core_code)"
-    marks = derive(grades.where("ss_id IS NOT NULL"), core_code=full_code)
-    means = aggregate(marks, _COURSE_TAKEN, gpa_points="avg(gpa_points)")
+    means = aggregate(_with_full_codes(grades.where("ss_id IS NOT NULL")), _COURSE_TAKEN, gpa_points="avg(gpa_points)")
     return derive(lookup(seats, means, _COURSE_TAKEN), gpa_points="coalesce(gpa_points, gpa)")
+
+
+def record_matches(seats: DataFrame, services: DataFrame, grades: DataFrame) -> DataFrame:
+    """Per district, year and ``source``: its records, those that reach no seat, the seats, and those reached.
+
+    Both sides are counted by key in one aggregate. Nothing is joined, so repeats multiply nothing and the rows
+    without a student are summed before they are shuffled.
+    """
+    served = _as_on_class_rows(services.where("service IN ('bus', 'meals')")).withColumnRenamed("service", "source")
+    marks = derive(_with_full_codes(grades), source="'grades'")
+    sources = ["bus", "meals", "grades"]
+
+    def by_key(records: DataFrame, key: list[str], student: str) -> DataFrame:
+        both = stack(seats.select(*key), records.select(*key, "source"))
+        counts = {source: f"count_if(source = '{source}')" for source in sources}
+        counted = aggregate(both, key, seats="count_if(source IS NULL)", **counts)
+        return derive(counted, matched=f"{student} IS NOT NULL AND seats > 0")
+
+    enrolments = derive(by_key(served, _ENROLMENT, "student_id"), own_seats="seats")
+    figures = ", ".join(
+        f"""struct(
+            '{source}' AS source, sum({source}) AS records, sum(IF(matched, 0, {source})) AS unmatched_records,
+            coalesce(sum(own_seats), 0) AS seats, sum(IF(matched AND {source} > 0, seats, 0)) AS matched_seats
+        )"""
+        for source in sources
+    )
+    keys, year = stack(enrolments, by_key(marks, _COURSE_TAKEN, "ss_id")), ["district_id", "school_year"]
+    return aggregate(keys, year, figures=f"array({figures})").selectExpr(*year, "inline(figures)")
+
+
+def _as_on_class_rows(services: DataFrame) -> DataFrame:
+    return derive(services, school_number="CAST(school_number AS STRING)")
+
+
+def _with_full_codes(grades: DataFrame) -> DataFrame:
+    return derive(grades, core_code=f"IF(length(core_code) = {CORE_CODE_LENGTH - 1}, '0' || core_code, core_code)")

@@ -78,6 +78,7 @@ def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_pa
         "pay_type": ({"u_object": "210"}, {"pay_type": "NB"}),
         "payroll_account": ({"description": "Coaching"}, {"u_program": "3600"}),
         "class": ({"class_id": "2"}, {"inex_class": "0"}),
+        "class_review": ({"nstud_class": "2"}, {"inex_viz_class": "0"}),
         "ledger_account": ({"u_location": "5"}, {"u_location": "005", "u_function": "2600"}),
         "default_category": ({"subcode": None, "description": "Trip"}, {"subcode": "E17"}),
         "local_category": ({"u_program": "1200"}, {"subcode": "Z01"}),
@@ -106,7 +107,9 @@ def test_corrections_take_effect_at_every_point_and_keep_all_money(spark, tmp_pa
         (2, "L99", 70, 70, 70),
     ]
     assert sum(row[2] for row in impact) == sum(row[3] for row in impact)
-    exported = ExpensePlan(inputs, detailed=True).export.rows
+    plan = ExpensePlan(inputs, detailed=True)
+    assert tuples(plan.classes.seats.where("inex_viz_class = 0"), "row_id") == [(1,), (2,)]
+    exported = plan.export.rows
     assert tuples(exported.where("subcode = 'Z01'"), "expense_category") == [("Sensory Room",)]
 
 

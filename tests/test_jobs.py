@@ -111,6 +111,19 @@ def test_a_late_upload_redoes_one_district_and_makes_its_student_job_due(inputs,
     assert export.read_text() == "lea_code|school_number|home_school|wgt|L99|Supplies\nBBBB|100|100|1.0|100.0|100.0\n"
 
 
+def test_only_the_district_whose_delivery_changed_is_rerun(spark, inputs, copy, tmp_path):
+    assert jobs.EXPENSES.due(inputs.with_tables(ledger=inputs["ledger"].where("total > 1000")), copy) == (1, 2)
+    state = {name: rows[::-1] for name, rows in tiny_state.tables().items()}
+    state["student_services"] = [(3, 2, 2020, 100, "bus", 1, 1, None)]
+    later, before = Inputs(spark, write_inputs(tmp_path / "later", **state)), copy.current_runs(tables.CLASS_EXPORT)
+
+    assert tuples(jobs.refresh(later, copy)) == [(1, [], False), (2, ["student_services"], True)]
+    after = copy.current_runs(tables.CLASS_EXPORT)
+    assert after[1] == before[1] and after[2] != before[2]
+    assert tuples(copy.read(tables.RECORD_MATCHES).where("matched_seats > 0"), "district_id", "source") == [(2, "bus")]
+    assert jobs.run_jobs(later, copy) == {}
+
+
 def test_depreciation_takes_the_place_of_capital_outlay(inputs, copy, capsys):
     main(["run", inputs.folder, copy.folder, "--district=AAAA", "--depreciate"])
     assert capsys.readouterr().out == "expenses: done for 1 districts\nstudents: done for 1 districts\n"

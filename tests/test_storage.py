@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -140,18 +139,6 @@ def test_the_database_loads_whole_lines_and_sets_the_others_aside(spark, results
     assert tuples(load_report(results, ["expense"])) == [(1, "expense", 3, 4, 5.0), (2, "expense", 1, 0, 7.0)]
 
 
-def test_the_fingerprint_follows_every_file_and_distrusts_tables_without_files(spark, tmp_path):
-    part, inputs = tmp_path / "in/ledger.parquet/year [2020]/part.parquet", Inputs(spark, str(tmp_path / "in"))
-    part.parent.mkdir(parents=True)
-    part.write_text("600")
-    before = inputs.fingerprint(["ledger"])
-    assert Inputs(spark, str(shutil.copytree(inputs.folder, tmp_path / "moved"))).fingerprint(["ledger"]) == before
-    part.write_text("900")
-    assert inputs.fingerprint(["ledger"]) != before
-    in_memory = inputs.with_tables(ledger=spark.range(1))
-    assert in_memory.fingerprint(["ledger"]) != in_memory.fingerprint(["ledger"])
-
-
 def test_inputs_tune_the_session_only_when_asked_and_never_its_case_mapping(spark, tmp_path):
     own = spark.newSession()
     before = own.conf.getAll
