@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers.pre_tokenizers import ByteLevel
 
 from perpupil.llm.pieces import ID_TYPE, TextTokenizer
 
 _WORDS_PER_CALL = 1024
-_BYTES_PER_ENTRY = 120
+_MEMORY = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
 
 
 def _cut_table() -> np.ndarray:
@@ -29,6 +32,10 @@ def _cut_table() -> np.ndarray:
 
 
 _CUT_BETWEEN = _cut_table()
+# Words that the pattern leaves whole, and that therefore need the tokenizer's model alone.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# The model reads a visible Latin-1 byte as that character, and the other bytes in turn as those from U+0100 on.
+_STAND_INS = dict(zip(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), count(256)))
 
 
 class ByteLevelTokenizer(TextTokenizer):
@@ -36,8 +43,7 @@ class ByteLevelTokenizer(TextTokenizer):
 
     def __init__(self, path: str, memory: int = 128 * 2**20):
         super().__init__(path)
-        self._known: dict[str, bytes] = {}
-        self._memory, self._used = memory, 0
+        self._known, self._memory = _MEMORY.empty_table(), memory
         # A byte-level token is written with one character per byte.
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
@@ -48,8 +54,6 @@ class ByteLevelTokenizer(TextTokenizer):
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. Words are views of the texts' bytes, and Arrow finds the distinct ones."""
-        if self._used > self._memory:
-            self._known, self._used = {}, 0
         texts = pa.concat_arrays([texts.cast(pa.large_string())])
         _, offsets, content = texts.buffers()
         ends = np.frombuffer(offsets, np.int64, len(texts) + 1)
@@ -59,24 +63,34 @@ class ByteLevelTokenizer(TextTokenizer):
         is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, ends), ids), b"").to_pylist()
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        ids = np.array(list(map(self._known.get, words)), dtype=object)
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            ids[some] = np.array(self._learn(words[some].tolist()), dtype=object)
-        return pa.array(ids, pa.binary())
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """Encode words in one call, and tell their ids apart by the bytes that they stand for."""
-        ids = np.array(self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids, ID_TYPE)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        ends = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * ID_TYPE.itemsize).tolist()
-        packed = ids.tobytes()
-        learned = [packed[start:end] for start, end in zip([0, *ends], ends)]
-        self._known.update(zip(words, learned))
-        self._used += int(word_ends[-1]) + len(packed) + _BYTES_PER_ENTRY * len(words)
-        return learned
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The memory is an Arrow table, a quarter the size of a dictionary. When full, it keeps the words in use."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        recalled, found = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), found)
+        simple = pc.match_substring_regex(words.take(unknown), _ONE_PIECE).to_numpy(zero_copy_only=False)
+        pieces, others = unknown[simple], unknown[~simple]
+        learned = pa.concat_tables(
+            [self._learn(words.take(pieces), self._encode_pieces), self._learn(words.take(others), self._encode_words)]
+        )
+        in_use = pa.concat_tables([recalled, learned]).combine_chunks()
+        self._known = in_use if self._known.nbytes > self._memory else pa.concat_tables([self._known, learned])
+        return in_use["ids"].take(np.argsort(np.concatenate([found, pieces, others]))).combine_chunks()
+
+    def _learn(self, words: pa.Array, encode: Callable[[tuple[str, ...]], list[int]]) -> pa.Table:
+        """Encode many words at a time, and tell their ids apart by the bytes that they stand for."""
+        ids = np.fromiter(chain.from_iterable(map(encode, batched(words.to_pylist(), _WORDS_PER_CALL))), ID_TYPE)
+        word_ends = np.cumsum(np.append(0, pc.binary_length(words).to_numpy()))
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.table([words, pa.Array.from_buffers(pa.binary(), len(words), buffers)], schema=_MEMORY)
+
+    def _encode_pieces(self, pieces: tuple[str, ...]) -> list[int]:
+        spelled = "\n".join(pieces).encode().decode("latin-1").translate(_STAND_INS).split("\n".translate(_STAND_INS))
+        return [token.id for tokens in map(self._tokenizer.model.tokenize, spelled) for token in tokens]
+
+    def _encode_words(self, words: tuple[str, ...]) -> list[int]:
+        return self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids
