@@ -34,6 +34,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark words the whole plan anew after every stage, and PySpark notes the caller of every expression.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Rows in a shuffle take some thirty times the room that they take in Parquet.

@@ -10,7 +10,7 @@ from perpupil.classes.weights import SCHOOL_YEAR
 from perpupil.expenses import codebook as codes
 from perpupil.expenses.explainers import CATEGORY
 from perpupil.functions.money import NO_MONEY, agrees, money_sum, money_total
-from perpupil.functions.text import one_of, text_array
+from perpupil.functions.text import literals, one_of, text_array
 from perpupil.operators.groups import aggregate, derive, lookup, mark, stack
 from perpupil.operators.statistics import exact_median
 from perpupil.scratch import materialize
@@ -105,7 +105,7 @@ def category_spread(spread: DataFrame, pools: DataFrame) -> DataFrame:
 
 def control_totals(lines: DataFrame, fields: Sequence[str], subcodes: Sequence[str], districts: DataFrame) -> DataFrame:
     """Per exported district and category: the rows in its ``export_lines`` and the sum of the category's column."""
-    return _column_sums(lines, fields, subcodes, districts, "double({})")
+    return _money_columns(lines, fields, subcodes, districts).select("lea_code", "subcode", "exported_rows", "amount")
 
 
 def padding_report(
@@ -117,16 +117,14 @@ def padding_report(
     ``in_use`` in this district.
     """
     columns = [name for name in fields if name in listed_in]
-    zeros = _column_sums(lines, fields, columns, districts, "int({} = '0.0')")
-    owners = districts.selectExpr("district_code AS lea_code", "district_id")
     place = f"int(array_position({text_array(columns)}, subcode))"
     placed = derive(
-        mark(zeros.join(owners, "lea_code"), in_use, CATEGORY, "in_use"),
+        mark(_money_columns(lines, fields, columns, districts), in_use, CATEGORY, "in_use"),
         column_no=place,
         listed_in=f"get({text_array(map(listed_in.get, columns))}, {place} - 1)",
     )
     padded = "listed_in != 'district' OR NOT in_use AS padded"
-    return placed.selectExpr("lea_code", "subcode", "column_no", "listed_in", padded, "bigint(amount) AS zero_rows")
+    return placed.selectExpr("lea_code", "subcode", "column_no", "listed_in", padded, "zero_rows")
 
 
 def categories_in_use(pools: DataFrame, seats: DataFrame) -> DataFrame:
@@ -134,24 +132,35 @@ def categories_in_use(pools: DataFrame, seats: DataFrame) -> DataFrame:
     return _in_years_taught(pools.where("ruled"), "school_year", seats).select(*CATEGORY).distinct()
 
 
-def _column_sums(
-    lines: DataFrame, fields: Sequence[str], subcodes: Sequence[str], districts: DataFrame, figure: str
-) -> DataFrame:
-    """Per district and category: the ``exported_rows``, and as ``amount`` the sum of a figure made of each cell.
+def _money_columns(lines: DataFrame, fields: Sequence[str], subcodes: Sequence[str], districts: DataFrame) -> DataFrame:
+    """Per district and category: the ``exported_rows``, the ``zero_rows`` among them, and the ``amount``.
 
     Amounts follow all text, so counted from a line's end they keep their place whatever pipes and line
     breaks the text holds. Under a field list with text after an amount, a broken line is an error.
+    Most cells are zero, and only the others are parsed and summed. One more cell on each line counts it.
     """
     from_end = {subcode: fields.index(subcode) - len(fields) for subcode in subcodes if subcode in fields}
-    if min(from_end.values(), default=0) == -len(from_end):
-        rows = lines.where(f"length(line) - length(replace(line, '|')) >= {min(len(from_end), len(fields) - 1)}")
+    width = -min(from_end.values(), default=0)
+    if width == len(from_end):
+        pipes = "octet_length(line) - octet_length(replace(line, '|'))"
+        rows = lines.where(f"{pipes} >= {min(width, len(fields) - 1)}")
     else:
         rows = lines.where(f"IF(size(cells) = {len(fields)}, true, raise_error('Broken export line.') IS NULL)")
-    sums = ", ".join(f"sum({figure.format(f'element_at(cells, {place})')})" for place in from_end.values())
-    totals = aggregate(rows, ["district"], exported_rows="count(*)", sums=f"CAST(array({sums}) AS ARRAY<DOUBLE>)")
+    places = [width + place for place in from_end.values()]
+    ending = f"slice(cells, {-max(width, 1)}, {width}) || array('1')"
+    cells = rows.selectExpr("district", f"posexplode({ending}) AS (place, cell)")
+    filled = cells.where(f"cell != '0.0' AND {one_of('place', [*places, width])}")
+    sums = aggregate(filled, ["district", "place"], sums="struct(count(*) AS cells, sum(double(cell)) AS amount)")
+    totals = aggregate(sums, ["district"], sums="map_from_entries(collect_list(struct(place, sums)))")
     named = totals.join(derive(districts, district="lower(district_code)", lea_code="district_code"), "district")
-    listed = named.selectExpr("*", f"explode(map_from_arrays({text_array(from_end)}, sums)) AS (subcode, amount)")
-    return listed.select("lea_code", "subcode", "exported_rows", "amount")
+    listed = named.selectExpr("*", f"posexplode({text_array(from_end)}) AS (column_no, subcode)")
+    return derive(listed, own=f"sums[CAST(array({literals(places)}) AS ARRAY<INT>)[column_no]]").selectExpr(
+        *CATEGORY,
+        "lea_code",
+        f"sums[{width}].cells AS exported_rows",
+        f"sums[{width}].cells - coalesce(own.cells, 0) AS zero_rows",
+        "coalesce(own.amount, 0D) AS amount",
+    )
 
 
 def _in_years_taught(rows: DataFrame, year: str, seats: DataFrame) -> DataFrame:
