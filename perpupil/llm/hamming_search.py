@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from perpupil.llm.arrays import first_per_group, ranges, to_lists
 from perpupil.llm.blocks import meet_in_blocks
-from perpupil.llm.vectors import first_ranks, without_surplus_copies
+from perpupil.llm.vectors import first_ranks, lengths_among, without_surplus_copies
 from perpupil.operators.groups import lookup, stack
 from perpupil.scratch import materialize
 
@@ -41,21 +41,24 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, cell_rows: int = 8192) -> DataFrame:
     """Each query's ``k`` nearest other rows (all, if fewer) as ``query_id``, ``rank``, ``vec_id`` and ``distance``.
 
-    Both inputs have ``vec_id`` and a binary ``code``. Ties go to the smaller id. Rows with a null id or
-    code, or a code of another length than most, take no part; of several codes under one id the least
-    stands. Without queries or codes the result is empty.
+    Both inputs have ``vec_id`` and a binary ``code``. Ties go to the smaller id, and a code is searched among
+    those of its own length. Rows with a null id, or a null or empty code, take no part; of several codes under
+    one id the least stands. Without queries or codes the result is empty.
     """
-    length = codes.agg(F.mode(F.nullif(F.length("code"), F.lit(0)), deterministic=True)).first()[0] or 1
 
     def usable(rows: DataFrame) -> DataFrame:
-        whole = rows.where(f"vec_id IS NOT NULL AND length(code) = {length}")
+        whole = rows.where("vec_id IS NOT NULL AND length(code) > 0")
         return whole.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("code").alias("code"))
 
+    def search_length(length: int) -> DataFrame:
+        stored, asked = (rows.where(F.length("code") == length) for rows in (indexed, queries))
+        layout = _Layout.fitting(length, stored.count(), cell_rows)
+        return _search(stored, asked.select("code").distinct(), layout, k + 1, cell_rows)
+
     # Equal queries are searched once, for one neighbour more, which may be the query itself.
     indexed = materialize(without_surplus_copies(usable(codes), "code", k + 1), "codes")
-    queries = usable(queries).withColumnRenamed("vec_id", "query_id")
-    layout = _Layout.fitting(length, indexed.count(), cell_rows)
-    answers = _search(indexed, queries.select("code").distinct(), layout, k + 1, cell_rows)
+    queries = materialize(usable(queries).withColumnRenamed("vec_id", "query_id"), "queries")
+    answers = stack(*map(search_length, lengths_among(queries, F.length("code")) or [1]))
     others = F.slice(F.filter("hits", lambda hit: hit["vec_id"] != F.col("query_id")), 1, k)
     ranked = lookup(queries, answers, ["code"], "inner").select("query_id", F.posexplode(others))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.distance")

@@ -15,13 +15,14 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perpupil.llm.arrays import changes, first_per_group, from_lists, to_lists, to_matrix
 from perpupil.llm.blocks import meet_in_blocks
 from perpupil.llm.kmeans_tree import KMeansTree
-from perpupil.llm.vectors import first_ranks, usable_vectors, without_surplus_copies
+from perpupil.llm.vectors import first_ranks, lengths_among, usable_vectors, without_surplus_copies
+from perpupil.operators.groups import stack
 from perpupil.scratch import materialize
 
 _HITS = "query_id long, vec_id long, leaf int, score double"
@@ -33,26 +34,21 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and all usable ``vec_id`` and ``embedding`` with their ``leaf``."""
+    """A tree for each length of vector, and all usable ``vec_id`` and ``embedding`` with their ``leaf`` in theirs."""
 
-    tree: KMeansTree
+    trees: dict[int, KMeansTree]
     rows: DataFrame
 
 
 def build_index(
     embeddings: DataFrame, sample_rows: int = 32_768, branching: int = 32, leaf_size: int = 32
 ) -> VectorIndex:
-    """Fit a tree to at most ``sample_rows`` of the ``usable_vectors``, picked by hash, and file all of them."""
-    vectors = usable_vectors(embeddings)
-    sample = _sample(vectors, sample_rows)
-    tree = KMeansTree.fit(_directions(sample["embedding"]) if len(sample) else np.empty((0, 0)), branching, leaf_size)
-    shared = embeddings.sparkSession.sparkContext.broadcast(tree)
-
-    @F.arrow_udf("int")
-    def leaf_of(embedding: pa.Array) -> pa.Array:
-        return pa.array(shared.value.leaf_of(_directions(embedding)))
-
-    return VectorIndex(tree, materialize(vectors.withColumn("leaf", leaf_of("embedding")), "vector-index"))
+    """Fit each tree to at most ``sample_rows`` of the ``usable_vectors``, picked by hash, and file all of them."""
+    vectors = materialize(usable_vectors(embeddings), "vectors")
+    by_length = {length: vectors.where(_length() == length) for length in lengths_among(vectors, _length()) or [0]}
+    trees = {length: _fitted(_sample(rows, sample_rows), branching, leaf_size) for length, rows in by_length.items()}
+    filed = stack(*(_filed(rows, trees[length]) for length, rows in by_length.items()))
+    return VectorIndex(trees, materialize(filed, "vector-index"))
 
 
 def nearest_vectors(
@@ -66,20 +62,47 @@ def nearest_vectors(
     """Each query's ``k`` nearest other rows found (all, if fewer), nearest first and ties to the smaller id.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, the exact cosine in double precision; and the
-    calibration's outcome, ``leaf_visits`` and ``calibrated_recall``. Queries that are no ``usable_vectors``
-    of the index's length get no rows, and neither do any if the index is empty.
+    calibration's outcome, ``leaf_visits`` and ``calibrated_recall``. A cosine needs equal lengths, so a query is
+    searched among its own kind. One that has none there, or is none of the ``usable_vectors``, gets no rows.
     """
-    queries = materialize(usable_vectors(queries.where(F.size("embedding") == index.tree.dimensions)), "queries")
+    queries = materialize(usable_vectors(queries), "queries")
     rows = materialize(without_surplus_copies(index.rows, "embedding", k + 1), "candidates")
-    visits, recall = _calibrate(index.tree, rows, _sample(queries, calibration_queries), k, target_recall)
+    found = []
+    for length, tree in index.trees.items():
+        stored, asked = rows.where(_length() == length), queries.where(_length() == length)
+        visits, recall = _calibrate(tree, stored, _sample(asked, calibration_queries), k, target_recall)
+        outcome = F.lit(visits).alias("leaf_visits"), F.lit(recall).alias("calibrated_recall")
+        hits = _search(tree, stored, asked, visits, k, cell_rows)
+        found.append(hits.select("query_id", "rank", "vec_id", "score", *outcome))
+    return stack(*found)
+
+
+def _length() -> Column:
+    return F.size("embedding")
+
+
+def _fitted(sample: pa.Table, branching: int, leaf_size: int) -> KMeansTree:
+    return KMeansTree.fit(_directions(sample["embedding"]) if len(sample) else np.empty((0, 0)), branching, leaf_size)
+
+
+def _filed(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast(tree)
+
+    @F.arrow_udf("int")
+    def leaf_of(embedding: pa.Array) -> pa.Array:
+        return pa.array(shared.value.leaf_of(_directions(embedding)))
+
+    return vectors.withColumn("leaf", leaf_of("embedding"))
+
 
+def _search(tree: KMeansTree, rows: DataFrame, queries: DataFrame, visits: int, k: int, cell_rows: int) -> DataFrame:
     # Neighbouring leaves share a cell, so that a query's vector is sent once for many of them.
-    sizes = np.zeros(index.tree.leaves, np.int64)
+    sizes = np.zeros(tree.leaves, np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
         sizes[leaf] = size
     cells = (np.cumsum(sizes) - sizes) // cell_rows
     members = rows.withColumn("cell", F.from_json(F.lit(str(cells.tolist())), "array<long>")[F.col("leaf")])
-    visitors = materialize(_route(queries, index.tree, sizes, cells, visits, k), "visits")
+    visitors = materialize(_route(queries, tree, sizes, cells, visits, k), "visits")
 
     def search_cell(stored: pa.Table, asking: pa.Table) -> pa.Table:
         leaves, counts = from_lists(asking["leaves"])
@@ -87,9 +110,7 @@ def nearest_vectors(
         meetings = ((owners[leaves == leaf], np.flatnonzero(filed_in == leaf)) for leaf in np.unique(filed_in))
         return _best_hits(asking, stored, meetings, k)
 
-    found = _ranked(meet_in_blocks(members, visitors, search_cell, _HITS, cell_rows), k)
-    outcome = F.lit(visits).alias("leaf_visits"), F.lit(recall).alias("calibrated_recall")
-    return found.select("query_id", "rank", "vec_id", "score", *outcome)
+    return _ranked(meet_in_blocks(members, visitors, search_cell, _HITS, cell_rows), k)
 
 
 def _sample(vectors: DataFrame, limit: int) -> pa.Table:

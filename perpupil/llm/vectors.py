@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have a direction, one per id.
 
-    Left out are rows without an id, and vectors that are null, all zero, hold a null or non-finite
-    component, or differ in length from most others. Of several vectors under one id, the least stands.
+    Left out are rows without an id, and vectors that are null, all zero, or hold a null or non-finite
+    component. Of several vectors under one id, the least stands.
     """
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     vectors = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    length = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-    return vectors.where(F.size("embedding") == length).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def lengths_among(rows: DataFrame, length: Column) -> list[int]:
+    """The lengths that occur, in order. Each is a space of its own, in practice one per embedding model."""
+    return sorted(own for (own,) in rows.select(length).distinct().collect())
 
 
 def first_ranks(rows: DataFrame, group: str, count: int, *order: Column | str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_clustered_vectors_need_few_visits_also_for_queries_outside_the_calibrat
     assert index.rows.count() == len(vectors)
     found = records(nearest_vectors(index, rows.where("vec_id % 10 = 0"), 5, calibration_queries=100, cell_rows=50))
     assert recall_of(found, vectors, range(0, 3000, 10)) >= 0.9
-    assert found[0]["leaf_visits"] < index.tree.leaves / 5
+    assert found[0]["leaf_visits"] < index.trees[12].leaves / 5
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -119,6 +119,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
         assert nearest_vectors(build_index(few), few, k=5).isEmpty()
 
 
+def test_each_length_is_searched_among_its_own_kind(spark):
+    short, long = [[1.0, 0.0], [1.0, 1.0], [-1.0, 1.0]], [[1.0] * 9, [-1.0] * 9]
+    rows = frame(spark, VECTORS, enumerate(short + long))
+    expected = [(0, 1), (1, 0), (2, 1), (3, 4), (4, 3)]
+    assert tuples(nearest_vectors(build_index(rows), rows, k=1), "query_id", "vec_id") == expected
+    assert tuples(nearest_codes(sign_codes(rows), sign_codes(rows), k=1), "query_id", "vec_id") == expected
+
+
 def test_the_sample_s_neighbours_reach_the_recall(spark, embeddings):
     found = records(queries.nearest_neighbours(spark, data_dir("sf0.1")))
     recall = recall_of(found, embeddings, [vec_id for vec_id in embeddings if vec_id % 50 == 0])
