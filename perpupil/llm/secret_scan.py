@@ -52,7 +52,7 @@ FORMAT_RULES = (
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:([^\s/@]{1,256})(?=@)", group=1),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
@@ -64,6 +64,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
     Spans are ordered by start, and equal starts by the order of the rules. A null or empty text has
     none. Every row is verified on its own text, so null and repeated ids give the same spans as any
     others. ``index`` is a stored ``build_index`` that covers these documents; by default it is built.
+    A very long text is scanned whole, in one task. An empty table stays empty.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     marks = unused_name(docs, "candidate")

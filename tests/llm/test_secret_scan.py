@@ -125,3 +125,9 @@ def test_the_sample_is_scanned_without_python(spark, sample, sample_texts):
     result = queries.secret_scan(spark, sample)
     assert tuples(result) == sorted((doc_id, *report(text)) for doc_id, text in sample_texts.items())
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
+
+
+def test_a_password_in_an_address_is_masked_however_long_it_is(spark):
+    # The credentials are made up.
+    docs = documents(spark, [(1, f"ftp://{'u' * 100}:{'p' * 300}@example.com")])
+    assert records(mask_secrets(find_secrets(docs)))[0]["text"] == f"ftp://{'u' * 100}:[REDACTED]@example.com"
