@@ -174,6 +174,7 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``token_ids``, the encoding of each row's whole ``text``, without special tokens or a shuffle.
 
     A null or empty text has no ids. Rows are encoded one by one, so null and repeated ids do not matter.
+    A very long text and its ids are held by one Python worker. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -56,7 +56,8 @@ def identify_languages(evidence: DataFrame, model: TextModel, min_confidence: fl
     Returns ``key``, ``language``, ``confidence`` (its posterior), ``text_language`` (by the text alone) and
     ``accepted`` (a trained language with ``min_confidence``). A null declaration or address is no evidence.
     A text that is null, empty or without letters is undetermined with confidence 0. Equal posteriors go to
-    the first language in the alphabet. Every row is answered, whether its key is null or repeated.
+    the first language in the alphabet. Every row is answered, whether its key is null or repeated, and an empty
+    table stays empty. A very long text is scored whole, by one Python worker.
     """
     names = F.lit(list(model.languages))
     scores = model.log_likelihoods(evidence.sparkSession, F.col("text"))
@@ -89,7 +90,8 @@ def identify_languages(evidence: DataFrame, model: TextModel, min_confidence: fl
 def keep_languages(docs: DataFrame, model: TextModel, languages: Collection[str] | None = None) -> DataFrame:
     """The documents that are accepted in one of the ``languages``, by default any that the model knows.
 
-    ``source`` serves as the address. Documents without letters go; repeated rows share their fate.
+    A ``source``, if there is one, serves as the address. Documents without letters go; repeated rows share
+    their fate.
     """
     identified = identify_languages(document_evidence(docs, document_key()), model)
     wanted = F.col("accepted") & F.col("language").isin(*(model.languages if languages is None else languages))
@@ -98,8 +100,9 @@ def keep_languages(docs: DataFrame, model: TextModel, languages: Collection[str]
 
 
 def document_evidence(docs: DataFrame, key: Column) -> DataFrame:
-    """What plain documents say: their text, their ``source``, and a declaration if markup was left in them."""
-    columns = key, "text", declared_language(F.col("text")), "source"
+    """What plain documents say: their text, any ``source``, and a declaration if markup was left in them."""
+    address = "source" if "source" in docs.columns else F.lit(None).cast("string")
+    columns = key, "text", declared_language(F.col("text")), address
     return docs.select(*columns).toDF("key", "text", "declared", "address")
 
 

@@ -23,6 +23,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
 
     The table is fed to the runs in ``batches`` ranges of ids, the largest first, so that the batch in
     which a line is new holds its keeper. Their number changes the size of each step but not the result.
+    A very long text is split and joined again in one task. An empty table stays empty.
     """
     spark = docs.sparkSession
 

@@ -104,6 +104,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, wind
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and
     ``ids`` (see ``ID_TYPE``). A null or empty text is one piece of ``end_id`` alone. Each row is cut on
     its own, also if its id is null or repeated. Other columns are not read.
+    A very long text and its ids are held by one Python worker. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize

@@ -34,6 +34,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 2**19
     the remaining bytes. A cut can fall inside a character, so ``make_valid_utf8`` should come before
     ``kept`` is used as text. A null text is empty. Null ids come last, different texts under one id are
     ordered by their hash, and rows with the same id and text are one document, answered once for each.
+    A very long text is searched whole, and must fit in one task. An empty table stays empty.
     """
     if length < 8 or bucket_bytes < 8 * length:
         raise ValueError("Repeats must be at least 8 bytes long, and a bucket must hold 8 of them.")

@@ -69,3 +69,22 @@ def test_the_sample_is_dealt_by_the_rank_of_its_ids(spark, sample, sample_texts)
         for number, ((doc_id, text), place) in enumerate(zip(sorted(sample_texts.items()), places))
     ]
     assert tuples(queries.shuffled_shards(spark, sample)) == expected
+
+
+def test_places_are_those_of_a_feistel_network_in_plain_integers(spark):
+    size, half, seed, word = 300, 5, 7, 2**64
+
+    def mixed(first: int, second: int) -> int:
+        value = first * 0x9E3779B97F4A7C15 % word
+        value = ((value ^ value >> 32) + second) * 0xBF58476D1CE4E5B9 % word
+        return value ^ value >> 29
+
+    def place(number: int) -> int:
+        left, right = divmod(number, 2**half)
+        for layer in range(8):
+            left, right = right, left ^ mixed(right, mixed(seed, layer)) % 2**half
+        walked = right * 2**half + left
+        return walked if walked < size else place(walked)
+
+    found = assign_shards(spark.range(size).toDF("doc_id"), shards=8, seed=seed).select("doc_id", "slot", "shard")
+    assert sorted(found.collect()) == [(number, *divmod(place(number), 8)) for number in range(size)]
