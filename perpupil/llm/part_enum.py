@@ -46,7 +46,7 @@ class PartEnum:
     """
 
     groups: int = 1
-    parts: int = 5
+    parts: int = 4
 
     def __post_init__(self) -> None:
         if self.groups < 1 or self.parts <= 2 // self.groups:
