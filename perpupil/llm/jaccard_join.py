@@ -7,7 +7,8 @@
 3. A region too large for a task is split by pivots into Voronoi regions, with the texts near a boundary
    copied across it, and so on recursively; tasks go on splitting in memory (see ``voronoi``).
 4. Pivots cannot split a crowd of near copies, but they connect it. Only its members that no pivot
-   settled are then compared with the crowd, in blocks.
+   settled are then compared with the crowd, in blocks. Nor can they split texts that are merely chained by
+   shared passages. Those are compared only with the texts that have one of the same rare shingles.
 
 Shingles are compared by 64-bit hashes; no link is missed by sampling, signatures or caps.
 """
@@ -43,6 +44,9 @@ MIN_PERCENT = 80
 # The shingles that a task compares at once. A set counts 256 more than it has, which also bounds their number.
 REGION_CAPACITY = 2**19
 
+# Sending a set to one more task takes about as long as comparing so many pairs.
+_PAIRS_PER_COPY = 64
+
 _LINKS = "node long, other long"
 _SET = ["cell", "node", "size", "marks", "shingles"]
 
@@ -55,6 +59,7 @@ def near_duplicate_groups(
     Two documents link if their sets of ``words``-word shingles have a Jaccard similarity of ``min_percent``
     or more. A shorter text is one shingle. A null, empty or blank text has none and links with nothing.
     Every row is a document, also if its id is null or repeated; a group without any id has a null id.
+    A very long text and its shingles are held by one Python worker. An empty table stays empty.
     """
     groups = _groups(docs, words, min_percent, capacity).drop("is_first")
     return join_facts(docs, _text_key(), groups).withColumns(
@@ -137,11 +142,15 @@ def _members(edges: DataFrame) -> DataFrame:
     return stars.selectExpr("explode(array(node, lowest)) AS node", "lowest AS cell").distinct()
 
 
+def _prefix_shingles(min_percent: int) -> str:
+    """Each ``shingle`` of a set but the commonest that a link needs, and one more. Linked sets share one of these."""
+    return f"explode(slice(shingles, 1, int(size(shingles) - ({min_percent} * size + 99) DIV 100 + 1))) AS shingle"
+
+
 def _first_regions(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Chain the sets that share a shingle of their prefix: all but the commonest that a link needs, and one more."""
+    """Chain the sets that share a shingle of their prefix."""
     sets = sets.where("size(shingles) > 0")
-    prefix = f"slice(shingles, 1, int(size(shingles) - ({min_percent} * size + 99) DIV 100 + 1))"
-    holders = attach(sets.selectExpr("node", f"explode({prefix}) AS shingle"), ["shingle"], other="min(node)")
+    holders = attach(sets.selectExpr("node", _prefix_shingles(min_percent)), ["shingle"], other="min(node)")
     return sets.join(_members(holders), "node").selectExpr("*", "0L AS marks", "CAST(NULL AS long) AS parent_load")
 
 
@@ -184,8 +193,28 @@ def _join_crowds(regions: DataFrame, space: JaccardSpace, settled: int, capacity
         once = (left.marks & settled != 0)[:, None] | (left.nodes[:, None] > right.nodes)
         return _as_table([space.links(left, right, once)])
 
-    members = regions.select(*_SET)
-    return meet_in_blocks(members, members.where(f"marks & {settled} = 0"), compare, _LINKS, capacity, _weight())
+    unsettled = f"marks & {settled} = 0"
+    members = _narrowed(regions.select(*_SET), space.min_percent, unsettled)
+    return meet_in_blocks(members, members.where(unsettled), compare, _LINKS, capacity, _weight()).distinct()
+
+
+def _narrowed(regions: DataFrame, min_percent: int, unsettled: str) -> DataFrame:
+    """Replace a region by its *circles*, the sets that have one shingle in their prefix, where that is less work.
+
+    The shingles of a shared passage have the same circle, which is kept once. No link is lost either way.
+    """
+    work = f"double(count(*)) * (count_if({unsettled}) + {_PAIRS_PER_COPY})"
+    prefixes = regions.selectExpr("cell", "node", "marks", _prefix_shingles(min_percent))
+    needed = f"count(*) > 1 AND bool_or({unsettled})"
+    holders = aggregate(prefixes, ["cell", "shingle"], circle="bit_xor(xxhash64(cell, node))", work=work, needed=needed)
+    circles = aggregate(holders.where("needed"), ["cell", "circle"], shingle="min(shingle)", work="max(work)")
+    circles = materialize(circles, "circles")
+    balance = aggregate(stack(circles, aggregate(regions, ["cell"], work=f"-{work}")), ["cell"], extra="sum(work)")
+    sparse = materialize(balance.where("extra < 0").select("cell"), "sparse-regions")
+
+    places = prefixes.join(circles.join(sparse, "cell"), ["cell", "shingle"]).select("cell", "node", "circle")
+    dealt = materialize(regions.join(places, ["cell", "node"]).selectExpr("circle AS cell", *_SET[1:]), "regions")
+    return stack(regions.join(sparse, "cell", "left_anti"), dealt)
 
 
 def _split(regions: DataFrame, space: JaccardSpace, level: int, capacity: int) -> DataFrame:

@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from perpupil.llm import queries
+from perpupil.llm import jaccard_join, queries
+from perpupil.llm.blocks import meet_in_blocks
 from perpupil.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from perpupil.llm.voronoi import JaccardSpace, Sets
 from tests.llm.support import assert_extras_untouched, by_sql, documents, prose, words
@@ -71,6 +72,23 @@ def test_all_links_can_be_listed_once_each(spark, tangle):
     assert found == all_links({doc_id: shingles(text) for doc_id, text in tangle.items()})
 
 
+def test_texts_chained_by_shared_paragraphs_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    compared = {}
+
+    def counting(members, visitors, *details):
+        compared[count] = compared.get(count, 0) + members.select("cell").join(visitors.select("cell"), "cell").count()
+        return meet_in_blocks(members, visitors, *details)
+
+    monkeypatch.setattr(jaccard_join, "meet_in_blocks", counting)
+    for count in (4_000, 1_000):
+        draw, pool = random.Random(count), [prose(seed, 60) for seed in range(count // 4)]
+        texts = {doc_id: " ".join(draw.sample(pool, 8)) for doc_id in range(count)}
+        texts |= {-doc_id: f"{texts[doc_id]} and more" for doc_id in range(1, count, 20)}
+        found = near_duplicate_groups(documents(spark, texts.items()), capacity=100_000)
+    assert tuples(found, "doc_id", "n_shingles", "component_id") == brute_force(texts)
+    assert compared[1_000] < 1_000**2 / 5 and compared[4_000] < 6 * compared[1_000]
+
+
 def test_odd_rows_have_defined_groups_and_one_of_each_stays(spark):
     long_text = prose(1, 60_000)
     cases = [
