@@ -84,7 +84,7 @@ def test_other_sentinels_may_be_chosen_if_text_cannot_forge_them(spark):
 def test_invalid_bytes_are_replaced_before_cutting(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6120FF2062' AS STRING) AS text")
-    assert tuples(fim.restore_texts(fim.fill_in_middle(docs, percent=100)), "n_units", "restored") == [(3, "a � b")]
+    assert tuples(fim.restore_texts(fim.fill_in_middle(docs, percent=100)), "n_units", "restored") == [(3, "a \N{REPLACEMENT CHARACTER} b")]
 
 
 def test_an_empty_table_stays_empty(spark):
