@@ -40,7 +40,7 @@ def test_unusual_files_give_the_rows_that_reading_each_in_one_task_gives(spark,
         "stray.csv": 'n,a,b\n1,5" nails,x\n2,plain,y\n3,7" nails,"two\nlines"\n',
         "hidden_stray.csv": 'n,a,b\n4,5" nails,"two\nlines"\n5,8" nails,y\n',
         "returns.csv": "n,a,b\r6,x,y\r7,x,y\r",
-        "marked.csv": "﻿n,a,b\n\n8, x ,\n\n9,no line end,y",
+        "marked.csv": "\N{ZERO WIDTH NO-BREAK SPACE}n,a,b\n\n8, x ,\n\n9,no line end,y",
         "header_only.csv": "n,a,b\n",
         "empty.csv": "",
     }
