@@ -5,13 +5,12 @@ in fewer than ``m * (r + 1)`` bits differ in at most ``r`` bits of some segment.
 query's keys grows until its kth best verified distance lies below that bound; nothing unseen can then
 be as near (Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index Hashing", 2014).
 
-The hash tables are spread over *cells* by the leading bits of the key, and a query is sent only to the
-cells within its radius. Each pass over the open queries doubles the radius and is stored.
+Each pass over the open queries doubles the radius and is stored. Only those queries travel; the hash tables
+stay where :mod:`perpupil.llm.code_tables` put them.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -21,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perpupil.llm.arrays import first_per_group, ranges, to_lists
-from perpupil.llm.blocks import meet_in_blocks
+from perpupil.buckets import bucket_count
+from perpupil.llm.arrays import first_per_group, ranges
+from perpupil.llm.code_tables import CodeTables, Layout
 from perpupil.llm.vectors import first_ranks, lengths_among, without_surplus_copies
 from perpupil.operators.groups import lookup, stack
 from perpupil.scratch import materialize
@@ -52,8 +52,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, cell_rows: int =
 
     def search_length(length: int) -> DataFrame:
         stored, asked = (rows.where(F.length("code") == length) for rows in (indexed, queries))
-        layout = _Layout.fitting(length, stored.count(), cell_rows)
-        return _search(stored, asked.select("code").distinct(), layout, k + 1, cell_rows)
+        layout = Layout.fitting(length, stored.count(), cell_rows, bucket_count(codes.sparkSession))
+        return _search(CodeTables.build(stored, layout, cell_rows), asked.select("code").distinct(), k + 1)
 
     # Equal queries are searched once, for one neighbour more, which may be the query itself.
     indexed = materialize(without_surplus_copies(usable(codes), "code", k + 1), "codes")
@@ -64,46 +64,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, cell_rows: int =
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.distance")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """How codes are cut into keys, and how many leading bits of a key name its cell."""
-
-    segments: int
-    key_bits: int
-    cell_bits: int
-
-    @classmethod
-    def fitting(cls, code_bytes: int, rows: int, cell_rows: int) -> _Layout:
-        """Keys of about log2(rows) bits make lookups and verification equally dear."""
-        widths = [8 * width for width in (1, 2, 3, 4) if code_bytes % width == 0]
-        key_bits = min(widths, key=lambda bits: abs(bits - math.log2(rows + 1)))
-        return cls(8 * code_bytes // key_bits, key_bits, min((rows // cell_rows).bit_length(), key_bits))
-
-    @property
-    def inner_bits(self) -> int:
-        """The bits of a key that differ within a cell."""
-        return self.key_bits - self.cell_bits
-
-    def keys(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """A row of segment keys per code."""
-        octets = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), self.segments, -1)
-        return octets @ 256 ** np.arange(self.key_bits // 8)[::-1]
-
-    def with_cells(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every cell that has a key within ``radius`` of one of its own."""
-
-        @F.arrow_udf("array<long>")
-        def cells(codes: pa.Array, radii: pa.Array) -> pa.Array:
-            homes = np.arange(self.segments) << self.cell_bits | self.keys(codes) >> self.inner_bits
-            near = [home[:, None] ^ _flips(self.cell_bits, 0, radius) for home, radius in zip(homes, radii.to_pylist())]
-            return to_lists(np.concatenate(near, axis=None), [own.size for own in near])
-
-        return rows.withColumn("cell", F.explode(cells("code", "radius")))
-
-
-def _search(indexed: DataFrame, codes: DataFrame, layout: _Layout, k: int, cell_rows: int) -> DataFrame:
+def _search(tables: CodeTables, codes: DataFrame, k: int) -> DataFrame:
     """The ``hits`` of each distinct code: its k nearest (``distance``, ``vec_id``) in order."""
-    tables = materialize(layout.with_cells(indexed.withColumn("radius", F.lit(0))).drop("radius"), "hash-tables")
+    layout = tables.layout
     all_bits = layout.segments * layout.key_bits
     kth_distance = F.coalesce(F.get("hits", k - 1)["distance"], F.lit(all_bits))
     needed_radius = F.floor(kth_distance / layout.segments)
@@ -114,7 +77,7 @@ def _search(indexed: DataFrame, codes: DataFrame, layout: _Layout, k: int, cell_
         radius = max(2 * searched + 1, 1)
         reach = F.least(needed_radius, F.lit(radius))
         probes = pending.select("code", kth_distance.alias("bound"), reach.alias("radius"))
-        found = meet_in_blocks(tables, layout.with_cells(probes), _Prober(layout, searched, k), _HITS, cell_rows)
+        found = tables.probe(probes, _Prober(layout, searched, k), _HITS)
         candidates = stack(found, pending.select("code", F.inline_outer("hits")))
         best = first_ranks(candidates, "code", k, F.asc_nulls_last("distance"), "vec_id")
         hits = F.sort_array(F.collect_list(F.when(F.isnotnull("vec_id"), F.struct("distance", "vec_id"))))
@@ -128,7 +91,7 @@ def _search(indexed: DataFrame, codes: DataFrame, layout: _Layout, k: int, cell_
 class _Prober:
     """Looks queries up in one cell, at the radii after ``searched`` and up to their own."""
 
-    layout: _Layout
+    layout: Layout
     searched: int
     k: int
 
