@@ -63,17 +63,17 @@ class KMeansTree:
                 leaves[rows] = node
         return leaves
 
-    def best_bins(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, by always opening the node in the queue whose centre is nearest to the point."""
+    def best_bins(self, point: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves with their distances, by always opening the node in the queue whose centre is nearest."""
         turn = count()
         queue = [(0.0, next(turn), self.root)]
         while queue:
-            _, _, node = heappop(queue)
+            apart, _, node = heappop(queue)
             if isinstance(node, Branch):
                 for distance, child in zip(_distances(point, node.centres).tolist(), node.children):
                     heappush(queue, (distance, next(turn), child))
             else:
-                yield node
+                yield node, apart
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

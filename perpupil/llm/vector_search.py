@@ -1,58 +1,60 @@
 """Approximate nearest neighbours by cosine, in a k-means tree whose recall is calibrated.
 
-The tree is fitted on a bounded sample, and every row is then filed in one of its leaves. For a bounded
-sample of the queries, the true neighbours are found by brute force over all rows. The number of leaves
-that a query visits is widened until those are found often enough, and all queries then visit that many.
-Within a leaf the search is exact.
+Every row is filed in a leaf of bounded size. For a bounded sample of the queries, the true neighbours are
+found by brute force over all rows. The number of leaves that a query visits is widened until those are found
+often enough, and all queries then visit that many. A second sample, which has no say in this, measures the
+recall that other queries get. Within a leaf the search is exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perpupil.llm.arrays import changes, first_per_group, from_lists, to_lists, to_matrix
+from perpupil.llm.arrays import first_per_group, from_lists
 from perpupil.llm.blocks import meet_in_blocks
-from perpupil.llm.kmeans_tree import KMeansTree
-from perpupil.llm.vectors import first_ranks, lengths_among, usable_vectors, without_surplus_copies
-from perpupil.operators.groups import stack
+from perpupil.llm.tiered_tree import TieredTree
+from perpupil.llm.vectors import first_ranks, lengths_among, scaled, usable_vectors, without_surplus_copies
+from perpupil.operators.groups import aggregate, derive, stack
 from perpupil.scratch import materialize
 
-_HITS = "query_id long, vec_id long, leaf int, score double"
-_WIDENING = 1.1
+_HITS = "query_id long, vec_id long, tree string, leaf int, score double"
+_FIRST_WIDTH = 64
+_WIDENING = 4
 _VALUES_AT_ONCE = 2**20
 # More than a matrix product and a plain sum can differ by rounding.
 _ROUNDING = 1e-12
 
 
-@dataclass(frozen=True)
-class VectorIndex:
-    """A tree for each length of vector, and all usable ``vec_id`` and ``embedding`` with their ``leaf`` in theirs."""
+class _Calibration(NamedTuple):
+    """How many entries a query's queue holds, how many of them it visits, and the recall of both samples."""
 
-    trees: dict[int, KMeansTree]
-    rows: DataFrame
+    width: int
+    visits: int
+    recall: float
+    held_out_recall: float | None
 
 
 def build_index(
-    embeddings: DataFrame, sample_rows: int = 32_768, branching: int = 32, leaf_size: int = 32
-) -> VectorIndex:
-    """Fit each tree to at most ``sample_rows`` of the ``usable_vectors``, picked by hash, and file all of them."""
+    embeddings: DataFrame, sample_rows: int = 32_768, branching: int = 32, leaf_size: int = 32, leaf_limit: int = 1024
+) -> TieredTree:
+    """File all ``usable_vectors`` in leaves of at most ``leaf_limit`` distinct ones; only parallel ones exceed it.
+
+    Each subtree is fitted to at most ``sample_rows`` of its vectors, picked by hash, with about ``leaf_size``
+    of those to a leaf. An empty table gives an index in which nothing is found.
+    """
     vectors = materialize(usable_vectors(embeddings), "vectors")
-    by_length = {length: vectors.where(_length() == length) for length in lengths_among(vectors, _length()) or [0]}
-    trees = {length: _fitted(_sample(rows, sample_rows), branching, leaf_size) for length, rows in by_length.items()}
-    filed = stack(*(_filed(rows, trees[length]) for length, rows in by_length.items()))
-    return VectorIndex(trees, materialize(filed, "vector-index"))
+    return TieredTree.grow(vectors, sample_rows, branching, leaf_size, leaf_limit)
 
 
 def nearest_vectors(
-    index: VectorIndex,
+    index: TieredTree,
     queries: DataFrame,
     k: int,
     target_recall: float = 0.95,
@@ -62,47 +64,38 @@ def nearest_vectors(
     """Each query's ``k`` nearest other rows found (all, if fewer), nearest first and ties to the smaller id.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, the exact cosine in double precision; and the
-    calibration's outcome, ``leaf_visits`` and ``calibrated_recall``. A cosine needs equal lengths, so a query is
-    searched among its own kind. One that has none there, or is none of the ``usable_vectors``, gets no rows.
+    calibration's outcome: ``leaf_visits``, ``calibrated_recall`` and the ``held_out_recall`` of as many queries
+    again (null if the calibration took all). A cosine needs equal lengths, so a query is searched among its own
+    kind. One that has none there, or is none of the ``usable_vectors``, gets no rows.
     """
     queries = materialize(usable_vectors(queries), "queries")
     rows = materialize(without_surplus_copies(index.rows, "embedding", k + 1), "candidates")
     found = []
-    for length, tree in index.trees.items():
-        stored, asked = rows.where(_length() == length), queries.where(_length() == length)
-        visits, recall = _calibrate(tree, stored, _sample(asked, calibration_queries), k, target_recall)
-        outcome = F.lit(visits).alias("leaf_visits"), F.lit(recall).alias("calibrated_recall")
-        hits = _search(tree, stored, asked, visits, k, cell_rows)
-        found.append(hits.select("query_id", "rank", "vec_id", "score", *outcome))
+    for length in lengths_among(queries, F.size("embedding")) or [0]:
+        stored, asked = (some.where(F.size("embedding") == length) for some in (rows, queries))
+        tuned = _calibrate(index, stored, asked, k, target_recall, calibration_queries)
+        hits = _search(stored, asked, _visited(index, asked, tuned, k), k, cell_rows)
+        outcome = {
+            "leaf_visits": F.lit(tuned.visits),
+            "calibrated_recall": F.lit(tuned.recall),
+            "held_out_recall": F.lit(tuned.held_out_recall).cast("double"),
+        }
+        found.append(hits.select("query_id", "rank", "vec_id", "score").withColumns(outcome))
     return stack(*found)
 
 
-def _length() -> Column:
-    return F.size("embedding")
-
-
-def _fitted(sample: pa.Table, branching: int, leaf_size: int) -> KMeansTree:
-    return KMeansTree.fit(_directions(sample["embedding"]) if len(sample) else np.empty((0, 0)), branching, leaf_size)
-
+def _visited(index: TieredTree, queries: DataFrame, tuned: _Calibration, k: int) -> DataFrame:
+    """The leaves that each query searches. It goes on past the calibrated number until it has seen k other rows."""
+    seen = F.sum("size").over(Window.partitionBy("vec_id").orderBy("rank")) - F.col("size")
+    leaves = index.nearest_leaves(queries, tuned.width).withColumn("seen", seen)
+    return leaves.where(f"rank <= {tuned.visits} OR seen <= {k}")
 
-def _filed(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(tree)
 
-    @F.arrow_udf("int")
-    def leaf_of(embedding: pa.Array) -> pa.Array:
-        return pa.array(shared.value.leaf_of(_directions(embedding)))
-
-    return vectors.withColumn("leaf", leaf_of("embedding"))
-
-
-def _search(tree: KMeansTree, rows: DataFrame, queries: DataFrame, visits: int, k: int, cell_rows: int) -> DataFrame:
+def _search(rows: DataFrame, queries: DataFrame, visited: DataFrame, k: int, cell_rows: int) -> DataFrame:
     # Neighbouring leaves share a cell, so that a query's vector is sent once for many of them.
-    sizes = np.zeros(tree.leaves, np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
-        sizes[leaf] = size
-    cells = (np.cumsum(sizes) - sizes) // cell_rows
-    members = rows.withColumn("cell", F.from_json(F.lit(str(cells.tolist())), "array<long>")[F.col("leaf")])
-    visitors = materialize(_route(queries, tree, sizes, cells, visits, k), "visits")
+    cell = f"concat(tree, ':', before div {cell_rows})"
+    routes = aggregate(derive(visited, cell=cell), ["vec_id", "cell"], leaves="sort_array(collect_list(leaf))")
+    visitors = materialize(routes.join(queries, "vec_id"), "visits")
 
     def search_cell(stored: pa.Table, asking: pa.Table) -> pa.Table:
         leaves, counts = from_lists(asking["leaves"])
@@ -110,7 +103,7 @@ def _search(tree: KMeansTree, rows: DataFrame, queries: DataFrame, visits: int,
         meetings = ((owners[leaves == leaf], np.flatnonzero(filed_in == leaf)) for leaf in np.unique(filed_in))
         return _best_hits(asking, stored, meetings, k)
 
-    return _ranked(meet_in_blocks(members, visitors, search_cell, _HITS, cell_rows), k)
+    return _ranked(meet_in_blocks(derive(rows, cell=cell), visitors, search_cell, _HITS, cell_rows), k)
 
 
 def _sample(vectors: DataFrame, limit: int) -> pa.Table:
@@ -120,10 +113,29 @@ def _sample(vectors: DataFrame, limit: int) -> pa.Table:
     return thinned.orderBy(draw).limit(limit).toArrow()
 
 
-def _calibrate(tree: KMeansTree, rows: DataFrame, sample: pa.Table, k: int, target: float) -> tuple[int, float]:
-    """The number of leaf visits that finds the target share of the sample's true neighbours, and that share."""
+def _calibrate(
+    index: TieredTree, rows: DataFrame, queries: DataFrame, k: int, target: float, sample_size: int
+) -> _Calibration:
+    """Widen the queue until it holds the target share of a sample's true neighbours, and count the visits needed."""
+    sample, width = _sample(queries, 2 * sample_size), max(_FIRST_WIDTH, k + 1)
     if not len(sample):
-        return 1, 1.0
+        return _Calibration(width, 1, 1.0, None)
+    truth = materialize(_true_neighbours(rows, sample, k).selectExpr("query_id AS vec_id", "tree", "leaf"), "truth")
+    asked = rows.sparkSession.createDataFrame(sample, queries.schema)
+    while True:
+        reached = truth.join(index.nearest_leaves(asked, width), ["vec_id", "tree", "leaf"], "left")
+        reached = reached.selectExpr("vec_id", "coalesce(double(rank), double('inf')) AS turn").toArrow()
+        deciding = np.isin(reached["vec_id"].to_numpy(), sample["vec_id"].to_numpy()[:sample_size])
+        turns, held_out = (reached["turn"].to_numpy()[which] for which in (deciding, ~deciding))
+        visits = np.sort(turns)[: math.ceil(target * len(turns))].max(initial=1)
+        if visits <= width:
+            recall = float(np.mean(turns <= visits)) if len(turns) else 1.0
+            held_out_recall = float(np.mean(held_out <= visits)) if len(held_out) else None
+            return _Calibration(width, int(visits), recall, held_out_recall)
+        width *= _WIDENING
+
+
+def _true_neighbours(rows: DataFrame, sample: pa.Table, k: int) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(sample)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,41 +143,7 @@ def _calibrate(tree: KMeansTree, rows: DataFrame, sample: pa.Table, k: int, targ
             everything = np.arange(len(shared.value)), np.arange(len(batch))
             yield from _best_hits(shared.value, pa.table(batch), [everything], k).to_batches()
 
-    truth = _ranked(rows.mapInArrow(brute_force, _HITS), k).toArrow()
-    owners, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    turns = [
-        np.argsort(list(tree.best_bins(point)))[leaves[owners == query]]
-        for query, point in zip(sample["vec_id"].to_pylist(), _directions(sample["embedding"]))
-    ]
-    turns, visits = np.concatenate(turns), 1
-    while visits < tree.leaves and np.sum(turns < visits) < target * len(turns):
-        visits = min(math.ceil(visits * _WIDENING), tree.leaves)
-    return visits, float(np.mean(turns < visits)) if len(turns) else 1.0
-
-
-def _route(
-    queries: DataFrame, tree: KMeansTree, sizes: np.ndarray, cells: np.ndarray, visits: int, k: int
-) -> DataFrame:
-    """A row per query and cell with the ``leaves`` to search. A query goes on until it has seen k other rows."""
-    shared = queries.sparkSession.sparkContext.broadcast(tree)
-
-    def leaves_of(point: np.ndarray) -> np.ndarray:
-        bins = shared.value.best_bins(point)
-        leaves = list(islice(bins, visits))
-        while sizes[leaves].sum() <= k and len(leaves) < len(sizes):
-            leaves.append(next(bins))
-        return np.sort(leaves).astype(np.int32)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, point in enumerate(_directions(batch["embedding"])):
-                leaves = leaves_of(point)
-                firsts = changes(cells[leaves])
-                copies = batch.take(np.full(len(firsts), row)).append_column("cell", pa.array(cells[leaves[firsts]]))
-                yield copies.append_column("leaves", to_lists(leaves, np.diff(firsts, append=len(leaves))))
-
-    element = queries.schema["embedding"].dataType.simpleString()
-    return queries.mapInArrow(route, f"vec_id long, embedding {element}, cell long, leaves array<int>")
+    return _ranked(rows.mapInArrow(brute_force, _HITS), k)
 
 
 def _best_hits(asking: pa.Table, stored: pa.Table, meetings: Iterable[tuple], k: int) -> pa.Table:
@@ -174,7 +152,7 @@ def _best_hits(asking: pa.Table, stored: pa.Table, meetings: Iterable[tuple], k:
     A matrix product draws up a shortlist. Its rounding depends on a row's place, so the shortlist is
     scored again pair by pair, which gives equal vectors equal scores in every task.
     """
-    (left, left_norms), (right, right_norms) = _scaled(asking["embedding"]), _scaled(stored["embedding"])
+    (left, left_norms), (right, right_norms) = scaled(asking["embedding"]), scaled(stored["embedding"])
     left_ids, right_ids = asking["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
     hits = []
     for visitors, members in meetings:
@@ -191,21 +169,9 @@ def _best_hits(asking: pa.Table, stored: pa.Table, meetings: Iterable[tuple], k:
             hits.append((rows[best], columns[best], scores[best]))
     rows, columns, scores = map(np.concatenate, zip(*hits))
     best = first_per_group(rows, k, -scores, right_ids[columns])
-    found = {name: stored[name].take(columns[best]) for name in ("vec_id", "leaf")}
+    found = {name: stored[name].take(columns[best]) for name in ("vec_id", "tree", "leaf")}
     return pa.table({"query_id": left_ids[rows[best]], **found, "score": scores[best]})
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return first_ranks(hits, "query_id", k, F.desc("score"), "vec_id")
-
-
-def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors in double precision and their norms, scaled by powers of two: no bit is lost and none overflows."""
-    vectors = to_matrix(embeddings).astype(np.float64)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
-
-
-def _directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors, norms = _scaled(embeddings)
-    return vectors / norms[:, None]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perpupil.llm.arrays import to_matrix
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have a direction, one per id.
@@ -18,6 +22,19 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def scaled(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors in double precision and their norms, scaled by powers of two: no bit is lost and none overflows."""
+    vectors = to_matrix(embeddings).astype(np.float64)
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors at unit length."""
+    vectors, norms = scaled(embeddings)
+    return vectors / norms[:, None]
+
+
 def lengths_among(rows: DataFrame, length: Column) -> list[int]:
     """The lengths that occur, in order. Each is a space of its own, in practice one per embedding model."""
     return sorted(own for (own,) in rows.select(length).distinct().collect())

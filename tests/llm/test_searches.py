@@ -90,7 +90,8 @@ def test_best_bin_first_reaches_every_leaf_once():
     points = np.random.default_rng(2).normal(size=(900, 5))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     tree = KMeansTree.fit(points, branching=3, leaf_size=10)
-    assert sorted(tree.best_bins(points[0])) == sorted(set(tree.leaf_of(points))) == list(range(tree.leaves))
+    reached = [leaf for leaf, _ in tree.best_bins(points[0])]
+    assert sorted(reached) == sorted(set(tree.leaf_of(points))) == list(range(tree.leaves))
     assert tree.leaves > 27
     assert KMeansTree.fit(np.tile(points[0], (100, 1)), branching=3, leaf_size=10).leaves == 1
 
@@ -105,7 +106,30 @@ def test_clustered_vectors_need_few_visits_also_for_queries_outside_the_calibrat
     assert index.rows.count() == len(vectors)
     found = records(nearest_vectors(index, rows.where("vec_id % 10 = 0"), 5, calibration_queries=100, cell_rows=50))
     assert recall_of(found, vectors, range(0, 3000, 10)) >= 0.9
-    assert found[0]["leaf_visits"] < index.trees[12].leaves / 5
+    assert found[0]["leaf_visits"] < index.leaves.count() / 5
+
+
+def test_leaves_stay_bounded_as_the_table_grows_tenfold_and_held_out_queries_reach_the_recall(spark):
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(6000, 6))
+    points[::3] = points[0] + 0.01 * draw.normal(size=(2000, 6))
+    vectors = dict(enumerate(points.tolist()))
+    rows = frame(spark, VECTORS, vectors.items())
+    for size in (600, 6000):
+        index = build_index(rows.where(f"vec_id < {size}"), sample_rows=300, branching=4, leaf_size=8, leaf_limit=60)
+        sizes = [count for (count,) in tuples(index.rows.groupBy("tree", "leaf").count(), "count")]
+        assert max(sizes) <= 60 and sum(sizes) == size
+    assert len(index.tiers) > 1
+    found = records(nearest_vectors(index, rows.where("vec_id % 20 = 0"), 5, calibration_queries=150, cell_rows=200))
+    recall, outcome = recall_of(found, vectors, range(0, 6000, 20)), found[0]
+    assert recall == pytest.approx((outcome["calibrated_recall"] + outcome["held_out_recall"]) / 2)
+    assert outcome["held_out_recall"] >= 0.9 and outcome["leaf_visits"] < len(sizes) / 20
+
+
+def test_a_crowd_of_parallel_vectors_ends_the_splitting(spark):
+    rows = frame(spark, VECTORS, [(n, [2.0**n, 0.0]) for n in range(40)])
+    index = build_index(rows, branching=2, leaf_size=2, leaf_limit=8)
+    assert len(index.tiers) == 1 and tuples(index.leaves, "size") == [(40,)]
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
