@@ -124,8 +124,13 @@ def write_export(export: Export, folder: str, rows_per_file: int = ROWS_PER_EXPO
 
 def export_lines(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
     """Each ``line`` of the export files but the headers, its ``cells``, and the lower-case code of its ``district``."""
+    return lines_and_headers(spark, schema, folder).where("NOT is_header").drop("is_header")
+
+
+def lines_and_headers(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """The same with the lines that name the schema's fields, which are marked by ``is_header``."""
     lines = spark.read.schema("value STRING, district STRING").text(folder).withColumnRenamed("value", "line")
-    return derive(lines.where(f"line != {literal('|'.join(schema.names))}"), cells=r"split(line, r'\|')")
+    return derive(lines, is_header=f"line = {literal('|'.join(schema.names))}", cells=r"split(line, r'\|')")
 
 
 def parse_export(lines: DataFrame, schema: StructType) -> DataFrame:
