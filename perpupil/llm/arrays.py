@@ -46,7 +46,7 @@ def words_at_every_byte(content: np.ndarray) -> np.ndarray:
     return np.ndarray(len(content) - 7, dtype=">u8", buffer=content, strides=(1,))
 
 
-def to_lists(values: np.ndarray, lengths) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, lengths) -> pa.ListArray:
     """A list column whose rows take so many of the values in turn."""
     offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from perpupil.llm.arrays import to_lists
 from perpupil.llm.blocks import meet_in_blocks
 from perpupil.llm.kmeans_tree import KMeansTree
 from perpupil.llm.vectors import directions, first_ranks
@@ -26,7 +27,9 @@ from perpupil.scratch import materialize
 _ROOT = "string(size(embedding))"
 _SUBTREE = "concat(tree, '/', leaf)"
 _DISTINCT_VECTORS = "count(DISTINCT xxhash64(embedding))"
-_LEAF = {"leaf": "int", "size": "long", "before": "long", "split": "boolean"}
+_LEAF = ("leaf", "size", "before", "split")
+_ENTRY = "distance double, tree string, leaf int, size long, before long, split boolean"
+_QUEUES = f"vec_id long, queue array<struct<{_ENTRY}>>"
 _ROWS_AT_ONCE = 8192
 _QUEUE_ENTRIES_AT_ONCE = 2**18
 
@@ -65,32 +68,34 @@ class TieredTree:
         return cls(tuple(tiers), stack(*final_leaves), stack(*settled))
 
     def nearest_leaves(self, queries: DataFrame, width: int) -> DataFrame:
-        """For each ``vec_id``, the ``width`` nearest final leaves found, by ``rank``.
+        """For each ``vec_id``, its ``queue``: the ``width`` nearest final leaves found, nearest first.
 
-        A query's priority queue is carried from tier to tier as rows, cut to ``width`` entries. Each subtree
-        in it is searched best bin first, and gives way to the leaves that this finds.
+        A query's priority queue is carried from tier to tier as one row. Each subtree in it is searched best
+        bin first, and gives way to the leaves that this finds.
         """
 
         def best_bins(subtree: pa.Table, asking: pa.Table) -> pa.Table:
             model, leaves = _model(subtree), pa.Table.from_struct_array(subtree["leaves"][0].values)
             place_of = {leaf: place for place, leaf in enumerate(leaves["leaf"].to_pylist())}
-            entries = []
+            reached = []
             for row, point in enumerate(directions(asking["embedding"])):
                 bins = ((row, place_of[leaf], apart) for leaf, apart in model.best_bins(point) if leaf in place_of)
-                entries += islice(bins, width)
-            rows, places, distances = map(np.array, zip(*entries))
-            owners = {"vec_id": asking["vec_id"].take(rows), "tree": asking["cell"].take(rows), "distance": distances}
-            return pa.table(owners | {name: leaves[name].take(places) for name in _LEAF})
+                reached += islice(bins, width)
+            rows, places, distances = map(np.array, zip(*reached))
+            entries = {"distance": distances, "tree": asking["cell"].take(rows)}
+            entries = pa.table(entries | {name: leaves[name].take(places) for name in _LEAF})
+            queues = to_lists(entries.to_struct_array().combine_chunks(), np.bincount(rows))
+            return pa.table({"vec_id": asking["vec_id"], "queue": queues})
 
-        schema = ", ".join(["vec_id long, tree string, distance double", *map(" ".join, _LEAF.items())])
         opening, waiting = derive(queries, cell=_ROOT), []
+        nearest = f"slice(sort_array(flatten(collect_list(queue))), 1, {width})"
         for tier in self.tiers:
-            found = meet_in_blocks(tier, opening, best_bins, schema, max(_QUEUE_ENTRIES_AT_ONCE // width, 1))
-            queue = first_ranks(stack(found, *waiting), "vec_id", width, "distance", "tree", "leaf")
-            queue = materialize(queue, "leaf-queue")
-            waiting = [queue.where("NOT split").drop("rank")]
-            opening = queue.where("split").selectExpr("vec_id", f"{_SUBTREE} AS cell").join(queries, "vec_id")
-        return queue.drop("split")
+            found = meet_in_blocks(tier, opening, best_bins, _QUEUES, max(_QUEUE_ENTRIES_AT_ONCE // width, 1))
+            queues = materialize(aggregate(stack(found, *waiting), ["vec_id"], queue=nearest), "leaf-queues")
+            waiting = [derive(queues, queue="filter(queue, entry -> NOT entry.split)")]
+            subtrees = queues.selectExpr("vec_id", "inline(filter(queue, entry -> entry.split))")
+            opening = subtrees.selectExpr("vec_id", f"{_SUBTREE} AS cell").join(queries, "vec_id")
+        return queues
 
 
 def _samples(rows: DataFrame, crowds: DataFrame, limit: int) -> DataFrame:

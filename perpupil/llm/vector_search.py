@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perpupil.llm.arrays import first_per_group, from_lists
 from perpupil.llm.blocks import meet_in_blocks
 from perpupil.llm.tiered_tree import TieredTree
 from perpupil.llm.vectors import first_ranks, lengths_among, scaled, usable_vectors, without_surplus_copies
-from perpupil.operators.groups import aggregate, derive, stack
+from perpupil.operators.groups import derive, stack
 from perpupil.scratch import materialize
 
 _HITS = "query_id long, vec_id long, tree string, leaf int, score double"
@@ -74,7 +74,8 @@ def nearest_vectors(
     for length in lengths_among(queries, F.size("embedding")) or [0]:
         stored, asked = (some.where(F.size("embedding") == length) for some in (rows, queries))
         tuned = _calibrate(index, stored, asked, k, target_recall, calibration_queries)
-        hits = _search(stored, asked, _visited(index, asked, tuned, k), k, cell_rows)
+        routes = _routes(index.nearest_leaves(asked, tuned.width), tuned.visits, k, cell_rows)
+        hits = _search(stored, routes.join(asked, "vec_id"), k, cell_rows)
         outcome = {
             "leaf_visits": F.lit(tuned.visits),
             "calibrated_recall": F.lit(tuned.recall),
@@ -84,18 +85,33 @@ def nearest_vectors(
     return stack(*found)
 
 
-def _visited(index: TieredTree, queries: DataFrame, tuned: _Calibration, k: int) -> DataFrame:
-    """The leaves that each query searches. It goes on past the calibrated number until it has seen k other rows."""
-    seen = F.sum("size").over(Window.partitionBy("vec_id").orderBy("rank")) - F.col("size")
-    leaves = index.nearest_leaves(queries, tuned.width).withColumn("seen", seen)
-    return leaves.where(f"rank <= {tuned.visits} OR seen <= {k}")
+def _routes(queues: DataFrame, visits: int, k: int, cell_rows: int) -> DataFrame:
+    """The ``leaves`` that each query searches. It goes on past so many ``visits`` until it has seen k other rows.
 
+    Neighbouring leaves are one ``part`` of their ``tree``, so that a query's vector is sent once for many of them.
+    """
 
-def _search(rows: DataFrame, queries: DataFrame, visited: DataFrame, k: int, cell_rows: int) -> DataFrame:
-    # Neighbouring leaves share a cell, so that a query's vector is sent once for many of them.
-    cell = f"concat(tree, ':', before div {cell_rows})"
-    routes = aggregate(derive(visited, cell=cell), ["vec_id", "cell"], leaves="sort_array(collect_list(leaf))")
-    visitors = materialize(routes.join(queries, "vec_id"), "visits")
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries, owners = batch["queue"].flatten(), batch["queue"].value_parent_indices().to_numpy()
+            sizes, heads = entries.field("size").to_numpy(), np.searchsorted(owners, owners)
+            seen = np.cumsum(sizes) - sizes
+            wanted = (np.arange(len(owners)) - heads < visits) | (seen - seen[heads] <= k)
+            keys = {
+                "vec_id": batch["vec_id"].take(owners),
+                "tree": entries.field("tree"),
+                "part": entries.field("before").to_numpy() // cell_rows,
+            }
+            visited = pa.table({**keys, "leaf": entries.field("leaf")}).filter(wanted)
+            parts = visited.group_by(list(keys), use_threads=False).aggregate([("leaf", "list")])
+            yield from parts.rename_columns({"leaf_list": "leaves"}).to_batches()
+
+    return queues.mapInArrow(route, "vec_id long, tree string, part long, leaves array<int>")
+
+
+def _search(rows: DataFrame, routes: DataFrame, k: int, cell_rows: int) -> DataFrame:
+    members = derive(rows, cell=f"concat(tree, ':', before div {cell_rows})")
+    visitors = materialize(derive(routes, cell="concat(tree, ':', part)").drop("tree", "part"), "visits")
 
     def search_cell(stored: pa.Table, asking: pa.Table) -> pa.Table:
         leaves, counts = from_lists(asking["leaves"])
@@ -103,7 +119,7 @@ def _search(rows: DataFrame, queries: DataFrame, visited: DataFrame, k: int, cel
         meetings = ((owners[leaves == leaf], np.flatnonzero(filed_in == leaf)) for leaf in np.unique(filed_in))
         return _best_hits(asking, stored, meetings, k)
 
-    return _ranked(meet_in_blocks(derive(rows, cell=cell), visitors, search_cell, _HITS, cell_rows), k)
+    return _ranked(meet_in_blocks(members, visitors, search_cell, _HITS, cell_rows), k)
 
 
 def _sample(vectors: DataFrame, limit: int) -> pa.Table:
@@ -122,9 +138,10 @@ def _calibrate(
         return _Calibration(width, 1, 1.0, None)
     truth = materialize(_true_neighbours(rows, sample, k).selectExpr("query_id AS vec_id", "tree", "leaf"), "truth")
     asked = rows.sparkSession.createDataFrame(sample, queries.schema)
+    place = "array_position(transform(queue, entry -> struct(entry.tree, entry.leaf)), struct(tree, leaf))"
     while True:
-        reached = truth.join(index.nearest_leaves(asked, width), ["vec_id", "tree", "leaf"], "left")
-        reached = reached.selectExpr("vec_id", "coalesce(double(rank), double('inf')) AS turn").toArrow()
+        reached = truth.join(index.nearest_leaves(asked, width), "vec_id")
+        reached = reached.selectExpr("vec_id", f"coalesce(nullif({place}, 0), double('inf')) AS turn").toArrow()
         deciding = np.isin(reached["vec_id"].to_numpy(), sample["vec_id"].to_numpy()[:sample_size])
         turns, held_out = (reached["turn"].to_numpy()[which] for which in (deciding, ~deciding))
         visits = np.sort(turns)[: math.ceil(target * len(turns))].max(initial=1)
