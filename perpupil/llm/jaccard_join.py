@@ -111,9 +111,10 @@ def _text_key() -> Column:
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """The texts with words, numbered in the order of their fingerprints, which scatters the long ones."""
     texts = aggregate(docs.where(has_words()), ["text"], first_id="min(CAST(doc_id AS long))")
-    numbered = {"node": F.monotonically_increasing_id(), "key": _text_key(), "n_bytes": F.octet_length("text")}
-    return materialize(texts.withColumns(numbered), "distinct-texts")
+    scattered = texts.withColumns({"key": _text_key(), "n_bytes": F.octet_length("text")}).sortWithinPartitions("key")
+    return materialize(scattered.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
 
 def _groups(docs: DataFrame, words: int, min_percent: int, capacity: int) -> DataFrame:

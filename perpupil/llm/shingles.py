@@ -3,16 +3,18 @@
 A corpus has about as many shingles as words, so they are counted in packed lists rather than rows. A
 *chunk* of texts sends each counting *bucket* the list of its shingles there, already summed, and gets
 back those that stand in more than one text. A shingle that is everywhere costs one entry per chunk.
+A chunk is a stretch of the stored table, so it sends its lists from the scan, without a shuffle of texts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from perpupil.llm.arrays import changes, combine_hashes, from_lists, sorted_distinct, to_lists
@@ -42,9 +44,13 @@ def shared_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame
 
     Shingles that no other text has are left out, as they add to no intersection. ``shingles`` is empty
     if under ``min_percent`` of them remain, for then the text can be that similar to no other.
+
+    Any order and numbering give the same result. Chunks are of even size, and their lists long, if the texts
+    are stored in random order and numbered as they lie.
     """
-    total_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 1
-    chunks, buckets = math.ceil(total_bytes / CHUNK_BYTES), math.ceil(total_bytes / TEXT_BYTES_PER_BUCKET)
+    n_texts, total_bytes = texts.selectExpr("count(*)", "greatest(sum(n_bytes), 1)").first()
+    chunk_texts = math.ceil(n_texts * CHUNK_BYTES / total_bytes) or 1
+    buckets = math.ceil(total_bytes / TEXT_BYTES_PER_BUCKET)
 
     def shingle(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Shingles are counted by a token, their bucket and 32 bits. A collision only makes one look commoner."""
@@ -52,9 +58,10 @@ def shared_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame
         hashes = np.concatenate(sets)
         return hashes, (hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF, np.array([len(own) for own in sets])
 
-    def ask(chunk: pa.Table) -> pa.Table:
-        tokens, counts = np.unique(shingle(chunk)[1], return_counts=True)
-        return _pack(np.full(len(tokens), chunk["chunk"][0].as_py()), tokens, counts)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in _stretches(batches):
+            tokens, counts = np.unique(shingle(chunk)[1], return_counts=True)
+            yield from _pack(np.full(len(tokens), number), tokens, counts).to_batches()
 
     def keep_shared(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, tokens, sizes = shingle(chunk)
@@ -66,13 +73,24 @@ def shared_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame
         kept = kept[np.lexsort((frequencies[kept], owners[kept]))]
         return pa.table({"node": chunk["node"], "size": sizes, "shingles": to_lists(hashes[kept], shared)})
 
-    chunked = texts.selectExpr(f"pmod(xxhash64(node), {chunks}) AS chunk", "node", "CAST(text AS binary) AS text")
-    asked = chunked.groupBy("chunk").applyInArrow(ask, _TALLIES)
+    chunked = texts.selectExpr(f"node DIV {chunk_texts} AS chunk", "node", "CAST(text AS binary) AS text")
+    asked = chunked.drop("node").mapInArrow(ask, _TALLIES)
     answers = materialize(asked.groupBy("bucket").applyInArrow(_answer, _TALLIES), "shingle-counts")
     together = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return together.applyInArrow(keep_shared, "node long, size long, shingles array<long>")
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Each stretch of rows with the same ``chunk``. A chunk that the scan has split comes in several."""
+    slices = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([*changes(batch["chunk"].to_numpy()), len(batch)])
+    )
+    for number, parts in groupby(slices, lambda part: part["chunk"][0].as_py()):
+        yield number, pa.Table.from_batches(parts)
+
+
 def _answer(asked: pa.Table) -> pa.Table:
     chunks, tokens, counts = _unpack(asked)
     _, distinct = np.unique(tokens, return_inverse=True)
@@ -82,9 +100,10 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 def _look_up(tokens: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The count of each token, which is 1 unless the answers have it."""
-    _, known, counts = _unpack(answers.sort_by("bucket"))
+    _, answered, counts = _unpack(answers)
+    known, firsts = np.unique(answered, return_index=True)
     places = np.searchsorted(known, tokens)
-    return np.where(np.append(known, -1)[places] == tokens, np.append(counts, 1)[places], 1)
+    return np.where(np.append(known, -1)[places] == tokens, np.append(counts[firsts], 1)[places], 1)
 
 
 def _pack(chunks: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> pa.Table:
