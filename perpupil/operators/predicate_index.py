@@ -9,11 +9,12 @@ A *clause* belongs to a district, and holds if all its tests do. A test names a
 * ``gt``, ``ge`` and ``lt``: as a number, it compares so with the first arg;
 * ``null`` and ``filled``: it is missing, or not. Every other test fails on a missing value.
 
-The tests that few values pass are filed under keys: ``in`` under its values, ``prefix`` under its prefixes,
-and ``between`` under the one or two buckets that hold its range, on the finest grid of powers of two that is
-wide enough. A row looks its values up under the kinds of key that its district uses, and a clause holds if
-all its filed tests were counted and its others pass (after Yan and Garcia-Molina, "Index Structures for
-Selective Dissemination of Information under the Boolean Model", 1994).
+The tests that few values pass are filed under keys: ``in``, ``prefix`` and ``contains`` under their args, and
+``between`` under the one or two buckets that hold its range, on the finest grid of powers of two that is wide
+enough. So is a *band*, the range that a clause's comparisons leave to a field which they bound on both sides.
+A row looks its values up under the kinds of key that its district uses, and a clause holds if all its filed
+tests were counted and its others pass (after Yan and Garcia-Molina, "Index Structures for Selective
+Dissemination of Information under the Boolean Model", 1994).
 
 Rows with the same *profile*, the values that their district tests, are looked up once. No clause reaches
 Spark's driver, and the plan depends only on which columns are tested.
@@ -36,6 +37,10 @@ COMPARISONS = {"gt": ">", "ge": ">=", "lt": "<"}
 _OWNER = ["district_id", PROFILE]
 # A way of making a key: from the value in which slot of the profile, for which op, and how long or coarse.
 _PROBE = ["slot", "op", "width"]
+# A longer phrase is filed under so many of its first characters, which bounds the lengths that a row looks up.
+_PHRASE_KEY_CHARS = 32
+# Bands that are narrower still share the grid of this power of two.
+_FINEST_GRID = -20
 
 
 class PredicateIndex:
@@ -70,17 +75,24 @@ class PredicateIndex:
         return derive(lookup(rows, tested, ["district_id"]), **{PROFILE: profile}).drop("_tested")
 
     def candidates(self, profiled: DataFrame) -> DataFrame:
-        """A row for each distinct profile and each index entry that one of its keys finds."""
-        profiles = lookup(profiled.select(*_OWNER).distinct(), self._districts, ["district_id"], "inner")
+        """A row for each distinct profile and each index entry that one of its keys finds.
+
+        A text has a key for each place where a phrase might start, so keys carry only a digest of their profile.
+        """
+        profiles = derive(profiled.select(*_OWNER).distinct(), digest=f"unhex(sha2(to_json({PROFILE}), 256))")
+        profiles, owner = materialize(profiles, "profiles"), ["district_id", "digest"]
         value = f"get({PROFILE}, slot)"
-        key = f"""CASE op
-            WHEN 'in' THEN {value}
-            WHEN 'prefix' THEN left({value}, width)
-            WHEN 'between' THEN string(shiftright({program_number(value)}, width))
-            ELSE ''
+        keys = f"""CASE op
+            WHEN 'in' THEN array({value})
+            WHEN 'prefix' THEN array(left({value}, width))
+            WHEN 'contains' THEN array_distinct(regexp_extract_all({value}, '(?s)(?=(.{{' || width || '}}))'))
+            WHEN 'between' THEN array(string(shiftright({program_number(value)}, width)))
+            WHEN 'band' THEN array({_bucket(value, "width")})
+            ELSE array('')
         END"""
-        keys = derive(profiles.selectExpr(*_OWNER, "inline(probes)"), key=key)
-        return keys.join(self._postings, ["district_id", *_PROBE, "key"])
+        probes = lookup(profiles, self._districts, ["district_id"], "inner").selectExpr("*", "inline(probes)")
+        asked = probes.selectExpr(*owner, *_PROBE, f"explode({keys}) AS key")
+        return asked.join(self._postings, ["district_id", *_PROBE, "key"]).join(profiles, owner)
 
 
 def _postings(clauses: DataFrame, fields: list[str]) -> DataFrame:
@@ -89,13 +101,17 @@ def _postings(clauses: DataFrame, fields: list[str]) -> DataFrame:
     tests = f"transform(coalesce(tests, array()), test -> struct({slot} AS slot, test.op AS op, test.args AS args))"
     divided = derive(
         clauses.selectExpr("district_id", "outcome", "monotonically_increasing_id() AS clause", f"{tests} AS tests"),
-        filed="filter(tests, test -> test.op IN ('in', 'prefix', 'between'))",
+        filed=f"filter(tests, test -> test.op IN ('in', 'prefix', 'contains', 'between')) || {_bands()}",
         checks="filter(tests, test -> test.op NOT IN ('in', 'prefix'))",
     )
     grid = "length(bin(bigint(test.args[1]) - bigint(test.args[0])))"
+    band_grid = f"int(greatest(ceil(log2(double(test.args[1]) - double(test.args[0]))) + 1, {_FINEST_GRID}))"
+    phrase = f"left(arg, {_PHRASE_KEY_CHARS})"
     keys = f"""IF(test IS NULL, array(struct(0 AS width, '' AS key)), transform(test.args, arg -> CASE test.op
         WHEN 'in' THEN struct(0 AS width, arg AS key)
         WHEN 'prefix' THEN struct(length(arg) AS width, arg AS key)
+        WHEN 'contains' THEN struct(length({phrase}) AS width, {phrase} AS key)
+        WHEN 'band' THEN struct({band_grid} AS width, {_bucket("arg", band_grid)} AS key)
         ELSE struct({grid} AS width, string(shiftright(bigint(arg), {grid})) AS key)
     END))"""
     return divided.selectExpr("*", "posexplode_outer(filed) AS (test_no, test)").selectExpr(
@@ -111,6 +127,25 @@ def _postings(clauses: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def _bands() -> str:
+    """A test 'band' between the tightest bounds, for each slot that the ``tests`` keep in a finite range."""
+
+    def bounds(ops: str) -> str:
+        bound = f"IF(test.slot = own AND test.op IN ({ops}), try_cast(get(test.args, 0) AS DOUBLE), NULL)"
+        return f"transform(tests, test -> {bound})"
+
+    low, high = bounds("'gt', 'ge'"), bounds("'lt'")
+    ends = f"struct(own AS slot, array_max({low}) AS low, array_min({high}) AS high)"
+    finite = f"filter(transform(array_distinct(tests.slot), own -> {ends}), band -> abs(band.high - band.low) < 1e300)"
+    test = "struct(band.slot AS slot, 'band' AS op, array(string(band.low), string(band.high)) AS args)"
+    return f"transform({finite}, band -> {test})"
+
+
+def _bucket(number: str, grid: str) -> str:
+    """The key of a number, given as text, on the grid of a power of two."""
+    return f"string(floor(try_cast({number} AS DOUBLE) / pow(2, {grid})))"
+
+
 def _passes(value: str) -> str:
     """Whether a value passes a ``test`` that keys do not decide."""
     number, bound = f"try_cast({value} AS DOUBLE)", "try_cast(get(test.args, 0) AS DOUBLE)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import random
 import re
 
@@ -72,6 +73,46 @@ def test_a_row_finds_few_of_its_district_s_many_ranges_and_prefixes(spark):
     assert index.attach(rows, met="collect_list(outcome)").where("met = array(id, id)").count() == 30_000
 
 
+def test_a_row_finds_few_of_its_district_s_many_phrases_and_bands(spark):
+    band = f"array({a_test('amount', 'ge', 'id / 4')}, {a_test('amount', 'lt', '(id + 1) / 4')})"
+    phrase = a_test("name", "contains", "'vendor ' || id || ':'")
+    in_one_district = spark.range(-15_000, 15_000).selectExpr("id", "id DIV 30000 AS district_id")
+    either = f"explode(array({band}, array({phrase}))) AS tests"
+    index = PredicateIndex(in_one_district.selectExpr("district_id", "id AS outcome", either), ["amount", "name"])
+    rows = in_one_district.selectExpr("*", "id / 4 AS amount", "'paid to vendor ' || id || ': books' AS name")
+    assert index.candidates(index.with_profile(rows)).count() <= 5 * 30_000
+    assert index.attach(rows, met="collect_list(outcome)").where("met = array(id, id)").count() == 30_000
+
+
+def clauses_met(spark, clauses: list[list[tuple]], values: list[str | None]) -> list[list[int]]:
+    """For each value, the numbers of the clauses of (op, arg) that it meets."""
+    listed = [
+        (1, n, [{"field": "value", "op": op, "args": [arg]} for op, arg in tests]) for n, tests in enumerate(clauses)
+    ]
+    rows = frame(spark, "district_id BIGINT, n INT, value STRING", [(1, *row) for row in enumerate(values)])
+    found = PredicateIndex(frame(spark, CLAUSES, listed), ["value"]).attach(rows, met="collect_list(outcome)")
+    return [sorted(met or []) for _, met in tuples(found, "n", "met")]
+
+
+def test_bands_keep_their_edges_however_narrow_wide_or_empty(spark):
+    edges = ["-inf", "-1e308", "-2.5", "-1e-9", "0", "1e-9", "0.1", "0.3", "2", "4", "1e19", "1.1e19", "1e308", "inf"]
+    bands = [(op, low, high) for op in ("gt", "ge") for low in edges for high in edges]
+    expected = [
+        [n for n, (op, low, high) in enumerate(bands) if getattr(operator, op)(x, float(low)) and x < float(high)]
+        for x in map(float, edges)
+    ]
+    clauses = [[(op, low), ("lt", high)] for op, low, high in bands]
+    assert clauses_met(spark, clauses, [*edges, "NaN", "x", None]) == [*expected, [], [], []]
+
+
+def test_phrases_are_found_across_lines_in_long_texts_and_beyond_their_keys(spark):
+    stem = "reimbursement of travel expenses for "
+    phrases = ["", "a", "a\nb", "\N{SCHOOL}é", ".*", f"{stem}coaches", f"{stem}nurses"]
+    texts = ["", "a\nb", "x\N{SCHOOL}é.*", stem, " ".join(map(str, range(20_000))) + f"{stem}nurses"]
+    expected = [[n for n, phrase in enumerate(phrases) if phrase in text] for text in texts]
+    assert clauses_met(spark, [[("contains", phrase)] for phrase in phrases], [*texts, None]) == [*expected, []]
+
+
 def test_corrections_have_the_same_plan_for_two_districts_as_for_twenty_thousand(spark):
     def corrected(districts: int) -> int:
         by_range, by_prefix = a_test("u_object", "between", "id", "id + 1"), a_test("u_location", "prefix", "hex(id)")
