@@ -61,7 +61,7 @@ def near_duplicate_groups(
     Every row is a document, also if its id is null or repeated; a group without any id has a null id.
     A very long text and its shingles are held by one Python worker. An empty table stays empty.
     """
-    groups = _groups(docs, words, min_percent, capacity).drop("is_first")
+    groups = _groups(docs, words, min_percent, capacity).select("key", "n_shingles", "component_id")
     return join_facts(docs, _text_key(), groups).withColumns(
         {
             "n_shingles": F.coalesce("n_shingles", F.lit(0)),
@@ -73,17 +73,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, capacity: int = REGION_CAPACITY
 ) -> DataFrame:
-    """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id, null last."""
-    later_texts = _groups(docs, words, min_percent, capacity).where("NOT is_first").select("key")
-    key, place = unused_name(docs, "copy"), unused_name(docs, "place")
-    copies = Window.partitionBy(key).orderBy(F.asc_nulls_last("doc_id"))
-    return (
-        join_facts(docs, _text_key(), later_texts, "left_anti")
-        .withColumn(key, F.when(has_words(), _text_key()).otherwise(F.col("doc_id").cast("string").cast("binary")))
-        .withColumn(place, F.row_number().over(copies))
-        .where(F.col(place) == 1)
-        .drop(key, place)
-    )
+    """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id, null last.
+
+    The choice is made on ids, and joined only to texts that have a rival. Rows are compared only if ids repeat.
+    """
+    verdict = unused_name(docs, "verdict")
+    contested = _groups(docs, words, min_percent, capacity).where("copies > 1 OR NOT is_first")
+    verdicts = materialize(contested.selectExpr("key", f"struct(is_first, first_id) AS {verdict}"), "contested-texts")
+    stays = f"{verdict} IS NULL OR {verdict}.is_first AND {verdict}.first_id <=> CAST(doc_id AS long)"
+    kept = join_facts(docs, _text_key(), verdicts).where(stays).drop(verdict)
+    return kept if docs.groupBy("doc_id").count().where("count > 1").isEmpty() else _without_repeats(kept)
 
 
 def similar_pairs(
@@ -110,15 +109,25 @@ def _text_key() -> Column:
     return fingerprint(text_or_empty())
 
 
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One row for each id and text. Texts without words count as the same."""
+    repeats = Window.partitionBy("doc_id", F.when(has_words(), _text_key())).orderBy("text")
+    place = unused_name(docs, "place")
+    return docs.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(place)
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     """The texts with words, numbered in the order of their fingerprints, which scatters the long ones."""
-    texts = aggregate(docs.where(has_words()), ["text"], first_id="min(CAST(doc_id AS long))")
+    texts = aggregate(docs.where(has_words()), ["text"], first_id="min(CAST(doc_id AS long))", copies="count(*)")
     scattered = texts.withColumns({"key": _text_key(), "n_bytes": F.octet_length("text")}).sortWithinPartitions("key")
     return materialize(scattered.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
 
 def _groups(docs: DataFrame, words: int, min_percent: int, capacity: int) -> DataFrame:
-    """Per distinct text: its ``key``, ``n_shingles``, ``component_id``, and whether it ``is_first`` in its group."""
+    """Per distinct text: its ``key``, ``n_shingles``, ``component_id``, and whether it ``is_first`` in its group.
+
+    ``copies`` counts the rows that have the text, and ``first_id`` is the smallest of their ids.
+    """
 
     def groups() -> DataFrame:
         texts = _distinct_texts(docs)
@@ -126,9 +135,11 @@ def _groups(docs: DataFrame, words: int, min_percent: int, capacity: int) -> Dat
         members = _members(_links(sets, JaccardSpace(min_percent, spanning=True), capacity))
         members = materialize(members.join(texts.select("node", "first_id", "key"), "node"), "group-members")
         firsts = attach(members, ["cell"], first="min(struct(first_id IS NULL, first_id, key))").select("node", "first")
-        described = texts.select("node", "first_id", "key").join(sets.select("node", "size"), "node")
+        described = texts.select("node", "first_id", "copies", "key").join(sets.select("node", "size"), "node")
         return described.join(firsts, "node", "left").selectExpr(
             "key",
+            "first_id",
+            "copies",
             "size AS n_shingles",
             "coalesce(first.first_id, first_id) AS component_id",
             "coalesce(first.key = key, true) AS is_first",

@@ -12,7 +12,7 @@ from perpupil.llm import jaccard_join, queries
 from perpupil.llm.blocks import meet_in_blocks
 from perpupil.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from perpupil.llm.voronoi import JaccardSpace, Sets
-from tests.llm.support import assert_extras_untouched, by_sql, documents, prose, words
+from tests.llm.support import assert_extras_untouched, by_sql, documents, plan_of, prose, words
 from tests.support import records, tuples
 
 
@@ -118,6 +118,13 @@ def test_odd_rows_have_defined_groups_and_one_of_each_stays(spark):
     assert_extras_untouched(found + kept)
 
 
+def test_survivors_are_chosen_on_ids_where_these_do_not_repeat(spark):
+    story, other = prose(1, 50), prose(2, 50)
+    rows = [(3, story), (2, story), (None, story), (4, f"{story} more"), (5, other), (6, None), (7, None)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert tuples(kept, "doc_id") == [(2,), (5,), (6,), (7,)] and "Window" not in plan_of(kept)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
