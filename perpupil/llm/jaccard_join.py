@@ -37,7 +37,7 @@ from perpupil.llm.voronoi import (
 )
 from perpupil.operators.graph import lowest_connected
 from perpupil.operators.groups import aggregate, attach, stack
-from perpupil.scratch import materialize, materialize_outcome
+from perpupil.scratch import materialize, materialize_outcome, new_folder, scratch_scope, store
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -95,8 +95,7 @@ def similar_pairs(
     """
 
     def pairs() -> DataFrame:
-        texts = _distinct_texts(docs.where(F.col("doc_id").isNotNull()))
-        sets = materialize(shared_shingles(texts, words, min_percent), "shingle-sets")
+        texts, sets = _shingled(docs.where(F.col("doc_id").isNotNull()), words, min_percent)
         links = _links(sets, JaccardSpace(min_percent, spanning=False), capacity)
         for end in ("node", "other"):
             links = links.join(texts.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
@@ -123,6 +122,15 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return materialize(scattered.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
 
+def _shingled(docs: DataFrame, words: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The facts about each distinct text, and its shingles. The copy of the texts is removed before any is compared."""
+    spark = docs.sparkSession
+    facts, sets = new_folder(spark, "text-facts"), new_folder(spark, "shingle-sets")
+    with scratch_scope(spark):
+        texts = _distinct_texts(docs)
+        return store(texts.drop("text"), facts), store(shared_shingles(texts, words, min_percent), sets)
+
+
 def _groups(docs: DataFrame, words: int, min_percent: int, capacity: int) -> DataFrame:
     """Per distinct text: its ``key``, ``n_shingles``, ``component_id``, and whether it ``is_first`` in its group.
 
@@ -130,8 +138,7 @@ def _groups(docs: DataFrame, words: int, min_percent: int, capacity: int) -> Dat
     """
 
     def groups() -> DataFrame:
-        texts = _distinct_texts(docs)
-        sets = materialize(shared_shingles(texts, words, min_percent), "shingle-sets")
+        texts, sets = _shingled(docs, words, min_percent)
         members = _members(_links(sets, JaccardSpace(min_percent, spanning=True), capacity))
         members = materialize(members.join(texts.select("node", "first_id", "key"), "node"), "group-members")
         firsts = attach(members, ["cell"], first="min(struct(first_id IS NULL, first_id, key))").select("node", "first")

@@ -24,6 +24,8 @@ def drop_remains(
     has none, if its id is null or stands for different originals, or if its original is null or blank.
     Repeated rows stay or go together, and all columns pass unchanged. A very long original and its shingles are
     held by one Python worker. An empty table stays empty.
+
+    The result is stored, so that a later shuffle of the texts does not lie on disk beside this one.
     """
 
     def remains() -> DataFrame:
@@ -35,7 +37,10 @@ def drop_remains(
         )
         return attach(materialize(ranked, "traced"), ["family"], best="min(rank)").where("rank != best").select("key")
 
-    return join_facts(docs, document_key(), materialize_outcome(docs.sparkSession, "remains", remains), "left_anti")
+    def others() -> DataFrame:
+        return join_facts(docs, document_key(), materialize_outcome(docs.sparkSession, "remains", remains), "left_anti")
+
+    return materialize_outcome(docs.sparkSession, "without-remains", others)
 
 
 def _outlined(docs: DataFrame) -> DataFrame:

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from perpupil.llm.arrays import changes, combine_hashes, from_lists, sorted_distinct, to_lists
+from perpupil.operators.groups import stack
 from perpupil.scratch import materialize
 
 CHUNK_BYTES = 4 * 2**20
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# Texts meet their counts in so many waves, so that only a part of them lies in shuffle files at any time.
+WAVES = 3
 
 _TALLIES = "chunk long, bucket long, codes array<int>, counts array<int>"
 _MAX_COUNT = 2**31 - 1
@@ -76,8 +79,13 @@ def shared_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame
     chunked = texts.selectExpr(f"node DIV {chunk_texts} AS chunk", "node", "CAST(text AS binary) AS text")
     asked = chunked.drop("node").mapInArrow(ask, _TALLIES)
     answers = materialize(asked.groupBy("bucket").applyInArrow(_answer, _TALLIES), "shingle-counts")
-    together = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    return together.applyInArrow(keep_shared, "node long, size long, shingles array<long>")
+    waves = min(WAVES, buckets)
+
+    def sets_of(wave: int) -> DataFrame:
+        own, counts = (rows.where(f"pmod(chunk, {waves}) = {wave}").groupBy("chunk") for rows in (chunked, answers))
+        return own.cogroup(counts).applyInArrow(keep_shared, "node long, size long, shingles array<long>")
+
+    return stack(sets_of(0), *(materialize(sets_of(wave), "shingle-sets") for wave in range(1, waves)))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from perpupil.llm.remains import drop_remains
-from tests.llm.support import assert_extras_untouched, documents, prose
+from tests.llm.support import assert_extras_untouched, documents, plan_of, prose
 from tests.support import records
 
 STORY, SAGA = prose(1, 200), prose(2, 20_000)
@@ -36,3 +36,11 @@ def test_each_group_of_originals_leaves_the_document_that_lost_least(spark):
     expected = [(12, "new"), *((doc_id, now) for doc_id, _, now, stays in CASES if stays)]
     assert sorted(((row["doc_id"], row["text"]) for row in kept), key=str) == sorted(expected, key=str)
     assert_extras_untouched(kept)
+
+
+def test_the_next_step_does_not_inherit_a_shuffle_of_the_texts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [(1, STORY), (2, STORY)])
+    kept = drop_remains(docs, docs)
+    assert "Exchange" not in plan_of(kept)
+    assert [row["doc_id"] for row in records(kept)] == [1]
