@@ -16,7 +16,7 @@ from perpupil.llm.language import document_evidence, identify_languages, page_ev
 from perpupil.llm.line_dedup import drop_common_lines
 from perpupil.llm.packing import pack_pieces, stream_count
 from perpupil.llm.pieces import WordTokenizer, cut_into_pieces
-from perpupil.llm.secret_scan import BASE_RULES, find_secrets
+from perpupil.llm.secret_scan import BASE_RULES, REPORT_RULES, find_secrets
 from perpupil.llm.sharding import assign_shards
 from perpupil.llm.suffix_dedup import remove_repeats
 from perpupil.llm.text_model import train_text_model
@@ -45,7 +45,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(open_table(spark, sf_dir, "documents")).select(
+    return find_secrets(open_table(spark, sf_dir, "documents"), REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -8,7 +8,7 @@ as a run of hex digits, runs on every text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,15 @@ class Rule:
     """A kind of secret. Matches of the Java pattern are taken leftmost first, without overlaps.
 
     The secret is the capture ``group``, which must end the match, and counts if it has ``min_length``
-    characters. The pattern must not match the empty string.
+    characters. Its span is that group, or with ``whole_match`` all that the pattern matched. The pattern must
+    not match the empty string.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hex strings.
@@ -57,6 +59,9 @@ FORMAT_RULES = (
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
+# A mask hides only the value of an assignment, but a report points at the assignment from its name on.
+REPORT_RULES = tuple(replace(rule, whole_match=True) for rule in BASE_RULES) + FORMAT_RULES
+
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:
     """Add ``secrets``, a list of (``kind``, ``start``, ``end``) in code points, the end exclusive.
@@ -85,6 +90,7 @@ def _matches(rule: Rule, order: int) -> Column:
         kind=F.lit(rule.kind),
         order=F.lit(order),
         min_length=F.lit(rule.min_length),
+        whole_match=F.lit(rule.whole_match),
         gaps=F.split(text, rule.pattern),
         matches=F.regexp_extract_all(text, F.lit(rule.pattern), 0),
         secrets=F.regexp_extract_all(text, F.lit(rule.pattern), rule.group),
@@ -95,12 +101,13 @@ def _matches(rule: Rule, order: int) -> Column:
 def _spans(parts: Column) -> Column:
     """One rule's spans. The lengths of gaps and matches add up to each match's end."""
 
-    def span(end: Column, secret: Column) -> Column:
-        return _record(start=end - F.length(secret), order=parts["order"], end=end, kind=parts["kind"])
+    def span(end: Column, covered: Column) -> Column:
+        return _record(start=end - F.length(covered), order=parts["order"], end=end, kind=parts["kind"])
 
     steps = F.zip_with(parts["gaps"], parts["matches"], lambda gap, match: F.length(gap) + F.length(match))
-    spans = F.zip_with(running_totals(F.array_compact(steps)), parts["secrets"], span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= parts["min_length"])
+    covered = F.when(parts["whole_match"], parts["matches"]).otherwise(parts["secrets"])
+    spans = F.zip_with(running_totals(F.array_compact(steps)), covered, span)
+    return F.filter(spans, lambda _, place: F.length(parts["secrets"][place]) >= parts["min_length"])
 
 
 def _record(**fields: Column) -> Column:

@@ -131,3 +131,13 @@ def test_a_password_in_an_address_is_masked_however_long_it_is(spark):
     # The credentials are made up.
     docs = documents(spark, [(1, f"ftp://{'u' * 100}:{'p' * 300}@example.com")])
     assert records(mask_secrets(find_secrets(docs)))[0]["text"] == f"ftp://{'u' * 100}:[REDACTED]@example.com"
+
+
+def test_an_assignment_is_reported_from_its_name_on_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'🙂 Token = "{HEX}" é', "password=short", f"api_key:{ACCESS}", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 0, 1, "assign:2:35,hex:11:35"), (0, 0, 0, ""), (1, 1, 0, "assign:0:28,access:8:28"), (0, 0, 0, "")]
+    assert tuples(queries.secret_scan(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(expected)
+    ]
