@@ -6,13 +6,15 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from perpupil import files
 from perpupil.plans.students import StudentPlan
+from perpupil.scratch import new_folder, scratch_scope
 from perpupil.sources.delimited import write_export
 from perpupil.sources.inputs import Inputs
 from tests import tiny_state
-from tests.support import write_inputs
+from tests.support import tuples, write_inputs
 
 
 @pytest.fixture
@@ -34,9 +36,23 @@ def passing(capsys):
     return columns
 
 
+def stored_with(spark: SparkSession, column: str) -> list[str]:
+    """The labels of the present scope's scratch tables that have this column."""
+    scope = new_folder(spark, "any").rpartition("/")[0]
+    names = files.names(spark, f"{scope}/*")
+    return sorted(name.rpartition("-")[0] for name in names if column in spark.read.parquet(f"{scope}/{name}").columns)
+
+
 def test_exported_seats_of_equal_weight_are_neighbours(state, tmp_path):
     seats = [tiny_state.seat(n, n // 2, n % 2, 71, t_scale=1.0 + n % 2) for n in range(8)]
     write_export(StudentPlan(state(class_file=seats)).export, folder := str(tmp_path / "export"))
     (path,) = Path(folder).glob("*/*.txt")
     header, *lines = (line.split("|") for line in path.read_text().splitlines())
     assert [int(line[header.index("row_id")]) for line in lines] == [0, 2, 4, 6, 1, 3, 5, 7]
+
+
+def test_the_amounts_of_seats_are_stored_once(spark, state):
+    with scratch_scope(spark):
+        spending = StudentPlan(state()).student_spending
+        assert stored_with(spark, "all_cd") == ["spending"]
+        assert tuples(spending, "row_id", "teacher_pay_c") == [(1, 50_000), (2, 50_000), (3, 30_000), (4, 0)]
