@@ -56,3 +56,10 @@ def test_the_amounts_of_seats_are_stored_once(spark, state):
         spending = StudentPlan(state()).student_spending
         assert stored_with(spark, "all_cd") == ["spending"]
         assert tuples(spending, "row_id", "teacher_pay_c") == [(1, 50_000), (2, 50_000), (3, 30_000), (4, 0)]
+
+
+def test_only_the_finished_seats_stay_on_disk(spark, state):
+    with scratch_scope(spark):
+        seats = StudentPlan(state()).seats
+        assert stored_with(spark, "row_id") == ["seats"]
+        assert tuples(seats, "row_id", "wgt") == [(1, 0.5), (2, 1), (3, 0.5), (4, 1)]
