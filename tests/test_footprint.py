@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from perpupil import files
+from perpupil.analysis.corrections import reviewed_seats
 from perpupil.plans.students import StudentPlan
 from perpupil.scratch import new_folder, scratch_scope
 from perpupil.sources.delimited import write_export
 from perpupil.sources.inputs import Inputs
+from perpupil.sources.results import Results
 from tests import tiny_state
 from tests.support import tuples, write_inputs
 
@@ -63,3 +65,9 @@ def test_only_the_finished_seats_stay_on_disk(spark, state):
         seats = StudentPlan(state()).seats
         assert stored_with(spark, "row_id") == ["seats"]
         assert tuples(seats, "row_id", "wgt") == [(1, 0.5), (2, 1), (3, 0.5), (4, 1)]
+
+
+def test_reviewed_seats_get_their_totals_without_a_shuffle(spark, state, passing):
+    reviewed = reviewed_seats(state(), Results.temporary(spark))
+    assert "row_id" not in passing(reviewed, "Exchange")
+    assert tuples(reviewed, "row_id", "a_wgtc") == [(1, 25_000), (2, 25_000), (3, 30_000), (4, None)]
