@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpupil import files
 from perpupil.analysis.corrections import reviewed_seats
+from perpupil.operators.groups import BLOCK
+from perpupil.plans.classes import ClassPlan
 from perpupil.plans.students import StudentPlan
 from perpupil.scratch import new_folder, scratch_scope
 from perpupil.sources.delimited import write_export
@@ -71,3 +73,11 @@ def test_reviewed_seats_get_their_totals_without_a_shuffle(spark, state, passing
     reviewed = reviewed_seats(state(), Results.temporary(spark))
     assert "row_id" not in passing(reviewed, "Exchange")
     assert tuples(reviewed, "row_id", "a_wgtc") == [(1, 25_000), (2, 25_000), (3, 30_000), (4, None)]
+
+
+def test_labels_alone_are_made_without_moving_the_wide_class_rows(spark, state):
+    with scratch_scope(spark):
+        plan = ClassPlan(state())
+        labels = tuples(plan.labels_in_blocks.drop(BLOCK))
+        assert stored_with(spark, "school_course_title") == []
+        assert labels == tuples(plan.seat_labels)
