@@ -99,3 +99,9 @@ def test_weights_are_spread_alike_whether_or_not_a_school_spans_blocks(state, pa
     assert "student_id" not in passing(rule_weights(whole, [BLOCK, *SCHOOL_YEAR, "student_id"]), "Exchange")
     shuffled = weight_spread(rule_weights(plan.seats, [*SCHOOL_YEAR, "student_id"]))
     assert_same_rows(records(plan.weight_spread), records(shuffled))
+
+
+def test_profiles_shuffle_students_but_no_seats(state, passing):
+    profiles = StudentPlan(state()).profiles
+    assert "row_id" not in passing(profiles, "Exchange")
+    assert tuples(profiles, "student_id", "seats", "teacher_pay") == [(1, 2, 55_000), (2, 1, 25_000), (3, 1, 0)]
