@@ -12,6 +12,10 @@ ASCII_SPACE = " \t\n\v\f\r"
 
 _BLOCK = 64
 
+# A bitmap of keys has about 16 bits for each, and 2 MB of them at most.
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 2**18
+
 
 def text_or_empty() -> Column:
     """A document's text, with null read as empty."""
@@ -74,3 +78,25 @@ def join_facts(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left"
     name = unused_name(rows, "key")
     added = [column for column in facts.columns if column != "key"]
     return rows.withColumn(name, key).drop(*added).join(facts.withColumnRenamed("key", name), name, how).drop(name)
+
+
+def join_sparse_facts(rows: DataFrame, key: Column, facts: DataFrame, max_words: int = _MAX_WORDS) -> DataFrame:
+    """The same left join for stored facts that many rows lack. ``rows`` is read twice.
+
+    The facts grow with the rows, so only a bitmap of their hashed keys is broadcast, which is bounded. Rows whose
+    bit is unset pass without a shuffle. A crowded bitmap sends more rows into the join, but changes no result.
+    """
+    words, mask = min(facts.count() // _KEYS_PER_WORD + 1, max_words), unused_name(rows, "mask")
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(words))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(value).bitwiseAND(63).cast("int"))
+
+    bits = facts.select(word(F.col("key")).alias("key"), bit(F.col("key")).alias(mask))
+    marked = join_facts(rows, word(key), F.broadcast(bits.groupBy("key").agg(F.bit_or(mask).alias(mask))))
+    listed = F.zeroifnull(mask).bitwiseAND(bit(key)) != 0
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in facts.schema if field.name != "key"}
+    joined = join_facts(marked.where(listed).drop(mask), key, facts.hint("shuffle_hash"))
+    return joined.union(marked.where(~listed).drop(mask, *lacking).withColumns(lacking))

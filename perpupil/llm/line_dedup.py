@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perpupil.llm.columns import ASCII_SPACE, bind, document_key, fingerprint, join_facts, lower_ascii, text_or_empty
+from perpupil.llm.columns import (
+    ASCII_SPACE,
+    bind,
+    document_key,
+    fingerprint,
+    join_sparse_facts,
+    lower_ascii,
+    text_or_empty,
+)
 from perpupil.llm.line_runs import LineRuns
 from perpupil.scratch import materialize, materialize_outcome, new_folder
 
@@ -84,7 +92,7 @@ def _without(docs: DataFrame, drops: DataFrame) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    return join_facts(docs, document_key(), drops).withColumns(
+    return join_sparse_facts(docs, document_key(), drops).withColumns(
         {
             "text": F.when(F.isnull("dropped_lines"), F.col("text")).otherwise(bind(_lines(), remaining)),
             "n_lines": F.size(_lines()).cast("long"),

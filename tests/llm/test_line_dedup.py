@@ -7,8 +7,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from perpupil.llm import queries
+from perpupil.llm.columns import join_facts, join_sparse_facts
 from perpupil.llm.line_dedup import drop_common_lines, drop_common_lines_on_arrival
 from perpupil.llm.line_runs import LineRuns
 from tests.llm.support import assert_extras_untouched, by_sql, documents, plan_of, prose
@@ -94,3 +96,21 @@ def test_the_sample_agrees_with_counting_by_hand(spark, sample, sample_texts):
     expected = [(doc_id, *counts, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, *counts in cleaned]
     assert any(dropped for *_, dropped in cleaned)
     assert tuples(queries.line_dedup(spark, sample)) == sorted(expected) == by_sql(sample, "line_dedup")
+
+
+def test_texts_that_lose_no_line_are_seldom_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = F.when(F.col("id") % 50 == 0, BANNER).otherwise("own")
+    docs = spark.range(1_000, numPartitions=10).select(F.col("id").alias("doc_id"), text.alias("text"))
+    tasks = defaultdict(list)
+    for row in records(drop_common_lines(docs, batches=1).withColumn("task", F.spark_partition_id())):
+        tasks[row["task"]].append(row["doc_id"] // 100)
+    assert sum(map(len, tasks.values())) == 1_000
+    assert sum(len(origins) for origins in tasks.values() if len(set(origins)) == 1) > 800
+
+
+@pytest.mark.parametrize("max_words", [1, 1_000])
+def test_a_crowded_bitmap_changes_no_row(spark, max_words):
+    rows = spark.range(600).selectExpr("nullif(id % 300, 7) AS id", "'own' AS _mask", "'old' AS fact")
+    facts = spark.range(0, 400, 3).selectExpr("id AS key", "string(id) AS fact")
+    assert tuples(join_sparse_facts(rows, rows.id, facts, max_words)) == tuples(join_facts(rows, rows.id, facts))
