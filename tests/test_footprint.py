@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from pathlib import Path
 
@@ -10,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perpupil import files
 from perpupil.analysis.corrections import reviewed_seats
-from perpupil.blocks import Blocks, whole_and_divided
+from perpupil.blocks import Blocks, materialize_blocks, whole_and_divided
 from perpupil.classes.weights import SCHOOL_YEAR
 from perpupil.operators.groups import BLOCK
+from perpupil.plans import stored
 from perpupil.plans.classes import ClassPlan
 from perpupil.plans.students import StudentPlan
+from perpupil.plans.tables import CLASS_ROWS, SEAT_LABELS
 from perpupil.scratch import new_folder, scratch_scope
-from perpupil.sources.delimited import write_export
+from perpupil.sources.delimited import Export, write_export
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
 from perpupil.students.allocation import rule_weights
@@ -105,3 +108,24 @@ def test_profiles_shuffle_students_but_no_seats(state, passing):
     profiles = StudentPlan(state()).profiles
     assert "row_id" not in passing(profiles, "Exchange")
     assert tuples(profiles, "student_id", "seats", "teacher_pay") == [(1, 2, 55_000), (2, 1, 25_000), (3, 1, 0)]
+
+
+def test_labels_of_several_runs_are_joined_in_their_buckets(spark, state, passing, monkeypatch):
+    inputs, results = state(), Results.temporary(spark)
+    for label, districts in (("first", [1, 2]), ("second", [2])):
+        seats = inputs.for_district_ids(districts)["class_file"]
+        labels = seats.selectExpr("row_id", "district_id", f"'{label}' AS label")
+        results.publish({CLASS_ROWS: seats, SEAT_LABELS: labels}, districts)
+    monkeypatch.setattr(stored, "materialize_blocks", lambda rows, label: rows)
+    placed = stored.Stored(inputs, results).labels_in_blocks
+    assert "label" not in passing(placed, "Exchange")
+    assert tuples(placed, "row_id", "label") == [(1, "first"), (2, "first"), (3, "first"), (4, "second")]
+
+
+def test_an_export_packs_similar_lines_tighter_than_fast_gzip(spark, tmp_path):
+    amounts = [f"IF(hash(id DIV 3, {n}) % 9 = 0, 0, sqrt({n} + id DIV 200)) AS amount_{n}" for n in range(60)]
+    rows = spark.range(2_000).selectExpr("id + 10000 AS row_id", "'AAAA' AS lea_code", *amounts, f"0L AS {BLOCK}")
+    rows = materialize_blocks(rows, "seats")
+    write_export(Export(rows, rows.columns[:-1], census=rows), str(tmp_path / "export"), plain_cells=0)
+    (packed,) = (path.read_bytes() for path in tmp_path.glob("export/*/*.txt.gz"))
+    assert len(packed) < 0.9 * len(gzip.compress(gzip.decompress(packed), compresslevel=3))
