@@ -22,8 +22,9 @@ from perpupil.scratch import new_folder, scratch_scope
 from perpupil.sources.delimited import Export, write_export
 from perpupil.sources.inputs import Inputs
 from perpupil.sources.results import Results
-from perpupil.students.allocation import rule_weights
+from perpupil.students.allocation import parent_categories, rule_weights
 from perpupil.students.checks import weight_spread
+from perpupil.students.services import with_marks
 from tests import tiny_state
 from tests.support import assert_same_rows, records, tuples, write_inputs
 
@@ -129,3 +130,29 @@ def test_an_export_packs_similar_lines_tighter_than_fast_gzip(spark, tmp_path):
     write_export(Export(rows, rows.columns[:-1], census=rows), str(tmp_path / "export"), plain_cells=0)
     (packed,) = (path.read_bytes() for path in tmp_path.glob("export/*/*.txt.gz"))
     assert len(packed) < 0.9 * len(gzip.compress(gzip.decompress(packed), compresslevel=3))
+
+
+@pytest.mark.parametrize("placeholder", [False, True])
+def test_marks_are_asked_for_by_student_unless_an_id_is_scattered(state, capsys, placeholder):
+    def course(n: int) -> dict:
+        student = -1 if placeholder and n % 3 == 0 else n // 4 or None
+        return {"ss_id": student, "core_code": str(n % 5), "teacher_id": n % 2 or None}
+
+    seats = [tiny_state.seat(n, n // 4, 1, None, school_number=str(n // 10)) | course(n) for n in range(200)]
+    marks = [{"district_id": 1, "school_year": 2020, "gpa_points": n % 7 / 4, **course(n // 2)} for n in range(300)]
+    inputs = state(class_file=seats, course_grades=marks)
+    plain, grades = inputs["class_file"], inputs["course_grades"]
+    marked = with_marks(materialize_blocks(Blocks(plain, block_rows=10).assign(plain), "seats"), grades)
+    marked.explain("formatted")
+    with_courses = re.findall(r"\) Exchange\nInput .*core_code.*", capsys.readouterr().out)
+    assert any("gpa_points" not in columns for columns in with_courses) == placeholder
+    assert tuples(marked, "row_id", "gpa_points") == tuples(with_marks(plain, grades), "row_id", "gpa_points")
+
+
+def test_students_are_totalled_alike_whether_or_not_they_span_blocks(state):
+    seats = [tiny_state.seat(n, n // 4 or None, n % 5, 71, school_number=str(100 + n // 10)) for n in range(60)]
+    plan, names = StudentPlan(state(class_file=seats)), ["Buildings", "Supplies"]
+    plan.classes.blocks = Blocks(plan.classes.seats, block_rows=10)
+    in_blocks = records(parent_categories(plan.rates, plan.seats, names))
+    assert sum(row["amount"] for row in in_blocks) == pytest.approx(600)
+    assert_same_rows(in_blocks, records(parent_categories(plan.rates, plan.seats.drop(BLOCK), names)))
