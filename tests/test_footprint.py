@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from perpupil import files
+from perpupil import blocks, files
 from perpupil.analysis.corrections import reviewed_seats
 from perpupil.blocks import Blocks, materialize_blocks, whole_and_divided
 from perpupil.classes.weights import SCHOOL_YEAR
@@ -48,6 +48,19 @@ def passing(capsys):
     return columns
 
 
+@pytest.fixture
+def block_tables(monkeypatch) -> list[dict[str, str]]:
+    """The column types of each table that gets stored in blocks, in order."""
+    written, write = [], blocks.write_buckets
+
+    def noting(rows: DataFrame, *layout) -> None:
+        written.append(dict(rows.dtypes))
+        write(rows, *layout)
+
+    monkeypatch.setattr(blocks, "write_buckets", noting)
+    return written
+
+
 def stored_with(spark: SparkSession, column: str) -> list[str]:
     """The labels of the present scope's scratch tables that have this column."""
     scope = new_folder(spark, "any").rpartition("/")[0]
@@ -156,3 +169,13 @@ def test_students_are_totalled_alike_whether_or_not_they_span_blocks(state):
     in_blocks = records(parent_categories(plan.rates, plan.seats, names))
     assert sum(row["amount"] for row in in_blocks) == pytest.approx(600)
     assert_same_rows(in_blocks, records(parent_categories(plan.rates, plan.seats.drop(BLOCK), names)))
+
+
+@pytest.mark.parametrize(("field", "value", "copies"), [("special_ed", "Y", 2), ("bus_eligible", "1", 3)])
+def test_own_rules_cost_a_copy_of_the_seats_only_if_they_test_a_service(state, block_tables, field, value, copies):
+    own = {"row_no": 1, "district_id": 1, **tiny_state.category("Z01", "Teaching", field, "in", value)}
+    rider = {"district_id": 1, "school_year": 2020, "school_number": 100, "student_id": 2}
+    inputs = state(district_categories=[own], student_services=[{**rider, "service": "bus", "eligibility": 1}])
+    met = StudentPlan(inputs).seats.selectExpr("row_id", "size(rules_by_wgt)")
+    assert tuples(met) == [(1, 1), (2, 3), (3, 1), (4, 1)]
+    assert len(block_tables) == copies
