@@ -179,3 +179,8 @@ def test_own_rules_cost_a_copy_of_the_seats_only_if_they_test_a_service(state, b
     met = StudentPlan(inputs).seats.selectExpr("row_id", "size(rules_by_wgt)")
     assert tuples(met) == [(1, 1), (2, 3), (3, 1), (4, 1)]
     assert len(block_tables) == copies
+
+
+def test_attendance_is_not_dealt_with_seats_that_only_share_money(state, block_tables):
+    assert tuples(StudentPlan(state()).seats, "row_id", "wgt") == [(1, 0.5), (2, 1), (3, 0.5), (4, 1)]
+    assert not block_tables[0].keys() & {"attendance", "total_membership"}
