@@ -181,6 +181,14 @@ def test_own_rules_cost_a_copy_of_the_seats_only_if_they_test_a_service(state, b
     assert len(block_tables) == copies
 
 
+def test_seats_are_dealt_with_a_bit_per_rule_instead_of_lists(state, block_tables):
+    categories = [tiny_state.category(f"A{n}", "Teaching", "class_id", "ge", str(100 + n)) for n in range(130)]
+    seats = [tiny_state.seat(n, 1, 99 + n, 71) for n in (0, 1, 63, 64, 130)]
+    plan = StudentPlan(state(class_file=seats, spending_categories=categories))
+    assert tuples(plan.seats, "row_id", "rules_by_wgt") == [(n, list(range(n))) for n in (0, 1, 63, 64, 130)]
+    assert not [name for name, kind in block_tables[0].items() if kind.startswith("array")]
+
+
 def test_attendance_is_not_dealt_with_seats_that_only_share_money(state, block_tables):
     assert tuples(StudentPlan(state()).seats, "row_id", "wgt") == [(1, 0.5), (2, 1), (3, 0.5), (4, 1)]
     assert not block_tables[0].keys() & {"attendance", "total_membership"}
